@@ -1,0 +1,50 @@
+"""Running an external stack walker over binary dumps."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+
+DUMP_PLACEHOLDER = "{dump}"
+TIMED_OUT = 124
+
+
+def walk_dumps(crashes: DataFrame, command: Sequence[str], timeout_seconds: float = 60) -> DataFrame:
+    """Run `command` once per non-empty dump, on the executors, and give `uuid`, `exit_code` and `stack_text`.
+
+    The command must be installed on every executor and print stack text; '{dump}' in it stands for the dump's path,
+    as in ["minidump_stackwalk", "-m", "{dump}", "/mnt/symbols"]. A walker that fails or hangs on one dump marks only
+    that row. The dump is handed over as an in-memory file, which needs Linux and leaves nothing on disk.
+    """
+    if not any(DUMP_PLACEHOLDER in argument for argument in command):
+        raise ValueError(f"the command must contain {DUMP_PLACEHOLDER}")
+
+    def walk_batches(batches):
+        import os
+        import subprocess
+
+        import pyarrow
+
+        def walk(dump):
+            with open(os.memfd_create("dump"), "wb") as file:
+                file.write(dump)
+                file.flush()
+                arguments = [argument.replace(DUMP_PLACEHOLDER, f"/dev/fd/{file.fileno()}") for argument in command]
+                try:
+                    run = subprocess.run(
+                        arguments, capture_output=True, pass_fds=[file.fileno()], timeout=timeout_seconds, check=False
+                    )
+                except subprocess.TimeoutExpired:
+                    return TIMED_OUT, None
+            return run.returncode, run.stdout.decode(errors="replace")
+
+        for batch in batches:
+            results = [walk(dump.as_py()) for dump in batch["dump"]]
+            exit_codes = pyarrow.array([code for code, _ in results], pyarrow.int32())
+            texts = pyarrow.array([text for _, text in results], batch["uuid"].type)
+            yield pyarrow.record_batch({"uuid": batch["uuid"], "exit_code": exit_codes, "stack_text": texts})
+
+    # A walk costs far more than its bytes suggest, so Spark must not merge the small partitions.
+    spark = crashes.sparkSession
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    dumps = crashes.where("octet_length(dump) > 0").select("uuid", "dump").repartition(tasks, "uuid")
+    return dumps.mapInArrow(walk_batches, "uuid string, exit_code int, stack_text string")
