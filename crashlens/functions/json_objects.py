@@ -14,10 +14,9 @@ from crashlens.functions.arrays import bind
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-_STRING = r'"(?>[^"\\]*)(?>\\.[^"\\]*)*+"'
 _NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
-# From the previous match, over strings and punctuation, to the next number that stands as a value.
-_NEXT_NUMBER = rf'\G((?>[^"0-9-]+|{_STRING})*+)({_NUMBER})(?=\s*[,}}\]])'
+# A quote right after a word character neither opens a string nor is escaped, so it closes a key.
+_NUMBER_AFTER_KEY = rf'"(?<=\w")\s*:\s*({_NUMBER})(?=\s*[,}}])'
 _END_MARK = "_end_of_text"
 
 
@@ -27,7 +26,7 @@ def parse_object(text: Column, fields: Iterable[str]) -> Column:
     Numbers keep their spelling, JSON null counts as absent, and the last of repeated keys wins.
     """
     schema = ArrayType(StructType([StructField(name, StringType()) for name in (*fields, _END_MARK)]))
-    numbers_quoted = F.regexp_replace(text, _NEXT_NUMBER, '$1"$2"')
+    numbers_quoted = F.regexp_replace(text, _NUMBER_AFTER_KEY, '":"$1"')
     # The mark is the array's second element only if the text held one value and nothing after it.
     marked = F.concat(F.lit("["), numbers_quoted, F.lit(f',{{"{_END_MARK}":""}}]'))
     return bind(

@@ -7,41 +7,41 @@
 
     thread|frame|module|function|source|line|instruction
 
-Each function picks what it needs out of the whole text with one pattern, so lines that a job does not use are
-never turned into values. Sections keep a line feed in front of every line, and the patterns anchor on it.
+Cutting the text into lines is cheap, and cutting every line into fields is not. So the two sections are arrays of
+lines, patterns look only at the start of a line, and fields are taken only from the lines that a job uses.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from crashlens.functions.arrays import bind, first_position
-from crashlens.functions.text import empty_to_null, null_to_empty, strip, whole_number
+from crashlens.functions.text import ASCII_WHITE_SPACE, empty_to_null, null_to_empty, strip, whole_number
 
 MODULE_FIELDS = ("module_file", "module_version", "debug_file", "debug_id", "base_address", "max_address")
 FRAME_FIELDS = ("thread_num", "frame_num", "module_file", "function_name", "source_path", "source_line", "instruction")
 
-_PAD = r"(?>[ \t\x0B\f\r]*)"
-_FIELD = r"[^|\n]*"
-_CONTENT = rf"{_FIELD}[^|\s]"
-_HEADER = rf"\A(?>\n{_PAD}[^\n]+)*+"
-_MODULE_FILE = rf"\n{_PAD}Module{_PAD}\|{_PAD}({_CONTENT}){_PAD}\|"
-_TEXT_FIELD = rf"\|((?>{_FIELD}))"
-# Group 1 is the trimmed line and the groups after it are its seven fields.
-_FRAME = rf"{_PAD}(([0-9]{{1,9}})\|([0-9]{{1,9}}){_TEXT_FIELD * 4}\|((?>{_CONTENT})?)){_PAD}(?![^\n])"
+_TRIMMED_FIELD = r"\s*+([^|]*[^|\s])"
+_MODULE_FILE = rf"\A\s*Module\s*\|{_TRIMMED_FIELD}\s*\|"
 
 
 def _lines(text: Column | str) -> Column:
-    return F.concat(F.lit("\n"), null_to_empty(text))
+    return F.split(null_to_empty(text), "\n")
+
+
+def _header_length(lines: Column) -> Column:
+    # All white space sorts before '!', which spares most lines the pattern.
+    blank = F.transform(lines, lambda line: (line < "!") & ~line.rlike(r"\S"))
+    return F.array_position(F.array_append(blank, True), True).cast("int") - 1
 
 
 def header_of(text: Column | str) -> Column:
-    """The section before the first blank line."""
-    return F.regexp_extract(_lines(text), _HEADER, 0)
+    """The lines before the first blank one."""
+    return bind(_lines(text), lambda lines: F.slice(lines, 1, _header_length(lines)))
 
 
 def body_of(text: Column | str) -> Column:
-    """The section from the first blank line on."""
-    return F.regexp_replace(_lines(text), _HEADER, "")
+    """The lines from the first blank one on."""
+    return bind(_lines(text), lambda lines: F.slice(lines, _header_length(lines) + 1, F.size(lines)))
 
 
 def split_fields(line: Column | str) -> Column:
@@ -49,24 +49,22 @@ def split_fields(line: Column | str) -> Column:
 
 
 def header_lines(header: Column, line_type: str, starting: str = "") -> Column:
-    """What follows the type in each line of three or more fields, optionally only where it starts with a pattern."""
-    pattern = rf"\n{_PAD}{line_type}{_PAD}\|{_PAD}(?={starting})({_FIELD}\|[^\n]*)"
-    return F.regexp_extract_all(header, F.lit(pattern), 1)
+    """The lines of a type that have three or more fields, optionally only if the second starts with a pattern."""
+    return F.filter(header, lambda line: line.rlike(rf"\A\s*{line_type}\s*\|\s*+(?:{starting})[^|]*\|"))
 
 
 def last_header_fields(header: Column, line_type: str) -> Column:
-    """The fields after the type in the last line of that type."""
     return split_fields(F.try_element_at(header_lines(header, line_type), F.lit(-1)))
 
 
 def header_field(fields: Column | str, index: int) -> Column:
-    """A header field, trimmed; null if it is empty or missing."""
-    return empty_to_null(strip(F.get(fields, index)))
+    """A field after the line's type, counted from 0 and trimmed; null if it is empty or missing."""
+    return empty_to_null(strip(F.get(fields, index + 1)))
 
 
 def short_line_count(header: Column) -> Column:
     """How many header lines have too few fields to be read."""
-    return F.regexp_count(header, F.lit(rf"\n(?>{_FIELD}\|?{_FIELD})(?!\|)"))
+    return F.size(F.filter(header, lambda line: ~line.rlike(r"\|[^|]*\|")))
 
 
 def crashing_thread(crash_fields: Column) -> Column:
@@ -75,38 +73,47 @@ def crashing_thread(crash_fields: Column) -> Column:
 
 def cpu_kind(header: Column) -> Column:
     """The processor as 'x86 with 4 cores'; null unless both parts are known."""
-    return bind(
-        last_header_fields(header, "CPU"),
-        lambda cpu: F.concat(
-            header_field(cpu, 0).substr(1, 100), F.lit(" with "), header_field(cpu, 2).substr(1, 100), F.lit(" cores")
-        ),
-    )
+
+    def describe(fields: Column) -> Column:
+        name, cores = (header_field(fields, index).substr(1, 100) for index in (0, 2))
+        return F.concat(name, F.lit(" with "), cores, F.lit(" cores"))
+
+    return bind(last_header_fields(header, "CPU"), describe)
 
 
 def module_files(header: Column) -> Column:
     """The file names of the modules that have one, in text order."""
-    return F.regexp_extract_all(header, F.lit(rf"{_MODULE_FILE}[^\n]*"), 1)
+    return F.array_remove(F.transform(header, lambda line: F.regexp_extract(line, _MODULE_FILE, 1)), "")
 
 
 def module_values(header: Column, field: str) -> Column:
     """Another field of the modules that `module_files` lists, in the same order; '' where it is missing."""
-    skipped = MODULE_FIELDS.index(field) - 1
-    pattern = rf"{_MODULE_FILE}(?:(?:{_FIELD}\|){{{skipped}}}{_PAD}({_CONTENT}))?[^\n]*"
-    return F.regexp_extract_all(header, F.lit(pattern), 2)
+    pattern = _MODULE_FILE + r"[^|]*\|" * (MODULE_FIELDS.index(field) - 1) + _TRIMMED_FIELD
+    named = F.filter(header, lambda line: line.rlike(_MODULE_FILE))
+    return F.transform(named, lambda line: F.regexp_extract(line, pattern, 2))
 
 
-def frame_lines(text: Column | str) -> Column:
-    """The well-formed frame lines of all threads, trimmed."""
-    return F.regexp_extract_all(body_of(text), F.lit(rf"\n{_FRAME}"), 1)
+def _is_frame(line: Column) -> Column:
+    separators = F.octet_length(line) - F.octet_length(F.replace(line, F.lit("|")))
+    return line.rlike(r"\A\s*[0-9]{1,9}\|[0-9]{1,9}\|") & (separators == len(FRAME_FIELDS) - 1)
 
 
-def frame_values(text: Column | str, field: str) -> Column:
-    """One field of every frame, as written."""
-    return F.regexp_extract_all(body_of(text), F.lit(rf"\n{_FRAME}"), FRAME_FIELDS.index(field) + 2)
+def frame_lines(text: Column | str) -> Column:
+    """The well-formed frame lines of all threads."""
+    return F.filter(body_of(text), _is_frame)
 
 
 def frame_field(fields: Column | str, name: str) -> Column:
-    return F.get(fields, FRAME_FIELDS.index(name))
+    """A field of a frame as written. Only the white space around the whole line is dropped."""
+    value, white_space = F.get(fields, FRAME_FIELDS.index(name)), F.lit(ASCII_WHITE_SPACE)
+    if name == FRAME_FIELDS[0]:
+        return F.ltrim(value, white_space)
+    return F.rtrim(value, white_space) if name == FRAME_FIELDS[-1] else value
+
+
+def frame_threads(frames: Column) -> Column:
+    """The thread number of each frame line."""
+    return F.transform(frames, lambda line: F.substring_index(line, "|", 1).cast("int"))
 
 
 def first_run(frames: Column, thread: Column) -> Column:
@@ -119,21 +126,29 @@ def first_run(frames: Column, thread: Column) -> Column:
         return F.when(start.isNotNull(), F.struct(start.alias("start"), length.alias("length")))
 
     return bind(
-        F.transform(frames, lambda line: F.substring_index(line, "|", 1).cast("int")),
+        frame_threads(frames),
         lambda threads: bind(first_position(threads, thread), lambda start: run_from(threads, start)),
     )
 
 
+def first_source_path(frames: Column) -> Column:
+    """The first source path among frame lines, else ''."""
+
+    def search(found: Column, line: Column) -> Column:
+        return F.when(found == "", frame_field(split_fields(line), "source_path")).otherwise(found)
+
+    return F.aggregate(frames, F.lit(""), search)
+
+
 def without_frames(text: Column, first: Column, last: Column) -> Column:
     """The text without the lines of frames `first` to `last`, counted from 1. Everything else stays as it is."""
 
-    def is_frame(line: Column) -> Column:
-        return line.rlike(rf"\A{_FRAME}")
-
     def remaining(lines: Column) -> Column:
-        frame_places = F.array_compact(F.transform(lines, lambda line, at: F.when(is_frame(line), at)))
+        def outside(cut: Column) -> Column:
+            return F.filter(lines, lambda line, at: ~(at.between(cut[0], cut[1]) & _is_frame(line)))
+
+        frame_places = F.array_compact(F.transform(lines, lambda line, at: F.when(_is_frame(line), at)))
         bounds = bind(frame_places, lambda places: F.array(F.get(places, first - 1), F.get(places, last - 1)))
-        return bind(bounds, lambda cut: F.filter(lines, lambda line, at: ~(at.between(cut[0], cut[1]) & is_frame(line))))
+        return bind(bounds, outside)
 
-    body = F.array_join(bind(F.split(body_of(text), "\n"), remaining), "\n")
-    return F.substr(F.concat(header_of(text), body), F.lit(2))
+    return F.concat_ws("\n", header_of(text), bind(body_of(text), remaining))

@@ -99,15 +99,18 @@ def compact_minutes(moment: Column | str) -> Column:
     return F.substring(F.translate(iso_seconds(moment), "-T:", ""), 1, 12)
 
 
-def parse_utc(text: Column, layout: str, as_iso: str = "$0") -> Column:
-    """Read a UTC time from text that matches all of `layout`; null if it does not, or names no real time.
-
-    `as_iso` arranges the layout's groups as an ISO date and time.
-    """
-    pattern = rf"(?s)\A{layout}\z"
-    return F.when(text.rlike(pattern), F.regexp_replace(text, pattern, f"{as_iso}Z").try_cast("timestamp"))
+def parse_utc(text: Column, layout: str) -> Column:
+    """Read an ISO time without a zone as UTC; null unless all of it matches `layout` and it names a real time."""
+    return F.when(text.rlike(rf"\A{layout}\z"), F.concat(text, F.lit("Z")).try_cast("timestamp"))
 
 
 def leading_date(text: Column) -> Column:
     """The date that a text's first eight digits spell as yyyyMMdd, else null."""
-    return utc_day(parse_utc(text, r"(\d{4})(\d\d)(\d\d).*", "$1-$2-$3T00:00:00"))
+    dashed = F.concat_ws("-", text.substr(1, 4), text.substr(5, 2), text.substr(7, 2))
+    return F.when(text.rlike(r"\A[0-9]{8}"), dashed.try_cast("date"))
+
+
+def leading_hour(text: Column) -> Column:
+    """The UTC hour that a text's first ten digits spell as yyyyMMddHH, else null."""
+    hours = F.when(text.rlike(r"\A[0-9]{8}(?:[01][0-9]|2[0-3])"), text.substr(9, 2).try_cast("bigint"))
+    return period_start(F.unix_date(leading_date(text)) * 24 + hours, timedelta(hours=1))

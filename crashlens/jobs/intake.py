@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crashlens.functions.times import utc_day
-from crashlens.operators import archive, submissions
+from crashlens.operators import archive, forms, submissions
 from crashlens.operators.sampling import SamplingPolicy, stamp_submissions, with_decision
 from crashlens.plans.actions import run_together
 from crashlens.plans.ranking import best_per_key
@@ -18,6 +18,14 @@ def quarantine(store: Store, rows: DataFrame) -> None:
     store[tables.QUARANTINE].append_new(best_per_key(rows.where("problem IS NOT NULL"), ["receipt_id"]))
 
 
+def read_forms(store: Store, raw: DataFrame) -> DataFrame:
+    """The stored crashes, parsed once and without their payloads. Those that cannot become reports are quarantined."""
+    crashes = materialize(submissions.stored_crashes(raw).drop("meta_json", "dump", "dump_bytes"))
+    rejected = crashes.select("receipt_id", forms.rejection_reason().alias("problem"))
+    quarantine(store, raw.join(rejected, "receipt_id"))
+    return crashes
+
+
 def _dated(rows: DataFrame) -> DataFrame:
     return rows.withColumn("submitted_date", utc_day("submitted_at"))
 
@@ -42,7 +50,7 @@ def collect(store: Store, raw: DataFrame, policy: SamplingPolicy) -> None:
 
 def move_to_main_store(store: Store, raw: DataFrame) -> None:
     """Add the best copy of every valid crash that the main store lacks, and quarantine the invalid rows."""
-    checked = submissions.check_submissions(raw)
+    checked = submissions.check_submissions(raw, fields=())
     crashes = submissions.best_copies(submissions.valid_submissions(checked))
     run_together(
         store.spark, lambda: store[tables.MAIN_STORE].append_new(_dated(crashes)), lambda: quarantine(store, checked)
@@ -53,7 +61,7 @@ def resubmit_stranded(store: Store, raw: DataFrame) -> DataFrame:
     """Fold the rows of the fallback and orphan stores into the main store. Returns the outcome of each receipt."""
     main = store[tables.MAIN_STORE]
     stranded = best_per_key(raw.where(F.col("store").isin(*submissions.STRANDED_STORES)), ["receipt_id"])
-    checked = materialize(submissions.check_submissions(stranded).drop("form"))
+    checked = materialize(submissions.check_submissions(stranded, fields=()).drop("form"))
     outcomes = materialize(submissions.resubmission_outcomes(checked, main.read()))
     added = submissions.valid_submissions(checked).join(outcomes.where("outcome = 'added'"), "receipt_id", "left_semi")
     run_together(store.spark, lambda: main.append_new(_dated(added)), lambda: quarantine(store, checked))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from crashlens.functions.crash_ids import id_date
 from crashlens.functions.signatures import SignatureRules
 from crashlens.functions.times import MICROSECOND, as_utc
-from crashlens.jobs.intake import quarantine
+from crashlens.jobs.intake import read_forms
 from crashlens.jobs.publishing import export_documents
 from crashlens.operators import forms, processing, stacks, submissions
 from crashlens.operators.reports import submitted_between, with_report_date
@@ -23,6 +23,7 @@ from crashlens.plans.scratch import materialize
 from crashlens.sources import tables
 from crashlens.sources.store import Store
 
+PROCESSED_DOCUMENTS = "processed_documents"
 # A report younger than this may still be in the processor's hands.
 REPROCESSING_DELAY = timedelta(minutes=30)
 
@@ -45,21 +46,19 @@ def _with_report_ids(processed: DataFrame, reports: DataFrame) -> DataFrame:
 
 
 def process(store: Store, raw: DataFrame, stack_dumps: DataFrame, rules: SignatureRules, initial: DataFrame) -> DataFrame:
-    """Process the stored crashes, merge them into the reports and publish their days' documents. Returns them."""
-    table, reports = store[tables.REPORTS], _current_reports(store, initial)
-    crashes = submissions.stored_crashes(raw)
-    processed = materialize(processing.mark_replacements(processing.process_crashes(crashes, stack_dumps, rules), reports))
-
-    def merge_and_publish() -> None:
-        table.upsert(_with_report_ids(processed, reports), initial=reports)
-        export_documents(store, table.read_days(table.days_in(processed)))
-
-    run_together(
+    """Process the stored crashes, merge them into the reports and publish them as documents. Returns them."""
+    table, frames, reports = store[tables.REPORTS], store[tables.REPORT_FRAMES], _current_reports(store, initial)
+    fresh = processing.process_crashes(read_forms(store, raw), stack_dumps, rules)
+    processed = materialize(processing.mark_replacements(fresh, reports))
+    days, *_ = run_together(
         store.spark,
-        merge_and_publish,
-        lambda: store[tables.REPORT_FRAMES].upsert(processed),
-        lambda: quarantine(store, crashes.withColumn("problem", forms.rejection_reason())),
+        lambda: table.days_in(processed),
+        lambda: table.upsert(_with_report_ids(processed, reports), initial=reports),
+        lambda: frames.upsert(processed),
     )
+    # A day's documents are replaced as a whole, so those of earlier runs are written again with the new ones.
+    documents = table.read_days(days).join(frames.read_days(days), "uuid", "left_semi")
+    export_documents(store, documents, PROCESSED_DOCUMENTS)
     return processed
 
 

@@ -18,20 +18,22 @@ from crashlens.sources import exports
 from crashlens.sources.exports import Layout, folder_name
 from crashlens.sources.store import Store
 
-DOCUMENTS = "processed_documents"
 RATE_LAYOUTS = ("rows", "by_version", "by_os")
 
 
-def export_documents(store: Store, reports: DataFrame, day: date | None = None, folder: str = DOCUMENTS) -> None:
+def export_documents(store: Store, reports: DataFrame, folder: str, day: date | None = None) -> None:
     """Write reports as JSON documents without the private fields, replacing the days that they belong to."""
     documents = submitted_on(reports, Days(day, day)).drop(*PRIVATE_COLUMNS)
     exports.write_json(documents, *exports.by_day(store.folder(folder), day))
 
 
-def read_documents(store: Store, schema: str, folder: str = DOCUMENTS) -> DataFrame:
+def read_documents(store: Store, folder: str, schema: str) -> DataFrame:
     """Read exported documents back: their `report_date`, the columns in `schema`, and all their `keys`."""
-    lines = store.spark.read.schema("value string, report_date date").text(store.folder(folder))
-    parsed = lines.select("report_date", F.from_json("value", schema).alias("fields"), F.json_object_keys("value").alias("keys"))
+    parsed = store.spark.read.text(store.folder(folder), recursiveFileLookup=True).select(
+        F.regexp_extract("_metadata.file_path", "/report_date=([^/]+)/[^/]+$", 1).cast("date").alias("report_date"),
+        F.from_json("value", schema).alias("fields"),
+        F.json_object_keys("value").alias("keys"),
+    )
     return parsed.select("report_date", "fields.*", "keys")
 
 

@@ -25,6 +25,8 @@ DOCUMENT_SCHEMA = {
     "dump": "string",
 }
 
+_TIME = r"\d{4}-\d\d-\d\d \d\d:\d\d:\d\d(?:\.\d+)?"
+
 
 def _gunzip(packed: Column) -> Column:
     """The unpacked bytes, or null if they do not unpack completely. Spark has no function for this."""
@@ -51,7 +53,7 @@ def read_documents(files: DataFrame) -> DataFrame:
     content = F.when(is_packed, _gunzip(F.when(is_packed, body))).otherwise(body)
     texts = files.withColumn("text", F.try_validate_utf8(content.cast("string")))
     parsed = with_once(texts, document=parse_object(F.col("text"), [*DOCUMENT_SCHEMA, "date_processed"]))
-    submitted = parse_utc(F.col("document.date_processed"), r"(\d{4}-\d\d-\d\d \d\d:\d\d:\d\d(?:\.\d+)?).*", "$1")
+    submitted = parse_utc(F.regexp_extract("document.date_processed", rf"\A{_TIME}", 0), _TIME)
     status = (
         F.when(F.zeroifnull(F.octet_length(body)) == 0, "missing")
         .when(F.isnull("document"), "malformed")

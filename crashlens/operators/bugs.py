@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from crashlens.functions.text import null_to_empty, strip
 from crashlens.plans.graphs import smallest_connected
 from crashlens.plans.joins import with_group_summary
+from crashlens.plans.projection import with_once
 from crashlens.plans.ranking import best_per_key
 from crashlens.plans.running import with_row_numbers
 
@@ -18,7 +19,7 @@ def latest_states(feed: DataFrame) -> DataFrame:
     """Each bug as last fetched, with the distinct `signatures` in its closed [@ ... ] markers."""
     markers = F.regexp_extract_all(null_to_empty("cf_crash_signature"), F.lit(r"\[@([^\]]*)\]"), 1)
     latest = best_per_key(feed, ["bug_id"], [F.desc("fetched_at")])
-    return latest.withColumn("signatures", F.array_distinct(F.transform(markers, strip))).drop("cf_crash_signature")
+    return with_once(latest, signatures=F.array_distinct(F.transform(markers, strip))).drop("cf_crash_signature")
 
 
 def links_of(states: DataFrame, reports: DataFrame) -> DataFrame:

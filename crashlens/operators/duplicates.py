@@ -52,7 +52,7 @@ def window_links(members: DataFrame) -> DataFrame:
     """Map each duplicate, and the leader it has, to that leader in every window. Works on streams too."""
     candidate = F.struct(F.isnull("crashed_at"), "crashed_at", "uuid", "date_processed", "install_age", "uptime")
     summaries = {"leader": F.min(candidate), "group_size": F.count("*")}
-    grouped = with_group_summary(members, ["window_end", "looks"], "uuid", summaries, having=F.col("group_size") > 1)
+    grouped = with_group_summary(members, ["looks", "window_end"], "uuid", summaries, having=F.col("group_size") > 1)
     crashed_on_startup = F.col("uptime") < TOLERANCE_SECONDS
     followers = grouped.where(
         (F.col("uuid") != F.col("leader.uuid")) & _age_agrees("install_age") & (_age_agrees("uptime") | crashed_on_startup)

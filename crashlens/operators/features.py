@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from crashlens.functions import stack_text
 from crashlens.functions.text import empty_to_null, has_content
+from crashlens.plans.projection import with_once
 from crashlens.plans.running import with_row_numbers
 
 NO_SIGNATURE_LABEL = "NO_SIGNATURE"
@@ -40,13 +41,10 @@ def report_features(reports: DataFrame, choice: FeatureChoice = DEFAULT_FEATURES
         parts.append(named(addons["addon_id"], addons["addon_version"]))
     if choice.cpu:
         parts.append(F.array(stack_text.cpu_kind(header)))
-    signature = F.col("signature")
-    return reports.withColumn("header", stack_text.header_of("dump")).select(
-        "uuid",
-        "date_processed",
-        F.when(has_content(signature), signature).otherwise(NO_SIGNATURE_LABEL).alias("label"),
-        F.array_distinct(F.transform(F.array_compact(F.concat(*parts)), F.lower)).alias("features"),
-    )
+    features = F.array_distinct(F.transform(F.array_compact(F.concat(*parts)), F.lower))
+    label = F.when(has_content(F.col("signature")), F.col("signature")).otherwise(NO_SIGNATURE_LABEL)
+    described = with_once(reports.withColumn("header", stack_text.header_of("dump")), features=features)
+    return described.select("uuid", "date_processed", label.alias("label"), "features")
 
 
 def feature_index(described: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crashlens.functions.text import null_to_empty, whole_number
-from crashlens.functions.times import parse_utc
+from crashlens.functions.times import leading_hour
 from crashlens.operators.submissions import form_field
 
 # Report column, the form field it comes from, and its length limit.
@@ -57,7 +57,7 @@ def report_columns() -> dict[str, Column]:
         "uptime": F.greatest(crash - startup, F.lit(0)),
         "install_age": crash - install,
         "last_crash": seconds_field("SecondsSinceLastCrash"),
-        "build_date": F.when(build >= "1900", parse_utc(build, r"(\d{4})(\d\d)(\d\d)(\d\d).*", "$1-$2-$3T$4:00:00")),
+        "build_date": F.when(build >= "1900", leading_hour(build)),
         "addons_checked": F.lower(form_field("EMCheckCompatibility")) == "true",
     }
 

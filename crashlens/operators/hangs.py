@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from crashlens.functions.crash_ids import id_date
 from crashlens.functions.times import DAY, EPOCH, period_number, steps_after
+from crashlens.plans.joins import join_salted
 
 
 def _hangs(reports: DataFrame) -> DataFrame:
@@ -28,7 +29,7 @@ def hang_pairs(reports: DataFrame) -> DataFrame:
     others = hangs.select(
         "hangid", F.col("uuid").alias("paired_uuid"), F.col("process_type").alias("paired_process_type"), _days_within_reach()
     )
-    pairs = own.join(others, ["hangid", "day"]).where("uuid != paired_uuid")
+    pairs = join_salted(own, others, ["hangid", "day"], "uuid").where("uuid != paired_uuid")
     return pairs.select("uuid", "paired_uuid", "hangid", "process_type", "paired_process_type")
 
 

@@ -53,7 +53,8 @@ class SamplingPolicy:
 
     @property
     def fields(self) -> list[str]:
-        return [rule.field for rule in self.rules if rule.field]
+        """The form fields that a decision needs."""
+        return ["ProductName", "Version", *(rule.field for rule in self.rules if rule.field)]
 
 
 ACCEPT_EVERYTHING = SamplingPolicy()

@@ -27,7 +27,8 @@ _COMPARISONS = {
 }
 _KINDS = {"any": "true", "crash": "hangid IS NULL", "hang": "hangid IS NOT NULL"}
 _PROCESSES = {"any": "true", "browser": "process_type IS NULL", "plugin": "process_type = 'plugin'"}
-_TEXT_MODES = {"terms": r"(?<!\w)(?:{})(?!\w)", "contains": "{}", "starts_with": r"\A{}", "exact": r"\A{}\z"}
+# A word's left edge is tested only once its letters have been found, which is much faster over long texts.
+_TEXT_MODES = {"terms": r"{0}(?<!\w{0})(?!\w)", "contains": "{0}", "starts_with": r"\A{0}", "exact": r"\A{0}\z"}
 
 
 def _require_choice(name: str, value: str, choices: Sequence[str] | Mapping[str, object]) -> None:
@@ -118,10 +119,8 @@ class TextSearch:
     def condition(self) -> Column:
         phrase = " ".join(self.terms)
         wanted = re.findall(r"\w+", phrase, re.ASCII) if self.mode == "terms" else [phrase]
-        if not wanted:
-            return F.lit(False)
-        pattern = "(?i)" + _TEXT_MODES[self.mode].format("|".join(map(literal_pattern, wanted)))
-        return any_of(F.col(field).rlike(pattern) for field in self.fields)
+        patterns = ["(?i)" + _TEXT_MODES[self.mode].format(literal_pattern(text)) for text in wanted]
+        return any_of(F.col(field).rlike(pattern) for field in self.fields for pattern in patterns)
 
 
 @dataclass(frozen=True)

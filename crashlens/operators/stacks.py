@@ -14,9 +14,6 @@ from crashlens.functions.text import empty_to_null, null_to_empty, replace_all
 from crashlens.operators.reports import with_report_date
 from crashlens.plans.projection import with_once
 
-# type:server/repo:file:revision, as symbol files name a source under version control.
-_VERSIONED_SOURCE = r"\A([^:]*:[^:/]*+)/?([^:]*):([^:]*):([^:]*)\z"
-
 
 def with_headers(rows: DataFrame, text: str = "stack_text") -> DataFrame:
     """Add OS, CPU, crash reason, `crashing_thread` and `short_lines`. The last line of each type counts."""
@@ -56,14 +53,17 @@ def extract_frames(rows: DataFrame, lookups: DataFrame, text: str = "stack_text"
     """One row per frame of every thread, with the function's `short_name`, its `source_file` and a `source_link`."""
     columns = {name: empty_to_null(stack_text.frame_field("_fields", name)) for name in FRAME_FIELDS}
     columns |= {name: columns[name].cast("int") for name in ("thread_num", "frame_num")}
-    server, repo, file, revision = (F.regexp_extract("source_path", _VERSIONED_SOURCE, group) for group in (1, 2, 3, 4))
+    # Symbol files name a source under version control as type:server/repo:file:revision.
+    kind, root, file, revision = (F.get("_source", part) for part in range(4))
+    server, repo = F.substring_index(root, "/", 1), null_to_empty(F.get(F.split(root, "/", 2), 1))
     templates = lookups.where("kind = 'source_link'").selectExpr("entry AS _server", "url AS _template")
     fillings = {"{repo}": repo, "{file}": file, "{revision}": revision, "{line}": null_to_empty("source_line")}
     return (
         rows.select("*", F.posexplode(stack_text.frame_lines(text)).alias("frame_index", "_line"))
         .withColumn("_fields", stack_text.split_fields("_line"))
         .withColumns(columns)
-        .withColumn("_server", empty_to_null(server))
+        .withColumn("_source", F.split("source_path", ":"))
+        .withColumn("_server", F.when(F.array_size("_source") == 4, F.concat_ws(":", kind, server)))
         .join(templates, "_server", "left")
         .withColumns(
             {
@@ -72,7 +72,7 @@ def extract_frames(rows: DataFrame, lookups: DataFrame, text: str = "stack_text"
                 "source_link": replace_all(F.col("_template"), fillings),
             }
         )
-        .drop(text, "_line", "_fields", "_server", "_template")
+        .drop(text, "_line", "_fields", "_source", "_server", "_template")
     )
 
 
@@ -93,6 +93,12 @@ def with_frame_names(runs: DataFrame, rules: SignatureRules) -> DataFrame:
     return runs.withColumn("frame_names", frame_names(top, F.col("os_name"), rules))
 
 
+def crashing_frames(rows: DataFrame, rules: SignatureRules, text: str = "stack_text") -> DataFrame:
+    """One row per named frame at the top of each crashing run, with its `frame_depth` from 0."""
+    named = with_once(with_frame_names(with_crashing_run(rows, text), rules), names=F.col("frame_names"))
+    return named.select(*rows.drop(text).columns, F.posexplode("names").alias("frame_depth", "frame_name"))
+
+
 def with_signature(runs: DataFrame, hangid: Column, rules: SignatureRules) -> DataFrame:
     """Add `frame_names`, `signature` and `topmost_filenames` to the result of `with_crashing_run`.
 
@@ -102,7 +108,7 @@ def with_signature(runs: DataFrame, hangid: Column, rules: SignatureRules) -> Da
     return with_frame_names(runs, rules).withColumns(
         {
             "signature": signature_of(F.col("frame_names"), null_to_empty(hangid) != "", rules),
-            "topmost_filenames": F.regexp_extract(F.array_join(searched, "\n"), r"(?md)^(?:[^|\n]*\|){4}([^|\n]+)", 1),
+            "topmost_filenames": stack_text.first_source_path(searched),
         }
     )
 
@@ -153,5 +159,8 @@ def frame_frequencies(reports: DataFrame, field: str = "function_name") -> DataF
     """Count the frames of all threads by one of their fields, per product and OS."""
     if field not in FRAME_FIELDS:
         raise ValueError(f"unknown frame field {field!r}; choose from {FRAME_FIELDS}")
-    values = reports.select("product", "os_name", F.explode(stack_text.frame_values("dump", field)).alias(field))
+    spelled = F.transform(
+        stack_text.frame_lines("dump"), lambda line: stack_text.frame_field(stack_text.split_fields(line), field)
+    )
+    values = reports.select("product", "os_name", F.explode(spelled).alias(field))
     return values.where(F.col(field) != "").groupBy(*values.columns).agg(F.count("*").alias("occurrences"))

@@ -35,14 +35,17 @@ def copy_preference() -> list[Column]:
     return [F.col("store") != "primary", F.col("receipt_id")]
 
 
-def check_submissions(raw: DataFrame, extra_fields: Iterable[str] = ()) -> DataFrame:
-    """Add `crash_id`, `form`, `submitted_at` and `dump_bytes`, and a `problem` that is null for valid rows."""
-    fields = dict.fromkeys((*FORM_FIELDS, *extra_fields))
-    parsed = with_once(raw, crash_id=valid_id("uuid"), form=parse_object(F.col("meta_json"), fields))
-    return parsed.withColumns(
+def _with_dump_bytes(raw: DataFrame) -> DataFrame:
+    """Measuring dumps right at the scan keeps them out of every later step that needs only their size."""
+    return raw if "dump_bytes" in raw.columns else raw.withColumn("dump_bytes", F.octet_length("dump").cast("bigint"))
+
+
+def check_submissions(raw: DataFrame, fields: Iterable[str] = FORM_FIELDS) -> DataFrame:
+    """Add `crash_id`, `submitted_at`, `dump_bytes`, the `form` with the given fields, and a `problem` or null."""
+    form = parse_object(F.col("meta_json"), dict.fromkeys(("submitted_timestamp", *fields)))
+    return with_once(_with_dump_bytes(raw), crash_id=valid_id("uuid"), form=form).withColumns(
         {
             "submitted_at": F.coalesce(stated_submit_time(), day_start(id_date("crash_id"))),
-            "dump_bytes": F.octet_length("dump").cast("bigint"),
             "problem": F.when(F.isnull("form"), "unreadable form").when(F.isnull("crash_id"), "invalid crash id"),
         }
     )
@@ -57,14 +60,15 @@ def best_copies(valid: DataFrame) -> DataFrame:
     return best_per_key(valid, ["uuid"], copy_preference())
 
 
-def stored_crashes(raw: DataFrame, extra_fields: Iterable[str] = ()) -> DataFrame:
+def stored_crashes(raw: DataFrame, fields: Iterable[str] = FORM_FIELDS) -> DataFrame:
     """The best valid copy of every crash. Only the columns and form fields that a caller uses are shuffled."""
-    return best_copies(valid_submissions(check_submissions(raw, extra_fields)))
+    return best_copies(valid_submissions(check_submissions(raw, fields)))
 
 
 def submissions_of(raw: DataFrame, ids: DataFrame) -> DataFrame:
     """The raw rows that carry one of the `uuid` values, picked before any form is parsed."""
-    return raw.join(ids.select(F.col("uuid").alias("_wanted")), bare_id("uuid") == F.col("_wanted"), "left_semi")
+    wanted = ids.selectExpr("uuid AS _wanted")
+    return _with_dump_bytes(raw).join(wanted, bare_id("uuid") == F.col("_wanted"), "left_semi")
 
 
 def resubmission_outcomes(stranded: DataFrame, main_store: DataFrame) -> DataFrame:
@@ -84,9 +88,9 @@ def resubmission_outcomes(stranded: DataFrame, main_store: DataFrame) -> DataFra
 
 def sample_crashes(raw: DataFrame, days: Days, size: int, seed: int = 0) -> DataFrame:
     """A uniform, repeatable sample of the crashes submitted on some days. Dumps are read only for the winners."""
-    population = stored_crashes(raw).where(days.cover(utc_day("submitted_at")))
+    population = stored_crashes(raw, fields=()).where(days.cover(utc_day("submitted_at")))
     drawn = population.select("uuid").orderBy(F.md5(F.concat_ws(":", F.lit(seed), "uuid")), "uuid").limit(size)
-    return stored_crashes(submissions_of(raw, drawn))
+    return stored_crashes(submissions_of(raw, drawn), fields=()).drop("form")
 
 
 def look_up_crashes(
@@ -98,7 +102,8 @@ def look_up_crashes(
     """
     if unknown := set(parts) - set(LOOKUP_PARTS):
         raise ValueError(f"unknown parts {sorted(unknown)}; choose from {LOOKUP_PARTS}")
-    crashes = stored_crashes(submissions_of(raw, ids)).select("uuid", "store", "meta_json", "dump", "dump_bytes")
+    crashes = stored_crashes(submissions_of(raw, ids), fields=())
+    crashes = crashes.select("uuid", "store", "meta_json", "dump", "dump_bytes")
     processed = reports.join(ids, "uuid", "left_semi").select(
         "uuid", "signature", "date_processed", F.struct(*reports.columns).alias("report")
     )

@@ -5,13 +5,15 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crashlens.functions.stack_text import frame_values
+from crashlens.functions.stack_text import frame_lines, frame_threads
 from crashlens.functions.text import has_content
 from crashlens.functions.times import iso_seconds, period_number, period_start, utc_day
 from crashlens.operators.forms import seconds_field
 from crashlens.operators.submissions import form_field
 from crashlens.plans.quantiles import summarize_values
 
+# All that these statistics need from a form.
+FORM_FIELDS = ("ProductName", "Version", "CrashTime", "ProcessType", "HangID")
 QUARTILES = {"q1_bytes": 0.25, "median_bytes": 0.5, "q3_bytes": 0.75}
 
 _MINUTE = timedelta(minutes=1)
@@ -129,7 +131,7 @@ def approximate_quartiles(sizes: DataFrame, rank_error: float = 0.001) -> DataFr
 
 def threads_vs_size(crashes: DataFrame, stack_dumps: DataFrame) -> DataFrame:
     """The sizes of dumps by the number of threads in their stack text."""
-    threads = F.size(F.array_distinct(frame_values("stack_text", "thread_num").cast("array<int>")))
+    threads = F.size(F.array_distinct(frame_threads(frame_lines("stack_text"))))
     return (
         crashes.where("dump_bytes IS NOT NULL")
         .join(stack_dumps.select("uuid", threads.alias("thread_count")), "uuid")

@@ -15,19 +15,35 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def _salted(rows: DataFrame, member: str) -> DataFrame:
+    return rows.withColumn("_salt", F.pmod(F.hash(member), _SALTS))
+
+
+def _summary_per_salt(
+    salted: DataFrame, keys: Sequence[str], summaries: Mapping[str, Column], having: Column | None = None
+) -> DataFrame:
+    """Each group's aggregates, repeated for just the salts that its rows have, so small groups cost nothing extra."""
+    used_salts = F.expr("bit_or(shiftleft(1L, _salt))").alias("_salts")
+    groups = salted.groupBy(*keys).agg(used_salts, *(value.alias(name) for name, value in summaries.items()))
+    if having is not None:
+        groups = groups.where(having)
+    copies = groups.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
+    return copies.where("bit_get(_salts, _salt) = 1").drop("_salts")
+
+
 def with_group_summary(
     rows: DataFrame, keys: Sequence[str], member: str, summaries: Mapping[str, Column], having: Column | None = None
 ) -> DataFrame:
     """Give every row aggregates of its group, without bringing the group into one task as a window would.
 
-    Rows are salted by their `member` column, and a summary is sent only to the salts that its group uses, so
-    small groups cost nothing extra. Groups with a null key, and those that fail `having`, drop out.
+    Rows are salted by their `member` column. Groups with a null key, and those that fail `having`, drop out.
     """
-    salted = rows.withColumn("_salt", F.pmod(F.hash(member), _SALTS))
-    groups = salted.groupBy(*keys).agg(
-        F.expr("bit_or(shiftleft(1L, _salt))").alias("_salts"), *(value.alias(name) for name, value in summaries.items())
-    )
-    if having is not None:
-        groups = groups.where(having)
-    copies = groups.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
-    return salted.join(copies.where("bit_get(_salts, _salt) = 1"), [*keys, "_salt"]).drop("_salt", "_salts")
+    salted = _salted(rows, member)
+    return salted.join(_summary_per_salt(salted, keys, summaries, having), [*keys, "_salt"]).drop("_salt")
+
+
+def join_salted(left: DataFrame, right: DataFrame, keys: Sequence[str], member: str) -> DataFrame:
+    """A many-to-many inner join that spreads the output of a hot key over tasks by the left side's `member`."""
+    salted = _salted(left, member)
+    copies = right.join(_summary_per_salt(salted, keys, {}), list(keys))
+    return salted.join(copies, [*keys, "_salt"]).drop("_salt")

@@ -14,7 +14,7 @@ from crashlens.plans.actions import run_together
 from crashlens.plans.scratch import materialize
 from crashlens.queries import defaults
 from crashlens.queries.trends import trend_table
-from crashlens.sources.inputs import Inputs, crash_id_list
+from crashlens.sources.inputs import Inputs, text_column
 from crashlens.sources.store import Store
 
 
@@ -30,13 +30,13 @@ def export_processed_crashes(
 
     Chosen `crash_ids` go to a folder of their own, so that they never replace a complete day.
     """
-    store, reports, folder = Store(spark, out_dir), Inputs(spark, data_dir).reports, publishing.DOCUMENTS
+    store, reports, folder = Store(spark, out_dir), Inputs(spark, data_dir).reports, "exported_documents"
     if crash_ids:
-        reports, folder = reports.join(crash_id_list(spark, crash_ids), "uuid", "left_semi"), "selected_documents"
-    publishing.export_documents(store, reports, day, folder)
+        reports, folder = reports.join(text_column(spark, "uuid", crash_ids), "uuid", "left_semi"), "selected_documents"
+    publishing.export_documents(store, reports, folder, day)
     texts = ("product", "version", "signature", "user_comments")
     schema = ", ".join([*(f"{name} string" for name in ("uuid", *texts, "dump")), "addons array<struct<>>"])
-    return publishing.read_documents(store, schema, folder).select(
+    return publishing.read_documents(store, folder, schema).select(
         *("uuid", "report_date", *texts),
         F.array_size("addons").alias("addon_count"),
         F.length("dump").alias("dump_chars"),

@@ -12,7 +12,7 @@ from crashlens.operators import submissions
 from crashlens.operators.sampling import SamplingPolicy
 from crashlens.queries import defaults
 from crashlens.sources import files, tables
-from crashlens.sources.inputs import Inputs, crash_id_list, table_path
+from crashlens.sources.inputs import Inputs, table_path, text_column
 from crashlens.sources.store import Store
 
 
@@ -60,7 +60,7 @@ def lookup_crashes(
 ) -> DataFrame:
     """Fetch crashes by id, by default all in the job log, and say which are processed, pending or missing."""
     data = Inputs(spark, data_dir)
-    ids = crash_id_list(spark, crash_ids) if crash_ids else data.processor_jobs.select("uuid")
+    ids = text_column(spark, "uuid", crash_ids) if crash_ids else data.processor_jobs.select("uuid")
     return submissions.look_up_crashes(ids, data.reports, data.raw_crashes, parts)
 
 
@@ -77,5 +77,5 @@ def sample_raw_crashes(
     """Draw a repeatable uniform sample of raw crashes and write it, with the dumps, as an input folder `sample`."""
     path = table_path(Store(spark, out_dir).folder("sample"), "raw_crashes")
     sample = submissions.sample_crashes(Inputs(spark, data_dir).raw_crashes, Days(first_day, last_day), size, seed)
-    sample.drop("form").write.parquet(path, "overwrite")
+    sample.write.parquet(path, "overwrite")
     return spark.read.parquet(path).select("uuid", "receipt_id", "submitted_at", "meta_json", "dump_bytes")

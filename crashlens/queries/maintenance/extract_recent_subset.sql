@@ -8,7 +8,8 @@ WITH judged(table_name, day, copied) AS (
     UNION ALL SELECT 'top_sites', NULL, true FROM top_sites
     UNION ALL SELECT 'lookups', NULL, true FROM lookups
 )
-SELECT table_name, count(*) AS source_rows, count(*) FILTER (copied) AS extracted_rows,
+SELECT table_name, count(judged.table_name) AS source_rows, count(*) FILTER (copied) AS extracted_rows,
     min(day) FILTER (copied) AS first_date, max(day) FILTER (copied) AS last_date
-FROM judged
+FROM unnest(['reports', 'raw_adu', 'processor_jobs', 'product_versions', 'top_sites', 'lookups']) AS names(table_name)
+LEFT JOIN judged USING (table_name)
 GROUP BY ALL

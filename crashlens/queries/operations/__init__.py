@@ -18,7 +18,7 @@ from crashlens.sources.store import Store
 
 def submission_counters(spark: SparkSession, data_dir: str, *, policy: SamplingPolicy = defaults.SAMPLING) -> DataFrame:
     """Count submissions, sampling outcomes, hangs and out-of-process crashes per minute, hour, day, month and year."""
-    crashes = stored_crashes(Inputs(spark, data_dir).raw_crashes, policy.fields)
+    crashes = stored_crashes(Inputs(spark, data_dir).raw_crashes, [*volume.FORM_FIELDS, *policy.fields])
     return volume.submission_counters(with_decision(crashes, policy))
 
 
@@ -31,7 +31,7 @@ def _export(store: Store, name: str, rows: DataFrame) -> DataFrame:
 def submission_stats(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Count submitted, plugin, hang and processed crashes per crash day and version, and write that as CSV."""
     data, store = Inputs(spark, data_dir), Store(spark, out_dir)
-    crashes = materialize(volume.describe_crashes(stored_crashes(data.raw_crashes)))
+    crashes = materialize(volume.describe_crashes(stored_crashes(data.raw_crashes, volume.FORM_FIELDS)))
     stats, _ = run_together(
         spark,
         lambda: _export(store, "submission_stats", volume.submission_stats(crashes, data.reports)),
@@ -41,7 +41,7 @@ def submission_stats(spark: SparkSession, data_dir: str, *, out_dir: str | None
 
 
 def _payload_sizes(data: Inputs) -> DataFrame:
-    return volume.payload_sizes(stored_crashes(data.raw_crashes), data.stack_dumps)
+    return volume.payload_sizes(stored_crashes(data.raw_crashes, volume.FORM_FIELDS), data.stack_dumps)
 
 
 def dump_size_trends(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
@@ -71,7 +71,7 @@ def approx_dump_size_quartiles(spark: SparkSession, data_dir: str, *, rank_error
 def threads_vs_dump_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """Relate the number of threads in a crash to the size of its dump."""
     data = Inputs(spark, data_dir)
-    return volume.threads_vs_size(stored_crashes(data.raw_crashes), data.stack_dumps)
+    return volume.threads_vs_size(stored_crashes(data.raw_crashes, fields=()), data.stack_dumps)
 
 
 def record_processing_health(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from crashlens.functions.signatures import SignatureRules
 from crashlens.jobs import processing
-from crashlens.jobs.intake import quarantine
+from crashlens.jobs.intake import read_forms
 from crashlens.operators import forms, stacks
 from crashlens.operators.submissions import form_field, stored_crashes
 from crashlens.plans.scratch import materialize
@@ -74,14 +74,14 @@ def resign_stored_reports(
 
 def normalize_reports(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Turn submitted forms into typed, length-limited report columns; quarantine those without product or version."""
-    crashes = stored_crashes(Inputs(spark, data_dir).raw_crashes)
-    quarantine(Store(spark, out_dir), crashes.withColumn("problem", forms.rejection_reason()))
+    crashes = read_forms(Store(spark, out_dir), Inputs(spark, data_dir).raw_crashes)
     return forms.normalize_reports(crashes).drop("distributor_version")
 
 
 def extract_addons(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Split each crash's add-on list into rows of id and version, and note the entries that cannot be read."""
-    entries = materialize(forms.extract_addons(stored_crashes(Inputs(spark, data_dir).raw_crashes)))
+    crashes = stored_crashes(Inputs(spark, data_dir).raw_crashes, ["Add-ons"])
+    entries = materialize(forms.extract_addons(crashes))
     notes = entries.where("addon_id IS NULL").withColumn("note", F.lit("no colon between id and version"))
     Store(spark, out_dir)[tables.ADDON_NOTES].append_new(notes)
     return entries.where("addon_id IS NOT NULL")
@@ -113,14 +113,14 @@ def extract_frames(spark: SparkSession, data_dir: str) -> DataFrame:
 def name_crashing_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the top frames of each crashing thread the names from which signatures are made."""
     data = Inputs(spark, data_dir)
-    named = stacks.with_frame_names(stacks.with_crashing_run(data.stack_dumps), load_signature_rules(data.lookups))
-    return named.select("uuid", F.posexplode("frame_names").alias("frame_depth", "frame_name"))
+    return stacks.crashing_frames(data.stack_dumps.drop("exit_code"), load_signature_rules(data.lookups))
 
 
 def assign_signatures(spark: SparkSession, data_dir: str, *, rules: SignatureRules | None = None) -> DataFrame:
     """Derive each stack text's signature and topmost source file; the stored form says whether it was a hang."""
     data = Inputs(spark, data_dir)
-    hangs = stored_crashes(data.raw_crashes).select("uuid", form_field("HangID").alias("hangid")).where("hangid != ''")
+    crashes = stored_crashes(data.raw_crashes, ["HangID"])
+    hangs = crashes.select("uuid", form_field("HangID").alias("hangid")).where("hangid != ''")
     runs = stacks.with_crashing_run(data.stack_dumps.join(hangs, "uuid", "left"))
     signed = stacks.with_signature(runs, F.col("hangid"), rules or load_signature_rules(data.lookups))
     return signed.select("uuid", "signature", "topmost_filenames")

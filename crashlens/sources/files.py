@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crashlens.functions.text import empty_to_null
+from crashlens.functions.text import empty_to_null, null_to_empty
 from crashlens.plans.ranking import best_per_key
+from crashlens.sources.inputs import text_column
 
 # A correlation report lies in product=P/version=V/report=R/, or is named 20240401_P_V-R.txt, perhaps with .gz.
 _REPORT_FOLDER = "/product=([^/]*)/version=([^/]*)/report=([^/]*)/[^/]*$"
@@ -12,7 +13,18 @@ _REPORT_FILE = r"/[0-9]{8}_([^/_]+)_([^/]+)-((?:interesting|core)-[a-z-]+)\.txt(
 
 
 def _read_files(spark: SparkSession, folder: str, names: str) -> DataFrame:
-    return spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=names).load(str(folder))
+    """`path`, `modificationTime`, `length` and `content` of the matching files in a folder tree.
+
+    Spark lists empty files but reads no row for them. They are damage worth reporting, so they are added back.
+    """
+    files = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=names).load(str(folder))
+    plain_path = F.regexp_replace("path", "^file:/+", "file:/")
+    filled = files.withColumn("path", F.col("_metadata.file_path")).withColumn("path", plain_path)
+    listed = text_column(spark, "path", files.inputFiles()).withColumn("path", plain_path)
+    empty = listed.join(filled, "path", "left_anti").withColumns(
+        {"modificationTime": F.current_timestamp(), "length": F.lit(0), "content": F.lit(b"")}
+    )
+    return filled.unionByName(empty)
 
 
 def read_raw_crash_files(spark: SparkSession, folder: str, store: str = "primary") -> DataFrame:
@@ -37,12 +49,12 @@ def read_processed_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_bug_csv(spark: SparkSession, path: str) -> DataFrame:
     """The bug tracker's CSV, with a header and quoted line breaks. Without `fetched_at`, a file's time stands in."""
-    rows = spark.read.options(header=True, multiLine=True, escape='"', nullValue=r"\N").csv(str(path))
+    rows = spark.read.options(header=True, multiLine=True, escape='"').csv(str(path))
     stated = F.col("fetched_at").try_cast("timestamp") if "fetched_at" in rows.columns else F.lit(None)
     return rows.select(
         F.col("bug_id").try_cast("bigint").alias("bug_id"),
         F.coalesce(stated, "_metadata.file_modification_time").alias("fetched_at"),
-        *("bug_status", "resolution", "short_desc", "cf_crash_signature"),
+        *(null_to_empty(name).alias(name) for name in ("bug_status", "resolution", "short_desc", "cf_crash_signature")),
     ).where("bug_id IS NOT NULL")
 
 

@@ -53,8 +53,9 @@ def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
 
 
-def crash_id_list(spark: SparkSession, crash_ids: Sequence[str]) -> DataFrame:
-    return spark.createDataFrame(pyarrow.table({"uuid": pyarrow.array(crash_ids, pyarrow.string())}))
+def text_column(spark: SparkSession, name: str, values: Sequence[str]) -> DataFrame:
+    """A caller's list of texts as a table."""
+    return spark.createDataFrame(pyarrow.table({name: pyarrow.array(values, pyarrow.string())}))
 
 
 class Inputs:

@@ -6,7 +6,7 @@ from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from crashlens.functions.times import as_utc
 from crashlens.session import overridden
@@ -66,7 +66,7 @@ def into_files(rows: DataFrame, store: Store, folder: str) -> DataStreamWriter:
     return rows.writeStream.format("parquet").options(**options)
 
 
-def catch_up(spark: SparkSession, writers: Sequence[DataStreamWriter], flush: bool = True) -> None:
+def catch_up(spark: SparkSession, writers: Sequence[DataStreamWriter], flush: bool = True) -> list[StreamingQuery]:
     """Start jobs from their checkpoints, let them work off what has arrived, and stop them.
 
     Without `flush`, windows that the last batch closes are written by the next run instead of by an extra batch.
@@ -85,6 +85,7 @@ def catch_up(spark: SparkSession, writers: Sequence[DataStreamWriter], flush: bo
     finally:
         for query in queries:
             query.stop()
+    return queries
 
 
 def replay(

@@ -15,6 +15,7 @@ from crashlens.functions.times import seconds_between
 from crashlens.jobs.facts import merge_earliest
 from crashlens.operators import correlations, duplicates, facts, signatures
 from crashlens.operators.reports import with_report_date
+from crashlens.plans.projection import with_once
 from crashlens.plans.scratch import cached
 from crashlens.sources import tables
 from crashlens.sources.store import Store, StoredTable
@@ -71,8 +72,11 @@ def flag_duplicates(feed: Feed, store: Store, slack: timedelta = NO_SLACK) -> li
     return [into_batches(links, store, "duplicates", apply)]
 
 
-def pair_hangs(feed: Feed, store: Store, slack: timedelta = NO_SLACK) -> list[DataStreamWriter]:
-    """Append every pairing of a hang's browser half with a plugin half as soon as both have arrived."""
+def pair_hangs(feed: Feed, store: Store, slack: timedelta = NO_SLACK, salts: int = 4) -> list[DataStreamWriter]:
+    """Append every pairing of a hang's browser half with a plugin half as soon as both have arrived.
+
+    Browser halves are salted and plugin halves kept once per salt, which spreads a much-repeated hang id over tasks.
+    """
     hangs = feed.stream().where(F.expr("hangid != ''") & _completed_within(HANG_PROCESSING_LIMIT, of="date_processed"))
 
     def halves(side: str, condition: str) -> DataFrame:
@@ -80,14 +84,18 @@ def pair_hangs(feed: Feed, store: Store, slack: timedelta = NO_SLACK) -> list[Da
         rows = hangs.where(condition).selectExpr("hangid", "completed_datetime", *own)
         return feed.watermarked(rows, f"{side}_time", HANG_PROCESSING_LIMIT + slack).drop("completed_datetime")
 
-    span = f"INTERVAL {HANG_SPAN_HOURS} HOURS"
+    browsers = halves("browser", "process_type IS NULL").withColumn("salt", F.pmod(F.hash("browser_uuid"), salts))
+    plugins = halves("plugin", "process_type = 'plugin'").withColumn("salt", F.explode(F.lit(list(range(salts)))))
+    # Spark reads from an interval condition when to forget a half. It adds intervals in the session's time zone, so
+    # this one leaves room for a change of clocks and the exact test is made on the gap.
+    reach = f"INTERVAL {HANG_SPAN_HOURS + 2} HOURS"
     pairs = (
-        halves("browser", "process_type IS NULL")
-        .join(halves("plugin", "process_type = 'plugin'"), "hangid")
-        .where(f"plugin_time >= browser_time - {span} AND plugin_time <= browser_time + {span}")
-        .withColumn("gap_seconds", seconds_between("browser_time", "plugin_time"))
+        browsers.join(plugins, ["hangid", "salt"])
+        .where(f"plugin_time >= browser_time - {reach} AND plugin_time <= browser_time + {reach}")
+        .transform(with_once, gap_seconds=seconds_between("browser_time", "plugin_time"))
+        .where(F.abs("gap_seconds") <= HANG_SPAN_HOURS * 3600)
     )
-    return [into_files(pairs.drop("browser_time", "plugin_time"), store, HANG_PAIRS)]
+    return [into_files(pairs.drop("salt", "browser_time", "plugin_time"), store, HANG_PAIRS)]
 
 
 def paired_hangs(store: Store) -> DataFrame:

@@ -57,7 +57,8 @@ def process_crashes(
             unusable = checked.withColumn("problem", F.coalesce("problem", forms.rejection_reason()))
             run_together(store.spark, lambda: merge(checked), lambda: quarantine(store, unusable))
 
-    return [into_batches(submissions.check_submissions(feed.stream(), policy.fields), store, "process_crashes", apply)]
+    arrivals = submissions.check_submissions(feed.stream(), [*submissions.FORM_FIELDS, *policy.fields])
+    return [into_batches(arrivals, store, "process_crashes", apply)]
 
 
 def live_reports(store: Store) -> DataFrame:
