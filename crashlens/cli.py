@@ -100,6 +100,7 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=description.partition("\n")[0], description=description)
         command.set_defaults(entry_point=function)
         command.add_argument("data_dir", help="folder of the input tables")
+        command.add_argument("--where", metavar="SQL", default="true", help="keep only the result rows that meet this")
         command.add_argument("--result", metavar="PATH", help="write the result to this new Parquet folder")
         for parameter in list(inspect.signature(function).parameters.values())[2:]:
             _add_option(command, parameter)
@@ -108,8 +109,8 @@ def build_parser() -> argparse.ArgumentParser:
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
-    entry_point, result_path = options.pop("entry_point"), options.pop("result")
-    result = entry_point(build_session(), **options)
+    entry_point, condition, result_path = (options.pop(name) for name in ("entry_point", "where", "result"))
+    result = entry_point(build_session(), **options).where(condition)
     if result_path:
         result.write.parquet(result_path)
     else:

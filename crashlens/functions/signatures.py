@@ -74,7 +74,7 @@ def frame_names(frames: Column, os_name: Column, rules: SignatureRules) -> Colum
     """Name each frame line by its tidied function, else as file#line, else as module@address."""
     return bind(
         F.coalesce(os_name == "Windows NT", F.lit(True)),
-        lambda fold_case: F.transform(F.transform(frames, split_fields), lambda one: _frame_name(one, fold_case, rules)),
+        lambda fold: F.transform(F.transform(frames, split_fields), lambda fields: _frame_name(fields, fold, rules)),
     )
 
 

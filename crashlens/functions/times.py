@@ -101,7 +101,7 @@ def compact_minutes(moment: Column | str) -> Column:
 
 def parse_utc(text: Column, layout: str) -> Column:
     """Read an ISO time without a zone as UTC; null unless all of it matches `layout` and it names a real time."""
-    return F.when(text.rlike(rf"\A{layout}\z"), F.concat(text, F.lit("Z")).try_cast("timestamp"))
+    return F.when(text.rlike(rf"\A(?!0000){layout}\z"), F.concat(text, F.lit("Z")).try_cast("timestamp"))
 
 
 def leading_date(text: Column) -> Column:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from crashlens.operators import catalog
 from crashlens.plans.actions import run_together
+from crashlens.plans.projection import stack
 from crashlens.plans.scratch import materialize
 from crashlens.sources import tables
 from crashlens.sources.store import Store
@@ -24,7 +25,7 @@ def apply_changes(store: Store, changes: DataFrame, lookups: DataFrame, initial:
     """Merge additions and edits into the catalog. Returns every version and rejected change with its `outcome`."""
     merged, rejected = catalog.apply_changes(store[tables.CATALOG].read_or(initial), materialize(changes), lookups)
     refusals = rejected.selectExpr(*catalog.CATALOG_KEY, "reason", "'rejected' AS outcome")
-    outcomes = materialize(merged.unionByName(refusals, allowMissingColumns=True))
+    outcomes = materialize(stack(merged, refusals))
     run_together(
         store.spark,
         lambda: store[tables.CATALOG].replace(outcomes.where("outcome != 'rejected'")),
@@ -46,7 +47,8 @@ def prune_final_betas(store: Store, initial: DataFrame) -> DataFrame:
     flagged = store[tables.CATALOG].read_or(initial).withColumn("removed", catalog.is_empty_final_beta())
     versions = materialize(flagged.join(_fact_counts(store, "facts_before"), "product_version_id", "left"))
     removals = versions.select("product_version_id", "removed")
-    run_together(store.spark, *(partial(store[spec].drop_rows, F.col("removed"), removals) for spec in tables.DAILY_FACTS))
+    drops = (partial(store[spec].drop_rows, F.col("removed"), removals) for spec in tables.DAILY_FACTS)
+    run_together(store.spark, *drops)
     store[tables.CATALOG].replace(versions.where("NOT removed"))
     return (
         versions.where(catalog.is_final_beta())

@@ -6,11 +6,11 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crashlens.functions.times import DAY, EPOCH, MICROSECOND, Days, as_utc
+from crashlens.functions.times import DAY, EPOCH, MICROSECOND, Days, as_utc, utc_day, week_start
 from crashlens.operators import facts, signatures, urls
 from crashlens.operators.reports import submitted_between, submitted_on
 from crashlens.plans.actions import latest_time, run_together
-from crashlens.plans.scratch import materialize
+from crashlens.plans.scratch import cached, materialize
 from crashlens.sources import tables
 from crashlens.sources.store import Store, StoredTable
 
@@ -65,22 +65,27 @@ def refresh_url_facts(
             return
     days = Days(first_day, last_day)
     rows = materialize(urls.url_facts(submitted_on(reports, days), catalog, urls_per_day))
-    run_together(store.spark, *(partial(store[spec].replace, rows.where(own), days) for spec, own in URL_TABLES.items()))
+    writes = (partial(store[spec].replace, rows.where(own_rows), days) for spec, own_rows in URL_TABLES.items())
+    run_together(store.spark, *writes)
 
 
 def stored_url_facts(store: Store) -> DataFrame:
     return store[tables.URL_COUNTS].read().unionByName(store[tables.URL_SIGNATURE_COUNTS].read())
 
 
-def merge_earliest(table: StoredTable, rows: DataFrame) -> None:
+def merge_sightings(table: StoredTable, sightings: DataFrame) -> None:
     """Keep the lowest of every value per key, so that neither arrival order nor a replay matters."""
-    both = table.read().unionByName(rows)
-    values = [name for name in both.columns if name not in table.spec.key]
-    table.replace(both.groupBy(*table.spec.key).agg(*(F.min(name).alias(name) for name in values)))
+    key = list(table.spec.key)
+    values = [name for name in sightings.columns if name not in key]
+    known = table.read().select(*key, F.struct(*values).alias("known"))
+    lowest = sightings.join(known, key, "left").withColumns({name: F.least(name, f"known.{name}") for name in values})
+    changed = lowest.where(~F.struct(*values).eqNullSafe(F.col("known"))).drop("known")
+    with cached(changed.withColumn("week", week_start(utc_day("first_report")))) as rows:
+        table.upsert(rows)
 
 
 def update_first_builds(store: Store, reports: DataFrame, catalog: DataFrame) -> None:
     """Merge reports into the first sightings per build, and roll those up per version and OS."""
     sightings = store[tables.BUILD_SIGHTINGS]
-    merge_earliest(sightings, signatures.build_sightings(reports, catalog))
+    merge_sightings(sightings, signatures.build_sightings(reports, catalog))
     store[tables.FIRST_BUILDS].replace(signatures.first_builds(sightings.read()))

@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +12,7 @@ from crashlens.jobs.facts import URL_TABLES, stored_url_facts
 from crashlens.operators.reports import submitted_between
 from crashlens.plans.actions import run_together
 from crashlens.plans.joins import join_null_safe
+from crashlens.plans.projection import stack
 from crashlens.plans.scratch import materialize
 from crashlens.sources import tables
 from crashlens.sources.filesystem import same_location
@@ -40,8 +41,10 @@ def _rows_per_day(store: Store, name: str) -> DataFrame:
         "url_facts": (stored_url_facts(store), F.col("report_date")),
         "signature_windows": (store[tables.SIGNATURE_WINDOWS].read(), utc_day("window_end")),
     }
-    days = (rows.select(F.lit(table).alias("table_name"), day.alias("row_date")) for table, (rows, day) in dated.items())
-    return reduce(DataFrame.union, days).groupBy("table_name", "row_date").agg(F.count("*").alias(name))
+    days = (
+        rows.select(F.lit(table).alias("table_name"), day.alias("row_date")) for table, (rows, day) in dated.items()
+    )
+    return stack(*days).groupBy("table_name", "row_date").agg(F.count("*").alias(name))
 
 
 def apply_retention(store: Store, catalog: DataFrame, as_of: datetime, retention: Retention) -> DataFrame:
@@ -101,4 +104,4 @@ def extract_recent(data: Inputs, target: str, cutoff: date) -> DataFrame:
             F.max("day").alias("last_date"),
         )
 
-    return reduce(DataFrame.union, (tally(name, day) for name, (_, day) in parts.items()))
+    return stack(*(tally(name, day) for name, (_, day) in parts.items()))

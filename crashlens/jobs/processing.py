@@ -14,7 +14,7 @@ from crashlens.functions.signatures import SignatureRules
 from crashlens.functions.times import MICROSECOND, as_utc
 from crashlens.jobs.intake import read_forms
 from crashlens.jobs.publishing import export_documents
-from crashlens.operators import forms, processing, stacks, submissions
+from crashlens.operators import processing, stacks, submissions
 from crashlens.operators.reports import submitted_between, with_report_date
 from crashlens.operators.stack_walker import walk_dumps
 from crashlens.plans.actions import latest_time, run_together
@@ -45,7 +45,9 @@ def _with_report_ids(processed: DataFrame, reports: DataFrame) -> DataFrame:
     return numbered.withColumn("report_id", F.coalesce("report_id", "new_id"))
 
 
-def process(store: Store, raw: DataFrame, stack_dumps: DataFrame, rules: SignatureRules, initial: DataFrame) -> DataFrame:
+def process(
+    store: Store, raw: DataFrame, stack_dumps: DataFrame, rules: SignatureRules, initial: DataFrame
+) -> DataFrame:
     """Process the stored crashes, merge them into the reports and publish them as documents. Returns them."""
     table, frames, reports = store[tables.REPORTS], store[tables.REPORT_FRAMES], _current_reports(store, initial)
     fresh = processing.process_crashes(read_forms(store, raw), stack_dumps, rules)
@@ -81,7 +83,8 @@ def reprocess(
     due = submitted_between(reports, start, as_utc(as_of) - REPROCESSING_DELAY - MICROSECOND).where(selection)
     selected = materialize(due.select("uuid", "report_id", "date_processed"))
     crashes = submissions.stored_crashes(submissions.submissions_of(raw, selected))
-    processed = materialize(processing.mark_replacements(processing.process_crashes(crashes, stack_dumps, rules), selected))
+    fresh = processing.process_crashes(crashes, stack_dumps, rules)
+    processed = materialize(processing.mark_replacements(fresh, selected))
     *_, reached = run_together(
         store.spark,
         lambda: store[tables.REPORTS].upsert(processed, initial=reports),

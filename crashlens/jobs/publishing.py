@@ -73,7 +73,8 @@ def publish_correlation_lines(store: Store, lines: DataFrame, day: date) -> str:
     folder = store.folder(f"correlation_reports/report_date={day}")
     filed = lines.withColumns({name: folder_name(name) for name in ("product", "version")})
     spaced = F.concat(F.when(F.isnull("item"), "\n").otherwise(""), "line_text")
-    exports.write_text(filed, spaced, folder, Layout(correlation_text.FILE_KEY, correlation_text.LINE_ORDER, one_file=True))
+    layout = Layout(correlation_text.FILE_KEY, correlation_text.LINE_ORDER, one_file=True)
+    exports.write_text(filed, spaced, folder, layout)
     return folder
 
 

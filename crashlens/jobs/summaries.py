@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from crashlens.functions.times import Days
 from crashlens.jobs.catalog import add_feed_versions
-from crashlens.jobs.facts import merge_earliest
+from crashlens.jobs.facts import merge_sightings
 from crashlens.operators import bugs, builds, dimensions, facts, signatures, trends
 from crashlens.operators.reports import submitted_on
 from crashlens.plans.actions import run_together
+from crashlens.plans.projection import stack
 from crashlens.plans.scratch import materialize
 from crashlens.sources import tables
 from crashlens.sources.inputs import Inputs
@@ -64,13 +65,15 @@ def daily_facts(spec: TableSpec, reports: DataFrame, raw_adu: DataFrame, catalog
 
 def _input_gaps(reports: DataFrame, raw_adu: DataFrame, days: Days) -> DataFrame:
     """The days of the range, or between the first and last with any input, that lack reports or usage."""
-    seen = reports.selectExpr("report_date AS day", "'reports' AS input").union(raw_adu.selectExpr("adu_date", "'raw_adu'"))
+    seen = reports.selectExpr("report_date AS day", "'reports' AS input")
+    seen = seen.union(raw_adu.selectExpr("adu_date", "'raw_adu'"))
+    first, last = F.coalesce(F.lit(days.first), F.min("day")), F.coalesce(F.lit(days.last), F.max("day"))
     span = (
         seen.where(days.cover(F.col("day")))
         .distinct()
         .agg(
-            F.sequence(F.coalesce(F.lit(days.first), F.min("day")), F.coalesce(F.lit(days.last), F.max("day"))).alias("all"),
-            *(F.collect_set(F.when(F.col("input") == name, F.col("day"))).alias(name) for name in ("reports", "raw_adu")),
+            F.sequence(first, last).alias("all"),
+            *(F.expr(f"collect_set(day) FILTER (WHERE input = '{name}') AS {name}") for name in ("reports", "raw_adu")),
         )
     )
     inputs = span.selectExpr("all", "stack(2, 'reports', reports, 'raw_adu', raw_adu) AS (missing_input, present)")
@@ -101,7 +104,7 @@ def update_summaries(store: Store, data: Inputs, days: Days) -> None:
 
     def update_signature_catalog() -> None:
         sightings = store[tables.VERSION_SIGHTINGS]
-        merge_earliest(sightings, signatures.version_sightings(reports, catalog.read()))
+        merge_sightings(sightings, signatures.version_sightings(reports, catalog.read()))
         links = bugs.bug_links(data.optional("bug_feed"), sightings.read())
         known = signatures.signature_catalog(sightings.read(), catalog.read())
         store[tables.SIGNATURE_CATALOG].replace(signatures.with_bug_ids(known, links))
@@ -109,6 +112,9 @@ def update_summaries(store: Store, data: Inputs, days: Days) -> None:
     def update_catalog() -> None:
         add_feed_versions(store, builds.release_builds(data.build_files), data.lookups, data.product_versions)
 
+    def report_gaps() -> None:
+        store[tables.INPUT_GAPS].replace(_input_gaps(reports, data.raw_adu, days))
+
     def catalog_and_dependants() -> None:
         steps.run("catalog", update_catalog)
         run_together(
@@ -123,14 +129,14 @@ def update_summaries(store: Store, data: Inputs, days: Days) -> None:
         store.spark,
         catalog_and_dependants,
         lambda: steps.run("os_versions", lambda: store[tables.OS_VERSIONS].append_new(dimensions.os_versions(reports))),
-        lambda: steps.run("input_gaps", lambda: store[tables.INPUT_GAPS].replace(_input_gaps(reports, data.raw_adu, days))),
+        lambda: steps.run("input_gaps", report_gaps),
     )
     steps.close(store)
 
 
 def _version_totals(store: Store, when: str) -> DataFrame:
     key = ["report_date", "product_version_id"]
-    stacked = store[tables.SIGNATURE_COUNTS].read().unionByName(store[tables.CRASH_COUNTS].read(), allowMissingColumns=True)
+    stacked = stack(store[tables.SIGNATURE_COUNTS].read(), store[tables.CRASH_COUNTS].read())
     return stacked.groupBy(*key).agg(
         F.sum("report_count").alias(f"reports_{when}"), F.sum("crash_count").alias(f"crashes_{when}")
     )

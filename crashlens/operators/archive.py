@@ -67,7 +67,8 @@ def read_documents(files: DataFrame) -> DataFrame:
         "addons": F.transform(
             F.coalesce(pairs, F.array()),
             lambda pair: F.struct(
-                F.get_json_object(pair, "$[0]").alias("addon_id"), F.get_json_object(pair, "$[1]").alias("addon_version")
+                F.get_json_object(pair, "$[0]").alias("addon_id"),
+                F.get_json_object(pair, "$[1]").alias("addon_version"),
             ),
         ),
         "module_count": F.zeroifnull(F.regexp_count("document.dump", F.lit(r"(?md)^Module\|"))),

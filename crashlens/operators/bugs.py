@@ -24,7 +24,8 @@ def latest_states(feed: DataFrame) -> DataFrame:
 
 def links_of(states: DataFrame, reports: DataFrame) -> DataFrame:
     """One row per bug and signature that it names and that some report has."""
-    named = states.select("bug_id", F.explode("signatures").alias("signature"), "bug_status", "resolution", "short_desc")
+    signature = F.explode("signatures").alias("signature")
+    named = states.select("bug_id", signature, "bug_status", "resolution", "short_desc")
     return named.join(reports.select("signature").distinct(), "signature").select(*named.columns)
 
 
@@ -48,7 +49,7 @@ def bugs_for_signatures(links: DataFrame) -> DataFrame:
     listed = with_row_numbers(ranked, ["signature"], ["rank", "bug_id"], "list_position")
     of_bug = links.groupBy("bug_id").agg(F.sort_array(F.collect_list("signature")).alias("signatures"))
     related = F.array_remove("signatures", F.col("signature")).alias("related_signatures")
-    return listed.join(of_bug, "bug_id").select("signature", "bug_id", "resolution", "is_open", "list_position", related)
+    return listed.join(of_bug, "bug_id").select(*listed.drop("rank").columns, related)
 
 
 def related_groups(links: DataFrame, reports: DataFrame) -> DataFrame:
@@ -56,7 +57,8 @@ def related_groups(links: DataFrame, reports: DataFrame) -> DataFrame:
 
     A bug ties each of its signatures to its smallest one, which connects them without forming all pairs.
     """
-    anchored = with_group_summary(links.select("bug_id", "signature"), ["bug_id"], "signature", {"anchor": F.min("signature")})
+    pairs = links.select("bug_id", "signature")
+    anchored = with_group_summary(pairs, ["bug_id"], "signature", {"anchor": F.min("signature")})
     groups = smallest_connected(anchored.select("signature", "anchor")).toDF("signature", "smallest")
     members = (
         anchored.groupBy("signature")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from crashlens.functions.text import null_to_empty
 from crashlens.functions.times import Days, iso_seconds
 from crashlens.operators.reports import submitted_on
+from crashlens.plans.projection import stack
 from crashlens.plans.ranking import best_per_key
 from crashlens.plans.running import with_next_ids
 
@@ -89,12 +90,13 @@ def prepare_messages(audience: DataFrame, campaign: Campaign, secret: str) -> Da
         "UNSUBSCRIBE_URL": F.concat(F.lit(campaign.unsubscribe_url), token),
     }
     pieces = _PLACEHOLDER.split(campaign.template)
+    message = F.concat(*(values[piece] if place % 2 else F.lit(piece) for place, piece in enumerate(pieces)))
     return audience.select(
         *("email", "uuid", "crash_date"),
         F.isnull("subscribe_token").alias("is_new_contact"),
         token.alias("token"),
         F.lit(READY).alias("status"),
-        F.concat(*(values[piece] if place % 2 else F.lit(piece) for place, piece in enumerate(pieces))).alias("message"),
+        message.alias("message"),
     )
 
 
@@ -103,7 +105,7 @@ def enrol_contacts(contacts: DataFrame, messages: DataFrame, campaign: Campaign)
     newcomers = messages.where("is_new_contact").selectExpr(
         "email", "token AS subscribe_token", "true AS subscribe_status", "uuid AS ooid", "crash_date"
     )
-    everybody = contacts.unionByName(with_next_ids(newcomers, contacts, "contact_id", ["email"]), allowMissingColumns=True)
+    everybody = stack(contacts, with_next_ids(newcomers, contacts, "contact_id", ["email"]))
     entry = F.struct(
         F.lit(campaign.id).cast("bigint").alias("campaign_id"),
         F.lit(campaign.product).alias("product"),
@@ -116,7 +118,7 @@ def enrol_contacts(contacts: DataFrame, messages: DataFrame, campaign: Campaign)
 
 
 def campaign_volume(reports: DataFrame) -> DataFrame:
-    """Count distinct plausible addresses per product, version and signature, and with null version over all versions."""
+    """Count distinct plausible addresses per product, version and signature; a null version stands for all."""
     plausible = F.col("email").rlike(r"(?s)\A[^@]*+@.*\.[A-Za-z]{2}")
     keys = ["product", "version", "signature"]
     return (

@@ -10,6 +10,7 @@ from crashlens.functions.text import any_of
 from crashlens.functions.times import DAY, MICROSECOND, as_utc, leading_date
 from crashlens.functions.versions import major_minor, release_class, version_key
 from crashlens.operators.reports import submitted_between
+from crashlens.plans.projection import stack
 from crashlens.plans.ranking import best_per_key
 
 FINAL_BETA = 999
@@ -37,7 +38,8 @@ def is_empty_final_beta() -> Column:
 def _with_ids_for_new_rows(catalog: DataFrame) -> DataFrame:
     """Number the rows without an id after the highest one. The catalog has a row per release, so one window does."""
     order = Window.orderBy(F.asc_nulls_last("product_version_id"), *CATALOG_KEY)
-    next_id = F.zeroifnull(F.max("product_version_id").over(order)) + F.count_if(F.isnull("product_version_id")).over(order)
+    highest = F.zeroifnull(F.max("product_version_id").over(order))
+    next_id = highest + F.count_if(F.isnull("product_version_id")).over(order)
     return catalog.withColumn("product_version_id", F.coalesce("product_version_id", next_id))
 
 
@@ -110,7 +112,8 @@ def feed_versions(releases: DataFrame, lookups: DataFrame) -> DataFrame:
 
     A release is first shipped to the beta channel unchanged, so it also gives a final beta with the same builds.
     """
-    maintained = releases.join(_feed_products(lookups), "folder").where(major_minor(F.col("version")) >= F.col("feed_from"))
+    named = releases.join(_feed_products(lookups), "folder")
+    maintained = named.where(major_minor(F.col("version")) >= F.col("feed_from"))
     beta_numbers = F.expr(f"if(build_type = 'Release', array(NULL, {FINAL_BETA}), array(beta_number))")
     suffix = F.expr("CASE WHEN build_type = 'Beta' THEN 'b' || number WHEN number IS NULL THEN '' ELSE '(beta)' END")
     versions = (
@@ -148,7 +151,7 @@ def merge_feed_versions(catalog: DataFrame, found: DataFrame) -> DataFrame:
         .join(throttles, ["origin", "product_name", "build_type"], "left")
         .withColumns({"featured": F.lit(False), "ignored": F.lit(False), "is_new": F.lit(True)})
     )
-    merged = kept.unionByName(added, allowMissingColumns=True).select(*catalog.columns, "is_new")
+    merged = stack(kept, added).select(*catalog.columns, "is_new")
     return _with_ids_for_new_rows(merged)
 
 
@@ -215,5 +218,5 @@ def apply_changes(catalog: DataFrame, changes: DataFrame, lookups: DataFrame) ->
             "outcome": F.lit("added"),
         }
     )
-    merged = edited.unionByName(added, allowMissingColumns=True).select(*catalog.columns, "outcome")
+    merged = stack(edited, added).select(*catalog.columns, "outcome")
     return _with_ids_for_new_rows(merged), additions.where("reason IS NOT NULL")

@@ -9,7 +9,6 @@ The last line belongs to the reports with versions. A report covers one product
 """
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +17,7 @@ from crashlens.functions.ratios import whole_percent
 from crashlens.functions.text import has_content, null_to_empty
 from crashlens.operators import correlations
 from crashlens.operators.correlations import GROUP, POPULATION, SHARES
+from crashlens.plans.projection import stack
 from crashlens.plans.running import SLICE, with_row_numbers, with_running_maxima
 
 MODULE_REPORT = "interesting-modules"
@@ -44,17 +44,18 @@ _ITEM_LINE_FIELDS = {
 }
 
 
-def _stacked(*parts: DataFrame) -> DataFrame:
-    lines = reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), parts)
-    return lines.withColumn("line_text", F.translate("line_text", "\r\n", "  "))
+def _one_line_each(*parts: DataFrame) -> DataFrame:
+    return stack(*parts).withColumn("line_text", F.translate("line_text", "\r\n", "  "))
 
 
 def _headings(counts: DataFrame, reports: Sequence[str]) -> DataFrame:
     systems = counts.where(F.expr("kind = 'crash'") & has_content(F.col("os_name"))).select(*POPULATION).distinct()
     groups = correlations.large_groups(counts).selectExpr(
-        *GROUP, "-group_total AS group_order", "format_string('  %s (%d crashes)', crash_group, group_total) AS line_text"
+        *GROUP,
+        "-group_total AS group_order",
+        "format_string('  %s (%d crashes)', crash_group, group_total) AS line_text",
     )
-    lines = systems.withColumn("line_text", F.col("os_name")).unionByName(groups, allowMissingColumns=True)
+    lines = stack(systems.withColumn("line_text", F.col("os_name")), groups)
     return lines.withColumn("report", F.explode(F.lit(list(reports))))
 
 
@@ -66,7 +67,12 @@ def _share_lines(rows: DataFrame, report: Column, label: Column, item_order: Col
         label,
     )
     version = F.col("item_version") if "item_version" in rows.columns else F.lit(None).cast("string")
-    columns = {"group_order": -F.col("group_total"), "item_order": item_order, "item_version": version, "line_text": text}
+    columns = {
+        "group_order": -F.col("group_total"),
+        "item_order": item_order,
+        "item_version": version,
+        "line_text": text,
+    }
     return rows.withColumns(columns).select(*GROUP, "item", *columns, report.alias("report"))
 
 
@@ -74,7 +80,7 @@ def module_report_lines(counts: DataFrame) -> DataFrame:
     """The lines of every product version's module report, with the columns of `FILE_KEY` and `LINE_ORDER`."""
     modules = correlations.suspect_items(counts).where("kind = 'module'")
     details = _share_lines(modules, F.lit(MODULE_REPORT), F.col("item"), -correlations.gap_fraction()[0])
-    return _stacked(_headings(counts, [MODULE_REPORT]), details)
+    return _one_line_each(_headings(counts, [MODULE_REPORT]), details)
 
 
 def all_report_lines(counts: DataFrame, suspects: DataFrame, lookups: DataFrame) -> DataFrame:
@@ -88,7 +94,7 @@ def all_report_lines(counts: DataFrame, suspects: DataFrame, lookups: DataFrame)
     ordered = suspects.withColumn("item_order", -correlations.gap_fraction()[0])
     item = [*GROUP, "kind", "item"]
     versions = correlations.version_breakdown(counts, suspects, lookups).join(ordered.select(*item, "item_order"), item)
-    return _stacked(
+    return _one_line_each(
         _headings(counts, ALL_REPORTS),
         _share_lines(
             correlations.with_addon_details(ordered, lookups),
@@ -96,7 +102,9 @@ def all_report_lines(counts: DataFrame, suspects: DataFrame, lookups: DataFrame)
             annotated("item", "addon_name", "addon_url"),
             F.col("item_order"),
         ),
-        _share_lines(versions, detailed_report, annotated("item_version", "description"), F.col("item_order"), indent=8),
+        _share_lines(
+            versions, detailed_report, annotated("item_version", "description"), F.col("item_order"), indent=8
+        ),
         _share_lines(correlations.cpu_shares(counts), F.lit(CPU_REPORT), F.col("item"), F.lit(0)),
     )
 

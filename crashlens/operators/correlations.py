@@ -17,6 +17,7 @@ from crashlens.functions.ratios import wide
 from crashlens.functions.text import has_content, null_to_empty
 from crashlens.functions.times import ALL_DAYS, Days
 from crashlens.operators.reports import with_report_date
+from crashlens.plans.projection import stack
 from crashlens.plans.ranking import top_per_group
 
 POPULATION = ["product", "version", "os_name"]
@@ -45,29 +46,45 @@ EVERYTHING = Counting()
 
 
 def _entry(kind: str, item: Column | None = None, version: Column | None = None) -> Column:
-    return F.struct(*(F.lit(value).cast("string").alias(name) for name, value in zip(ITEM, (kind, item, version))))
+    fields = zip(ITEM, (kind, item, version), strict=True)
+    return F.struct(*(F.lit(value).cast("string").alias(name) for name, value in fields))
+
+
+def _module_versions(header: Column) -> Column:
+    """Only Windows modules state a version; elsewhere the debug id tells their builds apart."""
+    stated, debug_ids = (stack_text.module_values(header, field) for field in ("module_version", "debug_id"))
+    versions = F.when(F.col("os_name").startswith("Win"), stated).otherwise(debug_ids)
+    # Spark finds repeats among texts by hashing, but among structs by comparing every pair.
+    pairs = F.zip_with(stack_text.module_files(header), versions, lambda file, version: F.concat_ws("|", file, version))
+    return F.transform(
+        F.array_distinct(pairs),
+        lambda pair: _entry("module", F.substring_index(pair, "|", 1), F.substring_index(pair, "|", -1)),
+    )
+
+
+def _addon_versions(addons: Column) -> Column:
+    named = F.filter(addons, lambda addon: addon["addon_id"].isNotNull())
+    return F.array_distinct(
+        F.transform(named, lambda addon: _entry("addon", addon["addon_id"], null_to_empty(addon["addon_version"])))
+    )
 
 
 def _entries(counting: Counting) -> Column:
     """What one report adds to. Repeats are dropped here, within the row, so that a plain count counts reports."""
     header, addons = F.col("header"), F.coalesce("addons", F.array())
-    files = stack_text.module_files(header)
-    names = {"cpu": F.array(stack_text.cpu_kind(header)), "module": files, "addon": addons["addon_id"]}
+    names = {
+        "cpu": F.array(stack_text.cpu_kind(header)),
+        "module": stack_text.module_files(header),
+        "addon": addons["addon_id"],
+    }
 
     def any_version(kind: str) -> Column:
         return F.transform(F.array_distinct(F.array_compact(names[kind])), lambda name: _entry(kind, name))
 
     parts = [F.array(_entry("crash")), *map(any_version, counting.kinds)]
-    if counting.versions and "module" in counting.kinds:
-        # Only Windows modules state a version; elsewhere the debug id tells their builds apart.
-        stated, debug_ids = (stack_text.module_values(header, field) for field in ("module_version", "debug_id"))
-        versions = F.when(F.col("os_name").startswith("Win"), stated).otherwise(debug_ids)
-        pairs = F.array_distinct(F.zip_with(files, versions, lambda file, version: F.concat_ws("|", file, version)))
-        parts.append(F.transform(pairs, lambda pair: _entry("module", *(F.substring_index(pair, "|", end) for end in (1, -1)))))
-    if counting.versions and "addon" in counting.kinds:
-        named = F.filter(addons, lambda addon: addon["addon_id"].isNotNull())
-        listed = F.transform(named, lambda addon: _entry("addon", addon["addon_id"], null_to_empty(addon["addon_version"])))
-        parts.append(F.array_distinct(listed))
+    if counting.versions:
+        versions = {"module": _module_versions(header), "addon": _addon_versions(addons)}
+        parts += [entries for kind, entries in versions.items() if kind in counting.kinds]
     return F.concat(*parts)
 
 
@@ -90,7 +107,8 @@ def daily_counts(reports: DataFrame, counting: Counting = EVERYTHING) -> DataFra
     """
     keys = ["report_date", *GROUP, *ITEM]
     all_groups = [key for key in keys if key != "crash_group"]
-    return _report_items(reports, counting).groupingSets([keys, all_groups], *keys).agg(F.count("*").alias("crash_count"))
+    items = _report_items(reports, counting)
+    return items.groupingSets([keys, all_groups], *keys).agg(F.count("*").alias("crash_count"))
 
 
 def group_counts(reports: DataFrame, counting: Counting = EVERYTHING) -> DataFrame:
@@ -169,16 +187,18 @@ def cpu_shares(counts: DataFrame, min_crashes: int = MIN_CRASHES) -> DataFrame:
         .join(_baseline(cpus, ["item"], "os_with"), POPULATION)
         .join(cpus, [*GROUP, "item"], "left")
         .withColumn("group_with", F.zeroifnull("crash_count"))
-        .selectExpr(*GROUP, "item", *SHARES, "group_with / group_total AS group_share", "os_with / os_total AS os_share")
+        .select(*GROUP, "item", *SHARES)
+        .selectExpr("*", "group_with / group_total AS group_share", "os_with / os_total AS os_share")
     )
 
 
 def top_correlates(counts: DataFrame, size: int = 300, more_than: int = MIN_CRASHES) -> DataFrame:
     """For each population's largest groups: the most common processor and the most suspect module and add-on."""
-    groups = top_per_group(large_groups(counts, more_than + 1), POPULATION, [F.desc("group_total"), "crash_group"], size)
+    largest_first = [F.desc("group_total"), "crash_group"]
+    groups = top_per_group(large_groups(counts, more_than + 1), POPULATION, largest_first, size)
     suspects = suspect_items(counts, more_than + 1).withColumn("strength", gap_fraction()[0])
     cpus = counts.where("kind = 'cpu'").withColumn("strength", wide("crash_count"))
-    candidates = suspects.unionByName(cpus, allowMissingColumns=True).drop("group_total")
+    candidates = stack(suspects, cpus).drop("group_total")
 
     def strongest(kind: str) -> Column:
         return F.min(F.when(F.col("kind") == kind, F.struct(-F.col("strength"), "item", "gap"))).alias(kind)

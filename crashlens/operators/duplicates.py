@@ -55,7 +55,9 @@ def window_links(members: DataFrame) -> DataFrame:
     grouped = with_group_summary(members, ["looks", "window_end"], "uuid", summaries, having=F.col("group_size") > 1)
     crashed_on_startup = F.col("uptime") < TOLERANCE_SECONDS
     followers = grouped.where(
-        (F.col("uuid") != F.col("leader.uuid")) & _age_agrees("install_age") & (_age_agrees("uptime") | crashed_on_startup)
+        (F.col("uuid") != F.col("leader.uuid"))
+        & _age_agrees("install_age")
+        & (_age_agrees("uptime") | crashed_on_startup)
     )
     return followers.selectExpr(
         "window_end",
@@ -65,7 +67,8 @@ def window_links(members: DataFrame) -> DataFrame:
 
 
 def earliest_links(links: DataFrame) -> DataFrame:
-    return best_per_key(links, ["uuid"], ["window_end", "duplicate_of"]).select("uuid", "duplicate_of", "date_processed")
+    earliest = best_per_key(links, ["uuid"], ["window_end", "duplicate_of"])
+    return earliest.select("uuid", "duplicate_of", "date_processed")
 
 
 def find_duplicates(reports: DataFrame, start: datetime | None = None, end: datetime | None = None) -> DataFrame:

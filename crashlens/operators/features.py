@@ -33,7 +33,9 @@ def report_features(reports: DataFrame, choice: FeatureChoice = DEFAULT_FEATURES
         if not choice.versions:
             return names
         return F.zip_with(
-            names, versions, lambda name, version: F.when(name.isNotNull(), F.concat_ws(" ", name, empty_to_null(version)))
+            names,
+            versions,
+            lambda name, version: F.when(name.isNotNull(), F.concat_ws(" ", name, empty_to_null(version))),
         )
 
     parts = [named(stack_text.module_files(header), stack_text.module_values(header, "module_version"))]

@@ -27,7 +27,10 @@ def hang_pairs(reports: DataFrame) -> DataFrame:
     hangs = _hangs(reports)
     own = hangs.select("uuid", "hangid", "process_type", _own_day())
     others = hangs.select(
-        "hangid", F.col("uuid").alias("paired_uuid"), F.col("process_type").alias("paired_process_type"), _days_within_reach()
+        "hangid",
+        F.col("uuid").alias("paired_uuid"),
+        F.col("process_type").alias("paired_process_type"),
+        _days_within_reach(),
     )
     pairs = join_salted(own, others, ["hangid", "day"], "uuid").where("uuid != paired_uuid")
     return pairs.select("uuid", "paired_uuid", "hangid", "process_type", "paired_process_type")

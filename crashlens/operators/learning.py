@@ -77,7 +77,7 @@ def predict_labels(matrix: DataFrame, model: DataFrame, classes: list[str]) -> D
 def distinct_environments(described: DataFrame) -> DataFrame:
     """Each non-empty set of `features` in `report_features`, with the number of `reports` that have it."""
     environments = described.where("size(features) > 0").groupBy(F.sort_array("features").alias("features"))
-    return environments.agg(F.count("*").alias("reports"))
+    return environments.agg(F.count("*").alias("reports")).sortWithinPartitions("features")
 
 
 def assign_clusters(described: DataFrame, environments: DataFrame, clusters: int, seed: int = 0) -> DataFrame:
@@ -108,7 +108,7 @@ def describe_clusters(assigned: DataFrame) -> DataFrame:
     totals = {"cluster_size": "reports", "signature_count": "labels"}
     sizes = top_with_totals(labels, ["cluster_id"], "label", ["reports", "labels"], totals, 1)
 
-    inside = members.select("cluster_id", F.explode("features").alias("feature")).groupBy("cluster_id", "feature").count()
+    inside = members.withColumn("feature", F.explode("features")).groupBy("cluster_id", "feature").count()
     everywhere = inside.groupBy("feature").agg(F.sum("count").alias("overall"))
     order = [F.expr("count / overall * count").desc(), "feature"]
     typical = (

@@ -49,7 +49,9 @@ def resolve_versions(reports: DataFrame, catalog: DataFrame) -> DataFrame:
 def manual_versions(catalog: DataFrame) -> DataFrame:
     """The hand-kept versions, under the column names that reports use."""
     return catalog.where("origin = 'manual'").selectExpr(
-        "product_name AS product", "version_string AS version", "product_version_id", "start_date", "end_date", "ignored"
+        "product_name AS product",
+        "version_string AS version",
+        *("product_version_id", "start_date", "end_date", "ignored"),
     )
 
 

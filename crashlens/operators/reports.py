@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crashlens.functions.times import DAY, MICROSECOND, Days, as_utc, utc_day
@@ -33,6 +33,6 @@ def submitted_on(reports: DataFrame, days: Days) -> DataFrame:
     return with_report_date(submitted_between(reports, days.first and as_utc(days.first), end))
 
 
-def from_wall_clock(reports: DataFrame, zone: str) -> DataFrame:
-    """Correct reports whose submission time was stored as the local time of a zone, such as America/Los_Angeles."""
-    return reports.drop("report_date").withColumn("date_processed", F.to_utc_timestamp("date_processed", zone))
+def timed_by(reports: DataFrame, moment: Column) -> DataFrame:
+    """Let another time stand for the submission time, such as the client's, or one corrected for its time zone."""
+    return reports.drop("report_date").withColumn("date_processed", moment)

@@ -148,12 +148,14 @@ def _candidates(reports: DataFrame, catalog: DataFrame, searches: Sequence[Crite
     return rows.where(any_of(criteria.condition(as_of) for criteria in searches))
 
 
-def filter_reports(reports: DataFrame, catalog: DataFrame, criteria: Criteria, as_of: datetime) -> DataFrame:
-    """The reports that meet the criteria."""
-    return _candidates(reports, catalog, [criteria], as_of).select(*reports.columns)
+def filter_reports(reports: DataFrame, catalog: DataFrame, criteria: Criteria | None, as_of: datetime) -> DataFrame:
+    """The reports that meet the criteria; without any, all of them."""
+    return _candidates(reports, catalog, [criteria], as_of).select(*reports.columns) if criteria else reports
 
 
-def run_searches(reports: DataFrame, catalog: DataFrame, searches: Mapping[str, Criteria], as_of: datetime) -> DataFrame:
+def run_searches(
+    reports: DataFrame, catalog: DataFrame, searches: Mapping[str, Criteria], as_of: datetime
+) -> DataFrame:
     """One row per report and `search_name` whose criteria it meets."""
     rows = _candidates(reports, catalog, list(searches.values()), as_of)
     conditions = {name: criteria.condition(as_of) for name, criteria in searches.items()}

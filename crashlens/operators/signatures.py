@@ -100,7 +100,9 @@ def build_frequency(reports: DataFrame) -> DataFrame:
 
 def signature_profiles(reports: DataFrame) -> DataFrame:
     """Each signature's platform counts, its dominant OS and the product version it hits most."""
-    by_version = reports.groupBy("signature", "product", "version").agg(F.count("*").alias("reports"), *platform_counts())
+    by_version = reports.groupBy("signature", "product", "version").agg(
+        F.count("*").alias("reports"), *platform_counts()
+    )
     profiles = by_version.groupBy("signature").agg(
         F.sum("reports").alias("crash_count"),
         *(F.sum(name).alias(name) for name in PLATFORM_COUNTS),

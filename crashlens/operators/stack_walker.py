@@ -1,7 +1,10 @@
 """Running an external stack walker over binary dumps."""
 
-from collections.abc import Sequence
+import os
+import subprocess
+from collections.abc import Iterator, Sequence
 
+import pyarrow
 from pyspark.sql import DataFrame
 
 DUMP_PLACEHOLDER = "{dump}"
@@ -18,25 +21,20 @@ def walk_dumps(crashes: DataFrame, command: Sequence[str], timeout_seconds: floa
     if not any(DUMP_PLACEHOLDER in argument for argument in command):
         raise ValueError(f"the command must contain {DUMP_PLACEHOLDER}")
 
-    def walk_batches(batches):
-        import os
-        import subprocess
-
-        import pyarrow
-
-        def walk(dump):
-            with open(os.memfd_create("dump"), "wb") as file:
-                file.write(dump)
-                file.flush()
-                arguments = [argument.replace(DUMP_PLACEHOLDER, f"/dev/fd/{file.fileno()}") for argument in command]
-                try:
-                    run = subprocess.run(
-                        arguments, capture_output=True, pass_fds=[file.fileno()], timeout=timeout_seconds, check=False
-                    )
-                except subprocess.TimeoutExpired:
-                    return TIMED_OUT, None
-            return run.returncode, run.stdout.decode(errors="replace")
-
+    def walk(dump: bytes) -> tuple[int, str | None]:
+        with open(os.memfd_create("dump"), "wb") as file:
+            file.write(dump)
+            file.flush()
+            arguments = [argument.replace(DUMP_PLACEHOLDER, f"/dev/fd/{file.fileno()}") for argument in command]
+            try:
+                run = subprocess.run(
+                    arguments, capture_output=True, pass_fds=[file.fileno()], timeout=timeout_seconds, check=False
+                )
+            except subprocess.TimeoutExpired:
+                return TIMED_OUT, None
+        return run.returncode, run.stdout.decode(errors="replace")
+
+    def walk_batches(batches: Iterator[pyarrow.RecordBatch]) -> Iterator[pyarrow.RecordBatch]:
         for batch in batches:
             results = [walk(dump.as_py()) for dump in batch["dump"]]
             exit_codes = pyarrow.array([code for code, _ in results], pyarrow.int32())

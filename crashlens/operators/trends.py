@@ -129,12 +129,14 @@ def signature_history(windows: DataFrame, end: datetime, length: timedelta, step
     start, step = as_utc(end) - length, length / steps
     counts = (
         windows.where((F.col("window_end") > start) & (F.col("window_end") <= as_utc(end)))
-        .groupBy("product_version_id", "signature", F.least(steps_after("window_end", start, step), F.lit(steps)).alias("bucket"))
+        .withColumn("bucket", F.least(steps_after("window_end", start, step), F.lit(steps)))
+        .groupBy("product_version_id", "signature", "bucket")
         .agg(F.sum("crash_count").alias("crash_count"))
     )
 
     def series(rows: DataFrame, *keys: str, name: str) -> DataFrame:
-        return rows.groupBy(*keys).agg(F.map_from_entries(F.collect_list(F.struct("bucket", "crash_count"))).alias(name))
+        by_bucket = F.map_from_entries(F.collect_list(F.struct("bucket", "crash_count")))
+        return rows.groupBy(*keys).agg(by_bucket.alias(name))
 
     totals = counts.groupBy("product_version_id", "bucket").agg(F.sum("crash_count").alias("crash_count"))
     crash_count = F.zeroifnull(F.try_element_at("own", "bucket"))

@@ -40,7 +40,8 @@ def _totals(facts: DataFrame, *keys: str) -> DataFrame:
 def _with_site(rows: DataFrame, key: list[str], sites: DataFrame) -> DataFrame:
     """Add the longest ranked site that is, or ends, the row's `url_domain`; null without one."""
     ranked = sites.selectExpr("site_domain AS suffix", "site_domain", "site_rank")
-    candidates = rows.withColumn("suffix", F.explode(domain_suffixes(F.col("url_domain")))).join(ranked, "suffix", "left")
+    suffixes = rows.withColumn("suffix", F.explode(domain_suffixes(F.col("url_domain"))))
+    candidates = suffixes.join(ranked, "suffix", "left")
     return best_per_key(candidates, key, [F.length("site_domain").desc_nulls_last()]).drop("suffix")
 
 

@@ -9,7 +9,8 @@ from crashlens.functions.stack_text import frame_lines, frame_threads
 from crashlens.functions.text import has_content
 from crashlens.functions.times import iso_seconds, period_number, period_start, utc_day
 from crashlens.operators.forms import seconds_field
-from crashlens.operators.submissions import form_field
+from crashlens.operators.sampling import SamplingPolicy, with_decision
+from crashlens.operators.submissions import best_copies, form_field
 from crashlens.plans.quantiles import summarize_values
 
 # All that these statistics need from a form.
@@ -32,9 +33,10 @@ def side_process_kind() -> Column:
     return F.when(process != "default", kind.otherwise("other"))
 
 
-def submission_counters(decided: DataFrame) -> DataFrame:
-    """Count crashes, with their sampling `decision`, per minute; the coarser grains are summed from the minutes."""
-    kind = side_process_kind()
+def submission_counters(valid: DataFrame, policy: SamplingPolicy) -> DataFrame:
+    """Count the best copies among `valid_submissions` per minute; the coarser grains are summed from the minutes."""
+    derived = {"minute": submission_minute(), "kind": side_process_kind()}
+    crashes, kind = best_copies(with_decision(valid, policy).withColumns(derived)), F.col("kind")
     counters = {
         "submitted": F.lit(True),
         "accepted": F.col("decision") == "ACCEPT",
@@ -42,9 +44,7 @@ def submission_counters(decided: DataFrame) -> DataFrame:
         "hang_pair_count": kind == "hang",
         **{f"{process}_crashes": kind == process for process in ("plugin", "content", "other")},
     }
-    minutes = decided.groupBy(submission_minute().alias("minute")).agg(
-        *(F.count_if(condition).alias(name) for name, condition in counters.items())
-    )
+    minutes = crashes.groupBy("minute").agg(*(F.count_if(applies).alias(name) for name, applies in counters.items()))
     stamp = iso_seconds("minute")
     labels = F.map_from_arrays(
         F.lit(list(_LABEL_LENGTHS)), F.array(*(stamp.substr(1, length) for length in _LABEL_LENGTHS.values()))
@@ -56,13 +56,20 @@ def submission_counters(decided: DataFrame) -> DataFrame:
     )
 
 
+def _as_stated() -> list[Column]:
+    """`crash_date`, `product` and `version` exactly as the client gave them, however implausible."""
+    return [
+        utc_day(F.timestamp_seconds(seconds_field("CrashTime"))).alias("crash_date"),
+        form_field("ProductName").alias("product"),
+        form_field("Version").alias("version"),
+    ]
+
+
 def describe_crashes(crashes: DataFrame) -> DataFrame:
     """The few facts about each stored crash that the statistics need; `crash_date` is null if it is unreadable."""
     return crashes.select(
         "uuid",
-        utc_day(F.timestamp_seconds(seconds_field("CrashTime"))).alias("crash_date"),
-        form_field("ProductName").alias("product"),
-        form_field("Version").alias("version"),
+        *_as_stated(),
         (F.lower(form_field("ProcessType")) == "plugin").alias("is_plugin"),
         has_content(form_field("HangID")).alias("is_hang"),
     )
@@ -91,9 +98,7 @@ def payload_sizes(crashes: DataFrame, stack_dumps: DataFrame) -> DataFrame:
     """Two rows per stored crash with the `bytes` of its 'raw' dump and 'processed' stack text; null if it has none."""
     texts = stack_dumps.select("uuid", F.octet_length("stack_text").cast("bigint").alias("text_bytes"))
     return crashes.join(texts, "uuid", "left").select(
-        utc_day(F.timestamp_seconds(seconds_field("CrashTime"))).alias("crash_date"),
-        form_field("ProductName").alias("product"),
-        form_field("Version").alias("version"),
+        *_as_stated(),
         F.expr("stack(2, 'raw', dump_bytes, 'processed', text_bytes) AS (payload, bytes)"),
     )
 
@@ -126,7 +131,8 @@ def approximate_quartiles(sizes: DataFrame, rank_error: float = 0.001) -> DataFr
             F.percentile_approx("bytes", list(QUARTILES.values()), round(1 / rank_error)).alias("quartiles"),
         )
     )
-    return summary.withColumns({name: F.get("quartiles", place) for place, name in enumerate(QUARTILES)}).drop("quartiles")
+    quartiles = {name: F.get("quartiles", place) for place, name in enumerate(QUARTILES)}
+    return summary.withColumns(quartiles).drop("quartiles")
 
 
 def threads_vs_size(crashes: DataFrame, stack_dumps: DataFrame) -> DataFrame:

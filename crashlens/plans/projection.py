@@ -1,4 +1,6 @@
-"""Projections of expensive expressions."""
+"""Adding expensive columns, and stacking tables with different columns."""
+
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,3 +14,8 @@ def with_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """
     values = F.struct(*(column.alias(name) for name, column in columns.items()))
     return rows.select(*(name for name in rows.columns if name not in columns), F.inline(F.array(values)))
+
+
+def stack(*parts: DataFrame) -> DataFrame:
+    """All rows of the parts, matched by column name, with null where a part lacks a column."""
+    return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), parts)

@@ -7,6 +7,7 @@ SELECT uuid, name AS os_name,
     CASE
         WHEN name IS DISTINCT FROM 'Linux' OR banner IS NULL THEN banner
         WHEN linux.kernel = '' THEN ''
-        ELSE linux.kernel || ' ' || coalesce(regexp_extract_all(linux.rest, 'i586|i686|sun4u|i86pc|x86_64')[-1], '?arch?')
+        ELSE linux.kernel || ' ' || coalesce(regexp_extract_all(linux.rest, 'i586|i686|sun4u|i86pc|x86_64')[-1],
+            '?arch?')
     END AS os_version
 FROM trimmed

@@ -17,7 +17,8 @@ WITH canonical AS (
 )
 SELECT uuid, date_processed::DATE AS report_date, channel, os_family, product_version_id, product_name, version_string
 FROM canonical
-JOIN product_versions ON origin = 'feed' AND lower(product_name) = lower(product) AND lower(release_version) = lower(version)
+JOIN product_versions ON origin = 'feed' AND lower(product_name) = lower(product)
+    AND lower(release_version) = lower(version)
 WHERE if(
     channel = 'Beta',
     build_type = 'Beta' AND list_contains(list_transform(builds, lambda b: b.build_id), build_number),

@@ -2,7 +2,8 @@
 WITH opened AS (
     SELECT f.*, link, regexp_extract_all(body, '[^[:space:]]+') AS words,
         regexp_extract(
-            link, '^([^-]+)-([^-]+)\.en-US\.(linux-i686|linux-x86_64|mac|mac64|win32)\.txt$', ['product', 'version', 'platform']
+            link, '^([^-]+)-([^-]+)\.en-US\.(linux-i686|linux-x86_64|mac|mac64|win32)\.txt$',
+                ['product', 'version', 'platform']
         ) AS named
     FROM listing_links l
     JOIN build_files f ON f.run_id = l.run_id AND f.file_path = l.target

@@ -8,7 +8,8 @@ WITH maintained AS (
     FROM scrape_release_builds b
     JOIN lookups ON kind = 'product' AND entry = folder AND title IS NOT NULL
 ), named AS (
-    SELECT product_name, concat(version, 'b' || beta_number) AS version_string, version, build_type, beta_number, build_id
+    SELECT product_name, concat(version, 'b' || beta_number) AS version_string, version, build_type, beta_number,
+        build_id
     FROM maintained WHERE numbers[1] >= numbers[2]
     UNION ALL
     SELECT product_name, version || '(beta)', version, 'Beta', 999, build_id

@@ -89,7 +89,7 @@ def export_top_crashers(
     period_days: int = 7,
     size: int = 100,
 ) -> DataFrame:
-    """Export each version's top crashers as CSV with trends, platform counts and affected versions, and read it back."""
+    """Export each version's top crashers as CSV with trends, platform counts and affected versions."""
     data = Inputs(spark, data_dir)
     catalog = data.product_versions
     known = signatures.signature_catalog(signatures.version_sightings(data.reports, catalog), catalog)

@@ -4,7 +4,8 @@ WITH texts AS (
         strftime(client_crash_date, '%Y%m%d%H%M') AS client_crash_date,
         strftime(r.date_processed, '%Y%m%d%H%M') AS date_processed, product, version, build, branch, r.os_name,
         c.os_version, cpu_name || ' | ' || cpu_info AS cpu_info, address,
-        coalesce((SELECT string_agg(bug_id, ',' ORDER BY bug_id) FROM sync_bug_links b WHERE b.signature = r.signature), '')
+        coalesce((SELECT string_agg(bug_id, ',' ORDER BY bug_id) FROM sync_bug_links b WHERE b.signature = r.signature),
+            '')
             AS bug_list,
         replace(user_comments, chr(9), ' ') AS user_comments, if(contains(email, '@'), 'yes', '') AS email,
         topmost_filenames,
@@ -15,7 +16,8 @@ WITH texts AS (
     LEFT JOIN find_duplicate_reports USING (uuid)
     LEFT JOIN product_versions ON origin = 'manual' AND product_name = product AND version_string = version
 ), flattened AS (
-    SELECT uuid, replace(replace(trim(COLUMNS(* EXCLUDE (uuid)), e' \t\n\r\f\x0b'), chr(13), ''), chr(10), ' | ') AS '\0'
+    SELECT uuid, replace(replace(trim(COLUMNS(* EXCLUDE (uuid)), e' \t\n\r\f\x0b'), chr(13), ''), chr(10), ' | ')
+        AS '\0'
     FROM texts
 ), numbers AS (
     SELECT uuid, last_crash, uptime AS uptime_seconds, install_age,
@@ -26,7 +28,8 @@ WITH texts AS (
         ) AS adu_count
     FROM reports
 )
-SELECT signature, url, uuid_url, client_crash_date, date_processed, last_crash, product, version, build, branch, os_name,
+SELECT signature, url, uuid_url, client_crash_date, date_processed, last_crash, product, version, build, branch,
+    os_name,
     os_version, cpu_info, address, bug_list, user_comments, uptime_seconds, email, adu_count, topmost_filenames,
     addons_checked, flash_version, hangid, reason, process_type, app_notes, install_age, duplicate_of, release_channel
 FROM flattened

@@ -1,15 +1,18 @@
 """Counts per day and window, crash rates, and what is known about each signature."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from crashlens.functions.times import ALL_DAYS, Days
 from crashlens.jobs import facts as fact_jobs
 from crashlens.jobs import summaries
 from crashlens.operators import bugs, facts, rates, signatures
-from crashlens.operators.reports import from_wall_clock, submitted_on
+from crashlens.operators.reports import submitted_on, timed_by
+from crashlens.operators.search import Criteria, filter_reports
 from crashlens.queries import defaults
 from crashlens.sources import tables
 from crashlens.sources.inputs import Inputs
@@ -36,7 +39,7 @@ def daily_signature_counts(spark: SparkSession, data_dir: str, *, source_zone: s
     Name a `source_zone` if the submission times were stored as its local time.
     """
     data = Inputs(spark, data_dir)
-    reports = from_wall_clock(data.reports, source_zone) if source_zone else data.reports
+    reports = timed_by(data.reports, F.to_utc_timestamp("date_processed", source_zone)) if source_zone else data.reports
     return facts.daily_signature_counts(reports, data.product_versions)
 
 
@@ -60,19 +63,21 @@ def refresh_signature_windows(
     as_of: datetime = defaults.AS_OF,
     size: timedelta = facts.SIGNATURE_WINDOW,
     look_back: timedelta | None = None,
+    by_crash_time: bool = False,
 ) -> DataFrame:
-    """Add the newly settled windows to the counts per signature, version and OS; `look_back` limits a first run."""
+    """Add the newly settled windows to the counts per signature, version and OS.
+
+    `look_back` limits a first run. Windows are of submission time, or with `by_crash_time` of the client's clock.
+    """
     data, store = Inputs(spark, data_dir), Store(spark, out_dir)
-    fact_jobs.refresh_windows(store, data.reports, data.product_versions, as_of, size, look_back)
+    reports = timed_by(data.reports, F.col("client_crash_date")) if by_crash_time else data.reports
+    fact_jobs.refresh_windows(store, reports, data.product_versions, as_of, size, look_back)
     return store[tables.SIGNATURE_WINDOWS].read().drop("report_date")
 
 
-def _cells(data: Inputs, days: Days, selection: str, systems: Sequence[str] = facts.OS_SHORT_NAMES) -> DataFrame:
-    crashes, users = (
-        summaries.daily_facts(spec, data.reports, data.raw_adu, data.product_versions, days)
-        for spec in (tables.CRASH_COUNTS, tables.ACTIVE_USERS)
-    )
-    return rates.crashes_vs_users(crashes, users, selection, systems)
+def _crashes_and_users(data: Inputs, days: Days) -> list[DataFrame]:
+    specs = (tables.CRASH_COUNTS, tables.ACTIVE_USERS)
+    return [summaries.daily_facts(spec, data.reports, data.raw_adu, data.product_versions, days) for spec in specs]
 
 
 def crashes_vs_users(
@@ -85,21 +90,38 @@ def crashes_vs_users(
     systems: Sequence[str] = facts.OS_SHORT_NAMES,
 ) -> DataFrame:
     """Put unscaled counts of 'crash', 'hang' or 'any' beside the active users, per version, day and OS."""
-    return _cells(Inputs(spark, data_dir), Days.ending(last_day, days), selection, systems)
+    daily = _crashes_and_users(Inputs(spark, data_dir), Days.ending(last_day, days))
+    return rates.crashes_vs_users(*daily, selection, systems)
+
+
+def crashes_by_type(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    last_day: date = defaults.LAST_DAY,
+    days: int = 14,
+    types: Sequence[str] = ("crash", "oopp", "hang_unique"),
+) -> DataFrame:
+    """Put each kind of crash, as a count and as a rate per user, beside the active users per version, day and OS."""
+    data = Inputs(spark, data_dir)
+    daily = _crashes_and_users(data, Days.ending(last_day, days))
+    return rates.rates_by_type(*daily, data.product_versions, types, by_os=True)
 
 
 def crash_rates(spark: SparkSession, data_dir: str, *, selection: str = "any") -> DataFrame:
     """Compute crashes per 100 active users for every version, by day and OS and in total, corrected for sampling."""
     data = Inputs(spark, data_dir)
-    return rates.crash_rates(_cells(data, ALL_DAYS, selection), data.product_versions)
+    cells = rates.crashes_vs_users(*_crashes_and_users(data, ALL_DAYS), selection)
+    return rates.crash_rates(cells, data.product_versions)
 
 
 def crash_rate_series(
     spark: SparkSession, data_dir: str, *, last_day: date = defaults.LAST_DAY, days: int = 28, selection: str = "any"
 ) -> DataFrame:
-    """Give each version's crashes per 100 users as a chart line with a point for every day, null where none is known."""
+    """Give each version's crashes per 100 users as a chart line with a point for every day, null if unknown."""
     data, period = Inputs(spark, data_dir), Days.ending(last_day, days)
-    return rates.crash_rate_series(_cells(data, period, selection), data.product_versions, period)
+    cells = rates.crashes_vs_users(*_crashes_and_users(data, period), selection)
+    return rates.crash_rate_series(cells, data.product_versions, period)
 
 
 def time_before_failure(spark: SparkSession, data_dir: str, *, days: int = 60) -> DataFrame:
@@ -130,11 +152,21 @@ def signature_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return signatures.with_bug_ids(known, bugs.bug_links(data.bug_feed, data.reports))
 
 
-def signature_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def signature_profiles(
+    spark: SparkSession, data_dir: str, *, criteria: Criteria | None = None, as_of: datetime = defaults.AS_OF
+) -> DataFrame:
     """Profile every signature: platform totals, dominant OS and the most affected product version."""
-    return signatures.signature_profiles(Inputs(spark, data_dir).reports)
+    data = Inputs(spark, data_dir)
+    return signatures.signature_profiles(filter_reports(data.reports, data.product_versions, criteria, as_of))
+
 
+def build_frequency(
+    spark: SparkSession, data_dir: str, *, criteria: Criteria | None = None, as_of: datetime = defaults.AS_OF
+) -> DataFrame:
+    """Show each signature's share of crashes per build day, to find the build that introduced it.
 
-def build_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show each signature's share of crashes per build day, to find the build that introduced it."""
-    return signatures.build_frequency(Inputs(spark, data_dir).reports)
+    A signature in the criteria picks the rows that are shown; the shares are still of all signatures.
+    """
+    data, population = Inputs(spark, data_dir), criteria and replace(criteria, signature=None)
+    shares = signatures.build_frequency(filter_reports(data.reports, data.product_versions, population, as_of))
+    return shares.where(criteria.signature.applied_to("signature")) if criteria and criteria.signature else shares

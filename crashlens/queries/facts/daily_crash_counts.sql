@@ -4,7 +4,8 @@ WITH counted AS (
     FROM resolve_report_versions
     JOIN product_versions USING (product_version_id)
     JOIN reports USING (uuid)
-    WHERE report_date BETWEEN start_date AND end_date AND coalesce(lower(release_channel), '') NOT IN ('nightly', 'aurora')
+    WHERE report_date BETWEEN start_date AND end_date
+        AND coalesce(lower(release_channel), '') NOT IN ('nightly', 'aurora')
     UNION ALL
     SELECT uuid, report_date, product_version_id FROM visible_reports
 ), coded AS (
@@ -21,4 +22,5 @@ WITH counted AS (
 )
 SELECT report_date, product_version_id, os_short, crash_code, count(*) AS crash_count FROM coded GROUP BY ALL
 UNION ALL
-SELECT report_date, product_version_id, os_short, 'H', count(DISTINCT hangid) FROM coded WHERE hangid IS NOT NULL GROUP BY ALL
+SELECT report_date, product_version_id, os_short, 'H', count(DISTINCT hangid) FROM coded WHERE hangid IS NOT NULL
+GROUP BY ALL

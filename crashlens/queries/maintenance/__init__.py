@@ -1,7 +1,6 @@
 """Repairing, expiring and copying stored tables. The input tables are never changed."""
 
 from datetime import UTC, date, datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,10 +49,10 @@ def apply_retention(
     data, store = Inputs(spark, data_dir), Store(spark, out_dir)
     reports, catalog = data.reports, data.product_versions
     builders = {
-        tables.REPORTS: partial(store[tables.REPORTS].replace, with_report_date(reports)),
-        tables.RAW_USAGE: partial(store[tables.RAW_USAGE].replace, data.raw_adu),
-        tables.URL_COUNTS: partial(facts.refresh_url_facts, store, reports, catalog),
-        tables.SIGNATURE_WINDOWS: partial(facts.refresh_windows, store, reports, catalog, windows_as_of, look_back=None),
+        tables.REPORTS: lambda: store[tables.REPORTS].replace(with_report_date(reports)),
+        tables.RAW_USAGE: lambda: store[tables.RAW_USAGE].replace(data.raw_adu),
+        tables.URL_COUNTS: lambda: facts.refresh_url_facts(store, reports, catalog),
+        tables.SIGNATURE_WINDOWS: lambda: facts.refresh_windows(store, reports, catalog, windows_as_of, look_back=None),
     }
     run_together(spark, *(build for spec, build in builders.items() if not store[spec].exists()))
     return maintenance.apply_retention(store, catalog, as_of, retention or Retention())

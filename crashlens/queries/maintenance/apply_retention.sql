@@ -1,6 +1,7 @@
 -- uses: refresh_url_facts, refresh_signature_windows
 WITH judged(table_name, row_date, expired) AS (
-    SELECT 'reports', date_processed::DATE, DATE '2024-05-15' - date_trunc('week', date_processed)::DATE > 62 FROM reports
+    SELECT 'reports', date_processed::DATE, DATE '2024-05-15' - date_trunc('week', date_processed)::DATE > 62
+    FROM reports
     UNION ALL
     SELECT 'raw_adu', adu_date, DATE '2024-05-15' - adu_date > 60 FROM raw_adu
     UNION ALL

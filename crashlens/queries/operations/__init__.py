@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashlens.operators import health, volume
-from crashlens.operators.sampling import SamplingPolicy, with_decision
-from crashlens.operators.submissions import stored_crashes
+from crashlens.operators.sampling import SamplingPolicy
+from crashlens.operators.submissions import check_submissions, stored_crashes, valid_submissions
 from crashlens.plans.actions import run_together
 from crashlens.plans.scratch import materialize
 from crashlens.queries import defaults
@@ -18,8 +18,8 @@ from crashlens.sources.store import Store
 
 def submission_counters(spark: SparkSession, data_dir: str, *, policy: SamplingPolicy = defaults.SAMPLING) -> DataFrame:
     """Count submissions, sampling outcomes, hangs and out-of-process crashes per minute, hour, day, month and year."""
-    crashes = stored_crashes(Inputs(spark, data_dir).raw_crashes, [*volume.FORM_FIELDS, *policy.fields])
-    return volume.submission_counters(with_decision(crashes, policy))
+    checked = check_submissions(Inputs(spark, data_dir).raw_crashes, [*volume.FORM_FIELDS, *policy.fields])
+    return volume.submission_counters(valid_submissions(checked), policy)
 
 
 def _export(store: Store, name: str, rows: DataFrame) -> DataFrame:

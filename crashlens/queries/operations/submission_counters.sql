@@ -4,7 +4,8 @@ WITH crashes AS (
     FROM stored_crashes
     JOIN collect_submissions USING (receipt_id)
 ), grains(grain, pattern) AS (
-    VALUES ('minute', '%Y-%m-%dT%H:%M'), ('hour', '%Y-%m-%dT%H'), ('day', '%Y-%m-%d'), ('month', '%Y-%m'), ('year', '%Y')
+    VALUES ('minute', '%Y-%m-%dT%H:%M'), ('hour', '%Y-%m-%dT%H'), ('day', '%Y-%m-%d'), ('month', '%Y-%m'),
+        ('year', '%Y')
 )
 SELECT grain, strftime(submitted_at, pattern) AS period_label, count(*) AS submitted,
     count(*) FILTER (decision = 'ACCEPT') AS accepted, count(*) FILTER (decision = 'DEFER') AS deferred,

@@ -1,4 +1,5 @@
--- uses: normalize_reports, parse_stack_headers, assign_signatures, truncate_stacks, detect_flash_versions, extract_addons
+-- uses: normalize_reports, parse_stack_headers, assign_signatures, truncate_stacks
+-- uses: detect_flash_versions, extract_addons
 SELECT n.uuid, date_processed, product, version, build, client_crash_date, uptime, hangid, process_type,
     os_name, os_version, cpu_name, reason, signature, topmost_filenames, truncated, flash_version,
     coalesce(exit_code = 0, false) AS success,

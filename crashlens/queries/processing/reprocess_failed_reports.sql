@@ -2,7 +2,8 @@
 WITH judged AS (
     SELECT r.uuid, r AS before, p AS after,
         CASE
-            WHEN r.success OR r.date_processed <= '2024-03-06' OR r.date_processed >= '2024-03-31 23:30:00' THEN 'untouched'
+            WHEN r.success OR r.date_processed <= '2024-03-06' OR r.date_processed >= '2024-03-31 23:30:00'
+                THEN 'untouched'
             WHEN p.uuid IS NULL THEN 'no_source'
             ELSE 'replaced'
         END AS outcome
@@ -11,4 +12,5 @@ WITH judged AS (
 )
 SELECT uuid, outcome, after.signature, after.os_name, after.uptime, after.success FROM judged WHERE outcome = 'replaced'
 UNION ALL
-SELECT uuid, outcome, before.signature, before.os_name, before.uptime, before.success FROM judged WHERE outcome <> 'replaced'
+SELECT uuid, outcome, before.signature, before.os_name, before.uptime, before.success FROM judged
+WHERE outcome <> 'replaced'

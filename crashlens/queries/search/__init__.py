@@ -55,10 +55,16 @@ def search_signatures(
 
 
 def search_plugin_crashes(
-    spark: SparkSession, data_dir: str, *, searches: Mapping[str, PluginSearch] = defaults.PLUGIN_SEARCHES
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    searches: Mapping[str, PluginSearch] = defaults.PLUGIN_SEARCHES,
+    criteria: Criteria | None = None,
+    as_of: datetime = defaults.AS_OF,
 ) -> DataFrame:
     """Find plugin crashes by plugin name or file, and count them by signature and plugin version."""
-    return search.search_plugins(Inputs(spark, data_dir).reports, searches)
+    data = Inputs(spark, data_dir)
+    return search.search_plugins(search.filter_reports(data.reports, data.product_versions, criteria, as_of), searches)
 
 
 def list_signature_reports(
@@ -72,7 +78,7 @@ def list_signature_reports(
 ) -> DataFrame:
     """List each signature's newest reports, of all or of those that meet criteria, and mark the duplicates."""
     data = Inputs(spark, data_dir)
-    found = search.filter_reports(data.reports, data.product_versions, criteria, as_of) if criteria else data.reports
+    found = search.filter_reports(data.reports, data.product_versions, criteria, as_of)
     return search.newest_reports(found, find_duplicates(data.reports), limit, offset)
 
 

@@ -1,8 +1,10 @@
 WITH words AS (
-    SELECT *, regexp_extract_all(lower(signature), '\w+') AS in_signature, regexp_extract_all(lower(dump), '\w+') AS in_dump
+    SELECT *, regexp_extract_all(lower(signature), '\w+') AS in_signature,
+        regexp_extract_all(lower(dump), '\w+') AS in_dump
     FROM reports
 )
-SELECT 'signature_terms' AS search_name, uuid, signature FROM words WHERE list_has_any(in_signature, ['memset', 'relayout'])
+SELECT 'signature_terms' AS search_name, uuid, signature FROM words
+WHERE list_has_any(in_signature, ['memset', 'relayout'])
 UNION ALL
 SELECT 'any_field_terms', uuid, signature FROM words
 WHERE list_has_any(list_concat(in_signature, in_dump), ['d2dlite', 'vm_interpret', 'free'])

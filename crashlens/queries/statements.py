@@ -1,22 +1,23 @@
 """Loading the .sql files that state the entry points' results.
 
-A file whose first line is `-- uses: a, b` reads the results of a.sql and b.sql as tables of those names.
+A file that starts with `-- uses: a, b` reads the results of a.sql and b.sql as tables of those names.
 """
 
 import re
 from pathlib import Path
 
-_USES = re.compile(r"\A-- uses: (.*)\n")
+_USES = re.compile(r"^-- uses: (.*)\n", re.MULTILINE)
 
 
 def load_statements(*more_folders: Path) -> dict[str, str]:
     """Each file's statement by its name, with everything it uses prepended, ready to run on the input tables."""
     folders = (Path(__file__).parent, *more_folders)
-    texts = {path.stem: path.read_text(encoding="utf-8") for folder in folders for path in sorted(folder.rglob("*.sql"))}
+    files = (path for folder in folders for path in sorted(folder.rglob("*.sql")))
+    texts = {path.stem: path.read_text(encoding="utf-8") for path in files}
 
     def needed(name: str) -> list[str]:
-        uses = _USES.match(texts[name])
-        return [part for used in (uses[1].split(", ") if uses else ()) for part in needed(used)] + [name]
+        uses = (used for line in _USES.findall(texts[name]) for used in line.split(", "))
+        return [part for used in uses for part in needed(used)] + [name]
 
     def complete(name: str) -> str:
         parts = (f"{part} AS MATERIALIZED (\n{_USES.sub('', texts[part])})" for part in dict.fromkeys(needed(name)))

@@ -18,7 +18,9 @@ from crashlens.streaming.feed import Feed, replay
 DELIVERIES = 3
 
 
-def _prepare(spark: SparkSession, data_dir: str, out_dir: str | None, job: str, table: str) -> tuple[Inputs, Store, Feed]:
+def _prepare(
+    spark: SparkSession, data_dir: str, out_dir: str | None, job: str, table: str
+) -> tuple[Inputs, Store, Feed]:
     store = Store(spark, out_dir)
     folder = store.folder(f"feeds/{job}")
     if exists(spark, folder):
@@ -49,7 +51,8 @@ def stream_submission_counters(
 ) -> DataFrame:
     """Keep per-minute submission counters and the size of the unprocessed backlog."""
     data, store, feed = _prepare(spark, data_dir, out_dir, "count_submissions", "raw_crashes")
-    replay(data.raw_crashes, "received_at", feed, submissions.count_submissions(feed, store, data.stack_dumps), deliveries)
+    writers = submissions.count_submissions(feed, store, data.stack_dumps)
+    replay(data.raw_crashes, "received_at", feed, writers, deliveries)
     return submissions.counters_with_backlog(store)
 
 
@@ -89,7 +92,7 @@ def stream_new_signatures(
     data, store, feed = _prepare(spark, data_dir, out_dir, "new_signatures", "reports")
     writers = reports.track_new_signatures(feed, store, data.product_versions)
     replay(data.reports.drop("dump"), "completed_datetime", feed, writers, deliveries)
-    return store[tables.BUILD_SIGHTINGS].read()
+    return store[tables.BUILD_SIGHTINGS].read().drop("week")
 
 
 def stream_correlation_counts(

@@ -19,9 +19,11 @@ WITH ends AS (
     QUALIFY place < 100
 )
 SELECT product_version_id, signature, c.period_end, c.crash_count, c.place AS current_rank, c.part AS current_share,
-    p.place AS previous_rank, p.part AS previous_share, p.place - c.place AS rank_change, c.part - p.part AS share_change,
+    p.place AS previous_rank, p.part AS previous_share, p.place - c.place AS rank_change,
+        c.part - p.part AS share_change,
     CASE
-        WHEN rank_change IS NULL THEN 'new' WHEN rank_change >= 5 THEN 'up' WHEN rank_change <= -5 THEN 'down' ELSE 'static'
+        WHEN rank_change IS NULL THEN 'new' WHEN rank_change >= 5 THEN 'up' WHEN rank_change <= -5 THEN 'down'
+        ELSE 'static'
     END AS trend
 FROM (FROM lists WHERE is_current) c
 LEFT JOIN (FROM lists WHERE NOT is_current) p USING (product_version_id, signature)

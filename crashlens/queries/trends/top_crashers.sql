@@ -1,8 +1,10 @@
 -- uses: daily_signature_counts
 WITH sums AS (
     SELECT product_version_id, kind, signature, sum(report_count)::BIGINT AS crash_count,
-        sum(win_count)::BIGINT AS win_count, sum(mac_count)::BIGINT AS mac_count, sum(linux_count)::BIGINT AS linux_count,
-        sum(hang_count)::BIGINT AS hang_count, sum(if(process_type ILIKE 'plugin', report_count, 0))::BIGINT AS plugin_count
+        sum(win_count)::BIGINT AS win_count, sum(mac_count)::BIGINT AS mac_count,
+            sum(linux_count)::BIGINT AS linux_count,
+        sum(hang_count)::BIGINT AS hang_count,
+            sum(if(process_type ILIKE 'plugin', report_count, 0))::BIGINT AS plugin_count
     FROM (SELECT *, lower(process_type) AS kind FROM daily_signature_counts)
     WHERE report_date BETWEEN '2024-03-04' AND '2024-03-31'
     GROUP BY product_version_id, signature, ROLLUP (kind)

@@ -7,7 +7,8 @@ WITH sums AS (
     GROUP BY ALL
 )
 SELECT product_version_id, list_name,
-    (row_number() OVER (PARTITION BY product_version_id, list_name ORDER BY crash_count DESC, name))::INT AS list_position,
+    (row_number() OVER (PARTITION BY product_version_id, list_name ORDER BY crash_count DESC, name))::INT
+        AS list_position,
     CASE
         WHEN contains(name, '@') THEN 'username_detected_BLOCKED'
         WHEN NOT contains(name, '.') THEN 'invalid_domain_detected_BLOCKED'

@@ -8,7 +8,8 @@ WITH sums AS (
         row_number() OVER (PARTITION BY product_version_id, url_domain ORDER BY crash_count DESC, url) AS place
     FROM sums WHERE signature IS NULL
     UNION ALL
-    SELECT *, 'signatures', row_number() OVER (PARTITION BY product_version_id, url ORDER BY crash_count DESC, signature)
+    SELECT *, 'signatures', row_number() OVER (PARTITION BY product_version_id, url ORDER BY crash_count DESC,
+        signature)
     FROM sums WHERE signature IS NOT NULL
 )
 SELECT product_version_id, list_name,

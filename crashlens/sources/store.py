@@ -92,14 +92,12 @@ class StoredTable:
         `rows` is read more than once. A table that was never written is taken to hold `initial`.
         """
         key, rows = self.spec.key, self.conform(rows)
-        if initial is not None and not self.exists():
-            stored, days = self.conform(initial), ALL_DAYS
-        elif self.spec.day:
+        if self.spec.day and self.exists():
             superseded = join_null_safe(self.read(), rows.select(*key), key, "left_semi")
             days = self.days_in(superseded.unionByName(rows))
             stored = self.read_days(days)
         else:
-            stored, days = self.read(), ALL_DAYS
+            stored, days = self.read() if initial is None else self.read_or(initial), ALL_DAYS
         self.replace(join_null_safe(stored, rows.select(*key), key, "left_anti").unionByName(rows), days)
 
     def drop_rows(self, unwanted: Column, details: DataFrame | None = None) -> None:

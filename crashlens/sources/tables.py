@@ -134,10 +134,12 @@ PROCESSING_HEALTH = TableSpec(
 
 # Signatures and bugs
 
+# Sightings are filed under the Monday of their first report, so that new reports leave the older weeks alone.
 BUILD_SIGHTINGS = TableSpec(
     "signature_builds",
-    "signature string, product_version_id bigint, os_name string, build string, first_report timestamp",
+    "signature string, product_version_id bigint, os_name string, build string, first_report timestamp, week date",
     key=("signature", "product_version_id", "os_name", "build"),
+    day="week",
 )
 FIRST_BUILDS = TableSpec(
     "signature_first_builds",
@@ -146,8 +148,9 @@ FIRST_BUILDS = TableSpec(
 )
 VERSION_SIGHTINGS = TableSpec(
     "signature_versions",
-    "signature string, product_version_id bigint, first_report timestamp, first_build bigint",
+    "signature string, product_version_id bigint, first_report timestamp, first_build bigint, week date",
     key=("signature", "product_version_id"),
+    day="week",
 )
 SIGNATURE_CATALOG = TableSpec(
     "signature_catalog",

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from crashlens.functions.times import as_utc
+from crashlens.plans.projection import stack
 from crashlens.session import overridden
 from crashlens.sources.filesystem import locate
 from crashlens.sources.inputs import SCHEMAS
@@ -38,7 +39,8 @@ class Feed:
         tick.write.mode("append").parquet(self._clock)
 
     def stream(self) -> DataFrame:
-        return self.spark.readStream.schema(self._schema).option("maxFilesPerTrigger", self._files_per_batch).parquet(self._rows)
+        reader = self.spark.readStream.schema(self._schema).option("maxFilesPerTrigger", self._files_per_batch)
+        return reader.parquet(self._rows)
 
     def watermarked(self, rows: DataFrame, event_time: str, delay: timedelta) -> DataFrame:
         """Make `event_time` the event time of a report stream, with a watermark `delay` behind the completion clock.
@@ -48,7 +50,7 @@ class Feed:
         pass the watermark packed, which keeps later filters from being pushed below it and hiding the clock's ticks.
         """
         ticks = self.spark.readStream.schema("completed_datetime timestamp").parquet(self._clock)
-        packed = rows.select("completed_datetime", F.struct("*").alias("row")).unionByName(ticks, allowMissingColumns=True)
+        packed = stack(rows.select("completed_datetime", F.struct("*").alias("row")), ticks)
         # Spark counts a row exactly at the watermark as late; the extra second keeps the deadline itself in time.
         timed = packed.withWatermark("completed_datetime", f"{int(delay.total_seconds()) + 1} seconds")
         unpacked = timed.select(F.inline(F.array_compact(F.array("row"))))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from crashlens.functions.times import seconds_between
-from crashlens.jobs.facts import merge_earliest
+from crashlens.jobs.facts import merge_sightings
 from crashlens.operators import correlations, duplicates, facts, signatures
 from crashlens.operators.reports import with_report_date
 from crashlens.plans.projection import with_once
@@ -47,7 +47,8 @@ def count_signature_windows(
     """Write each signature window once when it has settled, and set the reports that missed it aside."""
     windowed = facts.windowed_reports(feed.stream(), catalog)
     on_time = _completed_within(facts.SETTLING_TIME, of="window_end")
-    counted = windowed.where(on_time).select(*facts.WINDOW_KEY, "uptime", "hangid", "process_type", "completed_datetime")
+    measured = ("uptime", "hangid", "process_type")
+    counted = windowed.where(on_time).select(*facts.WINDOW_KEY, *measured, "completed_datetime")
     closed = facts.count_windows(feed.watermarked(counted, "window_end", facts.SETTLING_TIME + slack))
     late = windowed.where(~on_time).select("uuid", "date_processed", "completed_datetime", "window_end", "report_date")
     table = store[tables.SIGNATURE_WINDOWS]
@@ -106,7 +107,7 @@ def track_new_signatures(feed: Feed, store: Store, catalog: DataFrame) -> list[D
     """Merge every batch into the first sightings per signature, version, OS and build."""
 
     def apply(batch: DataFrame, _batch_id: int) -> None:
-        merge_earliest(store[tables.BUILD_SIGHTINGS], signatures.build_sightings(batch, catalog))
+        merge_sightings(store[tables.BUILD_SIGHTINGS], signatures.build_sightings(batch, catalog))
 
     needed = feed.stream().select("signature", "product", "version", "os_name", "build", "date_processed")
     return [into_batches(needed, store, "new_signatures", apply)]

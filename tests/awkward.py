@@ -12,7 +12,20 @@ from tests.rows import crash_id, march, version
 
 SIGNATURES = [
     *["loom::PaneTree::Relayout()"] * 6,
-    *(None, "", " ", "a | b", 'say "hi", twice', "hang | Await_it", "memset", "x\ny", "back\\slash", "é", "😀", "\uffff"),
+    *(
+        None,
+        "",
+        " ",
+        "a | b",
+        'say "hi", twice',
+        "hang | Await_it",
+        "memset",
+        "x\ny",
+        "back\\slash",
+        "é",
+        "😀",
+        "\uffff",
+    ),
 ]
 VERSIONS = [
     *["11.0"] * 12,
@@ -21,7 +34,11 @@ VERSIONS = [
 SYSTEMS = [
     *[("Windows NT", "6.1.7601")] * 8,
     *(("Mac OS X", "10.6.8"), ("mac", "1000.1"), ("windows nt", "7.1000"), ("", ""), (None, "1"), ("Ørvix/2", None)),
-    *((" Linux\t", " 0.0.0 Linux 2.6.32. i686 x86_64 "), ("Linux", "0.0.0 linux\n3.1"), ("Linux", "0.0.0 Linux 3 i686")),
+    *(
+        (" Linux\t", " 0.0.0 Linux 2.6.32. i686 x86_64 "),
+        ("Linux", "0.0.0 linux\n3.1"),
+        ("Linux", "0.0.0 Linux 3 i686"),
+    ),
 ]
 URLS = [
     *(None, "", "about:blank", "app://", "app:", "http:/one", "no scheme", "file:///a/", " http://a.example/x//?q=/ "),
@@ -31,14 +48,40 @@ FUNCTIONS = [
     *("", "", "f( *s , &n)", "f<3, 4u,5>(a,b)", "vm_Interpret(x)", "memcpy", "pool_free", "Throw", "_deadcall", "Call"),
     *("Paired", "it's", "a|b", "Long" * 40 + "_free", " padded ", "g(a)(b) const", "ü(", "unsigned INT", "ſfree"),
 ]
-SOURCES = ["", "", "/a/b/c.cpp", "c:\\a/b\\d/e.cpp\\/", "hg:code.example/x/y:dir/f.c:12ab", "git:nowhere:f.c:", "a:b:c", "/"]
+SOURCES = [
+    "",
+    "",
+    "/a/b/c.cpp",
+    "c:\\a/b\\d/e.cpp\\/",
+    "hg:code.example/x/y:dir/f.c:12ab",
+    "git:nowhere:f.c:",
+    "a:b:c",
+    "/",
+]
 HEADER_LINES = [
     *("OS|Windows NT|6.1", " OS | Linux | ", "OS||", "OS|short", "os|lower|case", "junk", "OS|" + "n" * 120 + "|1"),
     *("CPU|x86|model|2", "CPU|x86|model|2", "CPU|arm|", "CPU||info|4", "CPU| amd64 || 8 |extra"),
     *("Crash|FAULT|0x0|0", "Crash|FAULT|0x0| 01 ", "Crash||", "Crash|R|0x1|x"),
-    *("Module|a.dll|1.0|a.pdb|A1|0x1|0x2|1", "Module|a.dll|2.0|a.pdb|A2", "Module|A.DLL||", " Module | d2d1.dll | 1 | p | D "),
-    *("Module||1|p|E", "Module|two", "Modules|x|y", "Module|d2dlite|||", "Module|NPSWF32.dll||p|FLASH1", "Module|NPSWF32.dll|"),
-    *("Module|libflashplayer1.2.so||", "Module|libflashplayer.so||p|FLASH1", "Module|Flash Player-10||", "Module|Flashy|9|"),
+    *(
+        "Module|a.dll|1.0|a.pdb|A1|0x1|0x2|1",
+        "Module|a.dll|2.0|a.pdb|A2",
+        "Module|A.DLL||",
+        " Module | d2d1.dll | 1 | p | D ",
+    ),
+    *(
+        "Module||1|p|E",
+        "Module|two",
+        "Modules|x|y",
+        "Module|d2dlite|||",
+        "Module|NPSWF32.dll||p|FLASH1",
+        "Module|NPSWF32.dll|",
+    ),
+    *(
+        "Module|libflashplayer1.2.so||",
+        "Module|libflashplayer.so||p|FLASH1",
+        "Module|Flash Player-10||",
+        "Module|Flashy|9|",
+    ),
 ]
 LOOKUPS = [
     *({"kind": "irrelevant", "entry": entry} for entry in ("Throw", "@0x[1-9]")),
@@ -63,7 +106,9 @@ def _builds(*ids: int | None) -> list[dict]:
 
 CATALOG = [
     version(1, "manual", branch="1.9", throttle=Decimal("12.5"), end_date=date(2024, 5, 13)),
-    version(2, "manual", "10.0.1", branch="1.8", start_date=date(2024, 3, 18), end_date=date(2024, 3, 24), throttle=None),
+    version(
+        2, "manual", "10.0.1", branch="1.8", start_date=date(2024, 3, 18), end_date=date(2024, 3, 24), throttle=None
+    ),
     version(3, "manual", "5.1pre", build_type="Nightly", throttle=Decimal(0)),
     version(4, "manual", "11", ignored=None),
     version(5, "manual", "1.0-x", build_type="Nightly", start_date=date(2024, 1, 18)),
@@ -116,7 +161,9 @@ class _Draw(Random):
             "signature": SIGNATURES[0],
             "os_name": "Windows NT",
             "success": self.one(True, False, None),
-            "release_channel": self.one("release", "release", None, "", "BETA", "beta", "Aurora", "nightly", "nightly-x"),
+            "release_channel": self.one(
+                "release", "release", None, "", "BETA", "beta", "Aurora", "nightly", "nightly-x"
+            ),
             "hangid": self.one(None, None, None, "", f"h{self.randrange(40)}", f"h{self.randrange(40)}"),
             "process_type": self.one(None, None, None, "", "plugin", "plugin", "Plugin", "content", "Browser"),
             "email": self.one(None, "", "a@b.c", "a@b", "A@b.cd", " a@b.cd", "out@x.example", "told@x.example"),
@@ -172,7 +219,9 @@ class _Draw(Random):
             "uuid": self.one(*[valid] * 10, f"bp-{valid}", f"bp-bp-{valid}", f"{valid}\n", crash_id(1, 32), "", None),
             "store": self.one("primary", "primary", "fallback", "orphan", "inbox", "Primary"),
             "received_at": self.moment(),
-            "meta_json": self.one(*[form] * 30, form[:-1], f"{form} x", f"[{form}]", f"{form},{form}", "{}", "null", "", None),
+            "meta_json": self.one(
+                *[form] * 30, form[:-1], f"{form} x", f"[{form}]", f"{form},{form}", "{}", "null", "", None
+            ),
             "dump": self.one(None, b"", b"x" * self.randrange(50)),
         }
 
@@ -200,7 +249,9 @@ class _Draw(Random):
         }
 
     def bug(self, number: int, hour: int) -> dict:
-        named = (self.one("[@ {} ]", "[@{}]", "[@ {}", "[@ [@ {} ]").format(name) for name in self.choices(SIGNATURES, k=2))
+        named = (
+            self.one("[@ {} ]", "[@{}]", "[@ {}", "[@ [@ {} ]").format(name) for name in self.choices(SIGNATURES, k=2)
+        )
         return {
             "bug_id": number,
             "fetched_at": march(5, hour),
@@ -224,7 +275,9 @@ class _Draw(Random):
             pages[folder] = listing(*self.sample(["build9/", "build10/", "buildx/"], 2))
             for build in ("build9/", "build10/"):
                 pages[folder + build] = listing("win32_info.txt", "beos_info.txt")
-                pages[f"{folder}{build}win32_info.txt"] = self.one(f"\nbuildID=2024030{run} x", "buildID=123", "buildID=1x")
+                pages[f"{folder}{build}win32_info.txt"] = self.one(
+                    f"\nbuildID=2024030{run} x", "buildID=123", "buildID=1x"
+                )
         fetched = self.one(march(24), march(25), march(31))
         kept = (page for page in pages.items() if self.random() < 0.9)
         return [{"run_id": run, "fetched_at": fetched, "file_path": path, "body": body} for path, body in kept]
@@ -248,7 +301,13 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         "bug_feed": feed + feed[:5],
         "build_files": [page for run in range(10) for page in draw.fetch_run(run)],
         "email_contacts": [
-            {"contact_id": number, "email": email, "subscribe_token": "t", "subscribe_status": status, "campaigns": past}
+            {
+                "contact_id": number,
+                "email": email,
+                "subscribe_token": "t",
+                "subscribe_status": status,
+                "campaigns": past,
+            }
             for number, (email, status, past) in enumerate(contacts)
         ],
         "product_versions": CATALOG,

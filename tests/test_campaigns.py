@@ -51,7 +51,9 @@ def test_people_are_told_once_and_opt_outs_never(spark, inputs, store):
     assert values(store[tables.CAMPAIGN_LINKS].read(), "status") == ["ready", "ready"]
     contacts = values(store[tables.CONTACTS].read(), "contact_id", "subscribe_token")
     assert contacts == [(5, "token5"), (6, "token6"), (7, token)]
-    assert values(campaigns.campaign_status(spark, store.root)) == [(CAMPAIGN.id, "Quillon", CAMPAIGN.signature, "ready", 2)]
+    assert values(campaigns.campaign_status(spark, store.root)) == [
+        (CAMPAIGN.id, "Quillon", CAMPAIGN.signature, "ready", 2)
+    ]
 
 
 @pytest.mark.parametrize(

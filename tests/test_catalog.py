@@ -5,7 +5,7 @@ import pytest
 
 from crashlens.queries import catalog, urls
 from crashlens.sources import tables
-from tests.rows import march, report, table, values, version
+from tests.rows import march, table, values, version
 
 PRODUCTS = [{"kind": "product", "entry": "quillon", "title": "Quillon", "entry_version": "5.0"}]
 

@@ -10,7 +10,7 @@ from tests.rows import march, report, values
 
 def options(*arguments):
     parsed = vars(cli.build_parser().parse_args(arguments))
-    return {name: value for name, value in parsed.items() if name not in ("entry_point", "result", "data_dir")}
+    return {name: value for name, value in parsed.items() if name not in ("entry_point", "where", "result", "data_dir")}
 
 
 def test_options_take_the_types_of_the_keyword_arguments():

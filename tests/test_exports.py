@@ -27,7 +27,9 @@ def test_the_daily_extract_is_ordered_and_its_public_copy_hides_url_and_email(sp
     private = {"url": "http://a.example/", "email": "a@b.example", "user_comments": "one\ttwo\r\nthree"}
     rows = [report(hour, march(12, hour), **private) for hour in (9, 3, 23, 0)] + [report(30, march(13))]
     exports.daily_crash_extract(spark, inputs(reports=rows), out_dir=store.root)
-    own, public = (records_in(store, f"crash_extract/{copy}/*=2024-03-12", delimiter="\t") for copy in ("private", "public"))
+    own, public = (
+        records_in(store, f"crash_extract/{copy}/*=2024-03-12", delimiter="\t") for copy in ("private", "public")
+    )
     assert tuple(own[0]) == EXTRACT_COLUMNS
     assert [record["date_processed"] for record in own] == [f"20240312{hour:02d}00" for hour in (0, 3, 9, 23)]
     shown = ("url", "email", "user_comments", "branch", "bug_list")
@@ -42,7 +44,9 @@ def test_the_daily_extract_is_ordered_and_its_public_copy_hides_url_and_email(sp
 
 def test_exporting_a_day_replaces_it_and_chosen_ids_replace_no_full_day(spark, inputs, store):
     def export(rows, **options):
-        return values(exports.export_processed_crashes(spark, inputs(reports=rows), out_dir=store.root, **options), "uuid")
+        return values(
+            exports.export_processed_crashes(spark, inputs(reports=rows), out_dir=store.root, **options), "uuid"
+        )
 
     rows = [report(1), report(2), report(3, march(13))]
     assert len(export(rows)) == 3
@@ -53,7 +57,9 @@ def test_exporting_a_day_replaces_it_and_chosen_ids_replace_no_full_day(spark, i
 def test_module_lists_are_sorted_and_blank_fields_counted(spark, inputs, store):
     dump = stack(modules=["b.dll", "a.dll", "b.dll", "", ""])
     exports.publish_module_list(spark, inputs(reports=[report(1, dump=dump, os_name="ø" * 200)]), out_dir=store.root)
-    exports.publish_module_list(spark, inputs(reports=[report(1, dump=dump)]), out_dir=store.root, day=date(2024, 3, 12))
+    exports.publish_module_list(
+        spark, inputs(reports=[report(1, dump=dump)]), out_dir=store.root, day=date(2024, 3, 12)
+    )
     assert lines_in(store, "module_lists/*/product=Quillon/*") == [["a.dll,a.dll.pdb,ID5", "b.dll,b.dll.pdb,ID5"]]
     assert store.counts("publish_module_list") == {"blank field": 2}
 
@@ -77,14 +83,24 @@ def test_crash_rates_are_exported_in_three_layouts(spark, inputs, store):
         return [(record["report_date"][-2:], *map(record.get, columns)) for record in records]
 
     assert exported("rows", "version_string") == [("12", "11.0"), ("12", "10.0"), ("13", "11.0")]
-    assert exported("by_version", "10.0 (feed)_crash_count", "11.0 (feed)_crash_count") == [("12", "1", "1"), ("13", "", "1")]
-    assert exported("by_os", "Win_crash_count", "Lin_crash_count") == [("12", "", "1"), ("12", "1", ""), ("13", "1", "")]
+    assert exported("by_version", "10.0 (feed)_crash_count", "11.0 (feed)_crash_count") == [
+        ("12", "1", "1"),
+        ("13", "", "1"),
+    ]
+    assert exported("by_os", "Win_crash_count", "Lin_crash_count") == [
+        ("12", "", "1"),
+        ("12", "1", ""),
+        ("13", "1", ""),
+    ]
 
 
 def test_statistics_are_written_as_text_and_skipped_crashes_counted(spark, inputs, store):
     raw = [submission(1, crash_id(1), CrashTime="1710000000"), submission(2, crash_id(2), CrashTime="soon")]
     folder = inputs(raw_crashes=raw)
-    skipped = {"submission_stats": {"no crash time": 1}, "dump_size_trends": {"no crash time": 1, "no processed payload": 1}}
+    skipped = {
+        "submission_stats": {"no crash time": 1},
+        "dump_size_trends": {"no crash time": 1, "no processed payload": 1},
+    }
     for name, counts in skipped.items():
         result = getattr(operations, name)(spark, folder, out_dir=store.root)
         assert_same_rows(read_delimited(spark, store.folder(name), result.schema), result)
@@ -93,7 +109,12 @@ def test_statistics_are_written_as_text_and_skipped_crashes_counted(spark, input
 
 def test_correlation_reports_are_published_in_order_and_load_back(spark, inputs, store):
     def crash(number, signature, modules, cores, addons):
-        columns = {"version": "9.1+", "signature": signature, "dump": stack(modules=modules, cores=cores), "addons": addons}
+        columns = {
+            "version": "9.1+",
+            "signature": signature,
+            "dump": stack(modules=modules, cores=cores),
+            "addons": addons,
+        }
         return report(number, march(31, 12), **columns)
 
     addon = [{"addon_id": "a@x", "addon_version": "2"}]

@@ -16,7 +16,20 @@ def evaluate(spark, function, cases, kind="string"):
 
 
 def test_versions_sort_in_release_order(spark):
-    ascending = ["3.0pre", "3.0.0.0a", "3", "3.0.0.1", "3.0.1", "3.5b1", "3.5b2pre", "3.5b2", "3.4+", "3.5", "3.10", "3.*"]
+    ascending = [
+        "3.0pre",
+        "3.0.0.0a",
+        "3",
+        "3.0.0.1",
+        "3.0.1",
+        "3.5b1",
+        "3.5b2pre",
+        "3.5b2",
+        "3.4+",
+        "3.5",
+        "3.10",
+        "3.*",
+    ]
     rows = table(spark, "version string", [(version,) for version in sorted(ascending)])
     assert [row.version for row in rows.orderBy(versions.version_key(F.col("version"))).collect()] == ascending
 
@@ -39,7 +52,9 @@ def test_json_objects_are_read_strictly_and_as_written(spark):
         '{"a": "x", "a": null}': "absent",
         '{"A": 1}': "absent",
         r'{"a": ":1, \"b\":2}"}': ':1, "b":2}',
-        **dict.fromkeys(['{"a": 1} x', '{"a": 1},{}', '{"a": 1}]', "{'a': 1}", '{"a": NaN}', '{"a": 01}', "[{}]", "", None]),
+        **dict.fromkeys(
+            ['{"a": 1} x', '{"a": 1},{}', '{"a": 1}]', "{'a': 1}", '{"a": NaN}', '{"a": 01}', "[{}]", "", None]
+        ),
     }
 
     def field(text):
@@ -119,7 +134,9 @@ def test_day_ranges():
 def test_fractions_that_are_equal_as_doubles_still_sort_exactly(spark):
     big = 10**17
     fractions = [(big - 1, big), (1, 3), (big - 3, big - 2), (0, 5), (big - 2, big - 1)]
-    rows = table(spark, "a bigint, b bigint", fractions).orderBy(ratios.fraction_key(ratios.wide("a"), ratios.wide("b")))
+    rows = table(spark, "a bigint, b bigint", fractions).orderBy(
+        ratios.fraction_key(ratios.wide("a"), ratios.wide("b"))
+    )
     assert [tuple(row) for row in rows.collect()] == sorted(fractions, key=lambda pair: Fraction(*pair))
 
 

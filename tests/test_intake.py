@@ -62,10 +62,14 @@ def test_the_draw_is_fair_and_depends_on_the_seed(spark, inputs):
 
 
 def test_moving_stores_each_crash_once_and_quarantines_with_a_reason(spark, inputs, store):
-    folder = inputs(raw_crashes=[submission(1, A, "fallback"), submission(2, A, dump=b"best"), submission(3, ""), BROKEN])
+    folder = inputs(
+        raw_crashes=[submission(1, A, "fallback"), submission(2, A, dump=b"best"), submission(3, ""), BROKEN]
+    )
     for _ in range(2):
         intake.move_raw_crashes(spark, folder, out_dir=store.root)
-    assert values(store[tables.MAIN_STORE].read(), "uuid", "dump", "submitted_date") == [(A, b"best", date(2024, 3, 12))]
+    assert values(store[tables.MAIN_STORE].read(), "uuid", "dump", "submitted_date") == [
+        (A, b"best", date(2024, 3, 12))
+    ]
     problems = values(store[tables.QUARANTINE].read(), "receipt_id", "problem")
     assert problems == [(3, "invalid crash id"), (90, "unreadable form")]
     assert values(Inputs(spark, store.root).raw_crashes, "receipt_id") == [2]
@@ -73,7 +77,12 @@ def test_moving_stores_each_crash_once_and_quarantines_with_a_reason(spark, inpu
 
 def test_forms_and_dumps_in_a_folder_are_paired_by_id(spark, tmp_path):
     (tmp_path / "deep").mkdir()
-    for name, content in {f"deep/{A}.json": b"{}", f"{A}.dump": b"12345", f"{B}.json": b"{}", f"{C}.dump": b"1"}.items():
+    for name, content in {
+        f"deep/{A}.json": b"{}",
+        f"{A}.dump": b"12345",
+        f"{B}.json": b"{}",
+        f"{C}.dump": b"1",
+    }.items():
         (tmp_path / name).write_bytes(content)
     moved = intake.move_raw_crashes(spark, "unused", files_dir=str(tmp_path))
     assert values(moved, "uuid", "submitted_at", "dump_bytes") == [(A, march(12), 5), (B, march(12), None)]
@@ -123,7 +132,9 @@ def document(**fields):
 # Made-up files, most of them damaged on purpose.
 ODD_FILES = {
     "other types.json": document(addons='["a"]', dump=["Module|"], uptime="soon", unknown={"a": 1}),
-    "odd lists.jsonz": gzip.compress(document(addons=[None, 1, ["id", "1"]], dump="Module|\r\n Module|\rModule|\nModule|")),
+    "odd lists.jsonz": gzip.compress(
+        document(addons=[None, 1, ["id", "1"]], dump="Module|\r\n Module|\rModule|\nModule|")
+    ),
     "addon object.json": document(addons={"a": [1]}, product="after"),
     "cut.jsonz": gzip.compress(document())[:-3],
     "not packed.jsonz": document(),

@@ -47,7 +47,9 @@ def test_later_labels_do_not_influence_predictions(spark, inputs):
     def crashes(first, count, day, signature, module):
         return [report(first + n, march(day), signature=signature, dump=stack(modules=[module])) for n in range(count)]
 
-    training = crashes(0, 20, 10, "a", "a.dll") + crashes(100, 10, 10, "b", "b.dll") + crashes(200, 30, 10, None, "b.dll")
+    training = crashes(0, 20, 10, "a", "a.dll") + crashes(100, 10, 10, "b", "b.dll") + crashes(
+        200, 30, 10, None, "b.dll"
+    )
     later = crashes(300, 50, 28, "a", "b.dll") + crashes(400, 1, 28, "b", "b.dll") + crashes(500, 99, 28, "c", "c.dll")
     predictions = learning.learn_signature_from_features(spark, inputs(reports=training + later))
     assert values(predictions, "predicted_label") == ["b"] * 51

@@ -48,7 +48,12 @@ def bug(number, hour, markers, status="NEW"):
 def test_bugs_follow_the_feed_across_runs(spark, inputs, store):
     reports = [report(1, signature="a"), report(2, signature="b")]
     first = [bug(1, 1, "[@ a ]"), bug(2, 1, "[@ a ] [@ b ]"), bug(3, 1, "[@ b ]"), bug(4, 1, "[@ b ]")]
-    second = [bug(1, 2, "[@ b ]", "RESOLVED"), bug(2, 2, "[@ unclosed"), bug(3, 2, "[@ unseen ]"), bug(5, 2, "[@ unseen ]")]
+    second = [
+        bug(1, 2, "[@ b ]", "RESOLVED"),
+        bug(2, 2, "[@ unclosed"),
+        bug(3, 2, "[@ unseen ]"),
+        bug(5, 2, "[@ unseen ]"),
+    ]
 
     def sync(feed):
         links = linkage.sync_bug_links(spark, inputs(reports=reports, bug_feed=feed), out_dir=store.root)

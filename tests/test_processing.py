@@ -43,7 +43,9 @@ def test_processing_merges_reports_and_publishes_them_without_private_fields(spa
     assert values(store[tables.REPORT_FRAMES].read(), "frame_names") == [[], [f"f{n}" for n in range(10)], ["fixed"]]
     assert values(store[tables.QUARANTINE].read(), "receipt_id", "problem") == [(3, "no version")]
     files = Path(store.folder("processed_documents")).glob("*/*.json.gz")
-    documents = {row["uuid"]: row for file in files for row in map(json.loads, gzip.decompress(file.read_bytes()).splitlines())}
+    documents = {
+        row["uuid"]: row for file in files for row in map(json.loads, gzip.decompress(file.read_bytes()).splitlines())
+    }
     assert set(documents) == {A, B, D}
     assert not {"url", "email", "user_id"} & set(documents[B])
     assert documents[B]["dump"].count("\n0|") == 111
@@ -64,7 +66,12 @@ def test_reprocessing_continues_from_its_checkpoint(spark, inputs, store):
     assert outcomes(march(12, 4, 30)) == ["untouched", "replaced", "no_source", "untouched"]
     assert store.progress("reprocess") == march(12, 3)
     assert outcomes(march(13)) == ["untouched", "untouched", "untouched", "replaced"]
-    assert values(store[tables.REPORTS].read(), "report_id", "signature") == [(1, None), (2, "fixed"), (3, None), (4, "fixed")]
+    assert values(store[tables.REPORTS].read(), "report_id", "signature") == [
+        (1, None),
+        (2, "fixed"),
+        (3, None),
+        (4, "fixed"),
+    ]
 
 
 def test_signing_again_changes_only_the_signature_and_only_once(spark, inputs, store):
@@ -106,7 +113,9 @@ def test_addon_entries_without_a_colon_are_noted(spark, inputs, store):
 
 def test_a_dump_is_walked_only_once(spark, inputs, store):
     def walk(*raw):
-        return values(processing.walk_minidumps(spark, inputs(raw_crashes=raw), command=["cat", "{dump}"], out_dir=store.root))
+        return values(
+            processing.walk_minidumps(spark, inputs(raw_crashes=raw), command=["cat", "{dump}"], out_dir=store.root)
+        )
 
     assert walk(submission(1, A, dump=b"one")) == [(A, 0, "one")]
     assert walk(submission(1, A, dump=b"changed"), submission(2, B, dump=b"two")) == [(A, 0, "one"), (B, 0, "two")]

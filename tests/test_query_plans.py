@@ -31,7 +31,13 @@ def shuffled_columns(plan):
 
 @pytest.mark.parametrize(
     "query",
-    [facts.daily_signature_counts, facts.daily_crash_counts, facts.crash_rates, trends.top_crashers, search.filter_reports],
+    [
+        facts.daily_signature_counts,
+        facts.daily_crash_counts,
+        facts.crash_rates,
+        trends.top_crashers,
+        search.filter_reports,
+    ],
 )
 def test_counting_reads_the_reports_once_and_never_their_stack_text(spark, small_dir, plan_of, query):
     plan = plan_of(query(spark, small_dir))
@@ -42,7 +48,12 @@ def test_counting_reads_the_reports_once_and_never_their_stack_text(spark, small
 
 @pytest.mark.parametrize(
     "query",
-    [processing.parse_stack_headers, processing.extract_modules, processing.extract_frames, processing.name_crashing_frames],
+    [
+        processing.parse_stack_headers,
+        processing.extract_modules,
+        processing.extract_frames,
+        processing.name_crashing_frames,
+    ],
 )
 def test_stack_text_is_read_without_a_shuffle_and_split_at_most_once_per_section(spark, small_dir, plan_of, query):
     plan = plan_of(query(spark, small_dir))
@@ -50,7 +61,9 @@ def test_stack_text_is_read_without_a_shuffle_and_split_at_most_once_per_section
     assert 1 <= plan.count("split(coalesce(stack_text") <= 2
 
 
-@pytest.mark.parametrize("query", [operations.submission_counters, operations.threads_vs_dump_size, intake.lookup_crashes])
+@pytest.mark.parametrize(
+    "query", [operations.submission_counters, operations.threads_vs_dump_size, intake.lookup_crashes]
+)
 def test_forms_are_parsed_once_and_payloads_stay_out_of_shuffles(spark, small_dir, plan_of, query):
     plan = plan_of(query(spark, small_dir))
     assert plan.count("from_json(") == 1

@@ -12,7 +12,9 @@ def test_dates_default_to_a_week_and_never_pass_the_present():
     assert Criteria(start=march(1), end=march(25)).period(march(20)) == (march(1), march(20))
 
 
-@pytest.mark.parametrize("make", [lambda: Criteria(kind="freeze"), lambda: Match("fuzzy"), lambda: TextSearch([], mode="")])
+@pytest.mark.parametrize(
+    "make", [lambda: Criteria(kind="freeze"), lambda: Match("fuzzy"), lambda: TextSearch([], mode="")]
+)
 def test_unknown_choices_are_refused(make):
     with pytest.raises(ValueError, match="choose from"):
         make()

@@ -67,7 +67,10 @@ def test_the_best_copy_decides_whenever_it_arrives(spark, store, deliver_twice):
     deliver_twice(job, "replace", submission(9, A, Version="best"), submission(4, B, Version=""), submission(7, "junk"))
     job.deliver(submission(10, A, Version="worse"), submission(5, B))
     assert values(submissions.live_reports(store), "uuid", "version", "signature") == [(A, "best", "draw")]
-    assert values(store[tables.QUARANTINE].read(), "receipt_id", "problem") == [(4, "no version"), (7, "invalid crash id")]
+    assert values(store[tables.QUARANTINE].read(), "receipt_id", "problem") == [
+        (4, "no version"),
+        (7, "invalid crash id"),
+    ]
 
 
 def test_receipts_count_once_however_late_or_often_they_come(spark, store, deliver_twice):
@@ -75,7 +78,10 @@ def test_receipts_count_once_however_late_or_often_they_come(spark, store, deliv
     hang = submission(1, A, ProcessType="plugin", HangID="")
     job.deliver(hang, hang, submission(2, B))
     deliver_twice(job, "append", hang, submission(3, B), submission(4, C, submitted_timestamp="2024-03-01T00:00:59"))
-    assert values(submissions.counters_with_backlog(store)) == [(march(1), 1, 0, 0, 1, 1), (march(12, 10, 5), 3, 1, 0, 2, 3)]
+    assert values(submissions.counters_with_backlog(store)) == [
+        (march(1), 1, 0, 0, 1, 1),
+        (march(12, 10, 5), 3, 1, 0, 2, 3),
+    ]
 
 
 def test_a_window_is_written_once_when_it_closes_and_late_reports_are_set_aside(spark, store, catalog, deliver_twice):
@@ -107,7 +113,9 @@ def test_halves_meet_across_restarts_and_old_ones_are_forgotten(spark, store):
         return report(number, at, hangid=hangid, process_type=process_type, **columns)
 
     job = Harness(spark, store, "reports", reports.pair_hangs, timedelta(), 1)
-    assert job.deliver(half(1, march(9), "plugin"), half(2, march(17), hangid="x"), half(3, march(17), "plugin", "y")) == 3
+    assert job.deliver(
+        half(1, march(9), "plugin"), half(2, march(17), hangid="x"), half(3, march(17), "plugin", "y")
+    ) == 3
     slow = {"completed_datetime": march(18)}
     newest = [half(6, march(31), hangid="x"), half(7, march(31), "plugin", "y")]
     assert job.deliver(half(4, march(11), **slow), half(5, march(11, micros=1), **slow), *newest) == 2
@@ -127,7 +135,11 @@ def test_a_replayed_batch_is_added_to_the_correlation_counts_once(spark, store,
     job.deliver(report(1, march(5)), report(2, march(20)))
     deliver_twice(job, "replace", report(3, march(5)), report(4, march(21)))
     totals = store[tables.LIVE_CORRELATION_COUNTS].read().where("crash_group IS NULL")
-    assert [(day.day, count) for day, count in values(totals, "report_date", "crash_count")] == [(5, 2), (20, 1), (21, 1)]
+    assert [(day.day, count) for day, count in values(totals, "report_date", "crash_count")] == [
+        (5, 2),
+        (20, 1),
+        (21, 1),
+    ]
 
 
 def test_a_table_is_not_replayed_into_the_same_store_twice(spark, inputs, store):
