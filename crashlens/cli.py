@@ -69,7 +69,7 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     flag, kind = "--" + parameter.name.replace("_", "-"), _without_none(parameter.annotation)
     required = parameter.default is parameter.empty
     if kind is bool:
-        command.add_argument(flag, action="store_true")
+        command.add_argument(flag, action="store_true", default=argparse.SUPPRESS)
         return
     several = get_origin(kind) is Sequence
     kind = get_args(kind)[0] if several else kind

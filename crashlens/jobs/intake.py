@@ -12,6 +12,8 @@ from crashlens.plans.scratch import materialize
 from crashlens.sources import tables
 from crashlens.sources.store import Store
 
+_PAYLOADS = ("meta_json", "dump")
+
 
 def quarantine(store: Store, rows: DataFrame) -> None:
     """Set aside the raw rows that have a `problem`, each receipt once."""
@@ -19,11 +21,13 @@ def quarantine(store: Store, rows: DataFrame) -> None:
 
 
 def read_forms(store: Store, raw: DataFrame) -> DataFrame:
-    """The stored crashes, parsed once and without their payloads. Those that cannot become reports are quarantined."""
-    crashes = materialize(submissions.stored_crashes(raw).drop("meta_json", "dump", "dump_bytes"))
-    rejected = crashes.select("receipt_id", forms.rejection_reason().alias("problem"))
-    quarantine(store, raw.join(rejected, "receipt_id"))
-    return crashes
+    """The stored crashes, parsed once and without payloads. Those that cannot become reports are quarantined."""
+    valid = submissions.valid_submissions(submissions.check_submissions(raw))
+    payloads = {name: F.when(F.isnotnull("problem"), F.col(name)) for name in _PAYLOADS}
+    judged = valid.withColumn("problem", forms.rejection_reason()).withColumns(payloads)
+    crashes = materialize(submissions.best_copies(judged))
+    quarantine(store, crashes)
+    return crashes.drop("problem", *_PAYLOADS)
 
 
 def _dated(rows: DataFrame) -> DataFrame:
@@ -34,7 +38,7 @@ def collect(store: Store, raw: DataFrame, policy: SamplingPolicy) -> None:
     """Store each readable submission with its id and sampling decision. A discarded one leaves only that record."""
     checked = submissions.check_submissions(raw, policy.fields)
     decided = with_decision(stamp_submissions(checked), policy, "crash_id")
-    contents = {name: F.when(F.col("decision") != "DISCARD", F.col(name)) for name in ("meta_json", "dump")}
+    contents = {name: F.when(F.col("decision") != "DISCARD", F.col(name)) for name in _PAYLOADS}
 
     def set_unreadable_aside() -> None:
         unreadable = materialize(best_per_key(checked.where("form IS NULL").drop("form"), ["receipt_id"]))
@@ -71,11 +75,10 @@ def resubmit_stranded(store: Store, raw: DataFrame) -> DataFrame:
 def load_archive(store: Store, files: DataFrame) -> DataFrame:
     """Store the usable documents by day; quarantine and count the rest. Returns every file's document and status."""
     documents = materialize(archive.read_documents(files))
-    unusable = documents.where("status != 'ok'").select("file_path", "status")
     run_together(
         store.spark,
         lambda: store[tables.ARCHIVED_REPORTS].append_new(documents.where("status = 'ok'")),
-        lambda: store[tables.QUARANTINED_FILES].append_new(files.join(unusable, "file_path")),
+        lambda: store[tables.QUARANTINED_FILES].append_new(documents.where("status != 'ok'")),
         lambda: store.save_counts("load_processed_archive", documents, F.col("status")),
     )
     return documents

@@ -31,7 +31,7 @@ REPROCESSING_DELAY = timedelta(minutes=30)
 def walk_new_dumps(store: Store, raw: DataFrame, command: Sequence[str], timeout_seconds: float) -> None:
     """Add stack text for every stored dump that has none yet."""
     table = store[tables.STACK_DUMPS]
-    waiting = submissions.stored_crashes(raw).join(table.read(), "uuid", "left_anti")
+    waiting = submissions.stored_crashes(raw, fields=()).join(table.read(), "uuid", "left_anti")
     table.append_new(walk_dumps(waiting, command, timeout_seconds).withColumn("id_date", id_date("uuid")))
 
 
@@ -97,18 +97,18 @@ def reprocess(
 
 
 def resign(store: Store, rules: SignatureRules, initial: DataFrame) -> DataFrame:
-    """Derive all signatures again with the current rules. Returns the changed reports with their `old_signature`."""
+    """Derive all signatures again with the current rules. Returns the `changed_signatures`."""
     reports = _current_reports(store, initial)
     changed = materialize(stacks.changed_signatures(reports, rules))
-    store[tables.REPORTS].upsert(changed, initial=reports)
+    store[tables.REPORTS].update(changed.selectExpr("uuid", "report_date", "new_signature AS signature"), reports)
     return changed
 
 
 def backfill_attributes(store: Store, raw: DataFrame, initial: DataFrame) -> DataFrame:
-    """Patch release channel and process type into the stored reports. Returns the reports that changed."""
+    """Patch release channel and process type into the stored reports. Returns the changes."""
     reports = _current_reports(store, initial)
-    changed = materialize(processing.patched_attributes(reports, submissions.stored_crashes(raw)))
-    store[tables.REPORTS].upsert(changed, initial=reports)
+    changed = materialize(processing.patched_attributes(reports, submissions.stored_crashes(raw, ["ReleaseChannel"])))
+    store[tables.REPORTS].update(changed, reports)
     return changed
 
 

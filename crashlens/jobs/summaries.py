@@ -80,7 +80,7 @@ def _input_gaps(reports: DataFrame, raw_adu: DataFrame, days: Days) -> DataFrame
     return inputs.select(F.explode(F.array_except("all", "present")).alias("gap_date"), "missing_input")
 
 
-def update_summaries(store: Store, data: Inputs, days: Days) -> None:
+def update_summaries(store: Store, data: Inputs, days: Days, extend_builds: bool = False) -> None:
     """Bring the catalog up to date, then everything that is kept per day. The days in the range are replaced.
 
     A failed step does not hold up those that can do without it, and is raised as `StepsFailed` at the end.
@@ -110,7 +110,8 @@ def update_summaries(store: Store, data: Inputs, days: Days) -> None:
         store[tables.SIGNATURE_CATALOG].replace(signatures.with_bug_ids(known, links))
 
     def update_catalog() -> None:
-        add_feed_versions(store, builds.release_builds(data.build_files), data.lookups, data.product_versions)
+        releases = builds.release_builds(data.build_files)
+        add_feed_versions(store, releases, data.lookups, data.product_versions, extend_builds)
 
     def report_gaps() -> None:
         store[tables.INPUT_GAPS].replace(_input_gaps(reports, data.raw_adu, days))

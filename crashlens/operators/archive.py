@@ -47,7 +47,7 @@ def _gunzip(packed: Column) -> Column:
 def read_documents(files: DataFrame) -> DataFrame:
     """One row per (`file_path`, `body`), with `status` 'ok', 'missing', 'malformed' or 'bad_date'.
 
-    Paths ending in .jsonz are gzipped. The document's columns are null unless the status is 'ok'.
+    Paths ending in .jsonz are gzipped. An 'ok' row has the document's columns, and any other keeps its `body`.
     """
     body, is_packed = F.col("body"), F.col("file_path").endswith(".jsonz")
     content = F.when(is_packed, _gunzip(F.when(is_packed, body))).otherwise(body)
@@ -75,4 +75,5 @@ def read_documents(files: DataFrame) -> DataFrame:
     }
     checked = parsed.withColumn("date_processed", submitted).withColumn("status", status)
     usable = (F.when(F.col("status") == "ok", value).alias(name) for name, value in columns.items())
-    return checked.select("file_path", "status", "date_processed", *usable)
+    unread_body = F.when(F.col("status") != "ok", body).alias("body")
+    return checked.select("file_path", "status", unread_body, "date_processed", *usable)

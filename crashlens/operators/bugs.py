@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from crashlens.functions.text import null_to_empty, strip
 from crashlens.plans.graphs import smallest_connected
-from crashlens.plans.joins import with_group_summary
+from crashlens.plans.joins import join_salted, with_group_summary
 from crashlens.plans.projection import with_once
 from crashlens.plans.ranking import best_per_key
 from crashlens.plans.running import with_row_numbers
@@ -26,7 +26,7 @@ def links_of(states: DataFrame, reports: DataFrame) -> DataFrame:
     """One row per bug and signature that it names and that some report has."""
     signature = F.explode("signatures").alias("signature")
     named = states.select("bug_id", signature, "bug_status", "resolution", "short_desc")
-    return named.join(reports.select("signature").distinct(), "signature").select(*named.columns)
+    return join_salted(named, reports.select("signature").distinct(), ["signature"], "bug_id").select(*named.columns)
 
 
 def bug_links(feed: DataFrame, reports: DataFrame) -> DataFrame:

@@ -92,7 +92,7 @@ def prepare_messages(audience: DataFrame, campaign: Campaign, secret: str) -> Da
     pieces = _PLACEHOLDER.split(campaign.template)
     message = F.concat(*(values[piece] if place % 2 else F.lit(piece) for place, piece in enumerate(pieces)))
     return audience.select(
-        *("email", "uuid", "crash_date"),
+        "email", "uuid", "crash_date",
         F.isnull("subscribe_token").alias("is_new_contact"),
         token.alias("token"),
         F.lit(READY).alias("status"),

@@ -134,12 +134,12 @@ def feed_versions(releases: DataFrame, lookups: DataFrame) -> DataFrame:
     return versions.withColumns({"origin": F.lit("feed"), "end_date": F.date_add("start_date", visible_days)})
 
 
-def merge_feed_versions(catalog: DataFrame, found: DataFrame) -> DataFrame:
-    """The catalog with the versions of `feed_versions` added, marked `is_new`, and with known versions' new builds.
+def merge_feed_versions(catalog: DataFrame, found: DataFrame, extend_builds: bool = True) -> DataFrame:
+    """The catalog with the versions of `feed_versions` added and marked `is_new`, and optionally all new builds.
 
     A new version starts with the throttle of the product's latest feed version of the same type.
     """
-    seen_builds = found.select(*CATALOG_KEY, F.col("builds").alias("seen"))
+    seen_builds = found.select(*CATALOG_KEY, F.col("builds").alias("seen")).where(F.lit(extend_builds))
     kept = catalog.join(seen_builds, CATALOG_KEY, "left").withColumns(
         {"builds": F.coalesce(F.array_union("builds", "seen"), "builds", "seen"), "is_new": F.lit(False)}
     )

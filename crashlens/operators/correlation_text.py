@@ -62,8 +62,8 @@ def _headings(counts: DataFrame, reports: Sequence[str]) -> DataFrame:
 def _share_lines(rows: DataFrame, report: Column, label: Column, item_order: Column, indent: int = 4) -> DataFrame:
     text = F.format_string(
         " " * indent + "%3d%% (%d/%d) vs. %3d%% (%d/%d) %s",
-        *(whole_percent("group_with", "group_total"), "group_with", "group_total"),
-        *(whole_percent("os_with", "os_total"), "os_with", "os_total"),
+        whole_percent("group_with", "group_total"), "group_with", "group_total",
+        whole_percent("os_with", "os_total"), "os_with", "os_total",
         label,
     )
     version = F.col("item_version") if "item_version" in rows.columns else F.lit(None).cast("string")

@@ -209,9 +209,9 @@ def top_correlates(counts: DataFrame, size: int = 300, more_than: int = MIN_CRAS
         .groupBy(*GROUP, "group_total")
         .agg(*map(strongest, ("cpu", "module", "addon")))
         .selectExpr(
-            *(*GROUP, "group_total", "cpu.item AS top_cpu"),
-            *("module.item AS top_module", "module.gap AS module_gap"),
-            *("addon.item AS top_addon", "addon.gap AS addon_gap"),
+            *GROUP, "group_total", "cpu.item AS top_cpu",
+            "module.item AS top_module", "module.gap AS module_gap",
+            "addon.item AS top_addon", "addon.gap AS addon_gap",
         )
     )
 

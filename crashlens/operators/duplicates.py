@@ -20,8 +20,8 @@ WINDOW_STEP = timedelta(minutes=30)
 TOLERANCE_SECONDS = 60
 # The columns in which two reports of one crash agree.
 LOOK_ALIKE_COLUMNS = (
-    *("product", "version", "build", "signature", "cpu_name", "cpu_info", "os_name", "os_version"),
-    *("address", "topmost_filenames", "reason", "app_notes", "url"),
+    "product", "version", "build", "signature", "cpu_name", "cpu_info", "os_name", "os_version",
+    "address", "topmost_filenames", "reason", "app_notes", "url",
 )
 
 
@@ -33,7 +33,7 @@ def window_members(reports: DataFrame) -> DataFrame:
     first_end = steps_after("date_processed", EPOCH, WINDOW_STEP)
     last_end = period_number("date_processed", WINDOW_STEP) + WINDOW // WINDOW_STEP
     narrow = reports.select(
-        *("uuid", "date_processed", "completed_datetime", "install_age", "uptime"),
+        "uuid", "date_processed", "completed_datetime", "install_age", "uptime",
         F.unix_micros("client_crash_date").alias("crashed_at"),
         F.unhex(F.sha2(F.to_json(F.array(*LOOK_ALIKE_COLUMNS)), 256)).alias("looks"),
     )
@@ -81,6 +81,11 @@ def find_duplicates(reports: DataFrame, start: datetime | None = None, end: date
     return earliest_links(window_links(members))
 
 
+def duplicates_around(reports: DataFrame, start: datetime, end: datetime) -> DataFrame:
+    """`find_duplicates` over just enough of the reports to be right for those submitted from `start` to `end`."""
+    return find_duplicates(reports, start - WINDOW, end + WINDOW)
+
+
 def incidents(duplicates: DataFrame) -> DataFrame:
     """Follow `duplicate_of` across windows to the report that started each crash loop, and size the loops."""
     roots = chain_roots(duplicates.selectExpr("uuid AS node", "duplicate_of AS parent"))

@@ -65,7 +65,7 @@ def processing_health(jobs: DataFrame, start: datetime, end: datetime, step: tim
         F.max("latest").over(so_far).alias("last_completed"),
         F.when(waiting > 0, F.min("oldest").over(still_to_come)).alias("oldest_waiting"),
         waiting.alias("waiting_jobs"),
-        *("processor_count", "avg_process_sec", "avg_wait_sec"),
+        "processor_count", "avg_process_sec", "avg_wait_sec",
         F.coalesce(*grades, F.lit(WORST_GRADE)).alias("grade"),
     )
     return states.where(F.col("id").between(1, last)).drop("id")

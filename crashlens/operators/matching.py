@@ -22,7 +22,7 @@ def with_feed_version(reports: DataFrame, catalog: DataFrame, how: str = "inner"
     Betas report their release's version number, so a beta report must also have one of a beta's builds.
     """
     candidates = catalog.where("origin = 'feed' AND build_type IS NOT NULL").selectExpr(
-        *("product_version_id", "product_name", "version_string", "start_date", "end_date"),
+        "product_version_id", "product_name", "version_string", "start_date", "end_date",
         "lower(product_name) AS _product",
         "lower(release_version) AS _version",
         "build_type = 'Beta' AS _is_beta",
@@ -51,7 +51,7 @@ def manual_versions(catalog: DataFrame) -> DataFrame:
     return catalog.where("origin = 'manual'").selectExpr(
         "product_name AS product",
         "version_string AS version",
-        *("product_version_id", "start_date", "end_date", "ignored"),
+        "product_version_id", "start_date", "end_date", "ignored",
     )
 
 

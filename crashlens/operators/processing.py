@@ -68,11 +68,12 @@ def mark_replacements(processed: DataFrame, reports: DataFrame) -> DataFrame:
 
 
 def patched_attributes(reports: DataFrame, crashes: DataFrame) -> DataFrame:
-    """The reports that change when they take their form's release channel and the process type their plugin implies."""
+    """New `release_channel` and `process_type` for the reports whose form or plugin shows the stored ones wrong."""
     channels = crashes.selectExpr("uuid", "form.ReleaseChannel AS stated_channel")
     patches = {
         "release_channel": F.coalesce("stated_channel", "release_channel"),
         "process_type": F.coalesce("process_type", F.when(F.isnotnull("plugin_filename"), "plugin")),
     }
     differs = F.array(*patches.values()) != F.array(*patches)
-    return reports.join(channels, "uuid", "left").where(differs).withColumns(patches).drop("stated_channel")
+    changed = with_report_date(reports).join(channels, "uuid", "left").where(differs)
+    return changed.withColumns(patches).select("uuid", "report_date", *patches)

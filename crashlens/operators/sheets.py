@@ -15,10 +15,10 @@ from crashlens.plans.ranking import best_per_key
 
 # The columns of the daily crash file, in their order.
 EXTRACT_COLUMNS = (
-    *("signature", "url", "uuid_url", "client_crash_date", "date_processed", "last_crash", "product", "version"),
-    *("build", "branch", "os_name", "os_version", "cpu_info", "address", "bug_list", "user_comments"),
-    *("uptime_seconds", "email", "adu_count", "topmost_filenames", "addons_checked", "flash_version", "hangid"),
-    *("reason", "process_type", "app_notes", "install_age", "duplicate_of", "release_channel"),
+    "signature", "url", "uuid_url", "client_crash_date", "date_processed", "last_crash", "product", "version",
+    "build", "branch", "os_name", "os_version", "cpu_info", "address", "bug_list", "user_comments",
+    "uptime_seconds", "email", "adu_count", "topmost_filenames", "addons_checked", "flash_version", "hangid",
+    "reason", "process_type", "app_notes", "install_age", "duplicate_of", "release_channel",
 )
 
 _USER_BASE = ["report_date", "product", "version", "os_short", "os_version"]
@@ -62,9 +62,10 @@ def daily_extract(
 
     It takes the results of `bug_ids_by_signature`, `users_behind_reports` and `find_duplicates`.
     """
+    bug_lists = bug_ids.select("signature", F.concat_ws(",", F.col("bug_ids").cast("array<string>")).alias("bug_list"))
     enriched = (
         with_branch(_with_user_base(reports), catalog)
-        .join(bug_ids, "signature", "left")
+        .join(bug_lists, "signature", "left")
         .join(users, _USER_BASE, "left")
         .join(duplicates.select("uuid", "duplicate_of"), "uuid", "left")
     )
@@ -80,7 +81,7 @@ def daily_extract(
             "install_age": F.col("install_age").try_cast("int"),
             "os_version": cleaned_os()["os_version"],
             "cpu_info": F.concat("cpu_name", F.lit(" | "), "cpu_info"),
-            "bug_list": F.concat_ws(",", F.col("bug_ids").cast("array<string>")),
+            "bug_list": null_to_empty("bug_list"),
             "user_comments": F.replace("user_comments", F.lit("\t"), F.lit(" ")),
             "email": F.when(F.col("email").contains("@"), "yes").otherwise(""),
             "addons_checked": F.when(checked, "checked").when(~checked, "not").otherwise("[unknown]"),
@@ -101,11 +102,11 @@ def top_crasher_table(trends: DataFrame, signature_catalog: DataFrame, catalog:
         trends.join(catalog.select("product_version_id", "product_name"), "product_version_id")
         .join(signature_catalog, ["signature", "product_name"], "left")
         .select(
-            *("product_version_id", "current_rank"),
+            "product_version_id", "current_rank",
             F.coalesce(F.col("rank_change").cast("string"), F.lit("new")).alias("rank_change"),
-            *("current_share", "previous_share"),
+            "current_share", "previous_share",
             replace_all(F.col("signature"), {",": " ", '"': "&quot;"}).alias("signature"),
-            *("crash_count", *PLATFORM_COUNTS, "version_count"),
+            "crash_count", *PLATFORM_COUNTS, "version_count",
             F.array_join("version_list", "; ").alias("versions"),
         )
     )

@@ -61,7 +61,7 @@ def signature_catalog(sightings: DataFrame, catalog: DataFrame) -> DataFrame:
             F.array_distinct(listed).alias("version_list"),
         )
         .select(
-            *("signature", "product_name", "first_report"),
+            "signature", "product_name", "first_report",
             F.size("version_list").alias("version_count"),
             "version_list",
             F.min("first_report").over(all_products).alias("overall_first_report"),
@@ -109,7 +109,7 @@ def signature_profiles(reports: DataFrame) -> DataFrame:
         F.min(F.struct(-F.col("reports"), "product", "version", "reports")).alias("top"),
     )
     return profiles.select(
-        *("signature", "crash_count", *PLATFORM_COUNTS),
+        "signature", "crash_count", *PLATFORM_COUNTS,
         F.when(F.greatest(*PLATFORM_COUNTS) > 0, dominant_platform(REPORTED_OS_NAMES)).alias("dominant_os"),
         F.col("top.product").alias("top_product"),
         F.col("top.version").alias("top_version"),

@@ -131,12 +131,12 @@ def with_flash_version(rows: DataFrame, rules: SignatureRules, text: str = "stac
 
 
 def changed_signatures(reports: DataFrame, rules: SignatureRules) -> DataFrame:
-    """The reports whose stored stack now yields another signature, with it in place and the `old_signature` beside."""
-    stacks = reports.where("dump IS NOT NULL").select(F.struct("*").alias("report"), "dump")
-    signed = with_signature(with_crashing_run(stacks, "dump"), F.col("report.hangid"), rules)
-    changed = with_once(signed, new_signature=F.col("signature")).where("NOT new_signature <=> report.signature")
-    renamed = {"signature": "old_signature", "new_signature": "signature"}
-    return changed.select("report.*", "new_signature").withColumnsRenamed(renamed)
+    """`old_signature` and `new_signature` of the reports whose stored stack now yields another signature."""
+    kept = ["uuid", "report_date", "date_processed", "old_signature"]
+    stored = with_report_date(reports.where("dump IS NOT NULL")).withColumnRenamed("signature", "old_signature")
+    signed = with_signature(with_crashing_run(stored, "dump"), F.col("hangid"), rules)
+    compared = with_once(signed, new_signature=F.col("signature"))
+    return compared.where("NOT new_signature <=> old_signature").select(*kept, "new_signature")
 
 
 def module_sightings(reports: DataFrame) -> DataFrame:

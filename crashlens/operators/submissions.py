@@ -13,10 +13,10 @@ from crashlens.plans.ranking import best_per_key
 
 # The keys of the submission form that the jobs read.
 FORM_FIELDS = (
-    *("ProductName", "Version", "BuildID", "ReleaseChannel", "Distributor", "Distributor_version"),
-    *("submitted_timestamp", "timestamp", "CrashTime", "StartupTime", "InstallTime", "SecondsSinceLastCrash"),
-    *("URL", "Email", "Comments", "Notes", "EMCheckCompatibility", "Add-ons"),
-    *("HangID", "ProcessType", "PluginFilename", "PluginName", "PluginVersion"),
+    "ProductName", "Version", "BuildID", "ReleaseChannel", "Distributor", "Distributor_version",
+    "submitted_timestamp", "timestamp", "CrashTime", "StartupTime", "InstallTime", "SecondsSinceLastCrash",
+    "URL", "Email", "Comments", "Notes", "EMCheckCompatibility", "Add-ons",
+    "HangID", "ProcessType", "PluginFilename", "PluginName", "PluginVersion",
 )
 STRANDED_STORES = ("fallback", "orphan")
 LOOKUP_PARTS = ("metadata", "dump", "processed")

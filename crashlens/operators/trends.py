@@ -62,9 +62,9 @@ def top_crasher_trends(facts: DataFrame, end: date, period_days: int = 7, size:
         .withColumn("previous_share", F.lead("crash_share").over(back_in_time))
         .where("periods_back = 0")
         .select(
-            *("product_version_id", "signature", "period_end", "crash_count", "current_rank"),
+            "product_version_id", "signature", "period_end", "crash_count", "current_rank",
             F.col("crash_share").alias("current_share"),
-            *("previous_rank", "previous_share"),
+            "previous_rank", "previous_share",
             move.alias("rank_change"),
             (F.col("crash_share") - F.col("previous_share")).alias("share_change"),
             trend.otherwise("down").alias("trend"),
@@ -145,7 +145,7 @@ def signature_history(windows: DataFrame, end: datetime, length: timedelta, step
         .join(series(totals, "product_version_id", name="totals"), "product_version_id")
         .select("*", F.explode("totals").alias("bucket", "bucket_total"))
         .select(
-            *("product_version_id", "signature"),
+            "product_version_id", "signature",
             step_time(F.col("bucket"), start, step).alias("bucket_end"),
             crash_count.alias("crash_count"),
             "bucket_total",

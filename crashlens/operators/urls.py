@@ -78,8 +78,8 @@ def url_drilldown(facts: DataFrame, size: int = 50) -> DataFrame:
     )
     order = [F.desc("crash_count"), "url", "signature"]
     return top_per_group(entries, ["product_version_id", "list_name", "parent"], order, size).select(
-        *("product_version_id", "list_name"),
+        "product_version_id", "list_name",
         masked_domain(F.col("url_domain")).alias("shown_domain"),
         masked_url(F.col("url")).alias("shown_url"),
-        *("signature", "list_position", "crash_count"),
+        "signature", "list_position", "crash_count",
     )

@@ -113,7 +113,7 @@ def size_trends(sizes: DataFrame) -> DataFrame:
 def size_distribution(sizes: DataFrame) -> DataFrame:
     """Exact statistics of `payload_sizes` for each kind of payload."""
     return summarize_values(sizes.where("bytes IS NOT NULL"), ["payload"], "bytes", QUARTILES).selectExpr(
-        *("payload", "count AS crash_count", "min AS min_bytes", "max AS max_bytes", "sum / count AS mean_bytes"),
+        "payload", "count AS crash_count", "min AS min_bytes", "max AS max_bytes", "sum / count AS mean_bytes",
         *QUARTILES,
         "sum AS total_bytes",
     )

@@ -12,27 +12,24 @@ def chain_roots(links: DataFrame) -> DataFrame:
 
     A root is its own parent or has no row. Every pass doubles the distance that unfinished rows have covered.
     """
-    reach = materialize(
+    latest = materialize(
         links.selectExpr("node", "parent AS root", "bigint(node != parent) AS hops", "node = parent AS finished")
     )
-    previously_open = None
-    while still_open := reach.where("NOT finished").count():
+    finished, previously_open = latest.where("finished"), None
+    while still_open := (unfinished := latest.where("NOT finished")).count():
         if still_open == previously_open:
             raise ValueError(f"{still_open} links lead into a cycle")
-        previously_open = still_open
-        onward = reach.toDF("root", "next_root", "next_hops", "next_finished")
-        advanced = (
-            reach.where("NOT finished")
-            .join(onward, "root", "left")
-            .selectExpr(
+        onward = finished.union(unfinished).toDF("root", "next_root", "next_hops", "next_finished")
+        latest = materialize(
+            unfinished.join(onward, "root", "left").selectExpr(
                 "node",
                 "coalesce(next_root, root) AS root",
                 "hops + coalesce(next_hops, 0) AS hops",
                 "coalesce(next_finished, true) AS finished",
             )
         )
-        reach = materialize(reach.where("finished").unionByName(advanced))
-    return reach.drop("finished")
+        finished, previously_open = finished.union(latest.where("finished")), still_open
+    return finished.drop("finished")
 
 
 def _contract_batches(edges: DataFrame) -> DataFrame:

@@ -43,7 +43,7 @@ def with_group_summary(
 
 
 def join_salted(left: DataFrame, right: DataFrame, keys: Sequence[str], member: str) -> DataFrame:
-    """A many-to-many inner join that spreads the output of a hot key over tasks by the left side's `member`."""
+    """An inner join that spreads a key which is hot on the left side over tasks, by that side's `member`."""
     salted = _salted(left, member)
     copies = right.join(_summary_per_salt(salted, keys, {}), list(keys))
     return salted.join(copies, [*keys, "_salt"]).drop("_salt")

@@ -29,6 +29,7 @@ def _accumulate(
     aggregate: Callable[[Column | str], Column],
     combine: Callable[[Column, Column], Column],
 ) -> DataFrame:
+    # This window sees one row per slice of a group, and a slice continues at most one group.
     carried = {name: f"_before_{name}" for name in values}
     earlier_slices = Window.partitionBy(*group).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
     carry = (

@@ -47,7 +47,7 @@ def update_product_versions(spark: SparkSession, data_dir: str, *, out_dir: str
     data = Inputs(spark, data_dir)
     releases = builds.release_builds(data.build_files)
     return catalog_jobs.add_feed_versions(Store(spark, out_dir), releases, data.lookups, data.product_versions).select(
-        *("product_name", "version_string", "release_version", "build_type", "beta_number", "start_date", "end_date"),
+        "product_name", "version_string", "release_version", "build_type", "beta_number", "start_date", "end_date",
         catalog.build_ids().alias("build_ids"),
     )
 
@@ -66,8 +66,8 @@ def prune_final_betas(spark: SparkSession, data_dir: str, *, out_dir: str) -> Da
 def current_versions(spark: SparkSession, data_dir: str, *, day: date = defaults.LAST_DAY) -> DataFrame:
     """Merge the feed and the hand-kept catalog, and say which versions are current and featured on a day."""
     return catalog.current_versions(Inputs(spark, data_dir).product_versions, day).select(
-        *("product_version_id", "origin", "product_name", "version_string"),
-        *("throttle", "build_ids", "is_current", "is_featured"),
+        "product_version_id", "origin", "product_name", "version_string",
+        "throttle", "build_ids", "is_current", "is_featured",
     )
 
 

@@ -41,7 +41,7 @@ def correlation_counts(
 
 def _counts(data: Inputs, facts_dir: str | None, *kinds: str, versions: bool = False) -> DataFrame:
     if facts_dir:
-        daily = Store(data.spark, facts_dir)[tables.CORRELATION_COUNTS].read()
+        daily = Store(data.spark, facts_dir).require(tables.CORRELATION_COUNTS)
         return materialize(correlations.sum_over_days(daily.where(F.col("kind").isin("crash", *kinds))))
     return materialize(correlations.group_counts(data.reports, Counting(kinds, versions)))
 

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from crashlens.functions.times import DAY, Days, as_utc
 from crashlens.jobs import publishing
-from crashlens.operators import bugs, duplicates, facts, rates, sheets, signatures
+from crashlens.operators import bugs, facts, rates, sheets, signatures
+from crashlens.operators.duplicates import duplicates_around, find_duplicates
 from crashlens.operators.reports import PRIVATE_COLUMNS, submitted_on
 from crashlens.plans.actions import run_together
 from crashlens.plans.scratch import materialize
@@ -37,7 +38,7 @@ def export_processed_crashes(
     texts = ("product", "version", "signature", "user_comments")
     schema = ", ".join([*(f"{name} string" for name in ("uuid", *texts, "dump")), "addons array<struct<>>"])
     return publishing.read_documents(store, folder, schema).select(
-        *("uuid", "report_date", *texts),
+        "uuid", "report_date", *texts,
         F.array_size("addons").alias("addon_count"),
         F.length("dump").alias("dump_chars"),
         F.arrays_overlap("keys", F.lit(list(PRIVATE_COLUMNS))).alias("has_private_keys"),
@@ -59,13 +60,13 @@ def daily_crash_extract(
     reports = submitted_on(data.reports, Days(day, day))
     for column, values in (("product", products), ("version", versions)):
         reports = reports.where(F.col(column).isin(*values)) if values else reports
-    surroundings = (as_utc(day) - duplicates.WINDOW, as_utc(day + DAY) + duplicates.WINDOW) if day else ()
+    found = duplicates_around(data.reports, as_utc(day), as_utc(day + DAY)) if day else find_duplicates(data.reports)
     # Stored first, these show their size, and the wide reports need not be shuffled for the small ones.
     bug_ids, users, repeats = run_together(
         spark,
         lambda: materialize(bugs.bug_ids_by_signature(bugs.bug_links(data.bug_feed, reports))),
         lambda: materialize(sheets.users_behind_reports(reports, data.raw_adu)),
-        lambda: materialize(duplicates.find_duplicates(data.reports, *surroundings)),
+        lambda: materialize(found),
     )
     extract = materialize(sheets.daily_extract(reports, data.product_versions, bug_ids, users, repeats, report_url))
     publishing.publish_daily_extract(Store(spark, out_dir), extract, day)

@@ -26,10 +26,15 @@ def update_daily_summaries(
     out_dir: str | None = None,
     first_day: date | None = None,
     last_day: date | None = None,
+    extend_builds: bool = False,
 ) -> DataFrame:
-    """The nightly run: update the catalog, signatures, OS versions and daily facts, and sum up each stored day."""
+    """The nightly run: update the catalog, signatures, OS versions and daily facts, and sum up each stored day.
+
+    The catalog gains new versions. With `extend_builds` known versions gain new builds too, which changes what
+    their earlier reports match and so calls for a backfill.
+    """
     store = Store(spark, out_dir)
-    summaries.update_summaries(store, Inputs(spark, data_dir), Days(first_day, last_day))
+    summaries.update_summaries(store, Inputs(spark, data_dir), Days(first_day, last_day), extend_builds)
     return facts.summarize_days(*(store[spec].read() for spec in tables.DAILY_FACTS))
 
 

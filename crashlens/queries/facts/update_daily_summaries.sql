@@ -1,4 +1,4 @@
--- uses: daily_signature_counts, daily_crash_counts, daily_active_users
+-- uses: enlarged_catalog as product_versions, daily_signature_counts, daily_crash_counts, daily_active_users
 WITH figures AS (
     SELECT report_date AS summary_date, 1 AS signature_rows, report_count AS report_total FROM daily_signature_counts
     UNION ALL BY NAME

@@ -49,7 +49,7 @@ def load_processed_archive(
     """Load archived crash documents from the table or a folder tree, setting the unusable ones aside."""
     archived = files.read_processed_files(spark, files_dir) if files_dir else Inputs(spark, data_dir).processed_files
     return intake.load_archive(Store(spark, out_dir), archived).select(
-        *("file_path", "status", "uuid", "report_date", "product", "version", "signature", "os_name"),
+        "file_path", "status", "uuid", "report_date", "product", "version", "signature", "os_name",
         F.array_size("addons").alias("addon_count"),
         "module_count",
     )

@@ -35,10 +35,10 @@ def process_crashes(
     data = Inputs(spark, data_dir)
     rules = rules or load_signature_rules(data.lookups)
     return processing.process(Store(spark, out_dir), data.raw_crashes, data.stack_dumps, rules, data.reports).select(
-        *("uuid", "date_processed", "product", "version", "build", "client_crash_date", "uptime", "hangid"),
-        *("process_type", "os_name", "os_version", "cpu_name", "reason", "signature", "topmost_filenames"),
-        *("truncated", "flash_version", "success", F.size("addons").alias("addon_count")),
-        *("replaces_report", "processor_notes"),
+        "uuid", "date_processed", "product", "version", "build", "client_crash_date", "uptime", "hangid",
+        "process_type", "os_name", "os_version", "cpu_name", "reason", "signature", "topmost_filenames",
+        "truncated", "flash_version", "success", F.size("addons").alias("addon_count"),
+        "replaces_report", "processor_notes",
     )
 
 
@@ -67,7 +67,7 @@ def resign_stored_reports(
     """Sign the stored reports again after the rules have changed, and show which signatures split or move."""
     data = Inputs(spark, data_dir)
     changed = processing.resign(Store(spark, out_dir), rules or load_signature_rules(data.lookups), data.reports)
-    return changed.groupBy("old_signature", F.col("signature").alias("new_signature")).agg(
+    return changed.groupBy("old_signature", "new_signature").agg(
         F.count("*").alias("report_count"), F.min("date_processed").alias("first_report")
     )
 

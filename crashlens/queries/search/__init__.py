@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from crashlens.functions.times import Days
 from crashlens.operators import search
-from crashlens.operators.duplicates import find_duplicates
+from crashlens.operators.duplicates import duplicates_around, find_duplicates
 from crashlens.operators.reports import submitted_between, submitted_on
 from crashlens.operators.search import Criteria, PluginSearch, TextSearch
 from crashlens.plans.actions import run_together
@@ -79,7 +79,8 @@ def list_signature_reports(
     """List each signature's newest reports, of all or of those that meet criteria, and mark the duplicates."""
     data = Inputs(spark, data_dir)
     found = search.filter_reports(data.reports, data.product_versions, criteria, as_of)
-    return search.newest_reports(found, find_duplicates(data.reports), limit, offset)
+    duplicates = duplicates_around(data.reports, *criteria.period(as_of)) if criteria else find_duplicates(data.reports)
+    return search.newest_reports(found, duplicates, limit, offset)
 
 
 def list_signature_comments(

@@ -1,6 +1,7 @@
 """Loading the .sql files that state the entry points' results.
 
 A file that starts with `-- uses: a, b` reads the results of a.sql and b.sql as tables of those names.
+With `a as t`, everything used after it reads that result in place of the table t.
 """
 
 import re
@@ -15,12 +16,16 @@ def load_statements(*more_folders: Path) -> dict[str, str]:
     files = (path for folder in folders for path in sorted(folder.rglob("*.sql")))
     texts = {path.stem: path.read_text(encoding="utf-8") for path in files}
 
-    def needed(name: str) -> list[str]:
-        uses = (used for line in _USES.findall(texts[name]) for used in line.split(", "))
-        return [part for used in uses for part in needed(used)] + [name]
+    def needed(use: str) -> dict[str, str]:
+        name, _, alias = use.partition(" as ")
+        parts = {}
+        for line in _USES.findall(texts[name]):
+            for used in line.split(", "):
+                parts |= needed(used)
+        return parts | {alias or name: _USES.sub("", texts[name])}
 
     def complete(name: str) -> str:
-        parts = (f"{part} AS MATERIALIZED (\n{_USES.sub('', texts[part])})" for part in dict.fromkeys(needed(name)))
+        parts = (f"{table} AS MATERIALIZED (\n{text})" for table, text in needed(name).items())
         return "WITH " + ",\n".join(parts) + f"\nSELECT * FROM {name}"
 
     return {name: complete(name) for name in texts}

@@ -41,8 +41,8 @@ def stream_process_crashes(
     writers = submissions.process_crashes(feed, store, data.stack_dumps, load_signature_rules(data.lookups), policy)
     replay(data.raw_crashes, "received_at", feed, writers, deliveries)
     return submissions.live_reports(store).select(
-        *("uuid", "date_processed", "product", "version", "build", "uptime", "hangid"),
-        *("os_name", "signature", "flash_version", "success"),
+        "uuid", "date_processed", "product", "version", "build", "uptime", "hangid",
+        "os_name", "signature", "flash_version", "success",
     )
 
 

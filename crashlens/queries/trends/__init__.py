@@ -23,7 +23,7 @@ from crashlens.sources.store import Store
 
 def _signature_counts(data: Inputs, facts_dir: str | None, days: Days) -> DataFrame:
     if facts_dir:
-        return Store(data.spark, facts_dir)[tables.SIGNATURE_COUNTS].read().where(days.cover(F.col("report_date")))
+        return Store(data.spark, facts_dir).require(tables.SIGNATURE_COUNTS, days)
     return facts.daily_signature_counts(submitted_on(data.reports, days), data.product_versions)
 
 

@@ -6,11 +6,17 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-# No result depends on these; they only affect speed and how timestamps are printed.
+# No result depends on these; they only affect speed and how timestamps are printed and stored.
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
+    # Split hot join keys even where that costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Crash text compresses well and is costly to parse, so even small inputs are worth all cores.
     "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # One batch of a stream generates more classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Unlike the default type, this one has the statistics that let time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -26,6 +32,10 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 @contextmanager
 def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change SQL settings for the length of a block, one thread at a time."""

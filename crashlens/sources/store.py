@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from crashlens.functions.times import ALL_DAYS, as_utc
+from crashlens.functions.times import ALL_DAYS, Days, as_utc
 from crashlens.plans.actions import latest_time, run_together
 from crashlens.plans.joins import join_null_safe
 from crashlens.plans.scratch import new_folder
@@ -100,6 +100,23 @@ class StoredTable:
             stored, days = self.read() if initial is None else self.read_or(initial), ALL_DAYS
         self.replace(join_null_safe(stored, rows.select(*key), key, "left_anti").unionByName(rows), days)
 
+    def update(self, changes: DataFrame, initial: DataFrame) -> None:
+        """Set some columns of stored rows, rewriting only their days. A table never written is taken to hold `initial`.
+
+        `changes` has the key, the day and the new values.
+        """
+        key = list(self.spec.key)
+        changed = [name for name in changes.columns if name not in (*key, self.spec.day)]
+        if self.exists():
+            days = self.days_in(changes)
+            stored = self.read_days(days)
+        else:
+            stored, days = initial, ALL_DAYS
+        patched = stored.join(changes.select(*key, F.struct(*changed).alias("_new")), key, "left").withColumns(
+            {name: F.when(F.isnull("_new"), F.col(name)).otherwise(F.col("_new")[name]) for name in changed}
+        )
+        self.replace(patched, days)
+
     def drop_rows(self, unwanted: Column, details: DataFrame | None = None) -> None:
         """Rewrite the days that hold unwanted rows without them. Rows for which the condition is null stay.
 
@@ -122,9 +139,11 @@ class StoredTable:
 
     def _laid_out(self, rows: DataFrame) -> DataFrame:
         """Rebalancing gives a small day one file and splits a large day over many tasks."""
-        if self.spec.day:
-            return rows.hint("rebalance", self.spec.day)
-        return rows.withColumn(_EDITION, F.lit(_CURRENT))
+        if not self.spec.day:
+            return rows.withColumn(_EDITION, F.lit(_CURRENT))
+        # It needs adaptive execution, which Spark turns off for the batches of a stateful stream.
+        adaptive = rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true"
+        return rows.hint("rebalance", self.spec.day) if adaptive else rows
 
     def _stored_partitions(self) -> set[str]:
         return partition_values(self.spark, self.path, self._partition)
@@ -147,6 +166,13 @@ class Store:
     def __getitem__(self, spec: TableSpec) -> StoredTable:
         return StoredTable(self.spark, table_path(self.root, spec.name), spec)
 
+    def require(self, spec: TableSpec, days: Days = ALL_DAYS) -> DataFrame:
+        """Some days of a table that an earlier job must have written."""
+        table = self[spec]
+        if not exists(self.spark, table.path):
+            raise FileNotFoundError(f"no job has written {table.path}")
+        return table.read().where(days.cover(F.col(spec.day)))
+
     def folder(self, name: str) -> str:
         return f"{self.root}/{name}"
 

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from crashlens.functions.times import as_utc
+from crashlens.functions.times import EPOCH, as_utc
 from crashlens.plans.projection import stack
-from crashlens.session import overridden
+from crashlens.session import is_local, overridden
 from crashlens.sources.filesystem import locate
 from crashlens.sources.inputs import SCHEMAS
 from crashlens.sources.store import Store
@@ -19,12 +19,14 @@ END_OF_TIME = datetime(9000, 1, 1, tzinfo=UTC)
 
 
 class Feed:
-    """Rows of an input table that arrive as Parquet files in `folder`/rows."""
+    """Rows of an input table that arrive as Parquet files in `folder`/rows.
 
-    def __init__(self, spark: SparkSession, folder: str, table: str, files_per_batch: int = 10_000) -> None:
+    A batch takes all files that have arrived, since the files of one delivery need not be in order among themselves.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, table: str) -> None:
         self.spark = spark
         self._schema = SCHEMAS[table]
-        self._files_per_batch = files_per_batch
         self._rows, self._clock = f"{folder}/rows", f"{folder}/clock"
         for location in (self._rows, self._clock):
             filesystem, path = locate(spark, location)
@@ -39,8 +41,7 @@ class Feed:
         tick.write.mode("append").parquet(self._clock)
 
     def stream(self) -> DataFrame:
-        reader = self.spark.readStream.schema(self._schema).option("maxFilesPerTrigger", self._files_per_batch)
-        return reader.parquet(self._rows)
+        return self.spark.readStream.schema(self._schema).parquet(self._rows)
 
     def watermarked(self, rows: DataFrame, event_time: str, delay: timedelta) -> DataFrame:
         """Make `event_time` the event time of a report stream, with a watermark `delay` behind the completion clock.
@@ -72,12 +73,11 @@ def catch_up(spark: SparkSession, writers: Sequence[DataStreamWriter], flush: bo
     """Start jobs from their checkpoints, let them work off what has arrived, and stop them.
 
     Without `flush`, windows that the last batch closes are written by the next run instead of by an extra batch.
-    A stream's state keeps the number of partitions it starts with, which here is one per core.
     """
-    settings = {
-        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
-        "spark.sql.streaming.noDataMicroBatches.enabled": str(flush).lower(),
-    }
+    settings = {"spark.sql.streaming.noDataMicroBatches.enabled": str(flush).lower()}
+    if is_local(spark):
+        # Every partition of the state writes files in every batch, and one machine gains nothing from more than cores.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     queries = []
     try:
         with overridden(spark, settings):
@@ -100,12 +100,13 @@ def replay(
     """
     if deliveries < 1:
         raise ValueError("a replay needs at least one delivery")
-    moment = F.zeroifnull(F.unix_seconds(arrival))
-    shares = [number / deliveries for number in range(deliveries)]
-    cuts = (rows.agg(F.percentile_approx(moment, shares, 100)).first()[0] or [0])[1:]
-    for start, end in pairwise([float("-inf"), *cuts, float("inf")]):
-        feed.deliver(rows.where((moment > start) & (moment <= end)))
-        closing = close and end == float("inf")
+    moment, shares = F.col(arrival), [number / deliveries for number in range(deliveries)]
+    seconds = rows.agg(F.percentile_approx(F.unix_seconds(moment), shares, 100)).first()[0] or [0]
+    cuts = [EPOCH + timedelta(seconds=second) for second in seconds[1:]]
+    for start, end in pairwise([None, *cuts, None]):
+        due = moment <= end if end else F.lit(True)
+        feed.deliver(rows.where((moment > start) & due if start else moment.isNull() | due))
+        closing = close and end is None
         if closing:
             feed.advance_clock(END_OF_TIME)
         catch_up(feed.spark, writers, flush=closing)

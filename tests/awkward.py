@@ -29,11 +29,11 @@ SIGNATURES = [
 ]
 VERSIONS = [
     *["11.0"] * 12,
-    *("10.0.1", "5.1pre", "12.0b1", "11", "11.0.0pre", "11.0.0.1", "4.*", "3+", "", "1.0-x", "1." + "9" * 19, "1/2"),
+    "10.0.1", "5.1pre", "12.0b1", "11", "11.0.0pre", "11.0.0.1", "4.*", "3+", "", "1.0-x", "1." + "9" * 19, "1/2",
 ]
 SYSTEMS = [
     *[("Windows NT", "6.1.7601")] * 8,
-    *(("Mac OS X", "10.6.8"), ("mac", "1000.1"), ("windows nt", "7.1000"), ("", ""), (None, "1"), ("Ørvix/2", None)),
+    ("Mac OS X", "10.6.8"), ("mac", "1000.1"), ("windows nt", "7.1000"), ("", ""), (None, "1"), ("Ørvix/2", None),
     *(
         (" Linux\t", " 0.0.0 Linux 2.6.32. i686 x86_64 "),
         ("Linux", "0.0.0 linux\n3.1"),
@@ -41,12 +41,12 @@ SYSTEMS = [
     ),
 ]
 URLS = [
-    *(None, "", "about:blank", "app://", "app:", "http:/one", "no scheme", "file:///a/", " http://a.example/x//?q=/ "),
-    *("http://user:made-up@a.example/", "https://b.a.example:80/p;1", "http://xa.example", "http://a.example?q=1/2"),
+    None, "", "about:blank", "app://", "app:", "http:/one", "no scheme", "file:///a/", " http://a.example/x//?q=/ ",
+    "http://user:made-up@a.example/", "https://b.a.example:80/p;1", "http://xa.example", "http://a.example?q=1/2",
 ]
 FUNCTIONS = [
-    *("", "", "f( *s , &n)", "f<3, 4u,5>(a,b)", "vm_Interpret(x)", "memcpy", "pool_free", "Throw", "_deadcall", "Call"),
-    *("Paired", "it's", "a|b", "Long" * 40 + "_free", " padded ", "g(a)(b) const", "ü(", "unsigned INT", "ſfree"),
+    "", "", "f( *s , &n)", "f<3, 4u,5>(a,b)", "vm_Interpret(x)", "memcpy", "pool_free", "Throw", "_deadcall", "Call",
+    "Paired", "it's", "a|b", "Long" * 40 + "_free", " padded ", "g(a)(b) const", "ü(", "unsigned INT", "ſfree",
 ]
 SOURCES = [
     "",
@@ -59,9 +59,9 @@ SOURCES = [
     "/",
 ]
 HEADER_LINES = [
-    *("OS|Windows NT|6.1", " OS | Linux | ", "OS||", "OS|short", "os|lower|case", "junk", "OS|" + "n" * 120 + "|1"),
-    *("CPU|x86|model|2", "CPU|x86|model|2", "CPU|arm|", "CPU||info|4", "CPU| amd64 || 8 |extra"),
-    *("Crash|FAULT|0x0|0", "Crash|FAULT|0x0| 01 ", "Crash||", "Crash|R|0x1|x"),
+    "OS|Windows NT|6.1", " OS | Linux | ", "OS||", "OS|short", "os|lower|case", "junk", "OS|" + "n" * 120 + "|1",
+    "CPU|x86|model|2", "CPU|x86|model|2", "CPU|arm|", "CPU||info|4", "CPU| amd64 || 8 |extra",
+    "Crash|FAULT|0x0|0", "Crash|FAULT|0x0| 01 ", "Crash||", "Crash|R|0x1|x",
     *(
         "Module|a.dll|1.0|a.pdb|A1|0x1|0x2|1",
         "Module|a.dll|2.0|a.pdb|A2",
@@ -199,8 +199,8 @@ class _Draw(Random):
             "Version": ("11.0", "11.0", "11.0b2", "b1.0", 11.5, "", None),
             "BuildID": ("2024030123", "2024030124", "2024023000", "1899010100", "20240301", "x" * 20),
             "submitted_timestamp": (
-                *("2024-03-10T02:30:00", "2024-03-24T23:59:59.999999", "2024-03-11T00:00:00.5"),
-                *("2024-02-30T00:00:00", "2024-03-12 10:00:00", "2024-03-12T10:00:00Z"),
+                "2024-03-10T02:30:00", "2024-03-24T23:59:59.999999", "2024-03-11T00:00:00.5",
+                "2024-02-30T00:00:00", "2024-03-12 10:00:00", "2024-03-12T10:00:00Z",
             ),
             **dict.fromkeys(("CrashTime", "StartupTime", "InstallTime", "SecondsSinceLastCrash"), times),
             "timestamp": (1710000123.25, "1710000124", "soon"),

@@ -27,8 +27,8 @@ def test_people_are_told_once_and_opt_outs_never(spark, inputs, store):
     tricky = "*|UNSUBSCRIBE_URL|*@x.example"
     folder = inputs(
         reports=[
-            *(hit(1, "known@x.example", march(9)), hit(2, "known@x.example", march(10, 2, 30))),
-            *(hit(3, "out@x.example", None), hit(4, tricky, None), hit(5, "a@b", None)),
+            hit(1, "known@x.example", march(9)), hit(2, "known@x.example", march(10, 2, 30)),
+            hit(3, "out@x.example", None), hit(4, tricky, None), hit(5, "a@b", None),
         ],
         email_contacts=[
             {"contact_id": 5, "email": "known@x.example", "subscribe_token": "token5"},

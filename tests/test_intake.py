@@ -119,7 +119,7 @@ def read_in_python(path, body):
         return path, "bad_date", *blank
     addons, dump = document.get("addons"), document.get("dump")
     return (
-        *(path, "ok", document.get("uuid"), day, *map(document.get, ("product", "version", "signature", "os_name"))),
+        path, "ok", document.get("uuid"), day, *map(document.get, ("product", "version", "signature", "os_name")),
         len(addons) if isinstance(addons, list) else 0,
         sum(line.startswith("Module|") for line in dump.split("\n")) if isinstance(dump, str) else 0,
     )
