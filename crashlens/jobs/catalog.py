@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from crashlens.operators import catalog
 from crashlens.plans.actions import run_together
-from crashlens.plans.projection import stack
+from crashlens.plans.projection import union_all
 from crashlens.plans.scratch import materialize
 from crashlens.sources import tables
 from crashlens.sources.store import Store
@@ -27,7 +27,7 @@ def apply_changes(store: Store, changes: DataFrame, lookups: DataFrame, initial:
     """Merge additions and edits into the catalog. Returns every version and rejected change with its `outcome`."""
     merged, rejected = catalog.apply_changes(store[tables.CATALOG].read_or(initial), materialize(changes), lookups)
     refusals = rejected.selectExpr(*catalog.CATALOG_KEY, "reason", "'rejected' AS outcome")
-    outcomes = materialize(stack(merged, refusals))
+    outcomes = materialize(union_all(merged, refusals))
     run_together(
         store.spark,
         lambda: store[tables.CATALOG].replace(outcomes.where("outcome != 'rejected'")),

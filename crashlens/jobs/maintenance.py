@@ -12,7 +12,7 @@ from crashlens.jobs.facts import URL_TABLES, stored_url_facts
 from crashlens.operators.reports import submitted_between
 from crashlens.plans.actions import run_together
 from crashlens.plans.joins import join_null_safe
-from crashlens.plans.projection import stack
+from crashlens.plans.projection import union_all
 from crashlens.plans.scratch import materialize
 from crashlens.sources import tables
 from crashlens.sources.filesystem import same_location
@@ -44,7 +44,7 @@ def _rows_per_day(store: Store, name: str) -> DataFrame:
     days = (
         rows.select(F.lit(table).alias("table_name"), day.alias("row_date")) for table, (rows, day) in dated.items()
     )
-    return stack(*days).groupBy("table_name", "row_date").agg(F.count("*").alias(name))
+    return union_all(*days).groupBy("table_name", "row_date").agg(F.count("*").alias(name))
 
 
 def apply_retention(store: Store, catalog: DataFrame, as_of: datetime, retention: Retention) -> DataFrame:
@@ -104,4 +104,4 @@ def extract_recent(data: Inputs, target: str, cutoff: date) -> DataFrame:
             F.max("day").alias("last_date"),
         )
 
-    return stack(*(tally(name, day) for name, (_, day) in parts.items()))
+    return union_all(*(tally(name, day) for name, (_, day) in parts.items()))

@@ -5,6 +5,7 @@ from collections.abc import Callable
 from datetime import UTC, datetime
 from functools import partial
 
+import pyarrow
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,7 +15,7 @@ from crashlens.jobs.facts import merge_sightings
 from crashlens.operators import bugs, builds, dimensions, facts, signatures, trends
 from crashlens.operators.reports import submitted_on
 from crashlens.plans.actions import run_together
-from crashlens.plans.projection import stack
+from crashlens.plans.projection import union_all
 from crashlens.plans.scratch import materialize
 from crashlens.sources import tables
 from crashlens.sources.inputs import Inputs
@@ -47,10 +48,11 @@ class _StepLog:
             self.outcomes[step] = ("succeeded", "")
 
     def close(self, store: Store) -> None:
-        entries = F.lit([[step, *outcome] for step, outcome in self.outcomes.items()])
-        rows = store.spark.range(1, numPartitions=1).select(F.lit(self.started_at), F.explode(entries))
-        columns = ("started_at", "entry[0] AS step", "entry[1] AS status", "entry[2] AS detail")
-        store[tables.STEP_LOG].append(rows.toDF("started_at", "entry").selectExpr(*columns))
+        entries = [
+            {"started_at": self.started_at, "step": step, "status": status, "detail": detail}
+            for step, (status, detail) in self.outcomes.items()
+        ]
+        store[tables.STEP_LOG].append(store.spark.createDataFrame(pyarrow.Table.from_pylist(entries)))
         if failed := [step for step, (status, _) in self.outcomes.items() if status == "failed"]:
             raise StepsFailed(", ".join(failed))
 
@@ -137,7 +139,7 @@ def update_summaries(store: Store, data: Inputs, days: Days, extend_builds: bool
 
 def _version_totals(store: Store, when: str) -> DataFrame:
     key = ["report_date", "product_version_id"]
-    stacked = stack(store[tables.SIGNATURE_COUNTS].read(), store[tables.CRASH_COUNTS].read())
+    stacked = union_all(store[tables.SIGNATURE_COUNTS].read(), store[tables.CRASH_COUNTS].read())
     return stacked.groupBy(*key).agg(
         F.sum("report_count").alias(f"reports_{when}"), F.sum("crash_count").alias(f"crashes_{when}")
     )

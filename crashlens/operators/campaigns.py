@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from crashlens.functions.text import null_to_empty
 from crashlens.functions.times import Days, iso_seconds
 from crashlens.operators.reports import submitted_on
-from crashlens.plans.projection import stack
+from crashlens.plans.projection import union_all
 from crashlens.plans.ranking import best_per_key
 from crashlens.plans.running import with_next_ids
 
@@ -105,7 +105,7 @@ def enrol_contacts(contacts: DataFrame, messages: DataFrame, campaign: Campaign)
     newcomers = messages.where("is_new_contact").selectExpr(
         "email", "token AS subscribe_token", "true AS subscribe_status", "uuid AS ooid", "crash_date"
     )
-    everybody = stack(contacts, with_next_ids(newcomers, contacts, "contact_id", ["email"]))
+    everybody = union_all(contacts, with_next_ids(newcomers, contacts, "contact_id", ["email"]))
     entry = F.struct(
         F.lit(campaign.id).cast("bigint").alias("campaign_id"),
         F.lit(campaign.product).alias("product"),

@@ -10,7 +10,7 @@ from crashlens.functions.text import any_of
 from crashlens.functions.times import DAY, MICROSECOND, as_utc, leading_date
 from crashlens.functions.versions import major_minor, release_class, version_key
 from crashlens.operators.reports import submitted_between
-from crashlens.plans.projection import stack
+from crashlens.plans.projection import union_all
 from crashlens.plans.ranking import best_per_key
 
 FINAL_BETA = 999
@@ -151,7 +151,7 @@ def merge_feed_versions(catalog: DataFrame, found: DataFrame, extend_builds: boo
         .join(throttles, ["origin", "product_name", "build_type"], "left")
         .withColumns({"featured": F.lit(False), "ignored": F.lit(False), "is_new": F.lit(True)})
     )
-    merged = stack(kept, added).select(*catalog.columns, "is_new")
+    merged = union_all(kept, added).select(*catalog.columns, "is_new")
     return _with_ids_for_new_rows(merged)
 
 
@@ -218,5 +218,5 @@ def apply_changes(catalog: DataFrame, changes: DataFrame, lookups: DataFrame) ->
             "outcome": F.lit("added"),
         }
     )
-    merged = stack(edited, added).select(*catalog.columns, "outcome")
+    merged = union_all(edited, added).select(*catalog.columns, "outcome")
     return _with_ids_for_new_rows(merged), additions.where("reason IS NOT NULL")

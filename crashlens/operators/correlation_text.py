@@ -17,7 +17,7 @@ from crashlens.functions.ratios import whole_percent
 from crashlens.functions.text import has_content, null_to_empty
 from crashlens.operators import correlations
 from crashlens.operators.correlations import GROUP, POPULATION, SHARES
-from crashlens.plans.projection import stack
+from crashlens.plans.projection import union_all
 from crashlens.plans.running import SLICE, with_row_numbers, with_running_maxima
 
 MODULE_REPORT = "interesting-modules"
@@ -45,7 +45,7 @@ _ITEM_LINE_FIELDS = {
 
 
 def _one_line_each(*parts: DataFrame) -> DataFrame:
-    return stack(*parts).withColumn("line_text", F.translate("line_text", "\r\n", "  "))
+    return union_all(*parts).withColumn("line_text", F.translate("line_text", "\r\n", "  "))
 
 
 def _headings(counts: DataFrame, reports: Sequence[str]) -> DataFrame:
@@ -55,7 +55,7 @@ def _headings(counts: DataFrame, reports: Sequence[str]) -> DataFrame:
         "-group_total AS group_order",
         "format_string('  %s (%d crashes)', crash_group, group_total) AS line_text",
     )
-    lines = stack(systems.withColumn("line_text", F.col("os_name")), groups)
+    lines = union_all(systems.withColumn("line_text", F.col("os_name")), groups)
     return lines.withColumn("report", F.explode(F.lit(list(reports))))
 
 

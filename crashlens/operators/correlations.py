@@ -17,7 +17,7 @@ from crashlens.functions.ratios import wide
 from crashlens.functions.text import has_content, null_to_empty
 from crashlens.functions.times import ALL_DAYS, Days
 from crashlens.operators.reports import with_report_date
-from crashlens.plans.projection import stack
+from crashlens.plans.projection import union_all
 from crashlens.plans.ranking import top_per_group
 
 POPULATION = ["product", "version", "os_name"]
@@ -198,7 +198,7 @@ def top_correlates(counts: DataFrame, size: int = 300, more_than: int = MIN_CRAS
     groups = top_per_group(large_groups(counts, more_than + 1), POPULATION, largest_first, size)
     suspects = suspect_items(counts, more_than + 1).withColumn("strength", gap_fraction()[0])
     cpus = counts.where("kind = 'cpu'").withColumn("strength", wide("crash_count"))
-    candidates = stack(suspects, cpus).drop("group_total")
+    candidates = union_all(suspects, cpus).drop("group_total")
 
     def strongest(kind: str) -> Column:
         return F.min(F.when(F.col("kind") == kind, F.struct(-F.col("strength"), "item", "gap"))).alias(kind)

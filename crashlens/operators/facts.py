@@ -10,7 +10,7 @@ from crashlens.functions.text import empty_to_null, null_to_empty, whole_number
 from crashlens.functions.times import DAY, period_number, period_start, utc_day
 from crashlens.operators import matching
 from crashlens.operators.reports import with_report_date
-from crashlens.plans.projection import stack
+from crashlens.plans.projection import union_all
 
 SIGNATURE_WINDOW = timedelta(minutes=12)
 # How long after its end a window is taken to have all its reports.
@@ -181,7 +181,7 @@ def summarize_days(signature_counts: DataFrame, crash_counts: DataFrame, active_
         return facts.selectExpr(f"{day} AS summary_date", f"1 AS {rows}", f"{measure} AS {total}")
 
     first_days = signature_counts.groupBy("signature").agg(F.min("report_date").alias("summary_date"))
-    stacked = stack(
+    stacked = union_all(
         figures(signature_counts, "report_date", "signature_rows", "report_count", "report_total"),
         figures(crash_counts, "report_date", "crash_rows", "crash_count", "crash_total"),
         figures(active_users, "adu_date", "user_rows", "user_count", "user_total"),

@@ -2,7 +2,7 @@
 
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import HashingTF, Normalizer
+from pyspark.ml.feature import IDF, HashingTF, Normalizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -84,14 +84,15 @@ def assign_clusters(described: DataFrame, environments: DataFrame, clusters: int
     """Add a `cluster_id` to `report_features`, null for reports without features.
 
     K-means runs on the `distinct_environments`, weighted by their reports. Features are hashed, which bounds the
-    size of the centres whatever the vocabulary.
+    size of the centres whatever the vocabulary, and those that nearly every environment has count for little.
     """
     featureless = described.where("size(features) = 0").withColumn("cluster_id", F.lit(None).cast("int"))
     if environments.isEmpty():
         return featureless
     stages = [
         HashingTF(inputCol="features", outputCol="present", numFeatures=_HASHED_FEATURES, binary=True),
-        Normalizer(inputCol="present", outputCol="vector"),
+        IDF(inputCol="present", outputCol="telling"),
+        Normalizer(inputCol="telling", outputCol="vector"),
         KMeans(featuresCol="vector", predictionCol="cluster_id", weightCol="reports", k=clusters, seed=seed),
     ]
     assigned = Pipeline(stages=stages).fit(environments).transform(described.where("size(features) > 0"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from crashlens.functions.ratios import ratio_or_zero
 from crashlens.functions.times import Days
 from crashlens.operators.facts import CRASH_CODES, OS_SHORT_NAMES
-from crashlens.plans.projection import stack
+from crashlens.plans.projection import union_all
 
 # Which kinds of crash make up each selection. A hang counts once in 'any', by its plugin half.
 SELECTIONS = {
@@ -96,7 +96,7 @@ def rates_by_type(
     """Per version and day, and optionally OS: users, sample fraction, and a count and a scaled ratio for each type."""
     keys = _CELL if by_os else _CELL[:2]
     on_known_system = F.col("os_short").isin(*OS_SHORT_NAMES)
-    stacked = stack(crash_counts, _users_by_cell(active_users))
+    stacked = union_all(crash_counts, _users_by_cell(active_users))
     sums = {"user_count": F.when(on_known_system, F.col("user_count"))}
     sums |= {f"{kind}_count": F.when(F.col("crash_code") == CRASH_CODES[kind], F.col("crash_count")) for kind in types}
     totals = (

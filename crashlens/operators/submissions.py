@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from crashlens.functions.crash_ids import bare_id, id_date, valid_id
 from crashlens.functions.json_objects import parse_object
 from crashlens.functions.times import Days, day_start, parse_utc, utc_day
-from crashlens.plans.projection import stack, with_once
+from crashlens.plans.projection import union_all, with_once
 from crashlens.plans.ranking import best_per_key
 
 # The keys of the submission form that the jobs read.
@@ -83,7 +83,7 @@ def resubmission_outcomes(stranded: DataFrame, main_store: DataFrame) -> DataFra
         .select("receipt_id", "store", "crash_id", "outcome")
     )
     invalid = stranded.where("problem IS NOT NULL").selectExpr("receipt_id", "store", "'invalid' AS outcome")
-    return stack(outcomes, invalid)
+    return union_all(outcomes, invalid)
 
 
 def sample_crashes(raw: DataFrame, days: Days, size: int, seed: int = 0) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Adding expensive columns, and stacking tables with different columns."""
+"""Adding expensive columns, and uniting tables with different columns."""
 
 from functools import reduce
 
@@ -16,6 +16,6 @@ def with_once(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select(*(name for name in rows.columns if name not in columns), F.inline(F.array(values)))
 
 
-def stack(*parts: DataFrame) -> DataFrame:
+def union_all(*parts: DataFrame) -> DataFrame:
     """All rows of the parts, matched by column name, with null where a part lacks a column."""
     return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), parts)

@@ -11,7 +11,7 @@ from crashlens.functions.times import Days
 from crashlens.jobs import facts as fact_jobs
 from crashlens.operators import dimensions, urls
 from crashlens.operators.reports import submitted_on
-from crashlens.plans.projection import stack
+from crashlens.plans.projection import union_all
 from crashlens.plans.scratch import materialize
 from crashlens.queries import defaults
 from crashlens.sources import tables
@@ -48,7 +48,7 @@ def refresh_url_facts(
 def _recent_facts(data: Inputs, facts_dir: str | None, as_of: date) -> DataFrame:
     days = Days.ending(as_of, _LIST_DAYS)
     if facts_dir:
-        return stack(*(Store(data.spark, facts_dir).require(spec, days) for spec in fact_jobs.URL_TABLES))
+        return union_all(*(Store(data.spark, facts_dir).require(spec, days) for spec in fact_jobs.URL_TABLES))
     return urls.url_facts(submitted_on(data.reports, days), data.product_versions)
 
 

@@ -21,7 +21,15 @@ def same_location(spark: SparkSession, one: str, other: str) -> bool:
     return locate(spark, one)[1].equals(locate(spark, other)[1])
 
 
-def partition_values(spark: SparkSession, table: str, column: str) -> set[str]:
-    """The values in the names of a table's `column=value` folders."""
-    filesystem, pattern = locate(spark, f"{table}/{column}=*")
-    return {status.getPath().getName().partition("=")[2] for status in filesystem.globStatus(pattern) or ()}
+def names_matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The names in a folder that match a glob pattern; none if the folder is missing."""
+    filesystem, glob = locate(spark, f"{folder}/{pattern}")
+    return [status.getPath().getName() for status in filesystem.globStatus(glob) or ()]
+
+
+def any_file(spark: SparkSession, location: str) -> str | None:
+    """The name of one data file directly in a folder, or of the file at that location."""
+    filesystem, path = locate(spark, location)
+    statuses = filesystem.listStatus(path) if filesystem.exists(path) else ()
+    names = (status.getPath().getName() for status in statuses if status.isFile())
+    return next((name for name in names if not name.startswith(("_", "."))), None)

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 import pyarrow
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from crashlens.sources.filesystem import exists
 
@@ -68,7 +69,10 @@ class Inputs:
     def __getattr__(self, name: str) -> DataFrame:
         if name not in SCHEMAS:
             raise AttributeError(f"{name} is not an input table")
-        return self.spark.read.schema(SCHEMAS[name]).parquet(table_path(self.folder, name))
+        schema = StructType.fromDDL(SCHEMAS[name])
+        rows = self.spark.read.schema(schema).parquet(table_path(self.folder, name))
+        # Of the columns that a table's folders may add, only the day of reports is of use: it prunes them.
+        return rows.drop(*(set(rows.columns) - {*schema.names, "report_date"}))
 
     def optional(self, name: str) -> DataFrame:
         """A table that counts as empty where the folder lacks it."""

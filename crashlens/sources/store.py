@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from datetime import date, datetime
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -18,7 +18,7 @@ from crashlens.functions.times import ALL_DAYS, Days, as_utc
 from crashlens.plans.actions import latest_time, run_together
 from crashlens.plans.joins import join_null_safe
 from crashlens.plans.scratch import new_folder
-from crashlens.sources.filesystem import exists, partition_values
+from crashlens.sources.filesystem import any_file, exists, names_matching
 from crashlens.sources.inputs import no_rows, table_path
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -37,6 +37,8 @@ class TableSpec:
 
 
 class StoredTable:
+    """One table of a store. Rows given to it need its columns, and may have others."""
+
     def __init__(self, spark: SparkSession, path: str, spec: TableSpec) -> None:
         self.spark = spark
         self.path = path
@@ -45,7 +47,7 @@ class StoredTable:
         self._partition = spec.day or _EDITION
 
     def exists(self) -> bool:
-        return bool(self._stored_partitions())
+        return bool(self._folders())
 
     def read(self) -> DataFrame:
         """The rows as they are now; none before the first write."""
@@ -66,7 +68,7 @@ class StoredTable:
         return {row[0] for row in rows.select(self.spec.day).distinct().collect()}
 
     def append(self, rows: DataFrame) -> None:
-        self._laid_out(self.conform(rows)).write.mode("append").partitionBy(self._partition).parquet(self.path)
+        self._writer(rows).mode("append").parquet(self.path)
 
     def append_new(self, rows: DataFrame, days: set[date | None] | None = None) -> None:
         """Add the rows whose key is not stored yet. If such keys can only lie in certain `days`, say so."""
@@ -75,16 +77,12 @@ class StoredTable:
 
     def replace(self, rows: DataFrame, days: Container[date | None] = ALL_DAYS) -> None:
         """Make `rows` the whole content of `days`. A stored day among them that gets no rows is left empty."""
-        due = {value for value in self._stored_partitions() if self._day_of(value) in days}
-        rows, written = self._laid_out(self.conform(rows)), Observation()
-        if due:
-            folder = F.coalesce(F.col(self._partition).cast("string"), F.lit(_NULL_PARTITION))
-            rows = rows.observe(written, F.concat_ws(" ", F.collect_set(folder)).alias("folders"))
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(self._partition).parquet(self.path)
-        if due:
-            emptied = due - set(written.get["folders"].split())
-            run_together(self.spark, *(partial(self._write_empty, value) for value in emptied))
+        due = (folder for day, folder in self._folders().items() if day in days)
+        # Every write names its files anew, so a folder in which an old file survives has not been replaced.
+        old_files = {folder: name for folder in due if (name := any_file(self.spark, folder))}
+        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
+        stale = (folder for folder, name in old_files.items() if exists(self.spark, f"{folder}/{name}"))
+        run_together(self.spark, *(partial(self._write_empty, folder) for folder in stale))
 
     def upsert(self, rows: DataFrame, initial: DataFrame | None = None) -> None:
         """Add rows or replace those with their key, rewriting only the days concerned.
@@ -137,23 +135,27 @@ class StoredTable:
         """Just the table's columns, in its order and types."""
         return rows.selectExpr(*(f"cast({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in self._schema))
 
-    def _laid_out(self, rows: DataFrame) -> DataFrame:
-        """Rebalancing gives a small day one file and splits a large day over many tasks."""
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        if any_file(self.spark, self.path):
+            raise ValueError(f"{self.path} holds data that no job of this library has laid out")
+        rows = self.conform(rows)
         if not self.spec.day:
-            return rows.withColumn(_EDITION, F.lit(_CURRENT))
-        # It needs adaptive execution, which Spark turns off for the batches of a stateful stream.
-        adaptive = rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true"
-        return rows.hint("rebalance", self.spec.day) if adaptive else rows
-
-    def _stored_partitions(self) -> set[str]:
-        return partition_values(self.spark, self.path, self._partition)
-
-    def _day_of(self, value: str) -> date | None:
-        return None if value in (_NULL_PARTITION, _CURRENT) else date.fromisoformat(value)
-
-    def _write_empty(self, value: str) -> None:
-        nothing = no_rows(self.spark, self.spec.columns).drop(self._partition)
-        nothing.write.mode("overwrite").parquet(f"{self.path}/{self._partition}={value}")
+            rows = rows.withColumn(_EDITION, F.lit(_CURRENT))
+        elif rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true":
+            # A small day gets one file, and a large day is split over many tasks.
+            rows = rows.hint("rebalance", self.spec.day)
+        return rows.write.partitionBy(self._partition)
+
+    def _folders(self) -> dict[date | None, str]:
+        """The table's partition folders by day. None stands for the null day, or for a table without days."""
+        folders = {}
+        for name in names_matching(self.spark, self.path, f"{self._partition}=*"):
+            value = name.partition("=")[2]
+            folders[None if value in (_NULL_PARTITION, _CURRENT) else date.fromisoformat(value)] = f"{self.path}/{name}"
+        return folders
+
+    def _write_empty(self, folder: str) -> None:
+        no_rows(self.spark, self.spec.columns).drop(self._partition).write.mode("overwrite").parquet(folder)
 
 
 class Store:

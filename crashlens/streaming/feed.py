@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from crashlens.functions.times import EPOCH, as_utc
-from crashlens.plans.projection import stack
+from crashlens.plans.projection import union_all
 from crashlens.session import is_local, overridden
 from crashlens.sources.filesystem import locate
 from crashlens.sources.inputs import SCHEMAS
@@ -51,7 +51,7 @@ class Feed:
         pass the watermark packed, which keeps later filters from being pushed below it and hiding the clock's ticks.
         """
         ticks = self.spark.readStream.schema("completed_datetime timestamp").parquet(self._clock)
-        packed = stack(rows.select("completed_datetime", F.struct("*").alias("row")), ticks)
+        packed = union_all(rows.select("completed_datetime", F.struct("*").alias("row")), ticks)
         # Spark counts a row exactly at the watermark as late; the extra second keeps the deadline itself in time.
         timed = packed.withWatermark("completed_datetime", f"{int(delay.total_seconds()) + 1} seconds")
         unpacked = timed.select(F.inline(F.array_compact(F.array("row"))))

@@ -11,7 +11,7 @@ from crashlens.jobs.intake import quarantine
 from crashlens.operators import forms, processing, submissions, volume
 from crashlens.operators.sampling import SamplingPolicy, with_decision
 from crashlens.plans.actions import run_together
-from crashlens.plans.projection import stack
+from crashlens.plans.projection import union_all
 from crashlens.plans.running import SLICE, with_running_sums
 from crashlens.plans.scratch import cached
 from crashlens.sources import tables
@@ -47,7 +47,7 @@ def process_crashes(
         )
         reports = processing.process_crashes(winners.where("outcome = 'processed'"), stack_dumps, rules)
         others = winners.where("outcome != 'processed'").select("uuid", "store", "receipt_id", "outcome", "id_date")
-        table.replace(stack(stored.join(winners, "uuid", "left_anti"), reports, others), days)
+        table.replace(union_all(stored.join(winners, "uuid", "left_anti"), reports, others), days)
 
     def apply(batch: DataFrame, _batch_id: int) -> None:
         with cached(batch) as checked:

@@ -71,6 +71,14 @@ def test_a_failed_write_changes_nothing(filled, spec):
     assert values(stored.read()) == ROWS
 
 
+def test_a_table_that_the_store_did_not_lay_out_is_never_written_to(spark, store):
+    rows = table(spark, COLUMNS, ROWS)
+    rows.write.parquet(store[BY_DAY].path)
+    with pytest.raises(ValueError, match="holds data"):
+        store[BY_DAY].replace(rows.limit(1))
+    assert values(spark.read.parquet(store[BY_DAY].path)) == ROWS
+
+
 def test_progress_only_moves_forward(store):
     assert store.progress("job") is None
     for reached in (march(10, 2, 30, micros=7), march(5), None):
