@@ -18,6 +18,7 @@ from crashlens.operators import processing, stacks, submissions
 from crashlens.operators.reports import submitted_between, with_report_date
 from crashlens.operators.stack_walker import walk_dumps
 from crashlens.plans.actions import latest_time, run_together
+from crashlens.plans.joins import broadcast_if_small
 from crashlens.plans.running import with_next_ids
 from crashlens.plans.scratch import materialize
 from crashlens.sources import tables
@@ -118,4 +119,4 @@ def register_plugins(store: Store, plugin_crashes: DataFrame) -> DataFrame:
     known, crashes = table.read(), materialize(plugin_crashes)
     unknown = crashes.select(*key).distinct().join(known, key, "left_anti")
     table.append_new(with_next_ids(unknown, known, "plugin_id", key))
-    return crashes.join(table.read(), key)
+    return crashes.join(broadcast_if_small(table.read()), key)

@@ -15,6 +15,7 @@ from crashlens.jobs.facts import merge_sightings
 from crashlens.operators import bugs, builds, dimensions, facts, signatures, trends
 from crashlens.operators.reports import submitted_on
 from crashlens.plans.actions import run_together
+from crashlens.plans.joins import broadcast_if_small
 from crashlens.plans.projection import union_all
 from crashlens.plans.scratch import materialize
 from crashlens.sources import tables
@@ -154,7 +155,7 @@ def backfill(
     """
     before = materialize(_version_totals(store, "before"))
     own_reports = reports.where(F.lower("product") == F.lower(F.lit(product))) if product else reports
-    own_versions = catalog.where(F.col("product_name") == product)
+    own_versions = broadcast_if_small(catalog.where(F.col("product_name") == product))
 
     def recompute(spec: TableSpec) -> None:
         rows = daily_facts(spec, own_reports, raw_adu, catalog, days)

@@ -17,6 +17,7 @@ from crashlens.functions.ratios import wide
 from crashlens.functions.text import has_content, null_to_empty
 from crashlens.functions.times import ALL_DAYS, Days
 from crashlens.operators.reports import with_report_date
+from crashlens.plans.joins import broadcast_if_small
 from crashlens.plans.projection import union_all
 from crashlens.plans.ranking import top_per_group
 
@@ -161,7 +162,7 @@ def with_addon_details(items: DataFrame, lookups: DataFrame) -> DataFrame:
         .agg(F.max_by(details, F.col("kind") == "addon_local").alias("details"))
         .selectExpr("'addon' AS kind", "item", "details")
     )
-    return items.join(known, ["kind", "item"], "left").select(*items.columns, "details.*")
+    return items.join(broadcast_if_small(known), ["kind", "item"], "left").select(*items.columns, "details.*")
 
 
 def version_breakdown(counts: DataFrame, suspects: DataFrame, lookups: DataFrame) -> DataFrame:
@@ -169,7 +170,7 @@ def version_breakdown(counts: DataFrame, suspects: DataFrame, lookups: DataFrame
     versions = counts.where("item_version IS NOT NULL")
     described = lookups.where("kind = 'mac_debug_id'").selectExpr("entry AS item_version", "title")
     description = F.when((F.col("kind") == "module") & F.col("os_name").startswith("Mac OS X"), F.col("title"))
-    in_population = _baseline(versions, ITEM, "os_with").join(described, "item_version", "left")
+    in_population = _baseline(versions, ITEM, "os_with").join(broadcast_if_small(described), "item_version", "left")
     return (
         suspects.drop("group_with", "os_with")
         .join(in_population, [*POPULATION, "kind", "item"])

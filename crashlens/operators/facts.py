@@ -10,6 +10,7 @@ from crashlens.functions.text import empty_to_null, null_to_empty, whole_number
 from crashlens.functions.times import DAY, period_number, period_start, utc_day
 from crashlens.operators import matching
 from crashlens.operators.reports import with_report_date
+from crashlens.plans.joins import broadcast_if_small
 from crashlens.plans.projection import union_all
 
 SIGNATURE_WINDOW = timedelta(minutes=12)
@@ -62,7 +63,7 @@ def _once_per_visible_version(reports: DataFrame, catalog: DataFrame) -> DataFra
     manual = matching.manual_versions(catalog).where("NOT ignored").withColumn("origin", F.lit("manual"))
     manual_id = F.when(matching.within_version_dates(), F.col("product_version_id"))
     return (
-        with_feed.join(manual, ["origin", "product", "version"], "left")
+        with_feed.join(broadcast_if_small(manual), ["origin", "product", "version"], "left")
         .withColumn("product_version_id", F.when(F.col("origin") == "feed", F.col("feed_id")).otherwise(manual_id))
         .where("product_version_id IS NOT NULL")
     )
@@ -94,7 +95,7 @@ def _live_days(raw_adu: DataFrame, catalog: DataFrame) -> DataFrame:
     )
     years = spans.withColumn("year", F.explode(F.sequence(F.year("first"), F.year("last"))))
     days = raw_adu.select("adu_date").distinct().withColumn("year", F.year("adu_date"))
-    return days.join(years, "year").where("adu_date BETWEEN first AND last")
+    return days.join(broadcast_if_small(years), "year").where("adu_date BETWEEN first AND last")
 
 
 def daily_active_users(raw_adu: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -118,7 +119,7 @@ def daily_active_users(raw_adu: DataFrame, catalog: DataFrame) -> DataFrame:
         " AND array_contains(builds.build_id, build_id)"
     )
     matched = (
-        usage.join(versions, ["product", "version"])
+        usage.join(broadcast_if_small(versions), ["product", "version"])
         .where(is_manual | (is_release & (F.col("channel") == "release")) | used_beta)
         .groupBy("adu_date", "product_version_id", "os_family")
         .agg(F.sum("users").alias("user_count"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from crashlens.functions import stack_text
 from crashlens.functions.text import empty_to_null, has_content
+from crashlens.plans.joins import broadcast_if_small
 from crashlens.plans.projection import with_once
 from crashlens.plans.running import with_row_numbers
 
@@ -64,7 +65,7 @@ def feature_matrix(described: DataFrame, index: DataFrame) -> DataFrame:
     others = [name for name in described.columns if name != "features"]
     return (
         described.select(*others, F.explode_outer("features").alias("feature"))
-        .join(index.select("feature", "feature_id"), "feature", "left")
+        .join(broadcast_if_small(index.select("feature", "feature_id")), "feature", "left")
         .groupBy(*others)
         .agg(F.sort_array(F.collect_set("feature_id")).alias("feature_ids"))
     )

@@ -15,6 +15,7 @@ from crashlens.functions.times import (
     step_time,
     steps_after,
 )
+from crashlens.plans.joins import broadcast_if_small
 from crashlens.plans.scratch import materialize
 
 # Mean seconds from queueing to completion below which the queue earns each grade.
@@ -86,7 +87,7 @@ def rolling_throughput(jobs: DataFrame, minutes: int = 5) -> DataFrame:
         .groupBy("minute", "processor_id")
         .agg(*(F.sum(name).alias(name) for name in measures))
     )
-    processors = windows.select("processor_id").distinct()
+    processors = materialize(windows.select("processor_id").distinct())
     processor_count = processors.count()
 
     # Idle processors need a row too. Each minute is sent to every block of processors, which spreads that grid.
@@ -95,7 +96,7 @@ def rolling_throughput(jobs: DataFrame, minutes: int = 5) -> DataFrame:
         windows.groupBy("minute")
         .agg(F.sum("jobs").alias("total"), F.sum(wide("jobs") * wide("jobs")).alias("squares"))
         .withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-        .join(processors.withColumn("block", F.pmod(F.hash("processor_id"), blocks)), "block")
+        .join(broadcast_if_small(processors.withColumn("block", F.pmod(F.hash("processor_id"), blocks))), "block")
     )
     # Shortfall and variance are both scaled by the number of processors, which keeps the test in whole numbers.
     shortfall = (F.col("total") - F.col("jobs") * processor_count).cast("decimal(18,0)")

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crashlens.operators.features import NO_SIGNATURE_LABEL
+from crashlens.plans.joins import broadcast_if_small
 from crashlens.plans.ranking import top_per_group, top_with_totals
 
 # Every report is taken to have this feature, whose weight is a class's starting score.
@@ -61,7 +62,7 @@ def predict_labels(matrix: DataFrame, model: DataFrame, classes: list[str]) -> D
     """The likeliest of the model's classes for each row of a feature matrix, with its probability as `confidence`."""
     scored = (
         matrix.select("uuid", "label", _feature_rows())
-        .join(model, "feature_id")
+        .join(broadcast_if_small(model), "feature_id")
         .groupBy("uuid", "label")
         .agg(F.array(*(F.sum(F.get("weights", place)).cast("double") for place in range(len(classes)))).alias("scores"))
     )

@@ -1,8 +1,7 @@
 """Matching reports to the release catalog.
 
 The catalog has two origins. 'feed' rows are made from release builds and tell betas apart; 'manual' rows are the
-older, hand-kept list of what clients report. Every match is one equi-join, with the catalog prepared so that Spark
-can see how small it is.
+older, hand-kept list of what clients report. Every match is one equi-join with the catalog.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -11,6 +10,7 @@ from pyspark.sql import functions as F
 from crashlens.functions.platforms import channel, os_family
 from crashlens.functions.text import whole_number
 from crashlens.operators.reports import with_report_date
+from crashlens.plans.joins import broadcast_if_small
 from crashlens.plans.ranking import best_per_key
 
 _FEED_KEY = ["_product", "_version", "_is_beta", "_build"]
@@ -37,7 +37,8 @@ def with_feed_version(reports: DataFrame, catalog: DataFrame, how: str = "inner"
             "_build": F.when(is_beta, whole_number(F.col("build"))).otherwise(0),
         }
     )
-    return keyed.join(best_per_key(candidates, _FEED_KEY, ["product_version_id"]), _FEED_KEY, how).drop(*_FEED_KEY)
+    winners = best_per_key(candidates, _FEED_KEY, ["product_version_id"])
+    return keyed.join(broadcast_if_small(winners), _FEED_KEY, how).drop(*_FEED_KEY)
 
 
 def resolve_versions(reports: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -57,7 +58,7 @@ def manual_versions(catalog: DataFrame) -> DataFrame:
 
 def with_manual_version(reports: DataFrame, catalog: DataFrame) -> DataFrame:
     """The reports whose exact product and version are in the hand-kept list, with that row."""
-    return with_report_date(reports).join(manual_versions(catalog), ["product", "version"])
+    return with_report_date(reports).join(broadcast_if_small(manual_versions(catalog)), ["product", "version"])
 
 
 def within_version_dates() -> Column:
@@ -76,4 +77,4 @@ def with_branch(reports: DataFrame, catalog: DataFrame) -> DataFrame:
         .groupBy(F.col("product_name").alias("product"), F.col("version_string").alias("version"))
         .agg(F.min_by("branch", "product_version_id").alias("branch"))
     )
-    return reports.join(branches, ["product", "version"], "left")
+    return reports.join(broadcast_if_small(branches), ["product", "version"], "left")

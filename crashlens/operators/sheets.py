@@ -11,6 +11,7 @@ from crashlens.functions.times import compact_minutes
 from crashlens.operators import bugs, correlations
 from crashlens.operators.matching import resolve_versions, with_branch
 from crashlens.operators.reports import with_report_date
+from crashlens.plans.joins import broadcast_if_small
 from crashlens.plans.ranking import best_per_key
 
 # The columns of the daily crash file, in their order.
@@ -65,8 +66,8 @@ def daily_extract(
     bug_lists = bug_ids.select("signature", F.concat_ws(",", F.col("bug_ids").cast("array<string>")).alias("bug_list"))
     enriched = (
         with_branch(_with_user_base(reports), catalog)
-        .join(bug_lists, "signature", "left")
-        .join(users, _USER_BASE, "left")
+        .join(broadcast_if_small(bug_lists), "signature", "left")
+        .join(broadcast_if_small(users), _USER_BASE, "left")
         .join(duplicates.select("uuid", "duplicate_of"), "uuid", "left")
     )
     checked = F.col("addons_checked")

@@ -10,7 +10,7 @@ from crashlens.functions.times import utc_day
 from crashlens.functions.versions import version_key
 from crashlens.operators.bugs import bug_ids_by_signature
 from crashlens.operators.matching import with_feed_version, with_manual_version
-from crashlens.plans.joins import with_group_summary
+from crashlens.plans.joins import broadcast_if_small, with_group_summary
 
 
 def build_sightings(reports: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -52,7 +52,7 @@ def signature_catalog(sightings: DataFrame, catalog: DataFrame) -> DataFrame:
     listed = F.sort_array(F.collect_list(F.struct("place", "version_string")))["version_string"]
     all_products = Window.partitionBy("signature")
     return (
-        sightings.join(versions, "product_version_id")
+        sightings.join(broadcast_if_small(versions), "product_version_id")
         .repartition("signature")
         .groupBy("signature", "product_name")
         .agg(

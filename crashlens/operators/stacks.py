@@ -12,6 +12,7 @@ from crashlens.functions.signatures import SIGNATURE_FRAMES, SignatureRules, fla
 from crashlens.functions.stack_text import FRAME_FIELDS, MODULE_FIELDS, header_field, header_of
 from crashlens.functions.text import empty_to_null, null_to_empty, replace_all
 from crashlens.operators.reports import with_report_date
+from crashlens.plans.joins import broadcast_if_small
 from crashlens.plans.projection import with_once
 
 
@@ -64,7 +65,7 @@ def extract_frames(rows: DataFrame, lookups: DataFrame, text: str = "stack_text"
         .withColumns(columns)
         .withColumn("_source", F.split("source_path", ":"))
         .withColumn("_server", F.when(F.array_size("_source") == 4, F.concat_ws(":", kind, server)))
-        .join(templates, "_server", "left")
+        .join(broadcast_if_small(templates), "_server", "left")
         .withColumns(
             {
                 "short_name": F.regexp_replace("function_name", r"(?s)\(.*\)", ""),

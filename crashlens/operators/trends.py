@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from crashlens.functions.platforms import OS_FAMILIES, PLATFORM_COUNTS, dominant_platform
 from crashlens.functions.times import Days, as_utc, step_time, steps_after
+from crashlens.plans.joins import broadcast_if_small
 from crashlens.plans.ranking import top_per_group, top_with_totals
+from crashlens.plans.scratch import materialize
 
 # A signature that moves fewer places than this is called static.
 SIGNIFICANT_MOVE = 5
@@ -48,8 +50,9 @@ def top_crasher_trends(facts: DataFrame, end: date, period_days: int = 7, size:
     if period_days < 1:
         raise ValueError("a period must have at least one day")
     periods_back = F.floor(F.datediff("period_end", "report_date") / period_days)
+    period_ends = materialize(latest_available(facts, end))
     two_periods = (
-        facts.join(latest_available(facts, end), "product_version_id")
+        facts.join(broadcast_if_small(period_ends), "product_version_id")
         .withColumn("periods_back", periods_back)
         .where("periods_back IN (0, 1)")
     )

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from crashlens.functions.platforms import cleaned_os
 from crashlens.functions.urls import cleaned_url, domain_suffixes, masked_domain, masked_url, url_domain
 from crashlens.operators.matching import visible_reports
+from crashlens.plans.joins import broadcast_if_small
 from crashlens.plans.projection import with_once
 from crashlens.plans.ranking import best_per_key, top_per_group
 from crashlens.plans.scratch import materialize
@@ -24,7 +25,7 @@ def url_facts(reports: DataFrame, catalog: DataFrame, urls_per_day: int = 500, m
     daily = located.where("url IS NOT NULL").groupBy("report_date", "url").count().where(F.col("count") >= min_crashes)
     chosen = materialize(top_per_group(daily, ["report_date"], [F.desc("count"), "url"], urls_per_day))
     return (
-        located.join(chosen, ["report_date", "url"], "left_semi")
+        located.join(broadcast_if_small(chosen), ["report_date", "url"], "left_semi")
         .withColumns(cleaned_os())
         .withColumn("signature", F.expr("explode(if(signature != '', array(NULL, signature), array(NULL)))"))
         .groupBy(*URL_FACT_KEY, "signature")
@@ -41,7 +42,7 @@ def _with_site(rows: DataFrame, key: list[str], sites: DataFrame) -> DataFrame:
     """Add the longest ranked site that is, or ends, the row's `url_domain`; null without one."""
     ranked = sites.selectExpr("site_domain AS suffix", "site_domain", "site_rank")
     suffixes = rows.withColumn("suffix", F.explode(domain_suffixes(F.col("url_domain"))))
-    candidates = suffixes.join(ranked, "suffix", "left")
+    candidates = suffixes.join(broadcast_if_small(ranked), "suffix", "left")
     return best_per_key(candidates, key, [F.length("site_domain").desc_nulls_last()]).drop("suffix")
 
 

@@ -1,13 +1,26 @@
-"""Joins on nullable keys and on hot keys."""
+"""Joins with small tables, on nullable keys and on hot keys."""
 
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+BROADCAST_BYTES = 8 * 2**20
+
 _SALTS = 64  # one bit each in a bigint
 
 
+def broadcast_if_small(rows: DataFrame, limit: int = BROADCAST_BYTES) -> DataFrame:
+    """Mark a lookup table for broadcast if what it is read from is small; a larger one is joined by a shuffle.
+
+    This spares the large side a shuffle on a few hot keys, also where automatic broadcasts are turned off. The rows
+    must not be many times the size of their source.
+    """
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    size = sum(sources.apply(number).computeStats().sizeInBytes() for number in range(sources.size()))
+    return F.broadcast(rows) if size <= limit else rows
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An equi-join in which null keys equal each other. The key columns come from the left side."""
     renamed = {key: f"_right_{key}" for key in keys}

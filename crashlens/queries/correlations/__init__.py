@@ -15,6 +15,7 @@ from crashlens.operators import catalog, correlation_text, correlations, stacks
 from crashlens.operators.correlations import Counting
 from crashlens.operators.reports import submitted_on
 from crashlens.plans.actions import run_together
+from crashlens.plans.joins import broadcast_if_small
 from crashlens.plans.scratch import materialize
 from crashlens.queries import defaults
 from crashlens.sources import exports, files, tables
@@ -88,7 +89,8 @@ def publish_correlation_reports(
     """Write the five correlation text reports of each of the busiest versions, and list the module reports' lines."""
     data, store = Inputs(spark, data_dir), Store(spark, out_dir)
     busiest = materialize(catalog.busiest_versions(data.reports, as_of, beta_picks=beta_picks))
-    counts = materialize(correlations.group_counts(data.reports.join(busiest, ["product", "version"], "left_semi")))
+    reports = data.reports.join(broadcast_if_small(busiest), ["product", "version"], "left_semi")
+    counts = materialize(correlations.group_counts(reports))
     suspects = materialize(correlations.suspect_items(counts))
     lines = materialize(correlation_text.all_report_lines(counts, suspects, data.lookups))
     _, numbered = run_together(

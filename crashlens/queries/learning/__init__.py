@@ -9,6 +9,7 @@ from crashlens.functions.times import as_utc
 from crashlens.jobs import learning as learning_jobs
 from crashlens.operators import features, learning
 from crashlens.operators.features import DEFAULT_FEATURES, FeatureChoice
+from crashlens.plans.joins import broadcast_if_small
 from crashlens.plans.scratch import materialize
 from crashlens.sources import exports
 from crashlens.sources.inputs import Inputs
@@ -67,4 +68,4 @@ def cluster_crash_environments(spark: SparkSession, data_dir: str, *, clusters:
     environments = materialize(learning.distinct_environments(described))
     assigned = materialize(learning.assign_clusters(described, environments, clusters, seed))
     summary = materialize(learning.describe_clusters(assigned))
-    return assigned.join(summary, "cluster_id", "left").select("uuid", "label", *summary.columns)
+    return assigned.join(broadcast_if_small(summary), "cluster_id", "left").select("uuid", "label", *summary.columns)

@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from crashlens.functions.times import ALL_DAYS, Days, as_utc
 from crashlens.plans.actions import latest_time, run_together
-from crashlens.plans.joins import join_null_safe
+from crashlens.plans.joins import broadcast_if_small, join_null_safe
 from crashlens.plans.scratch import new_folder
 from crashlens.sources.filesystem import any_file, exists, names_matching
 from crashlens.sources.inputs import no_rows, table_path
@@ -122,7 +122,7 @@ class StoredTable:
         """
 
         def marked(rows: DataFrame) -> DataFrame:
-            rows = rows if details is None else rows.join(details, details.columns[0], "left")
+            rows = rows if details is None else rows.join(broadcast_if_small(details), details.columns[0], "left")
             return rows.withColumn("_unwanted", F.coalesce(unwanted, F.lit(False)))
 
         everything = marked(self.read())

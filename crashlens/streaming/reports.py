@@ -15,7 +15,7 @@ from crashlens.functions.times import seconds_between
 from crashlens.jobs.facts import merge_sightings
 from crashlens.operators import correlations, duplicates, facts, signatures
 from crashlens.operators.reports import with_report_date
-from crashlens.plans.projection import with_once
+from crashlens.plans.projection import union_all, with_once
 from crashlens.plans.scratch import cached
 from crashlens.sources import tables
 from crashlens.sources.store import Store, StoredTable
@@ -124,11 +124,10 @@ def count_correlations(
     table = store[tables.LIVE_CORRELATION_COUNTS]
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch) as reports:
-            days = table.days_in(reports)
+        with cached(correlations.daily_counts(batch, counting)) as added:
+            days = table.days_in(added)
             days -= table.days_in(table.read_days(days).where(F.col("batch_id") >= batch_id))
-            added = correlations.daily_counts(reports.where(F.col("report_date").isin(sorted(days))), counting)
-            both = table.read_days(days).drop("batch_id").unionByName(added)
+            both = union_all(table.read_days(days), added.where(F.col("report_date").isin(sorted(days))))
             sums = both.groupBy(*table.spec.key).agg(F.sum("crash_count").alias("crash_count"))
             table.replace(sums.withColumn("batch_id", F.lit(batch_id)), days)
 

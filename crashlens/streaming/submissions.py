@@ -35,7 +35,7 @@ def process_crashes(
     A copy that gives no report still keeps its row, with only an `outcome`, so that a worse copy cannot take its
     place later. Rows are filed under the date in their id, which tells a batch the only days it can touch.
     """
-    table = store[tables.LIVE_CRASHES]
+    table, any_problem = store[tables.LIVE_CRASHES], F.coalesce("problem", forms.rejection_reason())
 
     def merge(checked: DataFrame) -> None:
         valid = submissions.valid_submissions(checked).drop("dump").withColumn("id_date", id_date("uuid"))
@@ -51,10 +51,12 @@ def process_crashes(
 
     def apply(batch: DataFrame, _batch_id: int) -> None:
         with cached(batch) as checked:
-            unusable = checked.withColumn("problem", F.coalesce("problem", forms.rejection_reason()))
+            unusable = checked.withColumn("problem", any_problem)
             run_together(store.spark, lambda: merge(checked), lambda: quarantine(store, unusable))
 
     arrivals = submissions.check_submissions(feed.stream(), [*submissions.FORM_FIELDS, *policy.fields])
+    # Only the quarantine needs dumps, so the others stay out of the cached batch.
+    arrivals = arrivals.withColumn("dump", F.when(any_problem.isNotNull(), F.col("dump")))
     return [into_batches(arrivals, store, "process_crashes", apply)]
 
 

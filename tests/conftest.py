@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 
 from crashlens.session import build_session
 from crashlens.sources.store import Store
+from tests.awkward import awkward_tables
 from tests.rows import write_inputs
 
 
@@ -37,6 +38,11 @@ def medium_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_inputs(tmp_path_factory.mktemp("awkward"), awkward_tables(seed=1))
+
+
 @pytest.fixture
 def store(spark: SparkSession, tmp_path: Path) -> Store:
     return Store(spark, str(tmp_path / "store"))

@@ -13,10 +13,12 @@ from tests.comparison import assert_matches_sql, connect
 from tests.rows import crash_id, march, report, values
 
 
-def test_the_audience_equals_its_statement(spark, medium_dir):
-    messages = campaigns.create_email_campaign(spark, medium_dir)
+@pytest.mark.parametrize("data", ["medium_dir", "awkward_dir"])
+def test_the_audience_equals_its_statement(request, spark, data):
+    folder = request.getfixturevalue(data)
+    messages = campaigns.create_email_campaign(spark, folder)
     audience = messages.select("email", "uuid", "crash_date", "is_new_contact")
-    assert_matches_sql(audience, connect(medium_dir), load_statements()["campaign_audience"])
+    assert_matches_sql(audience, connect(folder), load_statements()["campaign_audience"])
     assert len(set(values(messages, "token"))) == messages.count() > 0
 
 

@@ -7,7 +7,9 @@ import pytest
 
 from crashlens.functions.times import Days
 from crashlens.operators.reports import submitted_on, with_report_date
-from crashlens.queries import facts, intake, linkage, operations, processing, search, trends
+from crashlens.plans.joins import broadcast_if_small
+from crashlens.queries import catalog, facts, intake, linkage, operations, processing, search, trends
+from crashlens.session import overridden
 from crashlens.sources import tables
 from crashlens.sources.inputs import Inputs
 
@@ -71,6 +73,18 @@ def test_forms_are_parsed_once_and_payloads_stay_out_of_shuffles(spark, small_di
     assert not {"dump", "stack_text", "form"} & shuffled_columns(plan)
 
 
+@pytest.mark.parametrize("query", [catalog.resolve_report_versions, processing.extract_frames])
+def test_small_lookups_spare_the_large_side_a_shuffle_without_automatic_broadcasts(spark, small_dir, plan_of, query):
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert "uuid" not in shuffled_columns(plan_of(query(spark, small_dir)))
+
+
+def test_a_lookup_above_the_limit_is_not_broadcast(spark, small_dir, plan_of):
+    data = Inputs(spark, small_dir)
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert "Broadcast" not in plan_of(data.reports.join(broadcast_if_small(data.stack_dumps, limit=1000), "uuid"))
+
+
 def test_top_lists_are_trimmed_before_their_shuffle(spark, small_dir, plan_of):
     assert re.search(r"row_number\(\), 100, Partial", plan_of(search.list_signature_reports(spark, small_dir)))
 
