@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from crashlens.functions.crash_ids import id_date
 from crashlens.functions.signatures import SignatureRules
@@ -40,23 +39,22 @@ def _current_reports(store: Store, initial: DataFrame) -> DataFrame:
     return store[tables.REPORTS].read_or(with_report_date(initial))
 
 
-def _with_report_ids(processed: DataFrame, reports: DataFrame) -> DataFrame:
-    new_ids = with_next_ids(processed.where("NOT replaces_report").select("uuid"), reports, "report_id", ["uuid"])
-    numbered = processed.join(new_ids.selectExpr("uuid", "report_id AS new_id"), "uuid", "left")
-    return numbered.withColumn("report_id", F.coalesce("report_id", "new_id"))
-
-
 def process(
     store: Store, raw: DataFrame, stack_dumps: DataFrame, rules: SignatureRules, initial: DataFrame
 ) -> DataFrame:
     """Process the stored crashes, merge them into the reports and publish them as documents. Returns them."""
     table, frames, reports = store[tables.REPORTS], store[tables.REPORT_FRAMES], _current_reports(store, initial)
-    fresh = processing.process_crashes(read_forms(store, raw), stack_dumps, rules)
-    processed = materialize(processing.mark_replacements(fresh, reports))
+    crashes = read_forms(store, raw)
+    fresh, ids = run_together(
+        store.spark,
+        lambda: processing.process_crashes(crashes, stack_dumps, rules),
+        lambda: processing.assign_report_ids(crashes, reports),
+    )
+    processed = materialize(processing.with_report_ids(fresh, ids))
     days, *_ = run_together(
         store.spark,
         lambda: table.days_in(processed),
-        lambda: table.upsert(_with_report_ids(processed, reports), initial=reports),
+        lambda: table.upsert(processed, initial=reports),
         lambda: frames.upsert(processed),
     )
     # A day's documents are replaced as a whole, so those of earlier runs are written again with the new ones.
@@ -82,10 +80,10 @@ def reprocess(
     reports = _current_reports(store, initial)
     start = (store.progress("reprocess") or as_utc(since)) + MICROSECOND
     due = submitted_between(reports, start, as_utc(as_of) - REPROCESSING_DELAY - MICROSECOND).where(selection)
-    selected = materialize(due.select("uuid", "report_id", "date_processed"))
+    selected = materialize(due.selectExpr("uuid", "report_id", "true AS replaces_report", "date_processed"))
     crashes = submissions.stored_crashes(submissions.submissions_of(raw, selected))
-    fresh = processing.process_crashes(crashes, stack_dumps, rules)
-    processed = materialize(processing.mark_replacements(fresh, selected))
+    fresh = processing.process_crashes(crashes, stack_dumps.join(selected, "uuid", "left_semi"), rules)
+    processed = materialize(processing.with_report_ids(fresh, selected.drop("date_processed")))
     *_, reached = run_together(
         store.spark,
         lambda: store[tables.REPORTS].upsert(processed, initial=reports),
@@ -93,8 +91,8 @@ def reprocess(
         lambda: latest_time(selected, "date_processed"),
     )
     store.save_progress("reprocess", reached)
-    outcomes = selected.join(processed.select("uuid", "replaces_report"), "uuid", "left")
-    return outcomes.selectExpr("uuid", "if(replaces_report, 'replaced', 'no_source') AS outcome")
+    replaced = processed.selectExpr("uuid", "'replaced' AS outcome")
+    return selected.select("uuid").join(replaced, "uuid", "left").fillna({"outcome": "no_source"})
 
 
 def resign(store: Store, rules: SignatureRules, initial: DataFrame) -> DataFrame:

@@ -7,6 +7,8 @@ from crashlens.functions.signatures import SignatureRules
 from crashlens.functions.text import empty_to_null
 from crashlens.operators import forms, stacks
 from crashlens.operators.reports import with_report_date
+from crashlens.plans.running import with_next_ids
+from crashlens.plans.scratch import materialize
 
 STORED_FRAMES = 10
 REPLACEMENT_NOTE = "replaces an earlier report"
@@ -59,12 +61,18 @@ def process_crashes(crashes: DataFrame, stack_dumps: DataFrame, rules: Signature
     return with_report_date(reports.drop("form", "walked", "stack_text", "short_text", "frame_lines", "dump_bytes"))
 
 
-def mark_replacements(processed: DataFrame, reports: DataFrame) -> DataFrame:
-    """Add `replaces_report`. A report that replaces a stored one takes over its `report_id` and gains a note."""
-    earlier = reports.groupBy("uuid").agg(F.min("report_id").alias("report_id"))
-    replaces = F.isnotnull("report_id")
-    notes = F.concat_ws("; ", empty_to_null("processor_notes"), F.when(replaces, REPLACEMENT_NOTE))
-    return processed.join(earlier, "uuid", "left").withColumns({"replaces_report": replaces, "processor_notes": notes})
+def assign_report_ids(crashes: DataFrame, reports: DataFrame) -> DataFrame:
+    """`report_id` and `replaces_report` for each crash: the id of its stored report, or else the next free one."""
+    uuids = crashes.where(forms.rejection_reason().isNull()).select("uuid")
+    earlier = materialize(uuids.join(reports, "uuid").groupBy("uuid").agg(F.min("report_id").alias("report_id")))
+    new = with_next_ids(uuids.join(earlier, "uuid", "left_anti"), reports, "report_id", ["uuid"])
+    return earlier.selectExpr("*", "true AS replaces_report").union(new.selectExpr("uuid", "report_id", "false"))
+
+
+def with_report_ids(processed: DataFrame, ids: DataFrame) -> DataFrame:
+    """Add the result of `assign_report_ids`, and a note to each report that replaces a stored one."""
+    notes = F.concat_ws("; ", empty_to_null("processor_notes"), F.when(F.col("replaces_report"), REPLACEMENT_NOTE))
+    return processed.join(ids, "uuid").withColumn("processor_notes", notes)
 
 
 def patched_attributes(reports: DataFrame, crashes: DataFrame) -> DataFrame:

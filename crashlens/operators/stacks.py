@@ -100,18 +100,27 @@ def crashing_frames(rows: DataFrame, rules: SignatureRules, text: str = "stack_t
     return named.select(*rows.drop(text).columns, F.posexplode("names").alias("frame_depth", "frame_name"))
 
 
+def _topmost_file() -> Column:
+    """The first source in any thread, up to the frame that follows the crashing run."""
+    searched = F.expr("if(run_length = 0, frame_lines, slice(frame_lines, 1, run_start + run_length))")
+    return stack_text.first_source_path(searched)
+
+
+def _signature(hangid: Column, rules: SignatureRules) -> Column:
+    return signature_of(F.col("frame_names"), null_to_empty(hangid) != "", rules)
+
+
 def with_signature(runs: DataFrame, hangid: Column, rules: SignatureRules) -> DataFrame:
-    """Add `frame_names`, `signature` and `topmost_filenames` to the result of `with_crashing_run`.
+    """Add `frame_names`, `signature` and `topmost_filenames` to the result of `with_crashing_run`."""
+    columns = {"signature": _signature(hangid, rules), "topmost_filenames": _topmost_file()}
+    return with_frame_names(runs, rules).withColumns(columns)
 
-    The topmost file is the first source in any thread, up to the frame that follows the crashing run.
-    """
-    searched = F.expr("if(run_length = 0, frame_lines, slice(frame_lines, 1, run_start + run_length))")
-    return with_frame_names(runs, rules).withColumns(
-        {
-            "signature": signature_of(F.col("frame_names"), null_to_empty(hangid) != "", rules),
-            "topmost_filenames": stack_text.first_source_path(searched),
-        }
-    )
+
+def assign_signatures(stack_dumps: DataFrame, hangs: DataFrame, rules: SignatureRules) -> DataFrame:
+    """Sign each stack text, given the (`uuid`, `hangid`) of the hangs. Texts are reduced to names before that join."""
+    named = with_frame_names(with_crashing_run(stack_dumps), rules).withColumn("topmost_filenames", _topmost_file())
+    signature = _signature(F.col("hangid"), rules).alias("signature")
+    return named.join(hangs, "uuid", "left").select("uuid", signature, "topmost_filenames")
 
 
 def with_short_text(runs: DataFrame, text: str = "stack_text", threshold: int = 100, tail: int = 10) -> DataFrame:

@@ -121,9 +121,7 @@ def assign_signatures(spark: SparkSession, data_dir: str, *, rules: SignatureRul
     data = Inputs(spark, data_dir)
     crashes = stored_crashes(data.raw_crashes, ["HangID"])
     hangs = crashes.select("uuid", form_field("HangID").alias("hangid")).where("hangid != ''")
-    runs = stacks.with_crashing_run(data.stack_dumps.join(hangs, "uuid", "left"))
-    signed = stacks.with_signature(runs, F.col("hangid"), rules or load_signature_rules(data.lookups))
-    return signed.select("uuid", "signature", "topmost_filenames")
+    return stacks.assign_signatures(data.stack_dumps, hangs, rules or load_signature_rules(data.lookups))
 
 
 def truncate_stacks(spark: SparkSession, data_dir: str, *, threshold: int = 100, tail: int = 10) -> DataFrame:

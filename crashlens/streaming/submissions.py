@@ -1,5 +1,7 @@
 """Streaming jobs over arriving submissions. Their state is in stored tables, so nothing is ever too late."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -20,11 +22,17 @@ from crashlens.streaming.feed import Feed, into_batches
 
 
 def _improved_copies(valid: DataFrame, stored: DataFrame) -> DataFrame:
-    """The best arriving copy of each crash, if it beats the stored one."""
+    """The best arriving copy of each crash, if it beats the stored one, which it then `replaces`."""
     standing = F.struct(*(part.alias(f"rank{place}") for place, part in enumerate(submissions.copy_preference())))
     to_beat = stored.select("uuid", standing.alias("to_beat"))
     contenders = submissions.best_copies(valid).join(to_beat, "uuid", "left")
-    return contenders.where(F.isnull("to_beat") | (standing < F.col("to_beat"))).drop("to_beat")
+    return contenders.withColumn("replaces", standing < F.col("to_beat")).where("to_beat IS NULL OR replaces")
+
+
+def _stacks_dated(stack_dumps: DataFrame, id_dates: set[date]) -> DataFrame:
+    """The stack dumps that a batch can match. Of a table laid out by `id_date`, only those are read."""
+    day = F.col("id_date") if "id_date" in stack_dumps.columns else id_date("uuid")
+    return stack_dumps.where(day.isin(sorted(id_dates))).drop("id_date")
 
 
 def process_crashes(
@@ -33,7 +41,8 @@ def process_crashes(
     """Keep one row per crash id, made from the best copy so far.
 
     A copy that gives no report still keeps its row, with only an `outcome`, so that a worse copy cannot take its
-    place later. Rows are filed under the date in their id, which tells a batch the only days it can touch.
+    place later. Rows are filed under the date in their id, which tells a batch the only days it can touch. New ids
+    are appended; a day is rewritten only when one of its stored copies is beaten.
     """
     table, any_problem = store[tables.LIVE_CRASHES], F.coalesce("problem", forms.rejection_reason())
 
@@ -45,9 +54,15 @@ def process_crashes(
         winners = with_decision(_improved_copies(valid, stored), policy).withColumn(
             "outcome", F.coalesce(forms.rejection_reason(), not_accepted, F.lit("processed"))
         )
-        reports = processing.process_crashes(winners.where("outcome = 'processed'"), stack_dumps, rules)
+        accepted = winners.where("outcome = 'processed'").withColumn("report_id", F.col("receipt_id"))
+        reports = processing.process_crashes(accepted, _stacks_dated(stack_dumps, days), rules)
         others = winners.where("outcome != 'processed'").select("uuid", "store", "receipt_id", "outcome", "id_date")
-        table.replace(union_all(stored.join(winners, "uuid", "left_anti"), reports, others), days)
+        rewritten = table.days_in(winners.where("replaces"))
+        rows, on_rewritten_day = union_all(reports, others), F.col("id_date").isin(sorted(rewritten))
+        if days - rewritten:
+            table.append(rows.where(~on_rewritten_day))
+        if rewritten:
+            table.replace(union_all(rows, stored.join(winners, "uuid", "left_anti")).where(on_rewritten_day), rewritten)
 
     def apply(batch: DataFrame, _batch_id: int) -> None:
         with cached(batch) as checked:
@@ -67,24 +82,24 @@ def live_reports(store: Store) -> DataFrame:
 def count_submissions(feed: Feed, store: Store, stack_dumps: DataFrame) -> list[DataStreamWriter]:
     """Keep counters per minute of submission.
 
-    Each receipt is noted once, and the minutes that a batch touches are counted again from those notes, so neither
+    Each receipt is noted once, and the days that a batch touches are counted again from those notes, so neither
     a repeated row nor a replayed batch counts twice.
     """
     receipts, counters = store[tables.COUNTED_RECEIPTS], store[tables.MINUTE_COUNTERS]
-    walked = stack_dumps.select("uuid", F.lit(False).alias("is_unprocessed"))
     arrivals = (
-        submissions.valid_submissions(submissions.check_submissions(feed.stream()))
+        submissions.valid_submissions(submissions.check_submissions(feed.stream(), volume.FORM_FIELDS))
         .withColumns({"minute_start": volume.submission_minute(), "side_process": volume.side_process_kind()})
         .select("uuid", "receipt_id", "minute_start", "side_process", utc_day("minute_start").alias("submitted_date"))
     )
 
     def apply(batch: DataFrame, _batch_id: int) -> None:
         with cached(batch) as arrived:
-            days = receipts.days_in(arrived)
+            date_sets = arrived.agg(F.collect_set("submitted_date"), F.collect_set(id_date("uuid"))).first()
+            days, id_dates = map(set, date_sets)
+            walked = _stacks_dated(stack_dumps, id_dates).selectExpr("uuid", "false AS is_unprocessed")
             receipts.append_new(arrived.distinct().join(walked, "uuid", "left").fillna({"is_unprocessed": True}), days)
             recounted = (
                 receipts.read_days(days)
-                .join(arrived, "minute_start", "left_semi")
                 .groupBy("minute_start", "submitted_date")
                 .agg(
                     F.count("*").alias("submitted"),
@@ -93,7 +108,8 @@ def count_submissions(feed: Feed, store: Store, stack_dumps: DataFrame) -> list[
                     F.count_if("is_unprocessed").alias("unprocessed"),
                 )
             )
-            counters.upsert(recounted)
+            other_days = counters.read().where(~F.col("submitted_date").isin(sorted(days)))
+            counters.replace(union_all(other_days, recounted))
 
     return [into_batches(arrivals, store, "count_submissions", apply)]
 
