@@ -96,7 +96,9 @@ def iso_seconds(moment: Column | str) -> Column:
 
 def compact_minutes(moment: Column | str) -> Column:
     """The moment as yyyyMMddHHmm in UTC."""
-    return F.substring(F.translate(iso_seconds(moment), "-T:", ""), 1, 12)
+    day, minute = utc_day(moment), F.pmod(period_number(moment, timedelta(minutes=1)), 24 * 60)
+    parts = ((F.year(day), 4), (F.month(day), 2), (F.dayofmonth(day), 2), (F.floor(minute / 60), 2), (minute % 60, 2))
+    return F.concat(*(F.lpad(number.cast("string"), width, "0") for number, width in parts))
 
 
 def parse_utc(text: Column, layout: str) -> Column:

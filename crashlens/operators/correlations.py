@@ -51,12 +51,12 @@ def _entry(kind: str, item: Column | None = None, version: Column | None = None)
     return F.struct(*(F.lit(value).cast("string").alias(name) for name, value in fields))
 
 
-def _module_versions(header: Column) -> Column:
+def _module_versions(header: Column, files: Column) -> Column:
     """Only Windows modules state a version; elsewhere the debug id tells their builds apart."""
     stated, debug_ids = (stack_text.module_values(header, field) for field in ("module_version", "debug_id"))
     versions = F.when(F.col("os_name").startswith("Win"), stated).otherwise(debug_ids)
     # Spark finds repeats among texts by hashing, but among structs by comparing every pair.
-    pairs = F.zip_with(stack_text.module_files(header), versions, lambda file, version: F.concat_ws("|", file, version))
+    pairs = F.zip_with(files, versions, lambda file, version: F.concat_ws("|", file, version))
     return F.transform(
         F.array_distinct(pairs),
         lambda pair: _entry("module", F.substring_index(pair, "|", 1), F.substring_index(pair, "|", -1)),
@@ -72,19 +72,15 @@ def _addon_versions(addons: Column) -> Column:
 
 def _entries(counting: Counting) -> Column:
     """What one report adds to. Repeats are dropped here, within the row, so that a plain count counts reports."""
-    header, addons = F.col("header"), F.coalesce("addons", F.array())
-    names = {
-        "cpu": F.array(stack_text.cpu_kind(header)),
-        "module": stack_text.module_files(header),
-        "addon": addons["addon_id"],
-    }
+    header, files, addons = F.col("header"), F.col("files"), F.coalesce("addons", F.array())
+    names = {"cpu": F.array(stack_text.cpu_kind(header)), "module": files, "addon": addons["addon_id"]}
 
     def any_version(kind: str) -> Column:
         return F.transform(F.array_distinct(F.array_compact(names[kind])), lambda name: _entry(kind, name))
 
     parts = [F.array(_entry("crash")), *map(any_version, counting.kinds)]
     if counting.versions:
-        versions = {"module": _module_versions(header), "addon": _addon_versions(addons)}
+        versions = {"module": _module_versions(header, files), "addon": _addon_versions(addons)}
         parts += [entries for kind, entries in versions.items() if kind in counting.kinds]
     return F.concat(*parts)
 
@@ -98,7 +94,8 @@ def _report_items(reports: DataFrame, counting: Counting) -> DataFrame:
     described = with_report_date(reports.where("os_name IS NOT NULL")).withColumns(
         {"crash_group": group.otherwise(NO_SIGNATURE_GROUP), "os_name": os_name, "header": stack_text.header_of("dump")}
     )
-    return described.select("report_date", *GROUP, F.inline(_entries(counting)))
+    with_files = described.withColumn("files", stack_text.module_files(F.col("header")))
+    return with_files.select("report_date", *GROUP, F.inline(_entries(counting)))
 
 
 def daily_counts(reports: DataFrame, counting: Counting = EVERYTHING) -> DataFrame:

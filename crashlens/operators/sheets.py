@@ -53,7 +53,8 @@ def users_behind_reports(reports: DataFrame, raw_adu: DataFrame) -> DataFrame:
 
 
 def _on_one_line(text: str) -> Column:
-    return replace_all(strip(text), {"\r": "", "\n": " | "})
+    flattened = replace_all(strip(text), {"\r": "", "\n": " | "})
+    return F.when(F.col(text).rlike(r"[\t-\r]"), flattened).otherwise(F.trim(text))
 
 
 def daily_extract(

@@ -33,7 +33,8 @@ class Feed:
             filesystem.mkdirs(path)
 
     def deliver(self, rows: DataFrame) -> None:
-        rows.write.mode("append").parquet(self._rows)
+        """Add files to the feed. Short row groups let a batch of few files still spread over all cores."""
+        rows.write.mode("append").option("parquet.block.row.count.limit", 2_000).parquet(self._rows)
 
     def advance_clock(self, moment: datetime) -> None:
         """Declare that every report completed before `moment` has arrived, so that an idle feed's windows close."""
