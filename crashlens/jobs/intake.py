@@ -24,8 +24,8 @@ def read_forms(store: Store, raw: DataFrame) -> DataFrame:
     """The stored crashes, parsed once and without payloads. Those that cannot become reports are quarantined."""
     valid = submissions.valid_submissions(submissions.check_submissions(raw))
     payloads = {name: F.when(F.isnotnull("problem"), F.col(name)) for name in _PAYLOADS}
-    judged = valid.withColumn("problem", forms.rejection_reason()).withColumns(payloads)
-    crashes = materialize(submissions.best_copies(judged))
+    marked = valid.withColumn("problem", forms.rejection_reason()).withColumns(payloads)
+    crashes = materialize(submissions.best_copies(marked))
     quarantine(store, crashes)
     return crashes.drop("problem", *_PAYLOADS)
 

@@ -1,5 +1,5 @@
 -- uses: refresh_url_facts, refresh_signature_windows
-WITH judged(table_name, row_date, expired) AS (
+WITH marked(table_name, row_date, expired) AS (
     SELECT 'reports', date_processed::DATE, DATE '2024-05-15' - date_trunc('week', date_processed)::DATE > 62
     FROM reports
     UNION ALL
@@ -11,5 +11,5 @@ WITH judged(table_name, row_date, expired) AS (
     FROM refresh_signature_windows JOIN product_versions USING (product_version_id)
 )
 SELECT table_name, row_date, count(*) AS rows_before, count(*) FILTER (expired IS NOT TRUE) AS rows_kept
-FROM judged
+FROM marked
 GROUP BY ALL

@@ -101,4 +101,4 @@ def stream_correlation_counts(
     """Keep each day's module, add-on and processor counts per signature current."""
     data, store, feed = _prepare(spark, data_dir, out_dir, "correlation_counts", "reports")
     replay(data.reports, "completed_datetime", feed, reports.count_correlations(feed, store), deliveries)
-    return store[tables.LIVE_CORRELATION_COUNTS].read().drop("batch_id")
+    return reports.live_correlation_counts(store)

@@ -18,6 +18,8 @@ from crashlens.operators.reports import with_report_date
 from crashlens.plans.projection import union_all, with_once
 from crashlens.plans.scratch import cached
 from crashlens.sources import tables
+from crashlens.sources.filesystem import exists
+from crashlens.sources.inputs import no_rows
 from crashlens.sources.store import Store, StoredTable
 from crashlens.streaming.feed import Feed, into_batches, into_files
 
@@ -29,6 +31,9 @@ HANG_PAIR_COLUMNS = """browser_uuid string, plugin_uuid string, hangid string, b
 HANG_SPAN_HOURS = 48
 HANG_PROCESSING_LIMIT = timedelta(days=7)
 NO_SLACK = timedelta()
+RECENT_COUNTS = "recent_correlation_counts"
+# The size of the ring of recent counts. It must not change while a store has counts that are not merged.
+BATCHES_PER_MERGE = 30
 
 
 def _completed_within(limit: timedelta, of: str) -> Column:
@@ -113,25 +118,45 @@ def track_new_signatures(feed: Feed, store: Store, catalog: DataFrame) -> list[D
     return [into_batches(needed, store, "new_signatures", apply)]
 
 
+def _recent_counts(store: Store) -> DataFrame:
+    columns, folder = tables.LIVE_CORRELATION_COUNTS.columns, store.folder(RECENT_COUNTS)
+    if not exists(store.spark, folder):
+        return no_rows(store.spark, columns)
+    return store.spark.read.schema(columns).parquet(folder, recursiveFileLookup=True)
+
+
+def _summed(merged: DataFrame, recent: DataFrame) -> DataFrame:
+    """Merged counts plus the recent ones that they lack. A merged day carries the number of its last batch."""
+    reached = merged.groupBy("report_date").agg(F.max("batch_id").alias("reached"))
+    lacking = recent.join(reached, "report_date", "left").where("batch_id > coalesce(reached, -1)")
+    both = union_all(merged, lacking).groupBy(*tables.LIVE_CORRELATION_COUNTS.key)
+    return both.agg(F.sum("crash_count").alias("crash_count"))
+
+
 def count_correlations(
     feed: Feed, store: Store, counting: correlations.Counting = correlations.EVERYTHING
 ) -> list[DataStreamWriter]:
-    """Add every batch to the stored counts of the days it touches, however old they are.
+    """Keep the counts that `live_correlation_counts` reads, adding a late report to its own day however old that is.
 
-    A day's rows carry the number of the last batch added to them, so a replayed batch passes over the days it
-    has already reached.
+    A batch stores just its own counts, in the next of a ring of folders, so its cost does not grow with the day.
+    When the ring is full it is merged into the day table. Repeating either step after a failure changes nothing.
     """
     table = store[tables.LIVE_CORRELATION_COUNTS]
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        with cached(correlations.daily_counts(batch, counting)) as added:
-            days = table.days_in(added)
-            days -= table.days_in(table.read_days(days).where(F.col("batch_id") >= batch_id))
-            both = union_all(table.read_days(days), added.where(F.col("report_date").isin(sorted(days))))
-            sums = both.groupBy(*table.spec.key).agg(F.sum("crash_count").alias("crash_count"))
-            table.replace(sums.withColumn("batch_id", F.lit(batch_id)), days)
+        slot, number = batch_id % BATCHES_PER_MERGE, {"batch_id": F.lit(batch_id)}
+        own = table.conform(correlations.daily_counts(batch, counting).withColumns(number))
+        own.write.parquet(store.folder(f"{RECENT_COUNTS}/{slot}"), "overwrite")
+        if slot == BATCHES_PER_MERGE - 1:
+            recent = _recent_counts(store)
+            days = table.days_in(recent)
+            table.replace(_summed(table.read_days(days), recent).withColumns(number), days)
 
     needed = with_report_date(feed.stream().where("os_name IS NOT NULL")).select(
         "report_date", "product", "version", "os_name", "os_version", "signature", "reason", "addons", "dump"
     )
     return [into_batches(needed, store, "correlation_counts", apply)]
+
+
+def live_correlation_counts(store: Store) -> DataFrame:
+    return _summed(store[tables.LIVE_CORRELATION_COUNTS].read(), _recent_counts(store))

@@ -130,16 +130,20 @@ def test_a_late_report_revises_a_first_sighting(spark, store, catalog):
     assert values(store[tables.BUILD_SIGHTINGS].read(), "first_report") == [march(5)]
 
 
-def test_a_replayed_batch_is_added_to_the_correlation_counts_once(spark, store, deliver_twice):
+def test_a_replayed_batch_is_added_to_the_correlation_counts_once(spark, store, deliver_twice, monkeypatch):
+    def totals(counts):
+        return [(day.day, n) for day, n in values(counts.where("crash_group IS NULL"), "report_date", "crash_count")]
+
+    monkeypatch.setattr(reports, "BATCHES_PER_MERGE", 2)
     job = Harness(spark, store, "reports", reports.count_correlations)
     job.deliver(report(1, march(5)), report(2, march(20)))
+    assert totals(reports.live_correlation_counts(store)) == [(5, 1), (20, 1)]
     deliver_twice(job, "replace", report(3, march(5)), report(4, march(21)))
-    totals = store[tables.LIVE_CORRELATION_COUNTS].read().where("crash_group IS NULL")
-    assert [(day.day, count) for day, count in values(totals, "report_date", "crash_count")] == [
-        (5, 2),
-        (20, 1),
-        (21, 1),
-    ]
+    assert totals(reports.live_correlation_counts(store)) == [(5, 2), (20, 1), (21, 1)]
+    job.deliver(report(5, march(5)))
+    assert totals(reports.live_correlation_counts(store)) == [(5, 3), (20, 1), (21, 1)]
+    job.deliver(report(6, march(21)))
+    assert totals(store[tables.LIVE_CORRELATION_COUNTS].read()) == [(5, 3), (20, 1), (21, 2)]
 
 
 def test_a_table_is_not_replayed_into_the_same_store_twice(spark, inputs, store):
