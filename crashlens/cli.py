@@ -4,6 +4,7 @@ import argparse
 import importlib
 import inspect
 import json
+import logging
 import pkgutil
 import re
 from collections.abc import Callable, Mapping, Sequence
@@ -109,6 +110,8 @@ def build_parser() -> argparse.ArgumentParser:
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
+    logging.basicConfig(format="%(levelname)s %(message)s")
+    logging.getLogger("crashlens").setLevel(logging.INFO)
     entry_point, condition, result_path = (options.pop(name) for name in ("entry_point", "where", "result"))
     result = entry_point(build_session(), **options).where(condition)
     if result_path:

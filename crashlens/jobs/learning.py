@@ -1,5 +1,7 @@
 """Training, saving and applying the model that predicts a signature from a crash's environment."""
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,6 +9,8 @@ from crashlens.operators import features, learning
 from crashlens.plans.scratch import materialize
 from crashlens.sources.store import Store
 
+log = logging.getLogger(__name__)
+
 
 def _part(store: Store, name: str) -> str:
     return store.folder(f"signature_model/{name}")
@@ -34,12 +38,13 @@ def score(store: Store, described: DataFrame) -> DataFrame:
         return described.selectExpr("uuid", "label", "label AS predicted_label", "0D AS confidence").limit(0)
     matrix = features.feature_matrix(described.where(F.col("label").isin(classes)), read(_part(store, "feature_index")))
     predictions = materialize(learning.predict_labels(matrix, read(_part(store, "weights")), classes))
-    evaluation = predictions.agg(
+    scores = predictions.agg(
         F.count("*").alias("reports"),
         F.avg((F.col("label") == F.col("predicted_label")).cast("int")).alias("accuracy"),
         F.avg((F.col("label") == classes[0]).cast("int")).alias("baseline_accuracy"),
     )
-    evaluation.write.parquet(_part(store, "evaluation"), "overwrite")
+    scores.write.parquet(_part(store, "evaluation"), "overwrite")
+    log.info("the signature model scored %s", evaluation(store))
     return predictions
 
 

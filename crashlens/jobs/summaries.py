@@ -118,6 +118,8 @@ def update_summaries(store: Store, data: Inputs, days: Days, extend_builds: bool
 
     def report_gaps() -> None:
         store[tables.INPUT_GAPS].replace(_input_gaps(reports, data.raw_adu, days))
+        if not store[tables.INPUT_GAPS].read().isEmpty():
+            log.warning("some days lack reports or usage; see %s", store[tables.INPUT_GAPS].path)
 
     def catalog_and_dependants() -> None:
         steps.run("catalog", update_catalog)

@@ -5,6 +5,7 @@ day's folder only after all tasks have succeeded, so a job may read the days tha
 one writer at a time.
 """
 
+import logging
 from collections.abc import Container
 from dataclasses import dataclass
 from datetime import date, datetime
@@ -25,6 +26,8 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # A table without days lives in this one partition, so that it too is swapped in only once it is complete.
 _EDITION, _CURRENT = "edition", "current"
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class TableSpec:
@@ -195,6 +198,8 @@ class Store:
         labelled = rows.select(label.alias("label"), F.lit(weight).alias("weight")).dropna()
         totals = labelled.groupBy("label").agg(F.sum("weight").alias("total"))
         totals.write.mode("overwrite").json(self.folder(f"job_counts/{job}"))
+        if log.isEnabledFor(logging.INFO):
+            log.info("%s counted %s", job, self.counts(job))
 
     def counts(self, job: str) -> dict[str, int]:
         saved = self.spark.read.schema("label string, total bigint").json(self.folder(f"job_counts/{job}"))

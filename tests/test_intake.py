@@ -158,9 +158,9 @@ def test_the_archive_is_read_as_plain_python_reads_it(spark, inputs, store, medi
 
 
 def test_the_archive_is_read_from_a_folder_tree(spark, tmp_path):
-    (tmp_path / "day").mkdir()
+    (tmp_path / "day 1+%").mkdir()
     for name, body in {**ODD_FILES, "README": b"not a document"}.items():
-        (tmp_path / "day" / name).write_bytes(body)
+        (tmp_path / "day 1+%" / name).write_bytes(body)
     loaded = intake.load_processed_archive(spark, "unused", files_dir=str(tmp_path))
     assert values(loaded, "status") == sorted(read_in_python(*file)[1] for file in ODD_FILES.items())
 

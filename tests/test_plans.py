@@ -118,6 +118,13 @@ def test_scratch_tables_lie_in_the_shared_folder(spark, skewed):
     assert all(spark.conf.get("spark.checkpoint.dir") in file for file in skewed.inputFiles())
 
 
+def test_a_local_session_without_a_shared_folder_gets_one(tmp_path, monkeypatch):
+    monkeypatch.setattr("tempfile.tempdir", str(tmp_path))
+    folders = [None]
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append)
+    assert scratch.shared_folder(SimpleNamespace(conf={}, sparkContext=context)).startswith(str(tmp_path))
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
