@@ -19,6 +19,14 @@ def first_position(values: Column, wanted: Column | str | bool) -> Column:
     return F.nullifzero(F.array_position(values, wanted)).cast("int")
 
 
+def distinct_structs(values: Column) -> Column:
+    """Drop repeats by sorting. On structs, `array_distinct` compares every pair."""
+    return bind(
+        F.sort_array(values),
+        lambda ordered: F.filter(ordered, lambda value, at: ~value.eqNullSafe(F.get(ordered, at - 1))),
+    )
+
+
 def look_up(table: Mapping[str, str | None], key: Column) -> Column:
     """The value of `key` in a small table of settings, else null."""
     if not table:

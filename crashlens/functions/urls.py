@@ -3,7 +3,6 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from crashlens.functions.arrays import bind
 from crashlens.functions.text import empty_to_null, strip
 
 # Scheme, domain, and the path up to the first character that starts a query.
@@ -26,12 +25,9 @@ def url_domain(cleaned: Column | str) -> Column:
     return F.regexp_extract(cleaned, _URL, 1)
 
 
-def domain_suffixes(domain: Column) -> Column:
-    """The domain and everything that ends it after a dot: a.b.c, b.c and c."""
-    return bind(
-        F.split(domain, r"\."),
-        lambda labels: F.transform(labels, lambda _, at: F.array_join(F.slice(labels, at + 1, F.size(labels)), ".")),
-    )
+def domain_suffixes(domain: Column, labels: int) -> Column:
+    """The endings of a domain that have up to so many labels: c, b.c and a.b.c."""
+    return F.array_distinct(F.array(*(F.substring_index(domain, ".", -count) for count in range(1, labels + 1))))
 
 
 def masked_url(url: Column) -> Column:

@@ -17,9 +17,12 @@ RESOLUTION_ORDER = ("", "WORKSFORME", "WONTFIX", "DUPLICATE", "INVALID", "FIXED"
 
 def latest_states(feed: DataFrame) -> DataFrame:
     """Each bug as last fetched, with the distinct `signatures` in its closed [@ ... ] markers."""
-    markers = F.regexp_extract_all(null_to_empty("cf_crash_signature"), F.lit(r"\[@([^\]]*)\]"), 1)
+    # An unclosed marker is matched too and then dropped, so that the text after it is not searched again and again.
+    opened = F.regexp_extract_all(null_to_empty("cf_crash_signature"), F.lit(r"\[@([^\]]*\]?)"), 1)
+    closed = F.filter(opened, lambda marker: marker.endswith("]"))
+    named = F.transform(closed, lambda marker: strip(F.substring_index(marker, "]", 1)))
     latest = best_per_key(feed, ["bug_id"], [F.desc("fetched_at")])
-    return with_once(latest, signatures=F.array_distinct(F.transform(markers, strip))).drop("cf_crash_signature")
+    return with_once(latest, signatures=F.array_distinct(named)).drop("cf_crash_signature")
 
 
 def links_of(states: DataFrame, reports: DataFrame) -> DataFrame:

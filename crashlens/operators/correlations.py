@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crashlens.functions import stack_text
+from crashlens.functions.arrays import distinct_structs
 from crashlens.functions.ratios import wide
 from crashlens.functions.text import has_content, null_to_empty
 from crashlens.functions.times import ALL_DAYS, Days
@@ -55,17 +56,12 @@ def _module_versions(header: Column, files: Column) -> Column:
     """Only Windows modules state a version; elsewhere the debug id tells their builds apart."""
     stated, debug_ids = (stack_text.module_values(header, field) for field in ("module_version", "debug_id"))
     versions = F.when(F.col("os_name").startswith("Win"), stated).otherwise(debug_ids)
-    # Spark finds repeats among texts by hashing, but among structs by comparing every pair.
-    pairs = F.zip_with(files, versions, lambda file, version: F.concat_ws("|", file, version))
-    return F.transform(
-        F.array_distinct(pairs),
-        lambda pair: _entry("module", F.substring_index(pair, "|", 1), F.substring_index(pair, "|", -1)),
-    )
+    return distinct_structs(F.zip_with(files, versions, lambda file, version: _entry("module", file, version)))
 
 
 def _addon_versions(addons: Column) -> Column:
     named = F.filter(addons, lambda addon: addon["addon_id"].isNotNull())
-    return F.array_distinct(
+    return distinct_structs(
         F.transform(named, lambda addon: _entry("addon", addon["addon_id"], null_to_empty(addon["addon_version"])))
     )
 

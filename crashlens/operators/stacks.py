@@ -68,7 +68,7 @@ def extract_frames(rows: DataFrame, lookups: DataFrame, text: str = "stack_text"
         .join(broadcast_if_small(templates), "_server", "left")
         .withColumns(
             {
-                "short_name": F.regexp_replace("function_name", r"(?s)\(.*\)", ""),
+                "short_name": F.regexp_replace("function_name", r"(?s)\A([^(]*+)\(.*\)", "$1"),
                 "source_file": F.when(F.isnull("_server"), F.substring_index("source_path", "/", -1)).otherwise(file),
                 "source_link": replace_all(F.col("_template"), fillings),
             }

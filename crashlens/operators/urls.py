@@ -41,7 +41,8 @@ def _totals(facts: DataFrame, *keys: str) -> DataFrame:
 def _with_site(rows: DataFrame, key: list[str], sites: DataFrame) -> DataFrame:
     """Add the longest ranked site that is, or ends, the row's `url_domain`; null without one."""
     ranked = sites.selectExpr("site_domain AS suffix", "site_domain", "site_rank")
-    suffixes = rows.withColumn("suffix", F.explode(domain_suffixes(F.col("url_domain"))))
+    most_labels = sites.agg(F.max(F.size(F.split("site_domain", r"\.")))).first()[0] or 1
+    suffixes = rows.withColumn("suffix", F.explode(domain_suffixes(F.col("url_domain"), most_labels)))
     candidates = suffixes.join(broadcast_if_small(ranked), "suffix", "left")
     return best_per_key(candidates, key, [F.length("site_domain").desc_nulls_last()]).drop("suffix")
 
