@@ -1,12 +1,16 @@
 """Following links to any depth, in a number of passes that grows with the logarithm of the depth."""
 
+import pyarrow
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crashlens.plans.joins import with_group_summary
-from crashlens.plans.scratch import materialize
+from crashlens.plans.joins import join_salted, with_group_summary
+from crashlens.plans.scratch import keeping_only_result, materialize
 
+EDGES_PER_TASK = 500_000
 
+
+@keeping_only_result
 def chain_roots(links: DataFrame) -> DataFrame:
     """For each `node` of a forest of (`node`, `parent`) links, its `root` and the number of `hops` to it.
 
@@ -21,7 +25,7 @@ def chain_roots(links: DataFrame) -> DataFrame:
             raise ValueError(f"{still_open} links lead into a cycle")
         onward = finished.union(unfinished).toDF("root", "next_root", "next_hops", "next_finished")
         latest = materialize(
-            unfinished.join(onward, "root", "left").selectExpr(
+            join_salted(unfinished, onward, ["root"], "node", "left").selectExpr(
                 "node",
                 "coalesce(next_root, root) AS root",
                 "hops + coalesce(next_hops, 0) AS hops",
@@ -32,26 +36,36 @@ def chain_roots(links: DataFrame) -> DataFrame:
     return finished.drop("finished")
 
 
-def _contract_batches(edges: DataFrame) -> DataFrame:
-    """Replace what is connected within one Arrow batch by a star, as a combiner would before a shuffle."""
+@keeping_only_result
+def _contracted(edges: DataFrame, edges_per_task: int) -> DataFrame:
+    """Replace what is connected within one task by a star, as a combiner would before a shuffle."""
 
     def contract(batches):
-        for batch in batches:
-            parents = {}
+        parents = {}
+
+        def find(node):
+            while (parent := parents.get(node, node)) != node:
+                parents[node] = node = parents.get(parent, parent)
+            return node
 
-            def find(node, parents=parents):
-                while (parent := parents.get(node, node)) != node:
-                    parents[node] = node = parents.get(parent, parent)
-                return node
+        def stars(schema):
+            members = list(parents)
+            centres = [find(node) for node in members]
+            parents.clear()
+            return pyarrow.record_batch([members, centres], schema=schema)
 
+        for batch in batches:
             for ends in zip(*batch.to_pydict().values(), strict=True):
                 low, high = sorted(map(find, ends))
                 if low != high:
                     parents[high] = low
-            members = list(parents)
-            yield batch.from_pydict({"node": members, "other": [find(node) for node in members]}, batch.schema)
+            if len(parents) >= edges_per_task:
+                yield stars(batch.schema)
+        if parents:
+            yield stars(batch.schema)
 
-    return edges.mapInArrow(contract, edges.schema)
+    stored = materialize(edges)
+    return stored.coalesce(stored.count() // edges_per_task + 1).mapInArrow(contract, stored.schema)
 
 
 def _with_smallest_neighbour(edges: DataFrame) -> DataFrame:
@@ -74,12 +88,12 @@ def _is_star_forest(edges: DataFrame) -> bool:
     return ends.groupBy("node").agg(F.expr("any(is_leaf) AND count(*) > 1").alias("inner")).where("inner").isEmpty()
 
 
-def smallest_connected(edges: DataFrame) -> DataFrame:
+def smallest_connected(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """For the two-column undirected edges, each `node` with the `smallest` node it can reach, if that is another.
 
     Alternates the two steps of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014).
     """
-    edges = materialize(_contract_batches(edges.toDF("node", "other").distinct()))
+    edges = _contracted(edges.toDF("node", "other"), edges_per_task)
     while not _is_star_forest(edges):
-        edges = materialize(_contract_batches(_small_star(_large_star(edges))))
+        edges = _contracted(_small_star(_large_star(edges)), edges_per_task)
     return edges.toDF("node", "smallest")

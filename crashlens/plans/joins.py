@@ -5,20 +5,45 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BROADCAST_BYTES = 8 * 2**20
+from crashlens.plans.scratch import materialize
 
+BROADCAST_SETTING = "spark.crashlens.broadcastBytes"
+
+_DEFAULT_BROADCAST_BYTES = 8 * 2**20
 _SALTS = 64  # one bit each in a bigint
 
 
-def broadcast_if_small(rows: DataFrame, limit: int = BROADCAST_BYTES) -> DataFrame:
-    """Mark a lookup table for broadcast if what it is read from is small; a larger one is joined by a shuffle.
+def _broadcast_limit(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
 
-    This spares the large side a shuffle on a few hot keys, also where automatic broadcasts are turned off. The rows
-    must not be many times the size of their source.
-    """
+
+def _has_small_source(rows: DataFrame) -> bool:
     sources = rows._jdf.queryExecution().analyzed().collectLeaves()
     size = sum(sources.apply(number).computeStats().sizeInBytes() for number in range(sources.size()))
-    return F.broadcast(rows) if size <= limit else rows
+    return size <= _broadcast_limit(rows)
+
+
+def _fits_broadcast(stored: DataFrame) -> bool:
+    """Whether a stored table is small once unpacked. Only a table with small files is read to find out."""
+    if not _has_small_source(stored):
+        return False
+    row_bytes = F.octet_length(F.struct("*").cast("string")) + 8 * len(stored.columns)
+    return (stored.agg(F.sum(row_bytes)).first()[0] or 0) <= _broadcast_limit(stored)
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Mark a table that does not grow, such as the catalog, for broadcast if what it is read from is small.
+
+    This spares the large side a shuffle on a few hot keys, also where automatic broadcasts are turned off. File sizes
+    say little about a table that grows with the data: use `broadcast_if_measured_small` or `join_lookup` for those.
+    """
+    return F.broadcast(rows) if _has_small_source(rows) else rows
+
+
+def broadcast_if_measured_small(rows: DataFrame) -> DataFrame:
+    """Store the rows and measure them unpacked. Mark them for broadcast if small, and for a shuffle if not."""
+    stored = materialize(rows)
+    return stored.hint("broadcast" if _fits_broadcast(stored) else "merge")
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -55,8 +80,16 @@ def with_group_summary(
     return salted.join(_summary_per_salt(salted, keys, summaries, having), [*keys, "_salt"]).drop("_salt")
 
 
-def join_salted(left: DataFrame, right: DataFrame, keys: Sequence[str], member: str) -> DataFrame:
-    """An inner join that spreads a key which is hot on the left side over tasks, by that side's `member`."""
+def join_salted(left: DataFrame, right: DataFrame, keys: Sequence[str], member: str, how: str = "inner") -> DataFrame:
+    """An inner or left join that spreads a key which is hot on the left side over tasks, by that side's `member`."""
     salted = _salted(left, member)
     copies = right.join(_summary_per_salt(salted, keys, {}), list(keys))
-    return salted.join(copies, [*keys, "_salt"]).drop("_salt")
+    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+
+
+def join_lookup(left: DataFrame, lookup: DataFrame, keys: Sequence[str], member: str, how: str = "inner") -> DataFrame:
+    """Join rows with hot keys to a table that grows: by broadcast while it measures small, and salted beyond that."""
+    stored = materialize(lookup)
+    if _fits_broadcast(stored):
+        return left.join(F.broadcast(stored), list(keys), how)
+    return join_salted(left, stored.hint("merge"), keys, member, how)

@@ -1,26 +1,27 @@
 """Intermediate results that survive the loss of executors."""
 
-import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
 from crashlens.session import is_local
 from crashlens.sources.filesystem import locate
 
+_scope: ContextVar[list[tuple[SparkSession, str]] | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by `spark.checkpoint.dir`. Only a local session may do without the setting."""
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder:
+    """The folder named by `spark.checkpoint.dir`, or else the working folder of the session's default file system."""
+    if folder := spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir():
         return folder
-    if not is_local(spark):
+    filesystem, path = locate(spark, spark._jsc.hadoopConfiguration().get("hadoop.tmp.dir"))
+    if filesystem.getScheme() == "file" and not is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="crashlens-"))
-    return context.getCheckpointDir()
+    return path.toString()
 
 
 def new_folder(spark: SparkSession) -> str:
@@ -32,16 +33,51 @@ def new_folder(spark: SparkSession) -> str:
     return folder
 
 
+def _scratch_folder(spark: SparkSession) -> str:
+    folder = new_folder(spark)
+    if (made := _scope.get()) is not None:
+        made.append((spark, folder))
+    return folder
+
+
+def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.mode("append").parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once into a scratch table and read that.
+    """Compute the rows once into a scratch table and read that, which cuts their lineage.
 
-    This cuts the lineage, and it tells Spark their true size: a later join broadcasts them only if they are
-    small, and can split hot keys if they are not.
+    The table lasts until the enclosing `scratch_scope` ends, or without one until the application does.
     """
-    spark = rows.sparkSession
-    folder = new_folder(spark)
-    rows.write.mode("append").parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return _write_and_read(rows, _scratch_folder(rows.sparkSession))
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the tables that `materialize` makes within a block, or a decorated job, when that ends."""
+    made = []
+    token = _scope.set(made)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        for spark, folder in made:
+            filesystem, path = locate(spark, folder)
+            filesystem.delete(path, True)
+            filesystem.cancelDeleteOnExit(path)
+
+
+def keeping_only_result(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make an operator store its result and then remove the scratch tables that led to it."""
+
+    @wraps(operator)
+    def run(rows: DataFrame, *arguments, **options) -> DataFrame:
+        folder = _scratch_folder(rows.sparkSession)
+        with scratch_scope():
+            return _write_and_read(operator(rows, *arguments, **options), folder)
+
+    return run
 
 
 @contextmanager

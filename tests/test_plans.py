@@ -1,5 +1,6 @@
 """The skew-safe patterns against plain Python, with settings that force them to split small inputs."""
 
+import os
 from collections import Counter
 from itertools import accumulate, pairwise
 from random import Random
@@ -9,7 +10,7 @@ import numpy
 import pytest
 from pyspark.sql import functions as F
 
-from crashlens.plans import graphs, joins, quantiles, ranking, running, scratch
+from crashlens.plans import actions, graphs, joins, quantiles, ranking, running, scratch
 from crashlens.session import overridden
 from tests.rows import table, values
 
@@ -106,26 +107,51 @@ def test_a_cycle_of_links_is_reported(spark):
         graphs.chain_roots(table(spark, "node int, parent int", [(1, 2), (2, 1)]))
 
 
-def test_components_of_a_long_path_a_star_and_a_ring(spark):
+@pytest.mark.parametrize("edges_per_task", [20, graphs.EDGES_PER_TASK])
+def test_components_of_a_long_path_a_star_and_a_ring(spark, edges_per_task):
     nodes = Random(3).sample(range(1000), 100)
     path, star, ring = nodes[:60], nodes[60:90], nodes[90:]
     edges = [*pairwise(path), *((star[0], leaf) for leaf in star), *pairwise([*ring, ring[0]]), (5000, 5000)]
     expected = {node: min(part) for part in (path, star, ring) for node in part if node != min(part)}
-    assert dict(values(graphs.smallest_connected(table(spark, "a int, b int", edges)))) == expected
+    assert dict(values(graphs.smallest_connected(table(spark, "a int, b int", edges), edges_per_task))) == expected
 
 
 def test_scratch_tables_lie_in_the_shared_folder(spark, skewed):
     assert all(spark.conf.get("spark.checkpoint.dir") in file for file in skewed.inputFiles())
 
 
-def test_a_local_session_without_a_shared_folder_gets_one(tmp_path, monkeypatch):
-    monkeypatch.setattr("tempfile.tempdir", str(tmp_path))
-    folders = [None]
-    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append)
-    assert scratch.shared_folder(SimpleNamespace(conf={}, sparkContext=context)).startswith(str(tmp_path))
+def without_shared_folder(spark, master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+    return SimpleNamespace(conf={}, sparkContext=context, _jvm=spark._jvm, _jsc=spark._jsc)
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+def test_a_local_session_without_a_shared_folder_uses_its_default_file_system(spark):
+    folder = scratch.shared_folder(without_shared_folder(spark, "local[2]"))
+    assert folder == "file:" + spark._jsc.hadoopConfiguration().get("hadoop.tmp.dir")
+
+
+def test_a_cluster_on_local_disks_must_name_its_shared_folder(spark):
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        scratch.shared_folder(cluster)
+        scratch.shared_folder(without_shared_folder(spark, "yarn"))
+
+
+def test_an_operator_leaves_only_its_result_and_a_scope_leaves_nothing(spark):
+    def folders():
+        return set(os.listdir(spark.conf.get("spark.checkpoint.dir")))
+
+    doubled = scratch.keeping_only_result(lambda rows: scratch.materialize(rows).selectExpr("2 * id AS id"))
+    before = folders()
+    with scratch.scratch_scope():
+        assert values(doubled(spark.range(2))) == [(0,), (2,)]
+        assert len(folders() - before) == 1
+        actions.run_together(spark, lambda: scratch.materialize(spark.range(1)))
+    assert folders() == before
+
+
+def test_a_table_that_only_compresses_well_is_not_broadcast(spark):
+    def plan(lookup):
+        return spark.range(10**7).join(lookup, "id")._jdf.queryExecution().executedPlan().toString()
+
+    bulky = spark.range(0, 100, 1, 1).selectExpr("id", "repeat('x', 100000) AS text")
+    assert "Broadcast" not in plan(joins.broadcast_if_measured_small(bulky))
+    assert "Broadcast" in plan(joins.broadcast_if_measured_small(bulky.limit(3)))
