@@ -8,14 +8,29 @@ to the environment variable TOKENIZER_DIR.
 import os
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crashlens.llm import bpe, exact_dedup, main_text, sharding, token_files
+from crashlens.llm import (
+    bpe,
+    decontamination,
+    exact_dedup,
+    main_text,
+    near_dedup,
+    pii,
+    quality,
+    sharding,
+    token_files,
+    toxicity,
+)
 from crashlens.llm.columns import whole_text
+from crashlens.llm.training import fold
 from crashlens.plans.scratch import new_folder
 from crashlens.sources.inputs import table_path
 
+QUALITY_THRESHOLD = 0.3
+TRIAL_KEY = "public key for trial runs"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
@@ -25,6 +40,23 @@ def _vocabulary_file(name: str, tokenizer_dir: str | None) -> Path:
     return Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
 
 
+def _with_verdict(scored: DataFrame, held_out: Column, threshold: float) -> DataFrame:
+    predicted = (F.col("score") >= threshold).cast("int")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"), *scored.columns[2:])
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its group of near duplicates, and whether it is the one that stays."""
+    return near_dedup.mark_near_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probability of being good. A fifth of the labels is held out, for measuring the network."""
+    docs, held_out = read_table(spark, data_dir, "documents"), fold(5) == 0
+    network = quality.train_quality_network(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    return _with_verdict(quality.score_quality(docs, network), held_out, QUALITY_THRESHOLD)
+
+
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the one that stays of its identical texts, and the number of those."""
     return exact_dedup.mark_exact_duplicates(read_table(spark, data_dir, "documents"))
@@ -59,12 +91,34 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     return tokenized(read_table(spark, data_dir, "documents"), tokenizer_dir).drop("token_ids")
 
 
+def _held_out_from_toxicity() -> Column:
+    return fold(3) == 1
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
+    """The model of the folder's labelled documents. A third of the labels is held out, for measuring it."""
+    labels = read_table(spark, data_dir, "labels").where(~_held_out_from_toxicity())
+    return toxicity.train_toxicity_model(read_table(spark, data_dir, "documents"), labels)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probability of being toxic, and where its offending sentences are."""
+    scored = toxicity.score_toxicity(read_table(spark, data_dir, "documents"), toxicity_model(spark, data_dir))
+    return _with_verdict(scored, _held_out_from_toxicity(), toxicity.THRESHOLD)
+
+
 def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page's main text and its length in code points."""
     articles = main_text.extract_main_text(read_table(spark, data_dir, "pages"))
     return articles.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
+def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every copy of a benchmark item in a document, with its place and similarity."""
+    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return decontamination.find_benchmark_passages(docs, benchmark)
+
+
 def shuffled_shards(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, shards: int = 40, seed: int = 0
 ) -> DataFrame:
@@ -79,3 +133,9 @@ def shuffled_shards(
         "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def surrogate_texts(spark: SparkSession, data_dir: str, key: str = TRIAL_KEY) -> DataFrame:
+    """Every document's text with surrogates for personal data. Pass a secret `key` for anything that is published."""
+    rewritten = pii.replace_personal_data(read_table(spark, data_dir, "documents"), key.encode())
+    return rewritten.selectExpr("doc_id", "text", "bigint(size(entities)) AS n_entities", "entities")
