@@ -108,25 +108,31 @@ def _smoothed_path_scores(blocks: Sequence[Block], scores: Sequence[float]) -> d
     return smoothed
 
 
+def _is_navigation(block: Block) -> bool:
+    """A menu's items can share their path with a list in the article, but they are little else than links."""
+    return block.link_share > _MAX_LINK_SHARE and block.element.tag not in ("p", *HEADINGS)
+
+
 def main_blocks(html: str, threshold: float = THRESHOLD) -> list[str]:
     """The texts of the page's content blocks, in page order."""
     blocks, elements = read_blocks(html)
     weights = _markup_weights(blocks, elements)
     scores = _fused_scores(blocks, weights)
-    if not any(scores):
+    path_scores, bar = _smoothed_path_scores(blocks, scores), threshold * max(scores, default=0)
+    chosen = {
+        place
+        for place, block in enumerate(blocks)
+        if scores[place] and path_scores[block.element.path] >= bar and not _is_navigation(block)
+    }
+    if not chosen:
         return []
-    path_scores, bar = _smoothed_path_scores(blocks, scores), threshold * max(scores)
-    chosen = {place for place, block in enumerate(blocks) if scores[place] and path_scores[block.element.path] >= bar}
     first, last = min(chosen), max(chosen)
     container = _common_ancestor(blocks[first].element, blocks[last].element)
     while container.parent and container.end - container.first == 1 and container.tag not in _ARTICLE_TAGS:
         container = container.parent
     among = range(container.first, container.end) if container.parent else range(first, last + 1)
-    return [
-        blocks[place].text
-        for place in among
-        if place in chosen or weights[place] == 1 and blocks[place].link_share <= _MAX_LINK_SHARE
-    ]
+    chosen.update(place for place in among if weights[place] == 1 and not _is_navigation(blocks[place]))
+    return [blocks[place].text for place in sorted(chosen)]
 
 
 def extract_main_text(
