@@ -27,9 +27,11 @@ def parse_object(text: Column, fields: Iterable[str]) -> Column:
     """
     schema = ArrayType(StructType([StructField(name, StringType()) for name in (*fields, _END_MARK)]))
     numbers_quoted = F.regexp_replace(text, _NUMBER_AFTER_KEY, '":"$1"')
-    # The mark is the array's second element only if the text held one value and nothing after it.
-    marked = F.concat(F.lit("["), numbers_quoted, F.lit(f',{{"{_END_MARK}":""}}]'))
+    # The mark is the array's second element only if the text held one value and nothing after it. A text cannot forge
+    # the mark, since that is its own digest.
+    digest = F.md5(text)
+    marked = F.concat(F.lit("["), numbers_quoted, F.lit(f',{{"{_END_MARK}":"'), digest, F.lit('"}]'))
     return bind(
         F.from_json(marked, schema, STRICT_JSON),
-        lambda values: F.when(F.get(values, 1)[_END_MARK].isNotNull() & (F.size(values) == 2), F.get(values, 0)),
+        lambda values: F.when((F.get(values, 1)[_END_MARK] == digest) & (F.size(values) == 2), F.get(values, 0)),
     )

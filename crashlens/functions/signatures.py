@@ -4,10 +4,10 @@ import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crashlens.functions.arrays import bind, first_position, look_up
+from crashlens.functions.arrays import bind, first_position
 from crashlens.functions.stack_text import frame_field, header_field, header_lines, split_fields
 from crashlens.functions.text import any_of, empty_to_null, null_to_empty, replace_all
 
@@ -31,14 +31,14 @@ class SignatureRules:
     prefix: frames too common to stand alone, so that the next frame is added.
     line_number: functions so large that their source line is part of the name.
     sentinels: frames at which a signature starts, each with a frame that must be present too, or None.
-    flash_versions: the Flash version of each debug id, for modules that state none.
+    flash_builds: a table of the Flash `version` of each `debug_id`, for modules that state none.
     """
 
     irrelevant: Sequence[str] = ()
     prefix: Sequence[str] = ()
     line_number: Sequence[str] = ()
     sentinels: Mapping[str, str | None] = field(default_factory=dict)
-    flash_versions: Mapping[str, str] = field(default_factory=dict)
+    flash_builds: DataFrame | None = field(default=None, compare=False)
     double_quotes: bool = True
 
 
@@ -108,18 +108,19 @@ def signature_of(names: Column, is_hang: Column, rules: SignatureRules) -> Colum
     return bind(F.concat(F.when(is_hang, "hang | ").otherwise(""), F.array_join(taken, " | ")), finish)
 
 
-def flash_version(header: Column, rules: SignatureRules) -> Column:
-    """The version of the first Flash module that reveals one in its version field, file name or debug id."""
+def flash_modules(header: Column) -> Column:
+    """Each Flash module's `debug_id`, and the version `stated` in its version field or file name."""
 
-    def version(fields: Column) -> Column:
+    def describe(fields: Column) -> Column:
         file = header_field(fields, 0)
-        found = F.coalesce(
+        stated = F.coalesce(
             header_field(fields, 1),
             empty_to_null(F.regexp_extract(file, _FLASH_MODULE, 1)),
             empty_to_null(F.regexp_extract(file, _FLASH_MODULE, 3)),
-            look_up(rules.flash_versions, header_field(fields, 3)),
         )
-        return F.when(file.rlike(_FLASH_MODULE), found)
+        return F.when(
+            file.rlike(_FLASH_MODULE), F.struct(header_field(fields, 3).alias("debug_id"), stated.alias("stated"))
+        )
 
     candidates = F.transform(header_lines(header, "Module", _FLASH_MODULE_START), split_fields)
-    return F.coalesce(F.get(F.array_compact(F.transform(candidates, version)), 0), F.lit(NO_FLASH))
+    return F.array_compact(F.transform(candidates, describe))

@@ -81,6 +81,12 @@ def cpu_kind(header: Column) -> Column:
     return bind(last_header_fields(header, "CPU"), describe)
 
 
+def module_columns(fields: Column | str) -> dict[str, Column]:
+    """The fields of a module line by name, and `is_main`."""
+    columns = {name: header_field(fields, index) for index, name in enumerate(MODULE_FIELDS)}
+    return columns | {"is_main": header_field(fields, len(MODULE_FIELDS)).eqNullSafe("1")}
+
+
 def module_files(header: Column) -> Column:
     """The file names of the modules that have one, in text order."""
     return F.array_remove(F.transform(header, lambda line: F.regexp_extract(line, _MODULE_FILE, 1)), "")
@@ -111,6 +117,12 @@ def frame_field(fields: Column | str, name: str) -> Column:
     return F.rtrim(value, white_space) if name == FRAME_FIELDS[-1] else value
 
 
+def frame_columns(fields: Column | str) -> dict[str, Column]:
+    """The typed fields of a frame line by name, null where empty."""
+    columns = {name: empty_to_null(frame_field(fields, name)) for name in FRAME_FIELDS}
+    return columns | {name: columns[name].cast("int") for name in ("thread_num", "frame_num")}
+
+
 def frame_threads(frames: Column) -> Column:
     """The thread number of each frame line."""
     return F.transform(frames, lambda line: F.substring_index(line, "|", 1).cast("int"))

@@ -21,6 +21,11 @@ def as_utc(moment: date | datetime) -> datetime:
     return moment.astimezone(UTC) if moment.tzinfo else moment.replace(tzinfo=UTC)
 
 
+def floor_time(moment: datetime, step: timedelta) -> datetime:
+    """The last multiple of `step` since the epoch that is not after the moment."""
+    return as_utc(moment) - (as_utc(moment) - EPOCH) % step
+
+
 @dataclass(frozen=True)
 class Days:
     """A range of UTC days, both ends included. An end that is None is open."""

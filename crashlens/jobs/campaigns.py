@@ -1,4 +1,4 @@
-"""Creating a mailing."""
+"""Creating a mailing, and following what people choose at its unsubscribe links."""
 
 from dataclasses import asdict
 
@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from crashlens.operators import campaigns
 from crashlens.operators.campaigns import Campaign
 from crashlens.plans.actions import run_together
-from crashlens.plans.scratch import materialize
+from crashlens.plans.joins import join_lookup
+from crashlens.plans.ranking import best_per_key
+from crashlens.plans.scratch import materialize, scratch_scope
 from crashlens.sources import tables
 from crashlens.sources.store import Store
 
@@ -35,3 +37,25 @@ def create_campaign(store: Store, reports: DataFrame, initial: DataFrame, campai
     )
     contact_table.replace(enrolled)
     return messages
+
+
+@scratch_scope()
+def apply_visits(store: Store, visits: DataFrame, initial: DataFrame) -> None:
+    """Add the visits that send a status to the stored changes, and set the contacts' statuses from all of those.
+
+    Since every run decides from the whole record, neither the order of runs nor a repeat matters. Visits whose token
+    is missing or unknown are set aside as well.
+    """
+    changes, contact_table = store[tables.SUBSCRIPTION_CHANGES], store[tables.CONTACTS]
+    contacts = contact_table.read_or(initial)
+    sent = materialize(best_per_key(visits.where("status != ''"), ["visit_id"]))
+    tokens = contacts.selectExpr("subscribe_token AS token").where("token != ''").distinct()
+    unusable = join_lookup(sent, tokens, ["token"], "visit_id", "left_anti").withColumn(
+        "reason", F.expr("if(token != '', 'unknown token', 'missing token')")
+    )
+    run_together(
+        store.spark,
+        lambda: changes.append_new(sent.where("token != ''")),
+        lambda: store[tables.REJECTED_VISITS].append_new(unusable),
+    )
+    contact_table.replace(campaigns.with_choices(contacts, campaigns.latest_choices(changes.read())))

@@ -13,12 +13,10 @@ from crashlens.sources import tables
 from crashlens.sources.store import Store
 
 
-def add_feed_versions(
-    store: Store, releases: DataFrame, lookups: DataFrame, initial: DataFrame, extend_builds: bool = True
-) -> DataFrame:
-    """Add and return the versions that release builds reveal. With `extend_builds`, known ones gain new builds."""
+def add_feed_versions(store: Store, releases: DataFrame, lookups: DataFrame, initial: DataFrame) -> DataFrame:
+    """Add and return the versions that release builds reveal. Known versions gain their new builds."""
     known, found = store[tables.CATALOG].read_or(initial), catalog.feed_versions(releases, lookups)
-    merged = materialize(catalog.merge_feed_versions(known, found, extend_builds))
+    merged = materialize(catalog.merge_feed_versions(known, found))
     store[tables.CATALOG].replace(merged)
     return merged.where("is_new")
 

@@ -1,26 +1,23 @@
 """Jobs that keep the window, URL, duplicate and first-sighting tables up to date."""
 
-from datetime import date, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crashlens.functions.times import DAY, EPOCH, MICROSECOND, Days, as_utc, utc_day, week_start
-from crashlens.operators import facts, signatures, urls
-from crashlens.operators.reports import submitted_between, submitted_on
+from crashlens.functions.times import DAY, MICROSECOND, Days, as_utc, floor_time, utc_day, week_start
+from crashlens.operators import duplicates, facts, signatures, urls
+from crashlens.operators.reports import submitted_between, submitted_on, timed_by, with_report_date
 from crashlens.plans.actions import latest_time, run_together
-from crashlens.plans.scratch import cached, materialize
+from crashlens.plans.scratch import materialize, scratch_scope
 from crashlens.sources import tables
 from crashlens.sources.store import Store, StoredTable
 
+FIRST_LOOK_BACK = 4 * DAY
 URL_TABLES = {tables.URL_COUNTS: "signature IS NULL", tables.URL_SIGNATURE_COUNTS: "signature IS NOT NULL"}
 
 
-def _window_start(moment: datetime, size: timedelta) -> datetime:
-    return moment - (moment - EPOCH) % size
-
-
 def settled_windows(
     reports: DataFrame,
     catalog: DataFrame,
@@ -30,8 +27,8 @@ def settled_windows(
 ) -> DataFrame:
     """The counts of the windows from the one that holds `start` to the last that has settled at `as_of`."""
     facts.check_window_size(size)
-    end = _window_start(as_utc(as_of) - facts.SETTLING_TIME, size)
-    due = submitted_between(reports, start and _window_start(as_utc(start), size), end - MICROSECOND)
+    end = floor_time(as_utc(as_of) - facts.SETTLING_TIME, size)
+    due = submitted_between(reports, start and floor_time(start, size), end - MICROSECOND)
     return facts.count_windows(facts.windowed_reports(due, catalog, size), size)
 
 
@@ -41,14 +38,31 @@ def refresh_windows(
     catalog: DataFrame,
     as_of: datetime,
     size: timedelta = facts.SIGNATURE_WINDOW,
-    look_back: timedelta | None = 4 * DAY,
+    look_back: timedelta | None = FIRST_LOOK_BACK,
+    by_crash_time: bool = False,
 ) -> None:
-    """Add the settled windows after the last stored one. A first run goes `look_back` back, or all the way for None."""
-    table = store[tables.SIGNATURE_WINDOWS]
-    start = latest_time(table.read(), "window_end") or (None if look_back is None else as_utc(as_of) - look_back)
-    table.append(settled_windows(reports, catalog, as_of, start, size))
+    """Add the settled windows after the last stored one. A first run goes `look_back` back, or all the way for None.
+
+    A store keeps windows of one size and clock. A report can arrive any time after its crash, so windows
+    `by_crash_time` are all counted again in each run.
+    """
+    facts.check_window_size(size)
+    clock = "crash" if by_crash_time else "submission"
+    store.pin_setting("window_grain", f"{size.total_seconds():.0f}_seconds_of_{clock}_time")
+    table, start = store[tables.SIGNATURE_WINDOWS], None if look_back is None else as_utc(as_of) - look_back
+    if by_crash_time:
+        if start and (first_day := table.read().agg(F.min("report_date")).first()[0]):
+            start = min(start, as_utc(first_day))
+        table.replace(settled_windows(timed_by(reports, F.col("client_crash_date")), catalog, as_of, start, size))
+    else:
+        table.append(settled_windows(reports, catalog, as_of, latest_time(table.read(), "window_end") or start, size))
 
 
+def _last_settled_day(moment: datetime) -> date:
+    return (as_utc(moment) - facts.SETTLING_TIME).date() - DAY
+
+
+@scratch_scope()
 def refresh_url_facts(
     store: Store,
     reports: DataFrame,
@@ -56,23 +70,42 @@ def refresh_url_facts(
     first_day: date | None = None,
     last_day: date | None = None,
     urls_per_day: int = 500,
+    as_of: datetime | None = None,
 ) -> None:
-    """Replace the URL facts of some days. Without `first_day`, start after the last day that both tables have."""
-    if not first_day and all(store[spec].exists() for spec in URL_TABLES):
-        reached = [store[spec].read().agg(F.max("report_date")).first()[0] for spec in URL_TABLES]
-        first_day = min(reached) + DAY if all(reached) else None
-        if first_day and last_day and first_day > last_day:
-            return
+    """Replace the URL facts of some days. Without `first_day`, start after the last day that was stored settled.
+
+    With `as_of`, only the days settled by then are stored. Without it the latest report tells the time, and a day that
+    is still open is stored for now and counted again by the next run.
+    """
+    reached = store.progress("url_facts")
+    next_day = reached and reached.date() + DAY
+    if as_of:
+        last_day = min(last_day or date.max, _last_settled_day(as_of))
+    if (first_day := first_day or next_day) and last_day and first_day > last_day:
+        return
     days = Days(first_day, last_day)
     rows = materialize(urls.url_facts(submitted_on(reports, days), catalog, urls_per_day))
     writes = (partial(store[spec].replace, rows.where(own_rows), days) for spec, own_rows in URL_TABLES.items())
     run_together(store.spark, *writes)
+    now = as_of or latest_time(submitted_on(reports, Days(first_day)), "date_processed")
+    if now and not (next_day and first_day > next_day):
+        settled = _last_settled_day(min(as_utc(now), datetime.now(UTC)))
+        store.save_progress("url_facts", as_utc(min(last_day or date.max, settled)))
+
+
+@scratch_scope()
+def store_duplicates(store: Store, reports: DataFrame, start: datetime | None, end: datetime | None) -> None:
+    """Add the duplicates of the windows that end in a range. Stored rows win, and only their own days are read."""
+    table, found = store[tables.DUPLICATES], with_report_date(duplicates.find_duplicates(reports, start, end))
+    days = Days(start and (as_utc(start) - duplicates.WINDOW).date(), end and as_utc(end).date())
+    table.append(found.join(table.read().where(days.cover(F.col("report_date"))), "uuid", "left_anti"))
 
 
 def stored_url_facts(store: Store) -> DataFrame:
     return store[tables.URL_COUNTS].read().unionByName(store[tables.URL_SIGNATURE_COUNTS].read())
 
 
+@scratch_scope()
 def merge_sightings(table: StoredTable, sightings: DataFrame) -> None:
     """Keep the lowest of every value per key, so that neither arrival order nor a replay matters."""
     key = list(table.spec.key)
@@ -80,8 +113,7 @@ def merge_sightings(table: StoredTable, sightings: DataFrame) -> None:
     known = table.read().select(*key, F.struct(*values).alias("known"))
     lowest = sightings.join(known, key, "left").withColumns({name: F.least(name, f"known.{name}") for name in values})
     changed = lowest.where(~F.struct(*values).eqNullSafe(F.col("known"))).drop("known")
-    with cached(changed.withColumn("week", week_start(utc_day("first_report")))) as rows:
-        table.upsert(rows)
+    table.upsert(materialize(changed.withColumn("week", week_start(utc_day("first_report")))))
 
 
 def update_first_builds(store: Store, reports: DataFrame, catalog: DataFrame) -> None:

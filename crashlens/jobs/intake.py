@@ -8,7 +8,7 @@ from crashlens.operators import archive, forms, submissions
 from crashlens.operators.sampling import SamplingPolicy, stamp_submissions, with_decision
 from crashlens.plans.actions import run_together
 from crashlens.plans.ranking import best_per_key
-from crashlens.plans.scratch import materialize
+from crashlens.plans.scratch import materialize, scratch_scope
 from crashlens.sources import tables
 from crashlens.sources.store import Store
 
@@ -34,6 +34,7 @@ def _dated(rows: DataFrame) -> DataFrame:
     return rows.withColumn("submitted_date", utc_day("submitted_at"))
 
 
+@scratch_scope()
 def collect(store: Store, raw: DataFrame, policy: SamplingPolicy) -> None:
     """Store each readable submission with its id and sampling decision. A discarded one leaves only that record."""
     checked = submissions.check_submissions(raw, policy.fields)
@@ -52,13 +53,20 @@ def collect(store: Store, raw: DataFrame, policy: SamplingPolicy) -> None:
     )
 
 
-def move_to_main_store(store: Store, raw: DataFrame) -> None:
-    """Add the best copy of every valid crash that the main store lacks, and quarantine the invalid rows."""
-    checked = submissions.check_submissions(raw, fields=())
-    crashes = submissions.best_copies(submissions.valid_submissions(checked))
-    run_together(
-        store.spark, lambda: store[tables.MAIN_STORE].append_new(_dated(crashes)), lambda: quarantine(store, checked)
-    )
+@scratch_scope()
+def move_to_main_store(store: Store, raw: DataFrame, replace_beaten: bool = True) -> None:
+    """Store the best copy of every valid crash, by default also in place of a worse one, and quarantine the rest."""
+    main, checked = store[tables.MAIN_STORE], submissions.check_submissions(raw, fields=())
+    crashes = _dated(submissions.best_copies(submissions.valid_submissions(checked)))
+
+    def merge() -> None:
+        if replace_beaten and main.exists():
+            winners = submissions.with_rival(crashes, main.read()).where("rival IS NULL OR standing < rival")
+            main.upsert(materialize(main.conform(winners)))
+        else:
+            main.append_new(crashes)
+
+    run_together(store.spark, merge, lambda: quarantine(store, checked))
 
 
 def resubmit_stranded(store: Store, raw: DataFrame) -> DataFrame:

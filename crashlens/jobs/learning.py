@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crashlens.operators import features, learning
-from crashlens.plans.scratch import materialize
+from crashlens.plans.scratch import materialize, scratch_scope
 from crashlens.sources.store import Store
 
 log = logging.getLogger(__name__)
@@ -21,6 +21,7 @@ def _class_sizes(store: Store) -> dict[str, int]:
     return dict(sorted(store.spark.read.parquet(_part(store, "classes")).collect(), key=lambda row: (-row[1], row[0])))
 
 
+@scratch_scope()
 def train(store: Store, described: DataFrame, classes: int) -> None:
     """Learn the most frequent labels of `report_features`, and save classes, feature index and weights."""
     learning.most_frequent_labels(described, classes).write.parquet(_part(store, "classes"), "overwrite")
@@ -37,7 +38,7 @@ def score(store: Store, described: DataFrame) -> DataFrame:
     if not classes:
         return described.selectExpr("uuid", "label", "label AS predicted_label", "0D AS confidence").limit(0)
     matrix = features.feature_matrix(described.where(F.col("label").isin(classes)), read(_part(store, "feature_index")))
-    predictions = materialize(learning.predict_labels(matrix, read(_part(store, "weights")), classes))
+    predictions = materialize(learning.predict_labels(materialize(matrix), read(_part(store, "weights")), classes))
     scores = predictions.agg(
         F.count("*").alias("reports"),
         F.avg((F.col("label") == F.col("predicted_label")).cast("int")).alias("accuracy"),

@@ -3,23 +3,20 @@
 They work on the store's reports table. Until the first of them has written it, it is taken to hold `initial`.
 """
 
-from collections.abc import Sequence
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 
-from crashlens.functions.crash_ids import id_date
 from crashlens.functions.signatures import SignatureRules
 from crashlens.functions.times import MICROSECOND, as_utc
 from crashlens.jobs.intake import read_forms
-from crashlens.jobs.publishing import export_documents
+from crashlens.jobs.publishing import append_documents, replace_documents
 from crashlens.operators import processing, stacks, submissions
 from crashlens.operators.reports import submitted_between, with_report_date
-from crashlens.operators.stack_walker import walk_dumps
 from crashlens.plans.actions import latest_time, run_together
-from crashlens.plans.joins import broadcast_if_small
+from crashlens.plans.joins import join_lookup
 from crashlens.plans.running import with_next_ids
-from crashlens.plans.scratch import materialize
+from crashlens.plans.scratch import keeping_only_result, materialize
 from crashlens.sources import tables
 from crashlens.sources.store import Store
 
@@ -28,38 +25,50 @@ PROCESSED_DOCUMENTS = "processed_documents"
 REPROCESSING_DELAY = timedelta(minutes=30)
 
 
-def walk_new_dumps(store: Store, raw: DataFrame, command: Sequence[str], timeout_seconds: float) -> None:
-    """Add stack text for every stored dump that has none yet."""
-    table = store[tables.STACK_DUMPS]
-    waiting = submissions.stored_crashes(raw, fields=()).join(table.read(), "uuid", "left_anti")
-    table.append_new(walk_dumps(waiting, command, timeout_seconds).withColumn("id_date", id_date("uuid")))
-
-
 def _current_reports(store: Store, initial: DataFrame) -> DataFrame:
     return store[tables.REPORTS].read_or(with_report_date(initial))
 
 
-def process(
-    store: Store, raw: DataFrame, stack_dumps: DataFrame, rules: SignatureRules, initial: DataFrame
+def _refresh_documents(store: Store, days: set[date]) -> None:
+    """Export again, for some days, all reports that this store has processed."""
+    if days and store[tables.REPORT_FRAMES].exists():
+        reports, processed = (store[spec].read_days(days) for spec in (tables.REPORTS, tables.REPORT_FRAMES))
+        replace_documents(store, reports.join(processed, "uuid", "left_semi"), PROCESSED_DOCUMENTS, days)
+
+
+def _merge_processed(store: Store, processed: DataFrame, initial: DataFrame) -> None:
+    """Store reports with their frames and documents. Only the days on which one is replaced are written again."""
+    table, frames = store[tables.REPORTS], store[tables.REPORT_FRAMES]
+    merges = (lambda: table.upsert(processed, initial), lambda: frames.upsert(processed))
+    rewritten = set.union(*run_together(store.spark, *merges))
+    _refresh_documents(store, rewritten)
+    append_documents(store, table.conform(processed).where(~table.on_days(rewritten)), PROCESSED_DOCUMENTS)
+
+
+@keeping_only_result
+def _numbered_reports(
+    raw: DataFrame, store: Store, stack_dumps: DataFrame, rules: SignatureRules, reports: DataFrame
 ) -> DataFrame:
-    """Process the stored crashes, merge them into the reports and publish them as documents. Returns them."""
-    table, frames, reports = store[tables.REPORTS], store[tables.REPORT_FRAMES], _current_reports(store, initial)
-    crashes = read_forms(store, raw)
+    contenders = submissions.with_rival(read_forms(store, raw), store[tables.REPORT_FRAMES].read())
+    crashes = contenders.where("rival IS NULL OR standing <= rival").drop("standing", "rival")
     fresh, ids = run_together(
         store.spark,
         lambda: processing.process_crashes(crashes, stack_dumps, rules),
         lambda: processing.assign_report_ids(crashes, reports),
     )
-    processed = materialize(processing.with_report_ids(fresh, ids))
-    days, *_ = run_together(
-        store.spark,
-        lambda: table.days_in(processed),
-        lambda: table.upsert(processed, initial=reports),
-        lambda: frames.upsert(processed),
-    )
-    # A day's documents are replaced as a whole, so those of earlier runs are written again with the new ones.
-    documents = table.read_days(days).join(frames.read_days(days), "uuid", "left_semi")
-    export_documents(store, documents, PROCESSED_DOCUMENTS)
+    return processing.with_report_ids(fresh, ids)
+
+
+def process(
+    store: Store, raw: DataFrame, stack_dumps: DataFrame, rules: SignatureRules, initial: DataFrame
+) -> DataFrame:
+    """Process the stored crashes, merge them into the reports and publish them as documents. Returns them.
+
+    `raw` may be any part of the submissions: a copy is passed over if a better one has been processed before.
+    """
+    reports = _current_reports(store, initial)
+    processed = _numbered_reports(raw, store, stack_dumps, rules, reports)
+    _merge_processed(store, processed, reports)
     return processed
 
 
@@ -84,13 +93,8 @@ def reprocess(
     crashes = submissions.stored_crashes(submissions.submissions_of(raw, selected))
     fresh = processing.process_crashes(crashes, stack_dumps.join(selected, "uuid", "left_semi"), rules)
     processed = materialize(processing.with_report_ids(fresh, selected.drop("date_processed")))
-    *_, reached = run_together(
-        store.spark,
-        lambda: store[tables.REPORTS].upsert(processed, initial=reports),
-        lambda: store[tables.REPORT_FRAMES].upsert(processed),
-        lambda: latest_time(selected, "date_processed"),
-    )
-    store.save_progress("reprocess", reached)
+    _merge_processed(store, processed, reports)
+    store.save_progress("reprocess", latest_time(selected, "date_processed"))
     replaced = processed.selectExpr("uuid", "'replaced' AS outcome")
     return selected.select("uuid").join(replaced, "uuid", "left").fillna({"outcome": "no_source"})
 
@@ -100,6 +104,7 @@ def resign(store: Store, rules: SignatureRules, initial: DataFrame) -> DataFrame
     reports = _current_reports(store, initial)
     changed = materialize(stacks.changed_signatures(reports, rules))
     store[tables.REPORTS].update(changed.selectExpr("uuid", "report_date", "new_signature AS signature"), reports)
+    _refresh_documents(store, store[tables.REPORTS].days_in(changed))
     return changed
 
 
@@ -108,6 +113,7 @@ def backfill_attributes(store: Store, raw: DataFrame, initial: DataFrame) -> Dat
     reports = _current_reports(store, initial)
     changed = materialize(processing.patched_attributes(reports, submissions.stored_crashes(raw, ["ReleaseChannel"])))
     store[tables.REPORTS].update(changed, reports)
+    _refresh_documents(store, store[tables.REPORTS].days_in(changed))
     return changed
 
 
@@ -117,4 +123,4 @@ def register_plugins(store: Store, plugin_crashes: DataFrame) -> DataFrame:
     known, crashes = table.read(), materialize(plugin_crashes)
     unknown = crashes.select(*key).distinct().join(known, key, "left_anti")
     table.append_new(with_next_ids(unknown, known, "plugin_id", key))
-    return crashes.join(broadcast_if_small(table.read()), key)
+    return join_lookup(crashes, table.read(), key, "uuid")

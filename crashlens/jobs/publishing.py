@@ -9,13 +9,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crashlens.functions.times import Days
-from crashlens.operators import correlation_text, rates, sheets, stacks
+from crashlens.operators import correlation_text, rates, sheets, stacks, symbols
 from crashlens.operators.facts import OS_SHORT_NAMES
 from crashlens.operators.reports import PRIVATE_COLUMNS, submitted_on
 from crashlens.plans.actions import run_together
-from crashlens.plans.scratch import materialize
-from crashlens.sources import exports
+from crashlens.plans.scratch import materialize, scratch_scope
+from crashlens.sources import exports, tables
 from crashlens.sources.exports import Layout, folder_name
+from crashlens.sources.filesystem import exists, folders_matching
 from crashlens.sources.store import Store
 
 RATE_LAYOUTS = ("rows", "by_version", "by_os")
@@ -27,6 +28,16 @@ def export_documents(store: Store, reports: DataFrame, folder: str, day: date |
     exports.write_json(documents, *exports.by_day(store.folder(folder), day))
 
 
+def replace_documents(store: Store, reports: DataFrame, folder: str, days: set[date]) -> None:
+    """Make these reports the only documents of some days. A day without any is left empty."""
+    with exports.replacing(store.spark, (store.folder(f"{folder}/report_date={day}") for day in days)):
+        export_documents(store, reports, folder)
+
+
+def append_documents(store: Store, reports: DataFrame, folder: str) -> None:
+    exports.write_json(reports.drop(*PRIVATE_COLUMNS), store.folder(folder), Layout(["report_date"], append=True))
+
+
 def read_documents(store: Store, folder: str, schema: str) -> DataFrame:
     """Read exported documents back: their `report_date`, the columns in `schema`, and all their `keys`."""
     parsed = store.spark.read.text(store.folder(folder), recursiveFileLookup=True).select(
@@ -52,22 +63,52 @@ def publish_daily_extract(store: Store, extract: DataFrame, day: date | None = N
     )
 
 
+def _published_module_lists(store: Store, reports: DataFrame) -> list[str]:
+    """The folders that earlier runs have written for the days of these reports."""
+    if not exists(store.spark, root := store.folder("module_lists")):
+        return []
+    days = reports.select("report_date").distinct().collect()
+    return [folder for (day,) in days for folder in folders_matching(store.spark, root, f"report_date={day}/*/*")]
+
+
 def publish_module_lists(store: Store, reports: DataFrame, day: date | None = None) -> DataFrame:
     """Write the sorted modules of each day, product and OS, and count the lines with a blank field. Returns them."""
     fields = ["module_file", "debug_file", "debug_id"]
-    sightings = materialize(stacks.module_sightings(submitted_on(reports, Days(day, day))))
+    reports = submitted_on(reports, Days(day, day))
+    sightings = materialize(stacks.module_sightings(reports))
     modules = sightings.dropna(subset=fields).drop("lines")
     filed = modules.withColumns({name: folder_name(name) for name in ("product", "os_name")})
     target = exports.by_day(store.folder("module_lists"), day, ["product", "os_name"], fields)
     skipped = F.when(F.concat(*fields).isNull(), "blank field")
-    run_together(
-        store.spark,
-        lambda: exports.write_text(filed, F.concat_ws(",", *fields), *target),
-        lambda: store.save_counts("publish_module_list", sightings, skipped, F.col("lines")),
-    )
+    with exports.replacing(store.spark, _published_module_lists(store, reports)):
+        run_together(
+            store.spark,
+            lambda: exports.write_text(filed, F.concat_ws(",", *fields), *target),
+            lambda: store.save_counts("publish_module_list", sightings, skipped, F.col("lines")),
+        )
     return modules
 
 
+def publish_missing_symbols(store: Store, missing: DataFrame) -> None:
+    """Replace the list of modules whose symbols can be fetched, those that affect the most crashes first."""
+    fetchable = missing.where("can_fetch").withColumn("urgency", -F.col("crash_count"))
+    layout = Layout(order=["urgency", *symbols.BUILD])
+    exports.write_text(fetchable, F.concat_ws(",", *symbols.BUILD), store.folder("missing_symbols"), layout)
+
+
+@scratch_scope()
+def publish_details(store: Store, documents: DataFrame) -> None:
+    """Store detail documents in place of any earlier ones of their reports, on whichever day those lie."""
+    table = store[tables.CRASH_DETAILS]
+    table.upsert(materialize(documents) if table.exists() else documents)
+
+
+def publish_dashboards(store: Store, dashboards: DataFrame) -> None:
+    """Replace all dashboards by one JSON document per product."""
+    filed = dashboards.withColumn("product", folder_name("product_name"))
+    exports.write_json(filed, store.folder("dashboards"), Layout(["product"], one_file=True))
+
+
 def publish_correlation_lines(store: Store, lines: DataFrame, day: date) -> str:
     """Write one text file per product, version and report, replacing all of the day's. Returns their folder."""
     folder = store.folder(f"correlation_reports/report_date={day}")
@@ -113,4 +154,5 @@ def export_crash_rates(store: Store, daily_rates: DataFrame, catalog: DataFrame,
 
     # Each product has its own columns, and so its own write. The catalog has one row per release.
     products = names.groupBy("product_name").agg(F.sort_array(F.collect_set(heading))).collect()
-    run_together(store.spark, *(partial(write_product, *product) for product in products))
+    with exports.replacing(store.spark, folders_matching(store.spark, folder, "product=*")):
+        run_together(store.spark, *(partial(write_product, *product) for product in products))

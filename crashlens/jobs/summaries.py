@@ -13,15 +13,18 @@ from crashlens.functions.times import Days
 from crashlens.jobs.catalog import add_feed_versions
 from crashlens.jobs.facts import merge_sightings
 from crashlens.operators import bugs, builds, dimensions, facts, signatures, trends
+from crashlens.operators.catalog import check_product
 from crashlens.operators.reports import submitted_on
 from crashlens.plans.actions import run_together
 from crashlens.plans.joins import broadcast_if_small
 from crashlens.plans.projection import union_all
-from crashlens.plans.scratch import materialize
+from crashlens.plans.scratch import materialize, scratch_scope
 from crashlens.sources import tables
 from crashlens.sources.inputs import Inputs
 from crashlens.sources.store import Store, TableSpec
 
+FACT_SOURCES = {tables.SIGNATURE_COUNTS: "reports", tables.CRASH_COUNTS: "reports", tables.ACTIVE_USERS: "raw_adu"}
+
 log = logging.getLogger(__name__)
 
 
@@ -58,12 +61,12 @@ class _StepLog:
             raise StepsFailed(", ".join(failed))
 
 
-def daily_facts(spec: TableSpec, reports: DataFrame, raw_adu: DataFrame, catalog: DataFrame, days: Days) -> DataFrame:
-    """The rows that one of the three daily fact tables should have on some days."""
+def daily_facts(spec: TableSpec, source: DataFrame, catalog: DataFrame, days: Days) -> DataFrame:
+    """The rows that one of the three daily fact tables should have on some days, from its table in `FACT_SOURCES`."""
     if spec is tables.ACTIVE_USERS:
-        return facts.daily_active_users(raw_adu.where(days.cover(F.col("adu_date"))), catalog)
+        return facts.daily_active_users(source.where(days.cover(F.col("adu_date"))), catalog)
     count = facts.daily_signature_counts if spec is tables.SIGNATURE_COUNTS else facts.daily_crash_counts
-    return count(submitted_on(reports, days), catalog)
+    return count(submitted_on(source, days), catalog)
 
 
 def _input_gaps(reports: DataFrame, raw_adu: DataFrame, days: Days) -> DataFrame:
@@ -83,7 +86,8 @@ def _input_gaps(reports: DataFrame, raw_adu: DataFrame, days: Days) -> DataFrame
     return inputs.select(F.explode(F.array_except("all", "present")).alias("gap_date"), "missing_input")
 
 
-def update_summaries(store: Store, data: Inputs, days: Days, extend_builds: bool = False) -> None:
+@scratch_scope()
+def update_summaries(store: Store, data: Inputs, days: Days) -> None:
     """Bring the catalog up to date, then everything that is kept per day. The days in the range are replaced.
 
     A failed step does not hold up those that can do without it, and is raised as `StepsFailed` at the end.
@@ -93,7 +97,7 @@ def update_summaries(store: Store, data: Inputs, days: Days, extend_builds: bool
 
     def replace_facts(spec: TableSpec) -> None:
         def write() -> None:
-            store[spec].replace(daily_facts(spec, reports, data.raw_adu, catalog.read(), days), days)
+            store[spec].replace(daily_facts(spec, getattr(data, FACT_SOURCES[spec]), catalog.read(), days), days)
 
         steps.run(spec.name, write, needs="catalog")
 
@@ -108,17 +112,17 @@ def update_summaries(store: Store, data: Inputs, days: Days, extend_builds: bool
     def update_signature_catalog() -> None:
         sightings = store[tables.VERSION_SIGHTINGS]
         merge_sightings(sightings, signatures.version_sightings(reports, catalog.read()))
-        links = bugs.bug_links(data.optional("bug_feed"), sightings.read())
+        links = bugs.bug_links(data.bug_feed, sightings.read())
         known = signatures.signature_catalog(sightings.read(), catalog.read())
         store[tables.SIGNATURE_CATALOG].replace(signatures.with_bug_ids(known, links))
 
     def update_catalog() -> None:
         releases = builds.release_builds(data.build_files)
-        add_feed_versions(store, releases, data.lookups, data.product_versions, extend_builds)
+        add_feed_versions(store, releases, data.lookups, data.product_versions)
 
     def report_gaps() -> None:
-        store[tables.INPUT_GAPS].replace(_input_gaps(reports, data.raw_adu, days))
-        if not store[tables.INPUT_GAPS].read().isEmpty():
+        store[tables.INPUT_GAPS].replace(_input_gaps(reports, data.raw_adu, days), days)
+        if not store.require(tables.INPUT_GAPS, days).isEmpty():
             log.warning("some days lack reports or usage; see %s", store[tables.INPUT_GAPS].path)
 
     def catalog_and_dependants() -> None:
@@ -155,12 +159,14 @@ def backfill(
 
     Returns each day's and version's totals before and after.
     """
+    if product:
+        check_product(catalog, product)
     before = materialize(_version_totals(store, "before"))
     own_reports = reports.where(F.lower("product") == F.lower(F.lit(product))) if product else reports
     own_versions = broadcast_if_small(catalog.where(F.col("product_name") == product))
 
     def recompute(spec: TableSpec) -> None:
-        rows = daily_facts(spec, own_reports, raw_adu, catalog, days)
+        rows = daily_facts(spec, {"reports": own_reports, "raw_adu": raw_adu}[FACT_SOURCES[spec]], catalog, days)
         if product:
             stored = store[spec].read().where(days.cover(F.col(spec.day)))
             others = stored.join(own_versions, "product_version_id", "left_anti")

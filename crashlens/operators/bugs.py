@@ -1,6 +1,6 @@
 """Bugs and the crash signatures they name."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crashlens.functions.text import null_to_empty, strip
@@ -45,10 +45,20 @@ def with_open_flag(links: DataFrame) -> DataFrame:
     return links.withColumn("is_open", F.col("bug_status").isin(*OPEN_STATUSES).eqNullSafe(True))
 
 
+def _resolution_rank() -> Column:
+    return F.array_position(F.lit(list(RESOLUTION_ORDER)), strip(null_to_empty("resolution"))).alias("rank")
+
+
+def bug_lists(links: DataFrame) -> DataFrame:
+    """Each signature's `bugs` with their state, in the order of `bugs_for_signatures`."""
+    bug = F.struct("bug_id", "bug_status", "resolution", "short_desc", "is_open").alias("bug")
+    listed = F.sort_array(F.collect_list(F.struct(_resolution_rank(), bug)))["bug"]
+    return with_open_flag(links).groupBy("signature").agg(listed.alias("bugs"))
+
+
 def bugs_for_signatures(links: DataFrame) -> DataFrame:
     """Number each signature's bugs, unresolved ones first, and list the other signatures of each bug."""
-    rank = F.array_position(F.lit(list(RESOLUTION_ORDER)), strip(null_to_empty("resolution")))
-    ranked = with_open_flag(links).select("signature", "bug_id", "resolution", "is_open", rank.alias("rank"))
+    ranked = with_open_flag(links).select("signature", "bug_id", "resolution", "is_open", _resolution_rank())
     listed = with_row_numbers(ranked, ["signature"], ["rank", "bug_id"], "list_position")
     of_bug = links.groupBy("bug_id").agg(F.sort_array(F.collect_list("signature")).alias("signatures"))
     related = F.array_remove("signatures", F.col("signature")).alias("related_signatures")

@@ -134,3 +134,26 @@ def campaign_status(contacts: DataFrame) -> DataFrame:
     return links.groupBy("campaign_id", "product", "signature", "status").agg(
         F.count_distinct("contact_id").alias("contact_count")
     )
+
+
+def latest_choices(changes: DataFrame) -> DataFrame:
+    """Per `subscribe_token` of distinct visits that sent a status: how many there were, and what the last one `chose`.
+
+    Only the exact status 'true' subscribes, so that a garbled link errs towards sending no mail.
+    """
+    return changes.groupBy(F.col("token").alias("subscribe_token")).agg(
+        F.max_by(F.col("status") == "true", F.struct("visited_at", "visit_id")).alias("chose"),
+        F.count("*").alias("change_count"),
+        F.max("visited_at").alias("last_change_at"),
+    )
+
+
+def with_choices(contacts: DataFrame, choices: DataFrame) -> DataFrame:
+    """Set each contact's `subscribe_status` from the `latest_choices`, keeping the old one as `status_before`."""
+    return contacts.join(choices, "subscribe_token", "left").withColumns(
+        {
+            "status_before": F.col("subscribe_status"),
+            "subscribe_status": F.coalesce("chose", "subscribe_status"),
+            "change_count": F.zeroifnull("change_count"),
+        }
+    )

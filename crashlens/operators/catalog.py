@@ -6,12 +6,13 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from crashlens.functions.text import any_of
 from crashlens.functions.times import DAY, MICROSECOND, as_utc, leading_date
 from crashlens.functions.versions import major_minor, release_class, version_key
 from crashlens.operators.reports import submitted_between
 from crashlens.plans.projection import union_all
-from crashlens.plans.ranking import best_per_key
+from crashlens.plans.ranking import best_per_key, top_per_group
+from crashlens.plans.running import with_row_numbers
+from crashlens.plans.scratch import materialize
 
 FINAL_BETA = 999
 CATALOG_KEY = ["origin", "product_name", "version_string"]
@@ -35,6 +36,12 @@ def is_empty_final_beta() -> Column:
     return is_final_beta() & (F.zeroifnull(F.array_size("builds")) == 0)
 
 
+def check_product(catalog: DataFrame, product: str) -> None:
+    """Refuse a product that the catalog lacks, so that a mistyped name does not pass for a job with nothing to do."""
+    if catalog.where(F.col("product_name") == product).isEmpty():
+        raise ValueError(f"the catalog has no product {product!r}")
+
+
 def _with_ids_for_new_rows(catalog: DataFrame) -> DataFrame:
     """Number the rows without an id after the highest one. The catalog has a row per release, so one window does."""
     order = Window.orderBy(F.asc_nulls_last("product_version_id"), *CATALOG_KEY)
@@ -74,15 +81,12 @@ def discover_versions(
 
 def rank_versions(versions: DataFrame, lowest: str, highest: str) -> DataFrame:
     """Rank the distinct (`product`, `version`) pairs in release order and mark those within a range, ends included."""
-    keyed = versions.distinct().withColumn("key", version_key(F.col("version")))
-    rank = F.dense_rank().over(Window.partitionBy("product").orderBy(F.asc_nulls_last("key")))
+    keyed = materialize(versions.distinct().withColumn("key", version_key(F.col("version"))))
+    releases = keyed.where("key IS NOT NULL").select("product", "key").distinct()
+    ranks = with_row_numbers(releases, ["product"], ["key"], "version_rank")
     bounds = F.transform(F.array(F.lit(lowest), F.lit(highest)), version_key)
-    return keyed.select(
-        "product",
-        "version",
-        F.when(F.isnotnull("key"), rank).alias("version_rank"),
-        F.col("key").between(bounds[0], bounds[1]).alias("in_range"),
-    )
+    in_range = F.col("key").between(bounds[0], bounds[1]).alias("in_range")
+    return keyed.join(ranks, ["product", "key"], "left").select("product", "version", "version_rank", in_range)
 
 
 def busiest_versions(
@@ -98,13 +102,14 @@ def busiest_versions(
         .groupBy("product", "version")
         .agg(F.count("*").alias("report_count"))
     )
-    order = Window.partitionBy("product").orderBy(F.desc("report_count"), "version")
-    picked = any_of(
-        (F.col("product") == product) & (F.count_if(is_beta).over(order) <= picks)
+    ranked = with_row_numbers(counts, ["product"], [F.desc("report_count"), "version"], "version_position")
+    betas = (
+        top_per_group(ranked.where(is_beta & (F.col("product") == product)), ["product"], ["version_position"], picks)
         for product, picks in (beta_picks or {}).items()
+        if picks
     )
-    ranked = counts.withColumns({"version_position": F.row_number().over(order), "is_beta_pick": is_beta & picked})
-    return ranked.where((F.col("version_position") <= size) | F.col("is_beta_pick"))
+    chosen = ranked.where(F.col("version_position") <= size).withColumn("list_position", F.lit(None))
+    return union_all(chosen, *betas).groupBy(*ranked.columns).agg((F.count("list_position") > 0).alias("is_beta_pick"))
 
 
 def feed_versions(releases: DataFrame, lookups: DataFrame) -> DataFrame:
@@ -134,12 +139,12 @@ def feed_versions(releases: DataFrame, lookups: DataFrame) -> DataFrame:
     return versions.withColumns({"origin": F.lit("feed"), "end_date": F.date_add("start_date", visible_days)})
 
 
-def merge_feed_versions(catalog: DataFrame, found: DataFrame, extend_builds: bool = True) -> DataFrame:
-    """The catalog with the versions of `feed_versions` added and marked `is_new`, and optionally all new builds.
+def merge_feed_versions(catalog: DataFrame, found: DataFrame) -> DataFrame:
+    """The catalog with the versions of `feed_versions` added and marked `is_new`, and with all new builds.
 
     A new version starts with the throttle of the product's latest feed version of the same type.
     """
-    seen_builds = found.select(*CATALOG_KEY, F.col("builds").alias("seen")).where(F.lit(extend_builds))
+    seen_builds = found.select(*CATALOG_KEY, F.col("builds").alias("seen"))
     kept = catalog.join(seen_builds, CATALOG_KEY, "left").withColumns(
         {"builds": F.coalesce(F.array_union("builds", "seen"), "builds", "seen"), "is_new": F.lit(False)}
     )

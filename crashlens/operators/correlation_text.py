@@ -14,9 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crashlens.functions.ratios import whole_percent
-from crashlens.functions.text import has_content, null_to_empty
+from crashlens.functions.text import has_content
 from crashlens.operators import correlations
-from crashlens.operators.correlations import GROUP, POPULATION, SHARES
+from crashlens.operators.correlations import GROUP, MIN_CRASHES, POPULATION, SHARES
 from crashlens.plans.projection import union_all
 from crashlens.plans.running import SLICE, with_row_numbers, with_running_maxima
 
@@ -48,9 +48,9 @@ def _one_line_each(*parts: DataFrame) -> DataFrame:
     return union_all(*parts).withColumn("line_text", F.translate("line_text", "\r\n", "  "))
 
 
-def _headings(counts: DataFrame, reports: Sequence[str]) -> DataFrame:
+def _headings(counts: DataFrame, reports: Sequence[str], min_crashes: int = MIN_CRASHES) -> DataFrame:
     systems = counts.where(F.expr("kind = 'crash'") & has_content(F.col("os_name"))).select(*POPULATION).distinct()
-    groups = correlations.large_groups(counts).selectExpr(
+    groups = correlations.large_groups(counts, min_crashes).selectExpr(
         *GROUP,
         "-group_total AS group_order",
         "format_string('  %s (%d crashes)', crash_group, group_total) AS line_text",
@@ -83,7 +83,9 @@ def module_report_lines(counts: DataFrame) -> DataFrame:
     return _one_line_each(_headings(counts, [MODULE_REPORT]), details)
 
 
-def all_report_lines(counts: DataFrame, suspects: DataFrame, lookups: DataFrame) -> DataFrame:
+def all_report_lines(
+    counts: DataFrame, suspects: DataFrame, lookups: DataFrame, min_crashes: int = MIN_CRASHES
+) -> DataFrame:
     """The lines of all five reports of every product version, given its `suspect_items`."""
     report = F.when(F.col("kind") == "module", MODULE_REPORT).otherwise(ADDON_REPORT)
     detailed_report = F.concat(report, F.lit(WITH_VERSIONS))
@@ -95,7 +97,7 @@ def all_report_lines(counts: DataFrame, suspects: DataFrame, lookups: DataFrame)
     item = [*GROUP, "kind", "item"]
     versions = correlations.version_breakdown(counts, suspects, lookups).join(ordered.select(*item, "item_order"), item)
     return _one_line_each(
-        _headings(counts, ALL_REPORTS),
+        _headings(counts, ALL_REPORTS, min_crashes),
         _share_lines(
             correlations.with_addon_details(ordered, lookups),
             F.explode(F.array(report, detailed_report)),
@@ -105,7 +107,7 @@ def all_report_lines(counts: DataFrame, suspects: DataFrame, lookups: DataFrame)
         _share_lines(
             versions, detailed_report, annotated("item_version", "description"), F.col("item_order"), indent=8
         ),
-        _share_lines(correlations.cpu_shares(counts), F.lit(CPU_REPORT), F.col("item"), F.lit(0)),
+        _share_lines(correlations.cpu_shares(counts, min_crashes), F.lit(CPU_REPORT), F.col("item"), F.lit(0)),
     )
 
 
@@ -132,7 +134,7 @@ def parse_report_lines(lines: DataFrame) -> DataFrame:
     crash_group = F.regexp_extract("group_line.line_text", _GROUP_LINE, 1)
     signature, reason = correlations.split_group(crash_group)
     columns = {
-        "os_name": null_to_empty("os_line.line_text"),
+        "os_name": F.col("os_line.line_text"),
         "signature": F.coalesce(signature, crash_group),
         "reason": reason,
         **{

@@ -1,12 +1,13 @@
 """Which modules, add-ons and processors go with a crash.
 
-Within a population, that is one product, version and OS, reports fall into crash groups by signature and reason. An
+Within a population, usually one product, version and OS, reports fall into crash groups by signature and reason. An
 item is suspect when its share of a group exceeds its share of the whole population. The comparisons take the result
 of `group_counts` or `sum_over_days` and read it several times, so it is worth storing first.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import date
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from crashlens.functions import stack_text
 from crashlens.functions.arrays import distinct_structs
-from crashlens.functions.ratios import wide
+from crashlens.functions.ratios import fraction_key, wide
 from crashlens.functions.text import has_content, null_to_empty
 from crashlens.functions.times import ALL_DAYS, Days
 from crashlens.operators.reports import with_report_date
@@ -24,6 +25,7 @@ from crashlens.plans.ranking import top_per_group
 
 POPULATION = ["product", "version", "os_name"]
 GROUP = [*POPULATION, "crash_group"]
+DAILY_POPULATION = ["report_date", "os_name"]
 ITEM = ["kind", "item", "item_version"]
 SHARES = ["group_with", "group_total", "os_with", "os_total"]
 NO_SIGNATURE_GROUP = "(no signature)"
@@ -44,7 +46,27 @@ class Counting:
     by_os_version: bool = False
 
 
+@dataclass(frozen=True)
+class Scope:
+    """The days to compare, the least number of reports that a group needs, and the least gap that is suspect."""
+
+    first_day: date | None = None
+    last_day: date | None = None
+    min_crashes: int = MIN_CRASHES
+    min_gap: float = float(MIN_GAP)
+
+    @property
+    def days(self) -> Days:
+        return Days(self.first_day, self.last_day)
+
+    @property
+    def gap(self) -> Fraction:
+        """`min_gap` exactly as written, to six decimals."""
+        return Fraction(f"{self.min_gap:.6f}")
+
+
 EVERYTHING = Counting()
+USUAL_SCOPE = Scope()
 
 
 def _entry(kind: str, item: Column | None = None, version: Column | None = None) -> Column:
@@ -101,13 +123,17 @@ def daily_counts(reports: DataFrame, counting: Counting = EVERYTHING) -> DataFra
     """
     keys = ["report_date", *GROUP, *ITEM]
     all_groups = [key for key in keys if key != "crash_group"]
-    items = _report_items(reports, counting)
-    return items.groupingSets([keys, all_groups], *keys).agg(F.count("*").alias("crash_count"))
+    # Counting comes first, so that the rows for all groups double the counts and not the far more numerous items.
+    counts = _report_items(reports, counting).groupBy(*keys).count()
+    return counts.groupingSets([keys, all_groups], *keys).agg(F.sum("count").alias("crash_count"))
 
 
-def group_counts(reports: DataFrame, counting: Counting = EVERYTHING) -> DataFrame:
-    """Count the reports with each item per crash group, over all days at once."""
-    return _report_items(reports, counting).groupBy(*GROUP, *ITEM).agg(F.count("*").alias("crash_count"))
+def group_counts(
+    reports: DataFrame, counting: Counting = EVERYTHING, population: Sequence[str] = POPULATION
+) -> DataFrame:
+    """Count the reports with each item per population and crash group."""
+    items = _report_items(reports, counting)
+    return items.groupBy(*population, "crash_group", *ITEM).agg(F.count("*").alias("crash_count"))
 
 
 def sum_over_days(daily: DataFrame, days: Days = ALL_DAYS) -> DataFrame:
@@ -116,15 +142,21 @@ def sum_over_days(daily: DataFrame, days: Days = ALL_DAYS) -> DataFrame:
     return chosen.groupBy(*GROUP, *ITEM).agg(F.sum("crash_count").alias("crash_count"))
 
 
+def _population(counts: DataFrame) -> list[str]:
+    """The columns by which these counts tell populations apart."""
+    return counts.drop("crash_group", *ITEM, "crash_count").columns
+
+
 def _baseline(counts: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
-    return counts.groupBy(*POPULATION, *keys).agg(F.sum("crash_count").alias(name))
+    return counts.groupBy(*_population(counts), *keys).agg(F.sum("crash_count").alias(name))
 
 
 def large_groups(counts: DataFrame, min_crashes: int = MIN_CRASHES) -> DataFrame:
     """The groups of at least `min_crashes` reports. Their `os_total` includes the smaller groups."""
-    sizes = counts.where("kind = 'crash'")
-    groups = sizes.where(F.col("crash_count") >= min_crashes).selectExpr(*GROUP, "crash_count AS group_total")
-    return groups.join(_baseline(sizes, [], "os_total"), POPULATION)
+    sizes, population = counts.where("kind = 'crash'"), _population(counts)
+    large = sizes.where(F.col("crash_count") >= min_crashes)
+    groups = large.selectExpr(*population, "crash_group", "crash_count AS group_total")
+    return groups.join(_baseline(sizes, [], "os_total"), population)
 
 
 def gap_fraction() -> tuple[Column, Column]:
@@ -136,13 +168,15 @@ def gap_fraction() -> tuple[Column, Column]:
 def suspect_items(counts: DataFrame, min_crashes: int = MIN_CRASHES, min_gap: Fraction = MIN_GAP) -> DataFrame:
     """The modules and add-ons whose share of a large group exceeds their share of its population by `min_gap`."""
     items = counts.where("kind IN ('module', 'addon') AND item_version IS NULL").drop("item_version")
+    population = _population(counts)
+    group = [*population, "crash_group"]
     numerator, denominator = gap_fraction()
     return (
         items.withColumnRenamed("crash_count", "group_with")
-        .join(large_groups(counts, min_crashes), GROUP)
-        .join(_baseline(items, ["kind", "item"], "os_with"), [*POPULATION, "kind", "item"])
+        .join(large_groups(counts, min_crashes), group)
+        .join(_baseline(items, ["kind", "item"], "os_with"), [*population, "kind", "item"])
         .where(numerator * min_gap.denominator >= denominator * min_gap.numerator)
-        .selectExpr(*GROUP, "kind", "item", *SHARES, "group_with / group_total - os_with / os_total AS gap")
+        .selectExpr(*group, "kind", "item", *SHARES, "group_with / group_total - os_with / os_total AS gap")
     )
 
 
@@ -161,36 +195,42 @@ def with_addon_details(items: DataFrame, lookups: DataFrame) -> DataFrame:
 def version_breakdown(counts: DataFrame, suspects: DataFrame, lookups: DataFrame) -> DataFrame:
     """Both shares for every version of a suspect item that its population has, also where the group lacks it."""
     versions = counts.where("item_version IS NOT NULL")
+    population = _population(counts)
+    group = [*population, "crash_group"]
     described = lookups.where("kind = 'mac_debug_id'").selectExpr("entry AS item_version", "title")
     description = F.when((F.col("kind") == "module") & F.col("os_name").startswith("Mac OS X"), F.col("title"))
     in_population = _baseline(versions, ITEM, "os_with").join(broadcast_if_small(described), "item_version", "left")
     return (
         suspects.drop("group_with", "os_with")
-        .join(in_population, [*POPULATION, "kind", "item"])
-        .join(versions, [*GROUP, *ITEM], "left")
+        .join(in_population, [*population, "kind", "item"])
+        .join(versions, [*group, *ITEM], "left")
         .withColumn("group_with", F.zeroifnull("crash_count"))
-        .select(*GROUP, *ITEM, *SHARES, description.alias("description"))
+        .select(*group, *ITEM, *SHARES, description.alias("description"))
     )
 
 
 def cpu_shares(counts: DataFrame, min_crashes: int = MIN_CRASHES) -> DataFrame:
     """Both shares for each large group and every kind of processor in its population, also where the group has none."""
+    population = _population(counts)
+    group = [*population, "crash_group"]
     cpus = counts.where("kind = 'cpu'")
     return (
         large_groups(counts, min_crashes)
-        .join(_baseline(cpus, ["item"], "os_with"), POPULATION)
-        .join(cpus, [*GROUP, "item"], "left")
+        .join(_baseline(cpus, ["item"], "os_with"), population)
+        .join(cpus, [*group, "item"], "left")
         .withColumn("group_with", F.zeroifnull("crash_count"))
-        .select(*GROUP, "item", *SHARES)
+        .select(*group, "item", *SHARES)
         .selectExpr("*", "group_with / group_total AS group_share", "os_with / os_total AS os_share")
     )
 
 
-def top_correlates(counts: DataFrame, size: int = 300, more_than: int = MIN_CRASHES) -> DataFrame:
+def top_correlates(
+    counts: DataFrame, size: int = 300, more_than: int = MIN_CRASHES, min_gap: Fraction = MIN_GAP
+) -> DataFrame:
     """For each population's largest groups: the most common processor and the most suspect module and add-on."""
     largest_first = [F.desc("group_total"), "crash_group"]
     groups = top_per_group(large_groups(counts, more_than + 1), POPULATION, largest_first, size)
-    suspects = suspect_items(counts, more_than + 1).withColumn("strength", gap_fraction()[0])
+    suspects = suspect_items(counts, more_than + 1, min_gap).withColumn("strength", gap_fraction()[0])
     cpus = counts.where("kind = 'cpu'").withColumn("strength", wide("crash_count"))
     candidates = union_all(suspects, cpus).drop("group_total")
 
@@ -210,6 +250,28 @@ def top_correlates(counts: DataFrame, size: int = 300, more_than: int = MIN_CRAS
     )
 
 
+def flag_history(tested: DataFrame, suspects: DataFrame) -> DataFrame:
+    """Since when and how steadily each item was suspect, from the `large_groups` and `suspect_items` of single days."""
+    group, gap = ["os_name", "crash_group"], F.expr("group_with / group_total - os_with / os_total")
+    peak = F.max_by(
+        F.struct(gap.alias("gap"), "report_date"), F.struct(fraction_key(*gap_fraction()), -F.unix_date("report_date"))
+    )
+    return (
+        suspects.groupBy(*group, "kind", "item")
+        .agg(
+            F.count("*").alias("days_flagged"),
+            F.min("report_date").alias("first_flagged"),
+            F.max("report_date").alias("last_flagged"),
+            peak.alias("peak"),
+        )
+        .join(tested.groupBy(*group).agg(F.count("*").alias("days_tested")), group)
+        .selectExpr(
+            *group, "kind", "item", "days_tested", "days_flagged", "first_flagged", "last_flagged",
+            "peak.gap AS peak_gap", "peak.report_date AS peak_date",
+        )
+    )
+
+
 def split_group(crash_group: Column) -> tuple[Column, Column]:
     """Signature and reason, cut at the last '|' so that compound signatures stay whole; both null without one."""
     has_reason = crash_group.contains("|")

@@ -33,8 +33,7 @@ def os_versions(reports: DataFrame) -> DataFrame:
     return versions.where("os_family IS NOT NULL").distinct()
 
 
-def url_dimension(reports: DataFrame, max_length: int | None = None) -> DataFrame:
-    """Each cleaned `url`, optionally cut to a length, with its `url_domain` and `crash_count`."""
-    url = cleaned_url("url").substr(1, max_length) if max_length else cleaned_url("url")
-    counts = reports.groupBy(url.alias("url")).agg(F.count("*").alias("crash_count"))
+def url_dimension(reports: DataFrame) -> DataFrame:
+    """Each cleaned `url` with its `url_domain` and `crash_count`."""
+    counts = reports.groupBy(cleaned_url("url").alias("url")).agg(F.count("*").alias("crash_count"))
     return counts.where("url IS NOT NULL").select("url", url_domain("url").alias("url_domain"), "crash_count")

@@ -9,11 +9,21 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crashlens.functions.times import EPOCH, MICROS_PER_SECOND, as_utc, period_number, period_start, steps_after
+from crashlens.functions.times import (
+    EPOCH,
+    MICROS_PER_SECOND,
+    MICROSECOND,
+    as_utc,
+    period_number,
+    period_start,
+    steps_after,
+)
 from crashlens.operators.reports import submitted_between
 from crashlens.plans.graphs import chain_roots
 from crashlens.plans.joins import with_group_summary
+from crashlens.plans.projection import with_once
 from crashlens.plans.ranking import best_per_key
+from crashlens.plans.scratch import materialize
 
 WINDOW = timedelta(hours=1)
 WINDOW_STEP = timedelta(minutes=30)
@@ -32,10 +42,9 @@ def window_members(reports: DataFrame) -> DataFrame:
     """
     first_end = steps_after("date_processed", EPOCH, WINDOW_STEP)
     last_end = period_number("date_processed", WINDOW_STEP) + WINDOW // WINDOW_STEP
-    narrow = reports.select(
-        "uuid", "date_processed", "completed_datetime", "install_age", "uptime",
+    narrow = with_once(reports, looks=F.unhex(F.sha2(F.to_json(F.array(*LOOK_ALIKE_COLUMNS)), 256))).select(
+        "uuid", "date_processed", "completed_datetime", "install_age", "uptime", "looks",
         F.unix_micros("client_crash_date").alias("crashed_at"),
-        F.unhex(F.sha2(F.to_json(F.array(*LOOK_ALIKE_COLUMNS)), 256)).alias("looks"),
     )
     windows = narrow.withColumn("window_end", F.explode(F.sequence(first_end, last_end)))
     return windows.withColumn("window_end", period_start(F.col("window_end"), WINDOW_STEP))
@@ -72,18 +81,22 @@ def earliest_links(links: DataFrame) -> DataFrame:
 
 
 def find_duplicates(reports: DataFrame, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
-    """`duplicate_of` for each report mapped in a window between `start` and `end`; the earliest window decides."""
-    members = window_members(submitted_between(reports, start, end))
+    """`duplicate_of` for each report mapped in a window that ends after `start` and up to `end`.
+
+    So adjoining ranges share out the windows between them. The earliest window decides.
+    """
+    members = window_members(submitted_between(reports, start and as_utc(start) - WINDOW, end))
     if start:
-        members = members.where(F.col("window_end") >= as_utc(start) + WINDOW)
+        members = members.where(F.col("window_end") > as_utc(start))
     if end:
         members = members.where(F.col("window_end") <= as_utc(end))
-    return earliest_links(window_links(members))
+    # Members are read twice, so they are stored: the wide reports are scanned and digested only once.
+    return earliest_links(window_links(materialize(members.drop("completed_datetime"))))
 
 
 def duplicates_around(reports: DataFrame, start: datetime, end: datetime) -> DataFrame:
     """`find_duplicates` over just enough of the reports to be right for those submitted from `start` to `end`."""
-    return find_duplicates(reports, start - WINDOW, end + WINDOW)
+    return find_duplicates(reports, start - MICROSECOND, end + WINDOW)
 
 
 def incidents(duplicates: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from crashlens.functions import stack_text
 from crashlens.functions.text import empty_to_null, has_content
-from crashlens.plans.joins import broadcast_if_small
+from crashlens.plans.joins import join_lookup
 from crashlens.plans.projection import with_once
 from crashlens.plans.running import with_row_numbers
 
@@ -60,12 +60,12 @@ def feature_index(described: DataFrame) -> DataFrame:
 def feature_matrix(described: DataFrame, index: DataFrame) -> DataFrame:
     """Replace `features` by their sorted `feature_ids`; features that the index lacks drop out.
 
-    The vocabulary grows with the data, so it is joined and never held in one place.
+    The vocabulary grows with the data, so it is joined. The first other column must tell rows apart.
     """
     others = [name for name in described.columns if name != "features"]
+    entries = described.select(*others, F.explode_outer("features").alias("feature"))
     return (
-        described.select(*others, F.explode_outer("features").alias("feature"))
-        .join(broadcast_if_small(index.select("feature", "feature_id")), "feature", "left")
+        join_lookup(entries, index.select("feature", "feature_id"), ["feature"], others[0], "left")
         .groupBy(*others)
         .agg(F.sort_array(F.collect_set("feature_id")).alias("feature_ids"))
     )

@@ -36,6 +36,19 @@ def hang_pairs(reports: DataFrame) -> DataFrame:
     return pairs.select("uuid", "paired_uuid", "hangid", "process_type", "paired_process_type")
 
 
+def one_partner_each(wanted: DataFrame, reports: DataFrame) -> DataFrame:
+    """Per `report_id` of the wanted hangs, one `paired_uuid` of `hang_pairs`, without forming the pairs."""
+    ends = (
+        _hangs(reports)
+        .select("hangid", "uuid", _days_within_reach())
+        .groupBy("hangid", "day")
+        .agg(F.min("uuid").alias("lowest"), F.max("uuid").alias("highest"))
+    )
+    own = _hangs(wanted).select("report_id", "uuid", "hangid", _own_day())
+    partner = "if(lowest < uuid, lowest, nullif(highest, uuid)) AS paired_uuid"
+    return join_salted(own, ends, ["hangid", "day"], "uuid").selectExpr("report_id", partner)
+
+
 def hang_pair_signatures(reports: DataFrame) -> DataFrame:
     """Count the pairs and hangs of each browser signature with each plugin signature and Flash version.
 
@@ -53,8 +66,7 @@ def hang_pair_signatures(reports: DataFrame) -> DataFrame:
         "hangid", _days_within_reach(), F.col("signature").alias("plugin_signature"), "flash_version"
     )
     return (
-        counted(browsers, "browsers")
-        .join(counted(plugins, "plugins"), ["hangid", "day"])
+        join_salted(counted(browsers, "browsers"), counted(plugins, "plugins"), ["hangid", "day"], "browser_signature")
         .groupBy("product", "browser_signature", "plugin_signature", "flash_version")
         .agg(F.expr("sum(browsers * plugins)").alias("pair_count"), F.count_distinct("hangid").alias("hang_count"))
     )

@@ -2,18 +2,20 @@
 
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, HashingTF, Normalizer
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.feature import IDF, Normalizer
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from crashlens.operators.features import NO_SIGNATURE_LABEL
-from crashlens.plans.joins import broadcast_if_small
+from crashlens.operators.features import NO_SIGNATURE_LABEL, feature_index, feature_matrix
+from crashlens.plans.joins import join_lookup
 from crashlens.plans.ranking import top_per_group, top_with_totals
+from crashlens.plans.scratch import keeping_only_result, materialize
 
-# Every report is taken to have this feature, whose weight is a class's starting score.
+# The model's row under this feature id holds each class's starting score.
 INTERCEPT = 0
 
-_HASHED_FEATURES = 2**14
 _TYPICAL_FEATURES = 5
 
 
@@ -23,10 +25,6 @@ def most_frequent_labels(matrix: DataFrame, size: int) -> DataFrame:
     return counts.orderBy(F.desc("reports"), "label").limit(size)
 
 
-def _feature_rows() -> Column:
-    return F.explode(F.array_prepend("feature_ids", INTERCEPT)).alias("feature_id")
-
-
 def train_naive_bayes(matrix: DataFrame, class_sizes: dict[str, int], smoothing: float = 10.0) -> DataFrame:
     """A Bernoulli naive Bayes model as a table: per `feature_id`, its `weights` for the classes in the order given.
 
@@ -60,12 +58,11 @@ def train_naive_bayes(matrix: DataFrame, class_sizes: dict[str, int], smoothing:
 
 def predict_labels(matrix: DataFrame, model: DataFrame, classes: list[str]) -> DataFrame:
     """The likeliest of the model's classes for each row of a feature matrix, with its probability as `confidence`."""
-    scored = (
-        matrix.select("uuid", "label", _feature_rows())
-        .join(broadcast_if_small(model), "feature_id")
-        .groupBy("uuid", "label")
-        .agg(F.array(*(F.sum(F.get("weights", place)).cast("double") for place in range(len(classes)))).alias("scores"))
-    )
+    starts = model.where(F.col("feature_id") == INTERCEPT).first()["weights"]
+    sums = (F.zeroifnull(F.sum(F.get("weights", place))) + F.lit(start) for place, start in enumerate(starts))
+    entries = matrix.select("uuid", "label", F.explode_outer("feature_ids").alias("feature_id"))
+    weighted = join_lookup(entries, model, ["feature_id"], "uuid", "left")
+    scored = weighted.groupBy("uuid", "label").agg(F.array(*sums).cast("array<double>").alias("scores"))
     best = F.array_max("scores")
     return scored.select(
         "uuid",
@@ -75,29 +72,41 @@ def predict_labels(matrix: DataFrame, model: DataFrame, classes: list[str]) -> D
     )
 
 
-def distinct_environments(described: DataFrame) -> DataFrame:
-    """Each non-empty set of `features` in `report_features`, with the number of `reports` that have it."""
-    environments = described.where("size(features) > 0").groupBy(F.sort_array("features").alias("features"))
-    return environments.agg(F.count("*").alias("reports")).sortWithinPartitions("features")
-
-
-def assign_clusters(described: DataFrame, environments: DataFrame, clusters: int, seed: int = 0) -> DataFrame:
+def _environment_vectors(members: DataFrame) -> DataFrame:
+    """Each distinct `environment`, with its number of `reports` and a sparse vector of the features `present`."""
+    environments = materialize(
+        members.groupBy("environment").agg(F.count("*").alias("reports"), F.first("features").alias("features"))
+    )
+    index = materialize(feature_index(environments))
+    ones = "array_repeat(1D, size(feature_ids))"
+    sparse = F.expr(f"named_struct('type', 0, 'size', {index.count() + 1}, 'indices', feature_ids, 'values', {ones})")
+    # The JSON reader is the one built-in that makes an ML vector of its parts.
+    as_json = F.to_json(F.struct(sparse.alias("vector")))
+    present = F.from_json(as_json, StructType().add("vector", VectorUDT()))["vector"]
+    vectors = feature_matrix(environments, index).select("environment", "reports", present.alias("present"))
+    return materialize(vectors.sortWithinPartitions("environment"))
+
+
+@keeping_only_result
+def assign_clusters(described: DataFrame, clusters: int, seed: int = 0) -> DataFrame:
     """Add a `cluster_id` to `report_features`, null for reports without features.
 
-    K-means runs on the `distinct_environments`, weighted by their reports. Features are hashed, which bounds the
-    size of the centres whatever the vocabulary, and those that nearly every environment has count for little.
+    K-means runs on the distinct environments, weighted by their reports. Every feature has a dimension of its own, and
+    those that nearly every environment has count for little.
     """
     featureless = described.where("size(features) = 0").withColumn("cluster_id", F.lit(None).cast("int"))
-    if environments.isEmpty():
+    environment = F.sha2(F.to_json(F.sort_array("features")), 256)
+    members = described.where("size(features) > 0").withColumn("environment", environment)
+    if members.isEmpty():
         return featureless
     stages = [
-        HashingTF(inputCol="features", outputCol="present", numFeatures=_HASHED_FEATURES, binary=True),
         IDF(inputCol="present", outputCol="telling"),
         Normalizer(inputCol="telling", outputCol="vector"),
         KMeans(featuresCol="vector", predictionCol="cluster_id", weightCol="reports", k=clusters, seed=seed),
     ]
-    assigned = Pipeline(stages=stages).fit(environments).transform(described.where("size(features) > 0"))
-    return assigned.select(*featureless.columns).unionByName(featureless)
+    vectors = _environment_vectors(members)
+    placed = Pipeline(stages=stages).fit(vectors).transform(vectors).select("environment", "cluster_id")
+    return join_lookup(members, placed, ["environment"], "uuid").drop("environment").unionByName(featureless)
 
 
 def describe_clusters(assigned: DataFrame) -> DataFrame:

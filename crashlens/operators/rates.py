@@ -5,10 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crashlens.functions.arrays import look_up
 from crashlens.functions.ratios import ratio_or_zero
-from crashlens.functions.times import Days
+from crashlens.functions.times import ALL_DAYS, Days
 from crashlens.operators.facts import CRASH_CODES, OS_SHORT_NAMES
 from crashlens.plans.projection import union_all
+from crashlens.plans.scratch import materialize
 
 # Which kinds of crash make up each selection. A hang counts once in 'any', by its plugin half.
 SELECTIONS = {
@@ -17,10 +19,17 @@ SELECTIONS = {
     "hang": ("hang_browser", "hang_plugin"),
 }
 REPORT_TYPES = ("crash", "oopp", "hang_unique", "hang_browser", "hang_plugin")
+SERIES_SPLITS = {"version": (), "os": ("os_short",), "kind": ("crash_kind",)}
 
 _CELL = ["product_version_id", "report_date", "os_short"]
 
 
+def _kinds_of(selection: str) -> Sequence[str]:
+    if selection not in SELECTIONS:
+        raise ValueError(f"unknown selection {selection!r}; choose from {', '.join(SELECTIONS)}")
+    return SELECTIONS[selection]
+
+
 def _users_by_cell(active_users: DataFrame) -> DataFrame:
     return active_users.selectExpr(
         "product_version_id", "adu_date AS report_date", "left(os_family, 3) AS os_short", "user_count"
@@ -37,9 +46,7 @@ def crashes_vs_users(
     crash_counts: DataFrame, active_users: DataFrame, selection: str = "any", systems: Sequence[str] = OS_SHORT_NAMES
 ) -> DataFrame:
     """Unscaled crashes and users for each version, day and OS that had crashes of the selected kinds."""
-    if selection not in SELECTIONS:
-        raise ValueError(f"unknown selection {selection!r}; choose from {', '.join(SELECTIONS)}")
-    codes = [CRASH_CODES[kind] for kind in SELECTIONS[selection]]
+    codes = [CRASH_CODES[kind] for kind in _kinds_of(selection)]
     return (
         crash_counts.where(F.col("crash_code").isin(codes) & F.col("os_short").isin(*systems))
         .groupBy(*_CELL)
@@ -67,23 +74,39 @@ def crash_rates(cells: DataFrame, catalog: DataFrame) -> DataFrame:
     return _with_rate(totals, catalog)
 
 
-def crash_rate_series(cells: DataFrame, catalog: DataFrame, days: Days) -> DataFrame:
-    """A chart line per version that crashed in the range: a rate for every day, null where a day has no crashes."""
-    if not (days.first and days.last):
-        raise ValueError("a series needs a first and a last day")
-    daily = (
-        cells.where(days.cover(F.col("report_date")))
-        .groupBy("product_version_id", "report_date")
-        .agg(F.sum("crash_count").alias("crash_count"), F.sum("user_count").alias("user_count"))
-    )
-    points = F.map_from_entries(F.collect_list(F.struct("report_date", "crashes_per_100_users")))
-    return (
-        _with_rate(daily, catalog)
-        .groupBy("product_version_id")
-        .agg(points.alias("points"))
-        .withColumn("report_date", F.explode(F.sequence(F.lit(days.first), F.lit(days.last))))
-        .selectExpr("product_version_id", "report_date", "try_element_at(points, report_date) AS crashes_per_100_users")
+def crash_rate_series(
+    crash_counts: DataFrame,
+    active_users: DataFrame,
+    catalog: DataFrame,
+    days: Days = ALL_DAYS,
+    selection: str = "any",
+    by: str = "version",
+) -> DataFrame:
+    """Chart lines for each version that crashed: one, or one per `os_short` or per `crash_kind`.
+
+    A line has a point for every day of the range, whose open ends are those of the facts. The rate is null on a day
+    without users, and 0 on a day with users and no crashes.
+    """
+    if by not in SERIES_SPLITS:
+        raise ValueError(f"cannot split a series by {by!r}; choose from {', '.join(SERIES_SPLITS)}")
+    kinds = _kinds_of(selection)
+    line = ["product_version_id", *SERIES_SPLITS[by]]
+    kind = look_up({CRASH_CODES[kind]: kind for kind in kinds}, F.col("crash_code"))
+    crashes = crash_counts.withColumn("crash_kind", kind).where("crash_kind IS NOT NULL")
+    users = _users_by_cell(active_users).where(F.col("os_short").isin(*OS_SHORT_NAMES))
+    if by == "kind":
+        users = users.withColumn("crash_kind", F.explode(F.lit(list(kinds))))
+    daily = materialize(
+        union_all(crashes, users)
+        .where(days.cover(F.col("report_date")))
+        .groupBy(*line, "report_date")
+        .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in ("crash_count", "user_count")))
     )
+    first, last = daily.agg(F.min("report_date"), F.max("report_date")).first()
+    every_day = F.sequence(F.lit(days.first or first).cast("date"), F.lit(days.last or last).cast("date"))
+    points = daily.where("crash_count > 0").select(*line).distinct().withColumn("report_date", F.explode(every_day))
+    known = _with_rate(daily.where("user_count > 0"), catalog)
+    return points.join(known, points.columns, "left").select(*points.columns, "crashes_per_100_users")
 
 
 def rates_by_type(

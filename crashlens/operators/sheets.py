@@ -11,7 +11,7 @@ from crashlens.functions.times import compact_minutes
 from crashlens.operators import bugs, correlations
 from crashlens.operators.matching import resolve_versions, with_branch
 from crashlens.operators.reports import with_report_date
-from crashlens.plans.joins import broadcast_if_small
+from crashlens.plans.joins import join_lookup
 from crashlens.plans.ranking import best_per_key
 
 # The columns of the daily crash file, in their order.
@@ -65,12 +65,12 @@ def daily_extract(
     It takes the results of `bug_ids_by_signature`, `users_behind_reports` and `find_duplicates`.
     """
     bug_lists = bug_ids.select("signature", F.concat_ws(",", F.col("bug_ids").cast("array<string>")).alias("bug_list"))
-    enriched = (
-        with_branch(_with_user_base(reports), catalog)
-        .join(broadcast_if_small(bug_lists), "signature", "left")
-        .join(broadcast_if_small(users), _USER_BASE, "left")
-        .join(duplicates.select("uuid", "duplicate_of"), "uuid", "left")
-    )
+    # The hot keys are joined on narrow rows, so the wide reports are shuffled once at most, and by their id.
+    narrow = _with_user_base(reports).select("report_id", "uuid", "signature", *_USER_BASE)
+    narrow = join_lookup(narrow, bug_lists, ["signature"], "report_id", "left")
+    narrow = join_lookup(narrow, users, _USER_BASE, "report_id", "left").join(duplicates, "uuid", "left")
+    additions = narrow.select("report_id", "bug_list", "adu_count", "duplicate_of")
+    enriched = with_branch(with_report_date(reports), catalog).join(additions, "report_id")
     checked = F.col("addons_checked")
     formatted = enriched.withColumns(
         {

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from crashlens.functions.platforms import PLATFORM_COUNTS, REPORTED_OS_NAMES, dominant_platform, platform_counts
 from crashlens.functions.ratios import ratio_or_zero
 from crashlens.functions.text import null_to_empty, whole_number
-from crashlens.functions.times import utc_day
+from crashlens.functions.times import day_start, utc_day
 from crashlens.functions.versions import version_key
 from crashlens.operators.bugs import bug_ids_by_signature
 from crashlens.operators.matching import with_feed_version, with_manual_version
@@ -41,6 +41,13 @@ def version_sightings(reports: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
+def counted_sightings(signature_counts: DataFrame) -> DataFrame:
+    """`version_sightings` as far as the daily signature counts tell them: to the day, and without builds."""
+    return signature_counts.groupBy("signature", "product_version_id").agg(
+        day_start(F.min("report_date")).alias("first_report"), F.lit(None).cast("bigint").alias("first_build")
+    )
+
+
 def signature_catalog(sightings: DataFrame, catalog: DataFrame) -> DataFrame:
     """Roll `version_sightings` up per signature and product, with the affected versions in release order."""
     release_order = Window.partitionBy("product_name").orderBy(

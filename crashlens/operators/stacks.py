@@ -8,11 +8,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crashlens.functions import stack_text
-from crashlens.functions.signatures import SIGNATURE_FRAMES, SignatureRules, flash_version, frame_names, signature_of
-from crashlens.functions.stack_text import FRAME_FIELDS, MODULE_FIELDS, header_field, header_of
-from crashlens.functions.text import empty_to_null, null_to_empty, replace_all
+from crashlens.functions.arrays import look_up
+from crashlens.functions.signatures import (
+    NO_FLASH,
+    SIGNATURE_FRAMES,
+    SignatureRules,
+    flash_modules,
+    frame_names,
+    signature_of,
+)
+from crashlens.functions.source_links import link_format, source_file, source_link, source_server
+from crashlens.functions.stack_text import FRAME_FIELDS, header_field, header_of
+from crashlens.functions.text import empty_to_null, null_to_empty
 from crashlens.operators.reports import with_report_date
-from crashlens.plans.joins import broadcast_if_small
+from crashlens.plans.joins import broadcast_if_small, fits_broadcast, join_lookup
 from crashlens.plans.projection import with_once
 
 
@@ -41,39 +50,36 @@ def with_headers(rows: DataFrame, text: str = "stack_text") -> DataFrame:
 def extract_modules(rows: DataFrame, text: str = "stack_text") -> DataFrame:
     """One row per loaded module, with `module_index`, the module's fields and `is_main`."""
     lines = stack_text.header_lines(header_of(text), "Module")
-    columns = {name: header_field("_fields", index) for index, name in enumerate(MODULE_FIELDS)}
     return (
         rows.select("*", F.posexplode(lines).alias("module_index", "_line"))
         .withColumn("_fields", stack_text.split_fields("_line"))
-        .withColumns({**columns, "is_main": header_field("_fields", len(MODULE_FIELDS)).eqNullSafe("1")})
+        .withColumns(stack_text.module_columns("_fields"))
         .drop(text, "_line", "_fields")
     )
 
 
+def link_formats(lookups: DataFrame) -> DataFrame:
+    """For each `source_server`, the format of links to its files."""
+    return lookups.where("kind = 'source_link'").select("entry", link_format(F.col("url")))
+
+
 def extract_frames(rows: DataFrame, lookups: DataFrame, text: str = "stack_text") -> DataFrame:
     """One row per frame of every thread, with the function's `short_name`, its `source_file` and a `source_link`."""
-    columns = {name: empty_to_null(stack_text.frame_field("_fields", name)) for name in FRAME_FIELDS}
-    columns |= {name: columns[name].cast("int") for name in ("thread_num", "frame_num")}
-    # Symbol files name a source under version control as type:server/repo:file:revision.
-    kind, root, file, revision = (F.get("_source", part) for part in range(4))
-    server, repo = F.substring_index(root, "/", 1), null_to_empty(F.get(F.split(root, "/", 2), 1))
-    templates = lookups.where("kind = 'source_link'").selectExpr("entry AS _server", "url AS _template")
-    fillings = {"{repo}": repo, "{file}": file, "{revision}": revision, "{line}": null_to_empty("source_line")}
+    parts, formats = F.col("_parts"), broadcast_if_small(link_formats(lookups).toDF("_server", "_format"))
     return (
         rows.select("*", F.posexplode(stack_text.frame_lines(text)).alias("frame_index", "_line"))
         .withColumn("_fields", stack_text.split_fields("_line"))
-        .withColumns(columns)
-        .withColumn("_source", F.split("source_path", ":"))
-        .withColumn("_server", F.when(F.array_size("_source") == 4, F.concat_ws(":", kind, server)))
-        .join(broadcast_if_small(templates), "_server", "left")
+        .withColumns(stack_text.frame_columns("_fields"))
+        .withColumn("_parts", F.split("source_path", ":"))
+        .join(formats, source_server(parts) == F.col("_server"), "left")
         .withColumns(
             {
                 "short_name": F.regexp_replace("function_name", r"(?s)\A([^(]*+)\(.*\)", "$1"),
-                "source_file": F.when(F.isnull("_server"), F.substring_index("source_path", "/", -1)).otherwise(file),
-                "source_link": replace_all(F.col("_template"), fillings),
+                "source_file": source_file(F.col("source_path"), parts),
+                "source_link": source_link(F.col("_format"), parts, F.col("source_line")),
             }
         )
-        .drop(text, "_line", "_fields", "_source", "_server", "_template")
+        .drop(text, "_line", "_fields", "_parts", "_server", "_format")
     )
 
 
@@ -137,7 +143,29 @@ def with_short_text(runs: DataFrame, text: str = "stack_text", threshold: int =
 
 
 def with_flash_version(rows: DataFrame, rules: SignatureRules, text: str = "stack_text") -> DataFrame:
-    return rows.withColumn("flash_version", flash_version(header_of(text), rules))
+    """Add the version of the first Flash module that states one or is a known build.
+
+    While the known builds measure small they are looked up in place, which saves reading the stack text twice.
+    """
+    modules, builds = flash_modules(header_of(text)), rules.flash_builds
+    if builds is None or fits_broadcast(builds):
+        known = dict(builds.collect()) if builds else {}
+        versions = F.transform(modules, lambda module: F.coalesce(module["stated"], look_up(known, module["debug_id"])))
+        found = rows.withColumn("flash_version", F.get(F.array_compact(versions), 0))
+    else:
+        rows = rows.drop("flash_version").withColumn("_flash", modules)
+        first_known = (
+            rows.select("_flash")
+            .distinct()
+            .select("*", F.posexplode("_flash").alias("place", "module"))
+            .join(builds, F.col("module.debug_id") == F.col("debug_id"), "left")
+            .withColumn("version", F.coalesce("module.stated", "version"))
+            .where("version IS NOT NULL")
+            .groupBy("_flash")
+            .agg(F.min_by("version", "place").alias("flash_version"))
+        )
+        found = join_lookup(rows, first_known, ["_flash"], "uuid", "left").drop("_flash")
+    return found.withColumn("flash_version", F.coalesce("flash_version", F.lit(NO_FLASH)))
 
 
 def changed_signatures(reports: DataFrame, rules: SignatureRules) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from crashlens.functions.crash_ids import bare_id, id_date, valid_id
 from crashlens.functions.json_objects import parse_object
 from crashlens.functions.times import Days, day_start, parse_utc, utc_day
+from crashlens.plans.joins import join_lookup
 from crashlens.plans.projection import union_all, with_once
 from crashlens.plans.ranking import best_per_key
 
@@ -35,6 +36,17 @@ def copy_preference() -> list[Column]:
     return [F.col("store") != "primary", F.col("receipt_id")]
 
 
+def copy_standing() -> Column:
+    """`copy_preference` as one value, which is lower for the better copy."""
+    return F.struct(*(part.alias(f"rank{place}") for place, part in enumerate(copy_preference())))
+
+
+def with_rival(copies: DataFrame, stored: DataFrame) -> DataFrame:
+    """Add the `standing` of each copy, and that of its `rival`: the best stored copy of its crash, if there is one."""
+    rivals = stored.groupBy("uuid").agg(F.min(copy_standing()).alias("rival"))
+    return copies.withColumn("standing", copy_standing()).join(rivals, "uuid", "left")
+
+
 def _with_dump_bytes(raw: DataFrame) -> DataFrame:
     """Measuring dumps right at the scan keeps them out of every later step that needs only their size."""
     return raw if "dump_bytes" in raw.columns else raw.withColumn("dump_bytes", F.octet_length("dump").cast("bigint"))
@@ -67,8 +79,8 @@ def stored_crashes(raw: DataFrame, fields: Iterable[str] = FORM_FIELDS) -> DataF
 
 def submissions_of(raw: DataFrame, ids: DataFrame) -> DataFrame:
     """The raw rows that carry one of the `uuid` values, picked before any form is parsed."""
-    wanted = ids.selectExpr("uuid AS _wanted")
-    return _with_dump_bytes(raw).join(wanted, bare_id("uuid") == F.col("_wanted"), "left_semi")
+    keyed, wanted = _with_dump_bytes(raw).withColumn("_id", bare_id("uuid")), ids.selectExpr("uuid AS _id").distinct()
+    return join_lookup(keyed, wanted, ["_id"], "receipt_id", "left_semi").drop("_id")
 
 
 def resubmission_outcomes(stranded: DataFrame, main_store: DataFrame) -> DataFrame:

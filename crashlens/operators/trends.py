@@ -1,5 +1,6 @@
 """Top crashers and how they move, from the daily signature counts and the window counts."""
 
+from collections.abc import Mapping
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, Window
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 
 from crashlens.functions.platforms import OS_FAMILIES, PLATFORM_COUNTS, dominant_platform
 from crashlens.functions.times import Days, as_utc, step_time, steps_after
-from crashlens.plans.joins import broadcast_if_small
+from crashlens.plans.joins import join_lookup
 from crashlens.plans.ranking import top_per_group, top_with_totals
 from crashlens.plans.scratch import materialize
 
@@ -39,21 +40,25 @@ def top_crashers(facts: DataFrame, days: Days, size: int = 100) -> DataFrame:
     )
 
 
-def latest_available(facts: DataFrame, day: date) -> DataFrame:
-    """Each version's `period_end`: its last day with facts that is not after `day`."""
+def latest_available(facts: DataFrame, day: date) -> dict[int, date]:
+    """Each catalog version's last day with facts that is not after `day`."""
     known = facts.where(F.col("report_date") <= day)
-    return known.groupBy("product_version_id").agg(F.max("report_date").alias("period_end"))
+    return dict(known.groupBy("product_version_id").agg(F.max("report_date")).collect())
 
 
-def top_crasher_trends(facts: DataFrame, end: date, period_days: int = 7, size: int = 100) -> DataFrame:
-    """Each version's top signatures in the period up to its latest facts, against its list of the period before."""
+def top_crasher_trends(
+    facts: DataFrame, period_ends: Mapping[int, date], period_days: int = 7, size: int = 100
+) -> DataFrame:
+    """Each version's top signatures in the period up to its `latest_available` day, against the period before.
+
+    The ends are constants of the plan, so Spark drops all other days before it counts any signature.
+    """
     if period_days < 1:
         raise ValueError("a period must have at least one day")
-    periods_back = F.floor(F.datediff("period_end", "report_date") / period_days)
-    period_ends = materialize(latest_available(facts, end))
+    ends = ", ".join(f"{version}L, DATE '{day}'" for version, day in sorted(period_ends.items()))
     two_periods = (
-        facts.join(broadcast_if_small(period_ends), "product_version_id")
-        .withColumn("periods_back", periods_back)
+        facts.withColumn("period_end", F.expr(f"cast(map({ends}) AS map<bigint, date>)[product_version_id]"))
+        .withColumn("periods_back", F.floor(F.datediff("period_end", "report_date") / period_days))
         .where("periods_back IN (0, 1)")
     )
     lists = _ranked_lists(two_periods, ["product_version_id", "period_end", "periods_back"], size)
@@ -112,6 +117,7 @@ def signature_rankings(facts: DataFrame) -> DataFrame:
     sums = facts.groupingSets([row + split for split in splits], *row, *splits[-1]).agg(
         level.alias("ranking_level"), F.sum("report_count").alias("report_count")
     )
+    sums = materialize(sums)
     step = ["report_date", "ranking_level", "report_count"]
     ranking = Window.partitionBy("report_date", "ranking_level")
     ranks = (
@@ -120,7 +126,7 @@ def signature_rankings(facts: DataFrame) -> DataFrame:
         .withColumn("daily_rank", F.dense_rank().over(ranking.orderBy(F.desc("report_count"))))
         .withColumn("total_reports", F.sum(F.col("report_count") * F.col("count")).over(ranking))
     )
-    return sums.join(ranks, step).select(
+    return join_lookup(sums, ranks, step, "signature").select(
         "report_date", "ranking_level", *row[1:], *splits[-1], "report_count", "daily_rank", "total_reports"
     )
 

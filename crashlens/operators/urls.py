@@ -6,10 +6,9 @@ from pyspark.sql import functions as F
 from crashlens.functions.platforms import cleaned_os
 from crashlens.functions.urls import cleaned_url, domain_suffixes, masked_domain, masked_url, url_domain
 from crashlens.operators.matching import visible_reports
-from crashlens.plans.joins import broadcast_if_small
+from crashlens.plans.joins import broadcast_if_small, join_lookup
 from crashlens.plans.projection import with_once
 from crashlens.plans.ranking import best_per_key, top_per_group
-from crashlens.plans.scratch import materialize
 
 URL_FACT_KEY = ("report_date", "product_version_id", "os_name", "os_version", "url")
 PAGE_SIZE = 100
@@ -23,9 +22,9 @@ def url_facts(reports: DataFrame, catalog: DataFrame, urls_per_day: int = 500, m
     """
     located = with_once(visible_reports(reports.where("url IS NOT NULL"), catalog), url=cleaned_url("url"))
     daily = located.where("url IS NOT NULL").groupBy("report_date", "url").count().where(F.col("count") >= min_crashes)
-    chosen = materialize(top_per_group(daily, ["report_date"], [F.desc("count"), "url"], urls_per_day))
+    chosen = top_per_group(daily, ["report_date"], [F.desc("count"), "url"], urls_per_day)
     return (
-        located.join(broadcast_if_small(chosen), ["report_date", "url"], "left_semi")
+        join_lookup(located, chosen, ["report_date", "url"], "report_id", "left_semi")
         .withColumns(cleaned_os())
         .withColumn("signature", F.expr("explode(if(signature != '', array(NULL, signature), array(NULL)))"))
         .groupBy(*URL_FACT_KEY, "signature")
@@ -71,7 +70,7 @@ def top_domains(facts: DataFrame, sites: DataFrame, page: int = 1) -> DataFrame:
     return top.select(*lists, "list_position", shown_domain, "crash_count", "site_rank")
 
 
-def url_drilldown(facts: DataFrame, size: int = 50) -> DataFrame:
+def url_drilldown(facts: DataFrame, size: int = 50, page: int = 1) -> DataFrame:
     """Per version, the list 'urls' of each domain's top URLs and the list 'signatures' of each URL's top signatures."""
     entries = _totals(facts, "url_domain", "url", "signature").selectExpr(
         "*",
@@ -79,7 +78,7 @@ def url_drilldown(facts: DataFrame, size: int = 50) -> DataFrame:
         "if(signature IS NULL, url_domain, url) AS parent",
     )
     order = [F.desc("crash_count"), "url", "signature"]
-    return top_per_group(entries, ["product_version_id", "list_name", "parent"], order, size).select(
+    return top_per_group(entries, ["product_version_id", "list_name", "parent"], order, size, (page - 1) * size).select(
         "product_version_id", "list_name",
         masked_domain(F.col("url_domain")).alias("shown_domain"),
         masked_url(F.col("url")).alias("shown_url"),

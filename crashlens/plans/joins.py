@@ -23,7 +23,7 @@ def _has_small_source(rows: DataFrame) -> bool:
     return size <= _broadcast_limit(rows)
 
 
-def _fits_broadcast(stored: DataFrame) -> bool:
+def fits_broadcast(stored: DataFrame) -> bool:
     """Whether a stored table is small once unpacked. Only a table with small files is read to find out."""
     if not _has_small_source(stored):
         return False
@@ -43,7 +43,7 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
 def broadcast_if_measured_small(rows: DataFrame) -> DataFrame:
     """Store the rows and measure them unpacked. Mark them for broadcast if small, and for a shuffle if not."""
     stored = materialize(rows)
-    return stored.hint("broadcast" if _fits_broadcast(stored) else "merge")
+    return stored.hint("broadcast" if fits_broadcast(stored) else "merge")
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -81,7 +81,7 @@ def with_group_summary(
 
 
 def join_salted(left: DataFrame, right: DataFrame, keys: Sequence[str], member: str, how: str = "inner") -> DataFrame:
-    """An inner or left join that spreads a key which is hot on the left side over tasks, by that side's `member`."""
+    """A join that spreads a key which is hot on the left over tasks, by that side's `member`. Not for right joins."""
     salted = _salted(left, member)
     copies = right.join(_summary_per_salt(salted, keys, {}), list(keys))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
@@ -90,6 +90,6 @@ def join_salted(left: DataFrame, right: DataFrame, keys: Sequence[str], member:
 def join_lookup(left: DataFrame, lookup: DataFrame, keys: Sequence[str], member: str, how: str = "inner") -> DataFrame:
     """Join rows with hot keys to a table that grows: by broadcast while it measures small, and salted beyond that."""
     stored = materialize(lookup)
-    if _fits_broadcast(stored):
+    if fits_broadcast(stored):
         return left.join(F.broadcast(stored), list(keys), how)
     return join_salted(left, stored.hint("merge"), keys, member, how)

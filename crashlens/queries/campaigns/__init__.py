@@ -4,10 +4,11 @@ import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crashlens.jobs.campaigns import create_campaign
+from crashlens.jobs.campaigns import apply_visits, create_campaign
 from crashlens.operators import campaigns
 from crashlens.operators.campaigns import Campaign
 from crashlens.queries import defaults
+from crashlens.sources import tables
 from crashlens.sources.inputs import Inputs
 from crashlens.sources.store import Store
 
@@ -20,6 +21,16 @@ def create_email_campaign(
     return create_campaign(Store(spark, out_dir), data.reports, data.email_contacts, campaign, secrets.token_hex(32))
 
 
+def apply_subscription_changes(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
+    """Set each contact's status from their last choice at an unsubscribe link, so that later mailings respect it."""
+    data, store = Inputs(spark, data_dir), Store(spark, out_dir)
+    apply_visits(store, data.subscription_visits, data.email_contacts)
+    choices = campaigns.latest_choices(store[tables.SUBSCRIPTION_CHANGES].read())
+    return campaigns.with_choices(data.email_contacts, choices).select(
+        "contact_id", "email", "status_before", "subscribe_status", "change_count", "last_change_at"
+    )
+
+
 def campaign_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count how many people a mailing could reach, for every product, version and signature."""
     return campaigns.campaign_volume(Inputs(spark, data_dir).reports)

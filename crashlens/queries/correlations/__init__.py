@@ -1,6 +1,7 @@
 """The modules, add-ons and processors that go with each signature.
 
 With `facts_dir`, the counts come from the store that `correlation_counts` keeps there, and no stack text is read.
+`scope` sets the days to compare and the thresholds.
 """
 
 from collections.abc import Mapping
@@ -9,13 +10,14 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crashlens.functions.times import Days, as_utc
+from crashlens.functions.times import ALL_DAYS, Days, as_utc
 from crashlens.jobs import publishing
+from crashlens.jobs.correlations import stored_history, update_history
 from crashlens.operators import catalog, correlation_text, correlations, stacks
-from crashlens.operators.correlations import Counting
+from crashlens.operators.correlations import USUAL_SCOPE, Counting, Scope
 from crashlens.operators.reports import submitted_on
 from crashlens.plans.actions import run_together
-from crashlens.plans.joins import broadcast_if_small
+from crashlens.plans.joins import broadcast_if_measured_small
 from crashlens.plans.scratch import materialize
 from crashlens.queries import defaults
 from crashlens.sources import exports, files, tables
@@ -40,42 +42,80 @@ def correlation_counts(
     return table.read()
 
 
-def _counts(data: Inputs, facts_dir: str | None, *kinds: str, versions: bool = False) -> DataFrame:
+def update_correlation_history(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    first_day: date | None = None,
+    last_day: date | None = None,
+    min_crashes: int = USUAL_SCOPE.min_crashes,
+    min_gap: float = USUAL_SCOPE.min_gap,
+) -> DataFrame:
+    """Store some days' correlations, and tell since when and how steadily each module or add-on goes with a crash."""
+    data, store = Inputs(spark, data_dir), Store(spark, out_dir)
+    update_history(store, data.reports, data.lookups, Scope(first_day, last_day, min_crashes, min_gap))
+    return stored_history(store)
+
+
+def item_counts(
+    data: Inputs, facts_dir: str | None, counting: Counting, days: Days = ALL_DAYS, versions: DataFrame | None = None
+) -> DataFrame:
+    """The stored `group_counts` of some days, optionally of just some (`product`, `version`) pairs."""
+
+    def chosen(rows: DataFrame) -> DataFrame:
+        return rows if versions is None else rows.join(versions, ["product", "version"], "left_semi")
+
     if facts_dir:
-        daily = Store(data.spark, facts_dir).require(tables.CORRELATION_COUNTS)
-        return materialize(correlations.sum_over_days(daily.where(F.col("kind").isin("crash", *kinds))))
-    return materialize(correlations.group_counts(data.reports, Counting(kinds, versions)))
+        daily = chosen(Store(data.spark, facts_dir).require(tables.CORRELATION_COUNTS, days))
+        return materialize(correlations.sum_over_days(daily.where(F.col("kind").isin("crash", *counting.kinds))))
+    return materialize(correlations.group_counts(chosen(submitted_on(data.reports, days)), counting))
+
+
+def _suspects(counts: DataFrame, scope: Scope) -> DataFrame:
+    return correlations.suspect_items(counts, scope.min_crashes, scope.gap)
 
 
-def interesting_modules(spark: SparkSession, data_dir: str, *, facts_dir: str | None = None) -> DataFrame:
+def interesting_modules(
+    spark: SparkSession, data_dir: str, *, facts_dir: str | None = None, scope: Scope = USUAL_SCOPE
+) -> DataFrame:
     """Find the modules loaded far more often in a signature's crashes than in all crashes on that OS."""
-    suspects = correlations.suspect_items(_counts(Inputs(spark, data_dir), facts_dir, "module"))
-    return suspects.drop("kind").withColumnRenamed("item", "module_file")
+    counts = item_counts(Inputs(spark, data_dir), facts_dir, Counting(["module"], versions=False), scope.days)
+    return _suspects(counts, scope).drop("kind").withColumnRenamed("item", "module_file")
 
 
-def interesting_addons(spark: SparkSession, data_dir: str, *, facts_dir: str | None = None) -> DataFrame:
+def interesting_addons(
+    spark: SparkSession, data_dir: str, *, facts_dir: str | None = None, scope: Scope = USUAL_SCOPE
+) -> DataFrame:
     """Find the add-ons that are over-represented in a signature's crashes, with name, link and latest version."""
     data = Inputs(spark, data_dir)
-    suspects = correlations.suspect_items(_counts(data, facts_dir, "addon"))
+    suspects = _suspects(item_counts(data, facts_dir, Counting(["addon"], versions=False), scope.days), scope)
     return correlations.with_addon_details(suspects, data.lookups).drop("kind").withColumnRenamed("item", "addon_id")
 
 
-def component_version_breakdown(spark: SparkSession, data_dir: str, *, facts_dir: str | None = None) -> DataFrame:
+def component_version_breakdown(
+    spark: SparkSession, data_dir: str, *, facts_dir: str | None = None, scope: Scope = USUAL_SCOPE
+) -> DataFrame:
     """Compare every version of each suspect module and add-on between the signature and the whole OS."""
     data = Inputs(spark, data_dir)
-    counts = _counts(data, facts_dir, "module", "addon", versions=True)
-    return correlations.version_breakdown(counts, correlations.suspect_items(counts), data.lookups)
+    counts = item_counts(data, facts_dir, Counting(["module", "addon"]), scope.days)
+    return correlations.version_breakdown(counts, _suspects(counts, scope), data.lookups)
 
 
-def core_count_correlation(spark: SparkSession, data_dir: str, *, facts_dir: str | None = None) -> DataFrame:
+def core_count_correlation(
+    spark: SparkSession, data_dir: str, *, facts_dir: str | None = None, scope: Scope = USUAL_SCOPE
+) -> DataFrame:
     """Compare each signature's spread over processors and core counts with that of its OS, to expose threading bugs."""
-    shares = correlations.cpu_shares(_counts(Inputs(spark, data_dir), facts_dir, "cpu"))
-    return shares.withColumnRenamed("item", "cpu_kind")
+    counts = item_counts(Inputs(spark, data_dir), facts_dir, Counting(["cpu"], versions=False), scope.days)
+    return correlations.cpu_shares(counts, scope.min_crashes).withColumnRenamed("item", "cpu_kind")
 
 
-def top_correlates(spark: SparkSession, data_dir: str, *, facts_dir: str | None = None, size: int = 300) -> DataFrame:
+def top_correlates(
+    spark: SparkSession, data_dir: str, *, facts_dir: str | None = None, scope: Scope = USUAL_SCOPE, size: int = 300
+) -> DataFrame:
     """For the largest signatures, name the most common processor and the most suspect module and add-on."""
-    return correlations.top_correlates(_counts(Inputs(spark, data_dir), facts_dir, "cpu", "module", "addon"), size)
+    counts = item_counts(Inputs(spark, data_dir), facts_dir, Counting(versions=False), scope.days)
+    return correlations.top_correlates(counts, size, scope.min_crashes, scope.gap)
 
 
 def publish_correlation_reports(
@@ -83,16 +123,17 @@ def publish_correlation_reports(
     data_dir: str,
     *,
     out_dir: str | None = None,
+    facts_dir: str | None = None,
+    scope: Scope = USUAL_SCOPE,
     as_of: datetime = defaults.AS_OF,
     beta_picks: Mapping[str, int] = defaults.BETA_PICKS,
 ) -> DataFrame:
     """Write the five correlation text reports of each of the busiest versions, and list the module reports' lines."""
     data, store = Inputs(spark, data_dir), Store(spark, out_dir)
-    busiest = materialize(catalog.busiest_versions(data.reports, as_of, beta_picks=beta_picks))
-    reports = data.reports.join(broadcast_if_small(busiest), ["product", "version"], "left_semi")
-    counts = materialize(correlations.group_counts(reports))
-    suspects = materialize(correlations.suspect_items(counts))
-    lines = materialize(correlation_text.all_report_lines(counts, suspects, data.lookups))
+    busiest = broadcast_if_measured_small(catalog.busiest_versions(data.reports, as_of, beta_picks=beta_picks))
+    counts = item_counts(data, facts_dir, correlations.EVERYTHING, scope.days, busiest)
+    suspects = materialize(_suspects(counts, scope))
+    lines = materialize(correlation_text.all_report_lines(counts, suspects, data.lookups, scope.min_crashes))
     _, numbered = run_together(
         spark,
         lambda: publishing.publish_correlation_lines(store, lines, as_utc(as_of).date()),

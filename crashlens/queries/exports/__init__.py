@@ -1,4 +1,4 @@
-"""Files for people and other systems."""
+"""Files for people and other systems. With `facts_dir`, daily facts and duplicates come from that store."""
 
 from collections.abc import Sequence
 from datetime import date
@@ -8,16 +8,20 @@ from pyspark.sql import functions as F
 
 from crashlens.functions.times import DAY, Days, as_utc
 from crashlens.jobs import publishing
-from crashlens.operators import bugs, facts, rates, sheets, signatures
-from crashlens.operators.duplicates import duplicates_around, find_duplicates
+from crashlens.operators import bugs, dashboards, details, rates, sheets, signatures, symbols, trends
+from crashlens.operators.catalog import check_product, current_versions
 from crashlens.operators.reports import PRIVATE_COLUMNS, submitted_on
 from crashlens.plans.actions import run_together
 from crashlens.plans.scratch import materialize
 from crashlens.queries import defaults
+from crashlens.queries.daily_facts import DailyFacts, known_duplicates, narrowed
 from crashlens.queries.trends import trend_table
+from crashlens.sources import tables
 from crashlens.sources.inputs import Inputs, text_column
 from crashlens.sources.store import Store
 
+DASHBOARD_DAYS = (3, 7, 14, 28)
+
 
 def export_processed_crashes(
     spark: SparkSession,
@@ -50,6 +54,7 @@ def daily_crash_extract(
     data_dir: str,
     *,
     out_dir: str | None = None,
+    facts_dir: str | None = None,
     day: date | None = None,
     products: Sequence[str] = (),
     versions: Sequence[str] = (),
@@ -57,17 +62,10 @@ def daily_crash_extract(
 ) -> DataFrame:
     """Publish the daily crash file with branch, bugs, active users and duplicates, in a private and a public copy."""
     data = Inputs(spark, data_dir)
-    reports = submitted_on(data.reports, Days(day, day))
-    for column, values in (("product", products), ("version", versions)):
-        reports = reports.where(F.col(column).isin(*values)) if values else reports
-    found = duplicates_around(data.reports, as_utc(day), as_utc(day + DAY)) if day else find_duplicates(data.reports)
-    # Stored first, these show their size, and the wide reports need not be shuffled for the small ones.
-    bug_ids, users, repeats = run_together(
-        spark,
-        lambda: materialize(bugs.bug_ids_by_signature(bugs.bug_links(data.bug_feed, reports))),
-        lambda: materialize(sheets.users_behind_reports(reports, data.raw_adu)),
-        lambda: materialize(found),
-    )
+    reports = narrowed(submitted_on(data.reports, Days(day, day)), product=products, version=versions)
+    bug_ids = bugs.bug_ids_by_signature(bugs.bug_links(data.bug_feed, reports))
+    users = sheets.users_behind_reports(reports, data.raw_adu)
+    repeats = known_duplicates(data.reports, facts_dir, day and (as_utc(day), as_utc(day + DAY)))
     extract = materialize(sheets.daily_extract(reports, data.product_versions, bug_ids, users, repeats, report_url))
     publishing.publish_daily_extract(Store(spark, out_dir), extract, day)
     return extract.select(*sheets.EXTRACT_COLUMNS)
@@ -80,21 +78,59 @@ def publish_module_list(
     return publishing.publish_module_lists(Store(spark, out_dir), Inputs(spark, data_dir).reports, day)
 
 
+def find_missing_symbols(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    first_day: date | None = None,
+    last_day: date | None = None,
+    products: Sequence[str] = (),
+    os_names: Sequence[str] = (),
+) -> DataFrame:
+    """Find the module builds whose frames lack function names, and list the most needed symbols first for fetching."""
+    reports = submitted_on(Inputs(spark, data_dir).reports, Days(first_day, last_day))
+    missing = materialize(symbols.missing_symbols(narrowed(reports, product=products, os_name=os_names)))
+    publishing.publish_missing_symbols(Store(spark, out_dir), missing)
+    return missing
+
+
+def publish_crash_details(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    first_day: date | None = None,
+    last_day: date | None = None,
+    crash_ids: Sequence[str] = (),
+) -> DataFrame:
+    """Store a nested document per crash with its stacks, modules, add-ons, bugs and hang partner, and sum each up."""
+    data, store, days = Inputs(spark, data_dir), Store(spark, out_dir), Days(first_day, last_day)
+    wanted = narrowed(submitted_on(data.reports, days), uuid=crash_ids)
+    links = bugs.bug_links(data.bug_feed, wanted)
+    publishing.publish_details(store, details.crash_details(wanted, data.reports, links, data.lookups))
+    return details.summarize_details(narrowed(store.require(tables.CRASH_DETAILS, days), uuid=crash_ids))
+
+
+def _top_crasher_table(facts: DailyFacts, moves: DataFrame) -> DataFrame:
+    known = signatures.signature_catalog(signatures.counted_sightings(facts.signature_counts()), facts.catalog)
+    return sheets.top_crasher_table(moves, known, facts.catalog)
+
+
 def export_top_crashers(
     spark: SparkSession,
     data_dir: str,
     *,
     out_dir: str | None = None,
+    facts_dir: str | None = None,
     version_ids: Sequence[int] = (),
     end: date = defaults.LAST_DAY,
     period_days: int = 7,
     size: int = 100,
 ) -> DataFrame:
     """Export each version's top crashers as CSV with trends, platform counts and affected versions."""
-    data = Inputs(spark, data_dir)
-    catalog = data.product_versions
-    known = signatures.signature_catalog(signatures.version_sightings(data.reports, catalog), catalog)
-    table = sheets.top_crasher_table(trend_table(data, None, version_ids, end, period_days, size), known, catalog)
+    moves = trend_table(DailyFacts(spark, data_dir, facts_dir, version_ids), end, period_days, size)
+    table = _top_crasher_table(DailyFacts(spark, data_dir, facts_dir), moves)
     return publishing.export_top_crashers(Store(spark, out_dir), table)
 
 
@@ -103,14 +139,64 @@ def export_crash_rates(
     data_dir: str,
     *,
     out_dir: str | None = None,
+    facts_dir: str | None = None,
     layout: str = "rows",
     types: Sequence[str] = rates.REPORT_TYPES,
 ) -> DataFrame:
     """Export users, sampling rate, and count and rate per kind of crash as CSV, as 'rows', 'by_version' or 'by_os'."""
-    data = Inputs(spark, data_dir)
-    catalog = data.product_versions
-    crashes, users = facts.daily_crash_counts(data.reports, catalog), facts.daily_active_users(data.raw_adu, catalog)
+    facts = DailyFacts(spark, data_dir, facts_dir)
+    (crashes, users), catalog = facts.crashes_and_users(), facts.catalog
     daily = materialize(rates.rates_by_type(crashes, users, catalog, types))
     exported = rates.rates_by_type(crashes, users, catalog, types, by_os=True) if layout == "by_os" else daily
     publishing.export_crash_rates(Store(spark, out_dir), exported, catalog, layout)
     return daily
+
+
+def publish_product_dashboards(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    facts_dir: str,
+    out_dir: str | None = None,
+    end: date = defaults.LAST_DAY,
+    length: int = 28,
+    size: int = 20,
+    product: str | None = None,
+    version: str | None = None,
+    signature: str | None = None,
+) -> DataFrame:
+    """Publish each product's stability dashboard and CSV files from stored daily facts, and return the chart data.
+
+    It covers the versions that are current on `end`. A dashboard narrowed to one product, version or top signature goes
+    to the folder `selection`, so that it never replaces the complete ones.
+    """
+    if length not in DASHBOARD_DAYS:
+        raise ValueError(f"a dashboard covers one of {DASHBOARD_DAYS} days")
+    facts, days, store = DailyFacts(spark, data_dir, facts_dir), Days.ending(end, length), Store(spark, out_dir)
+    products, names, shown = ([] if choice is None else [choice] for choice in (product, version, signature))
+    if products:
+        check_product(facts.catalog, product)
+    if products or names or shown:
+        store = Store(spark, store.folder("selection"))
+    catalog = narrowed(facts.catalog, product_name=products, version_string=names)
+
+    def chosen(rows: DataFrame) -> DataFrame:
+        return rows.join(catalog, "product_version_id", "left_semi")
+
+    counts, (crashes, users) = facts.signature_counts(days), facts.crashes_and_users(days)
+    top = narrowed(trends.top_crashers(counts, days, size).where("process_type IS NULL"), signature=shown)
+    versions, histories, moves = run_together(
+        spark,
+        lambda: materialize(chosen(current_versions(facts.catalog, end).where("is_current"))),
+        lambda: materialize(dashboards.daily_histories(top, counts, days)),
+        lambda: materialize(chosen(trend_table(facts, end))),
+    )
+    points = materialize(dashboards.chart_points(versions, crashes, users, histories, days))
+    changers = narrowed(trends.top_changers(moves, catalog), signature=shown)
+    run_together(
+        spark,
+        lambda: publishing.publish_dashboards(store, dashboards.product_dashboards(points, histories, changers)),
+        lambda: publishing.export_crash_rates(store, rates.rates_by_type(crashes, users, catalog), catalog),
+        lambda: publishing.export_top_crashers(store, _top_crasher_table(facts, narrowed(moves, signature=shown))),
+    )
+    return points

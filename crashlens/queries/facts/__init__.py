@@ -1,4 +1,7 @@
-"""Counts per day and window, crash rates, and what is known about each signature."""
+"""Counts per day and window, crash rates, and what is known about each signature.
+
+With `facts_dir`, rates come from the store that the nightly run keeps there, and no report is read.
+"""
 
 from collections.abc import Sequence
 from dataclasses import replace
@@ -7,13 +10,14 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crashlens.functions.times import ALL_DAYS, Days
+from crashlens.functions.times import Days
 from crashlens.jobs import facts as fact_jobs
 from crashlens.jobs import summaries
 from crashlens.operators import bugs, facts, rates, signatures
 from crashlens.operators.reports import submitted_on, timed_by
 from crashlens.operators.search import Criteria, filter_reports
 from crashlens.queries import defaults
+from crashlens.queries.daily_facts import DailyFacts, narrowed
 from crashlens.sources import tables
 from crashlens.sources.inputs import Inputs
 from crashlens.sources.store import Store
@@ -26,15 +30,13 @@ def update_daily_summaries(
     out_dir: str | None = None,
     first_day: date | None = None,
     last_day: date | None = None,
-    extend_builds: bool = False,
 ) -> DataFrame:
     """The nightly run: update the catalog, signatures, OS versions and daily facts, and sum up each stored day.
 
-    The catalog gains new versions. With `extend_builds` known versions gain new builds too, which changes what
-    their earlier reports match and so calls for a backfill.
+    The catalog gains new versions, and known feed versions gain their new builds.
     """
     store = Store(spark, out_dir)
-    summaries.update_summaries(store, Inputs(spark, data_dir), Days(first_day, last_day), extend_builds)
+    summaries.update_summaries(store, Inputs(spark, data_dir), Days(first_day, last_day))
     return facts.summarize_days(*(store[spec].read() for spec in tables.DAILY_FACTS))
 
 
@@ -67,7 +69,7 @@ def refresh_signature_windows(
     out_dir: str | None = None,
     as_of: datetime = defaults.AS_OF,
     size: timedelta = facts.SIGNATURE_WINDOW,
-    look_back: timedelta | None = None,
+    look_back: timedelta | None = fact_jobs.FIRST_LOOK_BACK,
     by_crash_time: bool = False,
 ) -> DataFrame:
     """Add the newly settled windows to the counts per signature, version and OS.
@@ -75,64 +77,98 @@ def refresh_signature_windows(
     `look_back` limits a first run. Windows are of submission time, or with `by_crash_time` of the client's clock.
     """
     data, store = Inputs(spark, data_dir), Store(spark, out_dir)
-    reports = timed_by(data.reports, F.col("client_crash_date")) if by_crash_time else data.reports
-    fact_jobs.refresh_windows(store, reports, data.product_versions, as_of, size, look_back)
+    fact_jobs.refresh_windows(store, data.reports, data.product_versions, as_of, size, look_back, by_crash_time)
     return store[tables.SIGNATURE_WINDOWS].read().drop("report_date")
 
 
-def _crashes_and_users(data: Inputs, days: Days) -> list[DataFrame]:
-    specs = (tables.CRASH_COUNTS, tables.ACTIVE_USERS)
-    return [summaries.daily_facts(spec, data.reports, data.raw_adu, data.product_versions, days) for spec in specs]
+def build_signature_windows(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    as_of: datetime = defaults.AS_OF,
+    size: timedelta = facts.SIGNATURE_WINDOW,
+) -> DataFrame:
+    """Run `refresh_signature_windows` so that a new store starts with the whole history."""
+    return refresh_signature_windows(spark, data_dir, out_dir=out_dir, as_of=as_of, size=size, look_back=None)
 
 
 def crashes_vs_users(
     spark: SparkSession,
     data_dir: str,
     *,
-    last_day: date = defaults.LAST_DAY,
-    days: int = 14,
+    facts_dir: str | None = None,
+    version_ids: Sequence[int] = (),
+    first_day: date | None = None,
+    last_day: date | None = None,
     selection: str = "any",
     systems: Sequence[str] = facts.OS_SHORT_NAMES,
 ) -> DataFrame:
     """Put unscaled counts of 'crash', 'hang' or 'any' beside the active users, per version, day and OS."""
-    daily = _crashes_and_users(Inputs(spark, data_dir), Days.ending(last_day, days))
-    return rates.crashes_vs_users(*daily, selection, systems)
+    daily = DailyFacts(spark, data_dir, facts_dir, version_ids)
+    return rates.crashes_vs_users(*daily.crashes_and_users(Days(first_day, last_day)), selection, systems)
 
 
 def crashes_by_type(
     spark: SparkSession,
     data_dir: str,
     *,
-    last_day: date = defaults.LAST_DAY,
-    days: int = 14,
-    types: Sequence[str] = ("crash", "oopp", "hang_unique"),
+    facts_dir: str | None = None,
+    version_ids: Sequence[int] = (),
+    first_day: date | None = None,
+    last_day: date | None = None,
+    types: Sequence[str] = rates.REPORT_TYPES,
 ) -> DataFrame:
     """Put each kind of crash, as a count and as a rate per user, beside the active users per version, day and OS."""
-    data = Inputs(spark, data_dir)
-    daily = _crashes_and_users(data, Days.ending(last_day, days))
-    return rates.rates_by_type(*daily, data.product_versions, types, by_os=True)
+    daily = DailyFacts(spark, data_dir, facts_dir, version_ids)
+    return rates.rates_by_type(*daily.crashes_and_users(Days(first_day, last_day)), daily.catalog, types, by_os=True)
 
 
-def crash_rates(spark: SparkSession, data_dir: str, *, selection: str = "any") -> DataFrame:
+def crash_rates(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    facts_dir: str | None = None,
+    version_ids: Sequence[int] = (),
+    first_day: date | None = None,
+    last_day: date | None = None,
+    selection: str = "any",
+) -> DataFrame:
     """Compute crashes per 100 active users for every version, by day and OS and in total, corrected for sampling."""
-    data = Inputs(spark, data_dir)
-    cells = rates.crashes_vs_users(*_crashes_and_users(data, ALL_DAYS), selection)
-    return rates.crash_rates(cells, data.product_versions)
+    daily = DailyFacts(spark, data_dir, facts_dir, version_ids)
+    cells = rates.crashes_vs_users(*daily.crashes_and_users(Days(first_day, last_day)), selection)
+    return rates.crash_rates(cells, daily.catalog)
 
 
 def crash_rate_series(
-    spark: SparkSession, data_dir: str, *, last_day: date = defaults.LAST_DAY, days: int = 28, selection: str = "any"
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    facts_dir: str | None = None,
+    version_ids: Sequence[int] = (),
+    first_day: date | None = None,
+    last_day: date | None = None,
+    selection: str = "any",
+    by: str = "version",
 ) -> DataFrame:
-    """Give each version's crashes per 100 users as a chart line with a point for every day, null if unknown."""
-    data, period = Inputs(spark, data_dir), Days.ending(last_day, days)
-    cells = rates.crashes_vs_users(*_crashes_and_users(data, period), selection)
-    return rates.crash_rate_series(cells, data.product_versions, period)
+    """Chart crashes per 100 users by 'version', 'os' or 'kind', with a point for every day: null if it had no users."""
+    daily, days = DailyFacts(spark, data_dir, facts_dir, version_ids), Days(first_day, last_day)
+    return rates.crash_rate_series(*daily.crashes_and_users(days), daily.catalog, days, selection, by)
 
 
-def time_before_failure(spark: SparkSession, data_dir: str, *, days: int = 60) -> DataFrame:
+def time_before_failure(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    days: int = 60,
+    products: Sequence[str] = (),
+    versions: Sequence[str] = (),
+    os_names: Sequence[str] = (),
+) -> DataFrame:
     """Track the mean uptime before a crash per day, version and OS during each version's first days."""
     data = Inputs(spark, data_dir)
-    return facts.time_before_failure(data.reports, data.product_versions, days)
+    reports = narrowed(data.reports, product=products, version=versions, os_name=os_names)
+    return facts.time_before_failure(reports, data.product_versions, days)
 
 
 def update_signature_first_builds(

@@ -1,2 +1,2 @@
 -- uses: crash_cells
-SELECT * EXCLUDE (sample_fraction) FROM crash_cells WHERE report_date BETWEEN '2024-03-18' AND '2024-03-31'
+SELECT * EXCLUDE (sample_fraction) FROM crash_cells

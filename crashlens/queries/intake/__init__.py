@@ -39,7 +39,7 @@ def move_raw_crashes(
 def resubmit_fallback_crashes(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Fold submissions stranded in the fallback and orphan stores into the main store, after the primary ones."""
     store, raw = Store(spark, out_dir), Inputs(spark, data_dir).raw_crashes
-    intake.move_to_main_store(store, raw.where("store = 'primary'"))
+    intake.move_to_main_store(store, raw.where("store = 'primary'"), replace_beaten=False)
     return intake.resubmit_stranded(store, raw)
 
 

@@ -65,7 +65,6 @@ def learn_signature_from_features(
 def cluster_crash_environments(spark: SparkSession, data_dir: str, *, clusters: int = 12, seed: int = 0) -> DataFrame:
     """Group crashes by environment, and give each its cluster's size, spread over signatures and typical features."""
     described = materialize(features.report_features(Inputs(spark, data_dir).reports).drop("date_processed"))
-    environments = materialize(learning.distinct_environments(described))
-    assigned = materialize(learning.assign_clusters(described, environments, clusters, seed))
+    assigned = learning.assign_clusters(described, clusters, seed)
     summary = materialize(learning.describe_clusters(assigned))
     return assigned.join(broadcast_if_small(summary), "cluster_id", "left").select("uuid", "label", *summary.columns)

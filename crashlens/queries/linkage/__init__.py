@@ -5,8 +5,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from crashlens.jobs import bugs as bug_jobs
+from crashlens.jobs.facts import store_duplicates
 from crashlens.operators import bugs, duplicates, hangs
-from crashlens.operators.reports import with_report_date
 from crashlens.plans.scratch import materialize
 from crashlens.sources import files, tables
 from crashlens.sources.inputs import Inputs
@@ -21,10 +21,13 @@ def find_duplicate_reports(
     start: datetime | None = None,
     end: datetime | None = None,
 ) -> DataFrame:
-    """Find reports that repeat one crash from one installation, and add them to the duplicates table."""
-    table = Store(spark, out_dir)[tables.DUPLICATES]
-    table.append_new(with_report_date(duplicates.find_duplicates(Inputs(spark, data_dir).reports, start, end)))
-    return table.read().drop("report_date")
+    """Find reports that repeat one crash from one installation, and add them to the duplicates table.
+
+    A run takes the one-hour windows that end after `start` and up to `end`.
+    """
+    store = Store(spark, out_dir)
+    store_duplicates(store, Inputs(spark, data_dir).reports, start, end)
+    return store[tables.DUPLICATES].read().drop("report_date")
 
 
 def duplicate_chain_roots(spark: SparkSession, data_dir: str) -> DataFrame:

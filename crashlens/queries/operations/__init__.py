@@ -5,10 +5,11 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crashlens.functions.times import floor_time
 from crashlens.operators import health, volume
 from crashlens.operators.sampling import SamplingPolicy
 from crashlens.operators.submissions import check_submissions, stored_crashes, valid_submissions
-from crashlens.plans.actions import run_together
+from crashlens.plans.actions import latest_time, run_together
 from crashlens.plans.scratch import materialize
 from crashlens.queries import defaults
 from crashlens.sources import exports, tables
@@ -83,9 +84,14 @@ def record_processing_health(
     period: timedelta = timedelta(days=7),
     step: timedelta = timedelta(minutes=5),
 ) -> DataFrame:
-    """Add the queue's backlog, speed and grade at every tick of a period to the status table, each tick once."""
+    """Add the queue's backlog, speed and grade at every tick of a period to the status table, each tick once.
+
+    Ticks lie on multiples of `step`. After a pause longer than `period`, the run resumes after the last stored tick.
+    """
     table = Store(spark, out_dir)[tables.PROCESSING_HEALTH]
-    table.append_new(health.processing_health(Inputs(spark, data_dir).processor_jobs, as_of - period, as_of, step))
+    end = floor_time(as_of, step)
+    start = floor_time(min(end - period, latest_time(table.read(), "tick") or end), step)
+    table.append_new(health.processing_health(Inputs(spark, data_dir).processor_jobs, start, end, step))
     return table.read()
 
 

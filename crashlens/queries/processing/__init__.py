@@ -1,6 +1,6 @@
 """Turning stored crashes and their stack text into signed reports, as a whole and step by step."""
 
-from collections.abc import Sequence
+from dataclasses import replace
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,30 +11,36 @@ from crashlens.jobs import processing
 from crashlens.jobs.intake import read_forms
 from crashlens.operators import forms, stacks
 from crashlens.operators.submissions import form_field, stored_crashes
+from crashlens.plans.actions import latest_time
 from crashlens.plans.scratch import materialize
 from crashlens.queries import defaults
 from crashlens.sources import tables
 from crashlens.sources.inputs import Inputs
-from crashlens.sources.rules import load_signature_rules
+from crashlens.sources.rules import flash_builds, load_signature_rules
 from crashlens.sources.store import Store
 
 
-def walk_minidumps(
-    spark: SparkSession, data_dir: str, *, command: Sequence[str], out_dir: str | None = None, timeout: float = 60
-) -> DataFrame:
-    """Run a stack walker on the executors over every stored dump that has no stack text in the store yet."""
-    store = Store(spark, out_dir)
-    processing.walk_new_dumps(store, Inputs(spark, data_dir).raw_crashes, command, timeout)
-    return store[tables.STACK_DUMPS].read().drop("id_date")
-
-
 def process_crashes(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, rules: SignatureRules | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    rules: SignatureRules | None = None,
+    only_new: bool = False,
 ) -> DataFrame:
-    """Make a signed report of every stored crash and merge it into the reports; the rules default to the lookups."""
-    data = Inputs(spark, data_dir)
-    rules = rules or load_signature_rules(data.lookups)
-    return processing.process(Store(spark, out_dir), data.raw_crashes, data.stack_dumps, rules, data.reports).select(
+    """Make a signed report of every stored crash and merge it into the reports; the rules default to the lookups.
+
+    With `only_new`, take just the submissions received after those of the last such run.
+    """
+    data, store = Inputs(spark, data_dir), Store(spark, out_dir)
+    rules = replace(rules, flash_builds=flash_builds(data.lookups)) if rules else load_signature_rules(data.lookups)
+    raw = data.raw_crashes
+    if only_new and (reached := store.progress("process")):
+        raw = raw.where(F.col("received_at") > reached)
+    processed = processing.process(store, raw, data.stack_dumps, rules, data.reports)
+    if only_new:
+        store.save_progress("process", latest_time(raw, "received_at"))
+    return processed.select(
         "uuid", "date_processed", "product", "version", "build", "client_crash_date", "uptime", "hangid",
         "process_type", "os_name", "os_version", "cpu_name", "reason", "signature", "topmost_filenames",
         "truncated", "flash_version", "success", F.size("addons").alias("addon_count"),

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 
 from crashlens.functions.times import Days
 from crashlens.operators import search
-from crashlens.operators.duplicates import duplicates_around, find_duplicates
 from crashlens.operators.reports import submitted_between, submitted_on
 from crashlens.operators.search import Criteria, PluginSearch, TextSearch
 from crashlens.plans.actions import run_together
 from crashlens.plans.scratch import materialize
 from crashlens.queries import defaults
+from crashlens.queries.daily_facts import known_duplicates
 from crashlens.sources.exports import write_text
 from crashlens.sources.inputs import Inputs
 from crashlens.sources.store import Store
@@ -71,15 +71,19 @@ def list_signature_reports(
     spark: SparkSession,
     data_dir: str,
     *,
+    facts_dir: str | None = None,
     criteria: Criteria | None = None,
     as_of: datetime = defaults.AS_OF,
     limit: int = 100,
     offset: int = 0,
 ) -> DataFrame:
-    """List each signature's newest reports, of all or of those that meet criteria, and mark the duplicates."""
+    """List each signature's newest reports, of all or of those that meet criteria, and mark the duplicates.
+
+    With `facts_dir`, the duplicates are those stored there.
+    """
     data = Inputs(spark, data_dir)
     found = search.filter_reports(data.reports, data.product_versions, criteria, as_of)
-    duplicates = duplicates_around(data.reports, *criteria.period(as_of)) if criteria else find_duplicates(data.reports)
+    duplicates = known_duplicates(data.reports, facts_dir, criteria and criteria.period(as_of))
     return search.newest_reports(found, duplicates, limit, offset)
 
 

@@ -2,11 +2,22 @@
 
 The table arrives in several deliveries, with a stop and a restart from the checkpoint between them. Each entry point
 returns the job's final table. To run the jobs on a live feed, see `crashlens.streaming`.
+
+The two windowed jobs end by advancing the clock just far enough to close their last window. With `hand_over` they
+leave open windows open instead, for a live run on the same feed and store to continue.
 """
 
+from collections.abc import Sequence
+from datetime import datetime, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
 
+from crashlens.functions.crash_ids import id_date
+from crashlens.functions.times import floor_time
+from crashlens.operators import duplicates, facts
 from crashlens.operators.sampling import ACCEPT_EVERYTHING, SamplingPolicy
+from crashlens.plans.actions import latest_time
 from crashlens.sources import tables
 from crashlens.sources.filesystem import exists
 from crashlens.sources.inputs import Inputs
@@ -28,6 +39,33 @@ def _prepare(
     return Inputs(spark, data_dir), store, Feed(spark, folder, table)
 
 
+def _stack_dumps_by_day(data: Inputs, store: Store) -> DataFrame:
+    """The stack dumps in folders by `id_date`, laid out once if need be, so that a batch reads only its own."""
+    given, table = data.laid_out("stack_dumps"), store[tables.STACK_DUMPS]
+    if "id_date" in given.columns:
+        return given
+    table.replace(given.withColumn("id_date", id_date("uuid")))
+    return table.read()
+
+
+def _last_window_settled(data: Inputs, length: timedelta, step: timedelta) -> datetime | None:
+    """Just after the last window that holds a report has settled."""
+    latest = latest_time(data.reports, "date_processed")
+    return latest and floor_time(latest, step) + length + facts.SETTLING_TIME + timedelta(seconds=2)
+
+
+def _replay_reports(
+    data: Inputs,
+    columns: Sequence[str],
+    feed: Feed,
+    writers: Sequence[DataStreamWriter],
+    deliveries: int,
+    close_at: datetime | None = None,
+) -> None:
+    arrival = "completed_datetime"
+    replay(data.reports.select(arrival, *columns), arrival, feed, writers, deliveries, close_at)
+
+
 def stream_process_crashes(
     spark: SparkSession,
     data_dir: str,
@@ -38,7 +76,8 @@ def stream_process_crashes(
 ) -> DataFrame:
     """Process submissions as they arrive, keeping one signed report per crash id."""
     data, store, feed = _prepare(spark, data_dir, out_dir, "process_crashes", "raw_crashes")
-    writers = submissions.process_crashes(feed, store, data.stack_dumps, load_signature_rules(data.lookups), policy)
+    stack_dumps, rules = _stack_dumps_by_day(data, store), load_signature_rules(data.lookups)
+    writers = submissions.process_crashes(feed, store, stack_dumps, rules, policy)
     replay(data.raw_crashes, "received_at", feed, writers, deliveries)
     return submissions.live_reports(store).select(
         "uuid", "date_processed", "product", "version", "build", "uptime", "hangid",
@@ -51,37 +90,53 @@ def stream_submission_counters(
 ) -> DataFrame:
     """Keep per-minute submission counters and the size of the unprocessed backlog."""
     data, store, feed = _prepare(spark, data_dir, out_dir, "count_submissions", "raw_crashes")
-    writers = submissions.count_submissions(feed, store, data.stack_dumps)
-    replay(data.raw_crashes, "received_at", feed, writers, deliveries)
+    writers = submissions.count_submissions(feed, store, _stack_dumps_by_day(data, store))
+    replay(data.raw_crashes.drop("dump"), "received_at", feed, writers, deliveries)
     return submissions.counters_with_backlog(store)
 
 
 def stream_signature_windows(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, deliveries: int = DELIVERIES
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    deliveries: int = DELIVERIES,
+    hand_over: bool = False,
 ) -> DataFrame:
     """Count signatures in 12-minute windows that close two hours after their end; late reports are set aside."""
     data, store, feed = _prepare(spark, data_dir, out_dir, "signature_windows", "reports")
     writers = reports.count_signature_windows(feed, store, data.product_versions)
-    replay(data.reports.drop("dump"), "completed_datetime", feed, writers, deliveries, close=True)
+    close_at = None if hand_over else _last_window_settled(data, facts.SIGNATURE_WINDOW, facts.SIGNATURE_WINDOW)
+    _replay_reports(data, reports.WINDOW_COLUMNS, feed, writers, deliveries, close_at)
     return store[tables.SIGNATURE_WINDOWS].read().drop("report_date")
 
 
 def stream_duplicate_reports(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, deliveries: int = DELIVERIES
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    deliveries: int = DELIVERIES,
+    hand_over: bool = False,
 ) -> DataFrame:
     """Flag duplicate reports in sliding one-hour windows that close two hours after their end."""
     data, store, feed = _prepare(spark, data_dir, out_dir, "duplicates", "reports")
-    writers = reports.flag_duplicates(feed, store)
-    replay(data.reports.drop("dump"), "completed_datetime", feed, writers, deliveries, close=True)
+    close_at = None if hand_over else _last_window_settled(data, duplicates.WINDOW, duplicates.WINDOW_STEP)
+    _replay_reports(data, reports.DUPLICATE_COLUMNS, feed, reports.flag_duplicates(feed, store), deliveries, close_at)
     return store[tables.DUPLICATES].read().drop("report_date")
 
 
 def stream_hang_pairs(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, deliveries: int = DELIVERIES
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    deliveries: int = DELIVERIES,
+    salts: int = reports.HANG_SALTS,
 ) -> DataFrame:
-    """Bring the browser and plugin halves of each hang together as they arrive."""
+    """Bring the browser and plugin halves of each hang together as they arrive, a hot hang in `salts` tasks."""
     data, store, feed = _prepare(spark, data_dir, out_dir, "hang_pairs", "reports")
-    replay(data.reports.drop("dump"), "completed_datetime", feed, reports.pair_hangs(feed, store), deliveries)
+    _replay_reports(data, reports.HANG_COLUMNS, feed, reports.pair_hangs(feed, store, salts=salts), deliveries)
     return reports.paired_hangs(store)
 
 
@@ -91,8 +146,8 @@ def stream_new_signatures(
     """Keep each signature's first sighting per version, OS and build current."""
     data, store, feed = _prepare(spark, data_dir, out_dir, "new_signatures", "reports")
     writers = reports.track_new_signatures(feed, store, data.product_versions)
-    replay(data.reports.drop("dump"), "completed_datetime", feed, writers, deliveries)
-    return store[tables.BUILD_SIGHTINGS].read().drop("week")
+    _replay_reports(data, reports.SIGHTING_COLUMNS, feed, writers, deliveries)
+    return reports.live_sightings(store)
 
 
 def stream_correlation_counts(
@@ -100,5 +155,5 @@ def stream_correlation_counts(
 ) -> DataFrame:
     """Keep each day's module, add-on and processor counts per signature current."""
     data, store, feed = _prepare(spark, data_dir, out_dir, "correlation_counts", "reports")
-    replay(data.reports, "completed_datetime", feed, reports.count_correlations(feed, store), deliveries)
+    _replay_reports(data, reports.CORRELATION_COLUMNS, feed, reports.count_correlations(feed, store), deliveries)
     return reports.live_correlation_counts(store)

@@ -1,40 +1,32 @@
 """Top crashers, how they move, and signature histories.
 
-With `facts_dir`, the daily counts come from the store that the nightly run keeps there, and no report is read.
+With `facts_dir`, the counts come from the store that the nightly and hourly jobs keep there, and no report is read.
+`version_ids` and `signatures` narrow a result to some of its rows without changing them.
 """
 
 from collections.abc import Sequence
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from crashlens.functions.times import ALL_DAYS, Days
+from crashlens.functions.times import DAY, Days, as_utc
 from crashlens.jobs.facts import settled_windows
-from crashlens.operators import bugs, correlations, duplicates, facts, sheets, trends
-from crashlens.operators.reports import submitted_on
+from crashlens.operators import bugs, correlations, sheets, trends
 from crashlens.plans.actions import run_together
 from crashlens.plans.scratch import materialize
 from crashlens.queries import defaults
+from crashlens.queries.correlations import item_counts
+from crashlens.queries.daily_facts import DailyFacts, known_duplicates, narrowed
 from crashlens.sources import tables
 from crashlens.sources.inputs import Inputs
 from crashlens.sources.store import Store
 
 
-def _signature_counts(data: Inputs, facts_dir: str | None, days: Days) -> DataFrame:
-    if facts_dir:
-        return Store(data.spark, facts_dir).require(tables.SIGNATURE_COUNTS, days)
-    return facts.daily_signature_counts(submitted_on(data.reports, days), data.product_versions)
-
-
-def trend_table(
-    data: Inputs, facts_dir: str | None, version_ids: Sequence[int], end: date, period_days: int, size: int
-) -> DataFrame:
+def trend_table(facts: DailyFacts, end: date, period_days: int = 7, size: int = 100) -> DataFrame:
     """The trends with their platform counts, for the entry points that build on them."""
-    counts = _signature_counts(data, facts_dir, Days(last=end))
-    if version_ids:
-        counts = counts.where(F.col("product_version_id").isin(*version_ids))
-    return trends.top_crasher_trends(counts if facts_dir else materialize(counts), end, period_days, size)
+    period_ends = trends.latest_available(facts.version_days(Days(last=end)), end)
+    days = Days(min(period_ends.values(), default=end) - 2 * period_days * DAY, end)
+    return trends.top_crasher_trends(facts.signature_counts(days), period_ends, period_days, size)
 
 
 def top_crasher_trends(
@@ -48,7 +40,7 @@ def top_crasher_trends(
     size: int = 100,
 ) -> DataFrame:
     """Show which signatures crash each version most in its latest period, and how they moved since the one before."""
-    table = trend_table(Inputs(spark, data_dir), facts_dir, version_ids, end, period_days, size)
+    table = trend_table(DailyFacts(spark, data_dir, facts_dir, version_ids), end, period_days, size)
     return table.drop("win_count", "mac_count", "linux_count")
 
 
@@ -57,13 +49,14 @@ def top_crashers(
     data_dir: str,
     *,
     facts_dir: str | None = None,
+    version_ids: Sequence[int] = (),
     first_day: date = defaults.FIRST_DAY,
     last_day: date = defaults.LAST_DAY,
     size: int = 100,
 ) -> DataFrame:
     """List each version's largest signatures over a range of days, overall and per process type."""
     days = Days(first_day, last_day)
-    return trends.top_crashers(_signature_counts(Inputs(spark, data_dir), facts_dir, days), days, size)
+    return trends.top_crashers(DailyFacts(spark, data_dir, facts_dir, version_ids).signature_counts(days), days, size)
 
 
 def top_changers(
@@ -76,13 +69,13 @@ def top_changers(
     size: int = 15,
 ) -> DataFrame:
     """List the top crashers that rose and fell most, per version and across each product's versions."""
-    moves = top_crasher_trends(spark, data_dir, facts_dir=facts_dir, end=end, period_days=period_days)
-    return trends.top_changers(moves, Inputs(spark, data_dir).product_versions, size)
+    facts = DailyFacts(spark, data_dir, facts_dir)
+    return trends.top_changers(trend_table(facts, end, period_days), facts.catalog, size)
 
 
 def signature_rankings(spark: SparkSession, data_dir: str, *, facts_dir: str | None = None) -> DataFrame:
     """Rank signatures each day across all versions: overall, by process type, by channel and by both."""
-    return trends.signature_rankings(_signature_counts(Inputs(spark, data_dir), facts_dir, ALL_DAYS))
+    return trends.signature_rankings(DailyFacts(spark, data_dir, facts_dir).signature_counts())
 
 
 def signature_daily_history(
@@ -90,40 +83,57 @@ def signature_daily_history(
     data_dir: str,
     *,
     facts_dir: str | None = None,
+    signatures: Sequence[str] = (),
+    only_versions: Sequence[int] = (),
     first_day: date = defaults.FIRST_DAY,
     last_day: date = defaults.LAST_DAY,
 ) -> DataFrame:
-    """Show how each signature's crashes are spread over the days of a period."""
+    """Show how each signature's crashes, in all versions or `only_versions`, are spread over the days of a period."""
     days = Days(first_day, last_day)
-    return trends.signature_daily_history(_signature_counts(Inputs(spark, data_dir), facts_dir, days), days)
+    counts = DailyFacts(spark, data_dir, facts_dir, only_versions).signature_counts(days)
+    return trends.signature_daily_history(narrowed(counts, signature=signatures), days)
 
 
 def signature_history(
     spark: SparkSession,
     data_dir: str,
     *,
+    facts_dir: str | None = None,
+    version_ids: Sequence[int] = (),
+    signatures: Sequence[str] = (),
     as_of: datetime = defaults.AS_OF,
     length: timedelta = timedelta(days=7),
     steps: int = 14,
 ) -> DataFrame:
     """Chart each signature's share of its version's crashes in equal steps of time."""
-    data = Inputs(spark, data_dir)
-    windows = settled_windows(data.reports, data.product_versions, as_of, as_of - length)
-    return trends.signature_history(windows, as_of, length, steps)
+    data, start = Inputs(spark, data_dir), as_utc(as_of) - length
+    if facts_dir:
+        windows = Store(spark, facts_dir).require(tables.SIGNATURE_WINDOWS, Days(start.date(), as_utc(as_of).date()))
+    else:
+        windows = settled_windows(data.reports, data.product_versions, as_of, start)
+    history = trends.signature_history(narrowed(windows, product_version_id=version_ids), as_of, length, steps)
+    return narrowed(history, signature=signatures)
 
 
 def triage_top_crashers(
-    spark: SparkSession, data_dir: str, *, end: date = defaults.LAST_DAY, period_days: int = 7
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    facts_dir: str | None = None,
+    end: date = defaults.LAST_DAY,
+    period_days: int = 7,
 ) -> DataFrame:
-    """The release team's sheet: top crashers with their duplicates, open bugs and likeliest culprit module."""
-    data = Inputs(spark, data_dir)
-    reports, catalog = data.reports, data.product_versions
-    modules_only = correlations.Counting(kinds=["module"], versions=False)
+    """The release team's sheet: top crashers with their duplicates, open bugs and likeliest culprit module.
+
+    `facts_dir` must also hold duplicates and correlation counts. Then only narrow columns of the reports are read.
+    """
+    data, facts = Inputs(spark, data_dir), DailyFacts(spark, data_dir, facts_dir)
+    reports, catalog = data.reports, facts.catalog
     top, repeats, module_counts = run_together(
         spark,
-        lambda: top_crasher_trends(spark, data_dir, end=end, period_days=period_days),
-        lambda: materialize(sheets.daily_duplicate_counts(reports, catalog, duplicates.find_duplicates(reports))),
-        lambda: materialize(correlations.group_counts(reports, modules_only)),
+        lambda: trend_table(facts, end, period_days),
+        lambda: materialize(sheets.daily_duplicate_counts(reports, catalog, known_duplicates(reports, facts_dir))),
+        lambda: item_counts(data, facts_dir, correlations.Counting(kinds=["module"], versions=False)),
     )
     links = bugs.bug_links(data.bug_feed, reports)
     return sheets.triage_sheet(top, period_days, catalog, repeats, links, correlations.suspect_items(module_counts))

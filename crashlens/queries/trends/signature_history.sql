@@ -1,8 +1,8 @@
--- uses: refresh_signature_windows
+-- uses: build_signature_windows
 WITH counts AS (
     SELECT product_version_id, signature, to_timestamp(ceil(epoch(window_end) / 43200) * 43200) AS bucket_end,
         sum(crash_count)::BIGINT AS crashes
-    FROM refresh_signature_windows
+    FROM build_signature_windows
     WHERE window_end > '2024-03-25' AND window_end <= '2024-04-01'
     GROUP BY ALL
 ), grid AS (

@@ -3,7 +3,8 @@
 With `facts_dir`, the lists come from the store that `refresh_url_facts` keeps there, and no report is read.
 """
 
-from datetime import date
+from collections.abc import Sequence
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +15,7 @@ from crashlens.operators.reports import submitted_on
 from crashlens.plans.projection import union_all
 from crashlens.plans.scratch import materialize
 from crashlens.queries import defaults
+from crashlens.queries.daily_facts import narrowed
 from crashlens.sources import tables
 from crashlens.sources.inputs import Inputs
 from crashlens.sources.store import Store
@@ -21,11 +23,9 @@ from crashlens.sources.store import Store
 _LIST_DAYS = 14
 
 
-def url_dimension(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, max_length: int | None = None
-) -> DataFrame:
+def url_dimension(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Count crashes per cleaned URL, and add the new URLs to the stored list."""
-    counts = materialize(dimensions.url_dimension(Inputs(spark, data_dir).reports, max_length))
+    counts = materialize(dimensions.url_dimension(Inputs(spark, data_dir).reports))
     Store(spark, out_dir)[tables.URL_DIMENSION].append_new(counts)
     return counts
 
@@ -38,10 +38,14 @@ def refresh_url_facts(
     first_day: date | None = None,
     last_day: date | None = None,
     urls_per_day: int = 500,
+    as_of: datetime | None = None,
 ) -> DataFrame:
-    """Store the counts of each day's most crashing URLs by version, OS and signature, after the last stored day."""
+    """Store the counts of each day's most crashing URLs by version, OS and signature, after the last settled day.
+
+    With `as_of`, days that are still open then are left to a later run; without it they are counted again by one.
+    """
     data, store = Inputs(spark, data_dir), Store(spark, out_dir)
-    fact_jobs.refresh_url_facts(store, data.reports, data.product_versions, first_day, last_day, urls_per_day)
+    fact_jobs.refresh_url_facts(store, data.reports, data.product_versions, first_day, last_day, urls_per_day, as_of)
     return fact_jobs.stored_url_facts(store)
 
 
@@ -69,7 +73,18 @@ def top_domains(
 
 
 def url_drilldown(
-    spark: SparkSession, data_dir: str, *, facts_dir: str | None = None, as_of: date = defaults.LAST_DAY, size: int = 50
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    facts_dir: str | None = None,
+    as_of: date = defaults.LAST_DAY,
+    version_ids: Sequence[int] = (),
+    domains: Sequence[str] = (),
+    of_urls: Sequence[str] = (),
+    size: int = 50,
+    page: int = 1,
 ) -> DataFrame:
-    """Drill down from every domain to its top URLs, and from every URL to its top signatures."""
-    return urls.url_drilldown(_recent_facts(Inputs(spark, data_dir), facts_dir, as_of), size)
+    """Drill down from every domain to its top URLs, and from every URL, or just `of_urls`, to its top signatures."""
+    facts = _recent_facts(Inputs(spark, data_dir), facts_dir, as_of)
+    facts = narrowed(facts, product_version_id=version_ids, url_domain=domains, url=of_urls)
+    return urls.url_drilldown(facts.where("signature IS NOT NULL") if of_urls else facts, size, page)

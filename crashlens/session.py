@@ -40,11 +40,14 @@ def is_local(spark: SparkSession) -> bool:
 def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change SQL settings for the length of a block, one thread at a time."""
     with _overriding:
-        before = {name: spark.conf.get(name) for name in settings}
+        before = {name: spark.conf.get(name, None) for name in settings}
         try:
             for name, value in settings.items():
                 spark.conf.set(name, value)
             yield
         finally:
             for name, value in before.items():
-                spark.conf.set(name, value)
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)

@@ -1,13 +1,18 @@
 """Files for people and other systems: text, delimited and JSON, in folders named by column values."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from crashlens.plans.actions import run_together
+from crashlens.sources.filesystem import any_file, exists
+
 _QUOTING = {"header": True, "escape": '"', "lineSep": "\n"}
 _KEEP_SPACES = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 _LONGEST_NAME = 120
@@ -19,13 +24,14 @@ class Layout:
 
     Each value of the `folders` columns gets a folder. Its part files, read in name order, are sorted by `order`;
     with `one_file` there is only one, which suits results that are short by construction. A write replaces the
-    whole export, or with `keep_others` only the folders that it has rows for.
+    whole export, or with `keep_others` only the folders that it has rows for, or with `append` nothing.
     """
 
     folders: Sequence[str] = ()
     order: Sequence[str] = ()
     one_file: bool = False
     keep_others: bool = False
+    append: bool = False
 
     def writer(self, rows: DataFrame, columns: Sequence[Column | str]) -> DataFrameWriter:
         if self.one_file:
@@ -36,7 +42,8 @@ class Layout:
             rows = rows.hint("rebalance", *self.folders)
         if self.order:
             rows = rows.sortWithinPartitions(*self.folders, *self.order)
-        writer = rows.select(*self.folders, *columns).write.mode("overwrite").partitionBy(*self.folders)
+        mode = "append" if self.append else "overwrite"
+        writer = rows.select(*self.folders, *columns).write.mode(mode).partitionBy(*self.folders)
         return writer.option("partitionOverwriteMode", "dynamic" if self.keep_others else "static")
 
 
@@ -53,6 +60,17 @@ def by_day(path: str, day: date | None, folders: Sequence[str] = (), order: Sequ
     return path, Layout(["report_date", *folders], order, keep_others=True)
 
 
+@contextmanager
+def replacing(spark: SparkSession, folders: Iterable[str]) -> Iterator[None]:
+    """Overwrite with nothing those of some exported folders that the block does not write again."""
+    old_files = {folder: name for folder in folders if (name := any_file(spark, folder))}
+    yield
+    nothing = spark.range(0).selectExpr("id", "'' AS line")
+    stale = (folder for folder, name in old_files.items() if exists(spark, f"{folder}/{name}"))
+    options = {"mode": "overwrite", "partitionBy": "id", "partitionOverwriteMode": "static"}
+    run_together(spark, *(partial(nothing.write.save, folder, "text", **options) for folder in stale))
+
+
 def folder_name(value: str) -> Column:
     """A client-supplied value as a name that any file system takes: URL-encoded, and cut to a digest if too long."""
     encoded = F.url_encode(value)

@@ -5,13 +5,20 @@ from pyspark.sql import functions as F
 
 from crashlens.functions.text import empty_to_null, null_to_empty
 from crashlens.plans.ranking import best_per_key
-from crashlens.sources.inputs import text_column
 
 # A correlation report lies in product=P/version=V/report=R/, or is named 20240401_P_V-R.txt, perhaps with .gz.
 _REPORT_FOLDER = "/product=([^/]*)/version=([^/]*)/report=([^/]*)/[^/]*$"
 _REPORT_FILE = r"/[0-9]{8}_([^/_]+)_([^/]+)-((?:interesting|core)-[a-z-]+)\.txt(?:\.gz)?$"
 
 
+def _listed_paths(files: DataFrame) -> DataFrame:
+    """The paths in the file index that Spark has built for a reader, as a table. They never leave the JVM."""
+    spark = files.sparkSession
+    paths = spark._jvm.java.util.Arrays.asList(files._jdf.inputFiles())
+    listed = spark._jsparkSession.createDataset(paths, spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(listed.toDF(), spark).toDF("path")
+
+
 def _read_files(spark: SparkSession, folder: str, names: str) -> DataFrame:
     """`path`, `modificationTime`, `length` and `content` of the matching files in a folder tree.
 
@@ -20,7 +27,7 @@ def _read_files(spark: SparkSession, folder: str, names: str) -> DataFrame:
     files = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=names).load(str(folder))
     plain_path = F.regexp_replace("path", "^file:/+", "file:/")
     filled = files.withColumn("path", F.col("_metadata.file_path")).withColumn("path", plain_path)
-    listed = text_column(spark, "path", files.inputFiles()).withColumn("path", plain_path)
+    listed = _listed_paths(files).withColumn("path", plain_path)
     empty = listed.join(filled, "path", "left_anti").withColumns(
         {"modificationTime": F.current_timestamp(), "length": F.lit(0), "content": F.lit(b"")}
     )

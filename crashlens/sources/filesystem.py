@@ -17,6 +17,16 @@ def exists(spark: SparkSession, location: str) -> bool:
     return filesystem.exists(path)
 
 
+def read_text(spark: SparkSession, location: str) -> str:
+    """The content of a small file."""
+    filesystem, path = locate(spark, location)
+    stream = filesystem.open(path)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
 def same_location(spark: SparkSession, one: str, other: str) -> bool:
     return locate(spark, one)[1].equals(locate(spark, other)[1])
 
@@ -27,6 +37,12 @@ def names_matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return [status.getPath().getName() for status in filesystem.globStatus(glob) or ()]
 
 
+def folders_matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The full paths beneath a folder that match a glob pattern, which may span several levels."""
+    filesystem, glob = locate(spark, f"{folder}/{pattern}")
+    return [status.getPath().toString() for status in filesystem.globStatus(glob) or ()]
+
+
 def any_file(spark: SparkSession, location: str) -> str | None:
     """The name of one data file directly in a folder, or of the file at that location."""
     filesystem, path = locate(spark, location)

@@ -6,8 +6,6 @@ import pyarrow
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from crashlens.sources.filesystem import exists
-
 SCHEMAS = {
     "reports": """
         report_id bigint, uuid string, date_processed timestamp, started_datetime timestamp,
@@ -36,6 +34,7 @@ SCHEMAS = {
         contact_id bigint, email string, subscribe_token string, subscribe_status boolean, ooid string,
         crash_date timestamp,
         campaigns array<struct<campaign_id: bigint, product: string, signature: string, status: string>>""",
+    "subscription_visits": "visit_id bigint, visited_at timestamp, token string, status string",
     "product_versions": """
         product_version_id bigint, origin string, product_name string, version_string string, release_version string,
         beta_number int, build_type string, branch string, start_date date, end_date date, featured boolean,
@@ -69,15 +68,13 @@ class Inputs:
     def __getattr__(self, name: str) -> DataFrame:
         if name not in SCHEMAS:
             raise AttributeError(f"{name} is not an input table")
-        schema = StructType.fromDDL(SCHEMAS[name])
-        rows = self.spark.read.schema(schema).parquet(table_path(self.folder, name))
-        # Of the columns that a table's folders may add, only the day of reports is of use: it prunes them.
-        return rows.drop(*(set(rows.columns) - {*schema.names, "report_date"}))
+        rows = self.laid_out(name)
+        # The day of reports is kept, since nearly every job prunes by it.
+        return rows.drop(*(set(rows.columns) - {*StructType.fromDDL(SCHEMAS[name]).names, "report_date"}))
 
-    def optional(self, name: str) -> DataFrame:
-        """A table that counts as empty where the folder lacks it."""
-        present = exists(self.spark, table_path(self.folder, name))
-        return getattr(self, name) if present else no_rows(self.spark, SCHEMAS[name])
+    def laid_out(self, name: str) -> DataFrame:
+        """A table together with the columns that its folders add, by which it can be pruned."""
+        return self.spark.read.schema(SCHEMAS[name]).parquet(table_path(self.folder, name))
 
     def as_written(self, name: str) -> DataFrame:
         """A table with the columns and types of its files, for exact copies."""

@@ -9,9 +9,6 @@ from pyspark.sql import functions as F
 
 from crashlens.functions.signatures import SignatureRules, anchored
 
-# Rules are compiled into the query plan, so their number is checked.
-MAX_RULES = 10_000
-
 _PATTERN_KINDS = ("irrelevant", "prefix", "line_number")
 
 log = logging.getLogger(__name__)
@@ -28,10 +25,14 @@ def _compiles(spark: SparkSession, pattern: str) -> bool:
     return True
 
 
+def flash_builds(lookups: DataFrame) -> DataFrame:
+    known = lookups.where("kind = 'flash_debug_id' AND entry_version != ''")
+    return known.selectExpr("entry AS debug_id", "entry_version AS version")
+
+
 def load_signature_rules(lookups: DataFrame) -> SignatureRules:
-    rows = lookups.where(F.col("kind").isin(*_PATTERN_KINDS, "sentinel", "flash_debug_id")).take(MAX_RULES + 1)
-    if len(rows) > MAX_RULES:
-        raise ValueError(f"the lookups hold more than {MAX_RULES} signature rules")
+    """Patterns and sentinels are configuration and become part of the plan. The Flash builds stay a table."""
+    rows = lookups.where(F.col("kind").isin(*_PATTERN_KINDS, "sentinel")).collect()
     entries = defaultdict(list)
     for row in sorted(rows, key=lambda row: row.entry):
         entries[row.kind].append(row)
@@ -39,5 +40,5 @@ def load_signature_rules(lookups: DataFrame) -> SignatureRules:
     return SignatureRules(
         **{kind: [row.entry for row in entries[kind] if _compiles(spark, row.entry)] for kind in _PATTERN_KINDS},
         sentinels={row.entry: row.title for row in entries["sentinel"]},
-        flash_versions={row.entry: row.entry_version for row in entries["flash_debug_id"] if row.entry_version},
+        flash_builds=flash_builds(lookups),
     )

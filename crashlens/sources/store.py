@@ -19,7 +19,7 @@ from crashlens.functions.times import ALL_DAYS, Days, as_utc
 from crashlens.plans.actions import latest_time, run_together
 from crashlens.plans.joins import broadcast_if_small, join_null_safe
 from crashlens.plans.scratch import new_folder
-from crashlens.sources.filesystem import any_file, exists, names_matching
+from crashlens.sources.filesystem import any_file, exists, locate, names_matching
 from crashlens.sources.inputs import no_rows, table_path
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -62,10 +62,14 @@ class StoredTable:
         """The stored rows, or `initial` while the table has not been written."""
         return self.read() if self.exists() else self.conform(initial)
 
+    def on_days(self, days: set[date | None]) -> Column:
+        """The condition, never null, that a row belongs to one of some days."""
+        day = F.col(self.spec.day)
+        return (day.isNotNull() & day.isin(sorted(days - {None}))) | (day.isNull() & F.lit(None in days))
+
     def read_days(self, days: set[date | None]) -> DataFrame:
         """The rows of some days, without opening the files of the others."""
-        day = F.col(self.spec.day)
-        return self.read().where(day.isin(sorted(days - {None})) | (day.isNull() & F.lit(None in days)))
+        return self.read().where(self.on_days(days))
 
     def days_in(self, rows: DataFrame) -> set[date | None]:
         return {row[0] for row in rows.select(self.spec.day).distinct().collect()}
@@ -87,19 +91,24 @@ class StoredTable:
         stale = (folder for folder, name in old_files.items() if exists(self.spark, f"{folder}/{name}"))
         run_together(self.spark, *(partial(self._write_empty, folder) for folder in stale))
 
-    def upsert(self, rows: DataFrame, initial: DataFrame | None = None) -> None:
-        """Add rows or replace those with their key, rewriting only the days concerned.
+    def upsert(self, rows: DataFrame, initial: DataFrame | None = None) -> set[date | None]:
+        """Add rows or replace those with their key. Returns the stored days that had to be rewritten for that.
 
-        `rows` is read more than once. A table that was never written is taken to hold `initial`.
+        New keys are appended, which leaves the files of their days alone. `rows` is read more than once and must not
+        come from this table. A table that was never written is taken to hold `initial`.
         """
         key, rows = self.spec.key, self.conform(rows)
-        if self.spec.day and self.exists():
-            superseded = join_null_safe(self.read(), rows.select(*key), key, "left_semi")
-            days = self.days_in(superseded.unionByName(rows))
-            stored = self.read_days(days)
-        else:
-            stored, days = self.read() if initial is None else self.read_or(initial), ALL_DAYS
-        self.replace(join_null_safe(stored, rows.select(*key), key, "left_anti").unionByName(rows), days)
+
+        def merged(stored: DataFrame) -> DataFrame:
+            return join_null_safe(stored, rows.select(*key), key, "left_anti").unionByName(rows)
+
+        if not (self.spec.day and self.exists()):
+            self.replace(merged(self.read() if initial is None else self.read_or(initial)))
+            return set()
+        if days := self.days_in(join_null_safe(self.read(), rows.select(*key), key, "left_semi")):
+            self.replace(merged(self.read()).where(self.on_days(days)), days)
+        self.append(rows.where(~self.on_days(days)))
+        return days
 
     def update(self, changes: DataFrame, initial: DataFrame) -> None:
         """Set some columns of stored rows, rewriting only their days. A table never written is taken to hold `initial`.
@@ -193,6 +202,13 @@ class Store:
             mark = self.spark.range(1, numPartitions=1).select(F.lit(as_utc(reached)).alias("reached"))
             mark.write.mode("append").parquet(self.folder(f"progress/{job}"))
 
+    def pin_setting(self, name: str, value: str) -> None:
+        """Record a setting that a table depends on at its first use, and refuse any other value afterwards."""
+        filesystem, path = locate(self.spark, self.folder(f"settings/{name}/{value}"))
+        if others := set(names_matching(self.spark, self.folder(f"settings/{name}"), "*")) - {value}:
+            raise ValueError(f"{name} is {others.pop()} in {self.root}; use another store for {value}")
+        filesystem.mkdirs(path)
+
     def save_counts(self, job: str, rows: DataFrame, label: Column, weight: Column | int = 1) -> None:
         """Record how many rows of a job's latest run carry each label. Rows with a null label are not counted."""
         labelled = rows.select(label.alias("label"), F.lit(weight).alias("weight")).dropna()

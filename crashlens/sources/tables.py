@@ -36,8 +36,12 @@ QUARANTINED_FILES = TableSpec("quarantined_files", f"{SCHEMAS['processed_files']
 # Reports and their parts
 
 REPORTS = TableSpec("reports", f"{SCHEMAS['reports']}, report_date date", key=("uuid",), day="report_date")
+# One row per report that this store has processed, with the copy that it was made from.
 REPORT_FRAMES = TableSpec(
-    "report_frames", "uuid string, frame_names array<string>, report_date date", key=("uuid",), day="report_date"
+    "report_frames",
+    "uuid string, frame_names array<string>, store string, receipt_id bigint, report_date date",
+    key=("uuid",),
+    day="report_date",
 )
 PLUGINS = TableSpec(
     "plugins", "plugin_id bigint, plugin_filename string, plugin_name string", key=("plugin_filename", "plugin_name")
@@ -49,6 +53,28 @@ DUPLICATES = TableSpec(
     key=("uuid",),
     day="report_date",
 )
+CRASH_DETAILS = TableSpec(
+    "crash_details",
+    """report_id bigint, uuid string, date_processed timestamp, client_crash_date timestamp, product string,
+    version string, build string, release_channel string, success boolean, processor_notes string, truncated boolean,
+    uptime bigint, install_age bigint, last_crash bigint, signature string, reason string, address string,
+    os_name string, os_version string, cpu_name string, cpu_info string, flash_version string, user_comments string,
+    app_notes string, process_type string, plugin_filename string, plugin_name string, plugin_version string,
+    hangid string, is_hang boolean, paired_uuid string, hang_note string, crashing_thread int,
+    modules array<struct<
+        module_file: string, module_version: string, debug_file: string, debug_id: string, base_address: string,
+        max_address: string, is_main: boolean>>,
+    threads array<struct<thread_num: int, frames: array<struct<
+        thread_num: int, frame_num: int, module_file: string, function_name: string, source_path: string,
+        source_line: string, instruction: string, source_link: string>>>>,
+    addons array<struct<
+        addon_id: string, addon_version: string, name: string, link: string, latest_version: string,
+        is_outdated: boolean>>,
+    bugs array<struct<bug_id: bigint, bug_status: string, resolution: string, short_desc: string, is_open: boolean>>,
+    report_date date""",
+    key=("report_id",),
+    day="report_date",
+)
 
 # Catalog and dimensions
 
@@ -125,6 +151,12 @@ CORRELATION_COUNTS = TableSpec(
     key=("report_date", "product", "version", "os_name", "crash_group", "kind", "item", "item_version"),
     day="report_date",
 )
+_TESTED_GROUP = "report_date date, os_name string, crash_group string, group_total bigint, os_total bigint"
+_ITEM_SHARES = f"{_TESTED_GROUP}, item string, group_with bigint, os_with bigint"
+TESTED_GROUPS = TableSpec("tested_groups", _TESTED_GROUP, day="report_date")
+GROUP_CPUS = TableSpec("group_cpus", _ITEM_SHARES, day="report_date")
+FLAGGED_MODULES = TableSpec("flagged_modules", f"{_ITEM_SHARES}, kind string, item_version string", day="report_date")
+FLAGGED_ADDONS = TableSpec("flagged_addons", FLAGGED_MODULES.columns, day="report_date")
 PROCESSING_HEALTH = TableSpec(
     "processing_health",
     """tick timestamp, last_completed timestamp, oldest_waiting timestamp, waiting_jobs bigint, processor_count bigint,
@@ -163,6 +195,8 @@ BUG_LINKS = TableSpec("bug_links", "bug_id bigint, signature string", key=("bug_
 # Mailings
 
 CONTACTS = TableSpec("email_contacts", SCHEMAS["email_contacts"], key=("contact_id",))
+SUBSCRIPTION_CHANGES = TableSpec("subscription_changes", SCHEMAS["subscription_visits"], key=("visit_id",))
+REJECTED_VISITS = TableSpec("rejected_visits", f"{SCHEMAS['subscription_visits']}, reason string", key=("visit_id",))
 CAMPAIGNS = TableSpec(
     "campaigns",
     """campaign_id bigint, product string, versions array<string>, signature string, first_day date, last_day date,
@@ -181,7 +215,7 @@ OUTBOX = TableSpec(
 STEP_LOG = TableSpec(
     "step_log", "started_at timestamp, step string, status string, detail string", key=("started_at", "step")
 )
-INPUT_GAPS = TableSpec("input_gaps", "gap_date date, missing_input string")
+INPUT_GAPS = TableSpec("input_gaps", "gap_date date, missing_input string", day="gap_date")
 
 # Tables that only streams keep
 
@@ -193,15 +227,16 @@ LIVE_CRASHES = TableSpec(
 )
 COUNTED_RECEIPTS = TableSpec(
     "counted_receipts",
-    "receipt_id bigint, minute_start timestamp, side_process string, is_unprocessed boolean, submitted_date date",
+    "receipt_id bigint, batch_id bigint, submitted_date date",
     key=("receipt_id",),
     day="submitted_date",
 )
 MINUTE_COUNTERS = TableSpec(
     "minute_counters",
     """minute_start timestamp, submitted bigint, hang_pair_count bigint, out_of_process bigint, unprocessed bigint,
-    submitted_date date""",
-    key=("minute_start",),
+    submitted_date date, batch_id bigint""",
+    key=("minute_start", "submitted_date"),
+    day="submitted_date",
 )
 LIVE_CORRELATION_COUNTS = TableSpec(
     "live_correlation_counts",

@@ -1,7 +1,8 @@
 """A folder of arriving files, the clock that closes its windows, and replaying a table through it."""
 
+import json
 from collections.abc import Callable, Sequence
-from datetime import UTC, datetime, timedelta
+from datetime import datetime, timedelta
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,12 +11,12 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from crashlens.functions.times import EPOCH, as_utc
 from crashlens.plans.projection import union_all
-from crashlens.session import is_local, overridden
-from crashlens.sources.filesystem import locate
+from crashlens.session import overridden
+from crashlens.sources.filesystem import locate, read_text
 from crashlens.sources.inputs import SCHEMAS
 from crashlens.sources.store import Store
 
-END_OF_TIME = datetime(9000, 1, 1, tzinfo=UTC)
+_PAYLOADS = {"dump", "meta_json"}
 
 
 class Feed:
@@ -33,8 +34,12 @@ class Feed:
             filesystem.mkdirs(path)
 
     def deliver(self, rows: DataFrame) -> None:
-        """Add files to the feed. Short row groups let a batch of few files still spread over all cores."""
-        rows.write.mode("append").option("parquet.block.row.count.limit", 2_000).parquet(self._rows)
+        """Add files to the feed; columns that they lack read as null.
+
+        Payloads are costly to parse, so they come in short row groups, which spread even few files over all cores.
+        """
+        options = {"parquet.block.row.count.limit": 2_000} if _PAYLOADS & set(rows.columns) else {}
+        rows.write.mode("append").options(**options).parquet(self._rows)
 
     def advance_clock(self, moment: datetime) -> None:
         """Declare that every report completed before `moment` has arrived, so that an idle feed's windows close."""
@@ -64,6 +69,15 @@ def into_batches(rows: DataFrame, store: Store, job: str, apply: Callable[[DataF
     return rows.writeStream.option("checkpointLocation", store.folder(f"checkpoints/{job}")).foreachBatch(apply)
 
 
+def closed_before(store: Store, job: str, batch_id: int) -> datetime:
+    """Up to when the batches before this one have closed a job's windows: the watermark in their checkpoint."""
+    if batch_id == 0:
+        return EPOCH
+    offsets = read_text(store.spark, store.folder(f"checkpoints/{job}/offsets/{batch_id - 1}"))
+    _version, metadata, *_ = offsets.splitlines()
+    return EPOCH + timedelta(milliseconds=json.loads(metadata)["batchWatermarkMs"])
+
+
 def into_files(rows: DataFrame, store: Store, folder: str) -> DataStreamWriter:
     """A writer that appends each row exactly once to a folder of the store."""
     options = {"path": store.folder(folder), "checkpointLocation": store.folder(f"checkpoints/{folder}")}
@@ -76,9 +90,6 @@ def catch_up(spark: SparkSession, writers: Sequence[DataStreamWriter], flush: bo
     Without `flush`, windows that the last batch closes are written by the next run instead of by an extra batch.
     """
     settings = {"spark.sql.streaming.noDataMicroBatches.enabled": str(flush).lower()}
-    if is_local(spark):
-        # Every partition of the state writes files in every batch, and one machine gains nothing from more than cores.
-        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     queries = []
     try:
         with overridden(spark, settings):
@@ -92,12 +103,17 @@ def catch_up(spark: SparkSession, writers: Sequence[DataStreamWriter], flush: bo
 
 
 def replay(
-    rows: DataFrame, arrival: str, feed: Feed, writers: Sequence[DataStreamWriter], deliveries: int, close: bool = False
+    rows: DataFrame,
+    arrival: str,
+    feed: Feed,
+    writers: Sequence[DataStreamWriter],
+    deliveries: int,
+    close_at: datetime | None = None,
 ) -> None:
     """Send a stored table through streaming jobs in order of its `arrival` time, in deliveries of similar size.
 
-    The jobs are stopped after each delivery and restarted from their checkpoints. With `close`, the feed then ends
-    for good and all windows are written.
+    The jobs are stopped after each delivery and restarted from their checkpoints. With `close_at`, the feed's clock
+    ends at that time; without it, the windows still open wait for a live run.
     """
     if deliveries < 1:
         raise ValueError("a replay needs at least one delivery")
@@ -107,7 +123,7 @@ def replay(
     for start, end in pairwise([None, *cuts, None]):
         due = moment <= end if end else F.lit(True)
         feed.deliver(rows.where((moment > start) & due if start else moment.isNull() | due))
-        closing = close and end is None
+        closing = close_at is not None and end is None
         if closing:
-            feed.advance_clock(END_OF_TIME)
+            feed.advance_clock(close_at)
         catch_up(feed.spark, writers, flush=closing)

@@ -2,9 +2,10 @@
 
 Whether a report is late is decided from its own timestamps, never from when its batch ran, so no result depends on
 batch boundaries or restarts. Watermarks only tell Spark which state it may forget. Where files can be delivered out
-of order, `slack` keeps the state that much longer.
+of order, `slack` keeps the state that much longer. A report that still finds its window closed is set aside, not lost.
 """
 
+from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -15,25 +16,34 @@ from crashlens.functions.times import seconds_between
 from crashlens.jobs.facts import merge_sightings
 from crashlens.operators import correlations, duplicates, facts, signatures
 from crashlens.operators.reports import with_report_date
+from crashlens.plans.actions import run_together
 from crashlens.plans.projection import union_all, with_once
 from crashlens.plans.scratch import cached
 from crashlens.sources import tables
-from crashlens.sources.filesystem import exists
-from crashlens.sources.inputs import no_rows
 from crashlens.sources.store import Store, StoredTable
-from crashlens.streaming.feed import Feed, into_batches, into_files
-
-LATE_REPORTS = "late_reports"
+from crashlens.streaming.feed import Feed, closed_before, into_batches, into_files
+from crashlens.streaming.recent import RecentChanges, RunningCounts
+
+# The columns of a report that each job reads, beside `completed_datetime`.
+SIGHTING_COLUMNS = ("date_processed", "product", "version", "build", "os_name", "signature")
+WINDOW_COLUMNS = (*SIGHTING_COLUMNS, "uuid", "os_version", "uptime", "hangid", "process_type")
+DUPLICATE_COLUMNS = (
+    *duplicates.LOOK_ALIKE_COLUMNS, "uuid", "date_processed", "client_crash_date", "install_age", "uptime"
+)
+HANG_COLUMNS = ("uuid", "date_processed", "signature", "hangid", "process_type")
+CORRELATION_COLUMNS = (
+    "date_processed", "product", "version", "os_name", "os_version", "signature", "reason", "addons", "dump"
+)
+
+LATE_COLUMNS = "uuid string, date_processed timestamp, completed_datetime timestamp, window_end timestamp"
 HANG_PAIRS = "hang_pairs"
 HANG_PAIR_COLUMNS = """browser_uuid string, plugin_uuid string, hangid string, browser_signature string,
     plugin_signature string, gap_seconds double"""
 # How far apart the halves of a hang may be submitted, and how long processing one of them may take.
 HANG_SPAN_HOURS = 48
 HANG_PROCESSING_LIMIT = timedelta(days=7)
+HANG_SALTS = 4
 NO_SLACK = timedelta()
-RECENT_COUNTS = "recent_correlation_counts"
-# The size of the ring of recent counts. It must not change while a store has counts that are not merged.
-BATCHES_PER_MERGE = 30
 
 
 def _completed_within(limit: timedelta, of: str) -> Column:
@@ -41,26 +51,47 @@ def _completed_within(limit: timedelta, of: str) -> Column:
 
 
 def _append_new(table: StoredTable, rows: DataFrame) -> None:
-    with cached(rows):
-        if days := table.days_in(rows):
-            table.append_new(rows, days)
+    if days := table.days_in(rows):
+        table.append_new(rows, days)
+
+
+def _is_on_time() -> Column:
+    return _completed_within(facts.SETTLING_TIME, of="window_end")
+
+
+def _closing_windows(
+    store: Store, job: str, results: DataFrame, arrivals: DataFrame, write: Callable[[DataFrame], None]
+) -> list[DataStreamWriter]:
+    """Hand the `results` of closed windows to `write`, and set aside the `arrivals` that no open window took.
+
+    Both travel in one query, so that each batch knows exactly which of its rows came after the watermark.
+    """
+    noted = arrivals.select(F.struct("uuid", "date_processed", "completed_datetime", "window_end").alias("arrival"))
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        missed = ~_is_on_time() | (F.col("window_end") <= closed_before(store, job, batch_id))
+        with cached(batch):
+            closed, arrived = (batch.where(F.isnotnull(part)).select(f"{part}.*") for part in ("result", "arrival"))
+            late, folder = arrived.where(missed).hint("rebalance"), store.folder(f"late/{job}/{batch_id}")
+            run_together(store.spark, lambda: write(closed), lambda: late.write.parquet(folder, "overwrite"))
+
+    return [into_batches(union_all(results.select(F.struct("*").alias("result")), noted), store, job, apply)]
+
+
+def late_reports(store: Store, job: str = "signature_windows") -> DataFrame:
+    """The reports that missed a window of the job 'signature_windows' or 'duplicates', for a backfill."""
+    return store.spark.read.schema(LATE_COLUMNS).parquet(store.folder(f"late/{job}"), recursiveFileLookup=True)
 
 
 def count_signature_windows(
     feed: Feed, store: Store, catalog: DataFrame, slack: timedelta = NO_SLACK
 ) -> list[DataStreamWriter]:
     """Write each signature window once when it has settled, and set the reports that missed it aside."""
-    windowed = facts.windowed_reports(feed.stream(), catalog)
-    on_time = _completed_within(facts.SETTLING_TIME, of="window_end")
+    windowed, table = facts.windowed_reports(feed.stream(), catalog), store[tables.SIGNATURE_WINDOWS]
     measured = ("uptime", "hangid", "process_type")
-    counted = windowed.where(on_time).select(*facts.WINDOW_KEY, *measured, "completed_datetime")
+    counted = windowed.where(_is_on_time()).select(*facts.WINDOW_KEY, *measured, "completed_datetime")
     closed = facts.count_windows(feed.watermarked(counted, "window_end", facts.SETTLING_TIME + slack))
-    late = windowed.where(~on_time).select("uuid", "date_processed", "completed_datetime", "window_end", "report_date")
-    table = store[tables.SIGNATURE_WINDOWS]
-    return [
-        into_batches(closed, store, "signature_windows", lambda batch, _: _append_new(table, batch)),
-        into_files(late, store, LATE_REPORTS),
-    ]
+    return _closing_windows(store, "signature_windows", closed, windowed, lambda rows: _append_new(table, rows))
 
 
 def flag_duplicates(feed: Feed, store: Store, slack: timedelta = NO_SLACK) -> list[DataStreamWriter]:
@@ -69,16 +100,18 @@ def flag_duplicates(feed: Feed, store: Store, slack: timedelta = NO_SLACK) -> li
     One stateful step finds each group's leader and a second joins it to the waiting members, so a group is never
     held as one value.
     """
-    members = duplicates.window_members(feed.stream()).where(_completed_within(facts.SETTLING_TIME, of="window_end"))
-    links = duplicates.window_links(feed.watermarked(members, "window_end", facts.SETTLING_TIME + slack))
+    members = duplicates.window_members(feed.stream())
+    on_time = feed.watermarked(members.where(_is_on_time()), "window_end", facts.SETTLING_TIME + slack)
 
-    def apply(batch: DataFrame, _batch_id: int) -> None:
-        _append_new(store[tables.DUPLICATES], with_report_date(duplicates.earliest_links(batch)))
+    def write(links: DataFrame) -> None:
+        _append_new(store[tables.DUPLICATES], with_report_date(duplicates.earliest_links(links)))
 
-    return [into_batches(links, store, "duplicates", apply)]
+    return _closing_windows(store, "duplicates", duplicates.window_links(on_time), members, write)
 
 
-def pair_hangs(feed: Feed, store: Store, slack: timedelta = NO_SLACK, salts: int = 4) -> list[DataStreamWriter]:
+def pair_hangs(
+    feed: Feed, store: Store, slack: timedelta = NO_SLACK, salts: int = HANG_SALTS
+) -> list[DataStreamWriter]:
     """Append every pairing of a hang's browser half with a plugin half as soon as both have arrived.
 
     Browser halves are salted and plugin halves kept once per salt, which spreads a much-repeated hang id over tasks.
@@ -108,55 +141,42 @@ def paired_hangs(store: Store) -> DataFrame:
     return store.spark.read.schema(HANG_PAIR_COLUMNS).parquet(store.folder(HANG_PAIRS))
 
 
-def track_new_signatures(feed: Feed, store: Store, catalog: DataFrame) -> list[DataStreamWriter]:
-    """Merge every batch into the first sightings per signature, version, OS and build."""
+def _recent_sightings(store: Store) -> RecentChanges:
+    return RecentChanges(store, tables.BUILD_SIGHTINGS.name, tables.BUILD_SIGHTINGS.columns)
 
-    def apply(batch: DataFrame, _batch_id: int) -> None:
-        merge_sightings(store[tables.BUILD_SIGHTINGS], signatures.build_sightings(batch, catalog))
 
-    needed = feed.stream().select("signature", "product", "version", "os_name", "build", "date_processed")
-    return [into_batches(needed, store, "new_signatures", apply)]
+def _earliest(sightings: DataFrame) -> DataFrame:
+    return sightings.groupBy(*tables.BUILD_SIGHTINGS.key).agg(F.min("first_report").alias("first_report"))
 
 
-def _recent_counts(store: Store) -> DataFrame:
-    columns, folder = tables.LIVE_CORRELATION_COUNTS.columns, store.folder(RECENT_COUNTS)
-    if not exists(store.spark, folder):
-        return no_rows(store.spark, columns)
-    return store.spark.read.schema(columns).parquet(folder, recursiveFileLookup=True)
+def track_new_signatures(feed: Feed, store: Store, catalog: DataFrame) -> list[DataStreamWriter]:
+    """Keep the first sightings per signature, version, OS and build that `live_sightings` reads."""
+    recent = _recent_sightings(store)
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        recent.add(signatures.build_sightings(batch, catalog), batch_id)
+        if recent.is_full_after(batch_id):
+            merge_sightings(store[tables.BUILD_SIGHTINGS], _earliest(recent.read()))
 
+    return [into_batches(feed.stream().select(*SIGHTING_COLUMNS), store, "new_signatures", apply)]
 
-def _summed(merged: DataFrame, recent: DataFrame) -> DataFrame:
-    """Merged counts plus the recent ones that they lack. A merged day carries the number of its last batch."""
-    reached = merged.groupBy("report_date").agg(F.max("batch_id").alias("reached"))
-    lacking = recent.join(reached, "report_date", "left").where("batch_id > coalesce(reached, -1)")
-    both = union_all(merged, lacking).groupBy(*tables.LIVE_CORRELATION_COUNTS.key)
-    return both.agg(F.sum("crash_count").alias("crash_count"))
+
+def live_sightings(store: Store) -> DataFrame:
+    return _earliest(union_all(store[tables.BUILD_SIGHTINGS].read(), _recent_sightings(store).read()))
 
 
 def count_correlations(
     feed: Feed, store: Store, counting: correlations.Counting = correlations.EVERYTHING
 ) -> list[DataStreamWriter]:
-    """Keep the counts that `live_correlation_counts` reads, adding a late report to its own day however old that is.
-
-    A batch stores just its own counts, in the next of a ring of folders, so its cost does not grow with the day.
-    When the ring is full it is merged into the day table. Repeating either step after a failure changes nothing.
-    """
-    table = store[tables.LIVE_CORRELATION_COUNTS]
+    """Keep the counts that `live_correlation_counts` reads, adding a late report to its own day however old that is."""
+    counts = RunningCounts(store, tables.LIVE_CORRELATION_COUNTS)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        slot, number = batch_id % BATCHES_PER_MERGE, {"batch_id": F.lit(batch_id)}
-        own = table.conform(correlations.daily_counts(batch, counting).withColumns(number))
-        own.write.parquet(store.folder(f"{RECENT_COUNTS}/{slot}"), "overwrite")
-        if slot == BATCHES_PER_MERGE - 1:
-            recent = _recent_counts(store)
-            days = table.days_in(recent)
-            table.replace(_summed(table.read_days(days), recent).withColumns(number), days)
-
-    needed = with_report_date(feed.stream().where("os_name IS NOT NULL")).select(
-        "report_date", "product", "version", "os_name", "os_version", "signature", "reason", "addons", "dump"
-    )
+        counts.add(correlations.daily_counts(batch, counting), batch_id)
+
+    needed = feed.stream().where("os_name IS NOT NULL").select(*CORRELATION_COLUMNS)
     return [into_batches(needed, store, "correlation_counts", apply)]
 
 
 def live_correlation_counts(store: Store) -> DataFrame:
-    return _summed(store[tables.LIVE_CORRELATION_COUNTS].read(), _recent_counts(store))
+    return RunningCounts(store, tables.LIVE_CORRELATION_COUNTS).read()

@@ -15,18 +15,19 @@ from crashlens.operators.sampling import SamplingPolicy, with_decision
 from crashlens.plans.actions import run_together
 from crashlens.plans.projection import union_all
 from crashlens.plans.running import SLICE, with_running_sums
-from crashlens.plans.scratch import cached
+from crashlens.plans.scratch import cached, scratch_scope
 from crashlens.sources import tables
 from crashlens.sources.store import Store
 from crashlens.streaming.feed import Feed, into_batches
+from crashlens.streaming.recent import RecentChanges, RunningCounts
 
 
-def _improved_copies(valid: DataFrame, stored: DataFrame) -> DataFrame:
-    """The best arriving copy of each crash, if it beats the stored one, which it then `replaces`."""
-    standing = F.struct(*(part.alias(f"rank{place}") for place, part in enumerate(submissions.copy_preference())))
-    to_beat = stored.select("uuid", standing.alias("to_beat"))
-    contenders = submissions.best_copies(valid).join(to_beat, "uuid", "left")
-    return contenders.withColumn("replaces", standing < F.col("to_beat")).where("to_beat IS NULL OR replaces")
+def _beaten_copies(store: Store) -> RecentChanges:
+    return RecentChanges(store, "beaten_copies", "uuid string, receipt_id bigint, id_date date")
+
+
+def _without_beaten(rows: DataFrame, store: Store) -> DataFrame:
+    return rows.join(_beaten_copies(store).read(), ["uuid", "receipt_id"], "left_anti")
 
 
 def _stacks_dated(stack_dumps: DataFrame, id_dates: set[date]) -> DataFrame:
@@ -41,33 +42,36 @@ def process_crashes(
     """Keep one row per crash id, made from the best copy so far.
 
     A copy that gives no report still keeps its row, with only an `outcome`, so that a worse copy cannot take its
-    place later. Rows are filed under the date in their id, which tells a batch the only days it can touch. New ids
-    are appended; a day is rewritten only when one of its stored copies is beaten.
+    place later. Rows are filed under the date in their id, which tells a batch the only days whose keys it must read.
+    A batch only appends, and notes the stored copies that it has beaten; those are cleared out now and then.
     """
     table, any_problem = store[tables.LIVE_CRASHES], F.coalesce("problem", forms.rejection_reason())
+    beaten = _beaten_copies(store)
 
-    def merge(checked: DataFrame) -> None:
+    def merge(checked: DataFrame, batch_id: int) -> None:
         valid = submissions.valid_submissions(checked).drop("dump").withColumn("id_date", id_date("uuid"))
         days = table.days_in(valid)
         stored = table.read_days(days)
+        contenders = submissions.with_rival(submissions.best_copies(valid), stored)
         not_accepted = F.when(F.col("decision") != "ACCEPT", F.lower("decision"))
-        winners = with_decision(_improved_copies(valid, stored), policy).withColumn(
+        winners = with_decision(contenders.where("rival IS NULL OR standing < rival"), policy).withColumn(
             "outcome", F.coalesce(forms.rejection_reason(), not_accepted, F.lit("processed"))
         )
         accepted = winners.where("outcome = 'processed'").withColumn("report_id", F.col("receipt_id"))
-        reports = processing.process_crashes(accepted, _stacks_dated(stack_dumps, days), rules)
+        reports, _ = run_together(
+            store.spark,
+            lambda: processing.process_crashes(accepted, _stacks_dated(stack_dumps, days), rules),
+            lambda: beaten.add(submissions.with_rival(stored, valid).where("rival < standing"), batch_id),
+        )
         others = winners.where("outcome != 'processed'").select("uuid", "store", "receipt_id", "outcome", "id_date")
-        rewritten = table.days_in(winners.where("replaces"))
-        rows, on_rewritten_day = union_all(reports, others), F.col("id_date").isin(sorted(rewritten))
-        if days - rewritten:
-            table.append(rows.where(~on_rewritten_day))
-        if rewritten:
-            table.replace(union_all(rows, stored.join(winners, "uuid", "left_anti")).where(on_rewritten_day), rewritten)
-
-    def apply(batch: DataFrame, _batch_id: int) -> None:
-        with cached(batch) as checked:
+        table.append(union_all(reports, others))
+        if beaten.is_full_after(batch_id) and (due := table.days_in(beaten.read())):
+            table.replace(_without_beaten(table.read_days(due), store), due)
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(), cached(batch) as checked:
             unusable = checked.withColumn("problem", any_problem)
-            run_together(store.spark, lambda: merge(checked), lambda: quarantine(store, unusable))
+            run_together(store.spark, lambda: merge(checked, batch_id), lambda: quarantine(store, unusable))
 
     arrivals = submissions.check_submissions(feed.stream(), [*submissions.FORM_FIELDS, *policy.fields])
     # Only the quarantine needs dumps, so the others stay out of the cached batch.
@@ -76,45 +80,51 @@ def process_crashes(
 
 
 def live_reports(store: Store) -> DataFrame:
-    return store[tables.LIVE_CRASHES].read().where("outcome = 'processed'")
+    return _without_beaten(store[tables.LIVE_CRASHES].read(), store).where("outcome = 'processed'")
 
 
 def count_submissions(feed: Feed, store: Store, stack_dumps: DataFrame) -> list[DataStreamWriter]:
     """Keep counters per minute of submission.
 
-    Each receipt is noted once, and the days that a batch touches are counted again from those notes, so neither
-    a repeated row nor a replayed batch counts twice.
+    Each receipt is noted with the batch that counted it, and a batch counts only those that no earlier one has, so
+    neither a repeated row nor a replayed batch counts twice.
     """
-    receipts, counters = store[tables.COUNTED_RECEIPTS], store[tables.MINUTE_COUNTERS]
+    receipts, counters = store[tables.COUNTED_RECEIPTS], RunningCounts(store, tables.MINUTE_COUNTERS)
     arrivals = (
         submissions.valid_submissions(submissions.check_submissions(feed.stream(), volume.FORM_FIELDS))
         .withColumns({"minute_start": volume.submission_minute(), "side_process": volume.side_process_kind()})
         .select("uuid", "receipt_id", "minute_start", "side_process", utc_day("minute_start").alias("submitted_date"))
     )
 
-    def apply(batch: DataFrame, _batch_id: int) -> None:
-        with cached(batch) as arrived:
-            date_sets = arrived.agg(F.collect_set("submitted_date"), F.collect_set(id_date("uuid"))).first()
-            days, id_dates = map(set, date_sets)
-            walked = _stacks_dated(stack_dumps, id_dates).selectExpr("uuid", "false AS is_unprocessed")
-            receipts.append_new(arrived.distinct().join(walked, "uuid", "left").fillna({"is_unprocessed": True}), days)
-            recounted = (
-                receipts.read_days(days)
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch.distinct()) as arrived:
+            days, id_dates, lowest, highest = arrived.agg(
+                F.collect_set("submitted_date"),
+                F.collect_set(id_date("uuid")),
+                F.min("receipt_id"),
+                F.max("receipt_id"),
+            ).first()
+            # The range lets the reader skip the files of batches with other receipts.
+            noted = receipts.read_days(set(days)).where(F.col("receipt_id").between(F.lit(lowest), F.lit(highest)))
+            new = arrived.join(noted.where(F.col("batch_id") < batch_id), "receipt_id", "left_anti")
+            walked = _stacks_dated(stack_dumps, set(id_dates)).selectExpr("uuid", "true AS is_walked")
+            counts = (
+                new.join(walked, "uuid", "left")
                 .groupBy("minute_start", "submitted_date")
                 .agg(
                     F.count("*").alias("submitted"),
                     F.count_if(F.col("side_process") == "hang").alias("hang_pair_count"),
                     F.count_if(F.col("side_process") != "hang").alias("out_of_process"),
-                    F.count_if("is_unprocessed").alias("unprocessed"),
+                    F.count_if(F.isnull("is_walked")).alias("unprocessed"),
                 )
             )
-            other_days = counters.read().where(~F.col("submitted_date").isin(sorted(days)))
-            counters.replace(union_all(other_days, recounted))
+            notes = arrived.join(noted, "receipt_id", "left_anti").withColumn("batch_id", F.lit(batch_id))
+            run_together(store.spark, lambda: counters.add(counts, batch_id), lambda: receipts.append(notes))
 
     return [into_batches(arrivals, store, "count_submissions", apply)]
 
 
 def counters_with_backlog(store: Store) -> DataFrame:
     """The minute counters, with the `backlog` of unprocessed submissions up to each minute."""
-    by_day = store[tables.MINUTE_COUNTERS].read().withColumnRenamed("submitted_date", SLICE)
+    by_day = RunningCounts(store, tables.MINUTE_COUNTERS).read().withColumnRenamed("submitted_date", SLICE)
     return with_running_sums(by_day, [], ["minute_start"], backlog=F.col("unprocessed"))
