@@ -6,6 +6,7 @@ Few distinct values and times on exact boundaries make rows tie and collide far
 import json
 from datetime import date, datetime, timedelta
 from decimal import Decimal
+from itertools import product
 from random import Random
 
 from tests.rows import crash_id, march, version
@@ -289,6 +290,11 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
     feed = [draw.bug(number, hour) for number in range(15) for hour in range(draw.randint(1, 3))]
     told = {"campaign_id": 1, "product": "Quillon", "signature": SIGNATURES[0], "status": None}
     contacts = [("out@x.example", False, None), ("told@x.example", True, [told, told]), ("A@b.cd", None, [{}])]
+    choices = product(("t", "T", "t ", "", None), ("true", "True", " ", "", None), (march(6), march(5)))
+    visits = [
+        {"visit_id": -number, "visited_at": at, "token": token, "status": status}
+        for number, (token, status, at) in enumerate(choices)
+    ]
     return {
         "reports": [draw.report(number) for number in range(1500)],
         "raw_crashes": submissions + submissions[:40],
@@ -310,6 +316,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
             }
             for number, (email, status, past) in enumerate(contacts)
         ],
+        "subscription_visits": visits + visits[:5],
         "product_versions": CATALOG,
         "top_sites": [{"site_domain": "a.example", "site_rank": None}, {"site_domain": "example", "site_rank": 2}],
         "lookups": LOOKUPS,

@@ -1,12 +1,17 @@
 import csv
 import gzip
+import json
 from datetime import date
 from pathlib import Path
 
+import pytest
+
 from crashlens.operators.correlation_text import ALL_REPORTS
+from crashlens.operators.details import NO_PARTNER_NOTE
 from crashlens.operators.sheets import EXTRACT_COLUMNS
-from crashlens.queries import correlations, exports, operations
+from crashlens.queries import correlations, exports, facts, operations
 from crashlens.session import overridden
+from crashlens.sources import tables
 from crashlens.sources.exports import read_delimited
 from tests.comparison import assert_same_rows
 from tests.rows import crash_id, march, report, stack, submission, values, version
@@ -162,3 +167,65 @@ def test_headings_carry_across_the_blocks_of_a_file_but_not_across_files(spark,
         counts = values(loaded.groupBy("product", "version", "os_name", "signature", "reason").count())
     groups = [("Linux", "(no signature)", None, 40), ("Mac OS X", "f", "R", 40)]
     assert counts == [(*name, *group) for name in (("Pipwren", "2+"), ("Quillon", "1.0-x")) for group in groups]
+
+
+def test_missing_symbols_go_by_the_first_module_of_a_name_and_are_listed_by_need(spark, inputs, store):
+    header = "Crash|F|0|1\nModule|a|1|a.pdb|A1\nModule|a|1|a.pdb|A2\nModule|z|1|z.pdb|Z\nModule|bare|1||\n\n"
+    rows = [
+        report(1, march(9), dump=header + "0|0|a||||\n1|0|z||||\n1|1|z||||\n1|2|bare||||\n1|3|unlisted||||"),
+        report(2, march(8), dump=header + "1|0|a|named|||\n1|1|z||||", signature=None),
+    ]
+    exports.find_missing_symbols(spark, inputs(reports=[report(3, dump=stack(""))]), out_dir=store.root)
+    assert values(exports.find_missing_symbols(spark, inputs(reports=rows), out_dir=store.root)) == [
+        ("a", "a.pdb", "A1", 2, 1, 1, 1, march(9), 0, True),
+        ("bare", None, None, 1, 1, 1, 1, march(9), 0, False),
+        ("z", "z.pdb", "Z", 3, 3, 2, 1, march(8), 1, True),
+    ]
+    assert sum(lines_in(store, "missing_symbols"), []) == ["z,z.pdb,Z", "a,a.pdb,A1"]
+
+
+def test_a_detail_document_is_nested_and_replaced_wherever_its_report_moves(spark, inputs, store):
+    addons = [{"addon_id": name, "addon_version": number} for name, number in (("x", "1"), ("y", "1"), ("x", "2"))]
+    dump = stack("draw") + "\n2|0|m|f|hg:host/r:f.c:ab|7|\n0|1|m|main|||"
+    lookups = [
+        {"kind": "addon_site", "entry": "x", "title": "Bar", "entry_version": "2"},
+        {"kind": "addon_local", "entry": "y", "title": "Own", "entry_version": "9"},
+        {"kind": "source_link", "entry": "hg:host", "url": "{file}#{line}"},
+    ]
+    rows = [report(1, dump=dump, addons=addons, hangid="h"), report(2, hangid="h"), report(3, hangid="alone")]
+    exports.publish_crash_details(spark, inputs(reports=[report(1, march(5)), *rows[1:]]), out_dir=store.root)
+    folder = inputs(reports=rows, lookups=lookups)
+    summary = exports.publish_crash_details(spark, folder, out_dir=store.root, crash_ids=[crash_id(1)])
+    assert values(summary) == [(1, crash_id(1), 1, 2, 2, ["x"], [], True, crash_id(2))]
+    first, _, lone = sorted(store[tables.CRASH_DETAILS].read().collect())
+    assert not {"url", "email", "user_id"} & set(first.asDict())
+    assert [[frame.source_link or frame.function_name for frame in each.frames] for each in first.threads] == [
+        ["draw", "main"], ["f.c#7"]
+    ]
+    assert [addon.name for addon in first.addons] == ["Bar", "Own", "Bar"]
+    assert (first.hang_note, lone.hang_note) == (None, NO_PARTNER_NOTE)
+
+
+def test_dashboards_need_only_stored_facts_and_leave_no_stale_product(spark, inputs, store):
+    def publish(catalog, **options):
+        options |= {"facts_dir": store.root, "out_dir": store.root, "end": date(2024, 3, 13), "length": 3}
+        return exports.publish_product_dashboards(spark, inputs(product_versions=catalog), **options)
+
+    catalog = [version(1), version(2, product_name="Pipwren")]
+    counted = inputs(reports=[report(1), report(2), report(3, march(13), signature="b")], product_versions=catalog)
+    for spec in tables.DAILY_FACTS:
+        store[spec].replace(getattr(facts, spec.name)(spark, counted))
+    publish(catalog)
+    assert values(publish(catalog[:1]), "report_date", "total_rate", "top_signatures", "top_counts") == [
+        (date(2024, 3, 11), None, ["draw()", "b"], [0, 0]),
+        (date(2024, 3, 12), 0, ["draw()", "b"], [2, 0]),
+        (date(2024, 3, 13), 0, ["draw()", "b"], [0, 1]),
+    ]
+    assert values(publish(catalog, product="Quillon", signature="b"), "top_counts") == [[0], [0], [1]]
+    ((document,),) = lines_in(store, "dashboards/*")
+    (shown,) = json.loads(document)["versions"]
+    assert [point["day_count"] for point in shown["top_crashers"][0]["history"]] == [0, 2, 0]
+    assert [record["signature"] for record in records_in(store, "top_crashers/*")] == ["draw()", "b"]
+    assert [record["crash_count"] for record in records_in(store, "crash_rates/rows/*")] == ["2", "1"]
+    with pytest.raises(ValueError, match="no product"):
+        publish(catalog, product="Quilon")

@@ -75,6 +75,12 @@ def test_moving_stores_each_crash_once_and_quarantines_with_a_reason(spark, inpu
     assert values(Inputs(spark, store.root).raw_crashes, "receipt_id") == [2]
 
 
+def test_a_form_cannot_fake_its_own_end(spark, inputs):
+    # A made-up form that closes early and goes on.
+    forged = submission(1, A) | {"meta_json": '{"ProductName":"Q","Version":"1"},{"_end_of_text":""}] junk'}
+    assert intake.move_raw_crashes(spark, inputs(raw_crashes=[forged])).isEmpty()
+
+
 def test_forms_and_dumps_in_a_folder_are_paired_by_id(spark, tmp_path):
     (tmp_path / "deep").mkdir()
     for name, content in {

@@ -30,7 +30,7 @@ def test_a_window_includes_both_its_ends(spark):
 
 def test_stored_duplicates_win_over_later_findings(spark, inputs, store):
     folder = inputs(reports=[report(number, march(12, 10, 5) + timedelta(minutes=30 * number)) for number in range(3)])
-    linkage.find_duplicate_reports(spark, folder, out_dir=store.root, start=march(12, 10, 30), end=march(12, 11, 30))
+    linkage.find_duplicate_reports(spark, folder, out_dir=store.root, start=march(12, 11), end=march(12, 11, 30))
     stored = linkage.find_duplicate_reports(spark, folder, out_dir=store.root)
     assert values(stored, "uuid", "duplicate_of") == [(crash_id(a), crash_id(b)) for a, b in ((0, 0), (1, 1), (2, 1))]
 

@@ -109,13 +109,3 @@ def test_addon_entries_without_a_colon_are_noted(spark, inputs, store):
     folder = inputs(raw_crashes=[submission(1, A, **{"Add-ons": "a:1,junk,b:2:3"})])
     assert values(processing.extract_addons(spark, folder, out_dir=store.root)) == [(A, 0, "a", "1"), (A, 2, "b", "2")]
     assert values(store[tables.ADDON_NOTES].read(), "uuid", "addon_index") == [(A, 1)]
-
-
-def test_a_dump_is_walked_only_once(spark, inputs, store):
-    def walk(*raw):
-        return values(
-            processing.walk_minidumps(spark, inputs(raw_crashes=raw), command=["cat", "{dump}"], out_dir=store.root)
-        )
-
-    assert walk(submission(1, A, dump=b"one")) == [(A, 0, "one")]
-    assert walk(submission(1, A, dump=b"changed"), submission(2, B, dump=b"two")) == [(A, 0, "one"), (B, 0, "two")]

@@ -6,12 +6,14 @@ from datetime import date
 import pytest
 
 from crashlens.functions.times import Days
+from crashlens.operators import duplicates
 from crashlens.operators.reports import submitted_on, with_report_date
-from crashlens.plans.joins import broadcast_if_small
+from crashlens.plans.joins import BROADCAST_SETTING, broadcast_if_small
 from crashlens.queries import catalog, facts, intake, linkage, operations, processing, search, trends
 from crashlens.session import overridden
 from crashlens.sources import tables
 from crashlens.sources.inputs import Inputs
+from tests.rows import march, report, version
 
 
 @pytest.fixture
@@ -81,8 +83,8 @@ def test_small_lookups_spare_the_large_side_a_shuffle_without_automatic_broadcas
 
 def test_a_lookup_above_the_limit_is_not_broadcast(spark, small_dir, plan_of):
     data = Inputs(spark, small_dir)
-    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        assert "Broadcast" not in plan_of(data.reports.join(broadcast_if_small(data.stack_dumps, limit=1000), "uuid"))
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", BROADCAST_SETTING: "1000"}):
+        assert "Broadcast" not in plan_of(data.reports.join(broadcast_if_small(data.stack_dumps), "uuid"))
 
 
 def test_top_lists_are_trimmed_before_their_shuffle(spark, small_dir, plan_of):
@@ -98,3 +100,29 @@ def test_a_day_range_reaches_the_scan_and_prunes_a_stored_table(spark, small_dir
     plan = plan_of(submitted_on(Inputs(spark, store.root).reports, Days(date(2024, 3, 12), date(2024, 3, 13))))
     assert re.search(r"PartitionFilters: .*report_date#\d+ >= 2024-03-12", plan)
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(date_processed", plan)
+
+
+def test_the_trends_count_only_their_two_periods(spark, inputs, plan_of):
+    folder = inputs(reports=[report(1, march(1)), report(2, march(30))], product_versions=[version(1)])
+    plan = plan_of(trends.top_crasher_trends(spark, folder))
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(date_processed,2024-03-1[56]", plan)
+    assert plan.index("IN (0,1)") < plan.index("partial_count")
+
+
+def test_reports_are_scanned_and_digested_once_for_their_duplicates(spark, small_dir, plan_of):
+    reports = Inputs(spark, small_dir).reports
+    assert plan_of(duplicates.window_members(reports).where("looks IS NOT NULL")).count("sha2(") == 1
+    assert not scans(plan_of(duplicates.find_duplicates(reports)), "reports")
+
+
+def test_a_chosen_product_version_or_signature_reaches_the_scan(spark, small_dir, store, plan_of):
+    store[tables.SIGNATURE_COUNTS].replace(facts.daily_signature_counts(spark, small_dir))
+    narrowed = {
+        "EqualTo(product,Pipwren)": facts.time_before_failure(spark, small_dir, products=["Pipwren"]),
+        "EqualTo(product_version_id,3)": trends.top_crashers(spark, small_dir, facts_dir=store.root, version_ids=[3]),
+        "EqualTo(signature,a)": trends.signature_daily_history(
+            spark, small_dir, facts_dir=store.root, signatures=["a"]
+        ),
+    }
+    for pushed, rows in narrowed.items():
+        assert pushed in plan_of(rows)

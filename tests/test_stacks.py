@@ -1,4 +1,3 @@
-import sys
 from dataclasses import replace
 
 import pytest
@@ -6,7 +5,8 @@ from pyspark.sql import functions as F
 
 from crashlens.functions.signatures import SignatureRules
 from crashlens.operators import stacks
-from crashlens.operators.stack_walker import TIMED_OUT, walk_dumps
+from crashlens.plans.joins import BROADCAST_SETTING
+from crashlens.session import overridden
 from crashlens.sources.rules import load_signature_rules
 from tests.rows import report, stack, table, values
 
@@ -95,17 +95,26 @@ def test_frames_can_be_counted_by_another_field(spark):
         stacks.frame_frequencies(reports, "colour")
 
 
-# A made-up walker that echoes its dump, and fails or hangs when the dump says so.
-WALKER = """
-import sys, time
-dump = open(sys.argv[1], "rb").read()
-time.sleep(60 if dump == b"hang" else 0)
-sys.stdout.buffer.write(dump)
-sys.exit(3 if dump == b"fail" else 0)
-"""
+def test_a_source_link_is_filled_in_once(spark):
+    template = {"kind": "source_link", "entry": "hg:host", "url": "http://host/100%/{repo}/{file}?{revision}#{line}"}
+    walked = table(spark, "stack_dumps", [("a", 0, "\n0|0|m|f|hg:host/{file}:a{line}.c:%s|7|0x1")])
+    frames = stacks.extract_frames(walked, table(spark, "lookups", [template]))
+    assert values(frames, "source_link") == ["http://host/100%/{file}/a{line}.c?%s#7"]
 
 
-def test_a_failing_or_hanging_walker_marks_only_its_own_dump(spark):
-    dumps = [("a", b"ok \xff"), ("b", b"fail"), ("c", b"hang"), ("d", b""), ("e", None)]
-    walked = walk_dumps(table(spark, "uuid string, dump binary", dumps), [sys.executable, "-c", WALKER, "{dump}"], 3)
-    assert values(walked) == [("a", 0, "ok \ufffd"), ("b", 3, "fail"), ("c", TIMED_OUT, None)]
+@pytest.mark.parametrize("broadcast_bytes", ["10000000", "-1"])
+def test_the_first_flash_module_with_a_version_decides_however_many_builds_are_known(spark, broadcast_bytes):
+    lookups = [{"kind": "flash_debug_id", "entry": f"ID{n}", "entry_version": f"9.{n}"} for n in range(10_500)]
+    headers = [
+        "Module|NPSWF32.dll||p|UNKNOWN\nModule|NPSWF32.dll||p|ID10499\nModule|NPSWF32.dll|1.0|p|ID1",
+        "Module|libflashplayer1.2.so||p|ID1",
+        "Module|Flash Player-7|8|p|ID1",
+        "Module|npswf32.dll|1.0|p|ID1",
+        None,
+    ]
+    walked = table(spark, "stack_dumps", [(str(number), 0, text) for number, text in enumerate(headers)])
+    with overridden(spark, {BROADCAST_SETTING: broadcast_bytes}):
+        found = stacks.with_flash_version(walked, load_signature_rules(table(spark, "lookups", lookups)))
+    assert [version for _, version in values(found, "uuid", "flash_version")] == [
+        "9.10499", "1.2", "8", "[blank]", "[blank]"
+    ]

@@ -1,6 +1,7 @@
 """Arrival order, lateness, restarts and replayed batches. Every delivery here starts a job anew from its checkpoint."""
 
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -9,8 +10,9 @@ from crashlens.functions.signatures import SignatureRules
 from crashlens.operators.sampling import SamplingPolicy, SamplingRule
 from crashlens.queries import streams
 from crashlens.sources import tables
+from crashlens.sources.inputs import Inputs
 from crashlens.sources.store import StoredTable
-from crashlens.streaming import reports, submissions
+from crashlens.streaming import recent, reports, submissions
 from crashlens.streaming.feed import Feed, catch_up
 from tests.rows import crash_id, march, report, stack, submission, table, values, version
 
@@ -58,7 +60,8 @@ def deliver_twice(monkeypatch):
     return deliver
 
 
-def test_the_best_copy_decides_whenever_it_arrives(spark, store, deliver_twice):
+def test_the_best_copy_decides_whenever_it_arrives(spark, store, deliver_twice, monkeypatch):
+    monkeypatch.setattr(recent, "BATCHES_PER_MERGE", 2)
     stack_dumps = table(spark, "stack_dumps", [(A, 0, stack("draw"))])
     policy = SamplingPolicy([SamplingRule(0, "Vendor"), SamplingRule(100)])
     job = Harness(spark, store, "raw_crashes", submissions.process_crashes, stack_dumps, SignatureRules(), policy)
@@ -73,7 +76,22 @@ def test_the_best_copy_decides_whenever_it_arrives(spark, store, deliver_twice):
     ]
 
 
-def test_receipts_count_once_however_late_or_often_they_come(spark, store, deliver_twice):
+def test_a_batch_reads_only_its_days_of_stack_text_and_rewrites_no_file(spark, store):
+    walked = [(A, 0, stack("draw"), march(12).date()), (crash_id(2, 13), 0, "", march(13).date())]
+    store[tables.STACK_DUMPS].replace(table(spark, tables.STACK_DUMPS.columns, walked))
+    (other_day,) = Path(store[tables.STACK_DUMPS].path).glob("id_date=2024-03-13/part-*")
+    other_day.write_text("damaged on purpose, so that reading this day would fail")
+    stack_dumps, policy = Inputs(spark, store.root).laid_out("stack_dumps"), SamplingPolicy([SamplingRule(100)])
+    job = Harness(spark, store, "raw_crashes", submissions.process_crashes, stack_dumps, SignatureRules(), policy)
+    job.deliver(submission(1, A, "fallback", Version="old"))
+    written = set(Path(store[tables.LIVE_CRASHES].path).rglob("part-*"))
+    job.deliver(submission(2, A, Version="best"))
+    assert written < set(Path(store[tables.LIVE_CRASHES].path).rglob("part-*"))
+    assert values(submissions.live_reports(store), "version", "signature") == [("best", "draw")]
+
+
+def test_receipts_count_once_however_late_or_often_they_come(spark, store, deliver_twice, monkeypatch):
+    monkeypatch.setattr(recent, "BATCHES_PER_MERGE", 2)
     job = Harness(spark, store, "raw_crashes", submissions.count_submissions, table(spark, "stack_dumps", [(A, 0, "")]))
     hang = submission(1, A, ProcessType="plugin", HangID="")
     job.deliver(hang, hang, submission(2, B))
@@ -95,7 +113,22 @@ def test_a_window_is_written_once_when_it_closes_and_late_reports_are_set_aside(
     job.feed.advance_clock(march(13))
     assert deliver_twice(job, "append", report(3, completed_datetime=deadline), *late) == 1
     assert values(store[tables.SIGNATURE_WINDOWS].read(), "window_end", "crash_count") == [(march(12, 10, 12), 2)]
-    assert values(spark.read.parquet(store.folder(reports.LATE_REPORTS)), "uuid") == [crash_id(4), crash_id(5)]
+    assert values(reports.late_reports(store), "uuid") == [crash_id(4), crash_id(5)]
+
+
+@pytest.mark.parametrize(("hand_over", "first_count", "set_aside"), [(True, 2, []), (False, 1, [B])])
+def test_live_reports_after_a_replay_are_counted_or_set_aside(
+    spark, inputs, store, catalog, hand_over, first_count, set_aside
+):
+    folder = inputs(reports=[report(1)], product_versions=[version(1, "manual")])
+    streams.stream_signature_windows(spark, folder, out_dir=store.root, deliveries=1, hand_over=hand_over)
+    feed = Feed(spark, store.folder("feeds/signature_windows"), "reports")
+    feed.deliver(table(spark, "reports", [report(2, march(12, 10, 11)), report(3, march(12, 10, 12))]))
+    feed.advance_clock(march(13))
+    catch_up(spark, reports.count_signature_windows(feed, store, catalog))
+    counts = values(store[tables.SIGNATURE_WINDOWS].read(), "window_end", "crash_count")
+    assert counts == [(march(12, 10, 12), first_count), (march(12, 10, 24), 1)]
+    assert values(reports.late_reports(store), "uuid") == set_aside
 
 
 def test_a_leader_may_arrive_after_its_followers_and_closed_windows_are_forgotten(spark, store):
@@ -123,18 +156,23 @@ def test_halves_meet_across_restarts_and_old_ones_are_forgotten(spark, store):
     assert pairs == [(crash_id(4, 11), crash_id(1, 9), -48 * 3600)]
 
 
-def test_a_late_report_revises_a_first_sighting(spark, store, catalog):
+def test_a_late_report_revises_a_first_sighting(spark, store, catalog, monkeypatch):
+    monkeypatch.setattr(recent, "BATCHES_PER_MERGE", 2)
     job = Harness(spark, store, "reports", reports.track_new_signatures, catalog)
     for day in (20, 5, 25):
         job.deliver(report(day, march(day)))
     assert values(store[tables.BUILD_SIGHTINGS].read(), "first_report") == [march(5)]
+    job.deliver(report(26, march(26)))
+    job.deliver(report(4, march(4)))
+    assert values(store[tables.BUILD_SIGHTINGS].read(), "first_report") == [march(5)]
+    assert values(reports.live_sightings(store), "first_report") == [march(4)]
 
 
 def test_a_replayed_batch_is_added_to_the_correlation_counts_once(spark, store, deliver_twice, monkeypatch):
     def totals(counts):
         return [(day.day, n) for day, n in values(counts.where("crash_group IS NULL"), "report_date", "crash_count")]
 
-    monkeypatch.setattr(reports, "BATCHES_PER_MERGE", 2)
+    monkeypatch.setattr(recent, "BATCHES_PER_MERGE", 2)
     job = Harness(spark, store, "reports", reports.count_correlations)
     job.deliver(report(1, march(5)), report(2, march(20)))
     assert totals(reports.live_correlation_counts(store)) == [(5, 1), (20, 1)]
