@@ -19,7 +19,7 @@ from crashlens.llm.columns import whole_text
 from crashlens.plans.scratch import new_folder
 from crashlens.sources.filesystem import locate
 
-SLICE_BYTES = 2 * 2**20
+SLICE_BYTES = 4 * 2**20
 
 _supplied: WeakSet[SparkContext] = WeakSet()
 
@@ -93,6 +93,11 @@ def flatten(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def as_bytes(values: pa.Array) -> list[bytes]:
+    """The values of a binary array, many times faster than `to_pylist`."""
+    return values.to_numpy(zero_copy_only=False).tolist()
+
+
 def unflatten(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """The binary array of the stretches of `data` between consecutive byte offsets."""
     buffers = [None, pa.py_buffer(np.ascontiguousarray(offsets, np.int64)), pa.py_buffer(data)]

@@ -57,7 +57,7 @@ class Codec:
         self._token_array = pa.array(self._tokens, pa.large_binary())
         self._endings = {token[start:] for token in ranks for start in range(len(token))}
         self._known_pairs: dict[int, bool] = {}
-        self._packed_words = Memo(self._pack_words)
+        self._packed_words = Memo(self._pack_words, pa.large_binary())
 
     @classmethod
     def load(cls, path: str | Path) -> "Codec":

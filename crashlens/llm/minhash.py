@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 
-from crashlens.llm.batches import offsets_of
+from crashlens.llm.batches import as_bytes, offsets_of
 from crashlens.llm.words import Words
 
 SKETCH_FIELDS = "n_shingles bigint, set_digest binary, band_keys array<bigint>, odd_sketch array<bigint>"
@@ -76,7 +76,7 @@ class MinHash:
     def hashed_sets(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The sorted, distinct 64-bit shingle hashes of all texts, and the offsets of each text's own."""
         words = Words.of(texts)
-        bare = [word.strip().lower() for word in words.distinct]
+        bare = [word.strip().lower() for word in as_bytes(words.distinct)]
         hashes = np.array([xxhash.xxh3_64_intdigest(word) | 1 if word else 0 for word in bare], np.uint64)[words.codes]
         lengths = np.diff(offsets_of(hashes != 0)[words.bounds])
         # Zeros fill a short text up to one shingle.

@@ -8,7 +8,7 @@ The executors open the folder with pyarrow, which reaches mounted disks, HDFS, S
 
 import uuid
 from collections.abc import Iterator, Sequence
-from itertools import count, groupby
+from itertools import count, groupby, pairwise
 from pathlib import Path
 from struct import pack
 
@@ -32,6 +32,7 @@ DOCUMENTS_PER_FILE = 2**20
 
 _FILE_FIELDS = "file string, first_doc_id bigint, n_documents bigint, n_tokens bigint"
 _DOCUMENT_FIELDS = "doc_id bigint, start bigint, token_ids array<int>, packed_ids binary"
+_WORDS_PER_CALL = 256
 _PROBE = "One  two,\tthree's\n\n4 five   six. "
 
 _Document = tuple[int | None, np.ndarray]
@@ -49,7 +50,7 @@ class TextEncoder:
         self._tokenizer = Tokenizer.from_file(str(path))
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._packed_words = Memo(self._pack) if by_words else None
+        self._packed_words = Memo(self._pack_words, pa.large_binary()) if by_words else None
         self.highest_id = max(self._tokenizer.get_vocab().values())
         if self.encode_packed(pa.array([_PROBE.encode()])).to_pylist() != self._pack([_PROBE.encode()]):
             raise ValueError("this tokenizer does not encode words independently; pass by_words=False")
@@ -58,6 +59,19 @@ class TextEncoder:
         encoded = (self._tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False) for text in texts)
         return [pack(f"<{len(encoding)}I", *encoding.ids) for encoding in encoded]
 
+    def _pack_words(self, words: list[bytes]) -> Iterator[bytes]:
+        """As `_pack`, but with many words to a call, which an added token of the vocabulary keeps apart."""
+        if not (added := self._tokenizer.get_added_tokens_decoder()):
+            yield from self._pack(words)
+            return
+        for first in range(0, len(words), _WORDS_PER_CALL):
+            group = words[first : first + _WORDS_PER_CALL]
+            joined = added[max(added)].content.encode().join([*group, b""]).decode(errors="replace")
+            ids = np.array(self._tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0].ids, "<u4")
+            packed, ends = ids.tobytes(), (4 * np.flatnonzero(ids == max(added))).tolist()
+            parted = (packed[before + 4 : end] for before, end in pairwise([-4, *ends]))
+            yield from parted if len(ends) == len(group) else self._pack(group)
+
     def encode_packed(self, texts: pa.Array) -> pa.Array:
         """Each UTF-8 text's ids as little-endian 32-bit numbers."""
         if self._packed_words is None:

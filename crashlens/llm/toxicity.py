@@ -15,6 +15,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,8 +29,7 @@ THRESHOLD = 0.7
 SENTENCE_THRESHOLD = 0.3
 
 _LETTERS = regex.compile(r"\w+")
-_CLOSING_MARKS = b"\"')]"
-_SENTENCE_ENDS = tuple(mark.encode() for mark in ".!?…。！？")
+_SENTENCE_END = r"""([.!?]|…|。|！|？)["')\]]*$"""
 _STEM_LETTERS = range(4, 10)
 
 _NEUTRAL_LOGIT = -3.0
@@ -47,8 +47,8 @@ def _features(word: bytes) -> list[str]:
 
 def _sentence_starts(words: Words) -> np.ndarray:
     """The numbers of the words that begin a text or a line, or follow a closing punctuation mark."""
-    begins_line = np.array([b"\n" in word for word in words.distinct], bool)
-    ends = np.array([word.rstrip(_CLOSING_MARKS).endswith(_SENTENCE_ENDS) for word in words.distinct], bool)
+    begins_line = pc.match_substring(words.distinct, "\n").to_numpy(zero_copy_only=False)
+    ends = pc.match_substring_regex(words.distinct, _SENTENCE_END).to_numpy(zero_copy_only=False)
     begins = np.append(begins_line[words.codes], True)
     begins[1:] |= ends[words.codes]
     begins[words.bounds] = True
@@ -66,7 +66,7 @@ def _hazard(evidence: np.ndarray) -> np.ndarray:
 
 
 def _sliced_words(texts: pa.Array) -> Iterator[tuple[int, Words]]:
-    for first, end in runs_of_size(flatten(texts)[1], 2 * SLICE_BYTES):
+    for first, end in runs_of_size(flatten(texts)[1], SLICE_BYTES):
         yield first, Words.of(texts[first:end])
 
 
@@ -90,10 +90,14 @@ def _suspect_features(texts: pa.Array, labels: np.ndarray) -> list[str]:
 def _occurrences(texts: pa.Array, names: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The feature and the sentence of each occurrence of the named features, and the text of each such sentence."""
     numbers = {name: number for number, name in enumerate(names)}
-    named = Memo(lambda words: ([numbers[name] for name in _features(word) if name in numbers] or () for word in words))
+
+    def numbered_features(words: list[bytes]) -> Iterator[list[int]]:
+        return ([numbers[name] for name in _features(word) if name in numbers] for word in words)
+
+    named = Memo(numbered_features, pa.list_(pa.int64()))
     features, sentences, owners = ([np.zeros(0, np.int64)] for _ in range(3))
     for first, words in _sliced_words(texts):
-        of_words = pa.array(named(words.distinct), pa.list_(pa.int64())).take(words.codes)
+        of_words = named(words.distinct).take(words.codes)
         starts = _sentence_starts(words)
         used, renumbered = np.unique(_owners(starts, of_words.value_parent_indices().to_numpy()), return_inverse=True)
         features.append(of_words.flatten().to_numpy())
@@ -118,7 +122,7 @@ class ToxicityModel:
 
     def __init__(self, weights: dict[str, float], leak: float) -> None:
         self.weights, self.leak = weights, leak
-        self._evidence = Memo(self._weigh)
+        self._evidence = Memo(self._weigh, pa.float64())
 
     def _weigh(self, words: list[bytes]) -> Iterator[float]:
         weights = self.weights
@@ -153,7 +157,7 @@ class ToxicityModel:
         """Each UTF-8 text's score, and the (start, end, probability) of its sentences that reach the threshold."""
         words = Words.of(texts)
         starts = _sentence_starts(words)
-        of_words = np.array(self._evidence(words.distinct), float)[words.codes]
+        of_words = self._evidence(words.distinct).to_numpy()[words.codes]
         weighty = np.flatnonzero(of_words)
         sentences, renumbered = np.unique(_owners(starts, weighty), return_inverse=True)
         hazards = _hazard(np.bincount(renumbered, of_words[weighty]))

@@ -2,14 +2,12 @@
 
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
-from typing import Generic, TypeVar
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from crashlens.llm.batches import flatten, spell_out, unflatten
-
-Value = TypeVar("Value")
+from crashlens.llm.batches import as_bytes, flatten, spell_out, unflatten
 
 # Unicode's white space beyond ASCII.
 _WIDE_BLANKS = (0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)
@@ -34,7 +32,7 @@ def word_ends(data: np.ndarray, unicode_blanks: bool) -> np.ndarray:
 class Words:
     """Texts as sequences of words, each with the white space before it. A text's last word may be blank."""
 
-    distinct: list[bytes]
+    distinct: pa.Array
     codes: np.ndarray  # per word, its place in `distinct`
     offsets: np.ndarray  # where each word starts in the joined texts, and where the last ends
     bounds: np.ndarray  # the number of each text's first word, and the number of all words
@@ -46,29 +44,38 @@ class Words:
         is_cut[word_ends(data, unicode_blanks)] = is_cut[text_offsets] = True
         offsets = np.flatnonzero(is_cut)
         coded = unflatten(data, offsets).dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        return cls(distinct, coded.indices.to_numpy(), offsets, np.searchsorted(offsets, text_offsets))
+        return cls(coded.dictionary, coded.indices.to_numpy(), offsets, np.searchsorted(offsets, text_offsets))
 
-    def rewritten(self, replacements: list[bytes]) -> pa.Array:
+    def rewritten(self, replacements: pa.Array) -> pa.Array:
         """The texts with each distinct word replaced by the bytes given for it."""
-        return spell_out(pa.array(replacements, pa.large_binary()), self.codes, self.bounds)
-
+        return spell_out(replacements, self.codes, self.bounds)
 
-class Memo(Generic[Value]):
-    """Remembers what a function of many words gave for each, and starts afresh when that takes too much memory."""
 
-    _ENTRY_BYTES = 120
+class Memo:
+    """Remembers what a function of many words gave for each, and starts afresh when that takes too much memory.
 
-    def __init__(self, compute: Callable[[list[bytes]], Iterable[Value]], max_bytes: int = 80 * 2**20) -> None:
-        self._compute, self._max_bytes = compute, max_bytes
-        self._known: dict[bytes, Value] = {}
-        self._bytes = 0
+    Arrow arrays hold several times as many words as a dictionary would in the same space.
+    """
 
-    def __call__(self, words: list[bytes]) -> list[Value]:
-        if self._bytes > self._max_bytes:
-            self._known, self._bytes = {}, 0
-        known = self._known
-        if new := [word for word in words if word not in known]:
-            known.update(zip(new, self._compute(new), strict=True))
-            self._bytes += self._ENTRY_BYTES * len(new) + 3 * sum(map(len, new))
-        return [known[word] for word in words]
+    def __init__(self, compute: Callable[[list[bytes]], Iterable], kind: pa.DataType, max_bytes: int = 2**27) -> None:
+        self._compute, self._kind, self._max_bytes = compute, kind, max_bytes
+        self._forget()
+
+    def _forget(self) -> None:
+        self._words, self._values = pa.array([], pa.large_binary()), pa.array([], self._kind)
+
+    def __call__(self, words: pa.Array) -> pa.Array:
+        """The values of distinct words."""
+        if self._words.nbytes + self._values.nbytes > self._max_bytes:
+            self._forget()
+        # The known words are looked up among the given ones, so that the hash table is built of the smaller side.
+        asked = pc.index_in(self._words, words).fill_null(-1).to_numpy()
+        known = np.flatnonzero(asked >= 0)
+        places = np.full(len(words), -1)
+        places[asked[known]] = known
+        new = np.flatnonzero(places < 0)
+        places[new] = len(self._words) + np.arange(len(new))
+        new_words = words.take(new)
+        self._values = pa.concat_arrays([self._values, pa.array(list(self._compute(as_bytes(new_words))), self._kind)])
+        self._words = pa.concat_arrays([self._words, new_words])
+        return self._values.take(places)
