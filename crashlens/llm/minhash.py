@@ -63,12 +63,7 @@ class MinHash:
 
     def is_enough(self, overlap, one_size, other_size):
         """Whether sets of these sizes are alike with this many common shingles. Takes numbers, arrays or columns."""
-        return 100 * overlap >= self.min_percent * (one_size + other_size - overlap)
-
-    def exact_set(self, text: bytes) -> set[tuple[bytes, ...]]:
-        """The shingles themselves, of a text that has words."""
-        words = text.lower().split()
-        return set(zip(*(words[shift:] for shift in range(self.shingle_words)), strict=False)) or {tuple(words)}
+        return (100 + self.min_percent) * overlap >= self.min_percent * (one_size + other_size)
 
     def _odd_factors(self, purpose: int, count: int) -> np.ndarray:
         return np.random.PCG64([self.seed, purpose]).random_raw(count) | np.uint64(1)

@@ -7,21 +7,20 @@ Only the groups are wanted, so a bucket's members are never all paired with each
    size with a number of comparisons in proportion to it.
 3. Where a bucket still holds several groups, their members count the shingles that they share with any other group.
    Those with too few cannot be linked and leave, as do texts that merely have a passage in common.
-4. The rest of each bucket is cut into blocks, and tasks compare the odd sketches of two blocks at a time.
+4. The rest is cut into blocks of bounded size. A task compares the odd sketches of two blocks, confirms the close pairs
+   on the spot, and reports only links that join two groups.
 
-No step gives up a candidate that could join two groups.
+No step gives up a candidate that could join two groups. In the full sets, a shingle is its 64-bit hash.
 """
 
 from collections.abc import Iterator, Sequence
-from functools import lru_cache
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crashlens.llm.batches import map_batches, map_texts
+from crashlens.llm.batches import map_batches, map_texts, offsets_of
 from crashlens.llm.columns import unused_name, whole_text
 from crashlens.llm.minhash import SKETCH_FIELDS, MinHash
 from crashlens.plans.graphs import smallest_connected
@@ -29,16 +28,21 @@ from crashlens.plans.joins import broadcast_if_measured_small, join_salted, with
 from crashlens.plans.ranking import best_per_key
 from crashlens.plans.scratch import keeping_only_result, materialize
 
-BLOCK_DOCUMENTS = 400
+BLOCK_SHINGLES = 250_000
 DEFAULT_MINHASH = MinHash()
 
+# In a block, a document counts as this many shingles more than it has. That bounds a block's documents as well.
+_DOCUMENT_WEIGHT = 400
 
-def _shared_buckets(sets: DataFrame) -> DataFrame:
+
+@keeping_only_result
+def _shared_buckets(sketches: DataFrame) -> DataFrame:
     """Per document that is not alone in all its buckets: those `buckets`, and as `reach` the sum of their sizes."""
-    entries = sets.select("doc_id", F.explode("band_keys").alias("bucket"))
+    sketches = materialize(sketches)
+    entries = sketches.select("doc_id", F.explode("band_keys").alias("bucket"))
     shared = with_group_summary(entries, ["bucket"], "doc_id", {"size": F.count("*")}, F.col("size") > 1)
     candidates = shared.groupBy("doc_id").agg(F.sum("size").alias("reach"), F.collect_set("bucket").alias("buckets"))
-    return candidates.join(sets.select("doc_id", "n_shingles", "odd_sketch"), "doc_id")
+    return candidates.join(sketches.select("doc_id", "n_shingles", "odd_sketch"), "doc_id")
 
 
 def _followers(candidates: DataFrame) -> DataFrame:
@@ -61,19 +65,10 @@ def _leader_pairs(followers: DataFrame, candidates: DataFrame, minhash: MinHash)
     return pairs.where(distance <= minhash.max_sketch_distance).select("doc_id", "other")
 
 
-def _confirmed(pairs: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
-    """The pairs whose full shingle sets are alike."""
-
-    def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
-        exact_set = lru_cache(maxsize=4)(minhash.exact_set)
-        for batch in batches:
-            alike = []
-            for ends in zip(batch["text"], batch["other_text"], strict=True):
-                one, other = (exact_set(text.as_py()) for text in ends)
-                alike.append(minhash.is_enough(len(one & other), len(one), len(other)))
-            yield batch.select(["doc_id", "other"]).filter(pa.array(alike, pa.bool_())).columns
-
-    return map_batches(_with_both(materialize(pairs), texts, "text"), confirm, "doc_id bigint, other bigint")
+def _confirmed(pairs: DataFrame, sets: DataFrame, minhash: MinHash) -> DataFrame:
+    """The pairs whose full sets are alike."""
+    sizes = (F.size(each).cast("bigint") for each in (F.array_intersect("shingles", "other_shingles"), "shingles", "other_shingles"))
+    return _with_both(materialize(pairs), sets, "shingles").where(minhash.is_enough(*sizes)).select("doc_id", "other")
 
 
 def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
@@ -87,7 +82,7 @@ def _in_several_components(rows: DataFrame, key: str, **summaries) -> DataFrame:
     return with_group_summary(rows, [key], "doc_id", {"is_mixed": is_mixed, **summaries}, F.col("is_mixed"))
 
 
-def _still_linkable(followers: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
+def _still_linkable(followers: DataFrame, sets: DataFrame, minhash: MinHash) -> DataFrame:
     """The members of buckets with several components that have enough `shared` shingles for a link between them."""
     summaries = {
         "fewest_shingles": F.min("n_shingles"),
@@ -95,60 +90,74 @@ def _still_linkable(followers: DataFrame, texts: DataFrame, minhash: MinHash) ->
     }
     unsettled = materialize(_in_several_components(followers, "bucket", **summaries))
     owners = ["doc_id", "component_id"]
-    their_texts = unsettled.select(*owners).distinct().join(texts, "doc_id")
-    sets = materialize(map_texts(their_texts, minhash.hashed_set_lists, "shingles array<bigint>", owners))
-    shingles = sets.select(*owners, F.explode("shingles").alias("shingle"))
+    their_sets = unsettled.select(*owners).distinct().join(sets, "doc_id")
+    shingles = their_sets.select(*owners, F.explode("shingles").alias("shingle"))
     shared = _in_several_components(shingles, "shingle").groupBy("doc_id").agg(F.count("*").alias("shared"))
     # The best conceivable partner has all the shared shingles and is no larger than it has to be.
     smallest_partner = F.greatest("fewest_shingles", "shared")
     return unsettled.join(shared, "doc_id").where(minhash.is_enough(F.col("shared"), F.col("n_shingles"), smallest_partner))
 
 
-def _tiles(members: DataFrame, candidates: DataFrame, block_documents: int) -> DataFrame:
-    """The `members` of each two blocks of a bucket. Blocks of its main component come last and do not meet each other."""
-    is_outside = F.col("component_id") != F.col("main_component")
+def _tiles(members: DataFrame, candidates: DataFrame, sets: DataFrame, block_shingles: int) -> DataFrame:
+    """The `members` of each two blocks. Blocks of the main component come last and do not meet each other.
+
+    The buckets of one leader hold mostly the same documents, so they are pooled and each document travels once for all.
+    """
+    pool = ["leader", "main_component"]
+    pooled = members.select(*pool, "doc_id", "component_id", "n_shingles", "shared").distinct()
+    is_outside, weight = F.col("component_id") != F.col("main_component"), F.col("n_shingles") + _DOCUMENT_WEIGHT
     counts = {
-        "outer": F.ceil(F.count_if(is_outside) / block_documents),
-        "inner": F.ceil(F.count_if(~is_outside) / block_documents),
+        name: F.ceil(F.sum(F.when(side, weight).otherwise(0)) / block_shingles)
+        for name, side in (("outer", is_outside), ("inner", ~is_outside))
     }
     draw = F.xxhash64("doc_id")
+    block = F.when(is_outside, F.pmod(draw, "outer")).otherwise(F.col("outer") + F.pmod(draw, "inner"))
     return (
-        with_group_summary(members, ["bucket"], "doc_id", counts, F.col("outer") > 0)
+        with_group_summary(materialize(pooled), pool, "doc_id", counts, F.col("outer") > 0)
         .join(candidates.select("doc_id", "odd_sketch"), "doc_id")
-        .withColumn("block", F.when(is_outside, F.pmod(draw, "outer")).otherwise(F.col("outer") + F.pmod(draw, "inner")))
+        .join(sets, "doc_id")
+        .withColumn("block", block)
         .withColumn("partner", F.expr("explode(sequence(0, if(block < outer, outer + inner, outer) - 1))"))
-        .groupBy("bucket", F.least("block", "partner").alias("low"), F.greatest("block", "partner").alias("high"))
-        .agg(F.expr("collect_list(struct(odd_sketch, doc_id, component_id, n_shingles, shared, block)) AS members"))
+        .groupBy(*pool, F.least("block", "partner").alias("low"), F.greatest("block", "partner").alias("high"))
+        .agg(F.expr("collect_list(struct(odd_sketch, shingles, doc_id, component_id, shared, block)) AS members"))
     )
 
 
-def _tile_pairs(tiles: DataFrame, minhash: MinHash) -> DataFrame:
-    """The pairs from different components that share enough shingles and whose odd sketches are close."""
-    max_distance = minhash.max_sketch_distance
-
+def _links_in_tile(members: pa.StructArray, low: int, high: int, minhash: MinHash) -> Iterator[tuple[int, int]]:
+    """Links between the members of two blocks, each of which joins two components that were still apart."""
+    sketch_lists, sets, *numbers = members.flatten()
+    ids, components, shared, blocks = (np.array(column) for column in numbers)
+    sketches = sketch_lists.flatten().to_numpy().view(np.uint64).reshape(len(members), -1)
+    coded, sizes = sets.flatten().dictionary_encode(), sets.value_lengths().to_numpy().astype(np.int64)
+    codes, offsets = coded.indices.to_numpy(), offsets_of(sizes)
+    for one in np.flatnonzero(blocks == low):
+        is_open = (blocks == high) & (components != components[one])
+        others = np.flatnonzero(is_open & minhash.is_enough(np.minimum(shared, shared[one]), sizes, sizes[one]))
+        others = others[np.bitwise_count(sketches[others] ^ sketches[one]).sum(axis=1) <= minhash.max_sketch_distance]
+        if not len(others):
+            continue
+        is_own = np.zeros(len(coded.dictionary), np.int32)
+        is_own[codes[offsets[one] : offsets[one + 1]]] = 1
+        overlaps = np.add.reduceat(is_own[codes], offsets[:-1], dtype=np.int64)[others]
+        for other in others[minhash.is_enough(overlaps, sizes[others], sizes[one])]:
+            if components[other] != components[one]:
+                components[components == components[other]] = components[one]
+                yield ids[one], ids[other]
+
+
+def _tile_links(tiles: DataFrame, minhash: MinHash) -> DataFrame:
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
         for batch in batches:
-            sketch_lists, *numbers = batch["members"].flatten().flatten()
-            sketches = sketch_lists.flatten().to_numpy().view(np.uint64).reshape(-1, minhash.sketch_words)
-            ids, components, sizes, shared, blocks = (column.to_numpy() for column in numbers)
-            extents = pairwise(batch["members"].offsets.to_pylist())
-            for (start, end), *sides in zip(extents, batch["low"].to_pylist(), batch["high"].to_pylist(), strict=True):
-                low, high = (start + np.flatnonzero(blocks[start:end] == side) for side in sides)
-                low = low[:, None]
-                possible = minhash.is_enough(np.minimum(shared[low], shared[high]), sizes[low], sizes[high])
-                apart = (np.less if sides[0] == sides[1] else np.not_equal)(components[low], components[high])
-                rows, columns = np.nonzero(possible & apart)
-                low, high = low[rows, 0], high[columns]
-                close = np.bitwise_count(sketches[low] ^ sketches[high]).sum(axis=1) <= max_distance
-                if close.any():
-                    yield ids[high[close]], ids[low[close]]
-
-    return map_batches(tiles, compare, "doc_id bigint, other bigint").distinct()
+            for members, low, high in zip(batch["members"], batch["low"], batch["high"], strict=True):
+                if links := list(_links_in_tile(members.values, low.as_py(), high.as_py(), minhash)):
+                    yield zip(*links, strict=True)
+
+    return map_batches(tiles, compare, "doc_id bigint, other bigint")
 
 
 @keeping_only_result
 def mark_near_duplicates(
-    docs: DataFrame, minhash: MinHash = DEFAULT_MINHASH, block_documents: int = BLOCK_DOCUMENTS
+    docs: DataFrame, minhash: MinHash = DEFAULT_MINHASH, block_shingles: int = BLOCK_SHINGLES
 ) -> DataFrame:
     """One row per input row: `doc_id`, `n_shingles`, `component_id` (the smallest id reachable) and `kept`.
 
@@ -161,16 +170,14 @@ def mark_near_duplicates(
     first_of_set = {"other": F.min("doc_id"), "copies": F.count("*")}
     copies = with_group_summary(linkable, ["set_digest"], "doc_id", first_of_set, F.col("copies") > 1)
 
-    candidates = keeping_only_result(lambda sets: _shared_buckets(materialize(sets)))(
-        best_per_key(linkable, ["set_digest"], ["doc_id"])
-    )
-    their_ids = broadcast_if_measured_small(candidates.select("doc_id"))
-    texts = materialize(docs.join(their_ids, "doc_id", "left_semi").distinct())
+    candidates = _shared_buckets(best_per_key(linkable, ["set_digest"], ["doc_id"]))
+    their_texts = docs.join(broadcast_if_measured_small(candidates.select("doc_id")), "doc_id", "left_semi").distinct()
+    sets = materialize(map_texts(their_texts, minhash.hashed_set_lists, "shingles array<bigint>"))
     followers = materialize(_followers(candidates))
-    components = smallest_connected(_confirmed(_leader_pairs(followers, candidates, minhash), texts, minhash))
+    components = smallest_connected(_confirmed(_leader_pairs(followers, candidates, minhash), sets, minhash))
 
-    remaining = materialize(_still_linkable(_with_component(followers, components), texts, minhash))
-    links = _confirmed(_tile_pairs(_tiles(remaining, candidates, block_documents), minhash), texts, minhash)
+    remaining = _still_linkable(_with_component(followers, components), sets, minhash)
+    links = _tile_links(_tiles(remaining, candidates, sets, block_shingles), minhash)
     components = smallest_connected(components.union(links).union(copies.select("doc_id", "other")))
     marked = _with_component(sketches.select("doc_id", "n_shingles"), components)
     return marked.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
