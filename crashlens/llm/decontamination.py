@@ -5,11 +5,12 @@
 2. The items' own windows, at all offsets, are filed in a multi-index table. Probing it finds every window within the
    Hamming `radius`: always for a verbatim copy, and mostly for an edited one. The table is broadcast in slices of
    bounded size, one pass over the corpus each, so windows are never shuffled.
-3. Each hit aligns an item with a passage of its length, and their exact weighted-shingle similarity decides.
+3. Each hit aligns an item with a passage of its length, or less at the ends of the text, and their exact
+   weighted-shingle similarity decides.
 
-That similarity is the weighted Jaccard index of the two multisets of word shingles. A shingle weighs less the more items
-have it, so a question template alone does not convict a document. Words are runs of letters and digits, whatever their
-case and the punctuation between them. An item with fewer words than a shingle matches nothing, nor does a null text.
+That similarity is the weighted Jaccard index of the two multisets of word shingles. A shingle weighs less the more
+items have it, so a question template counts for little. Words are runs of letters and digits, whatever their case and
+the punctuation between them. An item with fewer words than a shingle matches nothing, nor does a null text.
 """
 
 from dataclasses import dataclass
@@ -63,7 +64,9 @@ def _distinct_items(named: DataFrame) -> DataFrame:
 
 
 def _index(items: DataFrame, sizes: set[int], radius: int) -> DataFrame:
-    features = items.select("item", "own_size", F.size("words").alias("n_words"), word_features("words").alias("features"))
+    features = items.select(
+        "item", "own_size", F.size("words").alias("n_words"), word_features("words").alias("features")
+    )
     windows = window_fingerprints(features, [(0, size) for size in sorted(sizes)], step=1)
     return windows.where("size = own_size AND position + size < n_words").select(
         F.explode(index_keys(radius)).alias("key"),

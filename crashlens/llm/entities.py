@@ -8,13 +8,14 @@ import regex
 
 # Common given names by gender, in three scripts. Pass a fuller list for production use in a given language.
 _FEMALE_NAMES = """
-    Alice Amanda Anna Barbara Camille Carmen Claire Elizabeth Emily Emma Fatima Hannah Isabel Jane Jennifer Jessica Julia
-    Karen Laura Linda Lucia Margaret Maria Marie Mary Monika Olivia Patricia Priya Sabine Sarah Sofia Sophie Susan
+    Alice Amanda Anna Barbara Camille Carmen Claire Elizabeth Emily Emma Fatima Hannah Isabel Jane Jennifer Jessica
+    Julia Karen Laura Linda Lucia Margaret Maria Marie Mary Monika Olivia Patricia Priya Sabine Sarah Sofia Sophie Susan
     Анна Екатерина Елена Ирина Мария Наталья Ольга Светлана Татьяна
     Αικατερίνη Βασιλική Γεωργία Ελένη Μαρία Σοφία"""
 _MALE_NAMES = """
-    Ahmed Andrew Antonio Carlos Charles Daniel David Edward François George Hans James Javier John José Joseph Juan Klaus
-    Luis Matthew Michael Miguel Mohammed Paul Peter Pierre Rahul Richard Robert Stefan Steven Thomas William Wolfgang
+    Ahmed Andrew Antonio Carlos Charles Daniel David Edward François George Hans James Javier John José Joseph Juan
+    Klaus Luis Matthew Michael Miguel Mohammed Paul Peter Pierre Rahul Richard Robert Stefan Steven Thomas William
+    Wolfgang
     Александр Алексей Андрей Владимир Дмитрий Иван Михаил Николай Сергей
     Γεώργιος Δημήτριος Ιωάννης Κωνσταντίνος Νικόλαος Παναγιώτης"""
 GIVEN_NAMES = dict.fromkeys(_FEMALE_NAMES.split(), "female") | dict.fromkeys(_MALE_NAMES.split(), "male")
@@ -47,13 +48,14 @@ _STRUCTURED = regex.compile(
     )""",
     regex.VERBOSE,
 )
+_STRUCTURED_CUE = "[0-9@=]|:[A-Fa-f]|gh[oprsu]_|sk[_-]|xox|A[KS]IA"
 _CAPITALIZED = r"\p{Lu}\p{Ll}+(?:\p{Lu}\p{Ll}+)?(?:-\p{Lu}\p{Ll}+)?|O'\p{Lu}\p{Ll}+"
 _POSSIBLE_NAME = regex.compile(rf"(?<!\w)(?:{_CAPITALIZED}|\p{{Lu}}{{2,}})(?!\w)")
 _NOT_ALPHANUMERIC = regex.compile(r"[\W_]")
 
 
 class Mention(NamedTuple):
-    """A span of characters. Mentions with the same `kind` and `identity` are of one entity, however they are written."""
+    """A span of characters. Mentions with the same `kind` and `identity` are of one entity, however written."""
 
     start: int
     end: int
@@ -114,7 +116,7 @@ class Detector:
             given=list(given_names),
         )
         # Every text with an entity matches this, which is far cheaper to search for.
-        self.cue = "[0-9@=]|:[A-Fa-f]|gh[oprsu]_|sk[_-]|xox|A[KS]IA|" + "|".join(map(regex.escape, [*_TITLES, *given_names]))
+        self.cue = "|".join([_STRUCTURED_CUE, *map(regex.escape, [*_TITLES, *given_names])])
 
     def _names(self, text: str) -> Iterator[Mention]:
         styles = {}

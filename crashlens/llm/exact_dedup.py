@@ -32,7 +32,7 @@ def _groups(digests: DataFrame) -> DataFrame:
 
 def heavy_groups(digests: DataFrame, heavy_share: float = HEAVY_SHARE) -> DataFrame:
     """`text_sha256`, `keep_id` and `group_size` of every group of copies with more than `heavy_share` of the rows."""
-    # freqItems keeps 1 / heavy_share Misra-Gries counters per task and merges them. It may report too much, never too little.
+    # freqItems keeps 1 / heavy_share Misra-Gries counters per task and merges them. It never misses a heavy digest.
     summary = digests.stat.freqItems(["text_sha256"], heavy_share)
     proposed = summary.select(F.explode(summary.columns[0]).alias("text_sha256"))
     recounted = _groups(digests.join(F.broadcast(proposed), "text_sha256", "left_semi"))

@@ -70,7 +70,8 @@ def _markup_weights(blocks: Sequence[Block], elements: Sequence[Element]) -> lis
         if element.tag != "main" and (element.parent in furniture or is_furniture):
             furniture.add(element)
             if heads_article:
-                article.update(block.element for block in blocks[element.first : element.end] if block.element.tag == "h1")
+                within = (block.element for block in blocks[element.first : element.end])
+                article.update(each for each in within if each.tag == "h1")
         elif element.parent in article or element.tag in _ARTICLE_TAGS or element.names & _ARTICLE_NAMES:
             article.add(element)
     outside = _OUTSIDE_WEIGHT if any(block.element in article for block in blocks) else 1.0

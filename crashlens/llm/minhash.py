@@ -31,8 +31,9 @@ class MinHash:
 
     Words are separated by ASCII white space, with A to Z lower-cased. A text's set holds its distinct runs of
     `shingle_words` words; a shorter text is one shingle, and a text without words has none. Two texts are alike if
-    their sets' Jaccard similarity is at least `min_percent`. With the defaults, a pair at exactly that similarity shares
-    no band with probability 1.3e-6 and fails the sketch test with probability `sketch_risk`; both fall fast above it.
+    their sets' Jaccard similarity is at least `min_percent`. With the defaults, a pair at exactly that similarity
+    shares no band with probability 1.3e-6 and fails the sketch test with probability `sketch_risk`. Both chances fall
+    fast above it.
     """
 
     min_percent: int = 75

@@ -67,7 +67,8 @@ def _leader_pairs(followers: DataFrame, candidates: DataFrame, minhash: MinHash)
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, minhash: MinHash) -> DataFrame:
     """The pairs whose full sets are alike."""
-    sizes = (F.size(each).cast("bigint") for each in (F.array_intersect("shingles", "other_shingles"), "shingles", "other_shingles"))
+    both = ("shingles", "other_shingles")
+    sizes = (F.size(each).cast("bigint") for each in (F.array_intersect(*both), *both))
     return _with_both(materialize(pairs), sets, "shingles").where(minhash.is_enough(*sizes)).select("doc_id", "other")
 
 
@@ -94,8 +95,8 @@ def _still_linkable(followers: DataFrame, sets: DataFrame, minhash: MinHash) ->
     shingles = their_sets.select(*owners, F.explode("shingles").alias("shingle"))
     shared = _in_several_components(shingles, "shingle").groupBy("doc_id").agg(F.count("*").alias("shared"))
     # The best conceivable partner has all the shared shingles and is no larger than it has to be.
-    smallest_partner = F.greatest("fewest_shingles", "shared")
-    return unsettled.join(shared, "doc_id").where(minhash.is_enough(F.col("shared"), F.col("n_shingles"), smallest_partner))
+    has_a_chance = minhash.is_enough(F.col("shared"), F.col("n_shingles"), F.greatest("fewest_shingles", "shared"))
+    return unsettled.join(shared, "doc_id").where(has_a_chance)
 
 
 def _tiles(members: DataFrame, candidates: DataFrame, sets: DataFrame, block_shingles: int) -> DataFrame:

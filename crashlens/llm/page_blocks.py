@@ -10,8 +10,8 @@ from html.parser import HTMLParser
 
 # HTML elements by the part that they play.
 _INLINE = frozenset(
-    "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark nobr q rb rp rt ruby s samp small "
-    "span strike strong sub sup time tt u var".split()
+    "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark nobr q rb rp rt ruby s samp "
+    "small span strike strong sub sup time tt u var".split()
 )
 _VOID = frozenset("area base br col embed frame hr img input link meta param source track wbr".split())
 _NOT_PROSE = frozenset(

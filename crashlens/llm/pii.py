@@ -22,7 +22,8 @@ from crashlens.plans.joins import join_lookup
 from crashlens.plans.scratch import keeping_only_result, materialize
 
 _ENTITY = ["kind", "identity"]
-_MENTIONS = "mentions array<struct<start: int, end: int, kind: string, identity: string, style: string, written: string>>"
+_MENTIONS = """mentions array<struct<
+    start: int, end: int, kind: string, identity: string, style: string, written: string>>"""
 _REWRITTEN = "text string, entities array<struct<kind: string, start: int, end: int>>"
 
 
@@ -72,8 +73,8 @@ def _replacements(docs: DataFrame, detector: Detector, maker: SurrogateMaker) ->
     style = F.coalesce(F.max(F.nullif("style", F.lit("neutral"))), F.lit("neutral"))
     surrogates = assign_surrogates(mentions.groupBy(*_ENTITY).agg(style.alias("style")), maker)
     spelled = F.udf(spelled_like, "string", useArrow=True)("written", "kind", "identity", "surrogate")
-    replaced = join_lookup(mentions, surrogates, _ENTITY, "row").select("row", "start", "end", "kind", spelled.alias("new"))
-    return replaced.groupBy("row").agg(F.sort_array(F.collect_set(F.struct("start", "end", "kind", "new"))).alias("spans"))
+    spans = F.sort_array(F.collect_set(F.struct("start", "end", "kind", "new"))).alias("spans")
+    return join_lookup(mentions, surrogates, _ENTITY, "row").withColumn("new", spelled).groupBy("row").agg(spans)
 
 
 def _rewrite(encoded: bytes | None, replacements: Sequence | None) -> tuple[str | None, list]:
@@ -90,8 +91,8 @@ def _rewrite(encoded: bytes | None, replacements: Sequence | None) -> tuple[str
 def replace_personal_data(docs: DataFrame, key: bytes, detector: Detector | None = None) -> DataFrame:
     """Every row with its `text` rewritten, and as `entities` the kind and character span of each surrogate in it.
 
-    Other columns stay, except one named `entities`. A text without entities, be it null or empty, is unchanged. Repeated
-    rows and rows without an id are rewritten like any others. The same key and corpus give the same result.
+    Other columns stay, except one named `entities`. A text without entities, be it null or empty, is unchanged.
+    Repeated rows and rows without an id are rewritten like any others. Key and corpus fix the result.
     """
     detector = detector or Detector()
     spans = unused_name(docs, "spans")

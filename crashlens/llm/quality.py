@@ -135,7 +135,7 @@ class QualityNetwork:
 def train_quality_network(
     docs: DataFrame, labels: DataFrame, label: str = "quality", bound: SampleBound = DEFAULT_BOUND, seed: int = 0
 ) -> QualityNetwork:
-    """Fit on at most `bound` of the documents that `labels` marks good (1) or bad (0). Without any, all scores are 0.5."""
+    """Fit on at most `bound` of the documents that `labels` marks good (1) or bad (0). With none, all score 0.5."""
     return QualityNetwork.fit(*labelled_sample(docs, labels, label, bound), seed=seed)
 
 

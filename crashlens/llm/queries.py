@@ -41,8 +41,8 @@ def _vocabulary_file(name: str, tokenizer_dir: str | None) -> Path:
 
 
 def _with_verdict(scored: DataFrame, held_out: Column, threshold: float) -> DataFrame:
-    predicted = (F.col("score") >= threshold).cast("int")
-    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"), *scored.columns[2:])
+    predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted, *scored.columns[2:])
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,8 +20,9 @@ _BLOCKS, _BLOCK_BITS = 4, 16
 
 
 def word_features(words: str) -> Column:
-    """One hash per word of an array. A short word is hashed with the next one, since all texts share the short words."""
-    return F.expr(f"transform({words}, (word, i) -> xxhash64(word, if(octet_length(word) < 4, get({words}, i + 1), NULL)))")
+    """One hash per word of an array. A short word is hashed with the next one, since all texts share short words."""
+    context = f"if(octet_length(word) < 4, get({words}, i + 1), NULL)"
+    return F.expr(f"transform({words}, (word, i) -> xxhash64(word, {context}))")
 
 
 def _votes(start: int, end: int, lane: int) -> str:
@@ -46,14 +47,12 @@ def window_fingerprints(rows: DataFrame, windows: Sequence[tuple[int, int]], ste
     cuts = sorted({cut for offset, size in windows for cut in (offset, offset + size)})
     stretches = list(pairwise(cuts))
     # Passages keep the rows short however long a text is.
+    firsts = f"sequence(0, greatest(size(features) - 1, 0), {_PASSAGE_WORDS})"
+    passage = f"slice(features, first + 1, {_PASSAGE_WORDS + cuts[-1]})"
+    skips = f"sequence(0, greatest(least(size(passage), {_PASSAGE_WORDS}) - 1, 0), {step})"
     tiles = (
-        rows.selectExpr(
-            *others,
-            f"""inline(transform(
-                sequence(0, greatest(size(features) - 1, 0), {_PASSAGE_WORDS}),
-                first -> struct(first AS first, slice(features, first + 1, {_PASSAGE_WORDS + cuts[-1]}) AS passage)))""",
-        )
-        .selectExpr("*", f"explode(sequence(0, greatest(least(size(passage), {_PASSAGE_WORDS}) - 1, 0), {step})) AS skip")
+        rows.selectExpr(*others, f"inline(transform({firsts}, first -> struct(first AS first, {passage} AS passage)))")
+        .selectExpr("*", f"explode({skips}) AS skip")
         .selectExpr(*others, "first + skip AS tile_start", f"slice(passage, skip + 1, {cuts[-1]}) AS tile")
     )
     votes = (f"{_votes(start, end, lane)} AS votes_{start}_{lane}" for start, end in stretches for lane in range(8))

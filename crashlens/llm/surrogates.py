@@ -35,7 +35,9 @@ def _alphabet(sign: str) -> str:
         return sign
     block = ord(sign) // 128 * 128
     kind = _script(sign), unicodedata.category(sign)
-    return "".join(near for near in map(chr, range(block, block + 128)) if (_script(near), unicodedata.category(near)) == kind)
+    return "".join(
+        near for near in map(chr, range(block, block + 128)) if (_script(near), unicodedata.category(near)) == kind
+    )
 
 
 def _scrambled(value: str, random: Random) -> str:
@@ -115,4 +117,6 @@ def spelled_like(written: str, kind: str, identity: str, surrogate: str) -> str:
         return surrogate.upper()
     if kind == "name":
         return surrogate.title()
-    return "".join(sign.upper() if written[place : place + 1].isupper() else sign for place, sign in enumerate(surrogate))
+    return "".join(
+        sign.upper() if written[place : place + 1].isupper() else sign for place, sign in enumerate(surrogate)
+    )

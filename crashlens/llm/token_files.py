@@ -2,12 +2,12 @@
 
 A token folder holds files in the format of `crashlens.llm.seekable`, whose names sort in ascending order of doc_id, and
 a Parquet `manifest` with one row per file. A file gets its name only once it is whole, a repeated task writes the same
-bytes again, and the manifest is committed last, so neither a lost executor nor a killed job shows readers half a folder.
+bytes again, and the manifest is committed last, so readers never see half a folder, whatever fails.
 The executors open the folder with pyarrow, which reaches mounted disks, HDFS, S3 and GCS.
 """
 
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import count, groupby, pairwise
 from pathlib import Path
 from struct import pack
@@ -145,6 +145,10 @@ def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(f"{_FILE_FIELDS}, start bigint").parquet(f"{folder}/manifest")
 
 
+def _frame_runs(reader: TokenFileReader, doc_id: int | None) -> Iterable[tuple[int, int]]:
+    return runs_of_size(reader.token_offsets, SLICE_BYTES // 4) if doc_id is None else [reader.frames_of(doc_id)]
+
+
 def _read_requests(requests: DataFrame, folder: str) -> DataFrame:
     """Serve rows of (`file`, `start`, `doc_id`), in which a null id asks for the whole file."""
     uri = _arrow_uri(requests.sparkSession, folder)
@@ -156,9 +160,7 @@ def _read_requests(requests: DataFrame, folder: str) -> DataFrame:
             with filesystem.open_input_file(f"{path}/{name}") as source:
                 reader = TokenFileReader(source)
                 for _, _, doc_id in wanted:
-                    whole_file = doc_id is None
-                    runs = runs_of_size(reader.token_offsets, SLICE_BYTES // 4) if whole_file else [reader.frames_of(doc_id)]
-                    for first, end in runs:
+                    for first, end in _frame_runs(reader, doc_id):
                         offsets = reader.token_offsets[first : end + 1]
                         packed = unflatten(reader.read(first, end), 4 * (offsets - offsets[0]))
                         yield reader.doc_ids[first:end], start + offsets[:-1], unpack_ids(packed), packed
@@ -174,7 +176,9 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_documents(wanted: DataFrame, folder: str) -> DataFrame:
     """As `read_token_files`, but unpacking only the documents named in `doc_id`. Null and unknown ids give no row."""
-    files = read_manifest(wanted.sparkSession, folder).selectExpr("first_doc_id AS doc_id", "struct(file, start) AS home")
+    files = read_manifest(wanted.sparkSession, folder).selectExpr(
+        "first_doc_id AS doc_id", "struct(file, start) AS home"
+    )
     ids = wanted.selectExpr("bigint(doc_id) AS doc_id").distinct()
     # Each id belongs to the last file that starts at or before it.
     marks = files.unionByName(ids, allowMissingColumns=True).where("doc_id IS NOT NULL")

@@ -181,7 +181,7 @@ class ToxicityModel:
 def train_toxicity_model(
     docs: DataFrame, labels: DataFrame, label: str = "toxic", bound: SampleBound = DEFAULT_BOUND
 ) -> ToxicityModel:
-    """Fit on at most `bound` of the documents that `labels` marks toxic (1) or not (0). Without any, nothing offends."""
+    """Fit on at most `bound` of the documents that `labels` marks toxic (1) or not (0). With none, nothing offends."""
     return ToxicityModel.fit(*labelled_sample(docs, labels, label, bound))
 
 

@@ -37,9 +37,12 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, bound: Sampl
     Null ids and labels are left out. An id with several rows counts once, with its highest label and its first text.
     """
     given = labels.select("doc_id", F.col(label).cast("int").alias("label")).where("label IN (0, 1)")
-    known = materialize(given.groupBy("doc_id").agg(F.max("label").alias("label")).join(docs.select("doc_id"), "doc_id", "left_semi"))
+    highest = given.groupBy("doc_id").agg(F.max("label").alias("label"))
+    known = materialize(highest.join(docs.select("doc_id"), "doc_id", "left_semi"))
     order = [F.xxhash64("doc_id"), "doc_id"]
-    negative, positive = (known.where(F.col("label") == value).orderBy(*order).limit(bound.rows_per_label) for value in (0, 1))
+    negative, positive = (
+        known.where(F.col("label") == value).orderBy(*order).limit(bound.rows_per_label) for value in (0, 1)
+    )
     texts = docs.select("doc_id", whole_text().cast("binary").alias("text"))
     drawn = materialize(best_per_key(texts.join(F.broadcast(negative.union(positive)), "doc_id"), ["doc_id"], ["text"]))
 
