@@ -1,6 +1,7 @@
 """Running array code over texts inside Spark tasks, a few megabytes at a time."""
 
 import io
+import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
@@ -32,7 +33,7 @@ def ship_library(spark: SparkSession) -> None:
     with zipfile.ZipFile(content, "w") as archive:
         for source in package.rglob("*.py"):
             archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-    filesystem, path = locate(spark, f"{new_folder(spark)}/crashlens-tasks.zip")
+    filesystem, path = locate(spark, f"{new_folder(spark)}/crashlens-{uuid.uuid4().hex}.zip")
     stream = filesystem.create(path)
     stream.write(content.getvalue())
     stream.close()

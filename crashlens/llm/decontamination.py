@@ -145,7 +145,7 @@ def _matches(docs: DataFrame, benchmark: DataFrame, search: Search) -> DataFrame
 
 
 def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, search: Search = DEFAULT_SEARCH) -> DataFrame:
-    """The best copy of each item (`item_id`, `text`) in each document; a clean document has no row.
+    """The best copy found of each item (`item_id`, `text`) in each document; a clean document has no row.
 
     Gives `doc_id`, `item_id`, `start_word` (from 0; the first among equals), `n_words` and `similarity`. Repeats of a
     row count once, in either table. Null ids are reported like any others.

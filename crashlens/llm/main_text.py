@@ -60,7 +60,7 @@ def _markup_weights(blocks: Sequence[Block], elements: Sequence[Element]) -> lis
     furniture, article = set(), set()
     for element in elements[1:]:
         has_title = titles[element.end] > titles[element.first] and element.end - element.first > 1
-        # A form or a "with-sidebar" layout around the title and most of the text is only the page's wrapper.
+        # A form or a "sidebar-layout" around the title and most of the text is only the page's wrapper.
         wraps_page = has_title and 2 * (lengths[element.end] - lengths[element.first]) > lengths[-1]
         heads_article = element.parent in article and "header" in {element.tag, *element.names}
         if element.tag in _FURNITURE_TAGS:

@@ -34,6 +34,8 @@ _ENDS = {
 
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# Classes such as "has-sidebar" or "tag-cookies" do not say what their element is.
+_ABOUT_SOMETHING_ELSE = re.compile(r"(?:has|with|without|no|tag|category)[-_]")
 _LONG_NUMERIC_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
 
@@ -56,6 +58,12 @@ class Block:
     link_share: float
 
 
+def _names(attributes: dict[str, str]) -> frozenset[str]:
+    labels = (label for name in ("class", "id", "role") for label in attributes.get(name, "").split())
+    own = (label for label in labels if not _ABOUT_SOMETHING_ELSE.match(label))
+    return frozenset(part.lower() for label in own for part in _NAME_PARTS.findall(label))
+
+
 class _BlockReader(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
@@ -99,11 +107,8 @@ class _BlockReader(HTMLParser):
             self._end_block()
         # Paragraphs share a path whatever their classes, while containers are told apart by theirs.
         step = (parent.path, tag, "" if tag == "p" else given.get("class") or given.get("id", ""))
-        names = _NAME_PARTS.findall(" ".join(given.get(name, "") for name in ("class", "id", "role"))) if given else ()
         path = self._paths.setdefault(step, len(self._paths) + 1)
-        self._current = Element(
-            tag, frozenset(map(str.lower, names)), parent, path, parent.depth + 1, hides, len(self.blocks)
-        )
+        self._current = Element(tag, _names(given), parent, path, parent.depth + 1, hides, len(self.blocks))
         self.elements.append(self._current)
         self._open_tags[tag] += 1
 

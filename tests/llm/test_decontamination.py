@@ -32,24 +32,30 @@ def benchmark(spark, rows):
     return table(spark, "item_id bigint, text string", list(rows))
 
 
-def by_brute_force(texts, items):
-    """The best similarity of each item to any passage of its length in each text, where that is at least 0.75."""
+def shingles(words):
+    return Counter(tuple(words[start : start + 5]) for start in range(len(words) - 4))
 
-    def shingles(words):
-        return Counter(tuple(words[start : start + 5]) for start in range(len(words) - 4))
 
-    def weight(multiset):
-        return sum(n * math.ceil(1000 * math.log1p(len(items) / having.get(each, 1))) for each, n in multiset.items())
+class BruteForce:
+    def __init__(self, items):
+        self.items, self.multisets = items, [shingles(item) for item in items]
+        self.having = Counter(shingle for multiset in self.multisets for shingle in multiset)
 
-    having, found = Counter(shingle for item in items for shingle in shingles(item)), {}
-    for doc_id, words in enumerate(texts):
+    def weight(self, multiset):
+        rarities = ((n, len(self.items) / self.having.get(shingle, 1)) for shingle, n in multiset.items())
+        return sum(n * math.ceil(1000 * math.log1p(rarity)) for n, rarity in rarities)
+
+    def similarity(self, item_id, passage):
+        own, other = self.multisets[item_id], shingles(passage)
+        return self.weight(own & other) / self.weight(own | other)
+
+    def items_in(self, words):
+        """The items that reach 0.75 at any alignment with the words."""
         everything = shingles(words).keys()
-        for item_id, item in enumerate(items):
-            if everything & (own := shingles(item)).keys():
-                ends = range(1, len(words) + len(item))
-                passages = (shingles(words[max(end - len(item), 0) : end]) for end in ends)
-                found[doc_id, item_id] = max(weight(own & passage) / weight(own | passage) for passage in passages)
-    return {pair: similarity for pair, similarity in found.items() if similarity >= 0.75}
+        for item_id, item in enumerate(self.items):
+            ends = range(1, len(words) + len(item)) if everything & self.multisets[item_id].keys() else ()
+            if any(self.similarity(item_id, words[max(end - len(item), 0) : end]) >= 0.75 for end in ends):
+                yield item_id
 
 
 def test_fingerprints_are_the_bitwise_majority_of_their_window(spark):
@@ -94,11 +100,14 @@ def test_all_verbatim_and_nearly_all_edited_copies_are_found_with_their_exact_si
     docs = documents(spark, enumerate(map(" ".join, texts)))
     search = Search(index_rows_per_pass=40_000)
     matches = values(find_benchmark_passages(docs, benchmark(spark, enumerate(map(" ".join, items))), search))
-    found, expected = {match[:2]: match[4] for match in matches}, by_brute_force(texts, items)
+    brute_force, found = BruteForce(items), {match[:2] for match in matches}
+    expected = {(doc_id, item_id) for doc_id, words in enumerate(texts) for item_id in brute_force.items_in(words)}
     assert [match for match in matches if match[4] == 1] == [
         (n, n // 8, n % 8, len(items[n // 8]), 1) for n in range(verbatim)
     ]
-    assert found == pytest.approx({pair: expected[pair] for pair in found})
+    for doc_id, item_id, start, length, similarity in matches:
+        assert similarity == pytest.approx(brute_force.similarity(item_id, texts[doc_id][start : start + length]))
+    assert found <= expected
     assert len(found) - verbatim >= 0.9 * (len(expected) - verbatim) > 80
     assert max(found)[0] < len(texts) - 3
 

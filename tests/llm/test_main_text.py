@@ -20,8 +20,11 @@ LAYOUTS = {
         <main><article>{STORY}<aside><p>{CHATTER}</p></aside><form><p>{CHATTER}</p></form></article>
         <section id="comments">{f"<article><p>{CHATTER}</p></article>" * 9}</section></main>
         <footer>{CHATTER}</footer>""",
-    "named divs": f"""<div class="cookieNotice">{CHATTER}</div><div class="page has-sidebar"><div class="post">{STORY}
-        <div class="share-bar">Share this, please.</div></div><div class="sidebar"><p>{CHATTER}</p></div></div>""",
+    "named divs": f"""<div class="cookieNotice">{CHATTER}</div><div class="sidebar-layout">
+        <div class="post tag-cookies">{STORY}<div class="share-bar">Share this, please.</div></div>
+        <div class="sidebar"><p>{CHATTER}</p></div></div>""",
+    "article among more text": f"""<div><article class="has-comments">{STORY}</article>
+        <div class="x1">{f"<p>{CHATTER}</p>" * 9}</div></div>""",
     "no hints": f"""<div class="x1"><ul>{LINKS}</ul></div><div class="x2">Buy boots now!</div>
         <div class="x3">{STORY}</div><div class="x4"><div><p>Nice one.</p></div><div><p>First!</p></div></div>
         <div class="x5">Imprint, 2024.</div>""",
