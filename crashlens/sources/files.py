@@ -14,7 +14,7 @@ _REPORT_FILE = r"/[0-9]{8}_([^/_]+)_([^/]+)-((?:interesting|core)-[a-z-]+)\.txt(
 def _listed_paths(files: DataFrame) -> DataFrame:
     """The paths in the file index that Spark has built for a reader, as a table. They never leave the JVM."""
     spark = files.sparkSession
-    paths = spark._jvm.java.util.Arrays.asList(files._jdf.inputFiles())
+    paths = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(files._jdf.inputFiles())
     listed = spark._jsparkSession.createDataset(paths, spark._jvm.org.apache.spark.sql.Encoders.STRING())
     return DataFrame(listed.toDF(), spark).toDF("path")
 

@@ -44,15 +44,14 @@ def test_the_feed_adds_versions_with_new_ids_and_builds_to_known_versions(spark,
     ]
 
 
-def test_the_nightly_run_gives_known_versions_new_builds_only_on_request(spark, inputs):
+def test_the_nightly_run_gives_known_versions_new_builds(spark, inputs):
     folder = inputs(
         product_versions=[version(1, name="11.0b1", release_version="11.0", build_type="Beta")],
         lookups=PRODUCTS,
         build_files=candidates(v11_0b1=20240301000000),
         reports=[report(1, release_channel="beta", build="20240301000000")],
     )
-    assert values(facts.update_daily_summaries(spark, folder), "report_total") == []
-    assert values(facts.update_daily_summaries(spark, folder, extend_builds=True), "report_total") == [1]
+    assert values(facts.update_daily_summaries(spark, folder), "report_total") == [1]
 
 
 def test_missing_and_unreadable_nightly_files_are_counted(spark, inputs, store):

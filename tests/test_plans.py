@@ -142,7 +142,7 @@ def test_an_operator_leaves_only_its_result_and_a_scope_leaves_nothing(spark):
     doubled = scratch.keeping_only_result(lambda rows: scratch.materialize(rows).selectExpr("2 * id AS id"))
     before = folders()
     with scratch.scratch_scope():
-        assert values(doubled(spark.range(2))) == [(0,), (2,)]
+        assert values(doubled(spark.range(2))) == [0, 2]
         assert len(folders() - before) == 1
         actions.run_together(spark, lambda: scratch.materialize(spark.range(1)))
     assert folders() == before
