@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from crashlens.llm.batches import SLICE_BYTES, flatten, map_texts, runs_of_size, ship_library
 from crashlens.llm.columns import whole_text
-from crashlens.llm.training import DEFAULT_BOUND, Adam, SampleBound, labelled_sample, sigmoid
+from crashlens.llm.training import DEFAULT_BOUND, Adam, SampleBound, labelled_sample, sigmoid, without_near_copies
 from crashlens.llm.words import Memo, Words
 
 THRESHOLD = 0.7
@@ -135,6 +135,7 @@ class ToxicityModel:
         One insult is enough to explain a label, so the likelihood alone would neglect the others. A prior therefore
         draws the weights of trusted features towards 1, and those of all others to 0.
         """
+        texts, labels = without_near_copies(texts, labels)
         names = _suspect_features(texts, labels)
         features, sentences, owners = _occurrences(texts, names)
         trust = _trust(features, owners[sentences], labels, np.diff(flatten(texts)[1]))

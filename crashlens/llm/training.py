@@ -9,10 +9,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crashlens.llm.batches import flatten, runs_of_size
 from crashlens.llm.columns import whole_text
+from crashlens.llm.minhash import MinHash
 from crashlens.plans.ranking import best_per_key
 from crashlens.plans.scratch import materialize, scratch_scope
 
+_SHINGLES_COMPARED = 16
+
 
 @dataclass(frozen=True)
 class SampleBound:
@@ -58,6 +62,21 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, bound: Sampl
     return sample["text"].combine_chunks(), sample["label"].to_numpy()
 
 
+def without_near_copies(texts: pa.Array, labels: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """Leave out of a sample the texts that mostly repeat earlier ones of their label, which are no new evidence.
+
+    A text is judged by its few least shingle hashes, which are a fair draw of its shingles.
+    """
+    seen, is_new = (set(), set()), np.zeros(len(labels), bool)
+    for first, end in runs_of_size(flatten(texts)[1], 2**20):
+        shingles, offsets = MinHash().hashed_sets(texts[first:end])
+        for number, own in enumerate(np.split(shingles, offsets[1:-1]), first):
+            least = set(own[:_SHINGLES_COMPARED].tolist())
+            is_new[number] = 2 * len(least & seen[labels[number]]) <= len(least)
+            seen[labels[number]].update(least)
+    return texts.filter(is_new), labels[is_new]
+
+
 def sigmoid(logits: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * logits)
 

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 
 from crashlens.llm import quality, queries, toxicity
-from crashlens.llm.training import SampleBound, labelled_sample
+from crashlens.llm.training import SampleBound, labelled_sample, without_near_copies
 from tests.llm.corpus import (
     ODD_TEXTS,
     assert_clashing_columns_survive,
@@ -76,6 +76,13 @@ def test_the_sample_keeps_its_bounds_takes_both_labels_and_ignores_partitioning(
     assert labelled_sample(docs.repartition(3), labels, "quality", bound)[0] == texts
 
 
+def test_near_copies_with_the_same_label_count_once():
+    draw = Random(3)
+    text, other = prose(draw, 30), prose(draw, 30)
+    texts, labels = without_near_copies(encoded([text, f"{text} More.", other, text, ""]), np.array([1, 1, 1, 0, 0]))
+    assert (texts, labels.tolist()) == (encoded([text, other, text, ""]), [1, 1, 0, 0])
+
+
 def test_the_gradients_of_the_network_equal_finite_differences():
     network, random = random_network(), np.random.default_rng(2)
     chunks, labels = random.integers(0, 257, (6, quality.CHUNK_BYTES)), np.array([1, 0, 1])
