@@ -30,7 +30,7 @@ from crashlens.llm.batches import (
     unpack_ids,
 )
 from crashlens.llm.columns import whole_text
-from crashlens.llm.words import Memo, Words
+from crashlens.llm.words import Memo, Words, token_barriers
 
 # Contractions, letters, digits, other signs and white space. No match goes on from another character into white space.
 SPLIT_PATTERN = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
@@ -55,7 +55,6 @@ class Codec:
         for token, rank in ranks.items():
             self._tokens[rank] = token
         self._token_array = pa.array(self._tokens, pa.large_binary())
-        self._endings = {token[start:] for token in ranks for start in range(len(token))}
         self._known_pairs: dict[int, bool] = {}
         self._packed_words = Memo(self._pack_words, pa.large_binary())
 
@@ -78,26 +77,25 @@ class Codec:
         return parts == tokens
 
     def _can_follow(self, previous: int, token: int) -> bool:
-        """Whether an encoding can hold `token` right after `previous`, which is -1 at the start."""
-        pair = previous * len(self._tokens) + token
-        if (valid := self._known_pairs.get(pair)) is None:
-            if len(self._known_pairs) >= _MAX_KNOWN_PAIRS:
-                self._known_pairs.clear()
-            tokens = [self._tokens[rank] for rank in (previous, token) if rank >= 0]
-            valid = self._known_pairs[pair] = self._survives_merging(tokens)
+        """Work out and remember whether `token` can come right after `previous`, which is -1 at the start."""
+        if len(self._known_pairs) >= _MAX_KNOWN_PAIRS:
+            self._known_pairs.clear()
+        valid = self._survives_merging([self._tokens[rank] for rank in (previous, token) if rank >= 0])
+        self._known_pairs[previous * len(self._tokens) + token] = valid
         return valid
 
     def _extend(self, table: list[int], match: bytes) -> list[int]:
         """Complete the table of one match, given its first entries."""
+        rank_of, known, width = self._ranks.get, self._known_pairs.get, len(self._tokens)
         for end in range(len(table) + 1, len(match) + 1):
-            longest = end - 1
-            while longest and match[longest - 1 : end] in self._endings:
-                longest -= 1
-            for start in range(longest, end):
-                token = self._ranks.get(match[start:end])
-                if token is not None and self._can_follow(table[start - 1] if start else -1, token):
-                    table.append(token)
-                    break
+            start, valid = end, False
+            while not valid:
+                start -= 1
+                if (token := rank_of(match[start:end])) is not None:
+                    previous = table[start - 1] if start else -1
+                    if (valid := known(previous * width + token)) is None:
+                        valid = self._can_follow(previous, token)
+            table.append(token)
         # A match that is in the vocabulary is that token, even if no merges lead to it.
         table[-1] = self._ranks.get(match, table[-1])
         return table
@@ -137,7 +135,7 @@ class Codec:
 
     def encode_packed(self, texts: pa.Array) -> pa.Array:
         """Each text's ids as little-endian 32-bit numbers."""
-        words = Words.of(texts, unicode_blanks=True)
+        words = Words.of(texts, token_barriers)
         return words.rewritten(self._packed_words(words.distinct))
 
     def decode_lists(self, ids: pa.ListArray) -> pa.Array:

@@ -23,7 +23,7 @@ from tokenizers import Tokenizer
 from crashlens.llm.batches import SLICE_BYTES, flatten, map_batches, runs_of_size, unflatten, unpack_ids
 from crashlens.llm.columns import whole_text
 from crashlens.llm.seekable import TokenFileReader, TokenFileWriter
-from crashlens.llm.words import Memo, Words
+from crashlens.llm.words import Memo, Words, token_barriers
 from crashlens.plans.running import cut_into_slices, with_running_maxima
 from crashlens.sources.filesystem import locate
 
@@ -42,8 +42,8 @@ class TextEncoder:
     """A tokenizer file of the tokenizers library, applied without adding special tokens.
 
     With `by_words`, the library sees each distinct word once, together with the white space before it. That is many
-    times faster, and exact if no token reaches from a word into the white space after it, as is usual. A tokenizer
-    that fails a probe of this is refused.
+    times faster, and exact if no token reaches from a word into the white space, full stop or comma after it, as is
+    usual. A tokenizer that fails a probe of this is refused.
     """
 
     def __init__(self, path: str | Path, by_words: bool = True) -> None:
@@ -76,7 +76,7 @@ class TextEncoder:
         """Each UTF-8 text's ids as little-endian 32-bit numbers."""
         if self._packed_words is None:
             return pa.array(self._pack(texts.to_pylist()), pa.large_binary())
-        words = Words.of(texts, unicode_blanks=True)
+        words = Words.of(texts, token_barriers)
         return words.rewritten(self._packed_words(words.distinct))
 
 

@@ -14,18 +14,24 @@ _WIDE_BLANKS = (0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x20
 _WIDE_BLANK_CODES = [int.from_bytes(chr(blank).encode()) for blank in _WIDE_BLANKS]
 
 
-def word_ends(data: np.ndarray, unicode_blanks: bool) -> np.ndarray:
-    """The offsets in UTF-8 bytes at which ASCII white space follows something else.
+def word_ends(data: np.ndarray) -> np.ndarray:
+    """The offsets in UTF-8 bytes at which ASCII white space follows something else."""
+    blank = (data == 32) | (data - np.uint8(9) < 5)
+    return np.flatnonzero(blank[1:] & ~blank[:-1]) + 1
+
 
-    With `unicode_blanks`, that something must not be white space of another kind either.
+def token_barriers(data: np.ndarray) -> np.ndarray:
+    """Offsets in UTF-8 bytes that no token of the usual tokenizers crosses.
+
+    These are the `word_ends` that do not lie within other white space, and the places between an ASCII letter and a
+    full stop or comma. Cutting there too leaves far fewer distinct words.
     """
-    blank = (data == 32) | (data - np.uint8(9) < 5)
-    ends = np.flatnonzero(blank[1:] & ~blank[:-1]) + 1
-    if not unicode_blanks:
-        return ends
+    ends = word_ends(data)
     wide = np.flatnonzero(data[ends - 1] >= 128)
     tails = sum(data.take(ends[wide] - 1 - back, mode="clip").astype(np.int32) << 8 * back for back in range(3))
-    return np.delete(ends, wide[np.isin(tails, _WIDE_BLANK_CODES) | np.isin(tails & 0xFFFF, _WIDE_BLANK_CODES)])
+    ends = np.delete(ends, wide[np.isin(tails, _WIDE_BLANK_CODES) | np.isin(tails & 0xFFFF, _WIDE_BLANK_CODES)])
+    marks = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(","))) + 1
+    return np.concatenate([ends, marks[(data[marks - 1] | 32) - np.uint8(ord("a")) < 26]])
 
 
 @dataclass(frozen=True)
@@ -38,10 +44,10 @@ class Words:
     bounds: np.ndarray  # the number of each text's first word, and the number of all words
 
     @classmethod
-    def of(cls, texts: pa.Array, unicode_blanks: bool = False) -> "Words":
+    def of(cls, texts: pa.Array, cuts: Callable[[np.ndarray], np.ndarray] = word_ends) -> "Words":
         data, text_offsets = flatten(texts)
         is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[word_ends(data, unicode_blanks)] = is_cut[text_offsets] = True
+        is_cut[cuts(data)] = is_cut[text_offsets] = True
         offsets = np.flatnonzero(is_cut)
         coded = unflatten(data, offsets).dictionary_encode()
         return cls(coded.dictionary, coded.indices.to_numpy(), offsets, np.searchsorted(offsets, text_offsets))

@@ -24,6 +24,7 @@ ODD_TEXTS = [
     " \t\r\n",
     "one",
     "  It's   spaced,\n\nisn't it?  ",
+    "dots...,'s a.b Z.'t 3.5, é.",
     f"wide{NO_BREAK_SPACE} blanks{EM_SPACE}\n{EM_SPACE} here \x1c x\x85 y",
     "Straße ΣΟΦΟΣ İ 漢字かな 😀 e" + chr(0x301) + " \x00",
     "before<|endoftext|>after <|startoftext|> 12345 !!!",
