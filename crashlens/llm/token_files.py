@@ -25,7 +25,7 @@ from crashlens.llm.columns import whole_text
 from crashlens.llm.seekable import TokenFileReader, TokenFileWriter
 from crashlens.llm.words import Memo, Words, token_barriers
 from crashlens.plans.running import cut_into_slices, with_running_maxima
-from crashlens.sources.filesystem import locate
+from crashlens.sources.filesystem import exists, locate
 
 TOKENS_PER_FILE = 2**27
 DOCUMENTS_PER_FILE = 2**20
@@ -125,6 +125,8 @@ def write_token_files(
     order of their texts.
     """
     spark = docs.sparkSession
+    if exists(spark, f"{folder}/manifest"):
+        raise FileExistsError(f"{folder} already holds token files")
     filesystem, path = locate(spark, folder)
     filesystem.mkdirs(path)
     uri, shared = _arrow_uri(spark, folder), spark.sparkContext.broadcast(encoder)

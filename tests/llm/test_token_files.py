@@ -99,6 +99,8 @@ def test_odd_rows_come_back_in_order_from_many_files_and_one_by_one(spark, tmp_p
     assert found == [row for row in expected if row[0] in (1, 5, 20)]
 
 
-def test_an_empty_table(spark, tmp_path):
+def test_an_empty_table_gives_a_finished_folder_that_is_not_written_again(spark, tmp_path):
     write_token_files(documents(spark, []), str(tmp_path), TextEncoder(vocabulary_file(WORD_BPE)), end_id=2)
     assert read_token_files(spark, str(tmp_path)).isEmpty()
+    with pytest.raises(FileExistsError):
+        write_token_files(documents(spark, [(1, "a")]), str(tmp_path), TextEncoder(vocabulary_file(WORD_BPE)), end_id=2)
