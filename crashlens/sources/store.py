@@ -105,9 +105,11 @@ class StoredTable:
         if not (self.spec.day and self.exists()):
             self.replace(merged(self.read() if initial is None else self.read_or(initial)))
             return set()
-        if days := self.days_in(join_null_safe(self.read(), rows.select(*key), key, "left_semi")):
-            self.replace(merged(self.read()).where(self.on_days(days)), days)
+        days = self.days_in(join_null_safe(self.read(), rows.select(*key), key, "left_semi"))
+        # Appending comes first, so that a row which moves to another day is never missing after a failure.
         self.append(rows.where(~self.on_days(days)))
+        if days:
+            self.replace(merged(self.read()).where(self.on_days(days)), days)
         return days
 
     def update(self, changes: DataFrame, initial: DataFrame) -> None:
