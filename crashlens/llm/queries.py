@@ -40,7 +40,7 @@ def _vocabulary_file(name: str, tokenizer_dir: str | None) -> Path:
     return Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
 
 
-def _with_verdict(scored: DataFrame, held_out: Column, threshold: float) -> DataFrame:
+def _with_prediction(scored: DataFrame, held_out: Column, threshold: float) -> DataFrame:
     predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
     return scored.select("doc_id", held_out.alias("held_out"), "score", predicted, *scored.columns[2:])
 
@@ -54,7 +54,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's probability of being good. A fifth of the labels is held out, for measuring the network."""
     docs, held_out = read_table(spark, data_dir, "documents"), fold(5) == 0
     network = quality.train_quality_network(docs, read_table(spark, data_dir, "labels").where(~held_out))
-    return _with_verdict(quality.score_quality(docs, network), held_out, QUALITY_THRESHOLD)
+    return _with_prediction(quality.score_quality(docs, network), held_out, QUALITY_THRESHOLD)
 
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,7 +104,7 @@ def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's probability of being toxic, and where its offending sentences are."""
     scored = toxicity.score_toxicity(read_table(spark, data_dir, "documents"), toxicity_model(spark, data_dir))
-    return _with_verdict(scored, _held_out_from_toxicity(), toxicity.THRESHOLD)
+    return _with_prediction(scored, _held_out_from_toxicity(), toxicity.THRESHOLD)
 
 
 def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
