@@ -31,7 +31,7 @@ _NATIONAL_DIGITS = 10
 _OCTET = r"(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
 _STRUCTURED = regex.compile(
     rf"""(?<!\w)(?:
-        (?<![.%+-])[.%+-]*+(?P<email>\w[\w.%+-]*+@(?:[\w-]++\.)+\p{{L}}{{2,}})
+        (?<![.%+-])[.%+-]*+(?P<email>\w[\w.%+-]*+@(?:[\w-]++\.){{1,126}}\p{{L}}{{2,}})
       | (?:AKIA|ASIA)(?P<secret>[A-Z0-9]{{16}})(?!\w)
       | (?:gh[oprsu]_|sk_live_|sk-|xox[abp]-)(?P<secret>[A-Za-z0-9_-]{{20,}})
       | (?i:(?:[a-z]{{1,20}}_){{0,3}}(?:password|passwd|secret|token|api_?key|access_key))["']?

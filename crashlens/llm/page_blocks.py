@@ -33,6 +33,7 @@ _ENDS = {
 }
 
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_MARKUP_START = re.compile(r"<[A-Za-z/!?]")
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # Classes such as "has-sidebar" or "tag-cookies" do not say what their element is.
 _ABOUT_SOMETHING_ELSE = re.compile(r"(?:has|with|without|no|tag|category)[-_]")
@@ -132,6 +133,9 @@ class _BlockReader(HTMLParser):
         return self.parse_bogus_comment(start, report)
 
     def close(self) -> None:
+        # A tag or comment that is cut off is not text, although the base class would slowly make it so.
+        if _MARKUP_START.match(self.rawdata):
+            self.rawdata = ""
         super().close()
         while self._current:
             self._leave()

@@ -53,8 +53,9 @@ def test_the_article_is_found_in_any_layout(layout):
         ("</div></p>1 < 2 <![odd]>&#" + "9" * 5000 + ";", ["1 < 2 \N{REPLACEMENT CHARACTER}"]),
         ("<nav>Menu</nav><ul><li><a href='/'>Home</a></ul>", []),
         ("<div>" * 20_000 + "deep", ["deep"]),
+        ("<p>cut short <a href='/" + "<a " * 100_000, ["cut short"]),
     ],
-    ids=["references", "inline tags", "invisible parts", "short article", "broken markup", "only furniture", "nesting"],
+    ids=["references", "inline", "invisible", "short article", "broken", "only furniture", "nesting", "cut short"],
 )
 def test_markup_is_read_as_a_browser_reads_it(source, blocks):
     assert main_blocks(source) == blocks

@@ -63,6 +63,10 @@ def test_harmless_numbers_and_words_are_left_alone():
     ) == []
 
 
+def test_an_endless_domain_takes_linear_time():
+    assert DETECTOR.mentions("x@" + "a." * 500_000) == []
+
+
 def test_check_digits_and_ranges_stay_valid():
     card, account, address = stand_ins("4111111111111111, GB82WEST12345698765432, 203.0.113.25")
     assert (card[0], luhn_remainder(card), account[:2], iban_remainder(account)) == ("4", 0, "GB", 1)
