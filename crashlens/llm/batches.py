@@ -22,6 +22,7 @@ from crashlens.sources.filesystem import locate
 
 SLICE_BYTES = 4 * 2**20
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _supplied: WeakSet[SparkContext] = WeakSet()
 
 
@@ -41,16 +42,30 @@ def ship_library(spark: SparkSession) -> None:
     _supplied.add(spark.sparkContext)
 
 
+def _releasing_memory(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Workers outlive their tasks, so what a batch has freed goes back to the system instead of piling up in pools."""
+    for batch in batches:
+        yield batch
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
+
+
 def map_batches(
     rows: DataFrame, compute: Callable[[Iterator[pa.RecordBatch]], Iterable[Sequence]], schema: StructType | str
 ) -> DataFrame:
-    """`mapInArrow` for code of this library. `compute` yields columns as Arrow arrays, numpy arrays or lists."""
-    ship_library(rows.sparkSession)
+    """`mapInArrow` for code of this library. `compute` yields columns as Arrow arrays, numpy arrays or lists.
+
+    Batches are held outside the heap on both sides, so unless the session limits their bytes itself, this does.
+    """
+    spark = rows.sparkSession
+    ship_library(spark)
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, SLICE_BYTES)
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     arrow_schema = to_arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for columns in compute(batches):
+        for columns in compute(_releasing_memory(batches)):
             yield pa.record_batch(list(columns), schema=arrow_schema)
 
     return rows.mapInArrow(run, schema)

@@ -20,7 +20,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crashlens.llm.batches import SLICE_BYTES, flatten, map_texts, runs_of_size, ship_library
+from crashlens.llm.batches import SLICE_BYTES, flatten, map_batches, map_texts, runs_of_size
 from crashlens.llm.columns import whole_text
 from crashlens.llm.training import DEFAULT_BOUND, Adam, SampleBound, labelled_sample, sigmoid, without_near_copies
 from crashlens.llm.words import Memo, Words
@@ -198,12 +198,13 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, sentence_threshold: fl
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
     """The rows that score below the threshold, with all their columns and without a shuffle."""
-    ship_library(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
+    packed = docs.select(F.struct("*").alias("row"), whole_text().cast("binary").alias("text"))
 
-    @F.arrow_udf("double")
-    def score(texts: pa.Array) -> pa.Array:
-        runs = runs_of_size(flatten(texts)[1], SLICE_BYTES)
-        return pa.array(np.concatenate([shared.value.assess(texts[first:end])[0] for first, end in runs]))
+    def keep_clean(batches: Iterator[pa.RecordBatch]) -> Iterator[list[pa.Array]]:
+        for batch in batches:
+            for first, end in runs_of_size(flatten(batch["text"])[1], SLICE_BYTES):
+                scores, _ = shared.value.assess(batch["text"][first:end])
+                yield [batch["row"][first:end].filter(scores < threshold)]
 
-    return docs.where(score(whole_text().cast("binary")) < threshold)
+    return map_batches(packed, keep_clean, packed.select("row").schema).select("row.*")
