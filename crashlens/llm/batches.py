@@ -42,12 +42,16 @@ def ship_library(spark: SparkSession) -> None:
     _supplied.add(spark.sparkContext)
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system. Python processes outlive their work, and their pools would keep it."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def _releasing_memory(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Workers outlive their tasks, so what a batch has freed goes back to the system instead of piling up in pools."""
     for batch in batches:
         yield batch
-        pa.default_memory_pool().release_unused()
-        pa.system_memory_pool().release_unused()
+        release_memory()
 
 
 def map_batches(

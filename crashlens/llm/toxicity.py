@@ -11,7 +11,8 @@ sentences that raised a score can be pointed out. `leak` stands for toxicity tha
 """
 
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Container, Iterable, Iterator, Sequence
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crashlens.llm.batches import SLICE_BYTES, flatten, map_batches, map_texts, runs_of_size
+from crashlens.llm.batches import SLICE_BYTES, flatten, map_batches, map_texts, release_memory, runs_of_size
 from crashlens.llm.columns import whole_text
 from crashlens.llm.training import DEFAULT_BOUND, Adam, SampleBound, labelled_sample, sigmoid, without_near_copies
 from crashlens.llm.words import Memo, Words
@@ -66,25 +67,29 @@ def _hazard(evidence: np.ndarray) -> np.ndarray:
 
 
 def _sliced_words(texts: pa.Array) -> Iterator[tuple[int, Words]]:
-    for first, end in runs_of_size(flatten(texts)[1], SLICE_BYTES):
+    for first, end in runs_of_size(flatten(texts)[1], SLICE_BYTES // 4):
         yield first, Words.of(texts[first:end])
+        release_memory()
 
 
-def _suspect_features(texts: pa.Array, labels: np.ndarray) -> list[str]:
-    """The features that toxic documents have several times as often as clean ones. No other could earn a weight."""
-    of_words = (Counter(), Counter())
-    for text, label in zip(texts, labels, strict=True):
-        of_words[label].update(set(text.as_py().split()))
-    toxic, clean = Counter(), Counter()
-    for word, documents in of_words[1].items():
-        for feature in _features(word):
-            toxic[feature] += documents
-    for word, documents in of_words[0].items():
+def _feature_counts(texts: Iterable[pa.Scalar], among: Container[str] | None = None) -> tuple[Counter[str], int]:
+    """How often each feature occurs, counting a word once per text, and the number of such words."""
+    of_words, counts = Counter(word for text in texts for word in set(text.as_py().split())), Counter()
+    for word, documents in of_words.items():
         for feature in _features(word):
-            if feature in toxic:
-                clean[feature] += documents
-    odds = of_words[1].total() / max(of_words[0].total(), 1)
-    return sorted(name for name, n in toxic.items() if n >= max(_MIN_TOXIC_DOCUMENTS, _MIN_LIFT * odds * clean[name]))
+            if among is None or feature in among:
+                counts[feature] += documents
+    return counts, of_words.total()
+
+
+def _suspect_features(texts: pa.Array, labels: np.ndarray) -> pa.Array:
+    """The features that toxic documents have several times as often as clean ones. No other could earn a weight."""
+    toxic, toxic_words = _feature_counts(compress(texts, labels == 1))
+    toxic = {name: n for name, n in toxic.items() if n >= _MIN_TOXIC_DOCUMENTS}
+    clean, clean_words = _feature_counts(compress(texts, labels == 0), among=toxic)
+    odds = toxic_words / max(clean_words, 1)
+    # As an array, the few survivors do not pin the memory of all the other strings.
+    return pa.array(sorted(name for name, n in toxic.items() if n >= _MIN_LIFT * odds * clean[name]), pa.string())
 
 
 def _occurrences(texts: pa.Array, names: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -136,7 +141,8 @@ class ToxicityModel:
         draws the weights of trusted features towards 1, and those of all others to 0.
         """
         texts, labels = without_near_copies(texts, labels)
-        names = _suspect_features(texts, labels)
+        release_memory()
+        names = _suspect_features(texts, labels).to_pylist()
         features, sentences, owners = _occurrences(texts, names)
         trust = _trust(features, owners[sentences], labels, np.diff(flatten(texts)[1]))
         weights, log_leak = trust / 2, np.array([-3.0])
@@ -183,7 +189,9 @@ def train_toxicity_model(
     docs: DataFrame, labels: DataFrame, label: str = "toxic", bound: SampleBound = DEFAULT_BOUND
 ) -> ToxicityModel:
     """Fit on at most `bound` of the documents that `labels` marks toxic (1) or not (0). With none, nothing offends."""
-    return ToxicityModel.fit(*labelled_sample(docs, labels, label, bound))
+    model = ToxicityModel.fit(*labelled_sample(docs, labels, label, bound))
+    release_memory()
+    return model
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, sentence_threshold: float = SENTENCE_THRESHOLD) -> DataFrame:
