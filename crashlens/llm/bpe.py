@@ -10,6 +10,7 @@ empty text has no ids. Every operator maps rows one to one without a shuffle, wh
 """
 
 import base64
+import re
 from collections.abc import Iterator, Sequence
 from itertools import accumulate
 from pathlib import Path
@@ -35,6 +36,15 @@ from crashlens.llm.words import Memo, Words, token_barriers
 # Contractions, letters, digits, other signs and white space. No match goes on from another character into white space.
 SPLIT_PATTERN = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 
+# The letters and numbers assigned since Unicode 16, as hexadecimal code points. To tiktoken they are other signs.
+_RECENT_RANGES = """
+    558 58B-58C 88F C5C CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF 10940-10959
+    10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F 12475-1247F 12550-12686 16EA0-16EB8 16EBB-16ED3
+    16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6
+    1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4
+    1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F"""
+_RECENT = re.compile("[{}]".format(re.sub(r"\s*(\w+)", lambda point: chr(int(point[1], 16)), _RECENT_RANGES)))
+
 _NEXT_WORD_END = regex.compile(r"\S(?=\s)|\Z")
 _PREVIOUS_WORD_END = regex.compile(r"(?r)\S(?=\s)|\A")
 _MAX_KNOWN_PAIRS = 400_000
@@ -44,6 +54,13 @@ def _utf8(text: str) -> bytes:
     return text.encode(errors="surrogateescape")
 
 
+def split(text: str) -> list[str]:
+    """The matches of `SPLIT_PATTERN` by the tables of Unicode 16, although the regex module has newer ones."""
+    if text.isascii() or not _RECENT.search(text):
+        return SPLIT_PATTERN.findall(text)
+    return [text[match.start() : match.end()] for match in SPLIT_PATTERN.finditer(_RECENT.sub("?", text))]
+
+
 class Codec:
     """The prefix tables, encodings and decodings of one vocabulary, given as its tokens' ranks."""
 
@@ -102,7 +119,7 @@ class Codec:
 
     def prefix_table(self, text: str) -> list[int]:
         """For each UTF-8 byte of the text, the last token of its match up to that byte."""
-        return [token for match in SPLIT_PATTERN.findall(text) for token in self._extend([], _utf8(match))]
+        return [token for match in split(text) for token in self._extend([], _utf8(match))]
 
     def ids(self, table: Sequence[int]) -> list[int]:
         """The encoding that a prefix table stands for."""
@@ -118,10 +135,10 @@ class Codec:
         last = _NEXT_WORD_END.search(text, end).end()
         edited = table[: len(_utf8(text[:first]))]
         unchanged = len(edited) + len(_utf8(text[first:start]))
-        old_sizes = (len(_utf8(match)) for match in SPLIT_PATTERN.findall(text[first:last]))
+        old_sizes = (len(_utf8(match)) for match in split(text[first:last]))
         old_cuts = list(accumulate(old_sizes, initial=len(edited)))
         old_ends = dict(zip(old_cuts, old_cuts[1:], strict=False))
-        for match in map(_utf8, SPLIT_PATTERN.findall(text[first:start] + replacement + text[end:last])):
+        for match in map(_utf8, split(text[first:start] + replacement + text[end:last])):
             offset = len(edited)
             # Entries before the edit stay if their match began at the same byte, except that of a match's last byte.
             reusable = min(unchanged, old_ends.get(offset, 1) - 1, offset + len(match))

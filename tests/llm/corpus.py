@@ -1,6 +1,7 @@
 """Builders of small corpora. Every text, name, number and credential in these tests is made up."""
 
 import os
+import string
 from collections.abc import Iterable, Sequence
 from pathlib import Path
 from random import Random
@@ -84,3 +85,9 @@ def assert_equals_its_statement(spark: SparkSession, query, data_dir: str) -> No
 
 def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def marks_after_characters():
+    """Per ASCII mark, a text in which it follows each character of up to two bytes, and some longer ones."""
+    characters = [*map(chr, range(1, 0x810)), "語", "😀", "e\u0301", "<|endoftext|>"]
+    return [" ".join(f"a{character}{mark}s{mark}{mark}" for character in characters) for mark in string.punctuation]

@@ -14,7 +14,15 @@ from pyspark.sql import functions as F
 from crashlens.llm import bpe, queries
 from crashlens.llm.batches import unpack_ids
 from crashlens.llm.words import Memo
-from tests.llm.corpus import ODD_TEXTS, documents, prose, stored_rows, vocabulary_file, with_clashing_columns
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    documents,
+    marks_after_characters,
+    prose,
+    stored_rows,
+    vocabulary_file,
+    with_clashing_columns,
+)
 from tests.rows import table, values
 
 TRICKY = st.text(st.sampled_from(sorted(set("".join(ODD_TEXTS[1:])))) | st.sampled_from(" 'resll\n-="), max_size=40)
@@ -30,7 +38,7 @@ def codecs(name="byte_bpe_50k.tiktoken"):
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.tiktoken", "byte_bpe_multi_50k.tiktoken"])
-@given(st.lists(TRICKY | st.text(st.characters(exclude_categories=["Cs", "Cn"])), min_size=1))
+@given(st.lists(TRICKY | st.text(st.characters(exclude_categories=["Cs"])), min_size=1))
 @settings(deadline=None, database=None, derandomize=True, max_examples=200)
 def test_any_text_encodes_as_tiktoken_does_and_decodes_to_itself(name, texts):
     codec, expected = codecs(name)
@@ -39,6 +47,21 @@ def test_any_text_encodes_as_tiktoken_does_and_decodes_to_itself(name, texts):
     assert codec.decode_lists(ids).to_pylist() == [text.encode() for text in texts]
 
 
+def test_every_mark_after_every_kind_of_character_encodes_as_tiktoken_does():
+    (codec, expected), texts = codecs(), marks_after_characters()
+    ids = unpack_ids(codec.encode_packed(pa.array([text.encode() for text in texts])))
+    assert ids.to_pylist() == [expected(text) for text in texts]
+
+
+@pytest.mark.parametrize(("kind", "example"), [(r"\p{L}", "a"), (r"\p{N}", "1")])
+def test_letters_and_numbers_are_those_of_tiktoken(kind, example):
+    characters = "".join(chr(point) for point in range(0x40000) if not 0xD800 <= point < 0xE000)
+    single_bytes = {bytes([byte]): byte for byte in range(256)}
+    matching = tiktoken.Encoding(kind, pat_str=kind, mergeable_ranks=single_bytes, special_tokens={})
+    expected = set(bytes(matching.encode_ordinary(characters)).decode())
+    assert {character for character in characters if len(bpe.split(example + character)) == 1} == expected
+
+
 @given(TRICKY, TRICKY, TRICKY, TRICKY)
 @settings(deadline=None, database=None, derandomize=True, max_examples=1000)
 def test_an_edit_gives_the_table_of_the_edited_text(before, removed, after, inserted):
