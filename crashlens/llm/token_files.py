@@ -6,9 +6,11 @@ bytes again, and the manifest is committed last, so readers never see half a fol
 The executors open the folder with pyarrow, which reaches mounted disks, HDFS, S3 and GCS.
 """
 
+import string
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import count, groupby, pairwise
+from itertools import compress, count, groupby, pairwise
+from operator import not_
 from pathlib import Path
 from struct import pack
 
@@ -23,7 +25,7 @@ from tokenizers import Tokenizer
 from crashlens.llm.batches import SLICE_BYTES, flatten, map_batches, runs_of_size, unflatten, unpack_ids
 from crashlens.llm.columns import whole_text
 from crashlens.llm.seekable import TokenFileReader, TokenFileWriter
-from crashlens.llm.words import Memo, Words, token_barriers
+from crashlens.llm.words import COMMON_LETTERS, Memo, Words, token_barriers
 from crashlens.plans.running import cut_into_slices, with_running_maxima
 from crashlens.sources.filesystem import exists, locate
 
@@ -38,20 +40,50 @@ _PROBE = "One  two,\tthree's\n\n4 five   six. "
 _Document = tuple[int | None, np.ndarray]
 
 
+def _parting_marks(tokenizer: Tokenizer) -> str:
+    """The ASCII marks that a tokenizer parts from a letter before them, and that none of its added tokens holds."""
+    reserved = "".join(token.content for token in tokenizer.get_added_tokens_decoder().values())
+
+    def is_parted(mark: str) -> bool:
+        probes = (tokenizer.encode(f"{letter}{mark}s", add_special_tokens=False) for letter in "aé")
+        return all(probe.char_to_word(0) != probe.char_to_word(1) for probe in probes)
+
+    return "".join(mark for mark in string.punctuation if mark not in reserved and is_parted(mark))
+
+
+def _word_ending_ids(tokenizer: Tokenizer) -> np.ndarray:
+    """Per id, whether its token carries the suffix with which some vocabularies mark the end of a word."""
+    suffix, vocabulary = getattr(tokenizer.model, "end_of_word_suffix", None), tokenizer.get_vocab()
+    ending = [number for token, number in vocabulary.items() if suffix and token.endswith(suffix)]
+    return np.isin(np.arange(max(vocabulary.values()) + 1), ending)
+
+
+def _plain_letters(tokenizer: Tokenizer, ends_word: np.ndarray) -> frozenset[str]:
+    """The letters of the common alphabets with which a word, wherever they stand in it, has exactly one marked end."""
+
+    def is_one_word(text: str) -> bool:
+        return ends_word[tokenizer.encode(text, add_special_tokens=False).ids].sum() == 1
+
+    return frozenset(letter for letter in COMMON_LETTERS if is_one_word(letter) and is_one_word(f"a{letter}a"))
+
+
 class TextEncoder:
     """A tokenizer file of the tokenizers library, applied without adding special tokens.
 
     With `by_words`, the library sees each distinct word once, together with the white space before it. That is many
-    times faster, and exact if no token reaches from a word into the white space, full stop or comma after it, as is
-    usual. A tokenizer that fails a probe of this is refused.
+    times faster, and exact if no token reaches from a word into the white space after it, as is usual. A tokenizer that
+    fails a probe of this is refused. Words also end at the punctuation at which the tokenizer itself ends them.
     """
 
     def __init__(self, path: str | Path, by_words: bool = True) -> None:
         self._tokenizer = Tokenizer.from_file(str(path))
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._marks = _parting_marks(self._tokenizer)
+        self._ends_word = _word_ending_ids(self._tokenizer)
+        self._plain_letters = _plain_letters(self._tokenizer, self._ends_word)
         self._packed_words = Memo(self._pack_words, pa.large_binary()) if by_words else None
-        self.highest_id = max(self._tokenizer.get_vocab().values())
+        self.highest_id = len(self._ends_word) - 1
         if self.encode_packed(pa.array([_PROBE.encode()])).to_pylist() != self._pack([_PROBE.encode()]):
             raise ValueError("this tokenizer does not encode words independently; pass by_words=False")
 
@@ -59,24 +91,41 @@ class TextEncoder:
         encoded = (self._tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False) for text in texts)
         return [pack(f"<{len(encoding)}I", *encoding.ids) for encoding in encoded]
 
-    def _pack_words(self, words: list[bytes]) -> Iterator[bytes]:
-        """As `_pack`, but with many words to a call, which an added token of the vocabulary keeps apart."""
-        if not (added := self._tokenizer.get_added_tokens_decoder()):
-            yield from self._pack(words)
-            return
+    def _pack_joined(self, words: list[bytes], separator: str, is_end: np.ndarray) -> Iterator[bytes]:
+        """As `_pack`, but with many words to a call. Their ids are parted after each one that `is_end` marks.
+
+        A group in which these ends do not number the words is encoded word by word.
+        """
         for first in range(0, len(words), _WORDS_PER_CALL):
             group = words[first : first + _WORDS_PER_CALL]
-            joined = added[max(added)].content.encode().join([*group, b""]).decode(errors="replace")
+            joined = separator.encode().join([*group, b""]).decode(errors="replace")
             ids = np.array(self._tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0].ids, "<u4")
-            packed, ends = ids.tobytes(), (4 * np.flatnonzero(ids == max(added))).tolist()
-            parted = (packed[before + 4 : end] for before, end in pairwise([-4, *ends]))
+            packed, ends = ids.tobytes(), (4 * np.flatnonzero(is_end[ids]) + 4).tolist()
+            separator_bytes = 4 if separator else 0
+            parted = (packed[start : end - separator_bytes] for start, end in pairwise([0, *ends]))
             yield from parted if len(ends) == len(group) else self._pack(group)
 
+    def _pack_separated(self, words: list[bytes]) -> Iterator[bytes]:
+        """Encode words of any kind, kept apart by an added token if the vocabulary has one."""
+        if not (added := self._tokenizer.get_added_tokens_decoder()):
+            return iter(self._pack(words))
+        return self._pack_joined(words, added[max(added)].content, np.arange(self.highest_id + 1) == max(added))
+
+    def _pack_words(self, words: list[bytes]) -> Iterator[bytes]:
+        """Where the vocabulary marks the ends of words, those of letters alone need no separator, which is costly."""
+        are_letters = self._plain_letters.issuperset
+        is_plain = [
+            len(word) > 1 and word[0] in b" \n" and are_letters(word[1:].decode(errors="replace")) for word in words
+        ]
+        plain = self._pack_joined(list(compress(words, is_plain)), "", self._ends_word)
+        others = self._pack_separated(list(compress(words, map(not_, is_plain))))
+        return (next(plain if kind else others) for kind in is_plain)
+
     def encode_packed(self, texts: pa.Array) -> pa.Array:
         """Each UTF-8 text's ids as little-endian 32-bit numbers."""
         if self._packed_words is None:
             return pa.array(self._pack(texts.to_pylist()), pa.large_binary())
-        words = Words.of(texts, token_barriers)
+        words = Words.of(texts, lambda data: token_barriers(data, self._marks))
         return words.rewritten(self._packed_words(words.distinct))
 
 

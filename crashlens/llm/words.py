@@ -1,5 +1,6 @@
 """Cutting texts into words in bulk, so that Python handles each distinct word only once."""
 
+import string
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
@@ -9,9 +10,13 @@ import pyarrow.compute as pc
 
 from crashlens.llm.batches import as_bytes, flatten, spell_out, unflatten
 
+# The characters of one or two UTF-8 bytes that are letters, in lower case too.
+COMMON_LETTERS = "".join(chr(point) for point in range(0x800) if chr(point).lower().isalpha())
+
 # Unicode's white space beyond ASCII.
 _WIDE_BLANKS = (0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)
 _WIDE_BLANK_CODES = [int.from_bytes(chr(blank).encode()) for blank in _WIDE_BLANKS]
+_IS_LETTER = np.isin(np.arange(0x800), list(map(ord, COMMON_LETTERS)))
 
 
 def word_ends(data: np.ndarray) -> np.ndarray:
@@ -20,18 +25,25 @@ def word_ends(data: np.ndarray) -> np.ndarray:
     return np.flatnonzero(blank[1:] & ~blank[:-1]) + 1
 
 
-def token_barriers(data: np.ndarray) -> np.ndarray:
+def _marks_after_letters(data: np.ndarray, marks: str) -> np.ndarray:
+    is_mark = np.isin(np.arange(256), list(marks.encode("ascii")))
+    places = np.flatnonzero(is_mark[data[1:]]) + 1
+    lead, last = (data.take(places - back, mode="clip").astype(np.int16) for back in (2, 1))
+    points = np.select([last < 0x80, lead >> 5 == 0b110], [last, (lead & 0x1F) << 6 | last & 0x3F])
+    return places[_IS_LETTER[points]]
+
+
+def token_barriers(data: np.ndarray, marks: str = string.punctuation) -> np.ndarray:
     """Offsets in UTF-8 bytes that no token of the usual tokenizers crosses.
 
-    These are the `word_ends` that do not lie within other white space, and the places between an ASCII letter and a
-    full stop or comma. Cutting there too leaves far fewer distinct words.
+    These are the `word_ends` that do not lie within other white space, and the places between a letter of the common
+    alphabets and one of the ASCII `marks`. Cutting there too leaves far fewer distinct words.
     """
     ends = word_ends(data)
     wide = np.flatnonzero(data[ends - 1] >= 128)
     tails = sum(data.take(ends[wide] - 1 - back, mode="clip").astype(np.int32) << 8 * back for back in range(3))
     ends = np.delete(ends, wide[np.isin(tails, _WIDE_BLANK_CODES) | np.isin(tails & 0xFFFF, _WIDE_BLANK_CODES)])
-    marks = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(","))) + 1
-    return np.concatenate([ends, marks[(data[marks - 1] | 32) - np.uint8(ord("a")) < 26]])
+    return np.concatenate([ends, _marks_after_letters(data, marks)])
 
 
 @dataclass(frozen=True)

@@ -8,13 +8,20 @@ import numpy as np
 import pyarrow as pa
 import pytest
 import zstandard
-from tokenizers import Tokenizer, models
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 from crashlens.llm import queries
 from crashlens.llm.batches import unpack_ids
 from crashlens.llm.seekable import CorruptTokenFile, TokenFileReader, TokenFileWriter
 from crashlens.llm.token_files import TextEncoder, read_documents, read_token_files, write_token_files
-from tests.llm.corpus import ODD_TEXTS, documents, stored_rows, vocabulary_file, with_clashing_columns
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    documents,
+    marks_after_characters,
+    stored_rows,
+    vocabulary_file,
+    with_clashing_columns,
+)
 from tests.rows import table, values
 
 WORD_BPE = "word_bpe_49k.json"
@@ -50,6 +57,21 @@ def test_encoding_by_words_equals_encoding_whole_texts(name):
         assert unpack_ids(encoder.encode_packed(pa.array([text.encode()]))).to_pylist() == [library_ids(text, name)]
 
 
+@pytest.mark.parametrize("name", [WORD_BPE, "byte_bpe_50k.json"])
+def test_every_mark_after_every_kind_of_character_is_encoded_as_in_the_whole_text(name):
+    texts = marks_after_characters()
+    encoded = TextEncoder(vocabulary_file(name)).encode_packed(pa.array([text.encode() for text in texts]))
+    assert unpack_ids(encoded).to_pylist() == [library_ids(text, name) for text in texts]
+
+
+def test_marks_that_a_tokenizer_keeps_within_words_do_not_end_them(tmp_path):
+    by_spaces = Tokenizer(models.BPE({"a": 0, "é": 1, "s": 2, ".": 3, "a.": 4}, [("a", ".")]))
+    by_spaces.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+    by_spaces.save(str(tmp_path / "spaces.json"))
+    encoded = TextEncoder(tmp_path / "spaces.json").encode_packed(pa.array([b"a. s."]))
+    assert unpack_ids(encoded).to_pylist() == [[4, 2, 3]]
+
+
 def test_a_tokenizer_whose_tokens_span_words_is_refused(tmp_path):
     Tokenizer(models.BPE({"e": 0, " ": 1, "e ": 2}, [("e", " ")])).save(str(tmp_path / "spanning.json"))
     with pytest.raises(ValueError, match="by_words=False"):
