@@ -4,6 +4,7 @@ On its own `from_json` ignores whatever follows the first value and respells num
 comes out as 1.7095459871E9. Both matter for client-supplied forms.
 """
 
+import secrets
 from collections.abc import Iterable
 
 from pyspark.sql import Column
@@ -17,7 +18,7 @@ STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
 # A quote right after a word character neither opens a string nor is escaped, so it closes a key.
 _NUMBER_AFTER_KEY = rf'"(?<=\w")\s*:\s*({_NUMBER})(?=\s*[,}}])'
-_END_MARK = "_end_of_text"
+_END_MARK, _END_SECRET = "_end_of_text", secrets.token_hex(16)
 
 
 def parse_object(text: Column, fields: Iterable[str]) -> Column:
@@ -28,10 +29,9 @@ def parse_object(text: Column, fields: Iterable[str]) -> Column:
     schema = ArrayType(StructType([StructField(name, StringType()) for name in (*fields, _END_MARK)]))
     numbers_quoted = F.regexp_replace(text, _NUMBER_AFTER_KEY, '":"$1"')
     # The mark is the array's second element only if the text held one value and nothing after it. A text cannot forge
-    # the mark, since that is its own digest.
-    digest = F.md5(text)
-    marked = F.concat(F.lit("["), numbers_quoted, F.lit(f',{{"{_END_MARK}":"'), digest, F.lit('"}]'))
+    # the mark, since each application draws its value at random.
+    marked = F.concat(F.lit("["), numbers_quoted, F.lit(f',{{"{_END_MARK}":"{_END_SECRET}"}}]'))
     return bind(
         F.from_json(marked, schema, STRICT_JSON),
-        lambda values: F.when((F.get(values, 1)[_END_MARK] == digest) & (F.size(values) == 2), F.get(values, 0)),
+        lambda values: F.when((F.get(values, 1)[_END_MARK] == _END_SECRET) & (F.size(values) == 2), F.get(values, 0)),
     )
