@@ -10,6 +10,17 @@ from crashlens.plans.scratch import keeping_only_result, materialize
 EDGES_PER_TASK = 500_000
 
 
+def extend_paths(paths: DataFrame, known: DataFrame) -> DataFrame:
+    """Lengthen each path (`node`, `root`, `hops`, `finished`) by the known one that starts at its end, or finish it."""
+    onward = known.toDF("root", "next_root", "next_hops", "next_finished")
+    return join_salted(paths, onward, ["root"], "node", "left").selectExpr(
+        "node",
+        "coalesce(next_root, root) AS root",
+        "hops + coalesce(next_hops, 0) AS hops",
+        "coalesce(next_finished, true) AS finished",
+    )
+
+
 @keeping_only_result
 def chain_roots(links: DataFrame) -> DataFrame:
     """For each `node` of a forest of (`node`, `parent`) links, its `root` and the number of `hops` to it.
@@ -23,15 +34,7 @@ def chain_roots(links: DataFrame) -> DataFrame:
     while still_open := (unfinished := latest.where("NOT finished")).count():
         if still_open == previously_open:
             raise ValueError(f"{still_open} links lead into a cycle")
-        onward = finished.union(unfinished).toDF("root", "next_root", "next_hops", "next_finished")
-        latest = materialize(
-            join_salted(unfinished, onward, ["root"], "node", "left").selectExpr(
-                "node",
-                "coalesce(next_root, root) AS root",
-                "hops + coalesce(next_hops, 0) AS hops",
-                "coalesce(next_finished, true) AS finished",
-            )
-        )
+        latest = materialize(extend_paths(unfinished, finished.union(unfinished)))
         finished, previously_open = finished.union(latest.where("finished")), still_open
     return finished.drop("finished")
 

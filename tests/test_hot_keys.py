@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from crashlens.operators import catalog, features, hangs, learning, sheets, submissions, trends
+from crashlens.plans.graphs import extend_paths
 from crashlens.plans.joins import BROADCAST_SETTING
 from crashlens.session import overridden
 from tests.rows import crash_id, march, report, submission, table
@@ -82,6 +83,11 @@ def copies_of_one_crash(spark):
     return submissions.stored_crashes(submissions.submissions_of(raw, raw.select("uuid")), fields=())
 
 
+def followers_of_one_report(spark):
+    paths = spark.range(1, HOT + 1, 1, 2).selectExpr("id AS node", "0L AS root", "1L AS hops", "false AS finished")
+    return extend_paths(paths, paths)
+
+
 @pytest.mark.parametrize(
     "operator",
     [
@@ -92,6 +98,7 @@ def copies_of_one_crash(spark):
         signature_rankings,
         hang_signatures,
         copies_of_one_crash,
+        followers_of_one_report,
     ],
 )
 def test_a_hot_key_is_spread_over_tasks(spark, operator):
