@@ -16,7 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 import crashlens
-from crashlens.llm.columns import whole_text
+from crashlens.llm.columns import text_bytes
 from crashlens.plans.scratch import new_folder
 from crashlens.sources.filesystem import locate
 
@@ -83,17 +83,29 @@ def map_texts(
     text: str = "text",
 ) -> DataFrame:
     """The columns in `carry`, followed by the `fields` that `compute` derives from slices of the UTF-8 texts."""
-    narrow = rows.select(*carry, whole_text(text).cast("binary").alias(text))
+    narrow = rows.select(*carry, text_bytes(text))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
-        for batch in batches:
-            for start, end in runs_of_size(flatten(batch[text])[1], SLICE_BYTES):
-                *carried, texts = batch.slice(start, end - start).columns
-                yield *carried, *compute(texts)
+        for *carried, texts in text_slices(batches):
+            yield *carried, *compute(texts)
 
     return map_batches(narrow, run, StructType(narrow.schema.fields[:-1] + StructType.fromDDL(fields).fields))
 
 
+def summarize_texts(
+    rows: DataFrame, compute: Callable[[Iterator[pa.Array]], Iterable[Sequence]], fields: str
+) -> DataFrame:
+    """The `fields` that `compute` yields, in any number of rows, from all slices of a task's UTF-8 texts."""
+    return map_batches(rows.select(text_bytes()), lambda batches: compute(t for (t,) in text_slices(batches)), fields)
+
+
+def text_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[list[pa.Array]]:
+    """The columns of batches that end in a column of texts, cut to about `SLICE_BYTES` of those."""
+    for batch in batches:
+        for start, end in runs_of_size(flatten(batch.columns[-1])[1], SLICE_BYTES):
+            yield batch.slice(start, end - start).columns
+
+
 def runs_of_size(offsets: np.ndarray, size: int) -> Iterator[tuple[int, int]]:
     """Group the values between offsets into runs that exceed `size` by at most their last value."""
     firsts = np.flatnonzero(np.diff(offsets[:-1] // size, prepend=-1))

@@ -11,6 +11,11 @@ def whole_text(name: str = "text") -> Column:
     return F.coalesce(F.col(name).cast("string"), F.lit(""))
 
 
+def text_bytes(name: str = "text") -> Column:
+    """A text column in UTF-8, in which null counts as empty."""
+    return whole_text(name).cast("binary").alias(name)
+
+
 def unused_name(rows: DataFrame, name: str) -> str:
     """A name like the given one that no column of the rows has."""
     taken = {column.lower() for column in rows.columns}

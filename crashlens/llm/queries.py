@@ -1,8 +1,8 @@
 """Entry points that apply each operator, with its production settings, to the tables of one folder.
 
-The tables are `documents` (doc_id, text), `labels` (doc_id, quality, toxic), `benchmark` (item_id, text) and `pages`
-(page_id, url, html), each stored as `NAME.parquet`. Vocabulary files are looked up in `tokenizer_dir`, which defaults
-to the environment variable TOKENIZER_DIR.
+The tables are `documents` (doc_id, text), `labels` (doc_id, quality, toxic), `benchmark` (item_id, text), `pages`
+(page_id, url, html) and `embeddings` (vec_id, embedding), each stored as `NAME.parquet`. Vocabulary files are looked up
+in `tokenizer_dir`, which defaults to the environment variable TOKENIZER_DIR.
 """
 
 import os
@@ -15,13 +15,16 @@ from crashlens.llm import (
     bpe,
     decontamination,
     exact_dedup,
+    lexical_search,
     main_text,
     near_dedup,
     pii,
     quality,
+    resampling,
     sharding,
     token_files,
     toxicity,
+    vector_search,
 )
 from crashlens.llm.columns import whole_text
 from crashlens.llm.training import fold
@@ -139,3 +142,24 @@ def surrogate_texts(spark: SparkSession, data_dir: str, key: str = TRIAL_KEY) ->
     """Every document's text with surrogates for personal data. Pass a secret `key` for anything that is published."""
     rewritten = pii.replace_personal_data(read_table(spark, data_dir, "documents"), key.encode())
     return rewritten.selectExpr("doc_id", "text", "bigint(size(entities)) AS n_entities", "entities")
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str, k: int = 5, query_step: int = 50) -> DataFrame:
+    """For each vector whose id is a multiple of `query_step`, its best inner products, with components in 256ths."""
+
+    def quantized(component: Column) -> Column:
+        return F.when(F.abs(component) < float("inf"), F.floor(256 * component.cast("double")))
+
+    vectors = read_table(spark, data_dir, "embeddings").withColumn("embedding", F.transform("embedding", quantized))
+    return vector_search.top_inner_products(vectors.where(F.col("vec_id") % query_step == 0), vectors, k)
+
+
+def importance_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's likeness to the benchmark's texts, and its rank if it is among the 5% drawn by that."""
+    return resampling.rank_by_importance(*(read_table(spark, data_dir, name) for name in ("documents", "benchmark")))
+
+
+def ranked_documents(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    """For every benchmark item, the documents that match its terms best by BM25."""
+    index = lexical_search.TextIndex.of(read_table(spark, data_dir, "documents"))
+    return lexical_search.search(read_table(spark, data_dir, "benchmark"), index, k)

@@ -1,6 +1,7 @@
 """Builders of small corpora. Every text, name, number and credential in these tests is made up."""
 
 import os
+import re
 import string
 from collections.abc import Iterable, Sequence
 from pathlib import Path
@@ -42,6 +43,14 @@ def documents(spark: SparkSession, rows: Iterable[tuple[int | None, str | None]]
     return table(spark, "doc_id bigint, text string", list(rows))
 
 
+def benchmark(spark: SparkSession, rows: Iterable[tuple[int | None, str | None]]) -> DataFrame:
+    return table(spark, "item_id bigint, text string", list(rows))
+
+
+def plain_terms(text: str | None) -> list[bytes]:
+    return re.findall(rb"[0-9a-z\x80-\xff]+", (text or "").encode().lower())
+
+
 def with_clashing_columns(rows: DataFrame) -> DataFrame:
     return rows.select(*(F.lit(name).alias(name) for name in CLASHING_COLUMNS), "*")
 
@@ -78,7 +87,8 @@ def vocabulary_file(name: str) -> Path:
 
 def assert_equals_its_statement(spark: SparkSession, query, data_dir: str) -> None:
     connection = duckdb.connect()
-    connection.execute(f"CREATE VIEW documents AS FROM read_parquet('{table_path(data_dir, 'documents')}')")
+    for name in ("documents", "benchmark", "embeddings"):
+        connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{table_path(data_dir, name)}')")
     statements = load_statements(Path(crashlens.llm.__file__).parent)
     assert_matches_sql(query(spark, data_dir), connection, statements[query.__name__])
 

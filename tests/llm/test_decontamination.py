@@ -11,6 +11,7 @@ from crashlens.llm.decontamination import Search, drop_contaminated, find_benchm
 from tests.llm.corpus import (
     ODD_TEXTS,
     assert_clashing_columns_survive,
+    benchmark,
     documents,
     edited,
     made_up_words,
@@ -28,10 +29,6 @@ def words_of(text):
     return re.findall(r"[^\W_]+", (text or "").lower())
 
 
-def benchmark(spark, rows):
-    return table(spark, "item_id bigint, text string", list(rows))
-
-
 def shingles(words):
     return Counter(tuple(words[start : start + 5]) for start in range(len(words) - 4))
 
