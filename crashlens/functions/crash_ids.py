@@ -14,6 +14,11 @@ def bare_id(uuid: Column | str) -> Column:
     return F.regexp_replace(uuid, r"\Abp-", "")
 
 
+def spellings(crash_id: Column | str) -> Column:
+    """The texts whose `bare_id` may be this one."""
+    return F.array(crash_id, F.concat(F.lit("bp-"), crash_id))
+
+
 def id_date(crash_id: Column | str) -> Column:
     """The date that an id ends in, null if it is not a real one."""
     return leading_date(F.concat(F.lit("20"), F.right(crash_id, F.lit(6))))

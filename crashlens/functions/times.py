@@ -1,5 +1,6 @@
 """UTC days and periods. Nothing here depends on the session's time zone."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import UTC, date, datetime, time, timedelta
 
@@ -54,6 +55,17 @@ class Days:
 ALL_DAYS = Days()
 
 
+def joined_ranges(ranges: Iterable[Days]) -> list[Days]:
+    """The days of some closed ranges, as few ranges as possible and in order."""
+    joined = []
+    for days in sorted(ranges, key=lambda days: days.first):
+        if joined and days.first <= joined[-1].last + DAY:
+            joined[-1] = Days(joined[-1].first, max(joined[-1].last, days.last))
+        else:
+            joined.append(days)
+    return joined
+
+
 def period_number(moment: Column | str, length: timedelta) -> Column:
     """How many whole periods lie between the epoch and the moment."""
     return F.floor(F.unix_seconds(moment) / length.total_seconds())

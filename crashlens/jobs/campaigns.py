@@ -1,4 +1,4 @@
-"""Creating a mailing, and following what people choose at its unsubscribe links."""
+"""Creating a mailing, recording its delivery, and following what people choose at its unsubscribe links."""
 
 from dataclasses import asdict
 
@@ -32,13 +32,31 @@ def create_campaign(store: Store, reports: DataFrame, initial: DataFrame, campai
         store.spark,
         lambda: campaigns.enrol_contacts(contacts, messages, campaign),
         lambda: store[tables.CAMPAIGNS].append_new(store.spark.range(1, numPartitions=1).withColumns(columns)),
-        lambda: store[tables.CAMPAIGN_LINKS].append_new(addressed),
         lambda: store[tables.OUTBOX].upsert(addressed),
     )
+    contact_ids = enrolled.groupBy("email").agg(F.min("contact_id").alias("contact_id"))
+    store[tables.CAMPAIGN_LINKS].upsert(campaigns.new_links(addressed.join(contact_ids, "email")))
     contact_table.replace(enrolled)
     return messages
 
 
+@scratch_scope()
+def record_outcomes(store: Store, outcomes: DataFrame) -> None:
+    """Write outcomes (`campaign_id`, `contact_id`, `status`) into the stored links, and count each mailing's messages.
+
+    No link is added or lost: an outcome without a link or a status is set aside. The counts are derived from the
+    links, never incremented, so outcomes may come in pieces, in any order or twice.
+    """
+    links = store[tables.CAMPAIGN_LINKS]
+    outcomes = materialize(outcomes.select(*campaigns.LINK, "status").distinct())
+    known = links.read().select(*campaigns.LINK, F.lit(True).alias("is_linked")).distinct()
+    reason = F.when(F.isnull("status"), "no status").when(F.isnull("is_linked"), "unknown link")
+    judged = outcomes.join(known, campaigns.LINK, "left").withColumn("reason", reason)
+    store[tables.REJECTED_OUTCOMES].append_new(judged.where("reason IS NOT NULL"))
+    links.replace(campaigns.with_outcomes(links.read(), outcomes))
+    store[tables.CAMPAIGN_COUNTS].replace(campaigns.email_counts(links.read()))
+
+
 @scratch_scope()
 def apply_visits(store: Store, visits: DataFrame, initial: DataFrame) -> None:
     """Add the visits that send a status to the stored changes, and set the contacts' statuses from all of those.

@@ -1,63 +1,23 @@
-"""Jobs that keep the window, URL, duplicate and first-sighting tables up to date."""
+"""Jobs that keep the URL, duplicate and first-sighting tables up to date."""
 
-from datetime import UTC, date, datetime, timedelta
+from datetime import UTC, date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crashlens.functions.times import DAY, MICROSECOND, Days, as_utc, floor_time, utc_day, week_start
+from crashlens.functions.times import DAY, Days, as_utc, utc_day, week_start
 from crashlens.operators import duplicates, facts, signatures, urls
-from crashlens.operators.reports import submitted_between, submitted_on, timed_by, with_report_date
+from crashlens.operators.reports import submitted_on, with_report_date
 from crashlens.plans.actions import latest_time, run_together
 from crashlens.plans.scratch import materialize, scratch_scope
 from crashlens.sources import tables
-from crashlens.sources.store import Store, StoredTable
+from crashlens.sources.indexed_table import IndexedTable
+from crashlens.sources.store import Store
 
-FIRST_LOOK_BACK = 4 * DAY
 URL_TABLES = {tables.URL_COUNTS: "signature IS NULL", tables.URL_SIGNATURE_COUNTS: "signature IS NOT NULL"}
 
 
-def settled_windows(
-    reports: DataFrame,
-    catalog: DataFrame,
-    as_of: datetime,
-    start: datetime | None = None,
-    size: timedelta = facts.SIGNATURE_WINDOW,
-) -> DataFrame:
-    """The counts of the windows from the one that holds `start` to the last that has settled at `as_of`."""
-    facts.check_window_size(size)
-    end = floor_time(as_utc(as_of) - facts.SETTLING_TIME, size)
-    due = submitted_between(reports, start and floor_time(start, size), end - MICROSECOND)
-    return facts.count_windows(facts.windowed_reports(due, catalog, size), size)
-
-
-def refresh_windows(
-    store: Store,
-    reports: DataFrame,
-    catalog: DataFrame,
-    as_of: datetime,
-    size: timedelta = facts.SIGNATURE_WINDOW,
-    look_back: timedelta | None = FIRST_LOOK_BACK,
-    by_crash_time: bool = False,
-) -> None:
-    """Add the settled windows after the last stored one. A first run goes `look_back` back, or all the way for None.
-
-    A store keeps windows of one size and clock. A report can arrive any time after its crash, so windows
-    `by_crash_time` are all counted again in each run.
-    """
-    facts.check_window_size(size)
-    clock = "crash" if by_crash_time else "submission"
-    store.pin_setting("window_grain", f"{size.total_seconds():.0f}_seconds_of_{clock}_time")
-    table, start = store[tables.SIGNATURE_WINDOWS], None if look_back is None else as_utc(as_of) - look_back
-    if by_crash_time:
-        if start and (first_day := table.read().agg(F.min("report_date")).first()[0]):
-            start = min(start, as_utc(first_day))
-        table.replace(settled_windows(timed_by(reports, F.col("client_crash_date")), catalog, as_of, start, size))
-    else:
-        table.append(settled_windows(reports, catalog, as_of, latest_time(table.read(), "window_end") or start, size))
-
-
 def _last_settled_day(moment: datetime) -> date:
     return (as_utc(moment) - facts.SETTLING_TIME).date() - DAY
 
@@ -105,19 +65,37 @@ def stored_url_facts(store: Store) -> DataFrame:
     return store[tables.URL_COUNTS].read().unionByName(store[tables.URL_SIGNATURE_COUNTS].read())
 
 
-@scratch_scope()
-def merge_sightings(table: StoredTable, sightings: DataFrame) -> None:
-    """Keep the lowest of every value per key, so that neither arrival order nor a replay matters."""
-    key = list(table.spec.key)
+def _by_week(sightings: DataFrame) -> DataFrame:
+    return sightings.withColumn("week", week_start(utc_day("first_report")))
+
+
+def _revisions(sightings: DataFrame, stored: DataFrame, key: list[str]) -> DataFrame:
+    """The sightings that are new or lower a stored value, each with the lowest of every value."""
     values = [name for name in sightings.columns if name not in key]
-    known = table.read().select(*key, F.struct(*values).alias("known"))
+    known = stored.select(*key, F.struct(*values).alias("known"))
     lowest = sightings.join(known, key, "left").withColumns({name: F.least(name, f"known.{name}") for name in values})
-    changed = lowest.where(~F.struct(*values).eqNullSafe(F.col("known"))).drop("known")
-    table.upsert(materialize(changed.withColumn("week", week_start(utc_day("first_report")))))
+    return materialize(lowest.where(~F.struct(*values).eqNullSafe(F.col("known"))).drop("known"))
+
+
+@scratch_scope()
+def merge_sightings(table: IndexedTable, sightings: DataFrame) -> None:
+    """Keep the lowest of every value per key, so that neither arrival order nor a replay matters."""
+    sightings = materialize(sightings)
+    table.upsert(_by_week(_revisions(sightings, table.rows_of(sightings), list(table.spec.key))))
 
 
+@scratch_scope()
 def update_first_builds(store: Store, reports: DataFrame, catalog: DataFrame) -> None:
-    """Merge reports into the first sightings per build, and roll those up per version and OS."""
-    sightings = store[tables.BUILD_SIGHTINGS]
-    merge_sightings(sightings, signatures.build_sightings(reports, catalog))
-    store[tables.FIRST_BUILDS].replace(signatures.first_builds(sightings.read()))
+    """Merge reports into the first sightings per build, and roll up again just the groups in which one has changed.
+
+    Only the weeks that hold sightings of these reports' groups are read. The rollup is written first, so a run that
+    is repeated after a failure still finds the same changes.
+    """
+    table, rollup = store[tables.BUILD_SIGHTINGS], store[tables.FIRST_BUILDS]
+    key, group = list(table.spec.key), list(rollup.spec.key)
+    sightings = materialize(signatures.build_sightings(reports, catalog))
+    stored = materialize(table.rows_of(sightings.select(*group).distinct()).drop("week"))
+    revised = _revisions(sightings, stored, key)
+    beside_them = stored.join(revised, group, "left_semi").join(revised, key, "left_anti")
+    rollup.upsert(materialize(_by_week(signatures.first_builds(revised.unionByName(beside_them)))))
+    table.upsert(_by_week(revised))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crashlens.functions.crash_ids import bare_id
 from crashlens.functions.times import utc_day
 from crashlens.operators import archive, forms, submissions
 from crashlens.operators.sampling import SamplingPolicy, stamp_submissions, with_decision
@@ -21,13 +22,15 @@ def quarantine(store: Store, rows: DataFrame) -> None:
 
 
 def read_forms(store: Store, raw: DataFrame) -> DataFrame:
-    """The stored crashes, parsed once and without payloads. Those that cannot become reports are quarantined."""
-    valid = submissions.valid_submissions(submissions.check_submissions(raw))
-    payloads = {name: F.when(F.isnotnull("problem"), F.col(name)) for name in _PAYLOADS}
-    marked = valid.withColumn("problem", forms.rejection_reason()).withColumns(payloads)
-    crashes = materialize(submissions.best_copies(marked))
-    quarantine(store, crashes)
-    return crashes.drop("problem", *_PAYLOADS)
+    """The stored crashes, parsed once and without payloads.
+
+    Every receipt that could not become a report is quarantined, whether or not its crash has a better copy, so the
+    quarantine does not depend on the order in which copies arrive.
+    """
+    checked = submissions.check_submissions(raw).withColumn("flaw", F.coalesce("problem", forms.rejection_reason()))
+    parsed = materialize(checked.withColumns({name: F.when(F.isnotnull("flaw"), F.col(name)) for name in _PAYLOADS}))
+    quarantine(store, parsed.withColumn("problem", F.col("flaw")))
+    return submissions.best_copies(submissions.valid_submissions(parsed.drop("flaw", *_PAYLOADS)))
 
 
 def _dated(rows: DataFrame) -> DataFrame:
@@ -61,7 +64,8 @@ def move_to_main_store(store: Store, raw: DataFrame, replace_beaten: bool = True
 
     def merge() -> None:
         if replace_beaten and main.exists():
-            winners = submissions.with_rival(crashes, main.read()).where("rival IS NULL OR standing < rival")
+            stored = main.rows_of(raw.select(bare_id("uuid").alias("uuid")).distinct())
+            winners = submissions.with_rival(crashes, stored).where("rival IS NULL OR standing < rival")
             main.upsert(materialize(main.conform(winners)))
         else:
             main.append_new(crashes)

@@ -6,17 +6,21 @@ They work on the store's reports table. Until the first of them has written it,
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from crashlens.functions.crash_ids import id_date
 from crashlens.functions.signatures import SignatureRules
 from crashlens.functions.times import MICROSECOND, as_utc
+from crashlens.jobs import receipts
 from crashlens.jobs.intake import read_forms
 from crashlens.jobs.publishing import append_documents, replace_documents
-from crashlens.operators import processing, stacks, submissions
+from crashlens.operators import forms, processing, stacks, submissions
 from crashlens.operators.reports import submitted_between, with_report_date
 from crashlens.plans.actions import latest_time, run_together
-from crashlens.plans.joins import join_lookup
+from crashlens.plans.joins import join_lookup, seek
+from crashlens.plans.projection import union_all
 from crashlens.plans.running import with_next_ids
-from crashlens.plans.scratch import keeping_only_result, materialize
+from crashlens.plans.scratch import lasting_result, materialize
 from crashlens.sources import tables
 from crashlens.sources.store import Store
 
@@ -29,46 +33,107 @@ def _current_reports(store: Store, initial: DataFrame) -> DataFrame:
     return store[tables.REPORTS].read_or(with_report_date(initial))
 
 
-def _refresh_documents(store: Store, days: set[date]) -> None:
-    """Export again, for some days, all reports that this store has processed."""
-    if days and store[tables.REPORT_FRAMES].exists():
-        reports, processed = (store[spec].read_days(days) for spec in (tables.REPORTS, tables.REPORT_FRAMES))
-        replace_documents(store, reports.join(processed, "uuid", "left_semi"), PROCESSED_DOCUMENTS, days)
-
-
-def _merge_processed(store: Store, processed: DataFrame, initial: DataFrame) -> None:
-    """Store reports with their frames and documents. Only the days on which one is replaced are written again."""
+def _refresh_documents(store: Store, days: set[date], added: DataFrame | None = None) -> None:
+    """Export again, for some days, all reports that this store has processed. Those `added` on others are appended."""
     table, frames = store[tables.REPORTS], store[tables.REPORT_FRAMES]
-    merges = (lambda: table.upsert(processed, initial), lambda: frames.upsert(processed))
-    rewritten = set.union(*run_together(store.spark, *merges))
-    _refresh_documents(store, rewritten)
-    append_documents(store, table.conform(processed).where(~table.on_days(rewritten)), PROCESSED_DOCUMENTS)
+    if days and frames.exists():
+        own = table.read_days(days).join(frames.read_days(days), "uuid", "left_semi")
+        replace_documents(store, table.conform(own), PROCESSED_DOCUMENTS, days)
+    if added is not None:
+        append_documents(store, table.conform(added).where(~table.on_days(days)), PROCESSED_DOCUMENTS)
+    table.mark_followed(PROCESSED_DOCUMENTS)
 
 
-@keeping_only_result
-def _numbered_reports(
-    raw: DataFrame, store: Store, stack_dumps: DataFrame, rules: SignatureRules, reports: DataFrame
+def _merge_processed(
+    store: Store, processed: DataFrame, initial: DataFrame, withdrawn: DataFrame | None = None
+) -> None:
+    """Store reports with their frames and documents. Only the days on which one is replaced are written again.
+
+    A `withdrawn` report goes, and the initial report that it had replaced, if any, comes back.
+    """
+    table, frames = store[tables.REPORTS], store[tables.REPORT_FRAMES]
+    initial, reports = with_report_date(initial), table.conform(processed)
+    if withdrawn is not None:
+        replacing = withdrawn.where("replaces_report").select("uuid")
+        restored = table.conform(seek(initial, replacing).join(replacing, "uuid", "left_semi"))
+        reports = reports.unionByName(materialize(restored))
+    left_behind = table.changed_days(PROCESSED_DOCUMENTS)
+    merges = (lambda: table.upsert(reports, initial, withdrawn), lambda: frames.upsert(processed, removed=withdrawn))
+    _refresh_documents(store, left_behind.union(*run_together(store.spark, *merges)), processed)
+
+
+def _chosen_before(store: Store, crashes: DataFrame) -> DataFrame:
+    """The copies that earlier runs chose for these crashes, read from the days in their ids."""
+    table, ids = store[tables.CHOSEN_COPIES], crashes.select("uuid", id_date("uuid").alias("id_date"))
+    if not table.exists():
+        return table.read()
+    return materialize(table.read_days(table.days_in(ids)).join(ids, "uuid", "left_semi"))
+
+
+def _record_choice(store: Store, copies: DataFrame, chosen_before: DataFrame) -> None:
+    new = copies.join(chosen_before, list(tables.CHOSEN_COPIES.key), "left_anti")
+    store[tables.CHOSEN_COPIES].append(new.withColumn("id_date", id_date("uuid")))
+
+
+def _reserve_ids(store: Store, crashes: DataFrame, chosen_before: DataFrame, initial: DataFrame) -> DataFrame:
+    """Settle the identity of each crash's report before anything is written, so that a restart gives it the same."""
+    table, uuids = store[tables.REPORTS], crashes.where(forms.rejection_reason().isNull()).select("uuid")
+    stored = (table.rows_of(uuids) if table.exists() else initial).withColumn("replaces_report", F.lit(True))
+    identity = ["uuid", "report_id", "replaces_report"]
+    known = stored.select(*identity).union(chosen_before.select(*identity).dropna())
+    if (highest := store.note("report_ids").get("highest")) is None:
+        taken = union_all(_current_reports(store, initial), store[tables.CHOSEN_COPIES].read()).select("report_id")
+    else:
+        taken = store.spark.range(highest, highest + 1, numPartitions=1).toDF("report_id")
+    ids = materialize(processing.assign_report_ids(uuids, known, taken))
+    store.save_note("report_ids", {"highest": union_all(ids, taken).agg(F.max("report_id")).first()[0]})
+    return ids
+
+
+def _process(
+    store: Store, raw: DataFrame, stack_dumps: DataFrame, rules: SignatureRules, initial: DataFrame
 ) -> DataFrame:
-    contenders = submissions.with_rival(read_forms(store, raw), store[tables.REPORT_FRAMES].read())
-    crashes = contenders.where("rival IS NULL OR standing <= rival").drop("standing", "rival")
-    fresh, ids = run_together(
-        store.spark,
-        lambda: processing.process_crashes(crashes, stack_dumps, rules),
-        lambda: processing.assign_report_ids(crashes, reports),
-    )
-    return processing.with_report_ids(fresh, ids)
+    with lasting_result(store.spark) as keep:
+        arrived = materialize(read_forms(store, raw))
+        before = _chosen_before(store, arrived)
+        contenders = submissions.with_rival(arrived, before)
+        crashes = contenders.where("rival IS NULL OR standing <= rival").drop("standing", "rival")
+        fresh, ids = run_together(
+            store.spark,
+            lambda: processing.process_crashes(crashes, stack_dumps, rules),
+            lambda: _reserve_ids(store, crashes, before, initial),
+        )
+        processed, _ = run_together(
+            store.spark,
+            lambda: keep(processing.with_report_ids(fresh, ids)),
+            lambda: _record_choice(store, crashes.join(ids, "uuid", "left"), before),
+        )
+        rejected = crashes.where(forms.rejection_reason().isNotNull())
+        withdrawn = before.where("report_id IS NOT NULL").join(rejected, "uuid", "left_semi")
+        _merge_processed(store, processed, initial, None if withdrawn.isEmpty() else withdrawn)
+        return processed
 
 
 def process(
-    store: Store, raw: DataFrame, stack_dumps: DataFrame, rules: SignatureRules, initial: DataFrame
+    store: Store,
+    raw: DataFrame,
+    stack_dumps: DataFrame,
+    rules: SignatureRules,
+    initial: DataFrame,
+    only_new: bool = False,
 ) -> DataFrame:
     """Process the stored crashes, merge them into the reports and publish them as documents. Returns them.
 
-    `raw` may be any part of the submissions: a copy is passed over if a better one has been processed before.
+    `raw` may be any part of the submissions, and with `only_new` its receipts that an earlier run finished are skipped.
+    The best copy so far decides: a worse one is passed over, and a better one replaces the report, or withdraws it if
+    it lacks product or version. So however the submissions are shared out over runs, the tables end up as after one
+    run, but for the numbers of new reports and the times of processing.
     """
-    reports = _current_reports(store, initial)
-    processed = _numbered_reports(raw, store, stack_dumps, rules, reports)
-    _merge_processed(store, processed, reports)
+    if only_new:
+        with receipts.taking_unprocessed(store, raw) as due:
+            return _process(store, due, stack_dumps, rules, initial)
+    processed = _process(store, raw, stack_dumps, rules, initial)
+    receipts.record(store, raw)
     return processed
 
 
@@ -93,6 +158,7 @@ def reprocess(
     crashes = submissions.stored_crashes(submissions.submissions_of(raw, selected))
     fresh = processing.process_crashes(crashes, stack_dumps.join(selected, "uuid", "left_semi"), rules)
     processed = materialize(processing.with_report_ids(fresh, selected.drop("date_processed")))
+    _record_choice(store, processed, _chosen_before(store, processed))
     _merge_processed(store, processed, reports)
     store.save_progress("reprocess", latest_time(selected, "date_processed"))
     replaced = processed.selectExpr("uuid", "'replaced' AS outcome")
@@ -104,7 +170,7 @@ def resign(store: Store, rules: SignatureRules, initial: DataFrame) -> DataFrame
     reports = _current_reports(store, initial)
     changed = materialize(stacks.changed_signatures(reports, rules))
     store[tables.REPORTS].update(changed.selectExpr("uuid", "report_date", "new_signature AS signature"), reports)
-    _refresh_documents(store, store[tables.REPORTS].days_in(changed))
+    _refresh_documents(store, store[tables.REPORTS].changed_days(PROCESSED_DOCUMENTS))
     return changed
 
 
@@ -113,7 +179,7 @@ def backfill_attributes(store: Store, raw: DataFrame, initial: DataFrame) -> Dat
     reports = _current_reports(store, initial)
     changed = materialize(processing.patched_attributes(reports, submissions.stored_crashes(raw, ["ReleaseChannel"])))
     store[tables.REPORTS].update(changed, reports)
-    _refresh_documents(store, store[tables.REPORTS].days_in(changed))
+    _refresh_documents(store, store[tables.REPORTS].changed_days(PROCESSED_DOCUMENTS))
     return changed
 
 

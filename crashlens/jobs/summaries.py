@@ -21,7 +21,8 @@ from crashlens.plans.projection import union_all
 from crashlens.plans.scratch import materialize, scratch_scope
 from crashlens.sources import tables
 from crashlens.sources.inputs import Inputs
-from crashlens.sources.store import Store, TableSpec
+from crashlens.sources.store import Store
+from crashlens.sources.stored_table import TableSpec
 
 FACT_SOURCES = {tables.SIGNATURE_COUNTS: "reports", tables.CRASH_COUNTS: "reports", tables.ACTIVE_USERS: "raw_adu"}
 

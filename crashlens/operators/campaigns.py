@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crashlens.functions.text import null_to_empty
@@ -18,7 +18,8 @@ from crashlens.plans.running import with_next_ids
 
 # What a template may contain, each written as *|NAME|*.
 PLACEHOLDERS = ("EMAIL_ADDRESS", "CRASH_DATE", "CRASH_URL", "UNSUBSCRIBE_URL")
-READY = "ready"
+READY, SENT, FAILED = "ready", "sent", "failed"
+LINK = ["campaign_id", "contact_id"]
 
 _PLACEHOLDER = re.compile(r"\*\|(\w+)\|\*")
 
@@ -136,6 +137,33 @@ def campaign_status(contacts: DataFrame) -> DataFrame:
     )
 
 
+def with_outcomes(links: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Give links the `status` of their outcomes. Of several, old or new, 'sent' wins and then the first by text."""
+
+    def precedence(status: str) -> Column:
+        text = F.col(status)
+        return F.when(text.isNotNull(), F.struct((text != SENT).alias("unsent"), text.alias("text")))
+
+    reported = outcomes.groupBy(*LINK).agg(F.min(precedence("status")).alias("reported"))
+    return (
+        links.join(reported, LINK, "left")
+        .withColumn("outcome", F.least("reported", precedence("outcome"))["text"])
+        .withColumn("status", F.coalesce("outcome", "status_before"))
+        .select(*links.columns)
+    )
+
+
+def email_counts(links: DataFrame) -> DataFrame:
+    """How many messages of each mailing were attempted, whether they were sent or failed."""
+    was_attempted = (F.col("status_before") == SENT) | F.col("status_before").startswith(FAILED)
+    return links.groupBy("campaign_id").agg((F.count_if(was_attempted) + F.count("outcome")).alias("email_count"))
+
+
+def new_links(rows: DataFrame) -> DataFrame:
+    """Make rows with a `status` into links for which no outcome is recorded yet."""
+    return rows.withColumns({"status_before": F.col("status"), "outcome": F.lit(None)})
+
+
 def latest_choices(changes: DataFrame) -> DataFrame:
     """Per `subscribe_token` of distinct visits that sent a status: how many there were, and what the last one `chose`.
 

@@ -151,6 +151,11 @@ def windowed_reports(reports: DataFrame, catalog: DataFrame, size: timedelta = S
     return visible.withColumns({"window_end": window_end, **cleaned_os()})
 
 
+def window_day(size: timedelta) -> Column:
+    """The day on which the window up to `window_end` starts."""
+    return utc_day(period_start(period_number("window_end", size) - 1, size))
+
+
 def count_windows(windowed: DataFrame, size: timedelta = SIGNATURE_WINDOW) -> DataFrame:
     """Sum `windowed_reports` per window, version, signature and OS; `report_date` is the day a window starts on."""
     counts = windowed.groupBy(*WINDOW_KEY).agg(
@@ -159,7 +164,7 @@ def count_windows(windowed: DataFrame, size: timedelta = SIGNATURE_WINDOW) -> Da
         F.count("hangid").alias("hang_count"),
         F.count_if(F.col("process_type") == "plugin").alias("plugin_count"),
     )
-    return counts.withColumn("report_date", utc_day(period_start(period_number("window_end", size) - 1, size)))
+    return counts.withColumn("report_date", window_day(size))
 
 
 def time_before_failure(reports: DataFrame, catalog: DataFrame, days: int = 60) -> DataFrame:

@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crashlens.functions.crash_ids import id_date
-from crashlens.functions.times import DAY, EPOCH, period_number, steps_after
+from crashlens.functions.times import DAY, EPOCH, Days, period_number, steps_after
+from crashlens.operators.reports import submitted_within
 from crashlens.plans.joins import join_salted
 
 
@@ -36,6 +37,12 @@ def hang_pairs(reports: DataFrame) -> DataFrame:
     return pairs.select("uuid", "paired_uuid", "hangid", "process_type", "paired_process_type")
 
 
+def within_reach(wanted: DataFrame, reports: DataFrame) -> DataFrame:
+    """The reports of the days on which a partner of the wanted ones can lie."""
+    days = _hangs(wanted).select(id_date("uuid").alias("day")).dropna().distinct().collect()
+    return submitted_within(reports, (Days(day - DAY, day + DAY) for (day,) in days))
+
+
 def one_partner_each(wanted: DataFrame, reports: DataFrame) -> DataFrame:
     """Per `report_id` of the wanted hangs, one `paired_uuid` of `hang_pairs`, without forming the pairs."""
     ends = (

@@ -61,12 +61,12 @@ def process_crashes(crashes: DataFrame, stack_dumps: DataFrame, rules: Signature
     return with_report_date(reports.drop("form", "walked", "stack_text", "short_text", "frame_lines", "dump_bytes"))
 
 
-def assign_report_ids(crashes: DataFrame, reports: DataFrame) -> DataFrame:
-    """`report_id` and `replaces_report` for each crash: the id of its stored report, or else the next free one."""
-    uuids = crashes.where(forms.rejection_reason().isNull()).select("uuid")
-    earlier = materialize(uuids.join(reports, "uuid").groupBy("uuid").agg(F.min("report_id").alias("report_id")))
-    new = with_next_ids(uuids.join(earlier, "uuid", "left_anti"), reports, "report_id", ["uuid"])
-    return earlier.selectExpr("*", "true AS replaces_report").union(new.selectExpr("uuid", "report_id", "false"))
+def assign_report_ids(uuids: DataFrame, known: DataFrame, taken: DataFrame) -> DataFrame:
+    """`report_id` and `replaces_report` for each `uuid`: those it is `known` under, or else an id above all `taken`."""
+    identities = [F.min("report_id").alias("report_id"), F.bool_and("replaces_report").alias("replaces_report")]
+    earlier = materialize(uuids.join(known, "uuid").groupBy("uuid").agg(*identities))
+    new = with_next_ids(uuids.join(earlier, "uuid", "left_anti"), taken, "report_id", ["uuid"])
+    return earlier.union(new.selectExpr("uuid", "report_id", "false"))
 
 
 def with_report_ids(processed: DataFrame, ids: DataFrame) -> DataFrame:

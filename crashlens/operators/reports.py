@@ -1,11 +1,13 @@
 """Selecting reports by submission time."""
 
+from collections.abc import Iterable
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crashlens.functions.times import DAY, MICROSECOND, Days, as_utc, utc_day
+from crashlens.functions.text import any_of
+from crashlens.functions.times import DAY, MICROSECOND, Days, as_utc, joined_ranges, utc_day
 
 PRIVATE_COLUMNS = ("url", "email", "user_id")
 
@@ -33,6 +35,15 @@ def submitted_on(reports: DataFrame, days: Days) -> DataFrame:
     return with_report_date(submitted_between(reports, days.first and as_utc(days.first), end))
 
 
+def submitted_within(reports: DataFrame, ranges: Iterable[Days]) -> DataFrame:
+    """Reports submitted in any of some closed ranges of days. The days between the ranges are not read."""
+    ranges = joined_ranges(ranges)
+    if "report_date" in reports.columns:
+        reports = reports.where(any_of(days.cover(F.col("report_date")) for days in ranges))
+    bounds = ((as_utc(days.first), as_utc(days.last + DAY) - MICROSECOND) for days in ranges)
+    return reports.where(any_of(F.col("date_processed").between(*both) for both in bounds))
+
+
 def timed_by(reports: DataFrame, moment: Column) -> DataFrame:
     """Let another time stand for the submission time, such as the client's, or one corrected for its time zone."""
     return reports.drop("report_date").withColumn("date_processed", moment)

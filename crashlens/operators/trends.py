@@ -46,21 +46,26 @@ def latest_available(facts: DataFrame, day: date) -> dict[int, date]:
     return dict(known.groupBy("product_version_id").agg(F.max("report_date")).collect())
 
 
-def top_crasher_trends(
-    facts: DataFrame, period_ends: Mapping[int, date], period_days: int = 7, size: int = 100
-) -> DataFrame:
-    """Each version's top signatures in the period up to its `latest_available` day, against the period before.
+def in_two_periods(facts: DataFrame, period_ends: Mapping[int, date], period_days: int) -> DataFrame:
+    """The facts of the period up to each version's `period_end` and of the one before: 0 and 1 `periods_back`.
 
     The ends are constants of the plan, so Spark drops all other days before it counts any signature.
     """
     if period_days < 1:
         raise ValueError("a period must have at least one day")
     ends = ", ".join(f"{version}L, DATE '{day}'" for version, day in sorted(period_ends.items()))
-    two_periods = (
+    return (
         facts.withColumn("period_end", F.expr(f"cast(map({ends}) AS map<bigint, date>)[product_version_id]"))
         .withColumn("periods_back", F.floor(F.datediff("period_end", "report_date") / period_days))
         .where("periods_back IN (0, 1)")
     )
+
+
+def top_crasher_trends(
+    facts: DataFrame, period_ends: Mapping[int, date], period_days: int = 7, size: int = 100
+) -> DataFrame:
+    """Each version's top signatures in the period up to its `latest_available` day, against the period before."""
+    two_periods = in_two_periods(facts, period_ends, period_days)
     lists = _ranked_lists(two_periods, ["product_version_id", "period_end", "periods_back"], size)
     back_in_time = Window.partitionBy("product_version_id", "signature").orderBy("periods_back")
     move = F.col("previous_rank") - F.col("current_rank")

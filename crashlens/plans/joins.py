@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from crashlens.plans.scratch import materialize
 
 BROADCAST_SETTING = "spark.crashlens.broadcastBytes"
+MOST_SOUGHT_KEYS = 1000
 
 _DEFAULT_BROADCAST_BYTES = 8 * 2**20
 _SALTS = 64  # one bit each in a bigint
@@ -93,3 +94,11 @@ def join_lookup(left: DataFrame, lookup: DataFrame, keys: Sequence[str], member:
     if fits_broadcast(stored):
         return left.join(F.broadcast(stored), list(keys), how)
     return join_salted(left, stored.hint("merge"), keys, member, how)
+
+
+def seek(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Narrow rows before their join with a one-column table of keys. If those are few, they become a filter of the
+    scan, which then skips by statistics and Bloom filters. More keys would hit most row groups, so all rows stay.
+    """
+    few = [key for (key,) in keys.distinct().limit(MOST_SOUGHT_KEYS + 1).collect()]
+    return rows.where(F.col(keys.columns[0]).isin(few)) if len(few) <= MOST_SOUGHT_KEYS else rows

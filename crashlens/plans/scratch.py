@@ -68,14 +68,21 @@ def scratch_scope() -> Iterator[None]:
             filesystem.cancelDeleteOnExit(path)
 
 
+@contextmanager
+def lasting_result(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A `scratch_scope` with a function that materializes one table to outlast it."""
+    folder = _scratch_folder(spark)
+    with scratch_scope():
+        yield lambda rows: _write_and_read(rows, folder)
+
+
 def keeping_only_result(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     """Make an operator store its result and then remove the scratch tables that led to it."""
 
     @wraps(operator)
     def run(rows: DataFrame, *arguments, **options) -> DataFrame:
-        folder = _scratch_folder(rows.sparkSession)
-        with scratch_scope():
-            return _write_and_read(operator(rows, *arguments, **options), folder)
+        with lasting_result(rows.sparkSession) as keep:
+            return keep(operator(rows, *arguments, **options))
 
     return run
 

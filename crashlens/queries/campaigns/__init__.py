@@ -4,9 +4,10 @@ import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crashlens.jobs.campaigns import apply_visits, create_campaign
+from crashlens.jobs.campaigns import apply_visits, create_campaign, record_outcomes
 from crashlens.operators import campaigns
 from crashlens.operators.campaigns import Campaign
+from crashlens.plans.joins import broadcast_if_measured_small
 from crashlens.queries import defaults
 from crashlens.sources import tables
 from crashlens.sources.inputs import Inputs
@@ -21,6 +22,23 @@ def create_email_campaign(
     return create_campaign(Store(spark, out_dir), data.reports, data.email_contacts, campaign, secrets.token_hex(32))
 
 
+def recorded_links(store: Store) -> DataFrame:
+    """Every link of a store's mailings with its status and its mailing's count."""
+    counts = broadcast_if_measured_small(store[tables.CAMPAIGN_COUNTS].read())
+    links = store[tables.CAMPAIGN_LINKS].read().join(counts, "campaign_id")
+    return links.select("campaign_id", "contact_id", "status_before", "status", "email_count")
+
+
+def record_delivery_outcomes(spark: SparkSession, data_dir: str, *, out_dir: str) -> DataFrame:
+    """Record which messages of a store's mailings were sent or failed, and keep each mailing's email count.
+
+    The mail server's report is the input table `delivery_outcomes`, with `campaign_id`, `contact_id` and `status`.
+    """
+    store = Store(spark, out_dir)
+    record_outcomes(store, Inputs(spark, data_dir).as_written("delivery_outcomes"))
+    return recorded_links(store)
+
+
 def apply_subscription_changes(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Set each contact's status from their last choice at an unsubscribe link, so that later mailings respect it."""
     data, store = Inputs(spark, data_dir), Store(spark, out_dir)

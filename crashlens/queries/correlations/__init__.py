@@ -150,15 +150,29 @@ def load_correlation_reports(
     return correlation_text.parse_report_lines(lines).drop("report")
 
 
-def module_adoption(spark: SparkSession, data_dir: str, *, prefix: str = "d2d") -> DataFrame:
+def module_adoption(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    prefix: str = "d2d",
+    first_day: date | None = None,
+    last_day: date | None = None,
+) -> DataFrame:
     """Count crashes by the first module they had loaded whose name has a prefix, by default graphics acceleration."""
-    return stacks.module_adoption(Inputs(spark, data_dir).reports, prefix)
+    return stacks.module_adoption(submitted_on(Inputs(spark, data_dir).reports, Days(first_day, last_day)), prefix)
 
 
 def frame_frequencies(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, field: str = "function_name"
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    field: str = "function_name",
+    first_day: date | None = None,
+    last_day: date | None = None,
 ) -> DataFrame:
-    """Count how often each function, or another frame field, appears in all stacks, and write that as CSV."""
-    frequencies = materialize(stacks.frame_frequencies(Inputs(spark, data_dir).reports, field))
+    """Count how often each function, or another frame field, appears in the stacks, and write that as CSV."""
+    reports = submitted_on(Inputs(spark, data_dir).reports, Days(first_day, last_day))
+    frequencies = materialize(stacks.frame_frequencies(reports, field))
     exports.write_delimited(frequencies, Store(spark, out_dir).folder("frame_frequencies"))
     return frequencies

@@ -6,14 +6,17 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crashlens.functions.text import any_of
 from crashlens.functions.times import ALL_DAYS, Days
 from crashlens.jobs.summaries import FACT_SOURCES, daily_facts
 from crashlens.operators.duplicates import duplicates_around, find_duplicates
+from crashlens.operators.facts import daily_signature_counts
 from crashlens.operators.matching import resolve_versions
-from crashlens.operators.reports import submitted_on
+from crashlens.operators.reports import submitted_on, submitted_within
 from crashlens.sources import tables
 from crashlens.sources.inputs import Inputs
-from crashlens.sources.store import Store, TableSpec
+from crashlens.sources.store import Store
+from crashlens.sources.stored_table import TableSpec
 
 
 def narrowed(rows: DataFrame, **choices: Sequence) -> DataFrame:
@@ -54,6 +57,13 @@ class DailyFacts:
     def signature_counts(self, days: Days = ALL_DAYS) -> DataFrame:
         return self._table(tables.SIGNATURE_COUNTS, days)
 
+    def signature_counts_within(self, ranges: Sequence[Days]) -> DataFrame:
+        """The counts of some closed ranges of days, for which the days between them are not read."""
+        if self._store:
+            return self.signature_counts().where(any_of(days.cover(F.col("report_date")) for days in ranges))
+        counts = daily_signature_counts(submitted_within(self._data.reports, ranges), self.catalog)
+        return narrowed(counts, product_version_id=self._version_ids)
+
     def crashes_and_users(self, days: Days = ALL_DAYS) -> tuple[DataFrame, DataFrame]:
         return self._table(tables.CRASH_COUNTS, days), self._table(tables.ACTIVE_USERS, days)
 

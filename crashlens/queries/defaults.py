@@ -52,6 +52,7 @@ TEXT_SEARCHES = {
     "phrase": TextSearch(("unsigned", "int"), ("signature", "dump"), "contains"),
     "starts_with": TextSearch(("hang | await",), mode="starts_with"),
 }
+INDEXED_TERMS = ("d2dlite", "vm_interpret", "free", "MEMSET")
 PLUGIN_SEARCHES = {
     "name": PluginSearch("plugin_name", Match("contains", ("Player",))),
     "file": PluginSearch("plugin_filename", Match("starts_with", ("np", "lib"))),

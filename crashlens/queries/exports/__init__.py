@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from crashlens.functions.times import DAY, Days, as_utc
 from crashlens.jobs import publishing
-from crashlens.operators import bugs, dashboards, details, rates, sheets, signatures, symbols, trends
+from crashlens.operators import bugs, dashboards, details, hangs, rates, sheets, signatures, symbols, trends
 from crashlens.operators.catalog import check_product, current_versions
 from crashlens.operators.reports import PRIVATE_COLUMNS, submitted_on
 from crashlens.plans.actions import run_together
@@ -108,7 +108,8 @@ def publish_crash_details(
     data, store, days = Inputs(spark, data_dir), Store(spark, out_dir), Days(first_day, last_day)
     wanted = narrowed(submitted_on(data.reports, days), uuid=crash_ids)
     links = bugs.bug_links(data.bug_feed, wanted)
-    publishing.publish_details(store, details.crash_details(wanted, data.reports, links, data.lookups))
+    nearby = hangs.within_reach(wanted, data.reports) if first_day or last_day or crash_ids else data.reports
+    publishing.publish_details(store, details.crash_details(wanted, nearby, links, data.lookups))
     return details.summarize_details(narrowed(store.require(tables.CRASH_DETAILS, days), uuid=crash_ids))
 
 

@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 
 from crashlens.functions.times import Days
 from crashlens.jobs import facts as fact_jobs
-from crashlens.jobs import summaries
+from crashlens.jobs import summaries, windows
 from crashlens.operators import bugs, facts, rates, signatures
 from crashlens.operators.reports import submitted_on, timed_by
 from crashlens.operators.search import Criteria, filter_reports
+from crashlens.plans.joins import join_null_safe
 from crashlens.queries import defaults
 from crashlens.queries.daily_facts import DailyFacts, narrowed
 from crashlens.sources import tables
@@ -69,7 +70,7 @@ def refresh_signature_windows(
     out_dir: str | None = None,
     as_of: datetime = defaults.AS_OF,
     size: timedelta = facts.SIGNATURE_WINDOW,
-    look_back: timedelta | None = fact_jobs.FIRST_LOOK_BACK,
+    look_back: timedelta | None = windows.FIRST_LOOK_BACK,
     by_crash_time: bool = False,
 ) -> DataFrame:
     """Add the newly settled windows to the counts per signature, version and OS.
@@ -77,7 +78,7 @@ def refresh_signature_windows(
     `look_back` limits a first run. Windows are of submission time, or with `by_crash_time` of the client's clock.
     """
     data, store = Inputs(spark, data_dir), Store(spark, out_dir)
-    fact_jobs.refresh_windows(store, data.reports, data.product_versions, as_of, size, look_back, by_crash_time)
+    windows.refresh_windows(store, data.reports, data.product_versions, as_of, size, look_back, by_crash_time)
     return store[tables.SIGNATURE_WINDOWS].read().drop("report_date")
 
 
@@ -93,6 +94,32 @@ def build_signature_windows(
     return refresh_signature_windows(spark, data_dir, out_dir=out_dir, as_of=as_of, size=size, look_back=None)
 
 
+def repair_signature_windows(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str,
+    as_of: datetime = defaults.AS_OF,
+    start: datetime | None = None,
+    end: datetime | None = None,
+    version_id: int | None = None,
+    only_dirty: bool = False,
+    size: timedelta = facts.SIGNATURE_WINDOW,
+) -> DataFrame:
+    """Recount a store's signature windows, so that reports completed after their window was stored count too.
+
+    A time range and a version narrow the repair. With `only_dirty` it takes just the windows that are known to lack a
+    report, which is cheap enough to follow every refresh. Returns the table, with each row's `count_before`.
+    """
+    data, store = Inputs(spark, data_dir), Store(spark, out_dir)
+    table, key = store[tables.SIGNATURE_WINDOWS], facts.WINDOW_KEY
+    changes = windows.repair_windows(
+        store, data.reports, data.product_versions, as_of, start, end, version_id, only_dirty, size
+    )
+    repaired = join_null_safe(table.read().drop("report_date"), changes.select(*key, "count_before"), key, "left")
+    return repaired.withColumn("count_before", F.coalesce("count_before", "crash_count"))
+
+
 def crashes_vs_users(
     spark: SparkSession,
     data_dir: str,
@@ -182,7 +209,7 @@ def update_signature_first_builds(
     """Merge reports into the record of when, and in which build, each signature first appeared."""
     data, store = Inputs(spark, data_dir), Store(spark, out_dir)
     fact_jobs.update_first_builds(store, submitted_on(data.reports, Days(first_day, last_day)), data.product_versions)
-    return store[tables.FIRST_BUILDS].read()
+    return store[tables.FIRST_BUILDS].read().drop("week")
 
 
 def signature_catalog(spark: SparkSession, data_dir: str) -> DataFrame:

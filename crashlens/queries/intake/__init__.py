@@ -6,14 +6,18 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crashlens.functions.crash_ids import spellings
 from crashlens.functions.times import Days
 from crashlens.jobs import intake
 from crashlens.operators import submissions
 from crashlens.operators.sampling import SamplingPolicy
+from crashlens.plans.joins import seek
+from crashlens.plans.scratch import materialize, scratch_scope
 from crashlens.queries import defaults
 from crashlens.sources import files, tables
 from crashlens.sources.inputs import Inputs, table_path, text_column
 from crashlens.sources.store import Store
+from crashlens.sources.stored_table import TableSpec
 
 
 def collect_submissions(
@@ -30,8 +34,10 @@ def move_raw_crashes(
 ) -> DataFrame:
     """Load each valid crash once into the main store, from the table or a folder of ID.json and ID.dump files."""
     store = Store(spark, out_dir)
-    raw = files.read_raw_crash_files(spark, files_dir) if files_dir else Inputs(spark, data_dir).raw_crashes
-    intake.move_to_main_store(store, raw)
+    with scratch_scope():
+        # The job reads its input several times, and loose files are costly to open.
+        loose = files_dir and materialize(files.read_raw_crash_files(spark, files_dir))
+        intake.move_to_main_store(store, loose if files_dir else Inputs(spark, data_dir).raw_crashes)
     main = store[tables.MAIN_STORE].read()
     return main.select("uuid", "receipt_id", "store", "submitted_at", "meta_json", "dump_bytes")
 
@@ -58,10 +64,21 @@ def load_processed_archive(
 def lookup_crashes(
     spark: SparkSession, data_dir: str, *, crash_ids: Sequence[str] = (), parts: Sequence[str] = ("metadata",)
 ) -> DataFrame:
-    """Fetch crashes by id, by default all in the job log, and say which are processed, pending or missing."""
+    """Fetch crashes by id, by default all in the job log, and say which are processed, pending or missing.
+
+    Named ids are sought, not scanned for: in a store, only their days are opened, and of those only their row groups.
+    """
     data = Inputs(spark, data_dir)
-    ids = text_column(spark, "uuid", crash_ids) if crash_ids else data.processor_jobs.select("uuid")
-    return submissions.look_up_crashes(ids, data.reports, data.raw_crashes, parts)
+    if not crash_ids:
+        return submissions.look_up_crashes(data.processor_jobs.select("uuid"), data.reports, data.raw_crashes, parts)
+
+    def sought(spec: TableSpec, uuids: DataFrame) -> DataFrame:
+        table = Store(spark, data_dir)[spec]
+        return seek(table.read_days(table.days_holding(uuids)) if table.exists() else getattr(data, spec.name), uuids)
+
+    ids = text_column(spark, "uuid", crash_ids)
+    raw = sought(tables.MAIN_STORE, ids.select(F.explode(spellings("uuid")).alias("uuid")))
+    return submissions.look_up_crashes(ids, sought(tables.REPORTS, ids), raw, parts)
 
 
 def sample_raw_crashes(

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from crashlens.functions.times import Days
 from crashlens.jobs import facts, maintenance, processing, summaries
 from crashlens.jobs.maintenance import Retention
+from crashlens.jobs.windows import refresh_windows
 from crashlens.operators.reports import with_report_date
 from crashlens.plans.actions import run_together
 from crashlens.queries import defaults
@@ -52,7 +53,7 @@ def apply_retention(
         tables.REPORTS: lambda: store[tables.REPORTS].replace(with_report_date(reports)),
         tables.RAW_USAGE: lambda: store[tables.RAW_USAGE].replace(data.raw_adu),
         tables.URL_COUNTS: lambda: facts.refresh_url_facts(store, reports, catalog),
-        tables.SIGNATURE_WINDOWS: lambda: facts.refresh_windows(store, reports, catalog, windows_as_of, look_back=None),
+        tables.SIGNATURE_WINDOWS: lambda: refresh_windows(store, reports, catalog, windows_as_of, look_back=None),
     }
     run_together(spark, *(build for spec, build in builders.items() if not store[spec].exists()))
     return maintenance.apply_retention(store, catalog, as_of, retention or Retention())

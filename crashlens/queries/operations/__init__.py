@@ -1,11 +1,14 @@
-"""Running the service: submission volume, storage sizes and the health of the processing queue."""
+"""Running the service: submission volume, storage sizes and the health of the processing queue.
 
-from datetime import datetime, timedelta
+`first_day` and `last_day` choose crashes by the day of their submission.
+"""
+
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crashlens.functions.times import floor_time
+from crashlens.functions.times import ALL_DAYS, Days, floor_time, utc_day
 from crashlens.operators import health, volume
 from crashlens.operators.sampling import SamplingPolicy
 from crashlens.operators.submissions import check_submissions, stored_crashes, valid_submissions
@@ -29,10 +32,26 @@ def _export(store: Store, name: str, rows: DataFrame) -> DataFrame:
     return rows
 
 
-def submission_stats(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
+def _crashes_on(data: Inputs, days: Days) -> DataFrame:
+    """The stored crashes submitted on some days. Of a main store, only those days are read."""
+    raw = data.laid_out("raw_crashes")
+    if "submitted_date" in raw.columns:
+        raw = raw.where(days.cover(F.col("submitted_date")))
+    crashes = stored_crashes(raw, volume.FORM_FIELDS)
+    return crashes.where(days.cover(utc_day("submitted_at")))
+
+
+def submission_stats(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    first_day: date | None = None,
+    last_day: date | None = None,
+) -> DataFrame:
     """Count submitted, plugin, hang and processed crashes per crash day and version, and write that as CSV."""
     data, store = Inputs(spark, data_dir), Store(spark, out_dir)
-    crashes = materialize(volume.describe_crashes(stored_crashes(data.raw_crashes, volume.FORM_FIELDS)))
+    crashes = materialize(volume.describe_crashes(_crashes_on(data, Days(first_day, last_day))))
     stats, _ = run_together(
         spark,
         lambda: _export(store, "submission_stats", volume.submission_stats(crashes, data.reports)),
@@ -41,13 +60,21 @@ def submission_stats(spark: SparkSession, data_dir: str, *, out_dir: str | None
     return stats
 
 
-def _payload_sizes(data: Inputs) -> DataFrame:
-    return volume.payload_sizes(stored_crashes(data.raw_crashes, volume.FORM_FIELDS), data.stack_dumps)
+def _payload_sizes(data: Inputs, days: Days = ALL_DAYS) -> DataFrame:
+    return volume.payload_sizes(_crashes_on(data, days), data.stack_dumps)
 
 
-def dump_size_trends(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
+def dump_size_trends(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    first_day: date | None = None,
+    last_day: date | None = None,
+) -> DataFrame:
     """Track count, median and total size of the payloads per crash day and version, and write that as CSV."""
-    store, sizes = Store(spark, out_dir), materialize(_payload_sizes(Inputs(spark, data_dir)))
+    data, store = Inputs(spark, data_dir), Store(spark, out_dir)
+    sizes = materialize(_payload_sizes(data, Days(first_day, last_day)))
     once_per_crash = F.when(F.col("payload") == "raw", "no crash time")
     missing = F.format_string("no %s payload", "payload")
     skipped = F.when(F.isnull("crash_date"), once_per_crash).when(F.isnull("bytes"), missing)
@@ -59,9 +86,11 @@ def dump_size_trends(spark: SparkSession, data_dir: str, *, out_dir: str | None
     return size_trends
 
 
-def dump_size_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the exact size distribution of all raw and processed payloads, for storage planning."""
-    return volume.size_distribution(_payload_sizes(Inputs(spark, data_dir)))
+def dump_size_distribution(
+    spark: SparkSession, data_dir: str, *, first_day: date | None = None, last_day: date | None = None
+) -> DataFrame:
+    """Give the exact size distribution of the raw and processed payloads, for storage planning."""
+    return volume.size_distribution(_payload_sizes(Inputs(spark, data_dir), Days(first_day, last_day)))
 
 
 def approx_dump_size_quartiles(spark: SparkSession, data_dir: str, *, rank_error: float = 0.001) -> DataFrame:

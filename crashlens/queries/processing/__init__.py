@@ -11,7 +11,6 @@ from crashlens.jobs import processing
 from crashlens.jobs.intake import read_forms
 from crashlens.operators import forms, stacks
 from crashlens.operators.submissions import form_field, stored_crashes
-from crashlens.plans.actions import latest_time
 from crashlens.plans.scratch import materialize
 from crashlens.queries import defaults
 from crashlens.sources import tables
@@ -30,16 +29,11 @@ def process_crashes(
 ) -> DataFrame:
     """Make a signed report of every stored crash and merge it into the reports; the rules default to the lookups.
 
-    With `only_new`, take just the submissions received after those of the last such run.
+    With `only_new`, take just the submissions that no earlier run has finished, however old they are.
     """
     data, store = Inputs(spark, data_dir), Store(spark, out_dir)
     rules = replace(rules, flash_builds=flash_builds(data.lookups)) if rules else load_signature_rules(data.lookups)
-    raw = data.raw_crashes
-    if only_new and (reached := store.progress("process")):
-        raw = raw.where(F.col("received_at") > reached)
-    processed = processing.process(store, raw, data.stack_dumps, rules, data.reports)
-    if only_new:
-        store.save_progress("process", latest_time(raw, "received_at"))
+    processed = processing.process(store, data.raw_crashes, data.stack_dumps, rules, data.reports, only_new)
     return processed.select(
         "uuid", "date_processed", "product", "version", "build", "client_crash_date", "uptime", "hangid",
         "process_type", "os_name", "os_version", "cpu_name", "reason", "signature", "topmost_filenames",

@@ -1,19 +1,21 @@
 """Finding and listing reports."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashlens.functions.times import Days
-from crashlens.operators import search
+from crashlens.jobs import search_index
+from crashlens.operators import search, term_index
 from crashlens.operators.reports import submitted_between, submitted_on
 from crashlens.operators.search import Criteria, PluginSearch, TextSearch
 from crashlens.plans.actions import run_together
 from crashlens.plans.scratch import materialize
 from crashlens.queries import defaults
-from crashlens.queries.daily_facts import known_duplicates
+from crashlens.queries.daily_facts import known_duplicates, narrowed
+from crashlens.sources import tables
 from crashlens.sources.exports import write_text
 from crashlens.sources.inputs import Inputs
 from crashlens.sources.store import Store
@@ -33,10 +35,57 @@ def filter_reports(
 
 
 def search_crash_text(
-    spark: SparkSession, data_dir: str, *, searches: Mapping[str, TextSearch] = defaults.TEXT_SEARCHES
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    searches: Mapping[str, TextSearch] = defaults.TEXT_SEARCHES,
+    criteria: Criteria | None = None,
+    as_of: datetime = defaults.AS_OF,
+) -> DataFrame:
+    """Search signatures and whole stack texts for words or phrases, in all reports or in those that meet criteria."""
+    data = Inputs(spark, data_dir)
+    reports = search.filter_reports(data.reports, data.product_versions, criteria, as_of)
+    return search.search_text(reports, searches).select("search_name", "uuid", "signature")
+
+
+def update_search_index(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    first_day: date | None = None,
+    last_day: date | None = None,
 ) -> DataFrame:
-    """Search signatures and whole stack texts for words or phrases, all in one scan."""
-    return search.search_text(Inputs(spark, data_dir).reports, searches).select("search_name", "uuid", "signature")
+    """Index the terms of some days' signatures and stack texts, and tell what each term finds per product version."""
+    store = Store(spark, out_dir)
+    search_index.index_days(store, Inputs(spark, data_dir).reports, Days(first_day, last_day))
+    return term_index.term_statistics(store[tables.SEARCH_TERMS].read())
+
+
+def search_indexed_crashes(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    index_dir: str | None = None,
+    terms: Sequence[str] = defaults.INDEXED_TERMS,
+    fields: Sequence[str] = term_index.FIELDS,
+    first_day: date | None = None,
+    last_day: date | None = None,
+    products: Sequence[str] = (),
+    versions: Sequence[str] = (),
+) -> DataFrame:
+    """Find the reports with any of some terms in the index that `update_search_index` keeps, reading no stack text.
+
+    Days without an index are skipped. Without `index_dir`, the days are first indexed in a scratch folder.
+    """
+    store, days = Store(spark, index_dir), Days(first_day, last_day)
+    if not index_dir:
+        search_index.index_days(store, Inputs(spark, data_dir).reports, days)
+    lists, reports = (
+        narrowed(store.require(spec, days), product=products, version=versions)
+        for spec in (tables.SEARCH_TERMS, tables.SEARCHABLE_REPORTS)
+    )
+    return term_index.find_reports(lists, reports, terms, fields)
 
 
 def search_signatures(

@@ -9,9 +9,11 @@ from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crashlens.functions.times import DAY, Days, as_utc
-from crashlens.jobs.facts import settled_windows
+from crashlens.functions.times import Days, as_utc, joined_ranges
+from crashlens.jobs import service, spikes
+from crashlens.jobs.windows import settled_windows
 from crashlens.operators import bugs, correlations, sheets, trends
+from crashlens.operators.spikes import SpikeRule
 from crashlens.plans.actions import run_together
 from crashlens.plans.scratch import materialize
 from crashlens.queries import defaults
@@ -19,14 +21,15 @@ from crashlens.queries.correlations import item_counts
 from crashlens.queries.daily_facts import DailyFacts, known_duplicates, narrowed
 from crashlens.sources import tables
 from crashlens.sources.inputs import Inputs
+from crashlens.sources.rules import load_signature_rules
 from crashlens.sources.store import Store
 
 
 def trend_table(facts: DailyFacts, end: date, period_days: int = 7, size: int = 100) -> DataFrame:
     """The trends with their platform counts, for the entry points that build on them."""
     period_ends = trends.latest_available(facts.version_days(Days(last=end)), end)
-    days = Days(min(period_ends.values(), default=end) - 2 * period_days * DAY, end)
-    return trends.top_crasher_trends(facts.signature_counts(days), period_ends, period_days, size)
+    periods = joined_ranges(Days.ending(last, 2 * max(period_days, 1)) for last in period_ends.values())
+    return trends.top_crasher_trends(facts.signature_counts_within(periods), period_ends, period_days, size)
 
 
 def top_crasher_trends(
@@ -137,3 +140,32 @@ def triage_top_crashers(
     )
     links = bugs.bug_links(data.bug_feed, reports)
     return sheets.triage_sheet(top, period_days, catalog, repeats, links, correlations.suspect_items(module_counts))
+
+
+def submissions_to_top_crashers(
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, end: date = defaults.LAST_DAY
+) -> DataFrame:
+    """The whole service: process waiting submissions, update the daily facts and publish each version's top crashers.
+
+    A later run takes only the submissions that are not processed yet, and recounts only the days that they change.
+    """
+    data, store = Inputs(spark, data_dir), Store(spark, out_dir)
+    service.run_service(store, data, load_signature_rules(data.lookups), end)
+    return store[tables.TOP_CRASHER_LISTS].read()
+
+
+def detect_signature_spikes(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    facts_dir: str | None = None,
+    out_dir: str | None = None,
+    first_day: date | None = None,
+    last_day: date | None = None,
+    baseline_days: int = SpikeRule.baseline_days,
+    least_count: int = SpikeRule.least_count,
+    factor: float = SpikeRule.factor,
+) -> DataFrame:
+    """Hold each signature's daily share of a product's crashes against the days before; store an alert per spike."""
+    facts, rule = DailyFacts(spark, data_dir, facts_dir), SpikeRule(baseline_days, least_count, factor)
+    return spikes.watch(Store(spark, out_dir), facts.signature_counts, facts.catalog, Days(first_day, last_day), rule)

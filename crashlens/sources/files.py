@@ -5,53 +5,34 @@ from pyspark.sql import functions as F
 
 from crashlens.functions.text import empty_to_null, null_to_empty
 from crashlens.plans.ranking import best_per_key
+from crashlens.sources.trees import open_tree
 
 # A correlation report lies in product=P/version=V/report=R/, or is named 20240401_P_V-R.txt, perhaps with .gz.
 _REPORT_FOLDER = "/product=([^/]*)/version=([^/]*)/report=([^/]*)/[^/]*$"
 _REPORT_FILE = r"/[0-9]{8}_([^/_]+)_([^/]+)-((?:interesting|core)-[a-z-]+)\.txt(?:\.gz)?$"
 
 
-def _listed_paths(files: DataFrame) -> DataFrame:
-    """The paths in the file index that Spark has built for a reader, as a table. They never leave the JVM."""
-    spark = files.sparkSession
-    paths = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(files._jdf.inputFiles())
-    listed = spark._jsparkSession.createDataset(paths, spark._jvm.org.apache.spark.sql.Encoders.STRING())
-    return DataFrame(listed.toDF(), spark).toDF("path")
-
-
-def _read_files(spark: SparkSession, folder: str, names: str) -> DataFrame:
-    """`path`, `modificationTime`, `length` and `content` of the matching files in a folder tree.
-
-    Spark lists empty files but reads no row for them. They are damage worth reporting, so they are added back.
-    """
-    files = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=names).load(str(folder))
-    plain_path = F.regexp_replace("path", "^file:/+", "file:/")
-    filled = files.withColumn("path", F.col("_metadata.file_path")).withColumn("path", plain_path)
-    listed = _listed_paths(files).withColumn("path", plain_path)
-    empty = listed.join(filled, "path", "left_anti").withColumns(
-        {"modificationTime": F.current_timestamp(), "length": F.lit(0), "content": F.lit(b"")}
-    )
-    return filled.unionByName(empty)
-
-
 def read_raw_crash_files(spark: SparkSession, folder: str, store: str = "primary") -> DataFrame:
-    """Pair each ID.json in a folder tree with its ID.dump, which may be missing."""
-    crash_id = F.regexp_extract("path", r"([^/]*)\.[a-z]+$", 1).alias("uuid")
-    forms = _read_files(spark, folder, "*.json").select(
+    """Pair each ID.json in a folder tree with its longest ID.dump, which may be missing. Only paths are shuffled."""
+    tree = open_tree(spark, folder, ".json", ".dump")
+    files = tree.files().withColumn("uuid", F.regexp_extract("path", r"([^/]*)\.[a-z]+$", 1))
+    dumps = best_per_key(files.where(F.col("path").endswith(".dump")), ["uuid"], [F.desc("length"), "path"])
+    forms = files.where(F.col("path").endswith(".json"))
+    pairs = forms.join(dumps.selectExpr("uuid", "path AS dump_path"), "uuid", "left")
+    return tree.with_contents(pairs, form="path", dump="dump_path").select(
         F.xxhash64("path").alias("receipt_id"),
-        crash_id,
+        "uuid",
         F.lit(store).alias("store"),
-        F.col("modificationTime").alias("received_at"),
-        F.col("content").cast("string").alias("meta_json"),
+        F.col("modified").alias("received_at"),
+        F.col("form").cast("string").alias("meta_json"),
+        "dump",
     )
-    dumps = _read_files(spark, folder, "*.dump").select(crash_id, "length", "path", F.col("content").alias("dump"))
-    longest = best_per_key(dumps, ["uuid"], [F.desc("length"), "path"])
-    return forms.join(longest, "uuid", "left").select(*forms.columns, "dump")
 
 
 def read_processed_files(spark: SparkSession, folder: str) -> DataFrame:
     """The .json and .jsonz documents in a folder tree."""
-    return _read_files(spark, folder, "*.{json,jsonz}").selectExpr("path AS file_path", "content AS body")
+    tree = open_tree(spark, folder, ".json", ".jsonz")
+    return tree.with_contents(tree.files().selectExpr("path AS file_path"), body="file_path")
 
 
 def read_bug_csv(spark: SparkSession, path: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Looking at folders through Spark's file systems, so that HDFS, object stores and local disks behave alike."""
 
+import json
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -17,12 +18,25 @@ def exists(spark: SparkSession, location: str) -> bool:
     return filesystem.exists(path)
 
 
-def read_text(spark: SparkSession, location: str) -> str:
-    """The content of a small file."""
+def read_note(spark: SparkSession, location: str) -> dict[str, Any]:
+    """The JSON object in a small file. It is empty if the file is missing or its writing was cut short."""
     filesystem, path = locate(spark, location)
+    if not filesystem.exists(path):
+        return {}
     stream = filesystem.open(path)
     try:
-        return bytes(stream.readAllBytes()).decode()
+        return json.loads(bytes(stream.readAllBytes()))
+    except json.JSONDecodeError:
+        return {}
+    finally:
+        stream.close()
+
+
+def write_note(spark: SparkSession, location: str, content: dict[str, Any]) -> None:
+    filesystem, path = locate(spark, location)
+    stream = filesystem.create(path)
+    try:
+        stream.write(json.dumps(content).encode())
     finally:
         stream.close()
 

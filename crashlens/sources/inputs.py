@@ -6,6 +6,8 @@ import pyarrow
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from crashlens.sources.upkeep import MovingRows
+
 SCHEMAS = {
     "reports": """
         report_id bigint, uuid string, date_processed timestamp, started_datetime timestamp,
@@ -74,7 +76,8 @@ class Inputs:
 
     def laid_out(self, name: str) -> DataFrame:
         """A table together with the columns that its folders add, by which it can be pruned."""
-        return self.spark.read.schema(SCHEMAS[name]).parquet(table_path(self.folder, name))
+        rows = self.spark.read.schema(SCHEMAS[name]).parquet(table_path(self.folder, name))
+        return MovingRows(self.spark, self.folder, name).laid_over(rows)
 
     def as_written(self, name: str) -> DataFrame:
         """A table with the columns and types of its files, for exact copies."""

@@ -1,177 +1,23 @@
-"""The Parquet tables that jobs keep, and the few ways in which they change them.
-
-Every change can be repeated without harm. Replacements use Spark's dynamic partition overwrite, which swaps a
-day's folder only after all tasks have succeeded, so a job may read the days that it rewrites. A table must have
-one writer at a time.
-"""
+"""The folder in which jobs keep their tables, their exports and their place."""
 
 import logging
-from collections.abc import Container
-from dataclasses import dataclass
-from datetime import date, datetime
-from functools import partial
+from datetime import datetime
+from typing import Any
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from crashlens.functions.times import ALL_DAYS, Days, as_utc
-from crashlens.plans.actions import latest_time, run_together
-from crashlens.plans.joins import broadcast_if_small, join_null_safe
+from crashlens.plans.actions import latest_time
 from crashlens.plans.scratch import new_folder
-from crashlens.sources.filesystem import any_file, exists, locate, names_matching
-from crashlens.sources.inputs import no_rows, table_path
-
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-# A table without days lives in this one partition, so that it too is swapped in only once it is complete.
-_EDITION, _CURRENT = "edition", "current"
+from crashlens.sources.filesystem import exists, locate, names_matching, read_note, write_note
+from crashlens.sources.indexed_table import IndexedTable
+from crashlens.sources.inputs import table_path
+from crashlens.sources.stored_table import StoredTable, TableSpec
 
 log = logging.getLogger(__name__)
 
 
-@dataclass(frozen=True)
-class TableSpec:
-    """A stored table: its columns as DDL, those that identify a row, and the date it is laid out by."""
-
-    name: str
-    columns: str
-    key: tuple[str, ...] = ()
-    day: str | None = None
-
-
-class StoredTable:
-    """One table of a store. Rows given to it need its columns, and may have others."""
-
-    def __init__(self, spark: SparkSession, path: str, spec: TableSpec) -> None:
-        self.spark = spark
-        self.path = path
-        self.spec = spec
-        self._schema = StructType.fromDDL(spec.columns)
-        self._partition = spec.day or _EDITION
-
-    def exists(self) -> bool:
-        return bool(self._folders())
-
-    def read(self) -> DataFrame:
-        """The rows as they are now; none before the first write."""
-        if not exists(self.spark, self.path):
-            return no_rows(self.spark, self.spec.columns)
-        return self.spark.read.schema(self._schema).parquet(self.path).selectExpr(*self._schema.names)
-
-    def read_or(self, initial: DataFrame) -> DataFrame:
-        """The stored rows, or `initial` while the table has not been written."""
-        return self.read() if self.exists() else self.conform(initial)
-
-    def on_days(self, days: set[date | None]) -> Column:
-        """The condition, never null, that a row belongs to one of some days."""
-        day = F.col(self.spec.day)
-        return (day.isNotNull() & day.isin(sorted(days - {None}))) | (day.isNull() & F.lit(None in days))
-
-    def read_days(self, days: set[date | None]) -> DataFrame:
-        """The rows of some days, without opening the files of the others."""
-        return self.read().where(self.on_days(days))
-
-    def days_in(self, rows: DataFrame) -> set[date | None]:
-        return {row[0] for row in rows.select(self.spec.day).distinct().collect()}
-
-    def append(self, rows: DataFrame) -> None:
-        self._writer(rows).mode("append").parquet(self.path)
-
-    def append_new(self, rows: DataFrame, days: set[date | None] | None = None) -> None:
-        """Add the rows whose key is not stored yet. If such keys can only lie in certain `days`, say so."""
-        stored = self.read() if days is None else self.read_days(days)
-        self.append(join_null_safe(rows, stored.select(*self.spec.key), self.spec.key, "left_anti"))
-
-    def replace(self, rows: DataFrame, days: Container[date | None] = ALL_DAYS) -> None:
-        """Make `rows` the whole content of `days`. A stored day among them that gets no rows is left empty."""
-        due = (folder for day, folder in self._folders().items() if day in days)
-        # Every write names its files anew, so a folder in which an old file survives has not been replaced.
-        old_files = {folder: name for folder in due if (name := any_file(self.spark, folder))}
-        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
-        stale = (folder for folder, name in old_files.items() if exists(self.spark, f"{folder}/{name}"))
-        run_together(self.spark, *(partial(self._write_empty, folder) for folder in stale))
-
-    def upsert(self, rows: DataFrame, initial: DataFrame | None = None) -> set[date | None]:
-        """Add rows or replace those with their key. Returns the stored days that had to be rewritten for that.
-
-        New keys are appended, which leaves the files of their days alone. `rows` is read more than once and must not
-        come from this table. A table that was never written is taken to hold `initial`.
-        """
-        key, rows = self.spec.key, self.conform(rows)
-
-        def merged(stored: DataFrame) -> DataFrame:
-            return join_null_safe(stored, rows.select(*key), key, "left_anti").unionByName(rows)
-
-        if not (self.spec.day and self.exists()):
-            self.replace(merged(self.read() if initial is None else self.read_or(initial)))
-            return set()
-        days = self.days_in(join_null_safe(self.read(), rows.select(*key), key, "left_semi"))
-        # Appending comes first, so that a row which moves to another day is never missing after a failure.
-        self.append(rows.where(~self.on_days(days)))
-        if days:
-            self.replace(merged(self.read()).where(self.on_days(days)), days)
-        return days
-
-    def update(self, changes: DataFrame, initial: DataFrame) -> None:
-        """Set some columns of stored rows, rewriting only their days. A table never written is taken to hold `initial`.
-
-        `changes` has the key, the day and the new values.
-        """
-        key = list(self.spec.key)
-        changed = [name for name in changes.columns if name not in (*key, self.spec.day)]
-        if self.exists():
-            days = self.days_in(changes)
-            stored = self.read_days(days)
-        else:
-            stored, days = initial, ALL_DAYS
-        patched = stored.join(changes.select(*key, F.struct(*changed).alias("_new")), key, "left").withColumns(
-            {name: F.when(F.isnull("_new"), F.col(name)).otherwise(F.col("_new")[name]) for name in changed}
-        )
-        self.replace(patched, days)
-
-    def drop_rows(self, unwanted: Column, details: DataFrame | None = None) -> None:
-        """Rewrite the days that hold unwanted rows without them. Rows for which the condition is null stay.
-
-        The condition may use the columns of `details`, which is joined on its first column.
-        """
-
-        def marked(rows: DataFrame) -> DataFrame:
-            rows = rows if details is None else rows.join(broadcast_if_small(details), details.columns[0], "left")
-            return rows.withColumn("_unwanted", F.coalesce(unwanted, F.lit(False)))
-
-        everything = marked(self.read())
-        if not self.spec.day:
-            self.replace(everything.where("NOT _unwanted"))
-        elif days := self.days_in(everything.where("_unwanted")):
-            self.replace(marked(self.read_days(days)).where("NOT _unwanted"), days)
-
-    def conform(self, rows: DataFrame) -> DataFrame:
-        """Just the table's columns, in its order and types."""
-        return rows.selectExpr(*(f"cast({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in self._schema))
-
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        if any_file(self.spark, self.path):
-            raise ValueError(f"{self.path} holds data that no job of this library has laid out")
-        rows = self.conform(rows)
-        if not self.spec.day:
-            rows = rows.withColumn(_EDITION, F.lit(_CURRENT))
-        elif rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true":
-            # A small day gets one file, and a large day is split over many tasks.
-            rows = rows.hint("rebalance", self.spec.day)
-        return rows.write.partitionBy(self._partition)
-
-    def _folders(self) -> dict[date | None, str]:
-        """The table's partition folders by day. None stands for the null day, or for a table without days."""
-        folders = {}
-        for name in names_matching(self.spark, self.path, f"{self._partition}=*"):
-            value = name.partition("=")[2]
-            folders[None if value in (_NULL_PARTITION, _CURRENT) else date.fromisoformat(value)] = f"{self.path}/{name}"
-        return folders
-
-    def _write_empty(self, folder: str) -> None:
-        no_rows(self.spark, self.spec.columns).drop(self._partition).write.mode("overwrite").parquet(folder)
-
-
 class Store:
     """A folder of stored tables, exports and job records. Without `root` it is a scratch folder."""
 
@@ -180,6 +26,8 @@ class Store:
         self.root = str(root).rstrip("/") if root else new_folder(spark)
 
     def __getitem__(self, spec: TableSpec) -> StoredTable:
+        if spec.bucket:
+            return IndexedTable(self.spark, self.root, spec)
         return StoredTable(self.spark, table_path(self.root, spec.name), spec)
 
     def require(self, spec: TableSpec, days: Days = ALL_DAYS) -> DataFrame:
@@ -204,6 +52,13 @@ class Store:
             mark = self.spark.range(1, numPartitions=1).select(F.lit(as_utc(reached)).alias("reached"))
             mark.write.mode("append").parquet(self.folder(f"progress/{job}"))
 
+    def note(self, name: str) -> dict[str, Any]:
+        """What a job has noted for its next run. It is empty if there is none or its writing was cut short."""
+        return read_note(self.spark, self.folder(f"notes/{name}.json"))
+
+    def save_note(self, name: str, content: dict[str, Any]) -> None:
+        write_note(self.spark, self.folder(f"notes/{name}.json"), content)
+
     def pin_setting(self, name: str, value: str) -> None:
         """Record a setting that a table depends on at its first use, and refuse any other value afterwards."""
         filesystem, path = locate(self.spark, self.folder(f"settings/{name}/{value}"))

@@ -4,7 +4,12 @@ Those named like an input table have its columns, so a store can serve as the in
 """
 
 from crashlens.sources.inputs import SCHEMAS
-from crashlens.sources.store import TableSpec
+from crashlens.sources.stored_table import TableSpec
+
+# A crash id ends in its date. Bucketed by that, a batch reads the index entries of its own few days.
+_BY_CRASH_ID = {"key": ("uuid",), "sought_by": "uuid", "bucket": "pmod(xxhash64(right(uuid, 6)), 1024)"}
+# Only a few versions are in use at any time.
+_BY_VERSION = "pmod(product_version_id, 1024)"
 
 # Intake
 
@@ -18,11 +23,13 @@ SUBMISSIONS = TableSpec(
 MAIN_STORE = TableSpec(
     "raw_crashes",
     f"{SCHEMAS['raw_crashes']}, submitted_at timestamp, dump_bytes bigint, submitted_date date",
-    key=("uuid",),
     day="submitted_date",
+    **_BY_CRASH_ID,
 )
 QUARANTINE = TableSpec("quarantine", f"{SCHEMAS['raw_crashes']}, problem string", key=("receipt_id",))
-STACK_DUMPS = TableSpec("stack_dumps", f"{SCHEMAS['stack_dumps']}, id_date date", key=("uuid",), day="id_date")
+STACK_DUMPS = TableSpec(
+    "stack_dumps", f"{SCHEMAS['stack_dumps']}, id_date date", key=("uuid",), day="id_date", sought_by="uuid"
+)
 ARCHIVED_REPORTS = TableSpec(
     "archived_reports",
     """file_path string, uuid string, date_processed timestamp, product string, version string, build string,
@@ -35,13 +42,37 @@ QUARANTINED_FILES = TableSpec("quarantined_files", f"{SCHEMAS['processed_files']
 
 # Reports and their parts
 
-REPORTS = TableSpec("reports", f"{SCHEMAS['reports']}, report_date date", key=("uuid",), day="report_date")
+REPORTS = TableSpec("reports", f"{SCHEMAS['reports']}, report_date date", day="report_date", **_BY_CRASH_ID)
 # One row per report that this store has processed, with the copy that it was made from.
 REPORT_FRAMES = TableSpec(
     "report_frames",
     "uuid string, frame_names array<string>, store string, receipt_id bigint, report_date date",
-    key=("uuid",),
     day="report_date",
+    **_BY_CRASH_ID,
+)
+PROCESSED_RECEIPTS = TableSpec(
+    "processed_receipts", "receipt_id bigint, received_date date", key=("receipt_id",), day="received_date"
+)
+# Every copy that was once the best of its crash, with the identity of its report if it gave one.
+CHOSEN_COPIES = TableSpec(
+    "chosen_copies",
+    "uuid string, store string, receipt_id bigint, report_id bigint, replaces_report boolean, id_date date",
+    key=("uuid", "receipt_id"),
+    day="id_date",
+)
+SEARCHABLE_REPORTS = TableSpec(
+    "searchable_reports",
+    """report_id bigint, uuid string, date_processed timestamp, product string, version string, signature string,
+    report_date date""",
+    day="report_date",
+    **_BY_CRASH_ID,
+)
+SEARCH_TERMS = TableSpec(
+    "search_terms",
+    """field_name string, term string, product string, version string, report_ids array<bigint>, latest_at timestamp,
+    latest_uuid string, report_date date""",
+    day="report_date",
+    sought_by="term",
 )
 PLUGINS = TableSpec(
     "plugins", "plugin_id bigint, plugin_filename string, plugin_name string", key=("plugin_filename", "plugin_name")
@@ -74,6 +105,8 @@ CRASH_DETAILS = TableSpec(
     report_date date""",
     key=("report_id",),
     day="report_date",
+    sought_by="uuid",
+    bucket="pmod(shiftright(report_id, 22), 1024)",
 )
 
 # Catalog and dimensions
@@ -140,6 +173,22 @@ SIGNATURE_WINDOWS = TableSpec(
     key=("window_end", "product_version_id", "signature", "os_name", "os_version"),
     day="report_date",
 )
+# Stored windows that may lack a report.
+DIRTY_WINDOWS = TableSpec("dirty_windows", "window_end timestamp", key=("window_end",))
+# The part of the daily signature counts that comes from reports which this store has processed.
+FRESH_SIGNATURE_COUNTS = TableSpec("fresh_signature_counts", SIGNATURE_COUNTS.columns, day="report_date")
+TOP_CRASHER_LISTS = TableSpec(
+    "top_crasher_lists",
+    """product_version_id bigint, signature string, period_end date, crash_count bigint, current_rank int,
+    previous_rank int, trend string, fresh_count bigint""",
+)
+SPIKE_ALERTS = TableSpec(
+    "spike_alerts",
+    """product_name string, signature string, report_date date, crash_count bigint, expected_count double,
+    spike_start date""",
+    key=("product_name", "signature", "spike_start"),
+    day="spike_start",
+)
 _URL_FACT_COLUMNS = """report_date date, product_version_id bigint, os_name string, os_version string, url string,
     url_domain string, signature string, crash_count bigint"""
 URL_COUNTS = TableSpec("url_counts", _URL_FACT_COLUMNS, day="report_date")
@@ -172,17 +221,22 @@ BUILD_SIGHTINGS = TableSpec(
     "signature string, product_version_id bigint, os_name string, build string, first_report timestamp, week date",
     key=("signature", "product_version_id", "os_name", "build"),
     day="week",
+    bucket=_BY_VERSION,
 )
 FIRST_BUILDS = TableSpec(
     "signature_first_builds",
     """signature string, product_version_id bigint, os_name string, first_report timestamp, first_build bigint,
-    build_count bigint""",
+    build_count bigint, week date""",
+    key=("signature", "product_version_id", "os_name"),
+    day="week",
+    bucket=_BY_VERSION,
 )
 VERSION_SIGHTINGS = TableSpec(
     "signature_versions",
     "signature string, product_version_id bigint, first_report timestamp, first_build bigint, week date",
     key=("signature", "product_version_id"),
     day="week",
+    bucket=_BY_VERSION,
 )
 SIGNATURE_CATALOG = TableSpec(
     "signature_catalog",
@@ -203,8 +257,17 @@ CAMPAIGNS = TableSpec(
     subject string, template string""",
     key=("campaign_id",),
 )
+# A link's status is its recorded `outcome`, or else the `status_before` with which it was made.
 CAMPAIGN_LINKS = TableSpec(
-    "campaign_links", "campaign_id bigint, email string, status string", key=("campaign_id", "email")
+    "campaign_links",
+    "campaign_id bigint, contact_id bigint, email string, status string, status_before string, outcome string",
+    key=("campaign_id", "email"),
+)
+CAMPAIGN_COUNTS = TableSpec("campaign_counts", "campaign_id bigint, email_count bigint", key=("campaign_id",))
+REJECTED_OUTCOMES = TableSpec(
+    "rejected_outcomes",
+    "campaign_id bigint, contact_id bigint, status string, reason string",
+    key=("campaign_id", "contact_id", "status"),
 )
 OUTBOX = TableSpec(
     "outbox", "campaign_id bigint, email string, subject string, message string", key=("campaign_id", "email")
@@ -225,11 +288,22 @@ LIVE_CRASHES = TableSpec(
     key=("uuid",),
     day="id_date",
 )
-COUNTED_RECEIPTS = TableSpec(
-    "counted_receipts",
-    "receipt_id bigint, batch_id bigint, submitted_date date",
-    key=("receipt_id",),
-    day="submitted_date",
+# The copies that have beaten another one, whose row may still lie among the live crashes.
+WINNING_COPIES = TableSpec("winning_copies", "uuid string, store string, receipt_id bigint, id_date date")
+HANG_HALVES = TableSpec(
+    "hang_halves",
+    "uuid string, hangid string, signature string, is_plugin boolean, date_processed timestamp, report_date date",
+    key=("uuid",),
+    day="report_date",
+    sought_by="hangid",
+)
+LATE_HALVES = TableSpec("late_halves", HANG_HALVES.columns, key=("uuid",), day="report_date")
+HANG_PAIRS = TableSpec(
+    "hang_pairs",
+    """browser_uuid string, plugin_uuid string, hangid string, browser_signature string, plugin_signature string,
+    gap_seconds double, report_date date""",
+    key=("browser_uuid", "plugin_uuid"),
+    day="report_date",
 )
 MINUTE_COUNTERS = TableSpec(
     "minute_counters",

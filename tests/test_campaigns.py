@@ -9,8 +9,11 @@ from crashlens.queries import campaigns
 from crashlens.queries.defaults import CAMPAIGN
 from crashlens.queries.statements import load_statements
 from crashlens.sources import tables
+from crashlens.sources.inputs import table_path
+from crashlens.sources.stored_table import StoredTable
 from tests.comparison import assert_matches_sql, connect
-from tests.rows import crash_id, march, report, values
+from tests.faults import failing_after
+from tests.rows import crash_id, march, report, table, values
 
 
 @pytest.mark.parametrize("data", ["medium_dir", "awkward_dir"])
@@ -58,6 +61,30 @@ def test_people_are_told_once_and_opt_outs_never(spark, inputs, store):
     ]
 
 
+def test_outcomes_in_pieces_in_any_order_or_twice_count_once(spark, inputs, store):
+    hits = [report(number, email=f"{number}@x.example", signature=CAMPAIGN.signature) for number in (1, 2, 3)]
+    campaigns.create_email_campaign(spark, inputs(reports=hits), out_dir=store.root)
+    other = table(spark, tables.CAMPAIGN_LINKS.columns, [(7, 1, "1@x.example", "failed", "failed", None)])
+    store[tables.CAMPAIGN_LINKS].append(other)
+
+    def record(*outcomes):
+        folder, rows = inputs(), [(CAMPAIGN.id, *outcome) for outcome in outcomes]
+        reported = table(spark, "campaign_id bigint, contact_id bigint, status string", rows)
+        reported.write.parquet(table_path(folder, "delivery_outcomes"))
+        return values(campaigns.record_delivery_outcomes(spark, folder, out_dir=store.root))
+
+    with failing_after(StoredTable, "replace"):
+        record((1, "sent"), (9, "sent"))
+    assert record((1, "failed: full"), (2, "failed: full"), (2, "failed: full"), (3, None), (9, "sent")) == [
+        (7, 1, "failed", "failed", 1),
+        (CAMPAIGN.id, 1, "ready", "sent", 2),
+        (CAMPAIGN.id, 2, "ready", "failed: full", 2),
+        (CAMPAIGN.id, 3, "ready", "ready", 2),
+    ]
+    rejected = values(store[tables.REJECTED_OUTCOMES].read(), "contact_id", "reason")
+    assert rejected == [(3, "no status"), (9, "unknown link")]
+
+
 @pytest.mark.parametrize(
     "change", [{"versions": ()}, {"signature": ""}, {"first_day": date(2025, 1, 1)}, {"template": "Dear *|NAME|*"}]
 )

@@ -10,9 +10,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from crashlens.operators.sampling import SamplingPolicy, SamplingRule
-from crashlens.queries import intake
-from crashlens.sources import tables
+from crashlens.queries import intake, processing
+from crashlens.sources import tables, trees
+from crashlens.sources.files import read_raw_crash_files
 from crashlens.sources.inputs import Inputs, table_path
+from tests.faults import unreadable
 from tests.rows import crash_id, march, report, submission, values
 
 A, B, C = (crash_id(number) for number in (1, 2, 3))
@@ -81,6 +83,26 @@ def test_a_form_cannot_fake_its_own_end(spark, inputs):
     assert intake.move_raw_crashes(spark, inputs(raw_crashes=[forged])).isEmpty()
 
 
+@pytest.fixture(params=["executors", "hadoop"])
+def either_tree(request, monkeypatch):
+    if request.param == "hadoop":
+        monkeypatch.setattr(trees, "ARROW_SCHEMES", ())
+
+
+def test_a_tree_is_listed_without_sparks_file_index_and_dumps_are_not_shuffled(spark, tmp_path):
+    for number in range(60):
+        folder = tmp_path.joinpath(*f"{number:b}")
+        folder.mkdir(parents=True, exist_ok=True)
+        for name in (f"{crash_id(number)}.json", f"{crash_id(number)}.dump", ".hidden.json"):
+            (folder / name).write_bytes(b"x" * number)
+    raw = read_raw_crash_files(spark, str(tmp_path))
+    assert values(raw, "uuid", "dump") == [(crash_id(number), b"x" * number) for number in range(60)]
+    assert all(file.endswith(".parquet") for file in raw.inputFiles())
+    plan = raw._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("MapInArrow") < plan.index("Exchange")
+
+
+@pytest.mark.usefixtures("either_tree")
 def test_forms_and_dumps_in_a_folder_are_paired_by_id(spark, tmp_path):
     (tmp_path / "deep").mkdir()
     for name, content in {
@@ -163,6 +185,7 @@ def test_the_archive_is_read_as_plain_python_reads_it(spark, inputs, store, medi
     assert store[tables.QUARANTINED_FILES].read().count() == len(files) - statuses["ok"]
 
 
+@pytest.mark.usefixtures("either_tree")
 def test_the_archive_is_read_from_a_folder_tree(spark, tmp_path):
     (tmp_path / "day 1+%").mkdir()
     for name, body in {**ODD_FILES, "README": b"not a document"}.items():
@@ -184,6 +207,15 @@ def test_a_lookup_fetches_the_chosen_parts(spark, inputs):
         intake.lookup_crashes(spark, folder, parts=["everything"])
 
 
+def test_a_lookup_in_a_store_opens_only_the_days_of_its_ids(spark, inputs, store):
+    folder = inputs(raw_crashes=[submission(1, A, submitted_timestamp="2024-03-20T00:00:00"), submission(2, B)])
+    intake.move_raw_crashes(spark, folder, out_dir=store.root)
+    processing.process_crashes(spark, folder, out_dir=store.root)
+    with unreadable(*(f"{store[spec].path}/{spec.day}=2024-03-12" for spec in (tables.MAIN_STORE, tables.REPORTS))):
+        found = intake.lookup_crashes(spark, store.root, crash_ids=[A, C], parts=["dump"])
+        assert values(found, "uuid", "status", "dump") == [(A, "processed", b"DUMP"), (C, "missing", None)]
+
+
 def test_copies_do_not_raise_the_chance_of_being_sampled(spark, inputs, store):
     copied = [submission(1000 + copy, crash_id(copy % 200)) for copy in range(2000)]
     folder = inputs(raw_crashes=copied + [submission(number, crash_id(number)) for number in range(400)])

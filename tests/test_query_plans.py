@@ -8,12 +8,15 @@ import pytest
 from crashlens.functions.times import Days
 from crashlens.operators import duplicates
 from crashlens.operators.reports import submitted_on, with_report_date
+from crashlens.operators.search import Criteria
 from crashlens.plans.joins import BROADCAST_SETTING, broadcast_if_small
-from crashlens.queries import catalog, facts, intake, linkage, operations, processing, search, trends
+from crashlens.queries import catalog, correlations, facts, intake, linkage, operations, processing, search, trends
 from crashlens.session import overridden
 from crashlens.sources import tables
 from crashlens.sources.inputs import Inputs
-from tests.rows import march, report, version
+from tests.comparison import assert_same_rows
+from tests.faults import unreadable
+from tests.rows import crash_id, march, report, submission, values, version
 
 
 @pytest.fixture
@@ -105,7 +108,7 @@ def test_a_day_range_reaches_the_scan_and_prunes_a_stored_table(spark, small_dir
 def test_the_trends_count_only_their_two_periods(spark, inputs, plan_of):
     folder = inputs(reports=[report(1, march(1)), report(2, march(30))], product_versions=[version(1)])
     plan = plan_of(trends.top_crasher_trends(spark, folder))
-    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(date_processed,2024-03-1[56]", plan)
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(date_processed,2024-03-1[67]", plan)
     assert plan.index("IN (0,1)") < plan.index("partial_count")
 
 
@@ -126,3 +129,31 @@ def test_a_chosen_product_version_or_signature_reaches_the_scan(spark, small_dir
     }
     for pushed, rows in narrowed.items():
         assert pushed in plan_of(rows)
+
+
+def test_a_retired_version_does_not_widen_the_scan_of_the_trends(spark, inputs, plan_of):
+    rows = [report(1, march(2), version="1.0"), report(2, march(30))]
+    folder = inputs(reports=rows, product_versions=[version(1), version(2, name="1.0")])
+    plan = plan_of(trends.top_crasher_trends(spark, folder))
+    assert re.search(r"PushedFilters: .*Or\(And\(.*LessThanOrEqual\(date_processed,2024-03-0[23]", plan)
+
+
+def test_criteria_and_days_of_text_searches_and_analyses_reach_the_scan(spark, small_dir, store, plan_of):
+    criteria, day = Criteria(march(12), products=["Pipwren"]), date(2024, 3, 12)
+    assert "EqualTo(product,Pipwren)" in plan_of(search.search_crash_text(spark, small_dir, criteria=criteria))
+    assert "GreaterThanOrEqual(date_processed" in plan_of(correlations.module_adoption(spark, small_dir, first_day=day))
+    intake.move_raw_crashes(spark, small_dir, out_dir=store.root)
+    Inputs(spark, small_dir).stack_dumps.write.parquet(store[tables.STACK_DUMPS].path)
+    with unreadable(f"{store[tables.MAIN_STORE].path}/submitted_date=2024-03-31"):
+        pruned = operations.dump_size_distribution(spark, store.root, last_day=date(2024, 3, 30))
+        assert_same_rows(pruned, operations.dump_size_distribution(spark, small_dir, last_day=date(2024, 3, 30)))
+
+
+def test_named_crash_ids_reach_both_scans_in_both_spellings(spark, inputs, plan_of):
+    wanted = crash_id(1)
+    folder = inputs(reports=[report(1)], raw_crashes=[submission(1, f"bp-{wanted}")])
+    found = intake.lookup_crashes(spark, folder, crash_ids=[wanted])
+    plan = plan_of(found)
+    assert f"In(uuid, [{wanted},bp-{wanted}])" in plan
+    assert f"EqualTo(uuid,{wanted})" in plan
+    assert values(found, "status", "store") == [("processed", "primary")]

@@ -1,15 +1,18 @@
 from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from crashlens.functions.times import Days
-from crashlens.sources.store import TableSpec
+from crashlens.sources.stored_table import StoredTable, TableSpec
+from crashlens.sources.upkeep import MovingRows
+from tests.faults import failing_after, unreadable
 from tests.rows import march, table, values
 
 COLUMNS = "id int, text string, day date"
-BY_DAY = TableSpec("by_day", COLUMNS, key=("id",), day="day")
+BY_DAY = TableSpec("by_day", COLUMNS, key=("id",), day="day", sought_by="id", bucket="pmod(hash(id), 4)")
 WHOLE = TableSpec("whole", COLUMNS, key=("id",))
 MON, TUE, WED = (date(2024, 3, day) for day in (4, 5, 6))
 ROWS = [(1, "a", MON), (2, "b", TUE), (3, "c", WED), (None, "d", None)]
@@ -79,6 +82,52 @@ def test_a_table_that_the_store_did_not_lay_out_is_never_written_to(spark, store
     assert values(spark.read.parquet(store[BY_DAY].path)) == ROWS
 
 
+def test_keyed_writes_open_only_the_days_that_hold_their_keys(spark, filled):
+    stored = filled(BY_DAY)
+    with unreadable(f"{stored.path}/day={TUE}", f"{stored.path}/day={WED}"):
+        assert stored.upsert(table(spark, COLUMNS, [(1, "changed", MON), (4, "new", WED)])) == {MON}
+        stored.append_new(table(spark, COLUMNS, [(1, "again", TUE), (5, "newer", TUE)]))
+    assert values(stored.read(), "text") == ["b", "c", "changed", "d", "new", "newer"]
+    assert stored.days_holding(table(spark, "id int", [(4,), (6,), (None,)])) == {WED, None}
+
+
+@pytest.mark.parametrize("step", [(MovingRows, "begin"), (StoredTable, "replace"), (StoredTable, "append")], ids=str)
+def test_after_a_failed_upsert_each_key_is_there_once_and_the_next_write_finishes_it(spark, filled, step):
+    stored, swapped = filled(BY_DAY), [(1, "moved", TUE), (2, "moved", MON)]
+    stored.mark_followed("counts")
+    with failing_after(*step):
+        stored.upsert(table(spark, COLUMNS, swapped))
+    assert values(stored.read()) == [*swapped, *ROWS[2:]]
+    assert values(stored.read_days({TUE})) == swapped[:1]
+    assert spark.read.parquet(stored.path).groupBy("id").count().where("count > 1").isEmpty()
+
+    stored.upsert(table(spark, COLUMNS, []), removed=table(spark, "id int", [(None,)]))
+    assert values(spark.read.parquet(stored.path)) == [*swapped, ROWS[2]]
+    assert stored.changed_days("counts") == {MON, TUE, None}
+
+
+def test_a_table_without_an_index_gets_one_and_a_cut_off_note_counts_as_none(spark, store):
+    StoredTable(spark, store[BY_DAY].path, BY_DAY).replace(table(spark, COLUMNS, ROWS))
+    store[BY_DAY].upsert(table(spark, COLUMNS, [(2, "changed", TUE)]))
+    assert values(store[BY_DAY].read(), "text") == ["a", "c", "changed", "d"]
+    Path(store.folder("notes")).mkdir()
+    Path(store.folder("notes/job.json")).write_text('{"highest": 12')
+    assert store.note("job") == {}
+
+
+def test_a_sought_value_skips_the_other_row_groups_and_pages(spark, store):
+    store[BY_DAY].replace(spark.range(0, 500_000, 2).selectExpr("id", "'' AS text", f"DATE '{MON}' AS day"))
+
+    def rows_scanned(number):
+        found = store[BY_DAY].read().where(F.col("id") == number)
+        found.collect()
+        scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+        return scan.metrics().apply("numOutputRows").value()
+
+    assert 0 < rows_scanned(250_000) <= 20_000
+    assert rows_scanned(250_001) == 0
+
+
 def test_progress_only_moves_forward(store):
     assert store.progress("job") is None
     for reached in (march(10, 2, 30, micros=7), march(5), None):
