@@ -23,7 +23,7 @@ from crashlens.sources.filesystem import exists
 from crashlens.sources.inputs import Inputs
 from crashlens.sources.rules import load_signature_rules
 from crashlens.sources.store import Store
-from crashlens.streaming import reports, submissions
+from crashlens.streaming import hangs, reports, submissions
 from crashlens.streaming.feed import Feed, replay
 
 DELIVERIES = 3
@@ -132,12 +132,12 @@ def stream_hang_pairs(
     *,
     out_dir: str | None = None,
     deliveries: int = DELIVERIES,
-    salts: int = reports.HANG_SALTS,
+    salts: int = hangs.SALTS,
 ) -> DataFrame:
-    """Bring the browser and plugin halves of each hang together as they arrive, a hot hang in `salts` tasks."""
+    """Bring the browser and plugin halves of each hang together as they arrive; `salts` splits both sides."""
     data, store, feed = _prepare(spark, data_dir, out_dir, "hang_pairs", "reports")
-    _replay_reports(data, reports.HANG_COLUMNS, feed, reports.pair_hangs(feed, store, salts=salts), deliveries)
-    return reports.paired_hangs(store)
+    _replay_reports(data, hangs.COLUMNS, feed, hangs.pair_hangs(feed, store, salts=salts), deliveries)
+    return hangs.paired_hangs(store)
 
 
 def stream_new_signatures(

@@ -1,5 +1,5 @@
 """Structured Streaming jobs over folders of arriving Parquet files.
 
-Each job returns its configured writers, so the caller picks the trigger: `writer.start()` runs one continuously, and
+Each job returns its configured writers, so the caller picks the trigger: `feed.start` runs one continuously, and
 `feed.catch_up` runs it over what has arrived. Checkpoints lie in the job's store.
 """

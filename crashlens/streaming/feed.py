@@ -1,37 +1,54 @@
 """A folder of arriving files, the clock that closes its windows, and replaying a table through it."""
 
-import json
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from crashlens.functions.times import EPOCH, as_utc
+from crashlens.functions.times import DAY, EPOCH, as_utc, seconds_between
+from crashlens.plans.actions import latest_time, run_together
 from crashlens.plans.projection import union_all
 from crashlens.session import overridden
-from crashlens.sources.filesystem import locate, read_text
+from crashlens.sources.filesystem import locate
 from crashlens.sources.inputs import SCHEMAS
-from crashlens.sources.store import Store
+
+BATCH_BYTES = 2**30
+CLOCK = "feed_clock"
+# State lies on the executors' disks behind a cache of bounded size, and a batch saves only what it has changed.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+}
 
 _PAYLOADS = {"dump", "meta_json"}
 
 
+def _credible_completion() -> Column:
+    """When a report was completed, unless that is far from its submission. One wrong time must not close windows."""
+    is_near = seconds_between("date_processed", "completed_datetime") <= DAY.total_seconds()
+    return F.when(is_near, F.col("completed_datetime")).alias(CLOCK)
+
+
 class Feed:
     """Rows of an input table that arrive as Parquet files in `folder`/rows.
 
-    A batch takes all files that have arrived, since the files of one delivery need not be in order among themselves.
+    A batch takes the oldest files up to `batch_bytes`, so a backlog is worked off in bounded steps. The files of one
+    delivery need not be in order among themselves, so they leave the feed's clock alone, and a tick that queues up
+    behind them moves it. A file that somebody else puts into the folder is a delivery of its own.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, table: str) -> None:
-        self.spark = spark
-        self._schema = SCHEMAS[table]
-        self._rows, self._clock = f"{folder}/rows", f"{folder}/clock"
-        for location in (self._rows, self._clock):
-            filesystem, path = locate(spark, location)
-            filesystem.mkdirs(path)
+    def __init__(self, spark: SparkSession, folder: str, table: str, batch_bytes: int = BATCH_BYTES) -> None:
+        self.spark, self._folder = spark, f"{folder}/rows"
+        filesystem, path = locate(spark, self._folder)
+        filesystem.mkdirs(path)
+        reader = spark.readStream.schema(f"{SCHEMAS[table]}, {CLOCK} timestamp")
+        self._files = reader.option("maxBytesPerTrigger", batch_bytes).parquet(self._folder)
 
     def deliver(self, rows: DataFrame) -> None:
         """Add files to the feed; columns that they lack read as null.
@@ -39,49 +56,45 @@ class Feed:
         Payloads are costly to parse, so they come in short row groups, which spread even few files over all cores.
         """
         options = {"parquet.block.row.count.limit": 2_000} if _PAYLOADS & set(rows.columns) else {}
-        rows.write.mode("append").options(**options).parquet(self._rows)
+        writer = rows.withColumn(CLOCK, F.lit(EPOCH)).write.mode("append").options(**options)
+        _, reached = run_together(
+            self.spark,
+            lambda: writer.parquet(self._folder),
+            lambda: "completed_datetime" in rows.columns and latest_time(rows.select(_credible_completion()), CLOCK),
+        )
+        if reached:
+            self.advance_clock(reached)
 
     def advance_clock(self, moment: datetime) -> None:
         """Declare that every report completed before `moment` has arrived, so that an idle feed's windows close."""
-        tick = self.spark.range(1, numPartitions=1).select(F.lit(as_utc(moment)).alias("completed_datetime"))
-        tick.write.mode("append").parquet(self._clock)
+        if as_utc(moment) > EPOCH:
+            tick = self.spark.range(1, numPartitions=1).select(F.lit(as_utc(moment)).alias(CLOCK))
+            tick.write.mode("append").parquet(self._folder)
 
     def stream(self) -> DataFrame:
-        return self.spark.readStream.schema(self._schema).parquet(self._rows)
+        return self._files.where(F.isnull(CLOCK) | (F.col(CLOCK) == EPOCH)).drop(CLOCK)
+
+    def clock(self) -> DataFrame:
+        """The stream of the times up to which reports are known to have arrived."""
+        return self._files.select(F.coalesce(CLOCK, _credible_completion()).alias(CLOCK)).where(F.col(CLOCK) > EPOCH)
 
     def watermarked(self, rows: DataFrame, event_time: str, delay: timedelta) -> DataFrame:
-        """Make `event_time` the event time of a report stream, with a watermark `delay` behind the completion clock.
+        """Make `event_time` the event time of a report stream, with a watermark `delay` behind the feed's clock.
 
         Reports arrive in order of `completed_datetime`, so only that says what can still come. A watermark drawn from
         the submission times would jump ahead on one wrong timestamp and drop reports that are on time. The rows
         pass the watermark packed, which keeps later filters from being pushed below it and hiding the clock's ticks.
         """
-        ticks = self.spark.readStream.schema("completed_datetime timestamp").parquet(self._clock)
-        packed = union_all(rows.select("completed_datetime", F.struct("*").alias("row")), ticks)
-        # Spark counts a row exactly at the watermark as late; the extra second keeps the deadline itself in time.
-        timed = packed.withWatermark("completed_datetime", f"{int(delay.total_seconds()) + 1} seconds")
+        packed = union_all(rows.select(F.lit(EPOCH).alias(CLOCK), F.struct("*").alias("row")), self.clock())
+        timed = packed.withWatermark(CLOCK, f"{delay // timedelta(milliseconds=1)} milliseconds")
         unpacked = timed.select(F.inline(F.array_compact(F.array("row"))))
-        return unpacked.withMetadata(event_time, timed.schema["completed_datetime"].metadata)
-
-
-def into_batches(rows: DataFrame, store: Store, job: str, apply: Callable[[DataFrame, int], None]) -> DataStreamWriter:
-    """A writer that hands each batch to `apply`. A batch may come again after a failure, which must do no harm."""
-    return rows.writeStream.option("checkpointLocation", store.folder(f"checkpoints/{job}")).foreachBatch(apply)
-
-
-def closed_before(store: Store, job: str, batch_id: int) -> datetime:
-    """Up to when the batches before this one have closed a job's windows: the watermark in their checkpoint."""
-    if batch_id == 0:
-        return EPOCH
-    offsets = read_text(store.spark, store.folder(f"checkpoints/{job}/offsets/{batch_id - 1}"))
-    _version, metadata, *_ = offsets.splitlines()
-    return EPOCH + timedelta(milliseconds=json.loads(metadata)["batchWatermarkMs"])
+        return unpacked.withMetadata(event_time, timed.schema[CLOCK].metadata)
 
 
-def into_files(rows: DataFrame, store: Store, folder: str) -> DataStreamWriter:
-    """A writer that appends each row exactly once to a folder of the store."""
-    options = {"path": store.folder(folder), "checkpointLocation": store.folder(f"checkpoints/{folder}")}
-    return rows.writeStream.format("parquet").options(**options)
+def start(spark: SparkSession, writer: DataStreamWriter, **trigger: str | bool) -> StreamingQuery:
+    """Start a job from its checkpoint, with those `STATE_SETTINGS` that the session does not set otherwise."""
+    with overridden(spark, {name: spark.conf.get(name, None) or value for name, value in STATE_SETTINGS.items()}):
+        return writer.trigger(**trigger).start()
 
 
 def catch_up(spark: SparkSession, writers: Sequence[DataStreamWriter], flush: bool = True) -> list[StreamingQuery]:
@@ -93,7 +106,7 @@ def catch_up(spark: SparkSession, writers: Sequence[DataStreamWriter], flush: bo
     queries = []
     try:
         with overridden(spark, settings):
-            queries.extend(writer.trigger(availableNow=True).start() for writer in writers)
+            queries.extend(start(spark, writer, availableNow=True) for writer in writers)
         for query in queries:
             query.awaitTermination()
     finally:

@@ -7,6 +7,7 @@ of order, `slack` keeps the state that much longer. A report that still finds it
 
 from collections.abc import Callable
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,12 +18,14 @@ from crashlens.jobs.facts import merge_sightings
 from crashlens.operators import correlations, duplicates, facts, signatures
 from crashlens.operators.reports import with_report_date
 from crashlens.plans.actions import run_together
-from crashlens.plans.projection import union_all, with_once
+from crashlens.plans.projection import union_all
 from crashlens.plans.scratch import cached
 from crashlens.sources import tables
-from crashlens.sources.store import Store, StoredTable
-from crashlens.streaming.feed import Feed, closed_before, into_batches, into_files
+from crashlens.sources.late_reports import LateReports
+from crashlens.sources.store import Store
+from crashlens.streaming.feed import Feed
 from crashlens.streaming.recent import RecentChanges, RunningCounts
+from crashlens.streaming.sinks import append_missing, bundled, closed_before, into_batches, unbundled
 
 # The columns of a report that each job reads, beside `completed_datetime`.
 SIGHTING_COLUMNS = ("date_processed", "product", "version", "build", "os_name", "signature")
@@ -30,68 +33,66 @@ WINDOW_COLUMNS = (*SIGHTING_COLUMNS, "uuid", "os_version", "uptime", "hangid", "
 DUPLICATE_COLUMNS = (
     *duplicates.LOOK_ALIKE_COLUMNS, "uuid", "date_processed", "client_crash_date", "install_age", "uptime"
 )
-HANG_COLUMNS = ("uuid", "date_processed", "signature", "hangid", "process_type")
 CORRELATION_COLUMNS = (
     "date_processed", "product", "version", "os_name", "os_version", "signature", "reason", "addons", "dump"
 )
 
-LATE_COLUMNS = "uuid string, date_processed timestamp, completed_datetime timestamp, window_end timestamp"
-HANG_PAIRS = "hang_pairs"
-HANG_PAIR_COLUMNS = """browser_uuid string, plugin_uuid string, hangid string, browser_signature string,
-    plugin_signature string, gap_seconds double"""
-# How far apart the halves of a hang may be submitted, and how long processing one of them may take.
-HANG_SPAN_HOURS = 48
-HANG_PROCESSING_LIMIT = timedelta(days=7)
-HANG_SALTS = 4
 NO_SLACK = timedelta()
 
 
-def _completed_within(limit: timedelta, of: str) -> Column:
+def completed_within(limit: timedelta, of: str) -> Column:
     return (seconds_between(of, "completed_datetime") <= limit.total_seconds()).eqNullSafe(True)
 
 
-def _append_new(table: StoredTable, rows: DataFrame) -> None:
-    if days := table.days_in(rows):
-        table.append_new(rows, days)
+def watermark_delay(limit: timedelta, slack: timedelta) -> timedelta:
+    """Spark counts a row exactly at the watermark as late; an extra second keeps the deadline itself in time."""
+    return limit + slack + timedelta(seconds=1)
 
 
 def _is_on_time() -> Column:
-    return _completed_within(facts.SETTLING_TIME, of="window_end")
+    return completed_within(facts.SETTLING_TIME, of="window_end")
 
 
 def _closing_windows(
-    store: Store, job: str, results: DataFrame, arrivals: DataFrame, write: Callable[[DataFrame], None]
+    feed: Feed,
+    store: Store,
+    job: str,
+    members: DataFrame,
+    slack: timedelta,
+    summarize: Callable[[DataFrame], DataFrame],
+    write: Callable[[DataFrame], None],
 ) -> list[DataStreamWriter]:
-    """Hand the `results` of closed windows to `write`, and set aside the `arrivals` that no open window took.
+    """Write what `summarize` makes of each closed window, and set aside the `members` that no open window took.
 
     Both travel in one query, so that each batch knows exactly which of its rows came after the watermark.
     """
-    noted = arrivals.select(F.struct("uuid", "date_processed", "completed_datetime", "window_end").alias("arrival"))
+    delay = watermark_delay(facts.SETTLING_TIME, slack)
+    results = summarize(feed.watermarked(members.where(_is_on_time()), "window_end", delay))
+    arrivals = members.select("uuid", "date_processed", "completed_datetime", "window_end")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        missed = ~_is_on_time() | (F.col("window_end") <= closed_before(store, job, batch_id))
         with cached(batch):
-            closed, arrived = (batch.where(F.isnotnull(part)).select(f"{part}.*") for part in ("result", "arrival"))
-            late, folder = arrived.where(missed).hint("rebalance"), store.folder(f"late/{job}/{batch_id}")
-            run_together(store.spark, lambda: write(closed), lambda: late.write.parquet(folder, "overwrite"))
+            closed, arrived, ticks = unbundled(batch)
+            is_closed = F.col("window_end") <= closed_before(store, job, batch_id, ticks, delay)
+            late = arrived.where(~_is_on_time() | is_closed)
+            run_together(store.spark, lambda: write(closed), lambda: LateReports(store, job).add(late, batch_id))
 
-    return [into_batches(union_all(results.select(F.struct("*").alias("result")), noted), store, job, apply)]
+    return [into_batches(bundled(result=results, arrival=arrivals, tick=feed.clock()), store, job, apply)]
 
 
 def late_reports(store: Store, job: str = "signature_windows") -> DataFrame:
-    """The reports that missed a window of the job 'signature_windows' or 'duplicates', for a backfill."""
-    return store.spark.read.schema(LATE_COLUMNS).parquet(store.folder(f"late/{job}"), recursiveFileLookup=True)
+    """The reports that the job 'signature_windows', 'duplicates' or 'hang_pairs' has set aside."""
+    return LateReports(store, job).read()
 
 
 def count_signature_windows(
     feed: Feed, store: Store, catalog: DataFrame, slack: timedelta = NO_SLACK
 ) -> list[DataStreamWriter]:
-    """Write each signature window once when it has settled, and set the reports that missed it aside."""
-    windowed, table = facts.windowed_reports(feed.stream(), catalog), store[tables.SIGNATURE_WINDOWS]
-    measured = ("uptime", "hangid", "process_type")
-    counted = windowed.where(_is_on_time()).select(*facts.WINDOW_KEY, *measured, "completed_datetime")
-    closed = facts.count_windows(feed.watermarked(counted, "window_end", facts.SETTLING_TIME + slack))
-    return _closing_windows(store, "signature_windows", closed, windowed, lambda rows: _append_new(table, rows))
+    """Write each signature window once when it has settled. The reports that miss it are left to `repair_windows`."""
+    measured = ("uuid", "date_processed", "completed_datetime", "uptime", "hangid", "process_type")
+    members = facts.windowed_reports(feed.stream(), catalog).select(*facts.WINDOW_KEY, *measured)
+    write = partial(append_missing, store[tables.SIGNATURE_WINDOWS])
+    return _closing_windows(feed, store, "signature_windows", members, slack, facts.count_windows, write)
 
 
 def flag_duplicates(feed: Feed, store: Store, slack: timedelta = NO_SLACK) -> list[DataStreamWriter]:
@@ -100,45 +101,12 @@ def flag_duplicates(feed: Feed, store: Store, slack: timedelta = NO_SLACK) -> li
     One stateful step finds each group's leader and a second joins it to the waiting members, so a group is never
     held as one value.
     """
-    members = duplicates.window_members(feed.stream())
-    on_time = feed.watermarked(members.where(_is_on_time()), "window_end", facts.SETTLING_TIME + slack)
 
     def write(links: DataFrame) -> None:
-        _append_new(store[tables.DUPLICATES], with_report_date(duplicates.earliest_links(links)))
-
-    return _closing_windows(store, "duplicates", duplicates.window_links(on_time), members, write)
+        append_missing(store[tables.DUPLICATES], with_report_date(duplicates.earliest_links(links)))
 
-
-def pair_hangs(
-    feed: Feed, store: Store, slack: timedelta = NO_SLACK, salts: int = HANG_SALTS
-) -> list[DataStreamWriter]:
-    """Append every pairing of a hang's browser half with a plugin half as soon as both have arrived.
-
-    Browser halves are salted and plugin halves kept once per salt, which spreads a much-repeated hang id over tasks.
-    """
-    hangs = feed.stream().where(F.expr("hangid != ''") & _completed_within(HANG_PROCESSING_LIMIT, of="date_processed"))
-
-    def halves(side: str, condition: str) -> DataFrame:
-        own = (f"uuid AS {side}_uuid", f"signature AS {side}_signature", f"date_processed AS {side}_time")
-        rows = hangs.where(condition).selectExpr("hangid", "completed_datetime", *own)
-        return feed.watermarked(rows, f"{side}_time", HANG_PROCESSING_LIMIT + slack).drop("completed_datetime")
-
-    browsers = halves("browser", "process_type IS NULL").withColumn("salt", F.pmod(F.hash("browser_uuid"), salts))
-    plugins = halves("plugin", "process_type = 'plugin'").withColumn("salt", F.explode(F.lit(list(range(salts)))))
-    # Spark reads from an interval condition when to forget a half. It adds intervals in the session's time zone, so
-    # this one leaves room for a change of clocks and the exact test is made on the gap.
-    reach = f"INTERVAL {HANG_SPAN_HOURS + 2} HOURS"
-    pairs = (
-        browsers.join(plugins, ["hangid", "salt"])
-        .where(f"plugin_time >= browser_time - {reach} AND plugin_time <= browser_time + {reach}")
-        .transform(with_once, gap_seconds=seconds_between("browser_time", "plugin_time"))
-        .where(F.abs("gap_seconds") <= HANG_SPAN_HOURS * 3600)
-    )
-    return [into_files(pairs.drop("salt", "browser_time", "plugin_time"), store, HANG_PAIRS)]
-
-
-def paired_hangs(store: Store) -> DataFrame:
-    return store.spark.read.schema(HANG_PAIR_COLUMNS).parquet(store.folder(HANG_PAIRS))
+    members = duplicates.window_members(feed.stream())
+    return _closing_windows(feed, store, "duplicates", members, slack, duplicates.window_links, write)
 
 
 def _recent_sightings(store: Store) -> RecentChanges:

@@ -1,6 +1,9 @@
-"""Streaming jobs over arriving submissions. Their state is in stored tables, so nothing is ever too late."""
+"""Streaming jobs over arriving submissions.
 
-from datetime import date
+Which receipts have been seen, and which copy of each crash is the best, is keyed state of the stream. So a batch reads
+nothing of what earlier ones have stored. That state is never forgotten, since no submission is ever too late; it takes
+a short key per receipt and crash, on the executors' disks.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,119 +12,115 @@ from pyspark.sql.streaming import DataStreamWriter
 from crashlens.functions.crash_ids import id_date
 from crashlens.functions.signatures import SignatureRules
 from crashlens.functions.times import utc_day
-from crashlens.jobs.intake import quarantine
 from crashlens.operators import forms, processing, submissions, volume
 from crashlens.operators.sampling import SamplingPolicy, with_decision
 from crashlens.plans.actions import run_together
+from crashlens.plans.joins import seek
 from crashlens.plans.projection import union_all
 from crashlens.plans.running import SLICE, with_running_sums
 from crashlens.plans.scratch import cached, scratch_scope
 from crashlens.sources import tables
 from crashlens.sources.store import Store
-from crashlens.streaming.feed import Feed, into_batches
-from crashlens.streaming.recent import RecentChanges, RunningCounts
-
-
-def _beaten_copies(store: Store) -> RecentChanges:
-    return RecentChanges(store, "beaten_copies", "uuid string, receipt_id bigint, id_date date")
+from crashlens.streaming.feed import Feed
+from crashlens.streaming.recent import RunningCounts
+from crashlens.streaming.sinks import appender, bundled, into_batches, unbundled
 
 
 def _without_beaten(rows: DataFrame, store: Store) -> DataFrame:
-    return rows.join(_beaten_copies(store).read(), ["uuid", "receipt_id"], "left_anti")
+    contested = submissions.with_rival(rows, store[tables.WINNING_COPIES].read())
+    return contested.where("rival IS NULL OR standing <= rival").select(*rows.columns)
 
 
-def _stacks_dated(stack_dumps: DataFrame, id_dates: set[date]) -> DataFrame:
-    """The stack dumps that a batch can match. Of a table laid out by `id_date`, only those are read."""
+def _stacks_of(stack_dumps: DataFrame, crashes: DataFrame) -> DataFrame:
+    """The stack dumps that some crashes can match. Of a stored table, only their days and row groups are read."""
+    ids = crashes.select("uuid")
+    days, sought = run_together(
+        ids.sparkSession, ids.select(id_date("uuid")).distinct().collect, lambda: seek(stack_dumps, ids)
+    )
     day = F.col("id_date") if "id_date" in stack_dumps.columns else id_date("uuid")
-    return stack_dumps.where(day.isin(sorted(id_dates))).drop("id_date")
+    return sought.where(day.isin(sorted(each for (each,) in days))).drop("id_date")
 
 
 def process_crashes(
     feed: Feed, store: Store, stack_dumps: DataFrame, rules: SignatureRules, policy: SamplingPolicy
 ) -> list[DataStreamWriter]:
-    """Keep one row per crash id, made from the best copy so far.
+    """Keep one row per crash id, made from the best copy so far; one that gives no report has only an `outcome`.
 
-    A copy that gives no report still keeps its row, with only an `outcome`, so that a worse copy cannot take its
-    place later. Rows are filed under the date in their id, which tells a batch the only days whose keys it must read.
-    A batch only appends, and notes the stored copies that it has beaten; those are cleared out now and then.
+    A batch only appends. It notes those of its copies that have beaten another, whose row `live_reports` then hides
+    until `clear_beaten_copies` removes it.
     """
-    table, any_problem = store[tables.LIVE_CRASHES], F.coalesce("problem", forms.rejection_reason())
-    beaten = _beaten_copies(store)
-
-    def merge(checked: DataFrame, batch_id: int) -> None:
-        valid = submissions.valid_submissions(checked).drop("dump").withColumn("id_date", id_date("uuid"))
-        days = table.days_in(valid)
-        stored = table.read_days(days)
-        contenders = submissions.with_rival(submissions.best_copies(valid), stored)
-        not_accepted = F.when(F.col("decision") != "ACCEPT", F.lower("decision"))
-        winners = with_decision(contenders.where("rival IS NULL OR standing < rival"), policy).withColumn(
-            "outcome", F.coalesce(forms.rejection_reason(), not_accepted, F.lit("processed"))
-        )
-        accepted = winners.where("outcome = 'processed'").withColumn("report_id", F.col("receipt_id"))
-        reports, _ = run_together(
-            store.spark,
-            lambda: processing.process_crashes(accepted, _stacks_dated(stack_dumps, days), rules),
-            lambda: beaten.add(submissions.with_rival(stored, valid).where("rival < standing"), batch_id),
-        )
-        others = winners.where("outcome != 'processed'").select("uuid", "store", "receipt_id", "outcome", "id_date")
-        table.append(union_all(reports, others))
-        if beaten.is_full_after(batch_id) and (due := table.days_in(beaten.read())):
-            table.replace(_without_beaten(table.read_days(due), store), due)
+    checked = submissions.check_submissions(feed.stream(), [*submissions.FORM_FIELDS, *policy.fields])
+    flawed = checked.withColumn("flaw", F.coalesce("problem", forms.rejection_reason()))
+    # Only the quarantine needs payloads, so the others stay out of the shuffle.
+    payloads = {name: F.when(F.isnotnull("flaw"), F.col(name)) for name in ("meta_json", "dump")}
+    new_receipts = flawed.withColumns(payloads).dropDuplicates(["receipt_id"])
+    standing = submissions.copy_standing()
+    best_so_far = (
+        submissions.valid_submissions(submissions.check_submissions(feed.stream(), fields=()))
+        .groupBy("uuid")
+        .agg(F.min_by("receipt_id", standing).alias("receipt_id"), (F.count("*") > 1).alias("has_rivals"))
+        .drop("uuid")
+    )
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        with scratch_scope(), cached(batch) as checked:
-            unusable = checked.withColumn("problem", any_problem)
-            run_together(store.spark, lambda: merge(checked, batch_id), lambda: quarantine(store, unusable))
+        append = appender(store, "process_crashes", batch_id)
+        with scratch_scope(), cached(batch):
+            arrived, best = unbundled(batch)
+            winners = submissions.valid_submissions(arrived).drop("dump").join(best, "receipt_id")
+            not_accepted = F.when(F.col("decision") != "ACCEPT", F.lower("decision"))
+            outcome = F.coalesce("flaw", not_accepted, F.lit("processed"))
+            winners = with_decision(winners, policy).withColumns({"outcome": outcome, "id_date": id_date("uuid")})
+            accepted = winners.where("outcome = 'processed'").withColumn("report_id", F.col("receipt_id"))
+            stacks = _stacks_of(stack_dumps, submissions.valid_submissions(arrived))
+            unusable = arrived.where("flaw IS NOT NULL").withColumn("problem", F.col("flaw")).hint("rebalance")
+            reports, *_ = run_together(
+                store.spark,
+                lambda: processing.process_crashes(accepted, stacks, rules),
+                lambda: store[tables.WINNING_COPIES].append(winners.where("has_rivals").hint("rebalance")),
+                lambda: append(store[tables.QUARANTINE], unusable),
+            )
+            others = winners.where("outcome != 'processed'").select("uuid", "store", "receipt_id", "outcome", "id_date")
+            append(store[tables.LIVE_CRASHES], union_all(reports, others))
 
-    arrivals = submissions.check_submissions(feed.stream(), [*submissions.FORM_FIELDS, *policy.fields])
-    # Only the quarantine needs dumps, so the others stay out of the cached batch.
-    arrivals = arrivals.withColumn("dump", F.when(any_problem.isNotNull(), F.col("dump")))
-    return [into_batches(arrivals, store, "process_crashes", apply)]
+    both = bundled(arrival=new_receipts, best=best_so_far)
+    return [into_batches(both, store, "process_crashes", apply).outputMode("update")]
 
 
 def live_reports(store: Store) -> DataFrame:
     return _without_beaten(store[tables.LIVE_CRASHES].read(), store).where("outcome = 'processed'")
 
 
-def count_submissions(feed: Feed, store: Store, stack_dumps: DataFrame) -> list[DataStreamWriter]:
-    """Keep counters per minute of submission.
+def clear_beaten_copies(store: Store) -> None:
+    """Rewrite the days of the live crashes on which a copy was beaten. Run this while the stream is stopped."""
+    table, winners = store[tables.LIVE_CRASHES], store[tables.WINNING_COPIES]
+    if days := table.days_in(winners.read()):
+        table.replace(_without_beaten(table.read_days(days), store), days)
+        winners.drop_rows(F.lit(True))
 
-    Each receipt is noted with the batch that counted it, and a batch counts only those that no earlier one has, so
-    neither a repeated row nor a replayed batch counts twice.
-    """
-    receipts, counters = store[tables.COUNTED_RECEIPTS], RunningCounts(store, tables.MINUTE_COUNTERS)
-    arrivals = (
+
+def count_submissions(feed: Feed, store: Store, stack_dumps: DataFrame) -> list[DataStreamWriter]:
+    """Keep counters per minute of submission, in which each receipt counts once."""
+    counters = RunningCounts(store, tables.MINUTE_COUNTERS)
+    new_receipts = (
         submissions.valid_submissions(submissions.check_submissions(feed.stream(), volume.FORM_FIELDS))
         .withColumns({"minute_start": volume.submission_minute(), "side_process": volume.side_process_kind()})
         .select("uuid", "receipt_id", "minute_start", "side_process", utc_day("minute_start").alias("submitted_date"))
+        .dropDuplicates(["receipt_id"])
     )
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch.distinct()) as arrived:
-            days, id_dates, lowest, highest = arrived.agg(
-                F.collect_set("submitted_date"),
-                F.collect_set(id_date("uuid")),
-                F.min("receipt_id"),
-                F.max("receipt_id"),
-            ).first()
-            # The range lets the reader skip the files of batches with other receipts.
-            noted = receipts.read_days(set(days)).where(F.col("receipt_id").between(F.lit(lowest), F.lit(highest)))
-            new = arrived.join(noted.where(F.col("batch_id") < batch_id), "receipt_id", "left_anti")
-            walked = _stacks_dated(stack_dumps, set(id_dates)).selectExpr("uuid", "true AS is_walked")
-            counts = (
-                new.join(walked, "uuid", "left")
-                .groupBy("minute_start", "submitted_date")
-                .agg(
-                    F.count("*").alias("submitted"),
-                    F.count_if(F.col("side_process") == "hang").alias("hang_pair_count"),
-                    F.count_if(F.col("side_process") != "hang").alias("out_of_process"),
-                    F.count_if(F.isnull("is_walked")).alias("unprocessed"),
-                )
+        with cached(batch):
+            walked = _stacks_of(stack_dumps, batch).selectExpr("uuid", "true AS is_walked")
+            minutes = batch.join(walked, "uuid", "left").groupBy("minute_start", "submitted_date")
+            counts = minutes.agg(
+                F.count("*").alias("submitted"),
+                F.count_if(F.col("side_process") == "hang").alias("hang_pair_count"),
+                F.count_if(F.col("side_process") != "hang").alias("out_of_process"),
+                F.count_if(F.isnull("is_walked")).alias("unprocessed"),
             )
-            notes = arrived.join(noted, "receipt_id", "left_anti").withColumn("batch_id", F.lit(batch_id))
-            run_together(store.spark, lambda: counters.add(counts, batch_id), lambda: receipts.append(notes))
+            counters.add(counts, batch_id)
 
-    return [into_batches(arrivals, store, "count_submissions", apply)]
+    return [into_batches(new_receipts, store, "count_submissions", apply)]
 
 
 def counters_with_backlog(store: Store) -> DataFrame:

@@ -7,6 +7,7 @@ from crashlens.operators import catalog, features, hangs, learning, sheets, subm
 from crashlens.plans.graphs import extend_paths
 from crashlens.plans.joins import BROADCAST_SETTING
 from crashlens.session import overridden
+from crashlens.streaming.hangs import SALTS, pair_sides
 from tests.rows import crash_id, march, report, submission, table
 
 HOT = 1200
@@ -78,6 +79,17 @@ def hang_signatures(spark):
     return hangs.hang_pair_signatures(table(spark, "reports", [*rows, report(HOT, hangid="h", process_type="plugin")]))
 
 
+def halves_of_one_hang(spark):
+    def side(name):
+        columns = (f"string(id) AS {name}_uuid", "'h' AS hangid", f"timestamp_seconds(id) AS {name}_time")
+        return spark.range(0, HOT // 2, 1, 2).selectExpr(*columns)
+
+    with overridden(spark, {"spark.sql.shuffle.partitions": "61"}):
+        pairs = pair_sides(side("browser"), side("plugin"), SALTS)
+        pairs._jdf.queryExecution().executedPlan()
+    return pairs
+
+
 def copies_of_one_crash(spark):
     raw = table(spark, "raw_crashes", [submission(receipt, crash_id(1)) for receipt in range(HOT)])
     return submissions.stored_crashes(submissions.submissions_of(raw, raw.select("uuid")), fields=())
@@ -97,6 +109,7 @@ def followers_of_one_report(spark):
         version_ranks,
         signature_rankings,
         hang_signatures,
+        halves_of_one_hang,
         copies_of_one_crash,
         followers_of_one_report,
     ],

@@ -8,12 +8,14 @@ from pyspark.errors import StreamingQueryException
 
 from crashlens.functions.signatures import SignatureRules
 from crashlens.operators.sampling import SamplingPolicy, SamplingRule
-from crashlens.queries import streams
+from crashlens.queries import facts, streams
+from crashlens.session import overridden
 from crashlens.sources import tables
 from crashlens.sources.inputs import Inputs
-from crashlens.sources.store import StoredTable
-from crashlens.streaming import recent, reports, submissions
+from crashlens.sources.stored_table import StoredTable
+from crashlens.streaming import hangs, recent, reports, submissions
 from crashlens.streaming.feed import Feed, catch_up
+from tests.faults import unreadable
 from tests.rows import crash_id, march, report, stack, submission, table, values, version
 
 A, B, C = (crash_id(number) for number in (1, 2, 3))
@@ -32,6 +34,8 @@ class Harness:
     def run(self):
         """Returns how many rows of state the first writer holds afterwards."""
         progress = catch_up(self.spark, self.writers)[0].lastProgress
+        assert len(progress.sources) == 1, "all parts of a job must see the same files"
+        assert all("rocksdbSstFileSize" in operator.customMetrics for operator in progress.stateOperators)
         return sum(operator.numRowsTotal for operator in progress.stateOperators)
 
 
@@ -44,12 +48,13 @@ def catalog(spark):
 def deliver_twice(monkeypatch):
     """Lets a batch fail right after a write and before its commit, so that the restart runs it again."""
 
-    def deliver(job, write, *rows):
+    def deliver(job, write, *rows, of=None):
         original = getattr(StoredTable, write)
 
-        def write_then_fail(*arguments):
-            original(*arguments)
-            raise OSError("lost after writing")
+        def write_then_fail(stored, *arguments):
+            original(stored, *arguments)
+            if of in (None, stored.spec):
+                raise OSError("lost after writing")
 
         with monkeypatch.context() as patch:
             patch.setattr(StoredTable, write, write_then_fail)
@@ -60,32 +65,36 @@ def deliver_twice(monkeypatch):
     return deliver
 
 
-def test_the_best_copy_decides_whenever_it_arrives(spark, store, deliver_twice, monkeypatch):
-    monkeypatch.setattr(recent, "BATCHES_PER_MERGE", 2)
+def test_the_best_copy_decides_whenever_it_arrives(spark, store, deliver_twice):
     stack_dumps = table(spark, "stack_dumps", [(A, 0, stack("draw"))])
     policy = SamplingPolicy([SamplingRule(0, "Vendor"), SamplingRule(100)])
     job = Harness(spark, store, "raw_crashes", submissions.process_crashes, stack_dumps, SignatureRules(), policy)
     job.deliver(submission(1, A, "fallback", Version="old"), submission(5, B), submission(6, C, Vendor="x"))
     assert values(submissions.live_reports(store), "uuid", "version") == [(A, "old"), (B, "11.0")]
-    deliver_twice(job, "replace", submission(9, A, Version="best"), submission(4, B, Version=""), submission(7, "junk"))
-    job.deliver(submission(10, A, Version="worse"), submission(5, B))
+    later = [submission(9, A, Version="best"), submission(4, B, Version=""), submission(7, "junk")]
+    deliver_twice(job, "append", *later, of=tables.LIVE_CRASHES)
+    job.deliver(submission(10, A, Version="worse"), submission(5, B), *later)
     assert values(submissions.live_reports(store), "uuid", "version", "signature") == [(A, "best", "draw")]
+    submissions.clear_beaten_copies(store)
+    assert values(store[tables.LIVE_CRASHES].read(), "uuid", "receipt_id") == [(A, 9), (B, 4), (C, 6)]
     assert values(store[tables.QUARANTINE].read(), "receipt_id", "problem") == [
         (4, "no version"),
         (7, "invalid crash id"),
     ]
 
 
-def test_a_batch_reads_only_its_days_of_stack_text_and_rewrites_no_file(spark, store):
+def test_a_batch_reads_only_its_days_of_stack_text_and_nothing_that_it_has_stored(spark, store):
     walked = [(A, 0, stack("draw"), march(12).date()), (crash_id(2, 13), 0, "", march(13).date())]
     store[tables.STACK_DUMPS].replace(table(spark, tables.STACK_DUMPS.columns, walked))
     (other_day,) = Path(store[tables.STACK_DUMPS].path).glob("id_date=2024-03-13/part-*")
     other_day.write_text("damaged on purpose, so that reading this day would fail")
     stack_dumps, policy = Inputs(spark, store.root).laid_out("stack_dumps"), SamplingPolicy([SamplingRule(100)])
     job = Harness(spark, store, "raw_crashes", submissions.process_crashes, stack_dumps, SignatureRules(), policy)
-    job.deliver(submission(1, A, "fallback", Version="old"))
+    job.deliver(submission(1, A, "fallback", Version="old"), submission(7, "junk"))
     written = set(Path(store[tables.LIVE_CRASHES].path).rglob("part-*"))
-    job.deliver(submission(2, A, Version="best"))
+    with unreadable(store[tables.LIVE_CRASHES].path, store[tables.QUARANTINE].path):
+        job.deliver(submission(2, A, Version="best"), submission(7, "junk"), submission(8, "junk"))
+    assert values(store[tables.QUARANTINE].read(), "receipt_id") == [7, 8]
     assert written < set(Path(store[tables.LIVE_CRASHES].path).rglob("part-*"))
     assert values(submissions.live_reports(store), "version", "signature") == [("best", "draw")]
 
@@ -95,7 +104,7 @@ def test_receipts_count_once_however_late_or_often_they_come(spark, store, deliv
     job = Harness(spark, store, "raw_crashes", submissions.count_submissions, table(spark, "stack_dumps", [(A, 0, "")]))
     hang = submission(1, A, ProcessType="plugin", HangID="")
     job.deliver(hang, hang, submission(2, B))
-    deliver_twice(job, "append", hang, submission(3, B), submission(4, C, submitted_timestamp="2024-03-01T00:00:59"))
+    deliver_twice(job, "replace", hang, submission(3, B), submission(4, C, submitted_timestamp="2024-03-01T00:00:59"))
     assert values(submissions.counters_with_backlog(store)) == [
         (march(1), 1, 0, 0, 1, 1),
         (march(12, 10, 5), 3, 1, 0, 2, 3),
@@ -141,18 +150,51 @@ def test_a_leader_may_arrive_after_its_followers_and_closed_windows_are_forgotte
     assert values(store[tables.DUPLICATES].read(), "uuid", "duplicate_of") == [(A, A), (B, A), (C, A)]
 
 
-def test_halves_meet_across_restarts_and_old_ones_are_forgotten(spark, store):
-    def half(number, at, process_type=None, hangid="h", **columns):
-        return report(number, at, hangid=hangid, process_type=process_type, **columns)
+def test_a_backlog_goes_in_bounded_batches_and_the_repair_takes_its_late_reports(spark, inputs, store, catalog):
+    feed = Feed(spark, store.folder("feed"), "reports", batch_bytes=1)
+    first = [report(day, march(day)) for day in (9, 7, 6, 5)]
+    second = [report(1, march(5), completed_datetime=march(10)), report(10, march(10))]
+    # One file per report, and the newest first: no order holds within a delivery.
+    with overridden(spark, {"spark.sql.files.maxRecordsPerFile": "1"}):
+        feed.deliver(table(spark, "reports", first).coalesce(1))
+    feed.deliver(table(spark, "reports", second).coalesce(1))
+    (query,) = catch_up(spark, reports.count_signature_windows(feed, store, catalog))
+    assert sum(progress.numInputRows > 0 for progress in query.recentProgress) == 7
+    assert values(store[tables.SIGNATURE_WINDOWS].read(), "crash_count") == [1] * 4
+    assert values(reports.late_reports(store), "uuid") == [crash_id(1, 5)]
+
+    store.save_note("signature_windows", {"tracked_from": march(30).isoformat()})
+    folder = inputs(reports=first + second, product_versions=[version(1, "manual")])
+    repaired = facts.repair_signature_windows(spark, folder, out_dir=store.root, as_of=march(10), only_dirty=True)
+    assert values(repaired, "crash_count", "count_before") == [(1, 1)] * 3 + [(2, 1)]
+
+
+def half(number, at, process_type=None, hangid="h", **columns):
+    return report(number, at, hangid=hangid, process_type=process_type, **columns)
+
+
+def test_halves_behind_the_watermark_are_paired_once_and_unfinished_ones_set_aside(spark, store, deliver_twice):
+    job = Harness(spark, store, "reports", hangs.pair_hangs)
+    job.feed.deliver(table(spark, "reports", [half(1, march(4), hangid="forgotten")]))
+    job.deliver(half(2, march(25), hangid="lone"), half(3, march(25), "plugin", "lone", completed_datetime=None))
+    late = [half(4, march(5), "plugin", "forgotten"), half(5, march(5)), half(6, march(5), "plugin")]
+    deliver_twice(job, "append", *late, half(7, march(17), "plugin", "waits"), of=tables.HANG_PAIRS)
+    job.deliver(half(8, march(19), hangid="waits"))
+    assert values(hangs.paired_hangs(store), "hangid", "gap_seconds") == [
+        ("forgotten", 86400), ("h", 0), ("waits", -2 * 86400)
+    ]
+    assert values(reports.late_reports(store, "hang_pairs"), "uuid") == [crash_id(3, 25)]
 
-    job = Harness(spark, store, "reports", reports.pair_hangs, timedelta(), 1)
+
+def test_halves_meet_across_restarts_and_old_ones_are_forgotten(spark, store):
+    job = Harness(spark, store, "reports", hangs.pair_hangs, timedelta(), 1)
     assert job.deliver(
         half(1, march(9), "plugin"), half(2, march(17), hangid="x"), half(3, march(17), "plugin", "y")
     ) == 3
     slow = {"completed_datetime": march(18)}
     newest = [half(6, march(31), hangid="x"), half(7, march(31), "plugin", "y")]
     assert job.deliver(half(4, march(11), **slow), half(5, march(11, micros=1), **slow), *newest) == 2
-    pairs = values(reports.paired_hangs(store), "browser_uuid", "plugin_uuid", "gap_seconds")
+    pairs = values(hangs.paired_hangs(store), "browser_uuid", "plugin_uuid", "gap_seconds")
     assert pairs == [(crash_id(4, 11), crash_id(1, 9), -48 * 3600)]
 
 
