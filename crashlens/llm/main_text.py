@@ -4,38 +4,31 @@ An article's blocks share a few root-to-leaf tag paths that carry long, punctuat
 around it carry short labels and links (Wu et al., "Web News Extraction via Path Ratios", 2013). For each page:
 
 1. Text length and punctuation outside links are summed per path, and divided by the path's blocks into two ratios.
-2. Sums and ratios are fused into one score, weighted by what the markup says about the path.
-3. Scores are smoothed over neighbouring blocks with related paths, which lifts headings, lists and quotations.
-4. Paths that reach a share of the best score are content, and so is what stands among their blocks.
+2. Sums and ratios are fused into one score. Weighted by the markup, the best path is the article's.
+3. Whatever the names above that path say of furniture is thereby disproved, and all paths are weighted again.
+4. Scores are smoothed over neighbouring blocks with related paths, which lifts headings, lists and quotations.
+5. Paths that reach a share of the best score are content, and so is what stands among their blocks.
 """
 
 import math
 import re
 from collections import defaultdict
 from collections.abc import Sequence
-from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from crashlens.llm.batches import map_texts
 from crashlens.llm.page_blocks import HEADINGS, Block, Element, read_blocks
+from crashlens.llm.page_markup import PLAUSIBLE, Markup, lineage
 
 THRESHOLD = 0.4
 
-# Elements, and words in a class, id or role, by which pages label what surrounds an article, and the article itself.
-_FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
-_FURNITURE_NAMES = frozenset(
-    "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary consent "
-    "contentinfo cookie cookies dialog foot footer header masthead menu modal nav navbar navigation newsletter notice "
-    "pager pagination popup promo related replies reply share sharing side sidebar signup social sponsor sponsored "
-    "subscribe toolbar topbar widget".split()
-)
-_ARTICLE_TAGS = frozenset(("article", "main"))
-_ARTICLE_NAMES = frozenset(("article", "content", "entry", "main", "post", "story"))
-
 _PUNCTUATION = re.compile(r"[.,;:!?…。，、；：！？،؛؟।]")
-_OUTSIDE_WEIGHT = 0.1
+# The weight of text outside the regions that may be the article, and outside the one that has proved to be.
+_OUTSIDE_CANDIDATES, _OUTSIDE_ARTICLE = 0.1, 0.01
+# What a single letter scores. A page whose best weighted path stays below it is nothing but furniture.
+_LEAST_SCORE = 1
 _MAX_LINK_SHARE = 0.7
 _SMOOTHING = {distance: math.exp(-(distance**2) / 8) for distance in (-2, -1, 1, 2)}
 _DECAY_PER_STEP = 0.5
@@ -53,86 +46,80 @@ def _kinship(one: Element, other: Element) -> float:
     return _DECAY_PER_STEP ** max(steps - 2, 0) ** 2
 
 
-def _markup_weights(blocks: Sequence[Block], elements: Sequence[Element]) -> list[float]:
-    """Per block: 0 in labelled furniture, little outside a labelled article, and otherwise 1."""
-    lengths = list(accumulate((len(block.text) for block in blocks), initial=0))
-    titles = list(accumulate((block.element.tag == "h1" for block in blocks), initial=0))
-    furniture, article = set(), set()
-    for element in elements[1:]:
-        has_title = titles[element.end] > titles[element.first] and element.end - element.first > 1
-        # A form or a "sidebar-layout" around the title and most of the text is only the page's wrapper.
-        wraps_page = has_title and 2 * (lengths[element.end] - lengths[element.first]) > lengths[-1]
-        heads_article = element.parent in article and "header" in {element.tag, *element.names}
-        if element.tag in _FURNITURE_TAGS:
-            is_furniture = not (element.tag == "form" and wraps_page)
-        else:
-            is_furniture = bool(element.names & _FURNITURE_NAMES) and not wraps_page
-        if element.tag != "main" and (element.parent in furniture or is_furniture):
-            furniture.add(element)
-            if heads_article:
-                within = (block.element for block in blocks[element.first : element.end])
-                article.update(each for each in within if each.tag == "h1")
-        elif element.parent in article or element.tag in _ARTICLE_TAGS or element.names & _ARTICLE_NAMES:
-            article.add(element)
-    outside = _OUTSIDE_WEIGHT if any(block.element in article for block in blocks) else 1.0
-    return [1.0 if block.element in article else 0.0 if block.element in furniture else outside for block in blocks]
-
-
-def _fused_scores(blocks: Sequence[Block], weights: Sequence[float]) -> list[float]:
-    """Per block, the weighted geometric mean of its path's text length, punctuation, and both of these per block."""
+def path_ratios(blocks: Sequence[Block]) -> dict[int, float]:
+    """Per path, the geometric mean of its text length, its punctuation, and both of these per block."""
     totals = defaultdict(lambda: [0, 0.0, 0.0])
-    for block, weight in zip(blocks, weights, strict=True):
-        if weight:
-            total = totals[block.element.path]
-            total[0] += 1
-            total[1] += (1 - block.link_share) * len(block.text)
-            total[2] += (1 - block.link_share) * len(_PUNCTUATION.findall(block.text))
-    fused = {
+    for block in blocks:
+        total = totals[block.element.path]
+        total[0] += 1
+        total[1] += (1 - block.link_share) * len(block.text)
+        total[2] += (1 - block.link_share) * len(_PUNCTUATION.findall(block.text))
+    return {
         path: (length * (length / count) * (1 + marks) * (1 + marks / count)) ** 0.25
         for path, (count, length, marks) in totals.items()
     }
-    return [weight * fused.get(block.element.path, 0.0) for block, weight in zip(blocks, weights, strict=True)]
 
 
-def _smoothed_path_scores(blocks: Sequence[Block], scores: Sequence[float]) -> dict[int, float]:
+def _smoothed_path_scores(
+    blocks: Sequence[Block], scores: Sequence[float], weights: Sequence[float]
+) -> dict[int, float]:
     """Per path, the best score that one of its blocks has, or gets from a neighbour under a Gaussian kernel."""
     smoothed = defaultdict(float)
     for place, block in enumerate(blocks):
         best = max(smoothed[block.element.path], scores[place])
-        for distance, closeness in _SMOOTHING.items():
-            near = place + distance
-            if scores[place] and 0 <= near < len(blocks) and closeness * scores[near] > best:
-                # At the top of a page, mere neighbourhood says nothing, except of a heading.
-                if block.element.depth > 1 or block.element.tag in HEADINGS:
-                    best = max(best, closeness * scores[near] * _kinship(block.element, blocks[near].element))
+        # At the top of a page, mere neighbourhood says nothing, except of a heading.
+        if scores[place] and (block.element.depth > 1 or block.element.tag in HEADINGS):
+            for distance, closeness in _SMOOTHING.items():
+                near = place + distance
+                if 0 <= near < len(blocks) and (lent := weights[place] * closeness * scores[near]) > best:
+                    best = max(best, lent * _kinship(block.element, blocks[near].element))
         smoothed[block.element.path] = best
     return smoothed
 
 
-def _is_navigation(block: Block) -> bool:
-    """A menu's items can share their path with a list in the article, but they are little else than links."""
+def _is_link(block: Block) -> bool:
     return block.link_share > _MAX_LINK_SHARE and block.element.tag not in ("p", *HEADINGS)
 
 
-def main_blocks(html: str, threshold: float = THRESHOLD) -> list[str]:
-    """The texts of the page's content blocks, in page order."""
-    blocks, elements = read_blocks(html)
-    weights = _markup_weights(blocks, elements)
-    scores = _fused_scores(blocks, weights)
-    path_scores, bar = _smoothed_path_scores(blocks, scores), threshold * max(scores, default=0)
-    chosen = {
-        place
-        for place, block in enumerate(blocks)
-        if scores[place] and path_scores[block.element.path] >= bar and not _is_navigation(block)
-    }
-    if not chosen:
-        return []
+def _standing_among(chosen: set[int], blocks: Sequence[Block], region: Element | None) -> list[int]:
+    """The blocks of the element that holds the chosen ones. Menus at its ends stay out, but in an article tag."""
     first, last = min(chosen), max(chosen)
+    if region and region.tag == "article":
+        return list(range(min(region.first, first), max(region.end, last + 1)))
     container = _common_ancestor(blocks[first].element, blocks[last].element)
-    while container.parent and container.end - container.first == 1 and container.tag not in _ARTICLE_TAGS:
+    while container.parent and container.end - container.first == 1 and container is not region:
         container = container.parent
     among = range(container.first, container.end) if container.parent else range(first, last + 1)
-    chosen.update(place for place in among if weights[place] == 1 and not _is_navigation(blocks[place]))
+    with_text = {blocks[place].element.parent for place in among if not _is_link(blocks[place])} - {container}
+    return [
+        place
+        for place in among
+        if first < place < last or not _is_link(blocks[place]) or blocks[place].element.parent in with_text
+    ]
+
+
+def main_blocks(html: str, threshold: float = THRESHOLD) -> list[str]:
+    """The texts of the page's content blocks, in page order."""
+    blocks, elements = read_blocks(html)
+    markup, ratios = Markup(blocks, elements), path_ratios(blocks)
+
+    def weighted(weights: Sequence[float]) -> list[float]:
+        return [weight * ratios[block.element.path] for block, weight in zip(blocks, weights, strict=True)]
+
+    scores = weighted(markup.weights(markup.regions, _OUTSIDE_CANDIDATES))
+    if not (candidates := [place for place, score in enumerate(scores) if score >= _LEAST_SCORE]):
+        return []
+    best = max(candidates, key=lambda place: (blocks[place].element.tag not in HEADINGS, scores[place]))
+    region = markup.region_around(blocks[best].element)
+    weights = markup.weights({region} - {None}, _OUTSIDE_ARTICLE, set(lineage(blocks[best].element)))
+    scores = weighted(weights)
+
+    path_scores, bar = _smoothed_path_scores(blocks, scores, weights), threshold * scores[best]
+    on_content_path = (place for place, block in enumerate(blocks) if path_scores[block.element.path] >= bar)
+    chosen = {best, *(place for place in on_content_path if scores[place] and not _is_link(blocks[place]))}
+    chosen.update(place for place in _standing_among(chosen, blocks, region) if weights[place] >= PLAUSIBLE)
+    if markup.title and markup.title.end == min(chosen):
+        chosen.update(range(markup.title.first, markup.title.end))
     return [blocks[place].text for place in sorted(chosen)]
 
 

@@ -43,7 +43,7 @@ _LONG_NUMERIC_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 @dataclass(slots=True, eq=False)
 class Element:
     tag: str
-    names: frozenset[str]  # the words of its class, id and role
+    labels: tuple[tuple[str, ...], ...]  # its classes, id and role, each cut into words
     parent: "Element | None"
     path: int  # equal for elements reached from the root through the same tags and classes
     depth: int
@@ -59,17 +59,17 @@ class Block:
     link_share: float
 
 
-def _names(attributes: dict[str, str]) -> frozenset[str]:
+def _labels(attributes: dict[str, str]) -> tuple[tuple[str, ...], ...]:
     labels = (label for name in ("class", "id", "role") for label in attributes.get(name, "").split())
-    own = (label for label in labels if not _ABOUT_SOMETHING_ELSE.match(label))
-    return frozenset(part.lower() for label in own for part in _NAME_PARTS.findall(label))
+    own = (_NAME_PARTS.findall(label) for label in labels if not _ABOUT_SOMETHING_ELSE.match(label))
+    return tuple(tuple(part.lower() for part in parts) for parts in own if parts)
 
 
 class _BlockReader(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
-        self.elements = [Element("body", frozenset(), None, 0, 0, False, 0)]
+        self.elements = [Element("body", (), None, 0, 0, False, 0)]
         self._current = self.elements[0]
         self._open_tags: Counter[str] = Counter()
         self._paths: dict[tuple[int, str, str], int] = {}
@@ -109,7 +109,7 @@ class _BlockReader(HTMLParser):
         # Paragraphs share a path whatever their classes, while containers are told apart by theirs.
         step = (parent.path, tag, "" if tag == "p" else given.get("class") or given.get("id", ""))
         path = self._paths.setdefault(step, len(self._paths) + 1)
-        self._current = Element(tag, _names(given), parent, path, parent.depth + 1, hides, len(self.blocks))
+        self._current = Element(tag, _labels(given), parent, path, parent.depth + 1, hides, len(self.blocks))
         self.elements.append(self._current)
         self._open_tags[tag] += 1
 

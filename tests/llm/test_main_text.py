@@ -1,10 +1,14 @@
 import html
 import re
+from collections import defaultdict
+from statistics import geometric_mean
+from xml.etree import ElementTree
 
 import pytest
 
-from crashlens.llm import queries
+from crashlens.llm import main_text, queries
 from crashlens.llm.main_text import extract_main_text, main_blocks
+from crashlens.llm.page_blocks import read_blocks
 from tests.llm.corpus import stored_rows
 from tests.rows import table, values
 
@@ -31,6 +35,16 @@ LAYOUTS = {
     "table layout": f"<table><tr><td><ul>{LINKS}</ul><td>{STORY}<tr><td>Imprint</table>",
     "page-wide form": f"<form><ul>{LINKS}</ul><div>{STORY}</div></form>",
     "bare body": f"<title>Flood</title><div>Log in</div>{STORY}<div>Imprint</div>",
+    "article open to comments": f"""<article class="post comments-open">{STORY}</article>
+        <div>{f"<div class='comment'><p>{CHATTER}</p></div>" * 4}</div>""",
+    "wrapper named after its sidebar": f"<div class='content-sidebar-wrap'>{STORY.replace('h1', 'h2')}</div>",
+    "title above such a wrapper": STORY.replace("</h1>", "</h1><div class='layout sidebar-right'>") + "</div>Imprint",
+    "sections with misleading ids": f"""<article><h1>Flood</h1><p>{FIRST}</p>
+        <section id="side-effects"><h2>Later</h2><ul><li>Sandbags<li>Boats</ul></section>
+        <section id="social-impact"><p>{SECOND}</p></section><p>End</p></article>""",
+    "list item that is a link": f"<ul>{LINKS}</ul><div>{STORY.replace('Boats', '<a href=/b>Boats</a>')}</div>",
+    "unnamed long comments": f"<div class='x1'>{STORY}</div><div class='x2'>{f'<p>{CHATTER * 4}</p>' * 3}</div>",
+    "long comments after an article": f"<article>{STORY}</article><div>{f'<div><p>{CHATTER * 4}</div>' * 3}</div>",
     "headed article": f"<article><header>{STORY.replace('</h1>', '</h1><div>By Staff</div></header>')}</article>",
 }
 
@@ -40,6 +54,28 @@ def test_the_article_is_found_in_any_layout(layout):
     assert main_blocks(LAYOUTS[layout]) == STORY_BLOCKS
 
 
+def test_ratios_equal_those_of_a_plain_walk_through_the_tree():
+    page = f"<div><p>{FIRST}</p><p>{SECOND}</p><ul><li>Boats, now</li></ul><div><p>{CHATTER}</p></div></div>"
+    texts, waiting = defaultdict(list), [((), ElementTree.fromstring(page))]
+    for path, node in waiting:
+        waiting += [((*path, node.tag), child) for child in node]
+        texts[*path, node.tag] += [node.text] if node.text else []
+
+    def fused(own):
+        length, marks = sum(map(len, own)), sum(sign in ".,;!" for sign in "".join(own))
+        return geometric_mean([length, length / len(own), 1 + marks, 1 + marks / len(own)])
+
+    expected = sorted(fused(own) for own in texts.values() if own)
+    assert sorted(main_text.path_ratios(read_blocks(page)[0]).values()) == pytest.approx(expected)
+
+
+def test_the_ratios_choose_the_paths_even_against_a_name(monkeypatch):
+    page = f"<div class='x1'><p>Buy boots</p></div><div class='sidebar-left'><p>{FIRST}</p><p>{SECOND}</p></div>"
+    assert main_blocks(page) == [FIRST, SECOND]
+    monkeypatch.setattr(main_text, "path_ratios", lambda blocks: defaultdict(lambda: 10))
+    assert main_blocks(page) == ["Buy boots"]
+
+
 @pytest.mark.parametrize(
     ("source", "blocks"),
     [
