@@ -4,17 +4,18 @@
    start every few words and are shorter than their items by that much, so one always lies wholly within a copy.
 2. The items' own windows, at all offsets, are filed in a multi-index table. Probing it finds every window within the
    Hamming `radius`: always for a verbatim copy, and mostly for an edited one. The table is broadcast in slices of
-   bounded size, one pass over the corpus each, so windows are never shuffled.
+   bounded size, one after another, so windows are never shuffled. For several slices they are stored once.
 3. Each hit aligns an item with a passage of its length, or less at the ends of the text, and their exact
    weighted-shingle similarity decides.
 
 That similarity is the weighted Jaccard index of the two multisets of word shingles. A shingle weighs less the more
 items have it, so a question template counts for little. Words are runs of letters and digits, whatever their case and
-the punctuation between them. An item with fewer words than a shingle matches nothing, nor does a null text.
+the punctuation between them. An item shorter than a shingle is one shingle of its own length, and so is found
+verbatim only. An item without words matches nothing, nor does a null text.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,8 +23,10 @@ from pyspark.sql import functions as F
 from crashlens.llm.columns import row_key, unused_name, whole_text, with_findings
 from crashlens.llm.simhash import MAX_WINDOW, index_keys, probe_keys, window_fingerprints, word_features
 from crashlens.plans.joins import join_lookup
+from crashlens.plans.projection import union_all
 from crashlens.plans.ranking import best_per_key
 from crashlens.plans.scratch import keeping_only_result, materialize
+from crashlens.sources.inputs import no_rows
 
 _MAX_STRIDE = 8
 _UNSPACED = r"\x{3040}-\x{30ff}\x{3400}-\x{9fff}"  # kana and ideographs, each of which counts as a word
@@ -37,7 +40,8 @@ class Search:
     min_similarity: float = 0.75
     shingle_words: int = 5
     radius: int = 8  # files a window under 188 keys; 7 needs 68, and 3 only 4, which suits very large benchmarks
-    index_rows_per_pass: int = 2_000_000
+    min_item_words: int = 1  # raise this for a benchmark with items so short that any text may hold them
+    index_rows_per_pass: int = 750_000
 
 
 DEFAULT_SEARCH = Search()
@@ -59,16 +63,15 @@ def _distinct_items(named: DataFrame) -> DataFrame:
         named.select("item", "words")
         .distinct()
         .selectExpr("*", f"least(shiftleft(1, int(log2(greatest(size(words) div 4, 1)))), {_MAX_STRIDE}) AS stride")
-        .selectExpr("*", f"int(least((size(words) div stride - 1) * stride, {MAX_WINDOW})) AS own_size")
+        .selectExpr("*", f"int(least(greatest(size(words) div stride - 1, 1) * stride, {MAX_WINDOW})) AS own_size")
     )
 
 
-def _index(items: DataFrame, sizes: set[int], radius: int) -> DataFrame:
-    features = items.select(
-        "item", "own_size", F.size("words").alias("n_words"), word_features("words").alias("features")
-    )
-    windows = window_fingerprints(features, [(0, size) for size in sorted(sizes)], step=1)
-    return windows.where("size = own_size AND position + size < n_words").select(
+def _index(items: DataFrame, sizes: set[int], radius: int, in_context: bool) -> DataFrame:
+    features = word_features("words", in_context).alias("features")
+    described = items.select("item", "own_size", F.size("words").alias("n_words"), features)
+    windows = window_fingerprints(described, [(0, size) for size in sorted(sizes)], step=1)
+    return windows.where(f"size = own_size AND position + size + {int(in_context)} <= n_words").select(
         F.explode(index_keys(radius)).alias("key"),
         F.col("fingerprint").alias("item_fingerprint"),
         F.col("position").alias("item_position"),
@@ -77,35 +80,46 @@ def _index(items: DataFrame, sizes: set[int], radius: int) -> DataFrame:
     )
 
 
-def _alignments(docs: DataFrame, items: DataFrame, search: Search) -> DataFrame:
-    """Per `row` with hits, its `alignments`: the items, and the words at which they would start."""
-    # Fewer than thirty shapes exist. The stand-in keeps the plan valid when there are no items.
-    shapes = items.select("stride", "own_size").distinct().collect() or [(_MAX_STRIDE, 1)]
-    index = materialize(_index(items, {size for _, size in shapes}, search.radius))
+def _hits(docs: DataFrame, items: DataFrame, search: Search, in_context: bool) -> Iterator[DataFrame]:
+    """Per slice of the items' index, a stored table of each `row`, `item` and `start` that some window aligns."""
+    # Fewer than thirty shapes exist.
+    if not (shapes := items.select("stride", "own_size").distinct().collect()):
+        return
+    index = materialize(_index(items, {size for _, size in shapes}, search.radius, in_context))
     passes = index.count() // search.index_rows_per_pass + 1
 
     features = docs.select(row_key().alias("row"), _words().alias("words"))
-    features = features.select("row.*", word_features("words").alias("features"))
-    windows = sorted({(offset, size) for stride, size in shapes for offset in range(0, _MAX_STRIDE, stride)})
-    probes = window_fingerprints(features, windows, _MAX_STRIDE).withColumn("key", F.explode(probe_keys()))
-    slices = (index.where(F.pmod(F.xxhash64("item", "item_position"), F.lit(passes)) == part) for part in range(passes))
-    hits = reduce(DataFrame.union, (probes.join(F.broadcast(part), "key") for part in slices))
-    return (
-        hits.where(f"bit_count(fingerprint ^ item_fingerprint) <= {search.radius}")
-        .groupBy(F.struct(*features.columns[:-1]).alias("row"))
-        .agg(F.expr("collect_set(struct(item, position - item_position AS start, n_words)) AS alignments"))
+    features = features.select("row.*", word_features("words", in_context).alias("features"))
+    offsets_and_sizes = sorted({(offset, size) for stride, size in shapes for offset in range(0, _MAX_STRIDE, stride)})
+    windows = window_fingerprints(features, offsets_and_sizes, _MAX_STRIDE)
+    probes = (materialize(windows) if passes > 1 else windows).withColumn("key", F.explode(probe_keys()))
+    for part in range(passes):
+        own = index.where(F.pmod(F.xxhash64("item", "item_position"), F.lit(passes)) == part)
+        yield materialize(
+            probes.join(F.broadcast(own), "key")
+            .where(f"bit_count(fingerprint ^ item_fingerprint) <= {search.radius}")
+            .selectExpr("struct(of_id, of_text) AS row", "item", "position - item_position AS start", "n_words")
+            .distinct()
+        )
+
+
+def _alignments(docs: DataFrame, items: DataFrame, search: Search) -> DataFrame:
+    """Per `row` with hits, its `alignments`: the items, and the words at which they would start."""
+    hits = union_all(
+        no_rows(docs.sparkSession, "row struct<of_id: bigint, of_text: bigint>, item bigint, start int, n_words int"),
+        *_hits(docs, items.where("size(words) > 1"), search, in_context=True),
+        *_hits(docs, items.where("size(words) = 1"), search, in_context=False),
     )
+    return hits.groupBy("row").agg(F.collect_set(F.struct("item", "start", "n_words")).alias("alignments"))
 
 
 def _passages(docs: DataFrame, alignments: DataFrame) -> DataFrame:
     """The words that each alignment sets against its item."""
     hit = with_findings(docs, alignments, "alignments").where("alignments IS NOT NULL")
-    cut_out = """inline(transform(alignments, at -> struct(
-        at.item AS item,
-        greatest(at.start, 0) AS start_word,
-        slice(words, greatest(at.start, 0) + 1, at.n_words + least(at.start, 0)) AS passage)))"""
     worded = hit.select(row_key().alias("row"), "doc_id", "alignments", _words().alias("words"))
-    return worded.selectExpr("row", "doc_id", cut_out).distinct()
+    passage = "slice(words, greatest(start, 0) + 1, n_words + least(start, 0)) AS passage"
+    aligned = worded.select("row", "doc_id", "words", F.inline("alignments"))
+    return aligned.selectExpr("row", "doc_id", "item", "greatest(start, 0) AS start_word", passage).distinct()
 
 
 def _similarities(passages: DataFrame, items: DataFrame, shingle_words: int) -> DataFrame:
@@ -136,7 +150,7 @@ def _similarities(passages: DataFrame, items: DataFrame, shingle_words: int) ->
 def _matches(docs: DataFrame, benchmark: DataFrame, search: Search) -> DataFrame:
     docs = docs.select("doc_id", "text")
     named = benchmark.select("item_id", _words().alias("words")).withColumn("item", F.xxhash64("words"))
-    named = materialize(named.where(F.size("words") >= max(search.shingle_words, 2)))
+    named = materialize(named.where(F.size("words") >= max(search.min_item_words, 1)))
     items = materialize(_distinct_items(named))
     passages = materialize(_passages(docs, _alignments(docs, items, search)))
     verified = _similarities(passages, items, search.shingle_words).where(F.col("similarity") >= search.min_similarity)

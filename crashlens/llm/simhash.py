@@ -19,9 +19,9 @@ _PASSAGE_WORDS = 1024
 _BLOCKS, _BLOCK_BITS = 4, 16
 
 
-def word_features(words: str) -> Column:
-    """One hash per word of an array. A short word is hashed with the next one, since all texts share short words."""
-    context = f"if(octet_length(word) < 4, get({words}, i + 1), NULL)"
+def word_features(words: str, in_context: bool = True) -> Column:
+    """One hash per word of an array. All texts share short words, so `in_context` these are hashed with the next."""
+    context = f"if(octet_length(word) < 4, get({words}, i + 1), NULL)" if in_context else "NULL"
     return F.expr(f"transform({words}, (word, i) -> xxhash64(word, {context}))")
 
 

@@ -123,7 +123,7 @@ def test_the_query_finds_exactly_the_items_that_documents_quote(spark, medium_di
 def test_dropping_goes_by_the_whole_text_whatever_its_case_and_id(spark):
     draw = Random(3)
     item, long = "Which made-up river flows past the old mill, and why?", " ".join(made_up_words(draw, 100_000))
-    items = benchmark(spark, [(1, item), (1, item), (None, item), (2, None), (3, ""), (4, "one")])
+    items = benchmark(spark, [(1, item), (1, item), (None, item), (2, None), (3, ""), (4, "?")])
     rows = [(1, f"{long} {item.upper()}"), (2, long), (3, item), (3, item), (3, "clean"), (None, item), (None, "clean")]
     kept = drop_contaminated(with_clashing_columns(documents(spark, [*rows, *enumerate(ODD_TEXTS, 10)])), items)
     assert values(kept, "doc_id") == [2, 3, *range(10, 10 + len(ODD_TEXTS)), None]
@@ -132,3 +132,23 @@ def test_dropping_goes_by_the_whole_text_whatever_its_case_and_id(spark):
 
 def test_an_empty_benchmark_drops_nothing(spark):
     assert values(drop_contaminated(documents(spark, [(1, "some words")]), benchmark(spark, [])), "doc_id") == [1]
+
+
+def test_an_empty_table_gives_nothing(spark):
+    assert values(find_benchmark_passages(documents(spark, []), benchmark(spark, [(1, "some words")]))) == []
+
+
+def test_short_items_are_found_verbatim_and_the_first_of_equal_copies_is_reported(spark):
+    items = ["Who wrote Moby Dick?", "Ox", "go on", "la la la la la la"]
+    texts = ["So, who wrote Moby Dick then? An ox, an OX.", "Who wrote Moby? Go, oxen, on!", "go on " + "la " * 3000]
+    found = find_benchmark_passages(documents(spark, enumerate(texts)), benchmark(spark, enumerate(items)))
+    assert values(found) == [(0, 0, 1, 4, 1), (0, 1, 7, 1, 1), (2, 2, 0, 2, 1), (2, 3, 2, 6, 1)]
+
+
+def test_edited_copies_of_items_much_longer_than_a_window_are_all_found(spark):
+    draw = Random(4)
+    items = [made_up_words(draw, length) for length in (200, 400, 1000)]
+    texts = [made_up_words(draw, n) + edited(draw, item, len(item) // 37) for item in items for n in range(20)]
+    docs = documents(spark, enumerate(map(" ".join, texts)))
+    found = find_benchmark_passages(docs, benchmark(spark, enumerate(map(" ".join, items))))
+    assert values(found, "doc_id", "item_id") == [(number, number // 20) for number in range(60)]
