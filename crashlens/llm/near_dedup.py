@@ -7,8 +7,9 @@ Only the groups are wanted, so a bucket's members are never all paired with each
    size with a number of comparisons in proportion to it.
 3. Where a bucket still holds several groups, their members count the shingles that they share with any other group.
    Those with too few cannot be linked and leave, as do texts that merely have a passage in common.
-4. The rest is cut into blocks of bounded size. A task compares the odd sketches of two blocks, confirms the close pairs
-   on the spot, and reports only links that join two groups.
+4. The rest is cut into blocks of bounded size, and a task compares the odd sketches of two blocks.
+5. Only the documents with a close partner there are sent their full sets. The task confirms their pairs on the spot,
+   and reports only links that join two groups.
 
 No step gives up a candidate that could join two groups. In the full sets, a shingle is its 64-bit hash.
 """
@@ -33,6 +34,7 @@ DEFAULT_MINHASH = MinHash()
 
 # In a block, a document counts as this many shingles more than it has. That bounds a block's documents as well.
 _DOCUMENT_WEIGHT = 400
+_MEMBER = ("odd_sketch", "doc_id", "component_id", "n_shingles", "shared", "is_low", "is_high")
 
 
 @keeping_only_result
@@ -99,8 +101,8 @@ def _still_linkable(followers: DataFrame, sets: DataFrame, minhash: MinHash) ->
     return unsettled.join(shared, "doc_id").where(has_a_chance)
 
 
-def _tiles(members: DataFrame, candidates: DataFrame, sets: DataFrame, block_shingles: int) -> DataFrame:
-    """The `members` of each two blocks. Blocks of the main component come last and do not meet each other.
+def _placed(members: DataFrame, candidates: DataFrame, block_shingles: int) -> DataFrame:
+    """The members of each `tile`, a pair of blocks. Blocks of the main component come last and do not meet each other.
 
     The buckets of one leader hold mostly the same documents, so they are pooled and each document travels once for all.
     """
@@ -116,44 +118,87 @@ def _tiles(members: DataFrame, candidates: DataFrame, sets: DataFrame, block_shi
     return (
         with_group_summary(materialize(pooled), pool, "doc_id", counts, F.col("outer") > 0)
         .join(candidates.select("doc_id", "odd_sketch"), "doc_id")
-        .join(sets, "doc_id")
         .withColumn("block", block)
         .withColumn("partner", F.expr("explode(sequence(0, if(block < outer, outer + inner, outer) - 1))"))
-        .groupBy(*pool, F.least("block", "partner").alias("low"), F.greatest("block", "partner").alias("high"))
-        .agg(F.expr("collect_list(struct(odd_sketch, shingles, doc_id, component_id, shared, block)) AS members"))
+        .withColumns({"is_low": F.expr("block <= partner"), "is_high": F.expr("block >= partner")})
+        .select(F.array(*pool, F.least("block", "partner"), F.greatest("block", "partner")).alias("tile"), *_MEMBER)
     )
 
 
-def _links_in_tile(members: pa.StructArray, low: int, high: int, minhash: MinHash) -> Iterator[tuple[int, int]]:
-    """Links between the members of two blocks, each of which joins two components that were still apart."""
-    sketch_lists, sets, *numbers = members.flatten()
-    ids, components, shared, blocks = (np.array(column) for column in numbers)
-    sketches = sketch_lists.flatten().to_numpy().view(np.uint64).reshape(len(members), -1)
-    coded, sizes = sets.flatten().dictionary_encode(), sets.value_lengths().to_numpy().astype(np.int64)
-    codes, offsets = coded.indices.to_numpy(), offsets_of(sizes)
-    for one in np.flatnonzero(blocks == low):
-        is_open = (blocks == high) & (components != components[one])
-        others = np.flatnonzero(is_open & minhash.is_enough(np.minimum(shared, shared[one]), sizes, sizes[one]))
-        others = others[np.bitwise_count(sketches[others] ^ sketches[one]).sum(axis=1) <= minhash.max_sketch_distance]
-        if not len(others):
-            continue
-        is_own = np.zeros(len(coded.dictionary), np.int32)
-        is_own[codes[offsets[one] : offsets[one + 1]]] = 1
-        overlaps = np.add.reduceat(is_own[codes], offsets[:-1], dtype=np.int64)[others]
-        for other in others[minhash.is_enough(overlaps, sizes[others], sizes[one])]:
-            if components[other] != components[one]:
-                components[components == components[other]] = components[one]
-                yield ids[one], ids[other]
-
-
-def _tile_links(tiles: DataFrame, minhash: MinHash) -> DataFrame:
+def _tiles(placed: DataFrame) -> DataFrame:
+    return placed.groupBy("tile").agg(F.collect_list(F.struct(*placed.drop("tile").columns)).alias("members"))
+
+
+class _Tile:
+    """The members of two blocks, or of one block that meets itself."""
+
+    def __init__(self, members: pa.StructArray, minhash: MinHash) -> None:
+        self._members, self._minhash = members, minhash
+        self._sketches = members.field("odd_sketch").flatten().to_numpy().view(np.uint64).reshape(len(members), -1)
+        self._ids, self._components, self._sizes, self._shared, self._is_low, self._is_high = (
+            np.array(members.field(name)) for name in _MEMBER[1:]
+        )
+
+    def _close_pairs(self) -> Iterator[tuple[int, np.ndarray]]:
+        """Members of the low block, each with those of the high one that are in another group and pass the sketch."""
+        minhash, sizes, shared = self._minhash, self._sizes, self._shared
+        for one in np.flatnonzero(self._is_low):
+            is_open = self._is_high & (self._components != self._components[one])
+            others = np.flatnonzero(is_open & minhash.is_enough(np.minimum(shared, shared[one]), sizes, sizes[one]))
+            distances = np.bitwise_count(self._sketches[others] ^ self._sketches[one]).sum(axis=1)
+            if len(others := others[distances <= minhash.max_sketch_distance]):
+                yield one, others
+
+    def narrowed(self, tile: list[int]) -> Iterator[Sequence]:
+        """The members with a close partner, if any, as the columns of placed members.
+
+        Where such pairs are few, each becomes a tile of its own, which is the same in all pools that the two share.
+        """
+        if not (close := [np.column_stack(np.broadcast_arrays(*pair)) for pair in self._close_pairs()]):
+            return
+        pairs = np.concatenate(close)
+        if len(pairs) > 2 * len(involved := np.unique(pairs)):
+            yield [tile] * len(involved), *self._members.take(involved).flatten()
+        else:
+            *described, _, _ = self._members.take(pairs.ravel()).flatten()
+            on_both_sides = np.ones(pairs.size, bool)
+            yield np.sort(self._ids[pairs]).repeat(2, axis=0).tolist(), *described, on_both_sides, on_both_sides
+
+    def links(self) -> Iterator[tuple[int, int]]:
+        """Pairs that are alike by their full sets, each of which joins two components that were still apart."""
+        coded = self._members.field("shingles").flatten().dictionary_encode()
+        sizes, components = self._sizes, self._components
+        codes, offsets = coded.indices.to_numpy(), offsets_of(sizes)
+        for one, others in self._close_pairs():
+            is_own = np.zeros(len(coded.dictionary), np.int32)
+            is_own[codes[offsets[one] : offsets[one + 1]]] = 1
+            overlaps = np.add.reduceat(is_own[codes], offsets[:-1], dtype=np.int64)[others]
+            for other in others[self._minhash.is_enough(overlaps, sizes[others], sizes[one])]:
+                if components[other] != components[one]:
+                    components[components == components[other]] = components[one]
+                    yield self._ids[one], self._ids[other]
+
+
+def _with_sets_if_close(placed: DataFrame, sets: DataFrame, minhash: MinHash) -> DataFrame:
+    """The placed members whose sketch is close to that of another in their tile, with their `shingles`."""
+
+    def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
+        for batch in batches:
+            for tile, members in zip(*batch.columns, strict=True):
+                yield from _Tile(members.values, minhash).narrowed(tile.as_py())
+
+    close_members = materialize(map_batches(_tiles(placed), sift, placed.schema.toNullable()).distinct())
+    return close_members.join(sets.withColumn("n_shingles", F.size("shingles")), ["doc_id", "n_shingles"])
+
+
+def _tile_links(placed: DataFrame, minhash: MinHash) -> DataFrame:
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
         for batch in batches:
-            for members, low, high in zip(batch["members"], batch["low"], batch["high"], strict=True):
-                if links := list(_links_in_tile(members.values, low.as_py(), high.as_py(), minhash)):
+            for members in batch["members"]:
+                if links := list(_Tile(members.values, minhash).links()):
                     yield zip(*links, strict=True)
 
-    return map_batches(tiles, compare, "doc_id bigint, other bigint")
+    return map_batches(_tiles(placed), compare, "doc_id bigint, other bigint")
 
 
 @keeping_only_result
@@ -178,7 +223,7 @@ def mark_near_duplicates(
     components = smallest_connected(_confirmed(_leader_pairs(followers, candidates, minhash), sets, minhash))
 
     remaining = _still_linkable(_with_component(followers, components), sets, minhash)
-    links = _tile_links(_tiles(remaining, candidates, sets, block_shingles), minhash)
+    links = _tile_links(_with_sets_if_close(_placed(remaining, candidates, block_shingles), sets, minhash), minhash)
     components = smallest_connected(components.union(links).union(copies.select("doc_id", "other")))
     marked = _with_component(sketches.select("doc_id", "n_shingles"), components)
     return marked.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))

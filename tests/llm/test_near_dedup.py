@@ -82,6 +82,26 @@ def test_a_large_group_and_a_common_passage_give_few_pairs(spark, monkeypatch):
     assert sum(counts) < 10 * len(texts)
 
 
+def test_templated_texts_are_told_apart_by_sketches_before_their_sets_are_sent(spark, monkeypatch):
+    draw, sift, counts = Random(5), near_dedup._with_sets_if_close, []
+    slots = [([f"value{place}x{n}" for n in range(6)], made_up_words(draw, 9)) for place in range(20)]
+    texts = [" ".join(word for own, fixed in slots for word in (draw.choice(own), *fixed)) for _ in range(1000)]
+
+    def counted(placed, *arguments):
+        with_sets = sift(placed, *arguments)
+        counts.extend((placed.count(), with_sets.count()))
+        return with_sets
+
+    monkeypatch.setattr(near_dedup, "_with_sets_if_close", counted)
+    assert values(mark_near_duplicates(documents(spark, enumerate(texts)))) == by_brute_force(texts)
+    sketches_sent, sets_sent = counts
+    assert sets_sent < 2 * len(texts) < sketches_sent / 10
+
+
+def test_an_empty_table_gives_nothing(spark):
+    assert values(mark_near_duplicates(documents(spark, []))) == []
+
+
 def test_dropping_keeps_the_smallest_id_and_rows_without_words_or_id(spark):
     words = made_up_words(Random(3), 80)
     text, near = " ".join(words), " ".join(words[:-1])
