@@ -2,6 +2,7 @@
 
 import ipaddress
 from collections.abc import Iterator, Mapping
+from functools import cache
 from typing import NamedTuple
 
 import regex
@@ -27,6 +28,27 @@ _TITLES = (
     | dict.fromkeys(("Dr", "Prof", "Mx"), "neutral")
 )
 
+# Small words within family names.
+_PARTICLES = "al bin da das de del della den der di dos du el ibn la le ten ter van von".split()
+# Capitalized words that start a sentence or a date, and are no part of a name beside them.
+_PLAIN_WORDS = frozenset(
+    """About After All Also An And As Ask At Before But By Call Contact Dear For From Hello Her Hi His How If In Is It
+    Its Meet My No Not Of On Or Our Please See So Thanks That The Their Then There These They This To Today Was We What
+    When Where While Who Why With Yes Yesterday You Your Der Die Das Ein Eine Le La Les Un Une El Los Las Una
+    Monday Tuesday Wednesday Thursday Friday Saturday Sunday January February March July September October November
+    December""".split()
+)
+# Words that make a run of capitalized words the name of a place, an institution, a work or a product.
+_IMPERSONAL_WORDS = frozenset(
+    """Act Agency Airport Association Avenue Award Bank Bay Bridge Center Centre Church City Club Code College Committee
+    Commons Company Conference Copyright Corp Corporation Council County Court Day Department Domain East Foundation
+    General Government Group Hospital Hotel House Inc Institute International Island Journal Kingdom Lake League Library
+    Licence License Ltd Ministry Mount Museum National New News North Ocean Office Park Party Policy Press Project
+    Public Republic Reserved Rights River Road Saint San Santa School Sea Service Services Society Software South Square
+    State States Station Street System Systems Terms Times Union United University Valley Version War West
+    World""".split()
+)
+
 _NATIONAL_DIGITS = 10
 _OCTET = r"(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
 _STRUCTURED = regex.compile(
@@ -36,20 +58,38 @@ _STRUCTURED = regex.compile(
       | (?:gh[oprsu]_|sk_live_|sk-|xox[abp]-)(?P<secret>[A-Za-z0-9_-]{{20,}})
       | (?i:(?:[a-z]{{1,20}}_){{0,3}}(?:password|passwd|secret|token|api_?key|access_key))["']?
         (?:[ ]?=|:(?=[ ]?\S{{0,64}}[0-9]))[ ]?["']?(?P<secret>[^\s"']{{5,}}[^\W_])
+      | (?i:bearer)[ ](?=\S{{0,64}}[0-9])(?P<secret>[\w.~+/-]{{15,}}\w)
+      | (?<=://)[^\s:/@]{{0,64}}:(?P<secret>[^\s/@]{{1,256}})@
+      | PRIVATE[ ]KEY(?:[ ]BLOCK)?-----\s*+(?P<secret>[A-Za-z0-9+/=\s]{{15,}}[A-Za-z0-9+/=])
       | (?P<iban>[A-Z]{{2}}[0-9]{{2}}(?:[ ]?[A-Z0-9]{{4}}){{2,7}}(?:[ ]?[A-Z0-9]{{1,3}})?)(?!\w)
-      | (?P<ipv6>(?:[0-9A-Fa-f]{{1,4}}::?){{2,7}}[0-9A-Fa-f]{{1,4}})(?!\w)
+      | (?P<ipv6>(?:(?:[0-9A-Fa-f]{{1,4}}::?){{2,7}}|[23Ff][0-9A-Fa-f]{{2}}[0-9]::)[0-9A-Fa-f]{{1,4}})(?!\w)
       | (?<![0-9]\.)(?:
             (?P<card>[0-9]{{13,19}}|[0-9]{{4}}(?:[ -][0-9]{{4}}){{3}}|[0-9]{{4}}[ -][0-9]{{6}}[ -][0-9]{{5}})
           | (?P<ssn>[0-9]{{3}}-[0-9]{{2}}-[0-9]{{4}})
           | (?P<ipv4>{_OCTET}(?:\.{_OCTET}){{3}})
-          | (?P<phone>(?:\+[0-9]{{1,3}}[ .-]?)?(?:\([0-9]{{3}}\)[ ]?|[0-9]{{3}}[ .-])[0-9]{{3}}[.-][0-9]{{4}}
+          | (?P<phone>(?:\+[0-9]{{1,3}}[ .-]?)?(?:\([0-9]{{3}}\)[ ]?|[0-9]{{3}}[ .-])[0-9]{{3}}[ .-][0-9]{{4}}
               | \+[0-9](?:[ .()-]{{0,2}}[0-9]){{7,14}})
         )(?!\w|\.[0-9])
     )""",
     regex.VERBOSE,
 )
-_STRUCTURED_CUE = "[0-9@=]|:[A-Fa-f]|gh[oprsu]_|sk[_-]|xox|A[KS]IA"
+_STRUCTURED_CUE = "[0-9@=]|:[A-Fa-f]|gh[oprsu]_|sk[_-]|xox|A[KS]IA|PRIVATE KEY"
 _CAPITALIZED = r"\p{Lu}\p{Ll}+(?:\p{Lu}\p{Ll}+)?(?:-\p{Lu}\p{Ll}+)?|O'\p{Lu}\p{Ll}+"
+_WITHIN_NAME = rf" (?:\p{{Lu}}\. |(?:{'|'.join(_PARTICLES)}) ){{0,3}}"
+_NAME_WORD = rf"(?P<word>{_CAPITALIZED})(?!\w)(?<!\b\L<not_names>)"
+_NAME_RUN = regex.compile(
+    rf"(?<!\w)(?=\p{{Lu}})(?:(?P<title>\L<titles>)\.? |{_NAME_WORD}{_WITHIN_NAME})"
+    rf"{_NAME_WORD}(?:{_WITHIN_NAME}{_NAME_WORD}){{0,2}}",
+    titles=list(_TITLES),
+    not_names=[*_PLAIN_WORDS, *_TITLES],
+)
+_SENTENCE_START = regex.compile(r"(?<=(?:\A|[.!?]\s|\n)\s{0,8})")
+_AFTER_A_SUBJECT = regex.compile(
+    r"[,:'’]|$| [(<]"
+    r"| (?:and|can|did|from|had|has|is|left|met|of|said|was|went|who|will|would|wrote|[a-z]+(?:ed|s))\b",
+    regex.MULTILINE,
+)
+_LOWER_CASE_WORD = regex.compile(r"(?<![\w@./-])\p{Ll}+(?![\w@]|\.\w)")
 _POSSIBLE_NAME = regex.compile(rf"(?<!\w)(?:{_CAPITALIZED}|\p{{Lu}}{{2,}})(?!\w)")
 _NOT_ALPHANUMERIC = regex.compile(r"[\W_]")
 
@@ -100,32 +140,47 @@ def _identity(kind: str, written: str) -> str | None:
     return written
 
 
+def _is_shaped_like_a_name(run: regex.Match) -> bool:
+    """Any word is capitalized at the start of a sentence, so two words there must be a subject or a whole line."""
+    words = run.captures("word")
+    if len(set(words)) < len(words) or not _IMPERSONAL_WORDS.isdisjoint(words):
+        return False
+    starts_sentence = _SENTENCE_START.match(run.string, run.start())
+    return len(words) > 2 or not starts_sentence or bool(_AFTER_A_SUBJECT.match(run.string, run.end()))
+
+
 class Detector:
     """Finds e-mail and IP addresses, phone, card, bank and social security numbers, credentials and people's names.
 
-    A name is a known given name or a form of address, followed by a capitalized word. Once a text has introduced a
-    person, either of their names is also found alone.
+    A name is a run of capitalized words, perhaps with initials and particles. A form of address or a known given name
+    vouches for it. Any other run of two to four words is taken by its shape, unless one of them marks a place or an
+    institution, or occurs in the same text in lower case. That errs towards replacing, so some titles and brands go
+    too. Once a text has introduced a person, each of their names is also found alone.
     """
 
     def __init__(self, given_names: Mapping[str, str] = GIVEN_NAMES) -> None:
         self.given_names = dict(given_names)
-        self._person = regex.compile(
-            rf"(?<!\w)(?=\p{{Lu}})(?:(?P<title>\L<titles>)\.? (?:(?P<given>{_CAPITALIZED}) )?|(?P<given>\L<given>) )"
-            rf"(?:\p{{Lu}}\. )?(?P<family>{_CAPITALIZED})(?!\w)",
-            titles=list(_TITLES),
-            given=list(given_names),
-        )
         # Every text with an entity matches this, which is far cheaper to search for.
-        self.cue = "|".join([_STRUCTURED_CUE, *map(regex.escape, [*_TITLES, *given_names])])
+        self.cue = "|".join([_STRUCTURED_CUE, rf"\p{{Lu}}\p{{Ll}}+{_WITHIN_NAME}\p{{Lu}}", *map(regex.escape, _TITLES)])
+
+    def _people(self, text: str) -> Iterator[tuple[str | None, list[str]]]:
+        """The form of address, if any, and the names of each person whom a text introduces."""
+        common_words = cache(lambda: set(_LOWER_CASE_WORD.findall(text)))
+        for run in _NAME_RUN.finditer(text):
+            title, words = run["title"], run.captures("word")
+            known = [place for place, word in enumerate(words[:-1]) if word in self.given_names]
+            if title or known:
+                yield title, words[0 if title else known[0] :]
+            elif _is_shaped_like_a_name(run) and not any(word.lower() in common_words() for word in words):
+                yield None, words
 
     def _names(self, text: str) -> Iterator[Mention]:
         styles = {}
-        for person in self._person.finditer(text):
-            title, given, family = person.group("title", "given", "family")
-            if given != family:
+        for title, (*given_names, family) in self._people(text):
+            if family not in given_names:
                 styles.setdefault(family.lower(), "family")
-                if given:
-                    styles[given.lower()] = self.given_names.get(given) or _TITLES[title]
+                gender = next(filter(None, map(self.given_names.get, given_names)), _TITLES.get(title, "neutral"))
+                styles |= {given.lower(): self.given_names.get(given, gender) for given in given_names}
         for word in _POSSIBLE_NAME.finditer(text) if styles else ():
             if style := styles.get(identity := word[0].lower()):
                 yield Mention(*word.span(), "name", identity, style)

@@ -7,13 +7,14 @@ nobody is given another's real value. The scratch tables hold real values while
 
 from collections.abc import Iterator, Sequence
 from functools import reduce
-from itertools import count
+from itertools import chain, count, islice
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from crashlens.functions.arrays import bind
 from crashlens.llm.batches import map_batches, map_texts
 from crashlens.llm.columns import row_key, unused_name, with_findings
 from crashlens.llm.entities import Detector
@@ -22,29 +23,47 @@ from crashlens.plans.joins import join_lookup
 from crashlens.plans.scratch import keeping_only_result, materialize
 
 _ENTITY = ["kind", "identity"]
-_MENTIONS = """mentions array<struct<
-    start: int, end: int, kind: string, identity: string, style: string, written: string>>"""
-_REWRITTEN = "text string, entities array<struct<kind: string, start: int, end: int>>"
+_PROPOSALS_PER_BATCH = 10_000
+_MENTIONS = """mentions array<struct<start: int, end: int, kind: string, identity: string, style: string,
+    written: string, byte_start: int>>"""
+
+
+def _located(encoded: bytes, detector: Detector) -> Iterator[tuple]:
+    text, place, byte_place = encoded.decode(errors="surrogateescape"), 0, 0
+    # A byte that is not valid UTF-8 is read as a question mark, which keeps the offsets of all others.
+    text = text.encode(errors="replace").decode()
+    for mention in detector.mentions(text):
+        place, byte_place = mention.start, byte_place + len(text[place : mention.start].encode())
+        yield *mention, text[mention.start : mention.end], byte_place
 
 
 def _mentions(docs: DataFrame, detector: Detector) -> DataFrame:
     def detect(texts: pa.Array) -> list[list]:
-        found = [[] for _ in range(len(texts))]
-        for number in pc.indices_nonzero(pc.match_substring_regex(texts, detector.cue)).to_pylist():
-            text = texts[number].as_py().decode(errors="replace")
-            found[number] = [(*mention, text[mention.start : mention.end]) for mention in detector.mentions(text)]
+        found, strings = [[] for _ in range(len(texts))], texts.cast(pa.large_binary()).view(pa.large_string())
+        for number in pc.indices_nonzero(pc.match_substring_regex(strings, detector.cue)).to_pylist():
+            found[number] = list(_located(texts[number].as_py(), detector))
         return [found]
 
     keyed = docs.select(row_key().alias("row"), "text")
     return map_texts(keyed, detect, _MENTIONS, ["row"]).select("row", F.inline("mentions"))
 
 
-def _proposals(entities: DataFrame, maker: SurrogateMaker, attempt: int) -> DataFrame:
+def _proposals(entities: DataFrame, maker: SurrogateMaker, attempts: int) -> DataFrame:
+    """Each entity's first candidates. A null `surrogate` says that its format has no more."""
+
+    def candidates(batch: pa.RecordBatch) -> Iterator[tuple]:
+        for entity in batch.to_pylist():
+            for attempt in range(attempts):
+                yield entity["kind"], entity["identity"], attempt, (value := maker.propose(**entity, attempt=attempt))
+                if value is None:
+                    break
+
     def propose(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
-        for batch in batches:
-            yield *batch.columns, [maker.propose(**entity, attempt=attempt) for entity in batch.to_pylist()]
+        rows = chain.from_iterable(map(candidates, batches))
+        while some := list(islice(rows, _PROPOSALS_PER_BATCH)):
+            yield zip(*some, strict=True)
 
-    fields = "kind string, identity string, style string, surrogate string"
+    fields = "kind string, identity string, attempt int, surrogate string"
     return map_batches(entities.select(*_ENTITY, "style"), propose, fields)
 
 
@@ -52,40 +71,70 @@ def _proposals(entities: DataFrame, maker: SurrogateMaker, attempt: int) -> Data
 def assign_surrogates(entities: DataFrame, maker: SurrogateMaker) -> DataFrame:
     """Give distinct (`kind`, `identity`, `style`) entities each a `surrogate` that no other has and that is not real.
 
-    Of the entities that draw the same free value, the smallest keeps it. The others draw again in the next pass.
+    Each asks for its first free candidate. Of those that ask for the same, the smallest gets it, and the others look
+    twice as far in the next pass. If every value of an entity's format is taken, that is an error.
     """
     waiting = materialize(entities)
     taken, settled = waiting.selectExpr("kind", "identity AS surrogate"), []
-    for attempt in count():
-        free = _proposals(waiting, maker, attempt).join(taken, ["kind", "surrogate"], "left_anti")
-        settled.append(materialize(free.groupBy("kind", "surrogate").agg(F.min("identity").alias("identity"))))
-        if settled[-1].count() == waiting.count():
+    for number in count():
+        free = _proposals(waiting, maker, 2**number).join(taken, ["kind", "surrogate"], "left_anti")
+        wishes = free.groupBy(*_ENTITY).agg(F.min_by("surrogate", "attempt").alias("surrogate"))
+        settled.append(materialize(wishes.groupBy("kind", "surrogate").agg(F.min("identity").alias("identity"))))
+        granted, crowded = settled[-1].agg(F.count("*"), F.min(F.when(F.isnull("surrogate"), F.col("kind")))).first()
+        if crowded:
+            raise ValueError(f"a format of the kind {crowded} has no free value left for a surrogate")
+        if granted == waiting.count():
             return reduce(DataFrame.union, settled)
         taken = taken.union(settled[-1].select("kind", "surrogate"))
         waiting = materialize(waiting.join(settled[-1], _ENTITY, "left_anti"))
 
 
+def _spelled(mentions: DataFrame) -> DataFrame:
+    """Add as `new` each mention's surrogate in that mention's own spelling."""
+
+    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
+        for batch in batches:
+            parts = (batch[name].to_pylist() for name in ("written", "kind", "identity", "surrogate"))
+            yield *batch.columns, list(map(spelled_like, *parts))
+
+    return map_batches(mentions, spell, mentions.withColumn("new", F.lit("")).schema)
+
+
 @keeping_only_result
 def _replacements(docs: DataFrame, detector: Detector, maker: SurrogateMaker) -> DataFrame:
-    """Per `row` with mentions, their spans and what is to stand there."""
-    mentions = materialize(_mentions(docs, detector))
+    """Per `row` with mentions, its `spans`: which bytes stay before each, what stands for it, and where that begins."""
+    mentions = materialize(_mentions(docs, detector).distinct())
     # Where a name is used in several ways, a gender that some mention tells outranks the rest.
     style = F.coalesce(F.max(F.nullif("style", F.lit("neutral"))), F.lit("neutral"))
     surrogates = assign_surrogates(mentions.groupBy(*_ENTITY).agg(style.alias("style")), maker)
-    spelled = F.udf(spelled_like, "string", useArrow=True)("written", "kind", "identity", "surrogate")
-    spans = F.sort_array(F.collect_set(F.struct("start", "end", "kind", "new"))).alias("spans")
-    return join_lookup(mentions, surrogates, _ENTITY, "row").withColumn("new", spelled).groupBy("row").agg(spans)
+    earlier = Window.partitionBy("row").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    byte_end, growth = F.col("byte_start") + F.octet_length("written"), F.length("new") - F.length("written")
+    placed = _spelled(join_lookup(mentions, surrogates, _ENTITY, "row")).select(
+        "row",
+        F.struct(
+            "byte_start", "kind", "new",
+            byte_end.alias("byte_end"),
+            F.zeroifnull(F.max(byte_end).over(earlier)).alias("kept_from"),
+            (F.col("start") + F.zeroifnull(F.sum(growth).over(earlier))).cast("int").alias("start"),
+        ).alias("span"),
+    )
+    return placed.groupBy("row").agg(F.sort_array(F.collect_list("span")).alias("spans"))
+
+
+def _spliced(encoded: Column, spans: Column) -> Column:
+    """A text with its spans replaced. Cutting it by bytes keeps the time linear, however many they are."""
+
+    def up_to(span: Column) -> Column:
+        kept = F.substr(encoded, span["kept_from"] + 1, span["byte_start"] - span["kept_from"])
+        return F.concat(kept.cast("string"), span["new"])
+
+    rest = F.substr(encoded, F.element_at(spans, -1)["byte_end"] + 1).cast("string")
+    return F.concat(F.array_join(F.transform(spans, up_to), ""), rest)
 
 
-def _rewrite(encoded: bytes | None, replacements: Sequence | None) -> tuple[str | None, list]:
-    if encoded is None:
-        return None, []
-    text, parts, entities, copied, shift = encoded.decode(errors="replace"), [], [], 0, 0
-    for start, end, kind, new in replacements:
-        parts += text[copied:start], new
-        entities.append((kind, start + shift, start + shift + len(new)))
-        copied, shift = end, shift + len(new) - (end - start)
-    return "".join(parts) + text[copied:], entities
+def _entity(span: Column) -> Column:
+    end = span["start"] + F.length(span["new"])
+    return F.struct(span["kind"].alias("kind"), span["start"].alias("start"), end.alias("end"))
 
 
 def replace_personal_data(docs: DataFrame, key: bytes, detector: Detector | None = None) -> DataFrame:
@@ -97,7 +146,9 @@ def replace_personal_data(docs: DataFrame, key: bytes, detector: Detector | None
     detector = detector or Detector()
     spans = unused_name(docs, "spans")
     marked = with_findings(docs, _replacements(docs, detector, SurrogateMaker(key, detector.given_names)), spans)
-    affected = F.when(F.col(spans).isNotNull(), F.col("text").cast("binary"))
-    rewritten = marked.withColumn(spans, F.udf(_rewrite, _REWRITTEN, useArrow=True)(affected, spans))
-    outcome = {"text": F.coalesce(f"{spans}.text", "text"), "entities": F.col(f"{spans}.entities")}
-    return rewritten.withColumns(outcome).drop(spans)
+    rewritten = bind(F.col("text").cast("binary"), lambda encoded: _spliced(encoded, F.col(spans)))
+    outcome = {
+        "text": F.when(F.isnotnull(spans), rewritten).otherwise(F.col("text")),
+        "entities": F.coalesce(F.transform(spans, _entity), F.array()),
+    }
+    return marked.withColumns(outcome).drop(spans)

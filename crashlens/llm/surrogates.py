@@ -1,16 +1,17 @@
 """Making a stand-in for an entity that has its type, gender, script and format."""
 
 import hmac
+import math
 import string
 import unicodedata
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from functools import cache
 from random import Random
 
 from crashlens.llm.entities import iban_remainder, luhn_remainder
 
 # Attempts that draw a given name from the known ones, and attempts that keep a value's length. Later ones coin a name,
-# or grow by a character each, so that a free surrogate is found even when nearly all of a format's values are taken.
+# or lengthen a value whose kind has no fixed length, so that a free surrogate is found however many are taken.
 _LISTED_NAME_ATTEMPTS = 2
 _SAME_LENGTH_ATTEMPTS = 8
 
@@ -44,9 +45,9 @@ def _scrambled(value: str, random: Random) -> str:
     return "".join(random.choice(_alphabet(sign)) for sign in value)
 
 
-def _scrambled_hex(value: str, random: Random) -> str:
-    alphabets = ("123456789", "abcdef", "ABCDEF")
-    return "".join(random.choice(next((each for each in alphabets if sign in each), sign)) for sign in value)
+def _hex_alphabet(sign: str) -> str:
+    """Digits leave out zero, so that a value has only one spelling."""
+    return next((each for each in ("123456789", "abcdef", "ABCDEF") if sign.replace("0", "1") in each), sign)
 
 
 def _coined_name(name: str, style: str, syllables: int, random: Random) -> str:
@@ -59,6 +60,51 @@ def _coined_name(name: str, style: str, syllables: int, random: Random) -> str:
     return stem + endings[style]
 
 
+def _in_keyed_order(alphabets: Sequence[Sequence[str]], place: int, random: Random) -> list[str] | None:
+    """One choice from each alphabet: the value at a place of a keyed permutation of all values, or None beyond it."""
+    size = math.prod(map(len, alphabets))
+    if place >= size:
+        return None
+    start, step = random.randrange(size), random.randrange(size)
+    while math.gcd(step, size) != 1:
+        step += 1
+    number, chosen = (start + place * step) % size, []
+    for alphabet in alphabets:
+        number, digit = divmod(number, len(alphabet))
+        chosen.append(alphabet[digit])
+    return chosen
+
+
+@cache
+def _octets(width: int | None) -> list[str]:
+    return [octet for octet in map(str, range(1, 256)) if width in (None, len(octet))]
+
+
+def _in_fixed_format(kind: str, identity: str, attempt: int, random: Random) -> str | None:
+    """Successive attempts give every value of an identity's format once, with valid check digits, and then None."""
+
+    def drawn(alphabets: Iterable[Sequence[str]], place: int = attempt, between: str = "") -> str | None:
+        chosen = _in_keyed_order(list(alphabets), place, random)
+        return chosen and between.join(chosen)
+
+    match kind:
+        case "phone":
+            return drawn(["23456789", *map(_alphabet, identity[1:])])
+        case "card":
+            body = drawn([identity[0], *map(_alphabet, identity[1:-1])])
+            return body and body + str((luhn_remainder(identity) - luhn_remainder(body + "0")) % 10)
+        case "iban":
+            country, account = identity[:2], drawn(map(_alphabet, identity[4:]))
+            return account and f"{country}{98 - iban_remainder(f'{country}00{account}'):02d}{account}"
+        case "ipv4" if attempt < _SAME_LENGTH_ATTEMPTS:
+            return drawn((_octets(len(octet)) for octet in identity.split(".")), between=".")
+        case "ipv4":
+            return drawn([_octets(None)] * 4, attempt - _SAME_LENGTH_ATTEMPTS, ".")
+        case "ipv6":
+            return drawn(map(_hex_alphabet, identity))
+    return drawn(map(_alphabet, identity))
+
+
 class SurrogateMaker:
     """Derives surrogates from a secret key. Without the key, they cannot be traced back by trying values."""
 
@@ -70,8 +116,11 @@ class SurrogateMaker:
         for name, gender in sorted(given_names.items()):
             self._listed.setdefault((_script(name[0]), gender), []).append(name.lower())
 
-    def propose(self, kind: str, identity: str, style: str, attempt: int) -> str:
-        """An entity's candidate in the given attempt, in the form of an identity."""
+    def propose(self, kind: str, identity: str, style: str, attempt: int) -> str | None:
+        """An entity's candidate in the given attempt, in the form of an identity; None if its format has no more."""
+        if kind not in ("name", "email", "secret"):
+            order = Random(hmac.digest(self._key, f"{kind}|{identity}".encode(), "sha256"))
+            return _in_fixed_format(kind, identity, attempt, order)
         random = Random(hmac.digest(self._key, f"{kind}|{attempt}|{identity}".encode(), "sha256"))
         growth = max(attempt + 1 - _SAME_LENGTH_ATTEMPTS, 0)
         extra = "".join(random.choices(string.digits, k=growth))
@@ -84,22 +133,8 @@ class SurrogateMaker:
             case "email":
                 address, dot, top_domain = identity.rpartition(".")
                 return _scrambled(address, random) + extra + dot + top_domain
-            case "phone":
-                return random.choice("23456789") + _scrambled(identity[1:], random) + extra
-            case "card":
-                body = identity[0] + _scrambled(identity[1:-1], random) + extra
-                return body + str((luhn_remainder(identity) - luhn_remainder(body + "0")) % 10)
-            case "iban":
-                country, account = identity[:2], _scrambled(identity[4:], random) + extra
-                return f"{country}{98 - iban_remainder(f'{country}00{account}'):02d}{account}"
-            case "ipv4":
-                widths = (len(octet) + growth for octet in identity.split("."))
-                ranges = (range(10 ** (width - 1), 256 if width == 3 else 10**width) for width in widths)
-                return ".".join(str(random.choice(numbers)) for numbers in ranges)
-            case "ipv6":
-                return _scrambled_hex(identity.replace("0", "1"), random) + extra
             case "secret" if set(identity) <= set(string.hexdigits):
-                return _scrambled_hex(identity.replace("0", "1"), random) + extra
+                return "".join(random.choice(_hex_alphabet(sign)) for sign in identity) + extra
         return _scrambled(identity, random) + extra
 
 

@@ -2,6 +2,7 @@
 
 import ipaddress
 import re
+from random import Random
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -9,13 +10,22 @@ import pytest
 
 from crashlens.llm import queries
 from crashlens.llm.entities import GIVEN_NAMES, Detector, iban_remainder, luhn_remainder
-from crashlens.llm.pii import replace_personal_data
+from crashlens.llm.pii import assign_surrogates, replace_personal_data
 from crashlens.llm.surrogates import SurrogateMaker, spelled_like
-from tests.llm.corpus import ODD_TEXTS, assert_clashing_columns_survive, documents, stored_rows, with_clashing_columns
-from tests.rows import values
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    assert_clashing_columns_survive,
+    documents,
+    made_up_words,
+    physical_plan,
+    stored_rows,
+    with_clashing_columns,
+)
+from tests.rows import table, values
 
 KEY = b"made-up key"
 DETECTOR = Detector()
+KEY_BODY = "MadeUp0123456789+/\nMadeUp=="
 ACCESS_KEY = "AKIA" + "MADEUP0123456789"
 
 
@@ -46,11 +56,16 @@ def shape(text):
         (f"key {ACCESS_KEY} here", "secret", ACCESS_KEY[4:]),
         ('TOKEN = "9233A8ECF7C5B09F"!!', "secret", "9233A8ECF7C5B09F"),
         ("db_password=Made-up99; next", "secret", "Made-up99"),
+        ("Ring 279 555 0024 today", "phone", "279 555 0024"),
+        ("Link fe80::1 is up", "ipv6", "fe80::1"),
+        ("Authorization: Bearer madeUp.token-0123456789.", "secret", "madeUp.token-0123456789"),
+        ("postgres://bob:made-up@localhost/db", "secret", "made-up"),
+        (f"-----BEGIN RSA PRIVATE KEY-----\n{KEY_BODY}\n-----END RSA PRIVATE KEY-----", "secret", KEY_BODY),
     ],
 )
 def test_an_entity_is_found_and_its_surrogate_has_its_format(text, kind, value):
     assert [(mention.kind, text[mention.start : mention.end]) for mention in DETECTOR.mentions(text)] == [(kind, value)]
-    assert pc.match_substring_regex(pa.array([text.encode()]), DETECTOR.cue)[0].as_py()
+    assert pc.match_substring_regex(pa.array([text]), DETECTOR.cue)[0].as_py()
     (surrogate,) = stand_ins(text)
     assert shape(surrogate) == shape(value)
     assert len({value, surrogate, *stand_ins(text, key=b"another key"), *stand_ins(text, attempt=12)}) == 4
@@ -73,9 +88,46 @@ def test_check_digits_and_ranges_stay_valid():
     assert ipaddress.ip_address(address)
 
 
+@pytest.mark.parametrize("attempt", [8, 40, 100_000])
+def test_formats_hold_however_many_draws_collide(attempt):
+    card, number, address = stand_ins("4111111111111111, 000-12-3456, 203.0.113.25", attempt)
+    assert (len(card), luhn_remainder(card), shape(number)) == (16, 0, "999-99-9999")
+    assert ipaddress.ip_address(address)
+
+
+def test_the_last_free_values_of_a_format_are_found_and_a_full_one_is_an_error(spark):
+    def assign(real):
+        entities = table(spark, "kind string, identity string, style string", [("ssn", digit, "") for digit in real])
+        return values(assign_surrogates(entities, SurrogateMaker(KEY, {})), "surrogate")
+
+    assert assign("01234") == list("56789")
+    with pytest.raises(ValueError, match="no free value"):
+        assign("012345")
+
+
+def test_names_outside_the_lists_are_found_by_their_shape():
+    def names_in(text):
+        return [text[mention.start : mention.end] for mention in DETECTOR.mentions(text)]
+
+    draw, frames = Random(1), ("{} wrote back.", "Yesterday {} left", "We met {}, who is tall.", "Signed: {}")
+    people = ["Kevin Quill", "Nancy Brook", "Wei Zhou", "Maria de Vane", "John Fitzroy Kendry", "Ines K. van der Holt"]
+    people += [" ".join(made_up_words(draw, draw.randint(2, 3))).title() for _ in range(200)]
+    found = [
+        names_in(frame.format(person)) == re.findall(r"\b[A-Z]\w+", person) for person in people for frame in frames
+    ]
+    assert all(found[: 6 * len(frames)]) and sum(found) >= 0.95 * len(found)
+    assert names_in("In New York, the Free Software Foundation met. On Monday Quiet Rivers ran: quiet they are.") == []
+
+
+def test_an_empty_table_stays_empty_and_texts_are_rewritten_without_python(spark):
+    rewritten = replace_personal_data(documents(spark, []), KEY)
+    assert values(rewritten) == []
+    assert not re.search("Python|Arrow", physical_plan(rewritten))
+
+
 def test_names_keep_their_gender_and_script():
     text = "Mary Quill, John McVane, Анна Ветрова, Νικόλαος Λαμπρος and Mrs. Xyla Brook"
-    assert pc.match_substring_regex(pa.array(["Анна Ветрова".encode()]), DETECTOR.cue)[0].as_py()
+    assert pc.match_substring_regex(pa.array(["Анна Ветрова"]), DETECTOR.cue)[0].as_py()
     listed, coined = stand_ins(text), stand_ins(text, attempt=2)
     assert [GIVEN_NAMES[name] for name in listed[::2]] == ["female", "male", "female", "male", "female"]
     assert [name[-2:] for name in coined[::2]] == ["na", "ro", "на", "ος", "na"]
