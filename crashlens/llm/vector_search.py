@@ -4,7 +4,7 @@
 2. Every query meets the longest few vectors. Its k-th best score among them is its floor.
 3. The vectors are cut into bands of descending length, and those into shards. A query is sent only to the bands that
    are long enough to reach its floor, and a shard only to the blocks of queries that have such a query.
-4. A task holds one block of queries and streams one shard past it, longest first, pruning as `inner_products` describes.
+4. A task holds one block of queries and streams one shard past it, longest first, pruning as in `inner_products`.
 
 Pruning gains most where lengths vary and a few directions dominate. On vectors of one length that point anywhere, the
 work stays close to queries times vectors, as it does for every exact method.

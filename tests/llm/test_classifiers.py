@@ -8,6 +8,7 @@ import pytest
 
 from crashlens.llm import quality, queries, toxicity
 from crashlens.llm.training import SampleBound, labelled_sample, without_near_copies
+from crashlens.sources.inputs import table_path
 from tests.llm.corpus import (
     ODD_TEXTS,
     assert_clashing_columns_survive,
@@ -67,6 +68,22 @@ def test_held_out_documents_of_both_labels_are_told_apart(
     assert np.mean(right[0] + right[1]) >= 0.95
 
 
+@pytest.mark.parametrize(
+    ("query", "folds", "held_out_fold"), [(queries.quality_scores, 5, 0), (queries.toxicity_scores, 3, 1)]
+)
+def test_held_out_labels_change_no_score(spark, tmp_path, query, folds, held_out_fold):
+    draw, scores = Random(4), []
+    docs = documents(spark, [(n, prose(draw, 3) + f" {INSULTS[0]}" * (n % 2)) for n in range(60)]).coalesce(1)
+    for flipped in (False, True):
+        marks = [n % 2 ^ (flipped and zlib.crc32(str(n).encode()) % folds == held_out_fold) for n in range(60)]
+        folder = str(tmp_path / str(flipped))
+        docs.write.parquet(table_path(folder, "documents"))
+        labels = table(spark, LABELS, [(n, mark, mark) for n, mark in enumerate(marks)])
+        labels.write.parquet(table_path(folder, "labels"))
+        scores.append(values(query(spark, folder), "doc_id", "score"))
+    assert scores[0] == scores[1]
+
+
 def test_the_sample_keeps_its_bounds_takes_both_labels_and_ignores_partitioning(spark):
     docs = spark.range(200).selectExpr("id AS doc_id", "format_string('text %5d', id) AS text")
     given = [(n, int(n >= 4), None) for n in range(150)] + [(None, 0, 0), (150, None, 0), (999, 0, 0), (0, 0, 0)]
@@ -97,6 +114,24 @@ def test_the_gradients_of_the_network_equal_finite_differences():
         assert loss() - before == pytest.approx((gradient * nudge).sum(), rel=1e-3)
 
 
+def test_quality_scores_equal_a_forward_pass_in_plain_loops():
+    network, size = random_network(), quality.CHUNK_BYTES
+
+    def logit(chunk):
+        windows = (np.concatenate([network.embedding[byte] for byte in chunk[at : at + 4]]) for at in range(size - 3))
+        maxima = np.max([window @ network.filters for window in windows], axis=0)
+        hidden = np.tanh((maxima + network.filter_bias) @ network.dense + network.dense_bias)
+        return hidden @ network.output + network.output_bias[0]
+
+    def score(text):
+        symbols = [*text.encode(), *[256] * (size - len(text.encode()))]
+        starts = [*range(0, len(symbols) - size, quality.CHUNK_STRIDE), len(symbols) - size]
+        return 1 / (1 + math.exp(-np.mean([logit(symbols[start : start + size]) for start in starts])))
+
+    texts = [*(text or "" for text in ODD_TEXTS), *(prose(Random(n), n) for n in range(1, 12))]
+    assert network.score(encoded(texts)) == pytest.approx([score(text) for text in texts])
+
+
 def test_every_part_of_a_text_counts_and_its_neighbours_do_not():
     network, plain = random_network(), "a" * 1000
     scores = network.score(encoded([plain, *(plain[:place] + "XYZW" + plain[place + 4 :] for place in range(997))]))
@@ -134,8 +169,10 @@ def test_document_labels_suffice_to_locate_the_offending_sentences(insult_model)
 def test_a_score_is_the_noisy_or_of_its_sentences():
     model = toxicity.ToxicityModel({"grobnitz$": 3.0, "flur": 2.0}, leak=0.01)
     (score,), (spans,) = model.assess(encoded(["A grobnitz. Fine. Two flurgles, grobnitz!"]), 0)
-    assert len(spans) == 2
-    assert score == pytest.approx(1 - math.exp(-0.01) * math.prod(1 - probability for *_, probability in spans))
+    # A sentence's odds are those of a neutral one times e to its evidence, and a neutral one has probability 0.
+    harmless = [(1 + math.exp(-3)) / (1 + math.exp(evidence - 3)) for evidence in (3, 2 + 3)]
+    assert [1 - probability for *_, probability in spans] == pytest.approx(harmless)
+    assert score == pytest.approx(1 - math.exp(-0.01) * math.prod(harmless))
 
 
 def test_only_toxic_rows_are_dropped_and_odd_rows_score_low(spark, insult_model):
@@ -144,3 +181,4 @@ def test_only_toxic_rows_are_dropped_and_odd_rows_score_low(spark, insult_model)
     assert values(kept, "doc_id", "text") == ODD_ROWS
     assert_clashing_columns_survive(kept)
     assert values(toxicity.score_toxicity(docs, insult_model).where("score > 0.1"), "doc_id") == [20, None]
+    assert values(toxicity.score_toxicity(documents(spark, []), insult_model)) == []

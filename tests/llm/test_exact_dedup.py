@@ -1,4 +1,6 @@
+from collections import defaultdict
 from hashlib import sha256
+from random import Random
 
 from crashlens.llm import queries
 from crashlens.llm.exact_dedup import drop_exact_duplicates, heavy_groups, mark_exact_duplicates
@@ -51,3 +53,15 @@ def test_one_row_of_each_text_stays_with_all_its_columns(spark):
 
 def test_an_empty_table(spark):
     assert mark_exact_duplicates(documents(spark, [])).isEmpty()
+
+
+def test_groups_of_all_sizes_equal_those_of_a_plain_dictionary(spark):
+    draw, groups = Random(1), defaultdict(list)
+    rows = [(doc_id, str(int(draw.paretovariate(0.6)))) for doc_id in draw.sample(range(10**6), 2000)]
+    for doc_id, text in rows:
+        groups[text].append(doc_id)
+    assert values(mark_exact_duplicates(documents(spark, rows).repartition(5), heavy_share=0.02)) == sorted(
+        (doc_id, max(ids), len(ids), doc_id == max(ids), sha256(text.encode()).hexdigest())
+        for text, ids in groups.items()
+        for doc_id in ids
+    )

@@ -63,3 +63,15 @@ def test_odd_rows_all_get_a_slot_even_with_more_shards_than_rows(spark, tmp_path
 
 def test_an_empty_table(spark, tmp_path):
     assert values(write_shuffled_shards(documents(spark, []), str(tmp_path / "shards"), 4), "shard", "slot") == []
+
+
+def test_the_order_equals_a_plain_scatter_and_shuffle(spark, tmp_path):
+    docs, seed, buckets = documents(spark, [(n, f"{n:4d}") for n in range(100)]), 7, 5
+    draws = values(docs.selectExpr(f"xxhash64({seed}, doc_id, text)", "doc_id"))
+    expected = []
+    for bucket in range(buckets):
+        members = [doc_id for draw, doc_id in draws if draw % buckets == bucket]
+        places = fisher_yates(len(members), seed, bucket)
+        expected += [doc_id for _, doc_id in sorted(zip(places, members, strict=True))]
+    written = write_shuffled_shards(docs, str(tmp_path / "shards"), 4, seed, bucket_bytes=450)
+    assert values(written, "shard", "slot", "doc_id") == [(*divmod(n, 25), each) for n, each in enumerate(expected)]
