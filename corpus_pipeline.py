@@ -2,6 +2,9 @@
 
 Each stage takes what the one before it kept. All but the last return rows of `documents` unchanged. `sf_dir` is the
 folder of the tables `documents`, `labels` and `benchmark`.
+
+Every stage reads whole texts, however long, and turns an empty table into an empty one. The filters pass further
+columns on under any name, also one that an operator uses itself.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,27 +18,43 @@ from crashlens.plans.scratch import keeping_only_result
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the model of the folder's labelled documents rejects."""
+    """Drop what the model of the folder's labelled documents rejects.
+
+    Each row is judged by its text alone, so repeated rows fare alike and a null id does not matter. A null text scores
+    as the empty one, which holds no evidence of toxicity.
+    """
     return drop_toxic(docs, toxicity_model(spark, sf_dir))
 
 
 def remove_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of identical texts, keep the one with the largest id."""
+    """Of identical texts, keep the one with the largest id.
+
+    Null and empty texts are identical. A null id loses to any other, and of a repeated row one copy stays.
+    """
     return drop_exact_duplicates(docs)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near duplicates, keep the one with the smallest id."""
+    """Of each group of near duplicates, keep the one with the smallest id.
+
+    Rows without words or without an id are linked with nothing and stay. Rows that share an id stay or go together.
+    """
     return drop_near_duplicates(docs)
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the folder's benchmark."""
+    """Drop the documents that hold an item of the folder's benchmark.
+
+    Each row is judged by its text alone. Null and empty texts hold nothing, and items without words match nothing.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode each text to `token_ids` and decode them again, with a digest of both for auditing."""
+    """Encode each text to `token_ids` and decode them again, with a digest of both for auditing.
+
+    Every row gives one row, repeats and null ids included. A null or empty text has no tokens. Other columns go.
+    """
     return tokenized(docs)
 
 
