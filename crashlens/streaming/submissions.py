@@ -33,12 +33,9 @@ def _without_beaten(rows: DataFrame, store: Store) -> DataFrame:
 
 def _stacks_of(stack_dumps: DataFrame, crashes: DataFrame) -> DataFrame:
     """The stack dumps that some crashes can match. Of a stored table, only their days and row groups are read."""
-    ids = crashes.select("uuid")
-    days, sought = run_together(
-        ids.sparkSession, ids.select(id_date("uuid")).distinct().collect, lambda: seek(stack_dumps, ids)
-    )
+    days = sorted(day for (day,) in crashes.select(id_date("uuid")).distinct().collect())
     day = F.col("id_date") if "id_date" in stack_dumps.columns else id_date("uuid")
-    return sought.where(day.isin(sorted(each for (each,) in days))).drop("id_date")
+    return seek(stack_dumps.where(day.isin(days)), crashes.select("uuid")).drop("id_date")
 
 
 def process_crashes(

@@ -65,14 +65,15 @@ def deliver_twice(monkeypatch):
     return deliver
 
 
-def test_the_best_copy_decides_whenever_it_arrives(spark, store, deliver_twice):
+@pytest.mark.parametrize("last_written", [tables.QUARANTINE, tables.LIVE_CRASHES], ids=lambda spec: spec.name)
+def test_the_best_copy_decides_whenever_it_arrives(spark, store, deliver_twice, last_written):
     stack_dumps = table(spark, "stack_dumps", [(A, 0, stack("draw"))])
     policy = SamplingPolicy([SamplingRule(0, "Vendor"), SamplingRule(100)])
     job = Harness(spark, store, "raw_crashes", submissions.process_crashes, stack_dumps, SignatureRules(), policy)
     job.deliver(submission(1, A, "fallback", Version="old"), submission(5, B), submission(6, C, Vendor="x"))
     assert values(submissions.live_reports(store), "uuid", "version") == [(A, "old"), (B, "11.0")]
     later = [submission(9, A, Version="best"), submission(4, B, Version=""), submission(7, "junk")]
-    deliver_twice(job, "append", *later, of=tables.LIVE_CRASHES)
+    deliver_twice(job, "append", *later, of=last_written)
     job.deliver(submission(10, A, Version="worse"), submission(5, B), *later)
     assert values(submissions.live_reports(store), "uuid", "version", "signature") == [(A, "best", "draw")]
     submissions.clear_beaten_copies(store)
