@@ -78,7 +78,8 @@ def resubmit_stranded(store: Store, raw: DataFrame) -> DataFrame:
     main = store[tables.MAIN_STORE]
     stranded = best_per_key(raw.where(F.col("store").isin(*submissions.STRANDED_STORES)), ["receipt_id"])
     checked = materialize(submissions.check_submissions(stranded, fields=()).drop("form"))
-    outcomes = materialize(submissions.resubmission_outcomes(checked, main.read()))
+    stored = main.rows_of(checked.selectExpr("crash_id AS uuid").distinct())
+    outcomes = materialize(submissions.resubmission_outcomes(checked, stored))
     added = submissions.valid_submissions(checked).join(outcomes.where("outcome = 'added'"), "receipt_id", "left_semi")
     run_together(store.spark, lambda: main.append_new(_dated(added)), lambda: quarantine(store, checked))
     return outcomes
