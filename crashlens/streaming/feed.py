@@ -17,15 +17,16 @@ from crashlens.sources.inputs import SCHEMAS
 
 BATCH_BYTES = 2**30
 CLOCK = "feed_clock"
-# State lies on the executors' disks behind a cache of bounded size, and a batch saves only what it has changed.
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+
+_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+# State lies on the executors' disks behind a cache of bounded size, and a batch saves only what it has changed. A join
+# keeps both its sides in one store per task, where the older format opens four.
+_STATE_SETTINGS = {
+    _PROVIDER: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
-
 _PAYLOADS = {"dump", "meta_json"}
 
 
@@ -92,8 +93,9 @@ class Feed:
 
 
 def start(spark: SparkSession, writer: DataStreamWriter, **trigger: str | bool) -> StreamingQuery:
-    """Start a job from its checkpoint, with those `STATE_SETTINGS` that the session does not set otherwise."""
-    with overridden(spark, {name: spark.conf.get(name, None) or value for name, value in STATE_SETTINGS.items()}):
+    """Start a job from its checkpoint. Its state is kept in RocksDB, unless the session names another store."""
+    settings = {name: spark.conf.get(name, None) or value for name, value in _STATE_SETTINGS.items()}
+    with overridden(spark, settings if settings[_PROVIDER] == _STATE_SETTINGS[_PROVIDER] else {}):
         return writer.trigger(**trigger).start()
 
 
