@@ -12,6 +12,7 @@ from crashlens.queries import campaigns, correlations, exports, facts, intake, l
 from crashlens.sources import tables
 from crashlens.sources.store import Store
 from tests.comparison import assert_same_rows
+from tests.faults import unreadable
 from tests.rows import crash_id, march, report, stack, submission, values, version
 
 A, B = crash_id(1), crash_id(2)
@@ -162,3 +163,18 @@ def test_correlation_days_one_by_one_equal_one_run_and_an_emptied_day_goes(spark
         assert_same_rows(store[spec].read(), at_once[spec].read())
     assert values(update(inputs(), 5), *shown) == [("a|FAULT", "x.dll", 2, 1, 0.25, date(2024, 3, 6))]
     assert values(store[tables.FLAGGED_MODULES].read(), "item_version", "group_with") == [("1.0", 5), (None, 5)]
+
+
+def test_first_builds_are_rolled_up_again_only_for_the_groups_that_changed(spark, inputs, store):
+    def update(*rows, target=store.root):
+        folder = inputs(reports=rows, product_versions=CATALOG)
+        return facts.update_signature_first_builds(spark, folder, out_dir=target)
+
+    first = [report(1, march(5), signature="old"), report(2, march(20), build="7"), report(3, march(26), signature="")]
+    later = [report(4, march(12), build="9"), report(5, march(27), signature="")]
+    update(*first)
+    sightings, rollup = (store[spec].path for spec in (tables.BUILD_SIGHTINGS, tables.FIRST_BUILDS))
+    with unreadable(f"{sightings}/week=2024-03-04", f"{rollup}/week=2024-03-04", f"{rollup}/week=2024-03-25"):
+        merged = update(*later)
+    assert_same_rows(merged, update(*first, *later, target=None))
+    assert values(merged.where("build_count = 2"), "first_report", "first_build") == [(march(12), 7)]
