@@ -24,13 +24,17 @@ from pyspark.sql import functions as F
 from crashlens.llm.batches import SLICE_BYTES, flatten, map_batches, map_texts, release_memory, runs_of_size
 from crashlens.llm.columns import whole_text
 from crashlens.llm.training import DEFAULT_BOUND, Adam, SampleBound, labelled_sample, sigmoid, without_near_copies
-from crashlens.llm.words import Memo, Words
+from crashlens.llm.words import Memo, Words, word_ends
 
 THRESHOLD = 0.7
 SENTENCE_THRESHOLD = 0.3
 
 _LETTERS = regex.compile(r"\w+")
-_SENTENCE_END = r"""([.!?]|…|。|！|？)["')\]]*$"""
+_WIDE_STOPS = "。！？"
+_CLOSERS = r"""(?:["')\]]|」|』|）)*"""
+_SENTENCE_END = f"([.!?]|…|{'|'.join(_WIDE_STOPS)}){_CLOSERS}$"
+_WIDE_SENTENCE_END = regex.compile(f"(?:{'|'.join(_WIDE_STOPS)}){_CLOSERS}".encode())
+_WIDE_STOP_CODES = [int.from_bytes(stop.encode()) for stop in _WIDE_STOPS]
 _STEM_LETTERS = range(4, 10)
 
 _NEUTRAL_LOGIT = -3.0
@@ -46,6 +50,15 @@ def _features(word: bytes) -> list[str]:
     return [f"{run}$" for run in runs] + [run[:size] for run in runs for size in _STEM_LETTERS if size <= len(run)]
 
 
+def _word_and_stop_ends(data: np.ndarray) -> np.ndarray:
+    """The offsets at which words end, also at a wide stop, which ends a sentence without white space after it."""
+    leads = np.flatnonzero(data[:-2] >= 0xE3)
+    codes = sum(data[leads + place].astype(np.int32) << 8 * (2 - place) for place in range(3))
+    stops = leads[np.isin(codes, _WIDE_STOP_CODES)].tolist()
+    ends = np.array([_WIDE_SENTENCE_END.match(data.data, stop).end() for stop in stops], np.int64)
+    return np.concatenate([word_ends(data), ends])
+
+
 def _sentence_starts(words: Words) -> np.ndarray:
     """The numbers of the words that begin a text or a line, or follow a closing punctuation mark."""
     begins_line = pc.match_substring(words.distinct, "\n").to_numpy(zero_copy_only=False)
@@ -68,7 +81,7 @@ def _hazard(evidence: np.ndarray) -> np.ndarray:
 
 def _sliced_words(texts: pa.Array) -> Iterator[tuple[int, Words]]:
     for first, end in runs_of_size(flatten(texts)[1], SLICE_BYTES // 4):
-        yield first, Words.of(texts[first:end])
+        yield first, Words.of(texts[first:end], _word_and_stop_ends)
         release_memory()
 
 
@@ -162,7 +175,7 @@ class ToxicityModel:
 
     def assess(self, texts: pa.Array, sentence_threshold: float = SENTENCE_THRESHOLD) -> tuple[np.ndarray, list[list]]:
         """Each UTF-8 text's score, and the (start, end, probability) of its sentences that reach the threshold."""
-        words = Words.of(texts)
+        words = Words.of(texts, _word_and_stop_ends)
         starts = _sentence_starts(words)
         of_words = self._evidence(words.distinct).to_numpy()[words.codes]
         weighty = np.flatnonzero(of_words)

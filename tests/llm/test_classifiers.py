@@ -182,3 +182,13 @@ def test_only_toxic_rows_are_dropped_and_odd_rows_score_low(spark, insult_model)
     assert_clashing_columns_survive(kept)
     assert values(toxicity.score_toxicity(docs, insult_model).where("score > 0.1"), "doc_id") == [20, None]
     assert values(toxicity.score_toxicity(documents(spark, []), insult_model)) == []
+
+
+def test_wide_stops_end_sentences_without_white_space(spark):
+    # Made-up sentences around one insult.
+    text = "你好。「笨蛋！」今天很好？再见。"
+    model = toxicity.ToxicityModel({"笨蛋$": 9.0}, 0.0)
+    scored = toxicity.score_toxicity(documents(spark, [(1, text), (2, "。"), (3, "")]), model)
+    (only,), *others = (row.offending_sentences for row in scored.orderBy("doc_id").collect())
+    assert text[only.start : only.end] == "「笨蛋！」"
+    assert others == [[], []]
