@@ -2,13 +2,14 @@
 
 A Misra-Gries summary proposes the digests that may each cover more than `heavy_share` of the rows, and an exact
 recount verifies them and picks their winners. There are at most 1 / `heavy_share` of these at any size, so they are
-broadcast and their copies are settled where they are read. The other digests, none of them hot, are shuffled.
+broadcast and their copies are settled where they are read. The other digests, none of them hot, are shuffled. Unless
+it is given, the share shrinks with the number of shuffle partitions; see `default_heavy_share`.
 
 Texts are equal when their SHA-256 digests are; null counts as empty. The largest doc_id of a group stays, and a null id
 only where the group has no other. Everything runs in Spark's own functions.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashlens.llm.columns import unused_name, whole_text
@@ -16,6 +17,12 @@ from crashlens.plans.ranking import best_per_key
 from crashlens.plans.scratch import keeping_only_result, materialize
 
 HEAVY_SHARE = 0.001
+LEAST_HEAVY_SHARE = 0.0001  # Spark's summary keeps at most 10,000 counters
+
+
+def default_heavy_share(spark: SparkSession) -> float:
+    """One task's share of the rows, so that with up to 10,000 partitions no shuffled digest outweighs a task."""
+    return min(HEAVY_SHARE, max(1 / int(spark.conf.get("spark.sql.shuffle.partitions")), LEAST_HEAVY_SHARE))
 
 
 def _digest() -> Column:
@@ -30,8 +37,9 @@ def _groups(digests: DataFrame) -> DataFrame:
     return digests.groupBy("text_sha256").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
 
 
-def heavy_groups(digests: DataFrame, heavy_share: float = HEAVY_SHARE) -> DataFrame:
+def heavy_groups(digests: DataFrame, heavy_share: float | None = None) -> DataFrame:
     """`text_sha256`, `keep_id` and `group_size` of every group of copies with more than `heavy_share` of the rows."""
+    heavy_share = heavy_share or default_heavy_share(digests.sparkSession)
     # freqItems keeps 1 / heavy_share Misra-Gries counters per task and merges them. It never misses a heavy digest.
     summary = digests.stat.freqItems(["text_sha256"], heavy_share)
     proposed = summary.select(F.explode(summary.columns[0]).alias("text_sha256"))
@@ -39,7 +47,7 @@ def heavy_groups(digests: DataFrame, heavy_share: float = HEAVY_SHARE) -> DataFr
     return recounted.where(F.col("group_size") > max(1.0, heavy_share * digests.count()))
 
 
-def mark_exact_duplicates(docs: DataFrame, heavy_share: float = HEAVY_SHARE) -> DataFrame:
+def mark_exact_duplicates(docs: DataFrame, heavy_share: float | None = None) -> DataFrame:
     """One row per input row: `doc_id`, `keep_id`, `group_size`, `kept` and `text_sha256`.
 
     A repeated row counts in `group_size` each time, and its repeats are marked alike.
@@ -52,11 +60,11 @@ def mark_exact_duplicates(docs: DataFrame, heavy_share: float = HEAVY_SHARE) ->
 
 
 @keeping_only_result
-def _heavy_winners(docs: DataFrame, heavy_share: float) -> DataFrame:
+def _heavy_winners(docs: DataFrame, heavy_share: float | None) -> DataFrame:
     return heavy_groups(_stored_digests(docs), heavy_share).select("text_sha256", "keep_id")
 
 
-def drop_exact_duplicates(docs: DataFrame, heavy_share: float = HEAVY_SHARE) -> DataFrame:
+def drop_exact_duplicates(docs: DataFrame, heavy_share: float | None = None) -> DataFrame:
     """Exactly one row of each text, with all its columns, even where the winning row is repeated."""
     digest, keep_id = unused_name(docs, "digest"), unused_name(docs, "keep_id")
     winners = F.broadcast(_heavy_winners(docs, heavy_share).toDF(digest, keep_id))

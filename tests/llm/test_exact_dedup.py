@@ -4,6 +4,7 @@ from random import Random
 
 from crashlens.llm import queries
 from crashlens.llm.exact_dedup import drop_exact_duplicates, heavy_groups, mark_exact_duplicates
+from crashlens.session import overridden
 from tests.llm.corpus import (
     assert_clashing_columns_survive,
     assert_equals_its_statement,
@@ -65,3 +66,10 @@ def test_groups_of_all_sizes_equal_those_of_a_plain_dictionary(spark):
         for text, ids in groups.items()
         for doc_id in ids
     )
+
+
+def test_a_group_is_heavy_once_it_outweighs_one_of_many_tasks(spark):
+    digests = spark.range(0, 20_000, 1, 2).selectExpr("id AS doc_id", "if(id < 11, 'warm', string(id)) AS text_sha256")
+    assert values(heavy_groups(digests)) == []
+    with overridden(spark, {"spark.sql.shuffle.partitions": "2000"}):
+        assert values(heavy_groups(digests)) == [("warm", 10, 11)]
