@@ -3,6 +3,9 @@
 The first pass scatters the rows by a seeded hash into buckets that fit in memory. The second gives each bucket a
 Fisher-Yates permutation and writes it. The buckets in turn form one uniformly random order of all rows, and the shards
 are consecutive stretches of it whose row counts are at most one apart.
+
+A bucket learns its place in that order from one more row that is scattered with its own, so the counts of the buckets
+need neither a join nor the driver.
 """
 
 from functools import lru_cache
@@ -12,13 +15,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from crashlens.llm.batches import offsets_of, ship_library
+from crashlens.llm.batches import ship_library
 from crashlens.llm.columns import whole_text
-from crashlens.plans.scratch import materialize, scratch_scope
+from crashlens.plans.running import SLICE, with_running_sums
+from crashlens.plans.scratch import lasting_result, materialize, scratch_scope
 
 BUCKET_BYTES = 32 * 2**20
 RECORD_OVERHEAD = 16
 
+_BUCKETS_PER_SLICE = 10_000
+
 
 def record_size() -> Column:
     """The bytes that a document takes in a shard: its UTF-8 text and a fixed overhead."""
@@ -35,29 +41,37 @@ def fisher_yates(count: int, seed: int, bucket: int) -> np.ndarray:
     return np.array(places, np.int64)
 
 
-@scratch_scope()
-def _bucket_offsets(docs: DataFrame, draw: Column, bucket_bytes: int) -> np.ndarray:
-    """Choose the number of buckets and count the rows before each: one number per task of the second pass."""
-    draws = materialize(docs.select(draw.alias("draw"), record_size().alias("size")))
-    counts = np.zeros((draws.agg(F.sum("size")).first()[0] or 0) // bucket_bytes + 1, np.int64)
-    for bucket, count in draws.groupBy(F.pmod("draw", F.lit(len(counts)))).count().collect():
-        counts[bucket] = count
-    return offsets_of(counts)
+def _bucket(buckets: int) -> Column:
+    return F.pmod("draw", F.lit(buckets)).cast("int").alias("bucket")
+
 
+def _plan_buckets(docs: DataFrame, draw: Column, bucket_bytes: int) -> tuple[int, int, DataFrame]:
+    """The number of rows and of buckets, and per `bucket` the `span` of positions that its rows will take."""
+    with lasting_result(docs.sparkSession) as keep:
+        draws = materialize(docs.select(draw.alias("draw"), record_size().alias("size")))
+        total, size = draws.agg(F.count("*"), F.sum("size")).first()
+        buckets = (size or 0) // bucket_bytes + 1
+        counts = draws.groupBy(_bucket(buckets)).count().withColumn(SLICE, F.expr(f"bucket div {_BUCKETS_PER_SLICE}"))
+        ends = with_running_sums(counts, [], ["bucket"], reached=F.col("count"))
+        return total, buckets, keep(ends.selectExpr("bucket", "struct(reached - count AS start, count) AS span"))
+
+
+def _shuffled_place(seed: int) -> Column:
+    """Where the permutation of its `bucket` puts the row of some `rank`."""
 
-def _shuffled_position(bucket: Column, rank: Column, offsets: np.ndarray, seed: int) -> Column:
     @F.arrow_udf("bigint")
-    def position(buckets: pa.Array, ranks: pa.Array) -> pa.Array:
+    def place(buckets: pa.Array, counts: pa.Array, ranks: pa.Array) -> pa.Array:
         buckets, ranks = buckets.to_numpy(), ranks.to_numpy()
-        positions = offsets[buckets]
-        for number in np.unique(buckets).tolist():
-            places = fisher_yates(int(offsets[number + 1] - offsets[number]), seed, number)
-            positions[buckets == number] += places[ranks[buckets == number]]
-        return pa.array(positions)
+        places = np.empty(len(ranks), np.int64)
+        for number, first in zip(*np.unique(buckets, return_index=True), strict=True):
+            is_member = buckets == number
+            places[is_member] = fisher_yates(counts[first].as_py(), seed, int(number))[ranks[is_member]]
+        return pa.array(places)
 
-    return position(bucket, rank)
+    return place("bucket", "span.count", "rank")
 
 
+@scratch_scope()
 def write_shuffled_shards(
     docs: DataFrame, folder: str, shards: int, seed: int = 0, bucket_bytes: int = BUCKET_BYTES
 ) -> DataFrame:
@@ -73,19 +87,21 @@ def write_shuffled_shards(
     spark, docs = docs.sparkSession, docs.drop("shard", "slot")
     ship_library(spark)
     draw = F.xxhash64(F.lit(seed), "doc_id", whole_text())
-    offsets = _bucket_offsets(docs, draw, bucket_bytes)
-    buckets, total = len(offsets) - 1, max(int(offsets[-1]), 1)
+    total, buckets, spans = _plan_buckets(docs, draw, bucket_bytes)
 
     scattered = (
         docs.select(F.struct("*").alias("row"), draw.alias("draw"))
-        .withColumn("bucket", F.pmod("draw", F.lit(buckets)).cast("int"))
+        .withColumn("bucket", _bucket(buckets))
+        .unionByName(spans, allowMissingColumns=True)
         .repartitionById(buckets, "bucket")
     )
-    rank = F.row_number().over(Window.partitionBy("bucket").orderBy("draw")) - 1
+    # The row with the span has no draw, and so comes first.
+    so_far = Window.partitionBy("bucket").orderBy(F.asc_nulls_first("draw")).rowsBetween(Window.unboundedPreceding, 0)
     placed = (
-        scattered.withColumn("rank", rank)
-        .withColumn("position", _shuffled_position(F.col("bucket"), F.col("rank"), offsets, seed))
-        .withColumn("shard", F.expr(f"int(position * {shards} div {total})"))
+        scattered.withColumns({"rank": F.row_number().over(so_far) - 2, "span": F.first("span").over(so_far)})
+        .where("rank >= 0")
+        .withColumn("position", F.col("span.start") + _shuffled_place(seed))
+        .withColumn("shard", F.expr(f"int(position * {shards} div {max(total, 1)})"))
         .selectExpr("row.*", f"position - (shard * {total}L + {shards - 1}) div {shards} AS slot", "shard")
     )
     placed.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(folder)
