@@ -32,7 +32,6 @@ from crashlens.plans.scratch import new_folder
 from crashlens.sources.inputs import table_path
 
 QUALITY_THRESHOLD = 0.3
-TRIAL_KEY = "public key for trial runs"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -138,8 +137,10 @@ def shuffled_shards(
     )
 
 
-def surrogate_texts(spark: SparkSession, data_dir: str, key: str = TRIAL_KEY) -> DataFrame:
-    """Every document's text with surrogates for personal data. Pass a secret `key` for anything that is published."""
+def surrogate_texts(spark: SparkSession, data_dir: str, key: str | None = None) -> DataFrame:
+    """Every document's text with surrogates for personal data, under a secret `key` or else that in SURROGATE_KEY."""
+    if not (key := key or os.environ.get("SURROGATE_KEY")):
+        raise ValueError("pass a secret key, or name one in the environment variable SURROGATE_KEY")
     rewritten = pii.replace_personal_data(read_table(spark, data_dir, "documents"), key.encode())
     return rewritten.selectExpr("doc_id", "text", "bigint(size(entities)) AS n_entities", "entities")
 

@@ -168,8 +168,14 @@ def test_colliding_surrogates_are_drawn_again_until_all_are_distinct_and_none_is
 def test_the_query_leaves_no_personal_value_and_changes_no_other_document(spark, medium_dir):
     personal = re.compile(r"\S+@\S+\.com|\([0-9]{3}\) 555-[0-9]{4}|(?:[0-9]+\.){3}[0-9]+|[0-9a-f]{16,}", re.IGNORECASE)
     before = dict(stored_rows(medium_dir, "documents", "doc_id", "text"))
-    after = dict(values(queries.surrogate_texts(spark, medium_dir), "doc_id", "text"))
+    after = dict(values(queries.surrogate_texts(spark, medium_dir, "made-up key"), "doc_id", "text"))
     real, everything = {value for text in before.values() for value in personal.findall(text)}, "".join(after.values())
     assert len(real) > 40
     assert not any(value in everything for value in real)
     assert {n for n in before if before[n] != after[n]} == {n for n in before if personal.search(before[n])}
+
+
+def test_the_query_has_no_key_of_its_own(spark, small_dir, monkeypatch):
+    monkeypatch.delenv("SURROGATE_KEY", raising=False)
+    with pytest.raises(ValueError, match="secret key"):
+        queries.surrogate_texts(spark, small_dir)
