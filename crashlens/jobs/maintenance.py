@@ -1,4 +1,4 @@
-"""Expiring old rows, and copying recent ones to another system."""
+"""Expiring old rows, merging small files, and copying recent rows to another system."""
 
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crashlens.functions.times import DAY, as_utc, day_start, seconds_between, utc_day, week_start
+from crashlens.functions.times import DAY, Days, as_utc, day_start, seconds_between, utc_day, week_start
 from crashlens.jobs.facts import URL_TABLES, stored_url_facts
 from crashlens.operators.reports import submitted_between
 from crashlens.plans.actions import run_together
@@ -16,6 +16,7 @@ from crashlens.plans.projection import union_all
 from crashlens.plans.scratch import materialize
 from crashlens.sources import tables
 from crashlens.sources.filesystem import same_location
+from crashlens.sources.indexed_table import Crowding, IndexedTable
 from crashlens.sources.inputs import Inputs, table_path
 from crashlens.sources.store import Store
 
@@ -69,6 +70,23 @@ def apply_retention(store: Store, catalog: DataFrame, as_of: datetime, retention
     return join_null_safe(before, _rows_per_day(store, "rows_kept"), ["table_name", "row_date"], "left").fillna(0)
 
 
+def _compact(table: IndexedTable, crowding: Crowding, days: Days) -> DataFrame:
+    before = table.file_counts(days)
+    after = table.file_counts(table.compact(crowding, days))
+    files = table.spark.createDataFrame(
+        [(table.spec.name, day, before.get(day, 0), count) for day, count in after.items()],
+        "table_name string, row_date date, files_before int, files_after int",
+    )
+    rows = table.read_days(set(after)).groupBy(F.col(table.spec.day).alias("row_date")).count()
+    return join_null_safe(files, rows.withColumnRenamed("count", "row_count"), ["row_date"], "left").fillna(0)
+
+
+def compact(store: Store, crowding: Crowding, days: Days) -> DataFrame:
+    """Merge the small files of the indexed tables. Returns each rewritten day's files, and its rows as read back."""
+    merges = (partial(_compact, store[spec], crowding, days) for spec in tables.INDEXED)
+    return union_all(*run_together(store.spark, *merges))
+
+
 def extract_cutoff(as_of: date, weeks: int) -> date:
     """The first Monday on or after the day `weeks` weeks before `as_of`."""
     earliest = as_of - timedelta(weeks=weeks)

@@ -1,4 +1,4 @@
-"""Repairing, expiring and copying stored tables. The input tables are never changed."""
+"""Repairing, expiring, compacting and copying stored tables. The input tables are never changed."""
 
 from datetime import UTC, date, datetime
 
@@ -13,6 +13,7 @@ from crashlens.operators.reports import with_report_date
 from crashlens.plans.actions import run_together
 from crashlens.queries import defaults
 from crashlens.sources import tables
+from crashlens.sources.indexed_table import Crowding
 from crashlens.sources.inputs import Inputs
 from crashlens.sources.store import Store
 
@@ -59,6 +60,19 @@ def apply_retention(
     return maintenance.apply_retention(store, catalog, as_of, retention or Retention())
 
 
+def compact_store(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str,
+    first_day: date | None = None,
+    last_day: date | None = None,
+    crowding: Crowding | None = None,
+) -> DataFrame:
+    """Merge the small files that incremental runs leave in a store's large tables, so that lookups stay cheap."""
+    return maintenance.compact(Store(spark, out_dir), crowding or Crowding(), Days(first_day, last_day))
+
+
 def extract_recent_subset(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None, as_of: date = defaults.LAST_DAY, weeks: int = 2
 ) -> DataFrame:

@@ -63,3 +63,10 @@ def any_file(spark: SparkSession, location: str) -> str | None:
     statuses = filesystem.listStatus(path) if filesystem.exists(path) else ()
     names = (status.getPath().getName() for status in statuses if status.isFile())
     return next((name for name in names if not name.startswith(("_", "."))), None)
+
+
+def folder_size(spark: SparkSession, folder: str) -> tuple[int, int]:
+    """The number of files beneath a folder, and their bytes."""
+    filesystem, path = locate(spark, folder)
+    summary = filesystem.getContentSummary(path)
+    return summary.getFileCount(), summary.getLength()

@@ -4,6 +4,7 @@ An index tells the days of each key. It is written before the rows, so it may na
 """
 
 from collections.abc import Container
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,12 +16,23 @@ from crashlens.plans.actions import run_together
 from crashlens.plans.joins import join_null_safe
 from crashlens.plans.projection import union_all
 from crashlens.plans.scratch import materialize, scratch_scope
-from crashlens.sources.filesystem import names_matching, read_note, write_note
+from crashlens.sources.filesystem import folder_size, names_matching, read_note, write_note
 from crashlens.sources.inputs import table_path
 from crashlens.sources.stored_table import StoredTable, TableSpec
 from crashlens.sources.upkeep import ChangedDays, MovingRows, upkeep_folder
 
 
+@dataclass(frozen=True)
+class Crowding:
+    """When a folder's files are worth merging: there are over `most_files`, and on average they are small."""
+
+    most_files: int = 8
+    small_bytes: int = 4 * 2**20
+
+    def applies_to(self, files: int, total_bytes: int) -> bool:
+        return files > self.most_files and total_bytes < files * self.small_bytes
+
+
 def _having_keys(rows: DataFrame, keys: DataFrame, spec: TableSpec, how: str = "left_semi") -> DataFrame:
     named = [name for name in spec.key if name in keys.columns]
     return join_null_safe(rows, keys.select(*named), named, how)
@@ -38,9 +50,7 @@ class KeyIndex:
 
     def build(self, stored: DataFrame) -> None:
         """Index all rows of the table afresh, which also drops the entries that are out of date."""
-        write_note(self._spark, f"{self._folder}.json", {})
-        self._write(stored, "overwrite")
-        write_note(self._spark, f"{self._folder}.json", {"bucket": self._spec.bucket})
+        self._overwrite(stored, "static")
 
     def add(self, rows: DataFrame) -> None:
         self._write(rows, "append")
@@ -49,13 +59,28 @@ class KeyIndex:
         wanted = {f"bucket={number}" for (number,) in keys.selectExpr(self._spec.bucket).distinct().collect()}
         if not (present := wanted.intersection(names_matching(self._spark, self._folder, "bucket=*"))):
             return set()
-        entries = self._spark.read.schema(self._schema).parquet(*(f"{self._folder}/{name}" for name in present))
-        return {day for (day,) in _having_keys(entries, keys, self._spec).select(self._spec.day).distinct().collect()}
+        entries = _having_keys(self._read(present), keys, self._spec)
+        return {day for (day,) in entries.select(self._spec.day).distinct().collect()}
+
+    def compact(self, crowding: Crowding) -> None:
+        """Merge the files of crowded buckets. After a failure the index counts as incomplete, and is built afresh."""
+        buckets = names_matching(self._spark, self._folder, "bucket=*")
+        sizes = {name: folder_size(self._spark, f"{self._folder}/{name}") for name in buckets}
+        if self.is_complete() and (crowded := {name for name, size in sizes.items() if crowding.applies_to(*size)}):
+            self._overwrite(self._read(crowded).distinct(), "dynamic")
+
+    def _read(self, buckets: set[str]) -> DataFrame:
+        return self._spark.read.schema(self._schema).parquet(*(f"{self._folder}/{name}" for name in buckets))
 
-    def _write(self, rows: DataFrame, mode: str) -> None:
+    def _overwrite(self, rows: DataFrame, overwrite_mode: str) -> None:
+        write_note(self._spark, f"{self._folder}.json", {})
+        self._write(rows, "overwrite", overwrite_mode)
+        write_note(self._spark, f"{self._folder}.json", {"bucket": self._spec.bucket})
+
+    def _write(self, rows: DataFrame, mode: str, overwrite_mode: str = "static") -> None:
         entries = rows.selectExpr(*self._schema.names, f"{self._spec.bucket} AS bucket").hint("rebalance", "bucket")
         writer = entries.sortWithinPartitions("bucket", *self._spec.key).write.partitionBy("bucket")
-        writer.option("partitionOverwriteMode", "static").parquet(self._folder, mode)
+        writer.option("partitionOverwriteMode", overwrite_mode).parquet(self._folder, mode)
 
 
 class IndexedTable(StoredTable):
@@ -66,6 +91,9 @@ class IndexedTable(StoredTable):
         self._files, self._index = StoredTable(spark, self.path, spec), KeyIndex(spark, root, spec)
         self._moving, self._changes = MovingRows(spark, root, spec.name), ChangedDays(spark, root, spec.name)
 
+    def exists(self) -> bool:
+        return self._files.exists() or self._moving.is_unfinished()
+
     def read(self) -> DataFrame:
         return self._moving.laid_over(self._files.read())
 
@@ -138,6 +166,26 @@ class IndexedTable(StoredTable):
         if self.exists():
             self._index.build(self._files.read())
 
+    def file_counts(self, days: Container[date | None] = ALL_DAYS) -> dict[date | None, int]:
+        return {day: files for day, (files, _) in self._sizes(days).items()}
+
+    def compact(self, crowding: Crowding, days: Container[date | None] = ALL_DAYS) -> set[date | None]:
+        """Merge the small files that appends leave in some days and in the index. Returns the days that were rewritten.
+
+        Each append adds a file that spans all keys, so a lookup opens every one of them. No row changes, and followers
+        are not told. The rows are recorded as moving first, so none is lost if Spark is killed while it swaps a day.
+        """
+        self._recover()
+        if crowded := {day for day, size in self._sizes(days).items() if crowding.applies_to(*size)}:
+            self._moving.begin(self._files.read_days(crowded), self.spec.key)
+            self._files.replace(self._moving.read(), crowded)
+            self._moving.end()
+        self._index.compact(crowding)
+        return crowded
+
+    def _sizes(self, days: Container[date | None]) -> dict[date | None, tuple[int, int]]:
+        return {day: folder_size(self.spark, folder) for day, folder in self._folders().items() if day in days}
+
     def _complete_index(self) -> None:
         if self.exists() and not self._index.is_complete():
             self._index.build(self._files.read())

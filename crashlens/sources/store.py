@@ -33,7 +33,7 @@ class Store:
     def require(self, spec: TableSpec, days: Days = ALL_DAYS) -> DataFrame:
         """Some days of a table that an earlier job must have written."""
         table = self[spec]
-        if not exists(self.spark, table.path):
+        if not exists(self.spark, table.path) or table.is_half_made():
             raise FileNotFoundError(f"no job has written {table.path}")
         return table.read().where(days.cover(F.col(spec.day)))
 

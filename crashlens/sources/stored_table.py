@@ -3,6 +3,8 @@
 Every change can be repeated without harm. Replacements use Spark's dynamic partition overwrite, which swaps a
 day's folder only after all tasks have succeeded, so a job may read the days that it rewrites. A table must have
 one writer at a time.
+
+Jobs fill a table from their input only while it does not exist, so its first replacement counts only once it is whole.
 """
 
 from collections.abc import Container
@@ -17,7 +19,7 @@ from pyspark.sql.types import StructType
 from crashlens.functions.times import ALL_DAYS
 from crashlens.plans.actions import run_together
 from crashlens.plans.joins import broadcast_if_small, join_null_safe
-from crashlens.sources.filesystem import any_file, exists, names_matching
+from crashlens.sources.filesystem import any_file, exists, names_matching, read_note, write_note
 from crashlens.sources.inputs import no_rows
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -62,17 +64,22 @@ class StoredTable:
         self.spec = spec
         self._schema = StructType.fromDDL(spec.columns)
         self._partition = spec.day or _EDITION
+        self._first_write = f"{path}/_first_write.json"
 
     def exists(self) -> bool:
         return bool(self._folders())
 
+    def is_half_made(self) -> bool:
+        """Whether the first replacement was cut short. Its remains are not read, and the next write replaces them."""
+        return bool(read_note(self.spark, self._first_write))
+
     def days(self) -> set[date | None]:
         """The days that have been written, also those left empty."""
         return set(self._folders())
 
     def read(self) -> DataFrame:
         """The rows as they are now; none before the first write."""
-        return self._read([self.path] if exists(self.spark, self.path) else [])
+        return self._read([self.path] if exists(self.spark, self.path) and not self.is_half_made() else [])
 
     def read_or(self, initial: DataFrame) -> DataFrame:
         """The stored rows, or `initial` while the table has not been written."""
@@ -91,7 +98,10 @@ class StoredTable:
         return {row[0] for row in rows.select(self.spec.day).distinct().collect()}
 
     def append(self, rows: DataFrame) -> None:
-        self._writer(rows).mode("append").parquet(self.path)
+        if self.is_half_made():
+            self.replace(rows)
+        else:
+            self._writer(rows).mode("append").parquet(self.path)
 
     def append_new(self, rows: DataFrame, days: set[date | None] | None = None) -> None:
         """Add the rows whose key is not stored yet. If such keys can only lie in certain `days`, say so."""
@@ -100,12 +110,17 @@ class StoredTable:
 
     def replace(self, rows: DataFrame, days: Container[date | None] = ALL_DAYS) -> None:
         """Make `rows` the whole content of `days`. A stored day among them that gets no rows is left empty."""
-        due = (folder for day, folder in self._folders().items() if day in days)
+        writer, is_first = self._writer(rows), not self.exists()
+        due = (folder for day, folder in self._listed_folders().items() if is_first or day in days)
         # Every write names its files anew, so a folder in which an old file survives has not been replaced.
         old_files = {folder: name for folder in due if (name := any_file(self.spark, folder))}
-        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
+        if is_first:
+            write_note(self.spark, self._first_write, {"unfinished": True})
+        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
         stale = (folder for folder, name in old_files.items() if exists(self.spark, f"{folder}/{name}"))
         run_together(self.spark, *(partial(self._write_empty, folder) for folder in stale))
+        if is_first:
+            write_note(self.spark, self._first_write, {})
 
     def upsert(self, rows: DataFrame, initial: DataFrame | None = None) -> None:
         """Add rows or replace those with their key, by writing the whole table anew.
@@ -173,6 +188,9 @@ class StoredTable:
         return writer.options(**_seekable_by(sought)).partitionBy(self._partition)
 
     def _folders(self) -> dict[date | None, str]:
+        return {} if self.is_half_made() else self._listed_folders()
+
+    def _listed_folders(self) -> dict[date | None, str]:
         """The table's partition folders by day. None stands for the null day, or for a table without days."""
         folders = {}
         for name in names_matching(self.spark, self.path, f"{self._partition}=*"):

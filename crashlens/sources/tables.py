@@ -318,3 +318,16 @@ LIVE_CORRELATION_COUNTS = TableSpec(
     key=CORRELATION_COUNTS.key,
     day="report_date",
 )
+
+# The tables with an index of their keys
+
+INDEXED = (
+    MAIN_STORE,
+    REPORTS,
+    REPORT_FRAMES,
+    SEARCHABLE_REPORTS,
+    CRASH_DETAILS,
+    BUILD_SIGHTINGS,
+    FIRST_BUILDS,
+    VERSION_SIGHTINGS,
+)

@@ -14,9 +14,9 @@ def upkeep_folder(root: str, table: str) -> str:
 
 
 class MovingRows:
-    """The rows of an unfinished write that change their day.
+    """The rows of an unfinished write that change their day, or move into a merged file.
 
-    Such a row leaves its old day before it joins the new one, so the table's files never hold its key twice. In
+    Such a row leaves its old place before it joins the new one, so the table's files never hold its key twice. In
     between it is found here.
     """
 
@@ -24,8 +24,11 @@ class MovingRows:
         self._spark, self._folder = spark, f"{upkeep_folder(root, table)}/moving"
         self._note = f"{self._folder}.json"
 
+    def is_unfinished(self) -> bool:
+        return bool(read_note(self._spark, self._note))
+
     def read(self) -> DataFrame | None:
-        return self._spark.read.parquet(self._folder) if read_note(self._spark, self._note) else None
+        return self._spark.read.parquet(self._folder) if self.is_unfinished() else None
 
     def laid_over(self, stored: DataFrame) -> DataFrame:
         """The stored rows as they will be once the moves are finished."""

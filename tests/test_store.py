@@ -3,13 +3,19 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import SparkRuntimeException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from crashlens.functions.times import Days
+from crashlens.operators.reports import with_report_date
+from crashlens.queries.maintenance import compact_store
+from crashlens.sources import tables
+from crashlens.sources.indexed_table import Crowding, KeyIndex
+from crashlens.sources.inputs import Inputs
 from crashlens.sources.stored_table import StoredTable, TableSpec
 from crashlens.sources.upkeep import MovingRows
-from tests.faults import failing_after, unreadable
-from tests.rows import march, table, values
+from tests.faults import data_files, failing_after, unreadable
+from tests.rows import march, report, table, values
 
 COLUMNS = "id int, text string, day date"
 BY_DAY = TableSpec("by_day", COLUMNS, key=("id",), day="day", sought_by="id", bucket="pmod(hash(id), 4)")
@@ -133,3 +139,78 @@ def test_progress_only_moves_forward(store):
     for reached in (march(10, 2, 30, micros=7), march(5), None):
         store.save_progress("job", reached)
     assert store.progress("job") == march(10, 2, 30, micros=7)
+
+
+@pytest.mark.parametrize("spec", [BY_DAY, WHOLE], ids=lambda spec: spec.name)
+def test_a_first_write_that_was_cut_short_does_not_count_and_costs_no_initial_row(spark, store, spec):
+    with failing_after(DataFrameWriter, "parquet"):
+        store[spec].replace(table(spark, COLUMNS, [ROWS[0], (9, "remains", date(2024, 3, 9))]))
+    assert not store[spec].exists()
+    assert values(store[spec].read()) == []
+    with pytest.raises(FileNotFoundError):
+        store.require(spec)
+
+    store[spec].upsert(table(spark, COLUMNS, [(1, "changed", MON)]), initial=table(spark, COLUMNS, ROWS))
+    assert values(store[spec].read()) == [(1, "changed", MON), *ROWS[1:]]
+
+
+def test_an_append_replaces_the_remains_of_a_first_write(spark, store):
+    with failing_after(DataFrameWriter, "parquet"):
+        store[BY_DAY].replace(table(spark, COLUMNS, ROWS))
+    store[BY_DAY].append_new(table(spark, COLUMNS, ROWS[:1]))
+    assert values(store[BY_DAY].read()) == ROWS[:1]
+
+
+LATER_ROWS = [(number, "later", MON) for number in range(10, 34)]
+ALL_ROWS = [*ROWS[:3], *LATER_ROWS, ROWS[3]]
+OVER_TWO_FILES = Crowding(most_files=2)
+
+
+@pytest.fixture
+def crowded(spark, filled):
+    stored = filled(BY_DAY)
+    for part in range(2):
+        stored.append(table(spark, COLUMNS, LATER_ROWS[part::2]))
+    stored.mark_followed("counts")
+    return stored
+
+
+def test_compaction_merges_only_crowded_days_and_buckets_and_changes_no_row(spark, store, crowded):
+    index = store.folder("upkeep/by_day/index")
+    index_files = data_files(index)
+    assert crowded.compact(Crowding(most_files=2, small_bytes=1)) == set()
+    with unreadable(f"{crowded.path}/day={TUE}"):
+        assert crowded.compact(OVER_TWO_FILES) == {MON}
+    assert crowded.file_counts() == {MON: 1, TUE: 1, WED: 1, None: 1}
+    assert len(data_files(index)) < len(index_files)
+    assert values(crowded.read()) == values(crowded.rows_of(table(spark, COLUMNS, ALL_ROWS))) == ALL_ROWS
+    assert crowded.days_holding(table(spark, COLUMNS, LATER_ROWS)) == {MON}
+    assert crowded.changed_days("counts") == crowded.compact(OVER_TWO_FILES) == set()
+
+
+def test_a_day_lost_in_the_swap_of_a_compaction_is_still_read_and_comes_back(spark, crowded):
+    with failing_after(MovingRows, "begin"):
+        crowded.compact(OVER_TWO_FILES)
+    StoredTable(spark, crowded.path, BY_DAY).replace(table(spark, COLUMNS, []), {MON})
+    assert values(crowded.read()) == ALL_ROWS
+    crowded.compact(OVER_TWO_FILES)
+    assert values(spark.read.parquet(crowded.path)) == ALL_ROWS
+
+
+def test_an_index_whose_compaction_failed_is_not_trusted_until_it_is_built_again(spark, store, crowded):
+    with failing_after(KeyIndex, "_write"):
+        KeyIndex(spark, store.root, BY_DAY).compact(OVER_TWO_FILES)
+    wanted = table(spark, "id int", [(2,)])
+    assert crowded.days_holding(wanted) == crowded.days()
+    crowded.compact(Crowding())
+    assert crowded.days_holding(wanted) == {TUE}
+
+
+def test_the_store_is_compacted_on_the_chosen_days(spark, store, inputs):
+    folder = inputs(reports=[report(number, march(4 + number // 2)) for number in range(4)])
+    for part in range(2):
+        store[tables.REPORTS].append(with_report_date(Inputs(spark, folder).reports).where(f"report_id % 2 = {part}"))
+    merged = compact_store(spark, folder, out_dir=store.root, last_day=MON, crowding=Crowding(most_files=1))
+    assert values(merged) == [("reports", MON, 2, 1, 2)]
+    assert store[tables.REPORTS].file_counts() == {MON: 1, TUE: 2}
+    assert set(tables.INDEXED) == {spec for spec in vars(tables).values() if getattr(spec, "bucket", None)}
