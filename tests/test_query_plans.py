@@ -171,11 +171,10 @@ def test_named_crash_ids_reach_both_scans_in_both_spellings(spark, inputs, plan_
 
 
 def test_the_details_of_one_day_seek_hang_partners_on_nearby_days_only(spark, inputs, store):
-    ids = {day: f"{crash_id(day)[:-2]}{day}" for day in (10, 12, 13, 15)}
-    data = Inputs(spark, inputs(reports=[report(day, march(day, 0), uuid=ids[day], hangid="hang") for day in ids]))
+    data = Inputs(spark, inputs(reports=[report(day, march(day), hangid="hang") for day in (10, 12, 13, 15)]))
     store[tables.REPORTS].replace(with_report_date(data.reports))
     for name in ("bug_feed", "lookups"):
         getattr(data, name).write.parquet(store.folder(f"{name}.parquet"))
     with unreadable(*(f"{store[tables.REPORTS].path}/report_date=2024-03-{far}" for far in (10, 15))):
         found = exports.publish_crash_details(spark, store.root, first_day=march(12).date(), last_day=march(12).date())
-        assert values(found, "uuid", "paired_uuid") == [(ids[12], ids[13])]
+        assert values(found, "uuid", "paired_uuid") == [(crash_id(12, 12), crash_id(13, 13))]
