@@ -21,11 +21,11 @@ def sync_bugs(store: Store, feed: DataFrame, reports: DataFrame) -> None:
 
     def merge() -> None:
         unchanged_links = link_table.read().join(changes, "bug_id", "left_anti")
-        link_table.replace(unchanged_links.unionByName(link_table.conform(bugs.links_of(changes, reports))))
+        link_table.rewrite(unchanged_links.unionByName(link_table.conform(bugs.links_of(changes, reports))))
         stored = bug_table.read()
         tracked = stored.select("bug_id").union(link_table.read().select("bug_id"))
         updated = changes.where("size(signatures) > 0").join(tracked, "bug_id", "left_semi")
-        bug_table.replace(stored.join(changes, "bug_id", "left_anti").unionByName(bug_table.conform(updated)))
+        bug_table.rewrite(stored.join(changes, "bug_id", "left_anti").unionByName(bug_table.conform(updated)))
 
     _, reached = run_together(store.spark, merge, lambda: latest_time(changes, "fetched_at"))
     store.save_progress("sync_bugs", reached)

@@ -36,7 +36,7 @@ def create_campaign(store: Store, reports: DataFrame, initial: DataFrame, campai
     )
     contact_ids = enrolled.groupBy("email").agg(F.min("contact_id").alias("contact_id"))
     store[tables.CAMPAIGN_LINKS].upsert(campaigns.new_links(addressed.join(contact_ids, "email")))
-    contact_table.replace(enrolled)
+    contact_table.rewrite(enrolled)
     return messages
 
 
@@ -53,7 +53,7 @@ def record_outcomes(store: Store, outcomes: DataFrame) -> None:
     reason = F.when(F.isnull("status"), "no status").when(F.isnull("is_linked"), "unknown link")
     judged = outcomes.join(known, campaigns.LINK, "left").withColumn("reason", reason)
     store[tables.REJECTED_OUTCOMES].append_new(judged.where("reason IS NOT NULL"))
-    links.replace(campaigns.with_outcomes(links.read(), outcomes))
+    links.rewrite(campaigns.with_outcomes(links.read(), outcomes))
     store[tables.CAMPAIGN_COUNTS].replace(campaigns.email_counts(links.read()))
 
 
@@ -76,4 +76,4 @@ def apply_visits(store: Store, visits: DataFrame, initial: DataFrame) -> None:
         lambda: changes.append_new(sent.where("token != ''")),
         lambda: store[tables.REJECTED_VISITS].append_new(unusable),
     )
-    contact_table.replace(campaigns.with_choices(contacts, campaigns.latest_choices(changes.read())))
+    contact_table.rewrite(campaigns.with_choices(contacts, campaigns.latest_choices(changes.read())))

@@ -17,7 +17,7 @@ def add_feed_versions(store: Store, releases: DataFrame, lookups: DataFrame, ini
     """Add and return the versions that release builds reveal. Known versions gain their new builds."""
     known, found = store[tables.CATALOG].read_or(initial), catalog.feed_versions(releases, lookups)
     merged = materialize(catalog.merge_feed_versions(known, found))
-    store[tables.CATALOG].replace(merged)
+    store[tables.CATALOG].rewrite(merged)
     return merged.where("is_new")
 
 
@@ -28,7 +28,7 @@ def apply_changes(store: Store, changes: DataFrame, lookups: DataFrame, initial:
     outcomes = materialize(union_all(merged, refusals))
     run_together(
         store.spark,
-        lambda: store[tables.CATALOG].replace(outcomes.where("outcome != 'rejected'")),
+        lambda: store[tables.CATALOG].rewrite(outcomes.where("outcome != 'rejected'")),
         lambda: store[tables.REJECTED_CHANGES].append_new(outcomes.where("outcome = 'rejected'")),
     )
     return outcomes.select(*catalog.CATALOG_KEY, "outcome", "featured", "end_date", "throttle")
@@ -49,7 +49,7 @@ def prune_final_betas(store: Store, initial: DataFrame) -> DataFrame:
     removals = versions.select("product_version_id", "removed")
     drops = (partial(store[spec].drop_rows, F.col("removed"), removals) for spec in tables.DAILY_FACTS)
     run_together(store.spark, *drops)
-    store[tables.CATALOG].replace(versions.where("NOT removed"))
+    store[tables.CATALOG].rewrite(versions.where("NOT removed"))
     return (
         versions.where(catalog.is_final_beta())
         .join(_fact_counts(store, "facts_after"), "product_version_id", "left")

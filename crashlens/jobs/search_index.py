@@ -20,7 +20,7 @@ def index_days(store: Store, reports: DataFrame, days: Days) -> None:
     if others := {day for day in searchable.days_holding(due) if day not in days}:
         if left := searchable.days_in(searchable.read_days(others).join(due, "uuid", "left_semi")):
             staying = searchable.read_days(left).join(due, "uuid", "left_anti")
-            lists.replace(term_index.lists_of(lists.read_days(left), staying), left)
+            lists.rewrite(term_index.lists_of(lists.read_days(left), staying), left)
             searchable.replace(staying, left)
     searchable.replace(due, days)
     lists.replace(term_index.term_lists(due), days)

@@ -172,7 +172,7 @@ def backfill(
             stored = store[spec].read().where(days.cover(F.col(spec.day)))
             others = stored.join(own_versions, "product_version_id", "left_anti")
             rows = rows.join(own_versions, "product_version_id", "left_semi").unionByName(others)
-        store[spec].replace(rows, days)
+        (store[spec].rewrite if product else store[spec].replace)(rows, days)
 
     run_together(store.spark, *(partial(recompute, spec) for spec in tables.DAILY_FACTS))
     totals = before.join(_version_totals(store, "after"), ["report_date", "product_version_id"], "full").fillna(0)

@@ -169,7 +169,7 @@ def repair_windows(
         changes = keep(_differences(examined(table.read_days(days).where(in_range())), recounted))
     if due := table.days_in(changes):
         others = join_null_safe(table.read_days(due), changes.select(*facts.WINDOW_KEY), facts.WINDOW_KEY, "left_anti")
-        table.replace(union_all(others, changes.where("crash_count > 0")), due)
+        table.rewrite(union_all(others, changes.where("crash_count > 0")), due)
     if version_id is None:
         marks.drop_rows(in_range())
     return changes

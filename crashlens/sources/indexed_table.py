@@ -137,6 +137,11 @@ class IndexedTable(StoredTable):
         self._files.replace(self._announced(rows, {day for day in self.days() if day in days}), days)
         self._complete_index()
 
+    @scratch_scope()
+    def rewrite(self, rows: DataFrame, days: Container[date | None] = ALL_DAYS) -> None:
+        self._files.rewrite(self._announced(rows, {day for day in self.days() if day in days}), days)
+        self._complete_index()
+
     def upsert(
         self, rows: DataFrame, initial: DataFrame | None = None, removed: DataFrame | None = None
     ) -> set[date | None]:
@@ -173,13 +178,11 @@ class IndexedTable(StoredTable):
         """Merge the small files that appends leave in some days and in the index. Returns the days that were rewritten.
 
         Each append adds a file that spans all keys, so a lookup opens every one of them. No row changes, and followers
-        are not told. The rows are recorded as moving first, so none is lost if Spark is killed while it swaps a day.
+        are not told.
         """
         self._recover()
         if crowded := {day for day, size in self._sizes(days).items() if crowding.applies_to(*size)}:
-            self._moving.begin(self._files.read_days(crowded), self.spec.key)
-            self._files.replace(self._moving.read(), crowded)
-            self._moving.end()
+            self._files.rewrite(self._files.read_days(crowded), crowded)
         self._index.compact(crowding)
         return crowded
 
@@ -192,6 +195,7 @@ class IndexedTable(StoredTable):
 
     def _recover(self) -> None:
         """Finish what a failed write has left undone."""
+        self._files.finish_rewrite()
         self._complete_index()
         if (moving := self._moving.read()) is not None:
             self._merge(self.conform(moving), is_recorded=True)
@@ -227,7 +231,7 @@ class IndexedTable(StoredTable):
             self._moving.begin(_having_keys(rows, held.where(moves), spec), spec.key)
         if days:
             others = _having_keys(self._files.read_days(days), held, spec, "left_anti")
-            self._files.replace(others.unionByName(staying), days)
+            self._files.rewrite(others.unionByName(staying), days)
         self._files.append(arriving)
         if must_record:
             self._moving.end()

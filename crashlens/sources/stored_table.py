@@ -4,6 +4,9 @@ Every change can be repeated without harm. Replacements use Spark's dynamic part
 day's folder only after all tasks have succeeded, so a job may read the days that it rewrites. A table must have
 one writer at a time.
 
+What a job derives from its input is `replace`d, and made again after a failure. What it derives from the table itself
+cannot be made again, and is given to `rewrite`, which keeps a spare copy until all days are swapped.
+
 Jobs fill a table from their input only while it does not exist, so its first replacement counts only once it is whole.
 """
 
@@ -19,8 +22,10 @@ from pyspark.sql.types import StructType
 from crashlens.functions.times import ALL_DAYS
 from crashlens.plans.actions import run_together
 from crashlens.plans.joins import broadcast_if_small, join_null_safe
+from crashlens.plans.scratch import materialize, scratch_scope
 from crashlens.sources.filesystem import any_file, exists, names_matching, read_note, write_note
 from crashlens.sources.inputs import no_rows
+from crashlens.sources.upkeep import SpareCopy
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # A table without days lives in this one partition, so that it too is swapped in only once it is complete.
@@ -65,9 +70,10 @@ class StoredTable:
         self._schema = StructType.fromDDL(spec.columns)
         self._partition = spec.day or _EDITION
         self._first_write = f"{path}/_first_write.json"
+        self._spare = SpareCopy(spark, path.rpartition("/")[0], spec.name, spec.columns)
 
     def exists(self) -> bool:
-        return bool(self._folders())
+        return bool(self.days())
 
     def is_half_made(self) -> bool:
         """Whether the first replacement was cut short. Its remains are not read, and the next write replaces them."""
@@ -75,10 +81,12 @@ class StoredTable:
 
     def days(self) -> set[date | None]:
         """The days that have been written, also those left empty."""
-        return set(self._folders())
+        return set(self._folders()) | self._spare.days()
 
     def read(self) -> DataFrame:
         """The rows as they are now; none before the first write."""
+        if self._spare.days():
+            return self._read_days(ALL_DAYS)
         return self._read([self.path] if exists(self.spark, self.path) and not self.is_half_made() else [])
 
     def read_or(self, initial: DataFrame) -> DataFrame:
@@ -92,7 +100,7 @@ class StoredTable:
 
     def read_days(self, days: Container[date | None]) -> DataFrame:
         """The rows of some days, without so much as listing the files of the others."""
-        return self._read([folder for day, folder in self._folders().items() if day in days])
+        return self._read_days(days)
 
     def days_in(self, rows: DataFrame) -> set[date | None]:
         return {row[0] for row in rows.select(self.spec.day).distinct().collect()}
@@ -101,6 +109,7 @@ class StoredTable:
         if self.is_half_made():
             self.replace(rows)
         else:
+            self.finish_rewrite()
             self._writer(rows).mode("append").parquet(self.path)
 
     def append_new(self, rows: DataFrame, days: set[date | None] | None = None) -> None:
@@ -110,6 +119,31 @@ class StoredTable:
 
     def replace(self, rows: DataFrame, days: Container[date | None] = ALL_DAYS) -> None:
         """Make `rows` the whole content of `days`. A stored day among them that gets no rows is left empty."""
+        self.finish_rewrite()
+        self._swap_in(rows, days)
+
+    @scratch_scope()
+    def rewrite(self, rows: DataFrame, days: Container[date | None] = ALL_DAYS) -> None:
+        """`replace` at the cost of writing twice. After any failure, readers find all days old or all of them new."""
+        if self.finish_rewrite():
+            # They may be read from the spare copy, which is about to be filled again.
+            rows = materialize(self.conform(rows))
+        if not (stored_days := {day for day in self.days() if day in days}):
+            self._swap_in(rows, days)
+            return
+        self._spare.fill(self.conform(rows))
+        self._spare.begin(stored_days | (self.days_in(self._spare.read()) if self.spec.day else set()))
+        self.finish_rewrite()
+        self._spare.fill(no_rows(self.spark, self.spec.columns))
+
+    def finish_rewrite(self) -> bool:
+        """Swap in the spare copy if one is in force. Its files stay, for the sake of DataFrames that read them."""
+        if days := self._spare.days():
+            self._swap_in(self._spare.read(), days)
+            self._spare.end()
+        return bool(days)
+
+    def _swap_in(self, rows: DataFrame, days: Container[date | None]) -> None:
         writer, is_first = self._writer(rows), not self.exists()
         due = (folder for day, folder in self._listed_folders().items() if is_first or day in days)
         # Every write names its files anew, so a folder in which an old file survives has not been replaced.
@@ -128,7 +162,7 @@ class StoredTable:
         That suits small tables; large ones have an index. A table that was never written is taken to hold `initial`.
         """
         stored, key = self.read() if initial is None else self.read_or(initial), self.spec.key
-        self.replace(join_null_safe(stored, rows.select(*key), key, "left_anti").unionByName(self.conform(rows)))
+        self.rewrite(join_null_safe(stored, rows.select(*key), key, "left_anti").unionByName(self.conform(rows)))
 
     def update(self, changes: DataFrame, initial: DataFrame) -> None:
         """Set some columns of stored rows, rewriting only their days. A table never written is taken to hold `initial`.
@@ -145,7 +179,7 @@ class StoredTable:
         patched = stored.join(changes.select(*key, F.struct(*changed).alias("_new")), key, "left").withColumns(
             {name: F.when(F.isnull("_new"), F.col(name)).otherwise(F.col("_new")[name]) for name in changed}
         )
-        self.replace(patched, days)
+        self.rewrite(patched, days)
 
     def drop_rows(self, unwanted: Column, details: DataFrame | None = None) -> None:
         """Rewrite the days that hold unwanted rows without them. Rows for which the condition is null stay.
@@ -159,14 +193,21 @@ class StoredTable:
 
         everything = marked(self.read())
         if not self.spec.day:
-            self.replace(everything.where("NOT _unwanted"))
+            self.rewrite(everything.where("NOT _unwanted"))
         elif days := self.days_in(everything.where("_unwanted")):
-            self.replace(marked(self.read_days(days)).where("NOT _unwanted"), days)
+            self.rewrite(marked(self.read_days(days)).where("NOT _unwanted"), days)
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """Just the table's columns, in its order and types."""
         return rows.selectExpr(*(f"cast({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in self._schema))
 
+    def _read_days(self, days: Container[date | None]) -> DataFrame:
+        spared = {day for day in self._spare.days() if day in days}
+        stored = self._read([folder for day, folder in self._folders().items() if day in days and day not in spared])
+        if not spared:
+            return stored
+        return stored.unionByName(self._spare.read().where(self.on_days(spared) if self.spec.day else F.lit(True)))
+
     def _read(self, folders: list[str]) -> DataFrame:
         if not folders:
             return no_rows(self.spark, self.spec.columns)

@@ -1,4 +1,4 @@
-"""What a large keyed table records before it changes, so that a failure at any point can be made good."""
+"""What a table records before it changes, so that a failure at any point can be made good."""
 
 from collections.abc import Sequence
 from datetime import date
@@ -13,8 +13,44 @@ def upkeep_folder(root: str, table: str) -> str:
     return f"{str(root).rstrip('/')}/upkeep/{table}"
 
 
+def _read_days(spark: SparkSession, note: str) -> set[date | None] | None:
+    days = read_note(spark, note).get("days")
+    return None if days is None else {day and date.fromisoformat(day) for day in days}
+
+
+def _write_days(spark: SparkSession, note: str, days: set[date | None]) -> None:
+    write_note(spark, note, {"days": [day and day.isoformat() for day in days]})
+
+
+class SpareCopy:
+    """The whole new content of the days that are being rewritten.
+
+    Spark replaces a day by deleting its folder and then renaming the new one, so a kill in between leaves neither.
+    From `begin` to `end`, this copy stands for those days, whatever their folders hold.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, table: str, columns: str) -> None:
+        self._spark, self._columns, self._folder = spark, columns, f"{upkeep_folder(root, table)}/spare"
+        self._note = f"{self._folder}.json"
+
+    def days(self) -> set[date | None]:
+        return _read_days(self._spark, self._note) or set()
+
+    def read(self) -> DataFrame:
+        return self._spark.read.schema(self._columns).parquet(self._folder)
+
+    def fill(self, rows: DataFrame) -> None:
+        rows.write.parquet(self._folder, "overwrite")
+
+    def begin(self, days: set[date | None]) -> None:
+        _write_days(self._spark, self._note, days)
+
+    def end(self) -> None:
+        write_note(self._spark, self._note, {})
+
+
 class MovingRows:
-    """The rows of an unfinished write that change their day, or move into a merged file.
+    """The rows of an unfinished write that change their day.
 
     Such a row leaves its old place before it joins the new one, so the table's files never hold its key twice. In
     between it is found here.
@@ -54,8 +90,7 @@ class ChangedDays:
 
     def of(self, follower: str) -> set[date | None] | None:
         """None if they are not known, as for a new follower."""
-        days = read_note(self._spark, f"{self._folder}/{follower}").get("days")
-        return None if days is None else {day and date.fromisoformat(day) for day in days}
+        return _read_days(self._spark, f"{self._folder}/{follower}")
 
     def add(self, days: set[date | None]) -> None:
         for follower in names_matching(self._spark, self._folder, "*"):
@@ -66,4 +101,4 @@ class ChangedDays:
         self._save(follower, set())
 
     def _save(self, follower: str, days: set[date | None]) -> None:
-        write_note(self._spark, f"{self._folder}/{follower}", {"days": [day and day.isoformat() for day in days]})
+        _write_days(self._spark, f"{self._folder}/{follower}", days)

@@ -56,7 +56,7 @@ class RunningCounts:
         self._recent.add(counts.withColumns(number), batch_id)
         if self._recent.is_full_after(batch_id):
             days = self._table.days_in(self._recent.read())
-            self._table.replace(self._with_recent(self._table.read_days(days)).withColumns(number), days)
+            self._table.rewrite(self._with_recent(self._table.read_days(days)).withColumns(number), days)
 
     def read(self) -> DataFrame:
         return self._with_recent(self._table.read())

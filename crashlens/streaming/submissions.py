@@ -91,7 +91,7 @@ def clear_beaten_copies(store: Store) -> None:
     """Rewrite the days of the live crashes on which a copy was beaten. Run this while the stream is stopped."""
     table, winners = store[tables.LIVE_CRASHES], store[tables.WINNING_COPIES]
     if days := table.days_in(winners.read()):
-        table.replace(_without_beaten(table.read_days(days), store), days)
+        table.rewrite(_without_beaten(table.read_days(days), store), days)
         winners.drop_rows(F.lit(True))
 
 

@@ -1,10 +1,12 @@
 """Failures on purpose, and watching which files a job opens or rewrites."""
 
+import shutil
 from collections.abc import Iterator
 from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 
 def data_files(*folders: str) -> set[Path]:
@@ -38,3 +40,20 @@ def failing_after(owner: object, name: str) -> Iterator[None]:
     with pytest.MonkeyPatch.context() as patch, pytest.raises(OSError, match="lost after writing"):
         patch.setattr(owner, name, call_then_fail)
         yield
+
+
+@contextmanager
+def killed_in_swap(table_path: str, *partitions: str) -> Iterator[None]:
+    """Expect a block to die in its first write to a table, with some old folders deleted and no new one in place."""
+    original = DataFrameWriter.parquet
+
+    def delete_then_fail(writer, path, *arguments, **options):
+        if path != table_path:
+            return original(writer, path, *arguments, **options)
+        for partition in partitions:
+            shutil.rmtree(Path(table_path, partition))
+        raise OSError("killed in the swap")
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(OSError, match="killed in the swap"):
+        patch.setattr(DataFrameWriter, "parquet", delete_then_fail)
+        yield

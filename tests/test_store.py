@@ -13,14 +13,14 @@ from crashlens.sources import tables
 from crashlens.sources.indexed_table import Crowding, KeyIndex
 from crashlens.sources.inputs import Inputs
 from crashlens.sources.stored_table import StoredTable, TableSpec
-from crashlens.sources.upkeep import MovingRows
-from tests.faults import data_files, failing_after, unreadable
+from crashlens.sources.upkeep import MovingRows, SpareCopy
+from tests.faults import data_files, failing_after, killed_in_swap, unreadable
 from tests.rows import march, report, table, values
 
 COLUMNS = "id int, text string, day date"
 BY_DAY = TableSpec("by_day", COLUMNS, key=("id",), day="day", sought_by="id", bucket="pmod(hash(id), 4)")
 WHOLE = TableSpec("whole", COLUMNS, key=("id",))
-MON, TUE, WED = (date(2024, 3, day) for day in (4, 5, 6))
+MON, TUE, WED, THU = (date(2024, 3, day) for day in (4, 5, 6, 7))
 ROWS = [(1, "a", MON), (2, "b", TUE), (3, "c", WED), (None, "d", None)]
 
 
@@ -97,7 +97,7 @@ def test_keyed_writes_open_only_the_days_that_hold_their_keys(spark, filled):
     assert stored.days_holding(table(spark, "id int", [(4,), (6,), (None,)])) == {WED, None}
 
 
-@pytest.mark.parametrize("step", [(MovingRows, "begin"), (StoredTable, "replace"), (StoredTable, "append")], ids=str)
+@pytest.mark.parametrize("step", [(MovingRows, "begin"), (StoredTable, "rewrite"), (StoredTable, "append")], ids=str)
 def test_after_a_failed_upsert_each_key_is_there_once_and_the_next_write_finishes_it(spark, filled, step):
     stored, swapped = filled(BY_DAY), [(1, "moved", TUE), (2, "moved", MON)]
     stored.mark_followed("counts")
@@ -189,14 +189,55 @@ def test_compaction_merges_only_crowded_days_and_buckets_and_changes_no_row(spar
 
 
 def test_a_day_lost_in_the_swap_of_a_compaction_is_still_read_and_comes_back(spark, crowded):
-    with failing_after(MovingRows, "begin"):
+    with killed_in_swap(crowded.path, f"day={MON}"):
         crowded.compact(OVER_TWO_FILES)
-    StoredTable(spark, crowded.path, BY_DAY).replace(table(spark, COLUMNS, []), {MON})
     assert values(crowded.read()) == ALL_ROWS
     crowded.compact(OVER_TWO_FILES)
     assert values(spark.read.parquet(crowded.path)) == ALL_ROWS
 
 
+def test_an_upsert_killed_in_the_swap_loses_no_other_row_of_the_day(spark, crowded):
+    changes = [(1, "changed", MON), (2, "moved", WED)]
+    expected = [*changes, ROWS[2], *LATER_ROWS[1:], ROWS[3]]
+    with killed_in_swap(crowded.path, f"day={MON}"):
+        crowded.upsert(table(spark, COLUMNS, changes), removed=table(spark, COLUMNS, LATER_ROWS[:1]))
+    assert values(crowded.read()) == values(crowded.rows_of(table(spark, COLUMNS, ALL_ROWS))) == expected
+
+    crowded.append_new(table(spark, COLUMNS, LATER_ROWS[1:]))
+    assert values(spark.read.parquet(crowded.path)) == expected
+    assert crowded.changed_days("counts") == {MON, TUE, WED}
+
+
+def test_a_table_that_loses_its_only_folder_does_not_fall_back_to_its_initial_rows(spark, store, filled):
+    stored, initial = filled(WHOLE), table(spark, COLUMNS, [(7, "outdated", MON)])
+    with killed_in_swap(stored.path, "edition=current"):
+        stored.upsert(table(spark, COLUMNS, [(1, "first", MON)]), initial)
+    assert values(stored.read_or(initial), "text") == ["b", "c", "d", "first"]
+
+    stored.upsert(table(spark, COLUMNS, [(2, "second", TUE)]), initial)
+    assert values(spark.read.parquet(stored.path), "text") == ["c", "d", "first", "second"]
+    assert spark.read.parquet(store.folder("upkeep/whole/spare")).isEmpty()
+
+
+def test_a_rewrite_shows_on_all_its_days_or_on_none(spark, filled):
+    stored = filled(TableSpec("plain", COLUMNS, key=("id",), day="day"))
+
+    def move_to_thursday():
+        stored.rewrite(stored.read_days({MON, None}).withColumn("day", F.lit(THU)), {MON, THU, None})
+
+    with failing_after(SpareCopy, "fill"):
+        move_to_thursday()
+    assert values(stored.read()) == ROWS
+    with killed_in_swap(stored.path, f"day={MON}"):
+        move_to_thursday()
+    expected = [(1, "a", THU), *ROWS[1:3], (None, "d", THU)]
+    assert values(stored.read()) == expected
+    assert values(stored.read_days({MON, TUE, None})) == [ROWS[1]]
+
+    stored.append_new(table(spark, COLUMNS, ROWS))
+    assert values(spark.read.parquet(stored.path)) == expected
+
+
 def test_an_index_whose_compaction_failed_is_not_trusted_until_it_is_built_again(spark, store, crowded):
     with failing_after(KeyIndex, "_write"):
         KeyIndex(spark, store.root, BY_DAY).compact(OVER_TWO_FILES)
