@@ -4,7 +4,9 @@
    start every few words and are shorter than their items by that much, so one always lies wholly within a copy.
 2. The items' own windows, at all offsets, are filed in a multi-index table. Probing it finds every window within the
    Hamming `radius`: always for a verbatim copy, and mostly for an edited one. The table is broadcast in slices of
-   bounded size, one after another, so windows are never shuffled. For several slices they are stored once.
+   bounded size, one after another, so windows are never shuffled. For several slices they are stored once. A small
+   benchmark is filed under all variants of its blocks. A large one is filed under its plain blocks, and the documents
+   try the variants, which finds the same windows with a table 47 times smaller.
 3. Each hit aligns an item with a passage of its length, or less at the ends of the text, and their exact
    weighted-shingle similarity decides.
 
@@ -21,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crashlens.llm.columns import row_key, unused_name, whole_text, with_findings
-from crashlens.llm.simhash import MAX_WINDOW, index_keys, probe_keys, window_fingerprints, word_features
+from crashlens.llm.simhash import MAX_WINDOW, PLAIN_BLOCKS, variants, window_fingerprints, with_keys, word_features
 from crashlens.plans.joins import join_lookup
 from crashlens.plans.projection import union_all
 from crashlens.plans.ranking import best_per_key
@@ -29,6 +31,7 @@ from crashlens.plans.scratch import keeping_only_result, materialize
 from crashlens.sources.inputs import no_rows
 
 _MAX_STRIDE = 8
+_MOST_SLICES_OF_VARIANTS = 8
 _UNSPACED = r"\x{3040}-\x{30ff}\x{3400}-\x{9fff}"  # kana and ideographs, each of which counts as a word
 _WORD = rf"[\p{{L}}\p{{M}}\p{{N}}&&[^{_UNSPACED}]]+|[{_UNSPACED}]"
 
@@ -39,7 +42,7 @@ class Search:
 
     min_similarity: float = 0.75
     shingle_words: int = 5
-    radius: int = 8  # files a window under 188 keys; 7 needs 68, and 3 only 4, which suits very large benchmarks
+    radius: int = 8  # gives a window 188 variants; 7 gives 68, and 3 only 4, which suits very large benchmarks
     min_item_words: int = 1  # raise this for a benchmark with items so short that any text may hold them
     index_rows_per_pass: int = 750_000
 
@@ -67,17 +70,19 @@ def _distinct_items(named: DataFrame) -> DataFrame:
     )
 
 
-def _index(items: DataFrame, sizes: set[int], radius: int, in_context: bool) -> DataFrame:
+def _item_windows(items: DataFrame, sizes: set[int], in_context: bool) -> DataFrame:
     features = word_features("words", in_context).alias("features")
     described = items.select("item", "own_size", F.size("words").alias("n_words"), features)
     windows = window_fingerprints(described, [(0, size) for size in sorted(sizes)], step=1)
-    return windows.where(f"size = own_size AND position + size + {int(in_context)} <= n_words").select(
-        F.explode(index_keys(radius)).alias("key"),
-        F.col("fingerprint").alias("item_fingerprint"),
-        F.col("position").alias("item_position"),
-        "item",
-        "n_words",
-    )
+    return windows.where(f"size = own_size AND position + size + {int(in_context)} <= n_words")
+
+
+def _share_variants(n_windows: int, search: Search) -> tuple[list[int], list[int]]:
+    """The block variants under which item windows are filed, and those that document windows try."""
+    near = variants(search.radius)
+    if n_windows * len(near) <= _MOST_SLICES_OF_VARIANTS * search.index_rows_per_pass:
+        return near, PLAIN_BLOCKS
+    return PLAIN_BLOCKS, near
 
 
 def _hits(docs: DataFrame, items: DataFrame, search: Search, in_context: bool) -> Iterator[DataFrame]:
@@ -85,14 +90,19 @@ def _hits(docs: DataFrame, items: DataFrame, search: Search, in_context: bool) -
     # Fewer than thirty shapes exist.
     if not (shapes := items.select("stride", "own_size").distinct().collect()):
         return
-    index = materialize(_index(items, {size for _, size in shapes}, search.radius, in_context))
-    passes = index.count() // search.index_rows_per_pass + 1
+    item_windows = materialize(_item_windows(items, {size for _, size in shapes}, in_context))
+    n_windows = item_windows.count()
+    filed, tried = _share_variants(n_windows, search)
+    passes = n_windows * len(filed) // search.index_rows_per_pass + 1
+    index = with_keys(item_windows, filed).selectExpr(
+        "key", "fingerprint AS item_fingerprint", "position AS item_position", "item", "n_words"
+    )
 
     features = docs.select(row_key().alias("row"), _words().alias("words"))
     features = features.select("row.*", word_features("words", in_context).alias("features"))
     offsets_and_sizes = sorted({(offset, size) for stride, size in shapes for offset in range(0, _MAX_STRIDE, stride)})
     windows = window_fingerprints(features, offsets_and_sizes, _MAX_STRIDE)
-    probes = (materialize(windows) if passes > 1 else windows).withColumn("key", F.explode(probe_keys()))
+    probes = with_keys(materialize(windows) if passes > 1 else windows, tried)
     for part in range(passes):
         own = index.where(F.pmod(F.xxhash64("item", "item_position"), F.lit(passes)) == part)
         yield materialize(

@@ -70,27 +70,28 @@ def window_fingerprints(rows: DataFrame, windows: Sequence[tuple[int, int]], ste
     )
 
 
-def _block_key(block: int) -> Column:
-    bits = F.shiftright("fingerprint", _BLOCK_BITS * block).bitwiseAND(2**_BLOCK_BITS - 1)
-    return F.shiftleft(F.col("size").cast("bigint") * _BLOCKS + block, _BLOCK_BITS).bitwiseOR(bits)
+def variants(radius: int) -> list[int]:
+    """The ways to flip bits of one block, each a block's number followed by a mask of `_BLOCK_BITS`.
 
-
-def probe_keys() -> Column:
-    """The four keys under which a window of some `size` and `fingerprint` looks for its neighbours."""
-    return F.array(*map(_block_key, range(_BLOCKS)))
+    Every block has an allowance of flipped bits. To exceed all of them, a fingerprint must differ in radius + 1 bits.
+    """
+    return [
+        block << _BLOCK_BITS | sum(1 << bit for bit in bits)
+        for block in range(_BLOCKS)
+        for flips in range((radius - block) // _BLOCKS + 1)
+        for bits in combinations(range(_BLOCK_BITS), flips)
+    ]
 
 
-def index_keys(radius: int) -> Column:
-    """The keys under which a window is filed so that every fingerprint within `radius` bits probes one of them.
+PLAIN_BLOCKS = variants(_BLOCKS - 1)
 
-    Each block is filed with all its variants up to an allowance of flipped bits. To exceed every block's allowance, a
-    fingerprint would have to differ in radius + 1 bits.
-    """
 
-    def variants(block: int) -> Column:
-        allowance = (radius - block) // _BLOCKS
-        flips = (bits for count in range(allowance + 1) for bits in combinations(range(_BLOCK_BITS), count))
-        masks = ", ".join(f"{sum(1 << bit for bit in bits)}L" for bits in flips)
-        return F.transform(F.expr(f"array({masks})"), lambda mask: _block_key(block).bitwiseXOR(mask))
+def with_keys(windows: DataFrame, block_variants: Sequence[int]) -> DataFrame:
+    """Repeat each window of some `size` and `fingerprint` with the `key` of each variant.
 
-    return F.concat(*map(variants, range(min(_BLOCKS, radius + 1))))
+    Two windows within a radius share a key if one has its `variants` and the other the `PLAIN_BLOCKS`, either way round.
+    """
+    bits = f"shiftright(fingerprint, shiftright(variant, {_BLOCK_BITS}) * {_BLOCK_BITS}) & {2**_BLOCK_BITS - 1}"
+    key = f"(shiftleft(bigint(size) * {_BLOCKS}, {_BLOCK_BITS}) | ({bits})) ^ variant AS key"
+    varied = windows.selectExpr("*", f"explode(array({', '.join(map(str, block_variants))})) AS variant")
+    return varied.selectExpr(*windows.columns, key)

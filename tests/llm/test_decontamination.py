@@ -76,11 +76,10 @@ def test_every_fingerprint_within_the_radius_probes_an_index_key(spark, radius):
     rows = [
         (12, signed(each), signed(each ^ sum(1 << bit for bit in draw.sample(range(64), radius)))) for each in filed
     ]
-    keyed = table(
-        spark, "size int, fingerprint bigint, near bigint", rows
-    ).withColumn("keys", simhash.index_keys(radius))
-    probing = keyed.withColumn("fingerprint", F.col("near"))
-    assert probing.where(~F.arrays_overlap("keys", simhash.probe_keys())).isEmpty()
+    pairs = table(spark, "size int, fingerprint bigint, near bigint", rows)
+    keyed = simhash.with_keys(pairs, simhash.variants(radius))
+    probing = simhash.with_keys(pairs.withColumn("fingerprint", F.col("near")), simhash.PLAIN_BLOCKS)
+    assert set(values(keyed.join(probing, ["near", "key"], "left_semi"), *pairs.columns)) == set(rows)
 
 
 def test_all_verbatim_and_nearly_all_edited_copies_are_found_with_their_exact_similarity(spark):
@@ -109,6 +108,17 @@ def test_all_verbatim_and_nearly_all_edited_copies_are_found_with_their_exact_si
     assert max(found)[0] < len(texts) - 3
 
 
+def test_a_benchmark_too_large_for_its_variants_gives_the_same_matches(spark):
+    draw = Random(5)
+    items = [made_up_words(draw, 50 + number % 12) for number in range(60)]
+    texts = [made_up_words(draw, number % 8) + edited(draw, item, number % 2) for number, item in enumerate(items)]
+    tables = documents(spark, enumerate(map(" ".join, texts))), benchmark(spark, enumerate(map(" ".join, items)))
+    matches = values(find_benchmark_passages(*tables, Search(index_rows_per_pass=2_000)))
+    assert matches == values(find_benchmark_passages(*tables))
+    assert sum(match[4] == 1 for match in matches) == 30
+    assert sum(match[4] < 1 for match in matches) >= 27
+
+
 def test_the_query_finds_exactly_the_items_that_documents_quote(spark, medium_dir):
     def spelled(name, key):
         return [
