@@ -4,9 +4,8 @@
    start every few words and are shorter than their items by that much, so one always lies wholly within a copy.
 2. The items' own windows, at all offsets, are filed in a multi-index table. Probing it finds every window within the
    Hamming `radius`: always for a verbatim copy, and mostly for an edited one. The table is broadcast in slices of
-   bounded size, one after another, so windows are never shuffled. For several slices they are stored once. A small
-   benchmark is filed under all variants of its blocks. A large one is filed under its plain blocks, and the documents
-   try the variants, which finds the same windows with a table 47 times smaller.
+   bounded size, one after another, so windows are never shuffled. For several slices they are stored once. A key's
+   fingerprints are packed into one list, so a large benchmark takes few slices and a probe reads them in sequence.
 3. Each hit aligns an item with a passage of its length, or less at the ends of the text, and their exact
    weighted-shingle similarity decides.
 
@@ -16,7 +15,6 @@ the punctuation between them. An item shorter than a shingle is one shingle of i
 verbatim only. An item without words matches nothing, nor does a null text.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -31,7 +29,9 @@ from crashlens.plans.scratch import keeping_only_result, materialize
 from crashlens.sources.inputs import no_rows
 
 _MAX_STRIDE = 8
-_MOST_SLICES_OF_VARIANTS = 8
+# A row of a broadcast table takes about as much memory as this many more fingerprints in its list.
+_FINGERPRINTS_PER_ROW = 12
+_HIT = "row struct<of_id: bigint, of_text: bigint>, item bigint, start int, n_words int"
 _UNSPACED = r"\x{3040}-\x{30ff}\x{3400}-\x{9fff}"  # kana and ideographs, each of which counts as a word
 _WORD = rf"[\p{{L}}\p{{M}}\p{{N}}&&[^{_UNSPACED}]]+|[{_UNSPACED}]"
 
@@ -74,51 +74,56 @@ def _item_windows(items: DataFrame, sizes: set[int], in_context: bool) -> DataFr
     features = word_features("words", in_context).alias("features")
     described = items.select("item", "own_size", F.size("words").alias("n_words"), features)
     windows = window_fingerprints(described, [(0, size) for size in sorted(sizes)], step=1)
-    return windows.where(f"size = own_size AND position + size + {int(in_context)} <= n_words")
+    return windows.where(f"size = own_size AND position + size + {int(in_context)} <= n_words").drop("own_size")
 
 
-def _share_variants(n_windows: int, search: Search) -> tuple[list[int], list[int]]:
-    """The block variants under which item windows are filed, and those that document windows try."""
-    near = variants(search.radius)
-    if n_windows * len(near) <= _MOST_SLICES_OF_VARIANTS * search.index_rows_per_pass:
-        return near, PLAIN_BLOCKS
-    return PLAIN_BLOCKS, near
+def _index_slices(item_windows: DataFrame, search: Search) -> list[DataFrame]:
+    """The multi-index table in slices of bounded size: per `key`, the distinct fingerprints `filed` under it."""
+    tasks = int(item_windows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    distinct = item_windows.select("size", "fingerprint").repartition(tasks, "fingerprint").distinct()
+    # Even a key that all windows share gives lists far shorter than a slice.
+    piece = F.pmod(F.xxhash64("fingerprint"), F.lit(item_windows.count() // search.index_rows_per_pass + 1))
+    lists = with_keys(distinct, variants(search.radius)).groupBy("key", piece.alias("piece"))
+    index = materialize(lists.agg(F.collect_list("fingerprint").alias("filed")))
+    weight = index.agg(F.sum(1 + F.size("filed") / _FINGERPRINTS_PER_ROW)).first()[0] or 0
+    passes = int(weight // search.index_rows_per_pass) + 1
+    own_pass = F.pmod(F.xxhash64("key", "piece"), F.lit(passes))
+    return [index.where(own_pass == number).drop("piece") for number in range(passes)]
 
 
-def _hits(docs: DataFrame, items: DataFrame, search: Search, in_context: bool) -> Iterator[DataFrame]:
-    """Per slice of the items' index, a stored table of each `row`, `item` and `start` that some window aligns."""
+def _hits(docs: DataFrame, items: DataFrame, search: Search, in_context: bool) -> DataFrame:
+    """Each `row`, `item` and `start` that some window aligns."""
     # Fewer than thirty shapes exist.
     if not (shapes := items.select("stride", "own_size").distinct().collect()):
-        return
+        return no_rows(docs.sparkSession, _HIT)
     item_windows = materialize(_item_windows(items, {size for _, size in shapes}, in_context))
-    n_windows = item_windows.count()
-    filed, tried = _share_variants(n_windows, search)
-    passes = n_windows * len(filed) // search.index_rows_per_pass + 1
-    index = with_keys(item_windows, filed).selectExpr(
-        "key", "fingerprint AS item_fingerprint", "position AS item_position", "item", "n_words"
-    )
+    slices = _index_slices(item_windows, search)
 
     features = docs.select(row_key().alias("row"), _words().alias("words"))
     features = features.select("row.*", word_features("words", in_context).alias("features"))
     offsets_and_sizes = sorted({(offset, size) for stride, size in shapes for offset in range(0, _MAX_STRIDE, stride)})
     windows = window_fingerprints(features, offsets_and_sizes, _MAX_STRIDE)
-    probes = with_keys(materialize(windows) if passes > 1 else windows, tried)
-    for part in range(passes):
-        own = index.where(F.pmod(F.xxhash64("item", "item_position"), F.lit(passes)) == part)
-        yield materialize(
-            probes.join(F.broadcast(own), "key")
+    probes = with_keys(materialize(windows) if len(slices) > 1 else windows, PLAIN_BLOCKS)
+
+    def near_windows(index: DataFrame) -> DataFrame:
+        return materialize(
+            probes.join(F.broadcast(index), "key")
+            .withColumn("item_fingerprint", F.explode("filed"))
             .where(f"bit_count(fingerprint ^ item_fingerprint) <= {search.radius}")
-            .selectExpr("struct(of_id, of_text) AS row", "item", "position - item_position AS start", "n_words")
-            .distinct()
+            .selectExpr("struct(of_id, of_text) AS row", "position", "size", "item_fingerprint")
+            .hint("rebalance")
         )
 
+    owners = item_windows.withColumnsRenamed({"fingerprint": "item_fingerprint", "position": "item_position"})
+    hits = join_lookup(union_all(*map(near_windows, slices)), owners, ["size", "item_fingerprint"], "row")
+    return hits.selectExpr("row", "item", "position - item_position AS start", "n_words")
+
 
 def _alignments(docs: DataFrame, items: DataFrame, search: Search) -> DataFrame:
     """Per `row` with hits, its `alignments`: the items, and the words at which they would start."""
     hits = union_all(
-        no_rows(docs.sparkSession, "row struct<of_id: bigint, of_text: bigint>, item bigint, start int, n_words int"),
-        *_hits(docs, items.where("size(words) > 1"), search, in_context=True),
-        *_hits(docs, items.where("size(words) = 1"), search, in_context=False),
+        _hits(docs, items.where("size(words) > 1"), search, in_context=True),
+        _hits(docs, items.where("size(words) = 1"), search, in_context=False),
     )
     return hits.groupBy("row").agg(F.collect_set(F.struct("item", "start", "n_words")).alias("alignments"))
 
@@ -133,6 +138,8 @@ def _passages(docs: DataFrame, alignments: DataFrame) -> DataFrame:
 
 
 def _similarities(passages: DataFrame, items: DataFrame, shingle_words: int) -> DataFrame:
+    """Each passage's similarity to its item. A wording that many documents share is compared once for all."""
+
     # Weights are whole thousandths of the inverse item frequency, so that their sums are exact.
     def weight(items_having_it: Column, total: int = items.count()) -> Column:
         return F.ceil(1000 * F.log1p(total / items_having_it))
@@ -142,18 +149,20 @@ def _similarities(passages: DataFrame, items: DataFrame, shingle_words: int) ->
     weighted = join_lookup(counts, weights, ["shingle"], "item")
     item_weights = weighted.groupBy("item").agg(F.expr("sum(weight * count) AS item_weight"))
 
-    place = ["row", "doc_id", "item", "start_word", "n_words"]
-    found = passages.withColumn("n_words", F.size("passage")).select(*place, _shingles("passage", shingle_words))
-    found = found.groupBy(*place, "shingle").agg(F.count("*").alias("times"))
-    found = join_lookup(found, weights, ["shingle"], "row", "left")
-    found = join_lookup(found, counts, ["item", "shingle"], "row", "left")
-    sums = (
+    passages, pair = passages.withColumn("wording", F.xxhash64("passage")), ["item", "wording"]
+    found = passages.select(*pair, "passage").distinct().select(*pair, _shingles("passage", shingle_words))
+    found = materialize(found.groupBy(*pair, "shingle").agg(F.count("*").alias("times")))
+    found = join_lookup(found, weights, ["shingle"], "wording", "left")
+    found = join_lookup(found, counts, ["item", "shingle"], "wording", "left")
+    sums = materialize(
         found.withColumn("weight", F.coalesce("weight", weight(F.lit(1))))
-        .groupBy(*place)
+        .groupBy(*pair)
         .agg(F.expr("sum(weight * times) AS own"), F.expr("sum(weight * least(times, coalesce(count, 0))) AS common"))
     )
     similarity = "common / (own + item_weight - common) AS similarity"
-    return join_lookup(sums, item_weights, ["item"], "row").selectExpr(*place, similarity)
+    scored = join_lookup(sums, item_weights, ["item"], "wording").selectExpr(*pair, similarity)
+    places = passages.withColumn("n_words", F.size("passage")).drop("passage")
+    return join_lookup(places, scored, pair, "row").drop("wording")
 
 
 @keeping_only_result
@@ -164,7 +173,7 @@ def _matches(docs: DataFrame, benchmark: DataFrame, search: Search) -> DataFrame
     items = materialize(_distinct_items(named))
     passages = materialize(_passages(docs, _alignments(docs, items, search)))
     verified = _similarities(passages, items, search.shingle_words).where(F.col("similarity") >= search.min_similarity)
-    best = best_per_key(verified, ["row", "item"], [F.desc("similarity"), "start_word", "n_words"])
+    best = materialize(best_per_key(verified, ["row", "item"], [F.desc("similarity"), "start_word", "n_words"]))
     return join_lookup(best, named.select("item", "item_id").distinct(), ["item"], "row")
 
 

@@ -89,7 +89,7 @@ PLAIN_BLOCKS = variants(_BLOCKS - 1)
 def with_keys(windows: DataFrame, block_variants: Sequence[int]) -> DataFrame:
     """Repeat each window of some `size` and `fingerprint` with the `key` of each variant.
 
-    Two windows within a radius share a key if one has its `variants` and the other the `PLAIN_BLOCKS`, either way round.
+    Two windows within a radius share a key if one has its `variants` and the other the `PLAIN_BLOCKS`.
     """
     bits = f"shiftright(fingerprint, shiftright(variant, {_BLOCK_BITS}) * {_BLOCK_BITS}) & {2**_BLOCK_BITS - 1}"
     key = f"(shiftleft(bigint(size) * {_BLOCKS}, {_BLOCK_BITS}) | ({bits})) ^ variant AS key"

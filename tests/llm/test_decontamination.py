@@ -108,12 +108,12 @@ def test_all_verbatim_and_nearly_all_edited_copies_are_found_with_their_exact_si
     assert max(found)[0] < len(texts) - 3
 
 
-def test_a_benchmark_too_large_for_its_variants_gives_the_same_matches(spark):
+def test_a_sliced_index_gives_the_same_matches_as_a_whole_one(spark):
     draw = Random(5)
     items = [made_up_words(draw, 50 + number % 12) for number in range(60)]
     texts = [made_up_words(draw, number % 8) + edited(draw, item, number % 2) for number, item in enumerate(items)]
     tables = documents(spark, enumerate(map(" ".join, texts))), benchmark(spark, enumerate(map(" ".join, items)))
-    matches = values(find_benchmark_passages(*tables, Search(index_rows_per_pass=2_000)))
+    matches = values(find_benchmark_passages(*tables, Search(index_rows_per_pass=30_000)))
     assert matches == values(find_benchmark_passages(*tables))
     assert sum(match[4] == 1 for match in matches) == 30
     assert sum(match[4] < 1 for match in matches) >= 27
