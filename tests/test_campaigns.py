@@ -73,7 +73,7 @@ def test_outcomes_in_pieces_in_any_order_or_twice_count_once(spark, inputs, stor
         reported.write.parquet(table_path(folder, "delivery_outcomes"))
         return values(campaigns.record_delivery_outcomes(spark, folder, out_dir=store.root))
 
-    with failing_after(StoredTable, "replace"):
+    with failing_after(StoredTable, "rewrite"):
         record((1, "sent"), (9, "sent"))
     assert record((1, "failed: full"), (2, "failed: full"), (2, "failed: full"), (3, None), (9, "sent")) == [
         (7, 1, "failed", "failed", 1),

@@ -105,7 +105,7 @@ def test_receipts_count_once_however_late_or_often_they_come(spark, store, deliv
     job = Harness(spark, store, "raw_crashes", submissions.count_submissions, table(spark, "stack_dumps", [(A, 0, "")]))
     hang = submission(1, A, ProcessType="plugin", HangID="")
     job.deliver(hang, hang, submission(2, B))
-    deliver_twice(job, "replace", hang, submission(3, B), submission(4, C, submitted_timestamp="2024-03-01T00:00:59"))
+    deliver_twice(job, "rewrite", hang, submission(3, B), submission(4, C, submitted_timestamp="2024-03-01T00:00:59"))
     assert values(submissions.counters_with_backlog(store)) == [
         (march(1), 1, 0, 0, 1, 1),
         (march(12, 10, 5), 3, 1, 0, 2, 3),
@@ -219,7 +219,7 @@ def test_a_replayed_batch_is_added_to_the_correlation_counts_once(spark, store,
     job = Harness(spark, store, "reports", reports.count_correlations)
     job.deliver(report(1, march(5)), report(2, march(20)))
     assert totals(reports.live_correlation_counts(store)) == [(5, 1), (20, 1)]
-    deliver_twice(job, "replace", report(3, march(5)), report(4, march(21)))
+    deliver_twice(job, "rewrite", report(3, march(5)), report(4, march(21)))
     assert totals(reports.live_correlation_counts(store)) == [(5, 2), (20, 1), (21, 1)]
     job.deliver(report(5, march(5)))
     assert totals(reports.live_correlation_counts(store)) == [(5, 3), (20, 1), (21, 1)]
