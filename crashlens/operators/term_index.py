@@ -1,20 +1,26 @@
 """An inverted index of signatures and stack texts.
 
 A term is a maximal run of ASCII letters, digits and underscores, lower-cased. Per day, field, term, product and
-version, the index lists the ids of the reports that hold the term. Lists are cut at fixed ranges of ids, so a term
-that every report holds is spread over many short rows.
+version, the index lists the ids of the reports that hold the term. A report is shuffled once, as one row, and each task
+inverts its reports a chunk at a time, so a term that every report holds is spread over many short rows.
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow
+from pyarrow import compute
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from crashlens.functions.text import empty_to_null
 
 FIELDS = ("signature", "dump")
+CHUNK_BYTES = 8 * 2**20
 
 _TERM = "[A-Za-z0-9_]+"
-_ID_RANGE_BITS = 14
+_SCOPE = ["report_date", "product", "version"]
 _LIST = ["field_name", "term", "product", "version"]
 
 
@@ -22,33 +28,64 @@ def _latest(moment: str, uuid: str) -> Column:
     return F.min(F.struct((-F.unix_micros(moment)).alias("age"), F.col(uuid).alias("uuid")))
 
 
-def _lists(entries: DataFrame) -> DataFrame:
-    latest = _latest("date_processed", "uuid")
-    ranges = entries.groupBy("report_date", *_LIST, F.shiftright("report_id", _ID_RANGE_BITS).alias("id_range"))
-    return ranges.agg(
-        F.sort_array(F.collect_list("report_id")).alias("report_ids"),
-        F.timestamp_micros(-latest["age"]).alias("latest_at"),
-        latest["uuid"].alias("latest_uuid"),
-    ).drop("id_range")
+def _lists(worded: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
+    """The lists, gathered by day, of reports whose fields hold their distinct terms with a space between them."""
+
+    def invert(reports: pyarrow.Table, field: str) -> pyarrow.Table:
+        order = [("date_processed", "descending"), ("uuid", "ascending")]
+        latest_first = compute.sort_indices(reports, order, null_placement="at_start")
+        scope = {name: reports[name].combine_chunks().dictionary_encode().indices for name in _SCOPE}
+        coded = pyarrow.table({**scope, "id": reports["report_id"], "age": compute.sort_indices(latest_first)})
+        terms = compute.split_pattern(reports[field].combine_chunks(), " ")
+        entries = coded.take(terms.value_parent_indices()).append_column("term", terms.flatten())
+        # Without threads, the ids keep their order.
+        lists = entries.group_by([*_SCOPE, "term"], use_threads=False).aggregate([("id", "list"), ("age", "min")])
+        latest = reports.select([*_SCOPE, "date_processed", "uuid"]).take(latest_first.take(lists["age_min"]))
+        columns = [*latest.columns, pyarrow.repeat(field, len(lists)), lists["term"], lists["id_list"]]
+        return pyarrow.table(columns, schema.names)
+
+    def in_chunks(batches: Iterator[pyarrow.RecordBatch]) -> Iterator[pyarrow.RecordBatch]:
+        for first in batches:
+            chunk, size = [first], first.nbytes
+            while size < chunk_bytes and (batch := next(batches, None)) is not None:
+                chunk.append(batch)
+                size += batch.nbytes
+            for field in FIELDS:
+                yield from invert(pyarrow.Table.from_batches(chunk), field).to_batches()
+
+    schema = StructType.fromDDL(
+        """report_date date, product string, version string, latest_at timestamp, latest_uuid string,
+        field_name string, term string, report_ids array<bigint>"""
+    )
+    narrow = worded.select(*_SCOPE, F.col("report_id").cast("bigint"), "date_processed", "uuid", *FIELDS)
+    by_day = narrow.hint("rebalance", "report_date").sortWithinPartitions(*_SCOPE, "report_id")
+    return by_day.mapInArrow(in_chunks, schema)
 
 
 def _entries(lists: DataFrame) -> DataFrame:
     return lists.select("report_date", "field_name", "term", F.explode("report_ids").alias("report_id"))
 
 
-def term_lists(reports: DataFrame) -> DataFrame:
-    """The index of some dated reports. Each list also names its latest report, ties going to the smallest uuid."""
-    described = ["report_date", "report_id", "uuid", "date_processed", "product", "version"]
-    texts = reports.unpivot(described, list(FIELDS), "field_name", "text")
+def _distinct_terms(field: str) -> Column:
     # Terms are cut out before they are lower-cased, since that turns a few other characters into ASCII letters.
-    spaced = F.lower(F.array_join(F.regexp_extract_all("text", F.lit(_TERM), 0), " "))
-    entries = texts.withColumn("term", F.explode(F.array_distinct(F.split(spaced, " "))))
-    return _lists(entries.where("term != ''"))
+    spaced = F.lower(F.array_join(F.regexp_extract_all(field, F.lit(_TERM), 0), " "))
+    return _spaced(F.array_distinct(F.split(spaced, " ")))
+
+
+def _spaced(terms: Column) -> Column:
+    return empty_to_null(F.array_join(terms, " "))
+
+
+def term_lists(reports: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
+    """The index of some dated reports. Each list also names its latest report, ties going to the smallest uuid."""
+    return _lists(reports.withColumns({field: _distinct_terms(field) for field in FIELDS}), chunk_bytes)
 
 
 def lists_of(lists: DataFrame, reports: DataFrame) -> DataFrame:
     """What remains of some lists if only these reports stay."""
-    return _lists(_entries(lists).join(reports, ["report_date", "report_id"]))
+    terms = {field: F.collect_set(F.when(F.col("field_name") == field, F.col("term"))) for field in FIELDS}
+    worded = _entries(lists).groupBy("report_date", "report_id").agg(*(_spaced(terms[f]).alias(f) for f in FIELDS))
+    return _lists(worded.join(reports.drop(*FIELDS), ["report_date", "report_id"]))
 
 
 def term_statistics(lists: DataFrame) -> DataFrame:

@@ -39,6 +39,9 @@ class TableSpec:
     Files are sorted by the column `sought_by` and carry a Bloom filter of it, so that a filter on a few of its values
     skips the other row groups and pages. With `bucket`, an SQL expression that gives each key one of a bounded set of
     numbers, the table has an index of its keys. Keys that arrive together should share few buckets.
+
+    A bulky table names a Parquet `codec` in place of the session's. Rows that `come_by_day` have been gathered by the
+    job that makes them, and are written without another shuffle.
     """
 
     name: str
@@ -47,6 +50,8 @@ class TableSpec:
     day: str | None = None
     sought_by: str | None = None
     bucket: str | None = None
+    codec: str | None = None
+    come_by_day: bool = False
 
 
 def _seekable_by(column: str) -> dict[str, str]:
@@ -220,13 +225,13 @@ class StoredTable:
         rows = self.conform(rows)
         if not self.spec.day:
             rows = rows.withColumn(_EDITION, F.lit(_CURRENT))
-        elif rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true":
+        elif not self.spec.come_by_day and rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true":
             # A small day gets one file, and a large day is split over many tasks.
             rows = rows.hint("rebalance", self.spec.day)
-        if not (sought := self.spec.sought_by):
-            return rows.write.partitionBy(self._partition)
-        writer = rows.sortWithinPartitions(self._partition, sought).write
-        return writer.options(**_seekable_by(sought)).partitionBy(self._partition)
+        options = {"compression": self.spec.codec} if self.spec.codec else {}
+        if sought := self.spec.sought_by:
+            rows, options = rows.sortWithinPartitions(self._partition, sought), options | _seekable_by(sought)
+        return rows.write.options(**options).partitionBy(self._partition)
 
     def _folders(self) -> dict[date | None, str]:
         return {} if self.is_half_made() else self._listed_folders()

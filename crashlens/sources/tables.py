@@ -73,6 +73,8 @@ SEARCH_TERMS = TableSpec(
     latest_uuid string, report_date date""",
     day="report_date",
     sought_by="term",
+    codec="zstd",
+    come_by_day=True,
 )
 PLUGINS = TableSpec(
     "plugins", "plugin_id bigint, plugin_filename string, plugin_name string", key=("plugin_filename", "plugin_name")

@@ -4,6 +4,7 @@ import re
 from datetime import date
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from crashlens.functions.times import Days
 from crashlens.operators import duplicates
@@ -39,6 +40,19 @@ def plan_of(capsys):
     return explain
 
 
+@pytest.fixture
+def written_plans(spark, monkeypatch):
+    """The plan of the latest Parquet write to each path."""
+    plans, write = {}, DataFrameWriter.parquet
+
+    def explain_then_write(writer, path, *arguments, **options):
+        plans[path] = spark._jvm.PythonSQLUtils.explainString(writer._df._jdf.queryExecution(), "formatted")
+        write(writer, path, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explain_then_write)
+    return plans
+
+
 def scans(plan, table):
     return re.findall(rf"Location: [^\n]*/{table}\.parquet\].*?ReadSchema: ([^\n]*)", plan, re.DOTALL)
 
@@ -178,3 +192,11 @@ def test_the_details_of_one_day_seek_hang_partners_on_nearby_days_only(spark, in
     with unreadable(*(f"{store[tables.REPORTS].path}/report_date=2024-03-{far}" for far in (10, 15))):
         found = exports.publish_crash_details(spark, store.root, first_day=march(12).date(), last_day=march(12).date())
         assert values(found, "uuid", "paired_uuid") == [(crash_id(12, 12), crash_id(13, 13))]
+
+
+def test_the_term_index_is_written_with_one_shuffle_of_a_row_per_report(spark, inputs, store, written_plans):
+    search.update_search_index(spark, inputs(reports=[report(1, dump="some terms")]), out_dir=store.root)
+    plan = written_plans[store[tables.SEARCH_TERMS].path]
+    assert plan.count(") Exchange\n") == 1
+    assert "Generate" not in plan
+    assert not {"term", "report_ids"} & shuffled_columns(plan)

@@ -2,11 +2,14 @@ from datetime import date
 
 import pytest
 
+from crashlens.operators import term_index
+from crashlens.operators.reports import with_report_date
 from crashlens.queries import search
+from crashlens.session import overridden
 from crashlens.sources import tables
 from tests.comparison import assert_same_rows
 from tests.faults import unreadable
-from tests.rows import crash_id, march, report, values
+from tests.rows import crash_id, march, report, table, values
 
 KELVIN_SIGN = chr(0x212A)
 
@@ -49,3 +52,24 @@ def test_a_search_finds_each_report_once_from_its_own_days_of_the_index(spark, i
         assert find("::").isEmpty()
     with pytest.raises(ValueError, match="unknown fields"):
         find("free", fields=["url"])
+
+
+@pytest.mark.parametrize(("chunk_bytes", "lists_of_a"), [(1, [[1, 2], [3]]), (term_index.CHUNK_BYTES, [[1, 2, 3]])])
+def test_chunks_cut_the_lists_and_change_nothing_that_they_tell(spark, chunk_bytes, lists_of_a):
+    rows = [
+        report(3, march(5, 9), signature=None, dump="a A b", uuid="x"),
+        report(1, march(5, 9), signature="", dump="a", uuid="y"),
+        report(2, march(5, 8), signature="::", dump="|b a|", uuid="w"),
+        report(4, march(5, 7), signature="b", dump="b", uuid="v", version="12.0"),
+        report(5, march(6), signature=None, dump="b", uuid="z"),
+    ]
+    with overridden(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
+        lists = term_index.term_lists(with_report_date(table(spark, "reports", rows)), chunk_bytes)
+        assert values(lists.where("term = 'a'"), "report_ids") == lists_of_a
+        told = values(term_index.term_statistics(lists), "field_name", "term", "version", "report_count", "latest_uuid")
+    assert told == [
+        ("dump", "a", "11.0", 3, "x"),
+        ("dump", "b", "11.0", 3, "z"),
+        ("dump", "b", "12.0", 1, "v"),
+        ("signature", "b", "12.0", 1, "v"),
+    ]
