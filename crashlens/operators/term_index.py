@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from crashlens.functions.text import empty_to_null
+from crashlens.plans.projection import with_once
 
 FIELDS = ("signature", "dump")
 CHUNK_BYTES = 8 * 2**20
@@ -90,8 +91,10 @@ def lists_of(lists: DataFrame, reports: DataFrame) -> DataFrame:
 
 def term_statistics(lists: DataFrame) -> DataFrame:
     """What a search for each term finds per field, product and version: how many reports, when, and the latest."""
-    return lists.groupBy(*_LIST).agg(
-        F.sum(F.size("report_ids")).alias("report_count"),
+    # Spark sorts the rows to aggregate them, so the ids are counted and left behind first.
+    sizes = with_once(lists, size=F.size("report_ids"))
+    return sizes.groupBy(*_LIST).agg(
+        F.sum("size").alias("report_count"),
         F.min("report_date").alias("first_date"),
         F.max("report_date").alias("last_date"),
         _latest("latest_at", "latest_uuid")["uuid"].alias("latest_uuid"),

@@ -200,3 +200,10 @@ def test_the_term_index_is_written_with_one_shuffle_of_a_row_per_report(spark, i
     assert plan.count(") Exchange\n") == 1
     assert "Generate" not in plan
     assert not {"term", "report_ids"} & shuffled_columns(plan)
+
+
+def test_term_statistics_sort_the_sizes_of_the_lists_and_not_their_ids(spark, inputs, plan_of):
+    plan = plan_of(search.update_search_index(spark, inputs(reports=[report(1)])))
+    sorted_columns = re.findall(r"\) Sort\nInput .*", plan)
+    assert sorted_columns
+    assert not any("report_ids" in columns for columns in sorted_columns)
