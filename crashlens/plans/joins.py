@@ -12,6 +12,7 @@ MOST_SOUGHT_KEYS = 1000
 
 _DEFAULT_BROADCAST_BYTES = 8 * 2**20
 _SALTS = 64  # one bit each in a bigint
+_SIEVE_WORDS = 2**18
 
 
 def _broadcast_limit(rows: DataFrame) -> int:
@@ -54,6 +55,26 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def sieve(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Part rows, without shuffling them, into those that may have one of some keys and those that surely do not.
+
+    `keys` has some of their columns, with the same types. It is broadcast as a Bloom filter of bounded size, so more
+    keys only let more rows into the first part. Rows with equal keys, null or not, stay together.
+    """
+    digest = f"xxhash64({', '.join(f'`{key}`' for key in keys.columns)})"
+    word = F.expr(f"pmod(shiftright({digest}, 18), {_SIEVE_WORDS})")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({digest}, {shift}) & 63))" for shift in (0, 6, 12)))
+    words = F.broadcast(keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
+    passes = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
+    return rows.join(words, passes, "left_semi"), rows.join(words, passes, "left_anti")
+
+
+def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """A null-safe anti-join for wide rows of which most stay. Those that the `sieve` clears are not shuffled."""
+    suspects, cleared = sieve(rows, join_null_safe(rows.select(*keys.columns), keys, keys.columns, "left_semi"))
+    return cleared.unionByName(join_null_safe(suspects, keys, keys.columns, "left_anti"))
+
+
 def _salted(rows: DataFrame, member: str) -> DataFrame:
     return rows.withColumn("_salt", F.pmod(F.hash(member), _SALTS))
 

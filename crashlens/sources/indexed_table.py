@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from crashlens.functions.times import ALL_DAYS
 from crashlens.plans.actions import run_together
-from crashlens.plans.joins import join_null_safe
+from crashlens.plans.joins import join_null_safe, without_keys
 from crashlens.plans.projection import union_all
 from crashlens.plans.scratch import materialize, scratch_scope
 from crashlens.sources.filesystem import folder_size, names_matching, read_note, write_note
@@ -152,11 +152,14 @@ class IndexedTable(StoredTable):
 
         After a failure, a reader finds each stored key once, with its old or its new row.
         """
+        rows = self.conform(rows)
         if not self.exists():
-            super().upsert(rows, initial)
+            if initial is not None:
+                rows = without_keys(self.conform(initial), rows.select(*self.spec.key)).unionByName(rows)
+            self.rewrite(rows)
             return set()
         self._recover()
-        return self._merge(self.conform(rows), removed)
+        return self._merge(rows, removed)
 
     def update(self, changes: DataFrame, initial: DataFrame) -> None:
         self._recover()

@@ -42,7 +42,9 @@ QUARANTINED_FILES = TableSpec("quarantined_files", f"{SCHEMAS['processed_files']
 
 # Reports and their parts
 
-REPORTS = TableSpec("reports", f"{SCHEMAS['reports']}, report_date date", day="report_date", **_BY_CRASH_ID)
+REPORTS = TableSpec(
+    "reports", f"{SCHEMAS['reports']}, report_date date", day="report_date", codec="zstd", **_BY_CRASH_ID
+)
 # One row per report that this store has processed, with the copy that it was made from.
 REPORT_FRAMES = TableSpec(
     "report_frames",

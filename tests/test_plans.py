@@ -155,3 +155,11 @@ def test_a_table_that_only_compresses_well_is_not_broadcast(spark):
     bulky = spark.range(0, 100, 1, 1).selectExpr("id", "repeat('x', 100000) AS text")
     assert "Broadcast" not in plan(joins.broadcast_if_measured_small(bulky))
     assert "Broadcast" in plan(joins.broadcast_if_measured_small(bulky.limit(3)))
+
+
+@pytest.mark.parametrize("words", [1, 2**18])
+def test_dropping_keys_is_exact_however_full_the_sieve_is(spark, monkeypatch, words):
+    monkeypatch.setattr(joins, "_SIEVE_WORDS", words)
+    rows, gone = SKEWED + SKEWED[:100], [row[:2] for row in SKEWED[::7]] * 2 + [("absent", 1)]
+    left = joins.without_keys(table(spark, "a string, b bigint, c int", rows), table(spark, "a string, b int", gone))
+    assert Counter(values(left)) == Counter(row for row in rows if row[:2] not in gone)

@@ -53,6 +53,38 @@ def written_plans(spark, monkeypatch):
     return plans
 
 
+@pytest.fixture
+def shuffled_by_writes(spark, monkeypatch):
+    """With automatic broadcasts off, the columns and the number of rows of every shuffle in a Parquet write."""
+    found, write = [], DataFrameWriter.parquet
+
+    def count_then_write(writer, *arguments, **options):
+        found.extend(shuffles(writer._df))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", count_then_write)
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield found
+
+
+def shuffles(rows):
+    """Compute some rows, and tell the columns and the number of rows of each shuffle on the way."""
+    execution = rows.select("*")._jdf.queryExecution()
+    execution.toRdd().count()
+    found, nodes = [], [execution.executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        name = node.nodeName()
+        nodes += [node.children().apply(number) for number in range(node.children().size())]
+        if name == "AdaptiveSparkPlan":
+            nodes.append(node.executedPlan())
+        elif name.endswith("QueryStage"):
+            nodes.append(node.plan())
+        elif name == "Exchange":
+            found.append((set(node.schema().fieldNames()), node.metrics().apply("shuffleRecordsWritten").value()))
+    return found
+
+
 def scans(plan, table):
     return re.findall(rf"Location: [^\n]*/{table}\.parquet\].*?ReadSchema: ([^\n]*)", plan, re.DOTALL)
 
@@ -207,3 +239,11 @@ def test_term_statistics_sort_the_sizes_of_the_lists_and_not_their_ids(spark, in
     sorted_columns = re.findall(r"\) Sort\nInput .*", plan)
     assert sorted_columns
     assert not any("report_ids" in columns for columns in sorted_columns)
+
+
+def test_earlier_reports_are_shuffled_only_to_lay_them_out_by_day(spark, inputs, store, shuffled_by_writes):
+    earlier = [report(number, dump="earlier") for number in range(1, 201)]
+    folder = inputs(reports=earlier, raw_crashes=[submission(1, crash_id(1)), submission(2, crash_id(201))])
+    processing.process_crashes(spark, folder, out_dir=store.root)
+    assert sorted(count for columns, count in shuffled_by_writes if {"report_id", "dump"} <= columns) == [1, 201]
+    assert values(store[tables.REPORTS].read(), "dump") == ["earlier"] * 199 + [None] * 2
