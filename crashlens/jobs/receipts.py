@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from crashlens.functions.text import any_of
 from crashlens.functions.times import DAY, MICROSECOND, Days, as_utc, joined_ranges, utc_day
+from crashlens.plans.joins import without_keys
 from crashlens.plans.scratch import materialize
 from crashlens.sources import tables
 from crashlens.sources.store import Store
@@ -35,6 +36,16 @@ def record(store: Store, raw: DataFrame) -> None:
     store[tables.PROCESSED_RECEIPTS].append_new(_receipts(raw).distinct())
 
 
+def _rows_of_new(raw: DataFrame, new: DataFrame, done: DataFrame) -> DataFrame:
+    """Of rows whose receipts are all `new` or `done`, the new ones. They are picked by whichever receipts are fewer,
+    so that the forms and dumps of a backlog too long to broadcast are not shuffled.
+    """
+    lowest, highest, waiting = new.agg(F.min("receipt_id"), F.max("receipt_id"), F.count("*")).first()
+    in_span = F.col("receipt_id").between(F.lit(lowest), F.lit(highest))
+    raw, done = raw.where(in_span), done.where(in_span)
+    return without_keys(raw, done) if done.count() < waiting else raw.join(new, "receipt_id", "left_semi")
+
+
 @contextmanager
 def taking_unprocessed(store: Store, raw: DataFrame) -> Iterator[DataFrame]:
     """Give a block the rows whose receipt is not in the ledger, and enter them once the block has succeeded."""
@@ -43,8 +54,8 @@ def taking_unprocessed(store: Store, raw: DataFrame) -> Iterator[DataFrame]:
     ranges = joined_ranges(Days(day, day) for day in days)
     bounds = ((as_utc(each.first), as_utc(each.last + DAY) - MICROSECOND) for each in ranges)
     changed = raw.where(any_of(F.col("received_at").between(*both) for both in bounds))
-    new = materialize(_receipts(changed).distinct().join(ledger.read_days(days), "receipt_id", "left_anti"))
-    lowest, highest = new.agg(F.min("receipt_id"), F.max("receipt_id")).first()
-    yield changed.where(F.col("receipt_id").between(F.lit(lowest), F.lit(highest))).join(new, "receipt_id", "left_semi")
+    done = ledger.read_days(days).select("receipt_id")
+    new = materialize(_receipts(changed).distinct().join(done, "receipt_id", "left_anti"))
+    yield _rows_of_new(changed, new, done)
     ledger.append(new)
     store.save_note(_TALLIES, finished | tallies)

@@ -123,9 +123,9 @@ def daily_counts(reports: DataFrame, counting: Counting = EVERYTHING) -> DataFra
     """
     keys = ["report_date", *GROUP, *ITEM]
     all_groups = [key for key in keys if key != "crash_group"]
-    # Counting comes first, so that the rows for all groups double the counts and not the far more numerous items.
-    counts = _report_items(reports, counting).groupBy(*keys).count()
-    return counts.groupingSets([keys, all_groups], *keys).agg(F.sum("count").alias("crash_count"))
+    # Both levels are counted where the reports are read, so that each count is shuffled only once.
+    items = _report_items(reports, counting)
+    return items.groupingSets([keys, all_groups], *keys).agg(F.count("*").alias("crash_count"))
 
 
 def group_counts(

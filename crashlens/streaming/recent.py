@@ -1,8 +1,11 @@
 """The changes of a stream's latest batches, kept apart so that the cost of a batch does not grow with its table."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crashlens.plans.joins import sieve
 from crashlens.plans.projection import union_all
 from crashlens.sources.filesystem import exists
 from crashlens.sources.inputs import no_rows
@@ -37,18 +40,30 @@ class RecentChanges:
 
 
 class RunningCounts:
-    """A table by day whose columns, other than its key and `batch_id`, add up over the batches of a stream."""
+    """A table by day whose columns, other than its key and `batch_id`, add up over the batches of a stream.
+
+    A batch has each key once. With `group`, a part of the key that many rows share, the rows of a group that only one
+    batch has touched are taken as they are, and just the others are shuffled and added up.
+    """
 
-    def __init__(self, store: Store, spec: TableSpec) -> None:
-        self._table, self._spec = store[spec], spec
+    def __init__(self, store: Store, spec: TableSpec, group: Sequence[str] = ()) -> None:
+        self._table, self._spec, self._group = store[spec], spec, group
         self._recent = RecentChanges(store, spec.name, spec.columns)
 
     def _with_recent(self, merged: DataFrame) -> DataFrame:
         """Merged counts plus the recent ones that they lack. A merged day carries the number of its last batch."""
-        reached = merged.groupBy(self._spec.day).agg(F.max("batch_id").alias("reached"))
+        reached = F.broadcast(merged.groupBy(self._spec.day).agg(F.max("batch_id").alias("reached")))
         lacking = self._recent.read().join(reached, self._spec.day, "left").where("batch_id > coalesce(reached, -1)")
-        counts = merged.drop(*self._spec.key, "batch_id").columns
-        return union_all(merged, lacking).groupBy(*self._spec.key).agg(*(F.sum(name).alias(name) for name in counts))
+        parts = union_all(merged, lacking)
+        if not self._group:
+            return self._added_up(parts)
+        groups = parts.groupBy(*self._group).agg((F.min("batch_id") < F.max("batch_id")).alias("is_shared"))
+        shared, whole = sieve(parts, groups.where("is_shared").select(*self._group))
+        return self._added_up(shared).unionByName(whole.drop("batch_id"))
+
+    def _added_up(self, parts: DataFrame) -> DataFrame:
+        counts = parts.drop(*self._spec.key, "batch_id").columns
+        return parts.groupBy(*self._spec.key).agg(*(F.sum(name).alias(name) for name in counts))
 
     def add(self, counts: DataFrame, batch_id: int) -> None:
         """Repeating this after a failure changes nothing."""

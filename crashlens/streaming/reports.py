@@ -133,11 +133,15 @@ def live_sightings(store: Store) -> DataFrame:
     return _earliest(union_all(store[tables.BUILD_SIGHTINGS].read(), _recent_sightings(store).read()))
 
 
+def _running_correlation_counts(store: Store) -> RunningCounts:
+    return RunningCounts(store, tables.LIVE_CORRELATION_COUNTS, ["report_date", *correlations.GROUP])
+
+
 def count_correlations(
     feed: Feed, store: Store, counting: correlations.Counting = correlations.EVERYTHING
 ) -> list[DataStreamWriter]:
     """Keep the counts that `live_correlation_counts` reads, adding a late report to its own day however old that is."""
-    counts = RunningCounts(store, tables.LIVE_CORRELATION_COUNTS)
+    counts = _running_correlation_counts(store)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         counts.add(correlations.daily_counts(batch, counting), batch_id)
@@ -147,4 +151,4 @@ def count_correlations(
 
 
 def live_correlation_counts(store: Store) -> DataFrame:
-    return RunningCounts(store, tables.LIVE_CORRELATION_COUNTS).read()
+    return _running_correlation_counts(store).read()

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from crashlens.functions.times import Days
+from crashlens.jobs import receipts
 from crashlens.operators import duplicates
 from crashlens.operators.reports import submitted_on, with_report_date
 from crashlens.operators.search import Criteria
@@ -28,7 +29,7 @@ from crashlens.sources import tables
 from crashlens.sources.inputs import Inputs
 from tests.comparison import assert_same_rows
 from tests.faults import unreadable
-from tests.rows import crash_id, march, report, submission, values, version
+from tests.rows import crash_id, march, report, submission, table, values, version
 
 
 @pytest.fixture
@@ -247,3 +248,14 @@ def test_earlier_reports_are_shuffled_only_to_lay_them_out_by_day(spark, inputs,
     processing.process_crashes(spark, folder, out_dir=store.root)
     assert sorted(count for columns, count in shuffled_by_writes if {"report_id", "dump"} <= columns) == [1, 201]
     assert values(store[tables.REPORTS].read(), "dump") == ["earlier"] * 199 + [None] * 2
+
+
+def test_the_forms_and_dumps_of_a_backlog_stay_out_of_shuffles(spark, store):
+    raw = table(spark, "raw_crashes", [submission(number, crash_id(number)) for number in range(1, 101)])
+    receipts.record(store, raw.where("receipt_id IN (1, 50)"))
+    with (
+        overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}),
+        receipts.taking_unprocessed(store, raw) as due,
+    ):
+        assert values(due, "receipt_id") == [number for number in range(2, 101) if number != 50]
+        assert sum(count for columns, count in shuffles(due) if {"meta_json", "dump"} & columns) == 1
