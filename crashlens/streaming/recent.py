@@ -54,7 +54,7 @@ class RunningCounts:
         """Merged counts plus the recent ones that they lack. A merged day carries the number of its last batch."""
         reached = F.broadcast(merged.groupBy(self._spec.day).agg(F.max("batch_id").alias("reached")))
         lacking = self._recent.read().join(reached, self._spec.day, "left").where("batch_id > coalesce(reached, -1)")
-        parts = union_all(merged, lacking)
+        parts = union_all(merged, lacking.drop("reached"))
         if not self._group:
             return self._added_up(parts)
         groups = parts.groupBy(*self._group).agg((F.min("batch_id") < F.max("batch_id")).alias("is_shared"))

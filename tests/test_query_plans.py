@@ -22,6 +22,7 @@ from crashlens.queries import (
     operations,
     processing,
     search,
+    streams,
     trends,
 )
 from crashlens.session import overridden
@@ -259,3 +260,14 @@ def test_the_forms_and_dumps_of_a_backlog_stay_out_of_shuffles(spark, store):
     ):
         assert values(due, "receipt_id") == [number for number in range(2, 101) if number != 50]
         assert sum(count for columns, count in shuffles(due) if {"meta_json", "dump"} & columns) == 1
+
+
+def test_a_stream_shuffles_a_count_again_only_if_batches_share_its_group(spark, inputs, store, written_plans):
+    early = [report(number, march(5), signature=f"early{number}") for number in range(1, 21)]
+    later = [report(number, march(20), signature=f"later{number}") for number in range(21, 31)]
+    late = report(31, march(5), signature="early1", completed_datetime=march(20))
+    folder = inputs(reports=[*early, *later, late])
+    counts = streams.stream_correlation_counts(spark, folder, out_dir=store.root, deliveries=2)
+    assert [plan.count(") Exchange\n") for path, plan in written_plans.items() if "/recent/" in path] == [1, 1]
+    assert sum(count for columns, count in shuffles(counts) if "item" in columns) <= 4
+    assert_same_rows(counts, correlations.correlation_counts(spark, folder))
